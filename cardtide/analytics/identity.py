@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardtide.operators.components import connected_components
 from cardtide.operators.skew import join_skewed, with_group_totals
-from cardtide.session import materialize
+from cardtide.scratch import materialize
 
 _PRINTING = ("set_key", "number_key")
 

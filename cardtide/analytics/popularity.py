@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtide.operators.skew import join_skewed
-from cardtide.session import materialize
+from cardtide.scratch import materialize
 
 # A longer chain of joins and aggregations costs more to plan than it does to write the levels.
 _SWEEPS_PER_PLAN = 3

@@ -1,6 +1,6 @@
 """From landed responses and frames to flat rows and ordered writes.
 
-Bodies are parsed where they are read and are never shuffled. A response that was delivered twice
+Large inputs are parsed where they are read, with no shuffle. A response that was delivered twice
 is therefore still there twice in what these functions return, unless they say otherwise: merges
 do not mind, and counts and listings drop the copies once rows are narrow.
 """

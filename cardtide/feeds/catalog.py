@@ -9,6 +9,7 @@ from cardtide.feeds import pages
 from cardtide.feeds.responses import (
     CATALOG,
     ENTRY_COLUMNS,
+    evaluate_once,
     of_feeds,
     read_entries,
     unnest,
@@ -54,12 +55,17 @@ def parse(responses: DataFrame) -> DataFrame:
     priced = with_price_list(
         entries, "prices", "card.tcgplayer.prices", ("variant", "entry.key"), _PRICE_FIELDS
     )
-    return priced.selectExpr(
-        *ENTRY_COLUMNS,
-        *(f"{json.text(f'card.{field}')} AS {column}" for column, field in _TEXT_FIELDS.items()),
-        f"{json.present('card.id')} IS NOT NULL AS has_id",
-        "prices",
-    ).withColumn("release_date", release_date("release_date"))
+    leaves = json.Leaves("card", _TEXT_FIELDS.values())
+    return (
+        evaluate_once(priced, "leaves", leaves.texts)
+        .selectExpr(
+            *ENTRY_COLUMNS,
+            *(f"{leaves.text(field)} AS {column}" for column, field in _TEXT_FIELDS.items()),
+            f"{leaves.present('id')} IS NOT NULL AS has_id",
+            "prices",
+        )
+        .withColumn("release_date", release_date("release_date"))
+    )
 
 
 def accepted_cards(entries: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ fields may fill a gap.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from cardtide.feeds.responses import (
     SEARCH,
     SETS,
     WATCH,
+    evaluate_once,
     of_feeds,
     read_entries,
     unnest,
@@ -40,8 +42,8 @@ _IDS_SCHEMA = "tcgPlayerId variant, id variant, name variant"
 _CARD_SCHEMA = f"""{_IDS_SCHEMA},
     setName variant, set struct<name: variant>, cardNumber variant, number variant, rarity variant,
     imageCdnUrl400 variant, imageCdnUrl200 variant, images struct<small: variant>, imageUrl variant,
-    prices struct<market: variant>, currentPrice variant,
-    ebay struct<salesByGrade: map<string, variant>>"""
+    prices struct<market: variant>, currentPrice variant"""
+_GRADES_SCHEMA = f"{_CARD_SCHEMA}, ebay struct<salesByGrade: map<string, variant>>"
 
 # The fields that fill each column, best first. A field that is null, empty or 0 gives way to the
 # next, and the last stands as it is. A final None leaves the column null instead.
@@ -68,6 +70,9 @@ _FIELDS_OF_FEED = {
         "image_url": ("imageCdnUrl400", "imageCdnUrl200", None),
     },
 }
+_CHOICES = [fields for rules in (_FIELDS, *_FIELDS_OF_FEED.values()) for fields in rules.values()]
+_LEAVES = json.Leaves("card", ["prices.market", *filter(None, chain(*_CHOICES))])
+
 _GRADE_FIELDS = {
     "median_usd": ("medianPrice", json.price),
     "average_usd": ("averagePrice", json.price),
@@ -78,32 +83,27 @@ _GRADE_FIELDS = {
 _WATCH_BLOCKS = 1024
 
 
-def parse(responses: DataFrame, *feeds: str) -> DataFrame:
+def parse(responses: DataFrame, *feeds: str, grades: bool = True) -> DataFrame:
     """The entries of the given graded feeds, or of all, flattened by each feed's own rules.
 
     ``is_card`` tells cards from other entries, ``has_market`` whether a market price was sent at
     all, and ``grades`` lists the sales per normalised grade.
     """
     feeds = feeds or FEEDS
-    entries = with_price_list(
-        read_entries(of_feeds(responses, *feeds), _CARD_SCHEMA),
-        "grades",
-        "card.ebay.salesByGrade",
-        ("grade", normalized_grade_sql("entry.key")),
-        _GRADE_FIELDS,
-    )
+    entries = read_entries(of_feeds(responses, *feeds), _GRADES_SCHEMA if grades else _CARD_SCHEMA)
+    if grades:
+        key = ("grade", normalized_grade_sql("entry.key"))
+        entries = with_price_list(entries, "grades", "card.ebay.salesByGrade", key, _GRADE_FIELDS)
+    market = f"""CASE WHEN feed = '{MOVER_LIST}' THEN card.currentPrice
+        WHEN feed != '{SEARCH}' OR has_market THEN card.prices.market END"""
     return (
-        entries.selectExpr(
-            "*", f"if(feed = '{MOVER_LIST}', card.currentPrice, card.prices.market) AS market"
-        )
-        .selectExpr("*", f"{json.present('market')} IS NOT NULL AS has_market")
+        evaluate_once(entries, "leaves", _LEAVES.texts)
+        .selectExpr("*", f"{_LEAVES.present('prices.market')} IS NOT NULL AS has_market")
         .selectExpr(
-            *ENTRY_COLUMNS,
+            "* EXCEPT (card, leaves)",
             "card IS NOT NULL AS is_card",
             *(f"{_column(name, feeds)} AS {name}" for name in _FIELDS),
-            f"if(feed = '{SEARCH}' AND NOT has_market, NULL, {json.price('market')}) AS market_usd",
-            "has_market",
-            "grades",
+            f"{json.price(market)} AS market_usd",
         )
     )
 
@@ -143,12 +143,19 @@ def search_writes(entries: DataFrame) -> DataFrame:
     return _as_writes(of_feeds(entries, SEARCH))
 
 
-def card_writes(entries: DataFrame, active_cards: DataFrame) -> DataFrame:
-    """The writes of all four feeds as one log."""
+def card_writes(
+    entries: DataFrame, active_cards: DataFrame, related: DataFrame | None = None
+) -> DataFrame:
+    """The writes of all four feeds as one log.
+
+    Movers and set pages depend on other responses. If ``entries`` may lack those, as a stream's
+    batch does, they are taken from the ``related`` entries instead.
+    """
+    related = entries if related is None else related
     logs = (
         watch_writes(entries, active_cards),
-        mover_writes(entries),
-        set_writes(entries),
+        mover_writes(related),
+        set_writes(related),
         search_writes(entries),
     )
     return reduce(DataFrame.unionByName, logs)
@@ -198,7 +205,7 @@ def _as_writes(entries: DataFrame) -> DataFrame:
         utc_date("fetched_at").alias("captured_on"),
         *CARD_COLUMNS,
         F.expr("fetched_at AS last_seen"),
-        "grades",
+        *({"grades"} & set(entries.columns)),
         fetch_order("entry_no"),
     )
 
@@ -213,6 +220,6 @@ def _column(name: str, feeds: tuple[str, ...]) -> str:
 
 def _first_present(fields: tuple[str | None, ...]) -> str:
     *preferred, last = fields
-    choices = [json.present(f"card.{field}") for field in preferred]
-    choices.append(json.text(f"card.{last}") if last else "NULL")
+    choices = [_LEAVES.present(field) for field in preferred]
+    choices.append(_LEAVES.text(last) if last else "NULL")
     return f"coalesce({', '.join(choices)})"

@@ -11,6 +11,8 @@ from cardtide.functions.money import Rates
 from cardtide.sources import Tables
 from cardtide.tables import EXCHANGE_RATES, FEED_RESPONSES
 
+_RESPONSE = ("ingest_seq", "fetched_at")
+
 
 def parse(responses: DataFrame, defaults: Rates = Rates()) -> DataFrame:
     """The ``mxn`` and ``jpy`` of every rate response.
@@ -18,25 +20,16 @@ def parse(responses: DataFrame, defaults: Rates = Rates()) -> DataFrame:
     A rate that is missing, empty or 0 takes its own default. A rate that is no finite number
     discredits the response, and both take their defaults.
     """
-
-    def sent(leaf: str, default: float) -> str:
-        return f"if({json.present(leaf)} IS NULL, double({default}), {json.number(leaf)})"
-
-    sound = "abs(pesos) < double('inf') AND abs(yen) < double('inf')"
+    fallback = f"array({defaults.mxn!r}D, {defaults.jpy!r}D)"
+    sent = f"""zip_with(array(rates.MXN, rates.JPY), {fallback},
+        (rate, fallback) -> if({json.present("rate")} IS NULL, fallback, {json.number("rate")}))"""
+    sound = "forall(sent, rate -> abs(rate) < double('inf'))"
     return (
         open_bodies(of_feeds(responses, FX))
-        .selectExpr("*", "from_json(payload, 'MXN variant, JPY variant') AS rates")
-        .selectExpr(
-            "*",
-            f"{sent('rates.MXN', defaults.mxn)} AS pesos",
-            f"{sent('rates.JPY', defaults.jpy)} AS yen",
-        )
-        .selectExpr(
-            "ingest_seq",
-            "fetched_at",
-            f"if({sound}, pesos, double({defaults.mxn})) AS mxn",
-            f"if({sound}, yen, double({defaults.jpy})) AS jpy",
-        )
+        .selectExpr(*_RESPONSE, "from_json(payload, 'MXN variant, JPY variant') AS rates")
+        .selectExpr(*_RESPONSE, f"{sent} AS sent")
+        .selectExpr(*_RESPONSE, f"if({sound}, sent, {fallback}) AS taken")
+        .selectExpr(*_RESPONSE, "taken[0] AS mxn", "taken[1] AS jpy")
     )
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtide import files
 from cardtide.functions import ragged_json as json
 from cardtide.functions.dates import utc_date
 from cardtide.tables import FEED_RESPONSES
@@ -39,11 +42,29 @@ ENTRY_COLUMNS = (
 ONE_PER_RESPONSE = "coalesce(entry_no, 1) = 1"
 FAILED = "outcome IN ('no_answer', 'http_error', 'malformed')"
 
+# Below this many bytes per core, a scan has too few splits to keep all cores busy.
+_SMALL_INPUT_PER_CORE = 16 * 2**20
+
 
 def of_feeds(rows: DataFrame, *feeds: str) -> DataFrame:
     return rows.where(F.col("feed").isin(*feeds))
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Deal a few small files out to all cores. Larger input is parsed where it is read.
+
+    Bodies compress tenfold and are dear to parse, so a few megabytes are seconds of work.
+    """
+    spark = responses.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    paths = [] if responses.isStreaming else responses.inputFiles()
+    if 0 < len(paths) < cores:
+        size = sum(files.size(spark, unquote(path)) for path in paths)
+        if size < cores * _SMALL_INPUT_PER_CORE:
+            return responses.repartition(cores, "ingest_seq")
+    return responses
+
+
 def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a column that is dear to compute.
 
@@ -97,7 +118,7 @@ def read_entries(responses: DataFrame, card_schema: str | None = None) -> DataFr
     items = f"if({lone_card}, array(listed), {json.list_items('listed')})"
     total_count = json.integer_text("fields['totalCount']")
 
-    opened = open_bodies(responses).selectExpr(
+    opened = open_bodies(spread(responses)).selectExpr(
         "*", f"{listed} AS listed", f"{total_count} AS total_count"
     )
     entries = (

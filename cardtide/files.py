@@ -11,26 +11,26 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.getContentSummary(target).getLength()
 
 
 def modified(spark: SparkSession, path: str) -> int:
     """When a file or folder last changed, in milliseconds since the epoch."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.getFileStatus(target).getModificationTime()
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The paths below ``folder`` that match ``pattern``, each as its names from there on."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, target = _resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, target = resolve(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
     matches = file_system.globStatus(target) or []
     return [match.getPath().toString().split("/")[-depth:] for match in matches]
@@ -38,12 +38,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     file_system.create(target, False).close()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     stream = file_system.open(target)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -53,10 +53,10 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file, which must not exist yet. It appears whole or not at all."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(value, indent=2).encode())
@@ -66,6 +66,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         raise OSError(f"could not create {path}")
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

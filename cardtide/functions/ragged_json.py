@@ -11,16 +11,20 @@ Every function takes SQL text, usually a column or field name, and returns SQL t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from cardtide.tables import MONEY
 
 Reader = Callable[[str], str]
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_NUMBER_KINDS = "('BIGINT', 'DECIMAL', 'DOUBLE')"
-_DECIMAL_TEXT = r"r'(?U)\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z'"
-_INTEGER_TEXT = r"r'(?U)\A\s*([+-]?[0-9]+)\s*\z'"
+_TEXT_AND_NUMBER_KINDS = ("STRING", "BIGINT", "DECIMAL", "DOUBLE")
+
+# The JSON spelling of a decimal number, bare or as text with white space around it.
+_PADDING = r"(?:\s|\\[tnrf]|\\u000[bB])*"
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_DECIMAL_JSON = rf'(?U)\A"?{_PADDING}({_DECIMAL}){_PADDING}"?\z'
+_INTEGER_TEXT = r"(?U)\A\s*([+-]?[0-9]+)\s*\z"
 
 
 def parse_document(document: str) -> str:
@@ -41,25 +45,32 @@ def document_fields(parsed: str) -> str:
 
 
 def container(fields: str, key: str, document: str) -> str:
-    """The text of the list or object under ``key`` in the ``fields`` of ``document``, else null."""
+    """The text of the list or object under ``key`` in the ``fields`` of ``document``, else null.
+
+    Text that starts with a bracket would pass for one. It either holds no quotes or shows as
+    escaped quotes in the document, and only such rare documents pay for a second, typed look.
+    """
     value = f"{fields}[{key}]"
+    doubtful = rf"""NOT contains({value}, '"')
+        OR contains({document}, r'\"') AND {document} RLIKE r'"[\[{{]'"""
     typed = f"from_json({document}, 'map<string, variant>')[{key}]"
     return f"""CASE
-        WHEN {_quotes_a_bracket(document)} AND schema_of_variant({typed}) = 'STRING' THEN NULL
-        WHEN startswith({value}, '[') OR startswith({value}, '{{') THEN {value} END"""
+        WHEN {value} IS NULL OR left({value}, 1) NOT IN ('[', '{{') THEN NULL
+        WHEN ({doubtful}) AND schema_of_variant({typed}) = 'STRING' THEN NULL
+        ELSE {value} END"""
 
 
 def list_items(container_text: str) -> str:
     """The text of every item of a list, in order; null if the container is no list.
 
-    Only items that are objects start with a brace.
+    Only the items that are objects with at least one field start with ``{"``.
     """
     items = f"from_json({container_text}, 'array<string>')"
     typed = f"from_json({container_text}, 'array<variant>')"
     without_texts = f"""zip_with({items}, coalesce({typed}, array()),
         (item, value) -> if(schema_of_variant(value) = 'STRING', NULL, item))"""
-    return f"""CASE WHEN startswith({container_text}, '[')
-        THEN if({_quotes_a_bracket(container_text)}, {without_texts}, {items}) END"""
+    return rf"""CASE WHEN startswith({container_text}, '[')
+        THEN if(contains({container_text}, r'{{\"'), {without_texts}, {items}) END"""
 
 
 def object_entries(entries: str, fields: tuple[str, ...], key: str = "entry.key") -> str:
@@ -75,29 +86,27 @@ def object_entries(entries: str, fields: tuple[str, ...], key: str = "entry.key"
 
 def first_of_each_key(entries: str) -> str:
     """Drop from an :func:`object_entries` column what a later entry in the document overrides."""
-    return f"filter({entries}, (entry, i) -> array_position({entries}.key, entry.key) = i + 1)"
+    firsts = f"filter({entries}, (entry, i) -> array_position({entries}.key, entry.key) = i + 1)"
+    all_differ = f"array_size(array_distinct({entries}.key)) = array_size({entries})"
+    return f"if({all_differ}, {entries}, {firsts})"
 
 
 def text(leaf: str) -> str:
     """Text as it was sent, or a number's digits; null for any other shape."""
-    return f"""CASE WHEN {_kind(leaf)} = 'STRING' OR {_kind(leaf)} IN {_NUMBER_KINDS}
-        THEN string({leaf}) END"""
+    kind = f"substring_index(schema_of_variant({leaf}), '(', 1)"
+    return f"if({kind} IN {_TEXT_AND_NUMBER_KINDS}, string({leaf}), NULL)"
 
 
-def present(leaf: str) -> str:
-    """Like :func:`text`, but empty text and the number 0 also count as absent."""
-    return f"""CASE
-        WHEN {_kind(leaf)} = 'STRING' AND string({leaf}) != ''
-          OR {_kind(leaf)} IN {_NUMBER_KINDS} AND try_cast({leaf} AS double) != 0
-        THEN string({leaf}) END"""
+def present(leaf: str, its_text: str | None = None) -> str:
+    """The leaf's :func:`text`, unless it is empty text or the number 0, which count as absent."""
+    value = its_text or text(leaf)
+    zero = f"{value} = '0' AND schema_of_variant({leaf}) != 'STRING'"
+    return f"if({value} = '' OR {zero}, NULL, {value})"
 
 
 def number(leaf: str) -> str:
     """A number, or text that spells a decimal number, as a double; null for anything else."""
-    return f"""CASE
-        WHEN {_kind(leaf)} IN {_NUMBER_KINDS} THEN try_cast({leaf} AS double)
-        WHEN string({leaf}) RLIKE {_DECIMAL_TEXT}
-        THEN try_cast(regexp_extract(string({leaf}), {_DECIMAL_TEXT}) AS double) END"""
+    return f"double({_match(f'to_json({leaf})', _DECIMAL_JSON)})"
 
 
 def price(leaf: str) -> str:
@@ -111,20 +120,35 @@ def price(leaf: str) -> str:
 
 def integer(leaf: str) -> str:
     """A 32-bit integer written without point or exponent, as number or as text; else null."""
-    return f"""CASE schema_of_variant({leaf})
-        WHEN 'BIGINT' THEN try_cast({leaf} AS int)
-        WHEN 'STRING' THEN try_cast({integer_text(f"string({leaf})")} AS int) END"""
+    return f"""try_cast(CASE schema_of_variant({leaf})
+        WHEN 'BIGINT' THEN bigint({leaf})
+        WHEN 'STRING' THEN {integer_text(f"string({leaf})")} END AS int)"""
 
 
 def integer_text(value: str) -> str:
     """Text that spells a 64-bit integer, as that integer; else null."""
-    return f"try_cast(regexp_extract({value}, {_INTEGER_TEXT}) AS bigint)"
+    return f"try_cast({_match(value, _INTEGER_TEXT)} AS bigint)"
+
+
+class Leaves:
+    """Many leaves of one struct, turned into text by a single loop.
+
+    One expression per leaf would generate a method too large for the JVM to compile. Add
+    :attr:`texts` as the column ``leaves``; :meth:`text` and :meth:`present` then pick from it.
+    """
+
+    def __init__(self, struct: str, fields: Iterable[str]):
+        self._leaves = {field: f"{struct}.{field}" for field in fields}
+        every = ", ".join(self._leaves.values())
+        self.texts = f"transform(array({every}), leaf -> {text('leaf')})"
 
+    def text(self, field: str) -> str:
+        return f"get(leaves, {list(self._leaves).index(field)})"
 
-def _kind(leaf: str) -> str:
-    return f"substring_index(schema_of_variant({leaf}), '(', 1)"
+    def present(self, field: str) -> str:
+        return present(self._leaves[field], self.text(field))
 
 
-def _quotes_a_bracket(document: str) -> str:
-    """Whether some text inside might pass for a container. Only then is a second look paid for."""
-    return f"""(contains({document}, '"{{') OR contains({document}, '"['))"""
+def _match(value: str, pattern: str) -> str:
+    """The pattern's first group, or null. A cast of text that failed to match would be slow."""
+    return f"get(regexp_extract_all({value}, r'{pattern}'), 0)"

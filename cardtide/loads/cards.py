@@ -11,7 +11,8 @@ from cardtide.feeds import accounts, catalog, graded, rates, watchlists
 from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST, SEARCH, SETS, WATCH
 from cardtide.loads.reports import JobReport, file_report
 from cardtide.operators.merge import fetch_order
-from cardtide.session import cached, run_together
+from cardtide.scratch import staged
+from cardtide.session import run_together
 from cardtide.sources import Store, Tables
 from cardtide.tables import (
     CATALOG_CARDS,
@@ -35,7 +36,7 @@ GRADED_JOBS = {
 
 def save_catalog(store: Store, writes: DataFrame) -> None:
     """Merge catalog writes into the cards and into their daily variant prices."""
-    with cached(writes) as cards:
+    with staged(writes) as cards:
         run_together(
             store.spark,
             lambda: store.upsert(CATALOG_CARDS, cards),
@@ -45,7 +46,7 @@ def save_catalog(store: Store, writes: DataFrame) -> None:
 
 def save_graded(store: Store, writes: DataFrame) -> None:
     """Merge graded writes into the cards and into their daily grade prices."""
-    with cached(writes) as cards:
+    with staged(writes) as cards:
         run_together(
             store.spark,
             lambda: store.upsert(GRADED_CARDS, cards),
@@ -56,7 +57,7 @@ def save_graded(store: Store, writes: DataFrame) -> None:
 def load_catalog(landing: Tables, store: Store) -> list[JobReport]:
     """Load the accepted catalog pages of watched sets."""
     active = watchlists.active_sets(landing.read(CATALOG_WATCH_SETS))
-    with cached(catalog.parse(landing.read(FEED_RESPONSES))) as entries:
+    with staged(catalog.parse(landing.read(FEED_RESPONSES))) as entries:
         _, report = run_together(
             store.spark,
             lambda: save_catalog(store, catalog.card_writes(entries, active)),
@@ -70,7 +71,7 @@ def load_graded(
 ) -> list[JobReport]:
     """Load any of the graded jobs. Together they share one parse and one merge of each table."""
     feeds = [feed for job in jobs for feed in GRADED_JOBS[job]]
-    with cached(graded.parse(landing.read(FEED_RESPONSES), *feeds)) as entries:
+    with staged(graded.parse(landing.read(FEED_RESPONSES), *feeds)) as entries:
         logs, job_accounts = zip(*(_graded_job(job, entries, landing) for job in jobs))
         _, *reports = run_together(
             store.spark,
@@ -82,7 +83,7 @@ def load_graded(
 
 def load_rates(landing: Tables, store: Store) -> list[JobReport]:
     """Keep the landed exchange rates, so that reports on the store can show pesos and yen."""
-    with cached(rates.parse(landing.read(FEED_RESPONSES)).distinct()) as landed:
+    with staged(rates.parse(landing.read(FEED_RESPONSES)).distinct()) as landed:
         saved = landed.count()
         if saved:
             store.upsert(EXCHANGE_RATES, landed.select("*", fetch_order()))

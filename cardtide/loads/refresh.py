@@ -11,11 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtide import files
 from cardtide.loads.cards import load_catalog, load_graded, load_rates
 from cardtide.loads.interest import load_market_interest, load_term_interest
 from cardtide.loads.reports import JobReport
 from cardtide.session import run_together
-from cardtide.sources import Store, Tables, files
+from cardtide.sources import Store, Tables
 from cardtide.tables import CORE_TABLES, FEED_RESPONSES, INTEREST_FRAMES, WATCHLISTS, Table
 
 log = logging.getLogger(__name__)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardtide.models import Fitted
 from cardtide.operators.skew import with_group_totals
-from cardtide.session import materialize
+from cardtide.scratch import materialize
 
 LEAST_HISTORY = 28
 

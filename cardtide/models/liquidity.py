@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardtide.analytics import GRADE_SERIES
 from cardtide.models import Fitted
-from cardtide.session import cached
+from cardtide.scratch import staged
 
 # The grouping is settled once at most this share of the quotes is nearer to another centre.
 SETTLED_SHARE = 0.005
@@ -25,7 +25,7 @@ def segment_quotes(prices: DataFrame) -> Fitted:
     quotes = prices.where("median_usd > 0 AND sales_count >= 0")
     points = _standardized(quotes)
 
-    with cached(points.select("x", "y")) as plane:
+    with staged(points.select("x", "y")) as plane:
         grouping = _QUADRANT
         centres = _centres(plane, grouping, grouping)
         while centres:

@@ -18,7 +18,7 @@ from cardtide.analytics.signals import positive
 from cardtide.models import Fitted
 from cardtide.models.linear import clip, fit_formula
 from cardtide.operators.series import in_time
-from cardtide.session import materialize
+from cardtide.scratch import materialize
 
 # The recent level is made of this many earlier captures.
 RECENT_CAPTURES = 6

@@ -17,7 +17,8 @@ from cardtide.analytics.signals import positive
 from cardtide.models import Fitted
 from cardtide.models.linear import clip, fit_formula
 from cardtide.operators.skew import aggregate_with_median, with_group_totals
-from cardtide.session import materialize, run_together
+from cardtide.scratch import materialize
+from cardtide.session import run_together
 
 FOLDS = 5
 

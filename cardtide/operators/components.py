@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.operators.skew import join_skewed
-from cardtide.session import materialize
+from cardtide.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtide.session import materialize
+from cardtide.scratch import materialize
 
 
 def version_history(

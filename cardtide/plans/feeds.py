@@ -19,11 +19,12 @@ from cardtide.feeds.responses import (
     WATCH,
     of_feeds,
     read_entries,
+    spread,
     unnest,
 )
 from cardtide.loads.quarantine import sort_responses
 from cardtide.operators.versions import version_history
-from cardtide.session import scratch_path
+from cardtide.scratch import materialize, scratch_path
 from cardtide.sources import Folder, Location, open_tables
 from cardtide.tables import (
     CATALOG_WATCH_SETS,
@@ -45,7 +46,7 @@ def response_validation(
     """
     output = output or scratch_path(spark, "validation")
     export = Folder(spark, f"{output}/landing")
-    export.append(FEED_RESPONSES, _responses(spark, location), "json")
+    export.append(FEED_RESPONSES, spread(_responses(spark, location)), "json")
     return sort_responses(export, f"{output}/shelved").select(
         "ingest_seq", "feed", "request_key", "captured_on", "copies", "body_chars", "outcome"
     )
@@ -58,7 +59,8 @@ def page_completeness(spark: SparkSession, location: Location) -> DataFrame:
 
 def flatten_catalog(spark: SparkSession, location: Location) -> DataFrame:
     """The nested cards of accepted catalog pages as flat rows with real release dates."""
-    cards = catalog.accepted_cards(catalog.parse(_responses(spark, location)))
+    entries = materialize(catalog.parse(_responses(spark, location)).drop("prices"), "entries")
+    cards = catalog.accepted_cards(entries)
     return cards.select(*_ENTRY, "request_key", "fetched_at", *catalog.CARD_COLUMNS).distinct()
 
 
@@ -103,7 +105,7 @@ def graded_feed_union(spark: SparkSession, location: Location) -> DataFrame:
 def explode_grade_prices(spark: SparkSession, location: Location) -> DataFrame:
     """The sales per grade of every graded card written, under normalised grade keys."""
     write = (*_ENTRY, "tcgplayer_id", "fetched_at")
-    cards = _graded_writes(spark, location).select(*write, "grades").distinct()
+    cards = _graded_writes(spark, location, grades=True).select(*write, "grades").distinct()
     return unnest(cards, "grades", *write).select(
         *_ENTRY, "grade", "tcgplayer_id", "fetched_at", "median_usd", "average_usd", "sales_count"
     )
@@ -168,10 +170,12 @@ def _responses(spark: SparkSession, location: Location) -> DataFrame:
     return open_tables(spark, location).read(FEED_RESPONSES)
 
 
-def _graded_writes(spark: SparkSession, location: Location) -> DataFrame:
+def _graded_writes(spark: SparkSession, location: Location, grades: bool = False) -> DataFrame:
+    """Each feed's rules read the entries, so the bodies are scanned and parsed once, beforehand."""
     tables = open_tables(spark, location)
+    entries = graded.parse(tables.read(FEED_RESPONSES), grades=grades)
     active = watchlists.active_cards(tables.read(GRADED_WATCH))
-    return graded.card_writes(graded.parse(tables.read(FEED_RESPONSES)), active)
+    return graded.card_writes(materialize(entries, "entries"), active)
 
 
 def _run_summaries(*job_accounts: accounts.Account) -> DataFrame:

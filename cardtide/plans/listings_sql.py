@@ -8,7 +8,7 @@ from cardtide.plans.prices_sql import LATEST_GRADED_QUOTES
 
 
 def _newest(keys: str) -> str:
-    return f"""(SELECT *, {utc_date()} AS captured_on FROM listing_results
+    return f"""(SELECT * FROM (SELECT *, {utc_date()} AS captured_on FROM listing_results)
     QUALIFY row_number() OVER (PARTITION BY {keys} {NEWEST_FIRST}) = 1)"""
 
 

@@ -20,7 +20,7 @@ from cardtide.loads.cards import load_catalog, load_graded
 from cardtide.loads.interest import load_market_interest, load_term_interest
 from cardtide.loads.listings import load_listings
 from cardtide.loads.refresh import Refresh
-from cardtide.session import cached
+from cardtide.scratch import staged
 from cardtide.sources import Location, Store, Tables, open_store, open_tables
 from cardtide.tables import (
     CATALOG_CARDS,
@@ -117,9 +117,8 @@ def merge_variant_prices(
     """Upsert only the daily variant prices; a later fetch on the same day replaces an earlier."""
     landing, target = _open(spark, location, store)
     active = watchlists.active_sets(landing.read(CATALOG_WATCH_SETS))
-    cards = catalog.card_writes(catalog.parse(landing.read(FEED_RESPONSES)), active)
-    with cached(catalog.price_writes(cards)) as writes:
-        target.upsert(VARIANT_PRICES, writes)
+    with staged(catalog.parse(landing.read(FEED_RESPONSES))) as entries:
+        target.upsert(VARIANT_PRICES, catalog.price_writes(catalog.card_writes(entries, active)))
     return target.read(VARIANT_PRICES)
 
 
@@ -128,7 +127,9 @@ def merge_graded_cards(
 ) -> DataFrame:
     """Upsert only the graded cards, from all four feeds; a card keeps its first number."""
     landing, target = _open(spark, location, store)
-    target.upsert(GRADED_CARDS, _graded_writes(landing))
+    active = watchlists.active_cards(landing.read(GRADED_WATCH))
+    with staged(graded.parse(landing.read(FEED_RESPONSES), grades=False)) as entries:
+        target.upsert(GRADED_CARDS, graded.card_writes(entries, active))
     return target.read(GRADED_CARDS)
 
 
@@ -137,8 +138,9 @@ def merge_grade_prices(
 ) -> DataFrame:
     """Upsert only the daily grade prices, from all four feeds; the last write of a day wins."""
     landing, target = _open(spark, location, store)
-    with cached(graded.price_writes(_graded_writes(landing))) as writes:
-        target.upsert(GRADE_PRICES, writes)
+    active = watchlists.active_cards(landing.read(GRADED_WATCH))
+    with staged(graded.parse(landing.read(FEED_RESPONSES))) as entries:
+        target.upsert(GRADE_PRICES, graded.price_writes(graded.card_writes(entries, active)))
     return target.read(GRADE_PRICES)
 
 
@@ -166,11 +168,6 @@ def _open(spark: SparkSession, location: Location, store: str | None) -> tuple[T
     return tables, open_store(tables, store)
 
 
-def _graded_writes(landing: Tables) -> DataFrame:
-    active = watchlists.active_cards(landing.read(GRADED_WATCH))
-    return graded.card_writes(graded.parse(landing.read(FEED_RESPONSES)), active)
-
-
 def _ingest_graded(landing: Tables, target: Store, job: str) -> DataFrame:
     load_graded(landing, target, [job])
     return _with_totals(

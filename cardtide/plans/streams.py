@@ -11,7 +11,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtide.session import scratch_path
+from cardtide.loads.interest import plan_term_requests
+from cardtide.scratch import scratch_path
 from cardtide.sources import Folder, Location, Tables, open_store, open_tables
 from cardtide.streaming import alerts, ingest, monitors
 from cardtide.streaming.runner import replay
@@ -63,8 +64,9 @@ def stream_interest_ingest(
     """Stream interest frames into both interest tables; return the rows of both."""
     archive = open_tables(spark, location)
     store = open_store(archive)
+    requests = plan_term_requests(store)
     for frames in _streams(archive, INTEREST_FRAMES, deliveries):
-        ingest.stream_interest(frames, archive, store)
+        ingest.stream_interest(frames, archive, store, requests)
     market = store.read(MARKET_INTEREST).selectExpr(
         f"'{MARKET_INTEREST.name}' AS target",
         "search_term AS term",
@@ -107,7 +109,7 @@ def stream_price_drop_alerts(
     store = open_store(archive)
     for captures in _streams(archive, GRADE_PRICES, deliveries, "unix_date(captured_on)"):
         alerts.stream_alerts(captures, store)
-    return store.read(PRICE_DROP_ALERTS)
+    return store.read(PRICE_DROP_ALERTS).drop("batch_id")
 
 
 def _streams(

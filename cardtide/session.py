@@ -1,16 +1,13 @@
-"""The Spark session, its shared scratch space and small helpers for running actions."""
+"""The Spark session, and running several actions on it at once."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -39,44 +36,6 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the folder that all executors share, which ``spark.checkpoint.dir`` names.
-
-    Only a local session falls back to a temporary folder: on a cluster, files on one machine
-    would be invisible to the others and lost with it.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardtide-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a table in shared scratch space and read them back.
-
-    That cuts the lineage, survives the loss of executors, and tells the optimizer the true size.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the actions in the block. Spark recomputes what executors lose."""
-    rows = rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent actions at once, so that the tail of one does not idle the cluster.
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from cardtide.session import scratch_path
+from cardtide.scratch import scratch_path
 from cardtide.sources.folder import AsOf, Folder, Tables
 from cardtide.sources.store import Store
 

@@ -10,9 +10,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardtide import files
 from cardtide.functions.dates import utc_date
-from cardtide.sources import files
-from cardtide.tables import FEED_RESPONSES, Table
+from cardtide.tables import Table
 
 # Text formats keep microseconds, the zone, and the difference between null and empty text.
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -32,9 +32,6 @@ FILE_FORMATS = {
     },
 }
 
-# Below this many bytes per core, a scan of landed responses has too few splits to use all cores.
-_SMALL_LANDING_PER_CORE = 16 * 2**20
-
 
 class Tables(ABC):
     """A place that holds tables."""
@@ -87,8 +84,7 @@ class Folder(Tables):
 
     def read(self, table: Table) -> DataFrame:
         path, file_format = self._find(table)
-        rows = self.spark.read.load(path, file_format, table.schema, **FILE_FORMATS[file_format])
-        return self._spread(rows, path) if table is FEED_RESPONSES else rows
+        return self.spark.read.load(path, file_format, table.schema, **FILE_FORMATS[file_format])
 
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The rows of the table's folder as a stream that picks up files as they land."""
@@ -121,17 +117,6 @@ class Folder(Tables):
             raise FileNotFoundError(f"no table {table.name} in {self.path}")
         return self._path(table, file_format), file_format
 
-    def _spread(self, responses: DataFrame, path: str) -> DataFrame:
-        """Deal a small landing out to all cores. A large one is parsed where it is read.
-
-        Bodies compress tenfold and are dear to parse, so a few megabytes are seconds of work.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        few_files = len(responses.inputFiles()) < cores
-        if few_files and files.size(self.spark, path) < cores * _SMALL_LANDING_PER_CORE:
-            return responses.repartition(cores, "ingest_seq")
-        return responses
-
 
 class AsOf(Tables):
     """Other tables without what was captured after a given day, to repeat that day's reports."""

@@ -23,8 +23,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardtide import files
 from cardtide.operators.merge import merge, tracked_columns, untracked
-from cardtide.sources import files
 from cardtide.sources.folder import Folder, Tables, last_day
 from cardtide.tables import BY_CAPTURE_DAY, Table, schema_of
 
@@ -96,14 +96,14 @@ class Store(Tables):
         live = set(self._live(table).values())
         return [path for _, _, path in self._folders(table) if path not in live]
 
-    def upsert(self, table: Table, writes: DataFrame) -> None:
-        """Merge ordered writes into the table, rewriting only the partitions that they touch."""
-        touched = [""]
-        if table.partition:
-            names = writes.selectExpr(f"string({table.partition.expression})").distinct()
-            touched = [row[0] for row in names.collect()]
-            if not touched:
-                return
+    def upsert(self, table: Table, writes: DataFrame, touched: list[str] | None = None) -> None:
+        """Merge ordered writes into the table, rewriting only the partitions that they touch.
+
+        A caller that knows the ``touched`` partitions saves one pass over the writes.
+        """
+        touched = touched or _partitions_of(writes, table)
+        if not touched:
+            return
         live = {name: path for name, path in self._live(table).items() if name in touched}
         stored = self._rows(table, live).where(_in_partitions(table, touched))
         self._commit(table, merge(stored, writes, table), regroup=len(touched) > _FEW_PARTITIONS)
@@ -174,6 +174,14 @@ def _value(folder_name: str) -> str:
     return folder_name.partition("=")[2]
 
 
+def _partitions_of(rows: DataFrame, table: Table) -> list[str]:
+    """The names of the rows' partitions: a few days or months. A whole table has the empty name."""
+    if not table.partition:
+        return [""]
+    names = rows.selectExpr(f"string({table.partition.expression})").distinct()
+    return [row[0] for row in names.collect()]
+
+
 def _in_partitions(table: Table, names: Collection[str]) -> Column:
     if not table.partition or not names:
         return F.lit(bool(names))

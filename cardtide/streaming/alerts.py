@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardtide.analytics.changes import sudden_drops
 from cardtide.analytics.signals import positive
 from cardtide.operators.merge import write_order
-from cardtide.session import cached
 from cardtide.sources import Store
 from cardtide.streaming.runner import catch_up
 from cardtide.tables import LAST_PRICES, PRICE_DROP_ALERTS
@@ -16,17 +18,17 @@ from cardtide.tables import LAST_PRICES, PRICE_DROP_ALERTS
 def stream_alerts(captures: DataFrame, store: Store) -> None:
     """Check a stream of whole capture days, landing in date order, for sudden drops."""
     prices = positive(captures).select(*LAST_PRICES.columns)
-    catch_up(prices, store, PRICE_DROP_ALERTS.name, lambda batch, _: raise_alerts(batch, store))
+    catch_up(prices, store, PRICE_DROP_ALERTS.name, partial(raise_alerts, store))
 
 
-def raise_alerts(prices: DataFrame, store: Store) -> None:
+def raise_alerts(store: Store, prices: DataFrame, batch_id: int) -> None:
     """Add the alerts of a batch of positive prices, then remember every series' last price.
 
-    Alerts are merged by key and saved first. So a batch that is repeated after a stop at any point
-    finds the same alerts again or finds them already saved: each is there exactly once.
+    Every batch appends a partition of its own, merged by key and saved first. A batch repeated
+    after a stop at any point finds the same alerts again or finds them saved, so each is there once.
     """
     by_day = write_order("unix_date(captured_on)")
-    with cached(prices) as batch:
-        with cached(sudden_drops(store.read(LAST_PRICES).unionByName(batch))) as alerts:
-            store.upsert(PRICE_DROP_ALERTS, alerts.select("*", by_day))
-        store.upsert(LAST_PRICES, batch.select("*", by_day))
+    alerts = sudden_drops(store.read(LAST_PRICES).unionByName(prices))
+    writes = alerts.select("*", F.lit(batch_id).cast("bigint").alias("batch_id"), by_day)
+    store.upsert(PRICE_DROP_ALERTS, writes, touched=[str(batch_id)])
+    store.upsert(LAST_PRICES, prices.select("*", by_day))

@@ -15,7 +15,8 @@ from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST, PAGED_FEEDS
 from cardtide.loads.cards import save_catalog, save_graded
 from cardtide.loads.interest import plan_term_requests
 from cardtide.operators.skew import join_skewed
-from cardtide.session import cached, run_together
+from cardtide.scratch import staged
+from cardtide.session import run_together
 from cardtide.sources import Store, Tables
 from cardtide.streaming.runner import catch_up, stream_folder
 from cardtide.tables import (
@@ -38,9 +39,9 @@ def stream_catalog(responses: DataFrame, watch: Tables, store: Store) -> None:
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         active = watchlists.active_sets(watch.read(CATALOG_WATCH_SETS))
-        with cached(catalog.parse(batch)) as entries:
-            known = with_relatives(entries, "request_key", store, "catalog")
-            save_catalog(store, catalog.card_writes(known, active))
+        with staged(catalog.parse(batch), store.spark) as entries:
+            related = remember(entries, "request_key", store, "catalog")
+            save_catalog(store, catalog.card_writes(related, active))
 
     catch_up(responses, store, "catalog", apply_batch)
 
@@ -50,51 +51,52 @@ def stream_graded(responses: DataFrame, watch: Tables, store: Store) -> None:
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         active = watchlists.active_cards(watch.read(GRADED_WATCH))
-        with cached(graded.parse(batch)) as entries:
-            known = with_relatives(entries, _SUBJECT, store, "graded")
-            save_graded(store, graded.card_writes(known, active))
+        with staged(graded.parse(batch), store.spark) as entries:
+            related = remember(entries.where(_DEPENDENT), _SUBJECT, store, "graded")
+            save_graded(store, graded.card_writes(entries, active, related))
 
     catch_up(responses, store, "graded", apply_batch)
 
 
-def stream_interest(frames: DataFrame, watch: Tables, store: Store) -> None:
-    """Fold a stream of frames into both interest tables, for the store's current best sellers."""
-    requests = plan_term_requests(store)
+def stream_interest(
+    frames: DataFrame, watch: Tables, store: Store, requests: DataFrame | None = None
+) -> None:
+    """Fold a stream of frames into both interest tables.
+
+    Market interest is kept for the terms of ``requests``; by default, of the current best sellers.
+    """
+    planned = plan_term_requests(store) if requests is None else requests
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         active = watchlists.active_terms(watch.read(TRENDS_WATCH_TERMS))
-        with cached(batch) as landed:
-            run_together(
-                store.spark,
-                lambda: store.upsert(TERM_INTEREST, interest.term_writes(landed, active)),
-                lambda: store.upsert(MARKET_INTEREST, interest.market_writes(landed, requests)),
-            )
+        run_together(
+            store.spark,
+            lambda: store.upsert(TERM_INTEREST, interest.term_writes(batch, active)),
+            lambda: store.upsert(MARKET_INTEREST, interest.market_writes(batch, planned)),
+        )
 
     catch_up(frames, store, "interest", apply_batch)
 
 
-def with_relatives(entries: DataFrame, subject: str, store: Store, stream: str) -> DataFrame:
-    """A batch's entries, plus the earlier entries of the same run and ``subject``.
+def remember(entries: DataFrame, subject: str, store: Store, stream: str) -> DataFrame:
+    """Add entries to a stream's memory; return them with all others of their run and ``subject``.
 
     The memory is only ever appended to: a replayed batch leaves copies there, which change nothing.
     It is filed by run, and a batch reads only the folders of its own runs.
     """
-    dependent = entries.where(_DEPENDENT).selectExpr(
-        "*", f"{subject} AS subject", f"{BY_RUN.expression} AS {BY_RUN.name}"
-    )
-    buckets, first_run, last_run = dependent.agg(
+    filed = entries.selectExpr("*", f"{subject} AS subject", f"{BY_RUN.expression} AS {BY_RUN.name}")
+    buckets, first_run, last_run = filed.agg(
         F.collect_set(BY_RUN.name), F.min("run_id"), F.max("run_id")
     ).first()
     if not buckets:
         return entries
 
     memory = f"{stream_folder(store, stream)}/entries"
-    dependent.write.partitionBy(BY_RUN.name).mode("append").parquet(memory)
+    filed.hint("rebalance", BY_RUN.name).write.parquet(memory, "append", BY_RUN.name)
     remembered = (
-        store.spark.read.schema(dependent.drop(BY_RUN.name).schema)
+        store.spark.read.schema(filed.drop(BY_RUN.name).schema)
         .parquet(*(f"{memory}/{BY_RUN.name}={bucket}" for bucket in buckets))
         .where(F.col("run_id").between(first_run, last_run))
     )
     family = ["run_id", "subject"]
-    related = join_skewed(remembered, dependent.select(*family).distinct(), family)
-    return related.select(*entries.columns).unionByName(entries.where(f"NOT {_DEPENDENT}"))
+    return join_skewed(remembered, filed.select(*family).distinct(), family).drop("subject")

@@ -14,7 +14,7 @@ from cardtide.feeds import graded, movers
 from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST
 from cardtide.functions.dates import utc_hour
 from cardtide.operators.merge import write_order
-from cardtide.session import cached
+from cardtide.scratch import staged
 from cardtide.sources import Store
 from cardtide.streaming.runner import catch_up
 from cardtide.tables import FEED_HEALTH, MOVER_PROGRESS, Table
@@ -73,7 +73,7 @@ def stream_progress(responses: DataFrame, store: Store) -> None:
 
 def _keep_current(table: Table, totals: DataFrame, store: Store) -> None:
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed.select("*", write_order(str(batch_id)))) as writes:
+        with staged(changed.select("*", write_order(str(batch_id))), store.spark) as writes:
             store.upsert(table, writes)
 
     catch_up(totals, store, table.name, apply_batch, output_mode="update")

@@ -50,6 +50,7 @@ BY_TREND_MONTH = Partition("trend_month", "date", "trunc(trend_date, 'month')")
 BY_HOUR_DAY = Partition(
     "hour_day", "date", "date_from_unix_date(int(floor(unix_seconds(hour_start) / 86400)))"
 )
+BY_BATCH = Partition("batch_id", "bigint", "batch_id")
 BY_RUN = Partition("run_bucket", "int", "int(pmod(run_id, 256))")
 
 # Landed tables: raw, as fetched. Rows may arrive late, and may be delivered again unchanged.
@@ -332,9 +333,10 @@ PRICE_DROP_ALERTS = Table(
         "previous_on": "date",
         "previous_usd": MONEY,
         "change_pct": "decimal(16,1)",
+        "batch_id": "bigint",
     },
     key=("tcgplayer_id", "grade", "captured_on"),
-    partition=BY_CAPTURE_DAY,
+    partition=BY_BATCH,
 )
 
 CORE_TABLES = (
