@@ -57,7 +57,7 @@ def parse(responses: DataFrame) -> DataFrame:
     )
     leaves = json.Leaves("card", _TEXT_FIELDS.values())
     return (
-        evaluate_once(priced, "leaves", leaves.texts)
+        evaluate_once(priced, "leaves", leaves.readings)
         .selectExpr(
             *ENTRY_COLUMNS,
             *(f"{leaves.text(field)} AS {column}" for column, field in _TEXT_FIELDS.items()),

@@ -97,7 +97,7 @@ def parse(responses: DataFrame, *feeds: str, grades: bool = True) -> DataFrame:
     market = f"""CASE WHEN feed = '{MOVER_LIST}' THEN card.currentPrice
         WHEN feed != '{SEARCH}' OR has_market THEN card.prices.market END"""
     return (
-        evaluate_once(entries, "leaves", _LEAVES.texts)
+        evaluate_once(entries, "leaves", _LEAVES.readings)
         .selectExpr("*", f"{_LEAVES.present('prices.market')} IS NOT NULL AS has_market")
         .selectExpr(
             "* EXCEPT (card, leaves)",

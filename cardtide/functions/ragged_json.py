@@ -131,22 +131,24 @@ def integer_text(value: str) -> str:
 
 
 class Leaves:
-    """Many leaves of one struct, turned into text by a single loop.
+    """The :func:`text` and :func:`present` value of many leaves of one struct, from a single loop.
 
     One expression per leaf would generate a method too large for the JVM to compile. Add
-    :attr:`texts` as the column ``leaves``; :meth:`text` and :meth:`present` then pick from it.
+    :attr:`readings` as the column ``leaves``; the methods then pick from it.
     """
 
     def __init__(self, struct: str, fields: Iterable[str]):
-        self._leaves = {field: f"{struct}.{field}" for field in fields}
-        every = ", ".join(self._leaves.values())
-        self.texts = f"transform(array({every}), leaf -> {text('leaf')})"
+        self._fields = list(dict.fromkeys(fields))
+        every = ", ".join(f"{struct}.{field}" for field in self._fields)
+        self.readings = f"""transform(
+            transform(array({every}), leaf -> struct(leaf AS leaf, {text("leaf")} AS text)),
+            it -> struct(it.text AS text, {present("it.leaf", "it.text")} AS present))"""
 
     def text(self, field: str) -> str:
-        return f"get(leaves, {list(self._leaves).index(field)})"
+        return f"get(leaves, {self._fields.index(field)}).text"
 
     def present(self, field: str) -> str:
-        return present(self._leaves[field], self.text(field))
+        return f"get(leaves, {self._fields.index(field)}).present"
 
 
 def _match(value: str, pattern: str) -> str:

@@ -1,8 +1,14 @@
 """How likely a fallen graded price is to rise at its next capture.
 
-A logistic regression on how far the price fell, how far it lies below its recent level, and how
-many sales stand behind it. Features are snapped to a fine grid, so the one pass over the history
-reduces all past drops to a few thousand weighted cells, and training never reads it again.
+A logistic regression on these features of a drop:
+
+* ``fall`` and ``crash``: how far the price fell from the capture before, and whether very far;
+* ``dip``: how far it lies below its recent level, since noise reverts and a real move does not;
+* ``pause`` and ``stale_dip``: how long ago that level was seen, which makes a dip mean less;
+* ``repeats`` and ``thin``: whether the price tends to stand still, and has few sales behind it.
+
+Features are snapped to a grid of under 100,000 cells, so the one pass over the history reduces all
+past drops to a small weighted table, and training never reads the history again.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from cardtide.analytics import GRADE_SERIES
 from cardtide.analytics.signals import positive
 from cardtide.models import Fitted
 from cardtide.models.linear import clip, fit_formula
-from cardtide.operators.series import in_time
+from cardtide.operators.series import in_time, with_previous
 from cardtide.scratch import materialize
 
 # The recent level is made of this many earlier captures.
@@ -26,7 +32,7 @@ RECENT_CAPTURES = 6
 # Log price differences beyond this are all alike: far, and quite possibly a typing error.
 _REACH = 0.25
 
-_FEATURES = ("fall", "dip", "depth", "thin")
+_FEATURES = ("fall", "crash", "dip", "pause", "stale_dip", "repeats", "thin")
 _DROP = (*GRADE_SERIES, "captured_on", "median_usd")
 
 
@@ -38,7 +44,7 @@ def estimate_rebounds(prices: DataFrame, cutoff: date) -> Fitted:
     drops, rebounds = past.selectExpr("sum(drops)", "sum(drops * label)").first()
     constant = rebounds / drops if drops else 0.5
     probability = f"{constant!r}D"
-    if 0 < constant < 1:
+    if drops and 0 < rebounds < drops:
         regression = LogisticRegression(weightCol="drops", regParam=1 / drops, tol=1e-4)
         probability = f"1 / (1 + exp(-({fit_formula(regression, past, _FEATURES)})))"
 
@@ -59,12 +65,11 @@ def _cells(prices: DataFrame, cutoff: date) -> DataFrame:
     recent = series.rowsBetween(-RECENT_CAPTURES, -1)
     below = clip("log_price - earlier", -_REACH, _REACH)
     is_new = F.col("captured_on") > cutoff
+    logged = positive(prices).withColumn("log_price", F.ln("median_usd"))
     return (
-        positive(prices)
-        .withColumn("log_price", F.ln("median_usd"))
+        with_previous(logged, GRADE_SERIES, "median_usd")
         .withColumns(
             {
-                "previous": F.lag("median_usd").over(series),
                 "recent": F.collect_list("log_price").over(recent),
                 "next_on": F.lead("captured_on").over(series),
                 "rebounded": F.lead("median_usd").over(series) > F.col("median_usd"),
@@ -76,9 +81,11 @@ def _cells(prices: DataFrame, cutoff: date) -> DataFrame:
             "rebounded",
             _snap(clip("log_price - ln(previous)", -_REACH, 0), "fall"),
             _snap(f"reduce(recent, 0D, (sum, earlier) -> sum + {below}) / size(recent)", "dip"),
-            "double(least(floor(log2(1L + greatest(sales_count, 0))), 7)) AS depth",
+            "double(least(floor(log2(date_diff(captured_on, previous_on))), 5)) AS pause",
+            "double(least(size(recent) - size(array_distinct(recent)), 2)) AS repeats",
             "double(coalesce(sales_count <= 2, false)) AS thin",
         )
+        .selectExpr("*", f"double(fall <= -{_REACH}) AS crash", "dip * pause AS stale_dip")
         .groupBy(*(F.when(is_new, F.col(name)).alias(name) for name in _DROP), "rebounded", *_FEATURES)
         .agg(F.count("*").alias("drops"))
     )

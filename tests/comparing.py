@@ -1,14 +1,17 @@
-"""Comparing Spark results with DuckDB's."""
+"""Looking at results and plans, and comparing Spark's results with DuckDB's."""
 
 from __future__ import annotations
 
 import importlib.util
+import io
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardtide import plans
 
@@ -51,6 +54,26 @@ def assert_same(actual: DataFrame, expected: pa.Table) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution settled on."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().rpartition("\n+- == Initial Plan ==")[0] or printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _close(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,15 +1,44 @@
-"""Every query with an exact result, against its DuckDB statement on the sample tables."""
+"""Every query against its DuckDB statement: on the sample tables, on odd rows and on no rows."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.comparing import QUERIES, STATEMENTS, assert_same, run_sql
+from tests.comparing import QUERIES, STATEMENTS, assert_same, final_plan, run_sql
+from tests.messy import write_messy_market
+from tests.samples import write_tables
+
+WITHOUT_STATEMENT = [name for name in QUERIES if name not in STATEMENTS]
+
+NEVER_IN_A_PLAN = re.compile("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow")
+
+
+@pytest.fixture(scope="module")
+def folders(data_dir, tmp_path_factory):
+    return {
+        "sample": str(data_dir / "sf0.01"),
+        "messy": write_messy_market(tmp_path_factory.mktemp("messy"), seed=1),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
-    expected = run_sql(folder, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, str(folder)), expected)
+@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
+def test_query_matches_its_sql(spark, folders, tables, name):
+    expected = run_sql(folders[tables], STATEMENTS[name])
+    assert expected.num_rows > 0 or tables == "empty"
+
+    result = QUERIES[name](spark, folders[tables])
+
+    assert_same(result, expected)
+    assert not NEVER_IN_A_PLAN.search(final_plan(result))
+
+
+@pytest.mark.parametrize("name", WITHOUT_STATEMENT)
+def test_other_queries_keep_their_schema_on_odd_rows_and_on_none(spark, folders, name):
+    messy, empty = (QUERIES[name](spark, folders[tables]) for tables in ("messy", "empty"))
+    assert messy.dtypes == empty.dtypes
+    assert len(messy.collect()) > len(empty.collect())
+    assert not NEVER_IN_A_PLAN.search(final_plan(messy))
