@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cardtide.analytics import GRADE_SERIES
 from cardtide.functions.text import card_label
-from cardtide.operators.series import in_time
-from cardtide.operators.skew import with_group_totals
+from cardtide.operators.series import count_days, in_time
+from cardtide.operators.skew import join_skewed, with_group_totals
+from cardtide.scratch import materialize
 
 # A chart opens on these grades or, for a card with neither, on its first few.
 CHART_GRADES = ("psa10", "psa9")
@@ -31,20 +32,13 @@ def priced(
 
 def coverage(prices: DataFrame) -> DataFrame:
     """Per card, on how many days it was captured, and on how many of them it had a price."""
-    return (
-        prices.groupBy("tcgplayer_id", "captured_on")
-        .agg(F.count("median_usd").alias("prices"))
-        .groupBy("tcgplayer_id")
-        .agg(
-            F.expr("int(count(*)) AS captured_days"),
-            F.expr("int(count_if(prices > 0)) AS priced_days"),
-        )
-    )
+    days = {"captured_days": "true", "priced_days": "median_usd IS NOT NULL"}
+    return count_days(prices, ["tcgplayer_id"], "captured_on", **days)
 
 
 def directory(prices: DataFrame, cards: DataFrame) -> DataFrame:
     """The cards with a history, by name. Cards may share a label; it opens the least of their ids."""
-    listed = coverage(prices).join(_labelled(cards), "tcgplayer_id")
+    listed = materialize(coverage(prices).join(_labelled(cards), "tcgplayer_id"), "directory")
     return (
         with_group_totals(listed, ["label"], F.min("tcgplayer_id").alias("label_id"))
         .orderBy(F.asc_nulls_last("name"), "tcgplayer_id")
@@ -85,8 +79,9 @@ def chart(priced_rows: DataFrame, cards: DataFrame, grades: Sequence[str] | None
         .withColumn("chartable", F.min("first_day").over(card) < F.max("last_day").over(card))
         .join(coverage(priced_rows), "tcgplayer_id")
         .join(_labelled(cards), "tcgplayer_id")
+        .select(*GRADE_SERIES, "label", "priced_days", "chartable")
     )
-    return priced_rows.join(shown, list(GRADE_SERIES)).select(
+    return join_skewed(priced_rows, materialize(shown, "charted-series"), GRADE_SERIES).select(
         "tcgplayer_id", "captured_on", "grade", "median_usd", "label", "priced_days", "chartable"
     )
 

@@ -64,7 +64,7 @@ def mover_lists(metrics: DataFrame, cards: DataFrame, count: int) -> DataFrame:
     """
     scores = ", ".join(f"'{name}', round(double({sql}), 6)" for name, sql in SCORES.items())
     scored = (
-        metrics.join(cards.select("tcgplayer_id", "name", "set_name"), "tcgplayer_id")
+        metrics.join(cards, "tcgplayer_id", "left_semi")
         .selectExpr("*", f"stack({len(SCORES)}, {scores}) AS (category, score)")
         .where("score > 0")
     )
@@ -73,6 +73,7 @@ def mover_lists(metrics: DataFrame, cards: DataFrame, count: int) -> DataFrame:
     return (
         best_grades.withColumn("rank", F.row_number().over(in_list))
         .where(F.col("rank") <= count)
+        .join(cards, "tcgplayer_id")
         .select(
             "category",
             "rank",

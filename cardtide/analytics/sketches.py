@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.analytics.history import priced
+from cardtide.operators.series import in_time
 
 # A quantile is off by at most one in this many of its group's rows.
 QUANTILE_ACCURACY = 1000
@@ -32,19 +33,17 @@ def monthly_quantiles(prices: DataFrame, percents: Sequence[int]) -> DataFrame:
 def rolling_distinct_cards(prices: DataFrame, spans: Sequence[int]) -> DataFrame:
     """Per grade and capture day: its cards, and estimates for each span of days that ends there.
 
-    Each day's sketch is passed on to the days after it, so the rows are read only once.
+    The rows are read once, into one sketch per day, and each span unites its days' sketches.
     """
     sketch = F.hll_sketch_agg(F.xxhash64("tcgplayer_id"), DISTINCT_SKETCH_BITS)
-    estimates = (
-        f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {days})) AS cards_{days}d"
-        for days in spans
-    )
+
+    def estimate(days: int) -> Column:
+        united = F.hll_union_agg("sketch").over(in_time("grade").rangeBetween(1 - days, 0))
+        return F.hll_sketch_estimate(united).alias(f"cards_{days}d")
+
     return (
         priced(prices)
         .groupBy("grade", "captured_on")
-        .agg(F.count("*").alias("cards"), sketch.alias("sketch"))
-        .selectExpr("*", f"explode(sequence(0, {max(spans) - 1})) AS age")
-        .groupBy("grade", F.date_add("captured_on", "age").alias("captured_on"))
-        .agg(F.expr("max(cards) FILTER (WHERE age = 0) AS cards_today"), *map(F.expr, estimates))
-        .where("cards_today IS NOT NULL")
+        .agg(F.count("*").alias("cards_today"), sketch.alias("sketch"))
+        .select("grade", "captured_on", "cards_today", *map(estimate, spans))
     )

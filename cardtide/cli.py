@@ -27,7 +27,7 @@ from cardtide.loads.refresh import Refresh
 from cardtide.loads.reports import JobReport
 from cardtide.session import build_session
 from cardtide.sources import Folder, Store, open_tables
-from cardtide.sources.folder import FILE_FORMATS
+from cardtide.sources.folder import FILE_FORMATS, write_files
 from cardtide.streaming import alerts, ingest, monitors
 from cardtide.tables import FEED_RESPONSES, GRADE_PRICES, INTEREST_FRAMES
 
@@ -95,7 +95,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in _options(args.query)}
     rows = args.query(spark, open_tables(spark, args.tables, args.as_of), **options)
     if args.write:
-        rows.write.options(**FILE_FORMATS[args.format]).save(args.write, args.format)
+        write_files(rows, args.write, args.format)
     else:
         rows.show(args.show, truncate=False)
 

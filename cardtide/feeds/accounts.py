@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cardtide.feeds import interest, movers, pages
 from cardtide.feeds.responses import FAILED, MOVER_LIST, SEARCH, SETS, WATCH, of_feeds
 from cardtide.feeds.watchlists import entry_count, with_watchers
+from cardtide.operators.series import count_days
 
 UNIT = ("run_id", "subject")
 
@@ -122,11 +123,8 @@ def terms(frames: DataFrame, active_terms: DataFrame) -> Account:
         "if(bool_and(failed), 0, max(watchers)) AS saved",
         "if(bool_and(failed), max(watchers), 0) AS refused",
     )
-    points = _count(
-        interest.term_writes(frames, active_terms),
-        "count(DISTINCT trend_date) AS points",
-        subject="term",
-    )
+    writes = interest.term_writes(frames, active_terms).withColumnRenamed("term", "subject")
+    points = count_days(writes, UNIT, "trend_date", points="true")
     units = answers.join(points, list(UNIT), "left").fillna(0)
     return Account("terms", units, derived=_unsaved_fail(active_terms))
 

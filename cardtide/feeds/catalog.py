@@ -6,26 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.feeds import pages
-from cardtide.feeds.responses import (
-    CATALOG,
-    ENTRY_COLUMNS,
-    evaluate_once,
-    of_feeds,
-    read_entries,
-    unnest,
-    with_price_list,
-)
+from cardtide.feeds.cards import CardReader, PriceList, unnest
+from cardtide.feeds.responses import CATALOG, ENTRY_COLUMNS, of_feeds
 from cardtide.feeds.watchlists import only_watched
 from cardtide.functions import ragged_json as json
 from cardtide.functions.dates import release_date, utc_date
 from cardtide.operators.merge import WRITE_ORDER, fetch_order
 
-_CARD_SCHEMA = """
-    id variant, name variant, number variant, rarity variant,
-    set struct<id: variant, name: variant, releaseDate: variant>,
-    images struct<small: variant>,
-    tcgplayer struct<url: variant, prices: map<string, variant>>"""
-
 # Each column and the field of the feed's card that fills it.
 _TEXT_FIELDS = {
     "card_id": "id",
@@ -44,6 +31,8 @@ _PRICE_FIELDS = {
     "mid_usd": ("mid", json.price),
     "high_usd": ("high", json.price),
 }
+_CARD = CardReader(_TEXT_FIELDS.values())
+_PRICES = PriceList("prices", "tcgplayer.prices", "variant", _PRICE_FIELDS)
 
 CARD_COLUMNS = tuple(_TEXT_FIELDS)
 PRICE_COLUMNS = tuple(_PRICE_FIELDS)
@@ -51,17 +40,12 @@ PRICE_COLUMNS = tuple(_PRICE_FIELDS)
 
 def parse(responses: DataFrame) -> DataFrame:
     """The entries of all catalog responses, flattened, with ``has_id`` and their ``prices``."""
-    entries = read_entries(of_feeds(responses, CATALOG), _CARD_SCHEMA)
-    priced = with_price_list(
-        entries, "prices", "card.tcgplayer.prices", ("variant", "entry.key"), _PRICE_FIELDS
-    )
-    leaves = json.Leaves("card", _TEXT_FIELDS.values())
     return (
-        evaluate_once(priced, "leaves", leaves.readings)
+        _CARD.read(of_feeds(responses, CATALOG), _PRICES)
         .selectExpr(
             *ENTRY_COLUMNS,
-            *(f"{leaves.text(field)} AS {column}" for column, field in _TEXT_FIELDS.items()),
-            f"{leaves.present('id')} IS NOT NULL AS has_id",
+            *(f"{_CARD.text(field)} AS {column}" for column, field in _TEXT_FIELDS.items()),
+            f"{_CARD.present('id')} IS NOT NULL AS has_id",
             "prices",
         )
         .withColumn("release_date", release_date("release_date"))

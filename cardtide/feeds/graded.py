@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.feeds import movers, pages
+from cardtide.feeds.cards import CardReader, PriceList, unnest
 from cardtide.feeds.responses import (
     ENTRY_COLUMNS,
     LOOKUP_FEEDS,
@@ -21,11 +22,7 @@ from cardtide.feeds.responses import (
     SEARCH,
     SETS,
     WATCH,
-    evaluate_once,
     of_feeds,
-    read_entries,
-    unnest,
-    with_price_list,
 )
 from cardtide.feeds.watchlists import only_watched
 from cardtide.functions import ragged_json as json
@@ -38,13 +35,6 @@ FEEDS = (WATCH, MOVER_LIST, MOVER_DETAIL, SETS, SEARCH)
 
 CARD_COLUMNS = ("tcgplayer_id", "name", "set_name", "number", "rarity", "image_url", "market_usd")
 
-_IDS_SCHEMA = "tcgPlayerId variant, id variant, name variant"
-_CARD_SCHEMA = f"""{_IDS_SCHEMA},
-    setName variant, set struct<name: variant>, cardNumber variant, number variant, rarity variant,
-    imageCdnUrl400 variant, imageCdnUrl200 variant, images struct<small: variant>, imageUrl variant,
-    prices struct<market: variant>, currentPrice variant"""
-_GRADES_SCHEMA = f"{_CARD_SCHEMA}, ebay struct<salesByGrade: map<string, variant>>"
-
 # The fields that fill each column, best first. A field that is null, empty or 0 gives way to the
 # next, and the last stands as it is. A final None leaves the column null instead.
 _FIELDS = {
@@ -71,13 +61,15 @@ _FIELDS_OF_FEED = {
     },
 }
 _CHOICES = [fields for rules in (_FIELDS, *_FIELDS_OF_FEED.values()) for fields in rules.values()]
-_LEAVES = json.Leaves("card", ["prices.market", *filter(None, chain(*_CHOICES))])
+_CARD = CardReader(["prices.market", "currentPrice", *filter(None, chain(*_CHOICES))])
+_IDENTITY = CardReader(["tcgPlayerId", "id", "name"])
 
 _GRADE_FIELDS = {
     "median_usd": ("medianPrice", json.price),
     "average_usd": ("averagePrice", json.price),
     "sales_count": ("count", json.integer),
 }
+_GRADES = PriceList("grades", "ebay.salesByGrade", "grade", _GRADE_FIELDS, normalized_grade_sql)
 
 # Watch entries are dealt into this many blocks, each of which meets every run.
 _WATCH_BLOCKS = 1024
@@ -90,21 +82,17 @@ def parse(responses: DataFrame, *feeds: str, grades: bool = True) -> DataFrame:
     all, and ``grades`` lists the sales per normalised grade.
     """
     feeds = feeds or FEEDS
-    entries = read_entries(of_feeds(responses, *feeds), _GRADES_SCHEMA if grades else _CARD_SCHEMA)
-    if grades:
-        key = ("grade", normalized_grade_sql("entry.key"))
-        entries = with_price_list(entries, "grades", "card.ebay.salesByGrade", key, _GRADE_FIELDS)
-    market = f"""CASE WHEN feed = '{MOVER_LIST}' THEN card.currentPrice
-        WHEN feed != '{SEARCH}' OR has_market THEN card.prices.market END"""
-    return (
-        evaluate_once(entries, "leaves", _LEAVES.readings)
-        .selectExpr("*", f"{_LEAVES.present('prices.market')} IS NOT NULL AS has_market")
-        .selectExpr(
-            "* EXCEPT (card, leaves)",
-            "card IS NOT NULL AS is_card",
-            *(f"{_column(name, feeds)} AS {name}" for name in _FIELDS),
-            f"{json.price(market)} AS market_usd",
-        )
+    entries = _CARD.read(of_feeds(responses, *feeds), _GRADES if grades else None)
+    has_market = f"{_CARD.present('prices.market')} IS NOT NULL"
+    market = f"""CASE WHEN feed = '{MOVER_LIST}' THEN {_CARD.sent("currentPrice")}
+        WHEN feed != '{SEARCH}' OR {has_market} THEN {_CARD.sent("prices.market")} END"""
+    return entries.selectExpr("*", f"{market} AS market").selectExpr(
+        *ENTRY_COLUMNS,
+        "is_card",
+        *(f"{_column(name, feeds)} AS {name}" for name in _FIELDS),
+        f"{has_market} AS has_market",
+        f"{json.price('market')} AS market_usd",
+        *(["grades"] if grades else []),
     )
 
 
@@ -113,13 +101,13 @@ def lookup_cards(responses: DataFrame, *feeds: str) -> DataFrame:
 
     ``tcgplayer_id`` is the feed's ``first_id`` or, without one, its ``second_id``.
     """
-    entries = read_entries(of_feeds(responses, *(feeds or LOOKUP_FEEDS)), _IDS_SCHEMA)
-    return entries.where("card IS NOT NULL").selectExpr(
+    entries = _IDENTITY.read(of_feeds(responses, *(feeds or LOOKUP_FEEDS)))
+    return entries.where("is_card").selectExpr(
         *ENTRY_COLUMNS,
-        f"{json.present('card.tcgPlayerId')} AS first_id",
-        f"{json.present('card.id')} AS second_id",
+        f"{_IDENTITY.present('tcgPlayerId')} AS first_id",
+        f"{_IDENTITY.present('id')} AS second_id",
         "coalesce(first_id, second_id) AS tcgplayer_id",
-        f"{json.text('card.name')} AS name",
+        f"{_IDENTITY.text('name')} AS name",
     )
 
 
@@ -220,6 +208,6 @@ def _column(name: str, feeds: tuple[str, ...]) -> str:
 
 def _first_present(fields: tuple[str | None, ...]) -> str:
     *preferred, last = fields
-    choices = [_LEAVES.present(field) for field in preferred]
-    choices.append(_LEAVES.text(last) if last else "NULL")
+    choices = [_CARD.present(field) for field in preferred]
+    choices.append(_CARD.text(last) if last else "NULL")
     return f"coalesce({', '.join(choices)})"

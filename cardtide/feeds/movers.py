@@ -49,11 +49,11 @@ def mentions(entries: DataFrame) -> DataFrame:
 
 def unite(listed: DataFrame, *columns: str) -> DataFrame:
     """One row per run and card: the ``columns`` of its first mention, and how many it has."""
-    first = F.min_by(F.struct(*columns), F.struct(*_MENTION_ORDER))
+    first = F.min(F.struct(*dict.fromkeys((*_MENTION_ORDER, *columns))))
     return (
         listed.groupBy(*MOVER)
         .agg(first.alias("first"), F.count("*").alias("mentions"))
-        .select(*MOVER, "first.*", "mentions")
+        .select(*MOVER, *(f"first.{name}" for name in columns), "mentions")
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtide.feeds.responses import CATALOG, ONE_PER_RESPONSE
+from cardtide.feeds.responses import CATALOG, ENTRY_COLUMNS, ONE_PER_RESPONSE
 from cardtide.operators.skew import join_skewed
 
 CATALOG_PAGE_SIZE = 250
@@ -72,7 +72,7 @@ def accepted(entries: DataFrame) -> DataFrame:
 
 def fetch_summaries(entries: DataFrame) -> DataFrame:
     """Per fetch, its accepted responses, their entries, its last page and how it ended."""
-    pages = entries.where(ONE_PER_RESPONSE).distinct()
+    pages = entries.where(ONE_PER_RESPONSE).select(*ENTRY_COLUMNS).distinct()
     return (
         join_skewed(pages, fetch_ends(pages), FETCH)
         .groupBy(*FETCH, "last_page", "ending")

@@ -26,7 +26,7 @@ def parse(responses: DataFrame, defaults: Rates = Rates()) -> DataFrame:
     sound = "forall(sent, rate -> abs(rate) < double('inf'))"
     return (
         open_bodies(of_feeds(responses, FX))
-        .selectExpr(*_RESPONSE, "from_json(payload, 'MXN variant, JPY variant') AS rates")
+        .selectExpr(*_RESPONSE, f"{json.record('payload', ['MXN', 'JPY'])} AS rates")
         .selectExpr(*_RESPONSE, f"{sent} AS sent")
         .selectExpr(*_RESPONSE, f"if({sound}, sent, {fallback}) AS taken")
         .selectExpr(*_RESPONSE, "taken[0] AS mxn", "taken[1] AS jpy")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtide import files
 from cardtide.functions import ragged_json as json
 from cardtide.functions.dates import utc_date
+from cardtide.operators.skew import spread
 from cardtide.tables import FEED_RESPONSES
 
 CATALOG = "catalog"
@@ -24,7 +22,7 @@ PAGED_FEEDS = (CATALOG, SETS)
 LOOKUP_FEEDS = (WATCH, MOVER_DETAIL, SEARCH)
 SINGLE_CARD_FEEDS = (WATCH, MOVER_DETAIL)
 
-# What every row of read_entries() says about its response and its place in it.
+# What every row of list_entries() says about its response and its place in it.
 ENTRY_COLUMNS = (
     "ingest_seq",
     "run_id",
@@ -42,29 +40,11 @@ ENTRY_COLUMNS = (
 ONE_PER_RESPONSE = "coalesce(entry_no, 1) = 1"
 FAILED = "outcome IN ('no_answer', 'http_error', 'malformed')"
 
-# Below this many bytes per core, a scan has too few splits to keep all cores busy.
-_SMALL_INPUT_PER_CORE = 16 * 2**20
-
 
 def of_feeds(rows: DataFrame, *feeds: str) -> DataFrame:
     return rows.where(F.col("feed").isin(*feeds))
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """Deal a few small files out to all cores. Larger input is parsed where it is read.
-
-    Bodies compress tenfold and are dear to parse, so a few megabytes are seconds of work.
-    """
-    spark = responses.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = [] if responses.isStreaming else responses.inputFiles()
-    if 0 < len(paths) < cores:
-        size = sum(files.size(spark, unquote(path)) for path in paths)
-        if size < cores * _SMALL_INPUT_PER_CORE:
-            return responses.repartition(cores, "ingest_seq")
-    return responses
-
-
 def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a column that is dear to compute.
 
@@ -103,68 +83,26 @@ def classify(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_entries(responses: DataFrame, card_schema: str | None = None) -> DataFrame:
-    """One row per entry of each response, and one with a null ``entry_no`` if it has none.
+def list_entries(responses: DataFrame) -> DataFrame:
+    """One row per ``item`` of each response, and one with a null ``entry_no`` if it has none.
 
     A lookup may send one card in place of a list, and lookups of a single card count only their
-    first entry. A mover list is read under its own category. With a ``card_schema``, ``card``
-    holds the entry if that is an object with at least one field.
+    first entry. A mover list is read under its own category.
     """
-    by_category = "from_json(payload, 'map<string, string>')"
-    listed = f"""CASE WHEN outcome = 'ok' THEN
-        if(feed = '{MOVER_LIST}', {json.container(by_category, "request_key", "payload")}, payload)
-        END"""
+    of_category = json.member("payload", "request_key")
+    listed = f"CASE WHEN outcome = 'ok' THEN if(feed = '{MOVER_LIST}', {of_category}, payload) END"
     lone_card = f"feed IN {LOOKUP_FEEDS} AND startswith(listed, '{{')"
-    items = f"if({lone_card}, array(listed), {json.list_items('listed')})"
-    total_count = json.integer_text("fields['totalCount']")
+    items = f"if({lone_card}, array(listed), {json.items('listed')})"
+    total_count = json.integer_field("fields", "'totalCount'")
 
-    opened = open_bodies(spread(responses)).selectExpr(
+    opened = open_bodies(spread(responses, "ingest_seq")).selectExpr(
         "*", f"{listed} AS listed", f"{total_count} AS total_count"
     )
-    entries = (
+    return (
         evaluate_once(opened, "items", items)
         .selectExpr("*", "coalesce(array_size(items), 0) AS entries")
         .selectExpr("*", "posexplode_outer(items) AS (position, item)")
         .where(f"feed NOT IN {SINGLE_CARD_FEEDS} OR coalesce(position, 0) = 0")
         .selectExpr("*", "position + 1 AS entry_no")
-    )
-    if card_schema is None:
-        return entries.select(*ENTRY_COLUMNS)
-    card = f"""if(startswith(item, '{{"'), from_json(item, '{card_schema}'), NULL)"""
-    return evaluate_once(entries, "card", card).select(*ENTRY_COLUMNS, "card")
-
-
-def with_price_list(
-    entries: DataFrame,
-    name: str,
-    price_map: str,
-    key: tuple[str, str],
-    values: dict[str, tuple[str, json.Reader]],
-) -> DataFrame:
-    """Add the array ``name`` with one cleaned struct per key of a card's open-ended price map.
-
-    ``key`` is the struct's first field and the SQL that makes it from ``entry.key``. ``values``
-    gives each other field's JSON name and reader. Entries that are no objects are skipped; of
-    entries with the same key, the last in the document wins. It takes no shuffle.
-    """
-    key_name, key_sql = key
-    objects = json.object_entries(price_map, tuple(field for field, _ in values.values()), key_sql)
-    fields = ", ".join(
-        f"{read(f'entry.value.{field}')} AS {column}" for column, (field, read) in values.items()
-    )
-    cleaned = f"entry -> struct(entry.key AS {key_name}, {fields})"
-    return entries.selectExpr("*", f"{objects} AS objects").selectExpr(
-        "* EXCEPT (objects)", f"transform({json.first_of_each_key('objects')}, {cleaned}) AS {name}"
-    )
-
-
-def unnest(rows: DataFrame, price_list: str, *keep: str) -> DataFrame:
-    """One row per struct of a price list, beside the columns to ``keep``.
-
-    An inner generator would make Catalyst build every list twice more, to test it for emptiness.
-    """
-    return (
-        rows.select(*keep, F.explode_outer(price_list).alias("price"))
-        .where("price IS NOT NULL")
-        .select(*keep, "price.*")
+        .select(*ENTRY_COLUMNS, "item")
     )

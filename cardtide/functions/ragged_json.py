@@ -1,9 +1,12 @@
 """SQL expressions that read JSON whose values may have any shape.
 
 One bad value must never cost its neighbours. A typed ``from_json`` gives up on a whole list or
-map at the first entry of the wrong shape, and ``parse_json`` forgets the order of keys. So
-containers are taken apart as text, level by level, and only scalar leaves are read as VARIANT,
-which remembers whether a value was sent as a number or as text.
+map at the first entry of the wrong shape, and VARIANT forgets the order of keys and is slow to
+read. So documents are taken apart level by level, and every value is first read as a string.
+
+As a string, the text ``"0"`` would look like the number 0, and ``"[1]"`` like a list. So
+:func:`container` puts a tilde before the few texts that could be mistaken, and before those that
+start with a tilde. From then on a value shows its own shape, and :func:`text` takes the tilde off.
 
 Every function takes SQL text, usually a column or field name, and returns SQL text for
 ``selectExpr``.
@@ -11,20 +14,24 @@ Every function takes SQL text, usually a column or field name, and returns SQL t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 
 from cardtide.tables import MONEY
 
 Reader = Callable[[str], str]
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_TEXT_AND_NUMBER_KINDS = ("STRING", "BIGINT", "DECIMAL", "DOUBLE")
 
-# The JSON spelling of a decimal number, bare or as text with white space around it.
-_PADDING = r"(?:\s|\\[tnrf]|\\u000[bB])*"
-_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_DECIMAL_JSON = rf'(?U)\A"?{_PADDING}({_DECIMAL}){_PADDING}"?\z'
-_INTEGER_TEXT = r"(?U)\A\s*([+-]?[0-9]+)\s*\z"
+# How Spark spells the booleans and the number 0 when it hands them over as strings.
+_BOOLEANS = ("true", "false")
+_ZEROS = ("0", "0.0", "-0.0")
+
+# Inner quotes follow a backslash and closing ones precede punctuation, so these are opening quotes.
+_MISTAKABLE_TEXT = r'"(?<!\\")(?=[\[{~]|(?:true|false|0|-?0\.0)")'
+
+_DECIMAL = r"(?U)\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
+_INTEGER = r"(?U)\A\s*([+-]?[0-9]+)\s*\z"
 
 
 def parse_document(document: str) -> str:
@@ -39,13 +46,13 @@ def parse_document(document: str) -> str:
 
 
 def document_fields(parsed: str) -> str:
-    """The top-level fields as a map of texts; null unless the document is one complete object."""
+    """The top-level fields as a map of strings; null unless the document is one whole object."""
     complete = f"{parsed}._corrupt_record IS NULL AND array_size({parsed}.documents) = 2"
     return f"CASE WHEN {complete} THEN get({parsed}.documents, 0) END"
 
 
 def container(fields: str, key: str, document: str) -> str:
-    """The text of the list or object under ``key`` in the ``fields`` of ``document``, else null.
+    """The list or object under ``key`` in the ``fields`` of ``document``, marked; else null.
 
     Text that starts with a bracket would pass for one. It either holds no quotes or shows as
     escaped quotes in the document, and only such rare documents pay for a second, typed look.
@@ -57,31 +64,39 @@ def container(fields: str, key: str, document: str) -> str:
     return f"""CASE
         WHEN {value} IS NULL OR left({value}, 1) NOT IN ('[', '{{') THEN NULL
         WHEN ({doubtful}) AND schema_of_variant({typed}) = 'STRING' THEN NULL
-        ELSE {value} END"""
+        ELSE regexp_replace({value}, r'{_MISTAKABLE_TEXT}', '"~') END"""
 
 
-def list_items(container_text: str) -> str:
-    """The text of every item of a list, in order; null if the container is no list.
+def items(value: str) -> str:
+    """The values of a list, in order; null for any other shape."""
+    return f"if(startswith({value}, '['), from_json({value}, 'array<string>'), NULL)"
 
-    Only the items that are objects with at least one field start with ``{"``.
-    """
-    items = f"from_json({container_text}, 'array<string>')"
-    typed = f"from_json({container_text}, 'array<variant>')"
-    without_texts = f"""zip_with({items}, coalesce({typed}, array()),
-        (item, value) -> if(schema_of_variant(value) = 'STRING', NULL, item))"""
-    return rf"""CASE WHEN startswith({container_text}, '[')
-        THEN if(contains({container_text}, r'{{\"'), {without_texts}, {items}) END"""
+
+def member(value: str, key: str) -> str:
+    """What an object holds under a key that is only known per row."""
+    return f"if(startswith({value}, '{{'), from_json({value}, 'map<string, string>')[{key}], NULL)"
 
 
-def object_entries(entries: str, fields: tuple[str, ...], key: str = "entry.key") -> str:
-    """The entries of a ``map<string, variant>`` whose value is an object, last entry first.
+def record(value: str, leaves: Iterable[str], open_objects: Iterable[str] = ()) -> str:
+    """A struct of an object's values at the given dotted paths; null if it has no field at all.
 
-    Each is a struct of its ``key`` and a ``value`` that holds the given fields.
+    The ``open_objects``, whose keys are not known beforehand, become maps in document order.
     """
-    shape = "struct<" + ", ".join(f"{field}: variant" for field in fields) + ">"
-    typed = f"named_struct('key', {key}, 'value', try_cast(entry.value AS {shape}))"
-    return f"""reverse(filter(
-        transform(map_entries({entries}), entry -> {typed}), entry -> entry.value IS NOT NULL))"""
+    types = dict.fromkeys(leaves, "string") | dict.fromkeys(open_objects, "map<string, string>")
+    return f"""if(startswith({value}, '{{"'), from_json({value}, '{_struct(types)}'), NULL)"""
+
+
+def records(objects: str, leaves: Iterable[str]) -> str:
+    """The structs of a whole array of objects, from a single call of the parser."""
+    schema = f"array<{_struct(dict.fromkeys(leaves, 'string'))}>"
+    return f"from_json(concat('[', array_join({objects}, ','), ']'), '{schema}')"
+
+
+def object_entries(open_object: str, normalize: Reader) -> str:
+    """The normalised ``key`` and the ``value`` of every entry that holds an object, last first."""
+    objects = f"filter(map_entries({open_object}), entry -> startswith(entry.value, '{{'))"
+    key = normalize(_unmarked("entry.key"))
+    return f"reverse(transform({objects}, entry -> struct({key} AS key, entry.value AS value)))"
 
 
 def first_of_each_key(entries: str) -> str:
@@ -91,64 +106,56 @@ def first_of_each_key(entries: str) -> str:
     return f"if({all_differ}, {entries}, {firsts})"
 
 
-def text(leaf: str) -> str:
+def text(value: str) -> str:
     """Text as it was sent, or a number's digits; null for any other shape."""
-    kind = f"substring_index(schema_of_variant({leaf}), '(', 1)"
-    return f"if({kind} IN {_TEXT_AND_NUMBER_KINDS}, string({leaf}), NULL)"
+    return _scalar(value, refused=_BOOLEANS)
 
 
-def present(leaf: str, its_text: str | None = None) -> str:
-    """The leaf's :func:`text`, unless it is empty text or the number 0, which count as absent."""
-    value = its_text or text(leaf)
-    zero = f"{value} = '0' AND schema_of_variant({leaf}) != 'STRING'"
-    return f"if({value} = '' OR {zero}, NULL, {value})"
+def present(value: str) -> str:
+    """The :func:`text` of a value, unless it is empty or the number 0, which count as absent."""
+    return _scalar(value, refused=("", *_ZEROS, *_BOOLEANS))
 
 
-def number(leaf: str) -> str:
+def number(value: str) -> str:
     """A number, or text that spells a decimal number, as a double; null for anything else."""
-    return f"double({_match(f'to_json({leaf})', _DECIMAL_JSON)})"
+    return f"double({_match(_unmarked(value), _DECIMAL)})"
 
 
-def price(leaf: str) -> str:
+def price(value: str) -> str:
     """A :func:`number` in cents; null if it has more than ten whole digits.
 
     The double's exact binary value decides, with halves to even, so 2.675 gives 2.67.
     ``format_number`` works that way; ``round`` and ``bround`` go by the shortest decimal text.
     """
-    return f"try_cast(format_number({number(leaf)}, '0.00') AS {MONEY})"
+    return f"try_cast(format_number({number(value)}, '0.00') AS {MONEY})"
 
 
-def integer(leaf: str) -> str:
+def integer(value: str) -> str:
     """A 32-bit integer written without point or exponent, as number or as text; else null."""
-    return f"""try_cast(CASE schema_of_variant({leaf})
-        WHEN 'BIGINT' THEN bigint({leaf})
-        WHEN 'STRING' THEN {integer_text(f"string({leaf})")} END AS int)"""
+    return f"try_cast({_match(_unmarked(value), _INTEGER)} AS int)"
 
 
-def integer_text(value: str) -> str:
-    """Text that spells a 64-bit integer, as that integer; else null."""
-    return f"try_cast({_match(value, _INTEGER_TEXT)} AS bigint)"
+def integer_field(fields: str, key: str) -> str:
+    """The same for one of the :func:`document_fields`, which are not marked, in 64 bits."""
+    return f"try_cast({_match(f'{fields}[{key}]', _INTEGER)} AS bigint)"
 
 
-class Leaves:
-    """The :func:`text` and :func:`present` value of many leaves of one struct, from a single loop.
+def _struct(types: Mapping[str, str]) -> str:
+    below = defaultdict(dict)
+    for path, type_name in types.items():
+        name, _, rest = path.partition(".")
+        below[name][rest] = type_name
+    fields = (f"{name}: {inner.get('') or _struct(inner)}" for name, inner in below.items())
+    return f"struct<{', '.join(fields)}>"
 
-    One expression per leaf would generate a method too large for the JVM to compile. Add
-    :attr:`readings` as the column ``leaves``; the methods then pick from it.
-    """
 
-    def __init__(self, struct: str, fields: Iterable[str]):
-        self._fields = list(dict.fromkeys(fields))
-        every = ", ".join(f"{struct}.{field}" for field in self._fields)
-        self.readings = f"""transform(
-            transform(array({every}), leaf -> struct(leaf AS leaf, {text("leaf")} AS text)),
-            it -> struct(it.text AS text, {present("it.leaf", "it.text")} AS present))"""
+def _unmarked(value: str) -> str:
+    return f"if(startswith({value}, '~'), substr({value}, 2), {value})"
 
-    def text(self, field: str) -> str:
-        return f"get(leaves, {self._fields.index(field)}).text"
 
-    def present(self, field: str) -> str:
-        return f"get(leaves, {self._fields.index(field)}).present"
+def _scalar(value: str, refused: tuple[str, ...]) -> str:
+    other = f"{value} IN {refused} OR startswith({value}, '[') OR startswith({value}, '{{')"
+    return f"if({other}, NULL, {_unmarked(value)})"
 
 
 def _match(value: str, pattern: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cardtide.analytics import demand
 from cardtide.feeds import accounts, interest, watchlists
 from cardtide.loads.reports import JobReport, file_report
+from cardtide.scratch import staged
 from cardtide.session import run_together
 from cardtide.sources import Store, Tables
 from cardtide.tables import (
@@ -42,11 +43,11 @@ def plan_term_requests(store: Store) -> DataFrame:
 def load_market_interest(landing: Tables, store: Store) -> list[JobReport]:
     """Load the frames of the best sellers' terms, keeping one version of a series per day."""
     frames = landing.read(INTEREST_FRAMES)
-    writes = interest.market_writes(frames, plan_term_requests(store))
-    account = accounts.market(frames, writes.withColumnRenamed("search_term", "term"))
-    _, report = run_together(
-        store.spark,
-        lambda: store.upsert(MARKET_INTEREST, writes),
-        lambda: file_report(store, account),
-    )
+    with staged(interest.market_writes(frames, plan_term_requests(store))) as writes:
+        account = accounts.market(frames, writes.withColumnRenamed("search_term", "term"))
+        _, report = run_together(
+            store.spark,
+            lambda: store.upsert(MARKET_INTEREST, writes),
+            lambda: file_report(store, account),
+        )
     return [report]

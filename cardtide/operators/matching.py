@@ -21,6 +21,7 @@ def match_phrases(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     runs = (
         texts.withColumn("lengths", lengths)
         .withColumn("length", F.explode("lengths"))
+        .where("length <= array_size(words)")
         .withColumn("phrase", F.explode(phrases("words", "length")))
         .drop("words", "lengths", "length")
     )

@@ -30,6 +30,22 @@ def endpoints(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def count_days(rows: DataFrame, keys: Sequence[str], day: str, **conditions: str) -> DataFrame:
+    """Per key and named SQL condition: on how many distinct days a row met the condition.
+
+    Days are ticked off as bits of a number, 64 at a time. So a task passes on one row per key for
+    every two months, where a distinct count would shuffle one for every day.
+    """
+    bit = f"shiftleft(1L, unix_date({day}) & 63)"
+    ticks = (f"bit_or(if({sql}, {bit}, 0)) AS {name}" for name, sql in conditions.items())
+    return (
+        rows.groupBy(*keys, F.shiftright(F.unix_date(day), 6))
+        .agg(*map(F.expr, ticks))
+        .groupBy(*keys)
+        .agg(*(F.sum(F.bit_count(name)).cast("int").alias(name) for name in conditions))
+    )
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``previous_on`` and ``previous``: the day and value of the series' row before."""
     series = in_time(*keys)

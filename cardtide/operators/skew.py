@@ -1,18 +1,40 @@
-"""Joins and exact medians for keys that may hold a large share of all rows."""
+"""Keeping tasks even: joins and exact medians for hot keys, and scans of a few dense files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardtide import files
+
 # Groups up to this size go straight to Spark's median, which holds a group's values in memory.
 SMALL_GROUP = 100_000
 
 _SKETCH_ACCURACY = 10_000
 _BRACKET = (0.5 - 2 / _SKETCH_ACCURACY, 0.5 + 2 / _SKETCH_ACCURACY)
 
+# Below this many bytes per core, a scan has too few row groups to keep all cores busy.
+_SMALL_INPUT_PER_CORE = 16 * 2**20
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a few small files out to all cores. Larger input stays where it is read.
+
+    It pays before work that is dear per byte: JSON bodies compress tenfold, so that a few
+    megabytes are seconds of parsing.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    paths = [] if rows.isStreaming else rows.inputFiles()
+    if 0 < len(paths) < cores:
+        size = sum(files.size(spark, unquote(path)) for path in paths)
+        if size < cores * _SMALL_INPUT_PER_CORE:
+            return rows.repartition(cores, key)
+    return rows
+
 
 def join_skewed(
     many: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"

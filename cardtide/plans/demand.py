@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from cardtide.analytics import demand, popularity
 from cardtide.feeds import interest
 from cardtide.functions.text import search_term
 from cardtide.sources import Location, open_tables
+from cardtide.sources.folder import first_day
 from cardtide.tables import GRADE_PRICES, GRADED_CARDS, INTEREST_FRAMES, MARKET_INTEREST
 
 
@@ -73,7 +75,9 @@ def interest_price_correlation(
 ) -> DataFrame:
     """Per card, whether search interest moves with its PSA 10 price, or ahead of it."""
     tables = open_tables(spark, location)
-    return demand.price_correlation(tables.recent(MARKET_INTEREST), tables.read(GRADE_PRICES), lags)
+    capture = tables.recent(MARKET_INTEREST)
+    start = first_day(capture, "trend_date") + timedelta(min(lags))
+    return demand.price_correlation(capture, tables.since(GRADE_PRICES, start), lags)
 
 
 def interest_revisions(spark: SparkSession, location: Location) -> DataFrame:

@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtide.feeds import accounts, catalog, graded, interest, movers, pages, rates, watchlists
+from cardtide.feeds.cards import unnest
 from cardtide.feeds.responses import (
     MOVER_DETAIL,
     MOVER_LIST,
     PAGED_FEEDS,
     SETS,
     WATCH,
+    list_entries,
     of_feeds,
-    read_entries,
-    spread,
-    unnest,
 )
 from cardtide.loads.quarantine import sort_responses
+from cardtide.operators.skew import spread
 from cardtide.operators.versions import version_history
 from cardtide.scratch import materialize, scratch_path
 from cardtide.sources import Folder, Location, open_tables
@@ -46,7 +46,7 @@ def response_validation(
     """
     output = output or scratch_path(spark, "validation")
     export = Folder(spark, f"{output}/landing")
-    export.append(FEED_RESPONSES, spread(_responses(spark, location)), "json")
+    export.append(FEED_RESPONSES, spread(_responses(spark, location), "ingest_seq"), "json")
     return sort_responses(export, f"{output}/shelved").select(
         "ingest_seq", "feed", "request_key", "captured_on", "copies", "body_chars", "outcome"
     )
@@ -54,7 +54,7 @@ def response_validation(
 
 def page_completeness(spark: SparkSession, location: Location) -> DataFrame:
     """Which pages of each paged set download count, and where and why the download ended."""
-    return pages.fetch_summaries(read_entries(of_feeds(_responses(spark, location), *PAGED_FEEDS)))
+    return pages.fetch_summaries(list_entries(of_feeds(_responses(spark, location), *PAGED_FEEDS)))
 
 
 def flatten_catalog(spark: SparkSession, location: Location) -> DataFrame:

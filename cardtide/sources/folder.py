@@ -14,16 +14,15 @@ from cardtide import files
 from cardtide.functions.dates import utc_date
 from cardtide.tables import Table
 
-# Text formats keep microseconds, the zone, and the difference between null and empty text.
-_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# The options for reading each format. CSV keeps the difference between null and empty text.
 FILE_FORMATS = {
     "parquet": {},
     "orc": {},
-    "json": {"timestampFormat": _INSTANT, "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
     "csv": {
-        "timestampFormat": _INSTANT,
         "mode": "FAILFAST",
         "header": "true",
+        "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
         "nullValue": r"\N",
@@ -32,6 +31,17 @@ FILE_FORMATS = {
     },
 }
 
+# Left to themselves, text formats would cut timestamps to milliseconds.
+_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+_EPOCH = date(1970, 1, 1)
+
+
+def write_files(rows: DataFrame, path: str, file_format: str, mode: str = "error") -> None:
+    """Write rows in one of the :data:`FILE_FORMATS`, so that they read back unchanged."""
+    writer = rows.write.options(timestampFormat=_INSTANT, **FILE_FORMATS[file_format])
+    writer.save(path, file_format, mode)
+
 
 class Tables(ABC):
     """A place that holds tables."""
@@ -46,9 +56,9 @@ class Tables(ABC):
     def read(self, table: Table) -> DataFrame:
         """All rows of the table, with its declared columns."""
 
-    def since(self, table: Table, first_day: date) -> DataFrame:
+    def since(self, table: Table, day: date) -> DataFrame:
         """The rows of a snapshot table captured on or after a day."""
-        return self.read(table).where(F.col("captured_on") >= first_day)
+        return self.read(table).where(F.col("captured_on") >= day)
 
     def today(self, table: Table) -> date:
         """The latest capture day of a snapshot table.
@@ -67,9 +77,14 @@ class Tables(ABC):
         return uuid.uuid4().hex
 
 
+def first_day(rows: DataFrame, column: str) -> date:
+    """The least date in a column. Without rows any day selects nothing, so the epoch serves."""
+    return rows.agg(F.min(column)).first()[0] or _EPOCH
+
+
 def last_day(rows: DataFrame, column: str) -> date:
-    """The greatest date in a column. Without rows any day selects nothing, so the epoch serves."""
-    return rows.agg(F.max(column)).first()[0] or date(1970, 1, 1)
+    """The greatest date in a column, or the epoch."""
+    return rows.agg(F.max(column)).first()[0] or _EPOCH
 
 
 class Folder(Tables):
@@ -96,12 +111,14 @@ class Folder(Tables):
 
     def append(self, table: Table, rows: DataFrame, file_format: str = "parquet") -> None:
         """Land more rows of a table as new files."""
-        writer = rows.select(*table.columns).write.options(**FILE_FORMATS[file_format])
-        writer.save(self._path(table, file_format), file_format, "append")
+        path = self._path(table, file_format)
+        write_files(rows.select(*table.columns), path, file_format, "append")
 
     def fingerprint(self, tables: Iterable[Table]) -> str:
         paths = [self._find(table)[0] for table in tables if self.has(table)]
-        states = [(path, files.size(self.spark, path), files.modified(self.spark, path)) for path in paths]
+        states = [
+            (path, files.size(self.spark, path), files.modified(self.spark, path)) for path in paths
+        ]
         return uuid.uuid5(uuid.NAMESPACE_URL, repr(states)).hex
 
     def _path(self, table: Table, file_format: str) -> str:

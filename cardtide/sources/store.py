@@ -69,12 +69,11 @@ class Store(Tables):
         """The table now, or as it was at an earlier version."""
         return self._rows(table, self._live(table, version)).select(*table.columns)
 
-    def since(self, table: Table, first_day: date) -> DataFrame:
+    def since(self, table: Table, day: date) -> DataFrame:
         if table.partition is not BY_CAPTURE_DAY:
-            return super().since(table, first_day)
-        live = {day: path for day, path in self._live(table).items() if day >= str(first_day)}
-        rows = self._rows(table, live)
-        return rows.where(F.col("captured_on") >= first_day).select(*table.columns)
+            return super().since(table, day)
+        live = {name: path for name, path in self._live(table).items() if name >= str(day)}
+        return self._rows(table, live).where(F.col("captured_on") >= day).select(*table.columns)
 
     def today(self, table: Table) -> date:
         written = self._live(table) if table.partition is BY_CAPTURE_DAY else {}

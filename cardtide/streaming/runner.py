@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtide.operators.skew import spread
 from cardtide.sources import Folder, Store, Tables
 from cardtide.tables import Table
 
@@ -53,5 +54,5 @@ def replay(
     starts = ["true", *(f"{position} > {cut}" for cut in cuts)]
     ends = [*(f"{position} <= {cut}" for cut in cuts), "true"]
     for start, end in zip(starts, ends):
-        landing.append(table, rows.where(f"{start} AND {end}"))
+        landing.append(table, spread(rows.where(f"{start} AND {end}"), rows.columns[0]))
         yield landing

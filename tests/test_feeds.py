@@ -7,7 +7,8 @@ import math
 from datetime import date
 
 from cardtide.feeds import catalog, graded, interest, movers, pages, rates, watchlists
-from cardtide.feeds.responses import classify, read_entries, unnest
+from cardtide.feeds.cards import unnest
+from cardtide.feeds.responses import classify, list_entries
 from cardtide.tables import FEED_RESPONSES, GRADED_WATCH, INTEREST_FRAMES
 from tests.comparing import tuples
 from tests.samples import at, day, frame, graded_card, interest_frame, response, usd
@@ -53,7 +54,7 @@ def test_a_fetch_ends_at_its_first_page_that_is_not_full(spark):
         response("catalog", "fraction", [0], total=600.5),
         response("catalog", "object", {"id": "a"}, total=600),
     )
-    summaries = pages.fetch_summaries(read_entries(responses)).drop("run_id", "feed")
+    summaries = pages.fetch_summaries(list_entries(responses)).drop("run_id", "feed")
     assert tuples(summaries) == [
         ("exact", 1, 1, 1, "complete"),
         ("fraction", 1, 1, 1, "complete"),

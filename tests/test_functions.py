@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
 from datetime import UTC, date, datetime
@@ -27,7 +28,11 @@ def check(spark, expression, cases, type_="string"):
 
 
 def on_json(reader):
-    return F.expr(reader("parse_json(x)"))
+    """The reader applied to the JSON value ``x``, sent as the only item of a document's list."""
+    document = """concat('{"list": [', x, ']}')"""
+    fields = ragged_json.document_fields(ragged_json.parse_document(document))
+    items = ragged_json.items(ragged_json.container(fields, "'list'", document))
+    return F.expr(f"transform({items}, item -> {reader('item')})[0]")
 
 
 def test_prices_are_numbers_or_numeric_text(spark):
@@ -74,6 +79,19 @@ def test_text_and_presence_depend_on_how_a_value_was_sent(spark):
     check(spark, on_json(ragged_json.present), kept | other_shapes | absent)
 
 
+@pytest.mark.parametrize("escaped", [False, True])
+def test_text_that_looks_like_json_comes_back_as_it_was_sent(spark, escaped):
+    pieces = ["", "~", '"', "\\", "[", "{", "}", ":", ",", "0", "-0.0", "true", "null", "ñ"]
+    texts = ["".join(parts) for parts in itertools.product(pieces, repeat=3)]
+
+    def spelled(sent):
+        return '"' + "".join(f"\\u{ord(c):04x}" for c in sent) + '"' if escaped else json.dumps(sent)
+
+    assert apply(spark, on_json(ragged_json.text), map(spelled, texts)) == texts
+    present = apply(spark, on_json(ragged_json.present), map(spelled, texts))
+    assert present == [sent or None for sent in texts]
+
+
 @pytest.mark.parametrize("places", [0, 1])
 def test_percent_change_is_exact(spark, places):
     draw = random.Random(2)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from collections import defaultdict
+from datetime import date, timedelta
 from itertools import groupby
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cardtide.operators.components import connected_components
 from cardtide.operators.matching import match_phrases, match_word_sets
 from cardtide.operators.ranking import rank_by_count, top
+from cardtide.operators.series import count_days
 from cardtide.operators.skew import aggregate_with_median, join_skewed, with_group_totals
 from cardtide.operators.versions import version_history
 from tests.comparing import final_plan, settings, tuples
@@ -70,6 +72,17 @@ def test_medians_are_exact_with_and_without_narrowing(spark, small_group):
         assert found[name] == (statistics.median(known) if known else None, len(values))
 
 
+def test_days_are_counted_once_however_many_rows_they_have(spark):
+    draw = random.Random(8)
+    days = [date(1970, 1, 1) + timedelta(n) for n in range(-130, 130)]
+    rows = [(draw.choice(["hot", "hot", "k", None]), draw.choice(days), n % 7 or None) for n in range(900)]
+    table = frame(spark, {"key": "string", "day": "date", "n": "int"}, rows)
+
+    for key, every, some in count_days(table, ["key"], "day", every="true", some="n > 4").collect():
+        assert every == len({day for k, day, _ in rows if k == key})
+        assert some == len({day for k, day, n in rows if k == key and (n or 0) > 4})
+
+
 def test_ranks(spark):
     counts = [("a", 5), ("a", 5), ("a", 9), ("a", 0), ("b", 1)]
     rows = frame(spark, {"kind": "string", "n": "bigint"}, counts)

@@ -147,6 +147,21 @@ def test_landed_files_come_back_as_written(spark, tmp_path, file_format):
     assert tuples(folder.read(FEED_RESPONSES)) == tuples(original)
 
 
+def test_a_database_export_is_read_and_a_wrong_header_is_refused(spark, tmp_path):
+    header = ",".join(GRADED_CARDS.columns)
+    row = r'007,"Mirel, ex",\N,"",Rare,\N,3.90,2025-06-30 06:00:00.5-06'
+    export = tmp_path / "graded_cards.csv"
+    export.write_text(f"{header}\n{row}\n")
+    seen = at(30, 12).replace(microsecond=500_000)
+    assert tuples(Folder(spark, str(tmp_path)).read(GRADED_CARDS)) == [
+        ("007", "Mirel, ex", None, "", "Rare", None, usd(3.9), seen)
+    ]
+
+    export.write_text(f"{header.replace('name,set_name', 'set_name,name')}\n{row}\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        Folder(spark, str(tmp_path)).read(GRADED_CARDS).collect()
+
+
 def test_staged_tables_live_in_the_shared_folder_and_are_removed(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with pytest.raises(KeyError), staged(spark.range(3)) as rows:
