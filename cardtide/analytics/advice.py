@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtide.analytics import GRADE_SERIES
+from cardtide.analytics.history import priced
 from cardtide.functions import ColumnOrName, as_column
-from cardtide.functions.money import BUY_HIGH_SHARE
+from cardtide.functions.money import BUY_HIGH_SHARE, percent_change
 from cardtide.functions.text import card_label, or_empty
+from cardtide.operators.series import endpoints
 
 # A line of the digest: card and set, grade, price in whole dollars, and sales.
 DIGEST_LINE = "- %s | GRADO: %s | precio mercado (mediana venta eBay): $%s | ventas: %s"
@@ -42,8 +44,8 @@ def digest(candidates: DataFrame) -> DataFrame:
     )
 
 
-def advise(candidates: DataFrame, changes: DataFrame, picks: int) -> DataFrame:
-    """Buying advice, one numbered line per row, in three sections.
+def advise(candidates: DataFrame, week: DataFrame, picks: int) -> DataFrame:
+    """Buying advice from the candidates and the ``week``'s prices, as lines in three sections.
 
     ``opportunity`` names the ``picks`` candidates with the most margin on offer (margin a copy
     times recent sales), leaving out those whose price fell this week by more than the margin.
@@ -52,8 +54,10 @@ def advise(candidates: DataFrame, changes: DataFrame, picks: int) -> DataFrame:
     shortlist = Window.partitionBy()
     by_margin = Window.orderBy("falling", F.expr("margin_usd * sales_count").desc(), "rank")
     slow_below = F.greatest(F.median("sales_count").over(shortlist), F.lit(SLOW_SALES))
+    their_week = priced(week).join(candidates, list(GRADE_SERIES), "left_semi")
     rated = (
-        candidates.join(changes.select(*GRADE_SERIES, "change_pct"), list(GRADE_SERIES))
+        candidates.join(endpoints(their_week, GRADE_SERIES, "median_usd"), list(GRADE_SERIES))
+        .withColumn("change_pct", percent_change("first_value", "last_value"))
         .withColumns(
             {
                 "card": F.concat_ws(", ", _card(), "grade_label"),

@@ -49,6 +49,9 @@ def gainers_and_losers(changes: DataFrame, count: int) -> DataFrame:
         .withColumn("direction", F.expr("if(change_pct > 0, 'up', 'down')"))
         .withColumn("rank", F.row_number().over(steepest))
         .where(F.col("rank") <= count)
+        .select("direction", "rank", *changes.columns)
+        .orderBy(F.desc("direction"), "rank")
+        .limit(2 * count)
     )
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtide.analytics.history import priced
 from cardtide.operators.components import connected_components
+from cardtide.operators.ranking import first_per_key
 from cardtide.operators.skew import join_skewed, with_group_totals
 from cardtide.scratch import materialize
 
@@ -34,6 +36,26 @@ def id_groups(found_cards: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
+def united_history(prices: DataFrame, groups: DataFrame) -> DataFrame:
+    """The priced rows under their :func:`id_groups` key, one per group, day and grade.
+
+    Where several ids of a card were captured, the one with the most sales gives the price, and
+    among equals the least. An id that is in no group stands for itself.
+    """
+    aliases = groups.where("card_key != group_key")
+    keys = materialize(aliases.selectExpr("card_key AS tcgplayer_id", "group_key"), "aliases")
+    regrouped = join_skewed(priced(prices), keys, ["tcgplayer_id"], "left").selectExpr(
+        "coalesce(group_key, tcgplayer_id) AS group_key",
+        "captured_on",
+        "grade",
+        "tcgplayer_id",
+        "median_usd",
+        "sales_count",
+    )
+    most_sold = (F.desc_nulls_last("sales_count"), "tcgplayer_id")
+    return first_per_key(regrouped, ["group_key", "captured_on", "grade"], *most_sold)
+
+
 def link_to_catalog(
     cards: DataFrame, catalog: DataFrame, grade_prices: DataFrame, variant_prices: DataFrame
 ) -> DataFrame:

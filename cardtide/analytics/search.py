@@ -40,6 +40,26 @@ def find_cards(texts: DataFrame, cards: DataFrame, count: int) -> DataFrame:
     )
 
 
+def result_cards(found: DataFrame, rates: Rates) -> DataFrame:
+    """Every card among parsed search entries as a result list shows it, with its ungraded price."""
+    return (
+        found.where("is_card")
+        .select(
+            "ingest_seq",
+            "entry_no",
+            F.col("request_key").alias("search_text"),
+            "tcgplayer_id",
+            "name",
+            card_caption("set_name", "number", "rarity").alias("caption"),
+            "image_url",
+            "market_usd",
+            F.expr("coalesce(array_size(grades), 0) AS grades"),
+        )
+        .distinct()
+        .withColumn("price_text", price_text("market_usd", rates))
+    )
+
+
 def grade_sheets(found: DataFrame, rates: Rates) -> DataFrame:
     """For every card among parsed search entries, its grades from dearest to cheapest.
 

@@ -48,6 +48,28 @@ def volatility(prices: DataFrame) -> DataFrame:
     )
 
 
+def spikes(prices: DataFrame, factor: int) -> DataFrame:
+    """Prices at least ``factor`` times above, or below, both of their neighbours in the series.
+
+    A real move stays; one that is gone by the next capture is nearly always a slip of the feed.
+    """
+    series = in_time(*GRADE_SERIES)
+    direction = f"""CASE WHEN median_usd >= {factor} * greatest(before_usd, after_usd) THEN 'up'
+        WHEN {factor} * median_usd <= least(before_usd, after_usd) THEN 'down' END"""
+    return (
+        positive(prices)
+        .select(
+            *GRADE_SERIES,
+            "captured_on",
+            "median_usd",
+            F.lag("median_usd").over(series).alias("before_usd"),
+            F.lead("median_usd").over(series).alias("after_usd"),
+        )
+        .withColumn("direction", F.expr(direction))
+        .dropna()
+    )
+
+
 def trends(prices: DataFrame, today: date, days_ahead: int) -> DataFrame:
     """Per series with enough points, a least-squares line through its log prices, projected ahead.
 

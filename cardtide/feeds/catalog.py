@@ -38,15 +38,15 @@ CARD_COLUMNS = tuple(_TEXT_FIELDS)
 PRICE_COLUMNS = tuple(_PRICE_FIELDS)
 
 
-def parse(responses: DataFrame) -> DataFrame:
+def parse(responses: DataFrame, prices: bool = True) -> DataFrame:
     """The entries of all catalog responses, flattened, with ``has_id`` and their ``prices``."""
     return (
-        _CARD.read(of_feeds(responses, CATALOG), _PRICES)
+        _CARD.read(of_feeds(responses, CATALOG), _PRICES if prices else None)
         .selectExpr(
             *ENTRY_COLUMNS,
             *(f"{_CARD.text(field)} AS {column}" for column, field in _TEXT_FIELDS.items()),
             f"{_CARD.present('id')} IS NOT NULL AS has_id",
-            "prices",
+            *(["prices"] if prices else []),
         )
         .withColumn("release_date", release_date("release_date"))
     )

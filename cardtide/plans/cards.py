@@ -11,7 +11,7 @@ from cardtide.analytics import audit, identity, search
 from cardtide.feeds import graded
 from cardtide.feeds.rates import current_rates
 from cardtide.feeds.responses import SEARCH, of_feeds
-from cardtide.sources import Location, open_tables
+from cardtide.sources import Location, Tables, open_tables
 from cardtide.tables import (
     CATALOG_CARDS,
     FEED_RESPONSES,
@@ -33,15 +33,20 @@ def card_search(
     return search.find_cards(asked.toDF("search_text"), tables.read(GRADED_CARDS), count)
 
 
+def search_result_cards(
+    spark: SparkSession, location: Location, language: str | None = None
+) -> DataFrame:
+    """Every card found by a search, with picture, caption and ungraded price in three currencies."""
+    tables = open_tables(spark, location)
+    return search.result_cards(_search_entries(tables, language), current_rates(tables))
+
+
 def search_grade_sheet(
     spark: SparkSession, location: Location, language: str | None = None
 ) -> DataFrame:
     """For every card found by a search, its grades from dearest to cheapest in three currencies."""
     tables = open_tables(spark, location)
-    responses = tables.read(FEED_RESPONSES)
-    if language is not None:
-        responses = responses.where(F.col("language") == language)
-    return search.grade_sheets(graded.parse(responses, SEARCH), current_rates(tables))
+    return search.grade_sheets(_search_entries(tables, language), current_rates(tables))
 
 
 def approx_top_searches(
@@ -59,6 +64,12 @@ def card_identity_groups(spark: SparkSession, location: Location) -> DataFrame:
     return identity.id_groups(found, tables.read(GRADED_CARDS))
 
 
+def united_price_history(spark: SparkSession, location: Location) -> DataFrame:
+    """The grade price history with all ids of one card joined, so that no history is split."""
+    tables = open_tables(spark, location)
+    return identity.united_history(tables.read(GRADE_PRICES), card_identity_groups(spark, tables))
+
+
 def catalog_link(spark: SparkSession, location: Location) -> DataFrame:
     """Graded cards linked to the ungraded catalog, and what a PSA 10 adds to the ungraded price."""
     tables = open_tables(spark, location)
@@ -80,3 +91,10 @@ def store_audit(spark: SparkSession, location: Location) -> DataFrame:
             tables.read(CATALOG_CARDS), tables.read(VARIANT_PRICES), tables.today(VARIANT_PRICES)
         )
     )
+
+
+def _search_entries(tables: Tables, language: str | None) -> DataFrame:
+    responses = tables.read(FEED_RESPONSES)
+    if language is not None:
+        responses = responses.where(F.col("language") == language)
+    return graded.parse(responses, SEARCH)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from cardtide.plans.common_sql import (
     COMPANY,
     SCORE,
+    cents,
     json_present,
     json_text,
     price_text,
@@ -30,15 +31,29 @@ SELECT search_text, row_number() OVER (PARTITION BY search_text ORDER BY tcgplay
 FROM found JOIN graded_cards USING (tcgplayer_id) QUALIFY rank <= 5
 """
 
+_FOUND = f"({LOOKUP_CARDS}) WHERE feed = 'search'"
+_CAPTION = f"""concat({json_text("card", "setName")}, ' #', {json_text("card", "cardNumber")},
+    ' · ', {json_text("card", "rarity")})"""
+
+SEARCH_RESULT_CARDS = f"""
+SELECT ingest_seq, entry_no, request_key AS search_text, tcgplayer_id, name, {_CAPTION} AS caption,
+    coalesce({json_present("card", "imageCdnUrl400")}, {json_text("card", "imageCdnUrl200")})
+        AS image_url,
+    market_usd, coalesce(grades, 0)::INT AS grades, {price_text("market_usd")} AS price_text
+FROM (
+    SELECT *, {cents(json_present("card", "prices.market"))} AS market_usd, {CURRENT_RATES}
+    FROM {_FOUND})
+LEFT JOIN (SELECT ingest_seq, entry_no, count(*) AS grades FROM {grades_of(_FOUND)} GROUP BY ALL)
+    USING (ingest_seq, entry_no)
+"""
+
 SEARCH_GRADE_SHEET = f"""
-SELECT ingest_seq, entry_no, grade, name,
-    concat({json_text("card", "setName")}, ' #', {json_text("card", "cardNumber")}, ' · ',
-        {json_text("card", "rarity")}) AS caption,
+SELECT ingest_seq, entry_no, grade, name, {_CAPTION} AS caption,
     {COMPANY} AS company, {SCORE} AS score, median_usd, sales_count,
     {price_text("median_usd")} AS price_text,
     row_number() OVER (PARTITION BY ingest_seq, entry_no
         ORDER BY coalesce(median_usd, 0) DESC, grade)::INT AS rank
-FROM (SELECT *, {CURRENT_RATES} FROM {grades_of(f"({LOOKUP_CARDS}) WHERE feed = 'search'")})
+FROM (SELECT *, {CURRENT_RATES} FROM {grades_of(_FOUND)})
 """
 
 APPROX_TOP_SEARCHES = """
@@ -64,6 +79,16 @@ FROM reach LEFT JOIN graded_cards ON tcgplayer_id = reached GROUP BY card_key
 _PRINTING = """nullif(lower(trim(set_name, ' ')), '') AS set_key,
     nullif(ltrim(lower(trim(split_part(number, '/', 1), ' ')), '0'), '') AS number_key"""
 
+UNITED_PRICE_HISTORY = f"""
+SELECT * FROM (
+    SELECT coalesce(group_key, tcgplayer_id) AS group_key, captured_on, grade, tcgplayer_id,
+        median_usd, sales_count
+    FROM graded_price_snapshots LEFT JOIN ({CARD_IDENTITY_GROUPS}) ON card_key = tcgplayer_id
+    WHERE median_usd IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY group_key, captured_on, grade
+    ORDER BY sales_count DESC NULLS LAST, tcgplayer_id) = 1
+"""
+
 CATALOG_LINK = f"""
 WITH linked AS (
     SELECT tcgplayer_id, min(card_id) AS card_id, count(card_id) AS matches

@@ -5,6 +5,7 @@ A response or frame that was delivered more than once counts once in all of them
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 
 from cardtide.feeds import accounts, catalog, graded, interest, movers, pages, rates, watchlists
 from cardtide.feeds.cards import unnest
+from cardtide.feeds.follow_ups import unfinished_requests, unwatched_favourites
 from cardtide.feeds.responses import (
     MOVER_DETAIL,
     MOVER_LIST,
+    ONE_PER_RESPONSE,
     PAGED_FEEDS,
+    SEARCH,
     SETS,
     WATCH,
     list_entries,
@@ -59,7 +63,7 @@ def page_completeness(spark: SparkSession, location: Location) -> DataFrame:
 
 def flatten_catalog(spark: SparkSession, location: Location) -> DataFrame:
     """The nested cards of accepted catalog pages as flat rows with real release dates."""
-    entries = materialize(catalog.parse(_responses(spark, location)).drop("prices"), "entries")
+    entries = materialize(catalog.parse(_responses(spark, location), prices=False), "entries")
     cards = catalog.accepted_cards(entries)
     return cards.select(*_ENTRY, "request_key", "fetched_at", *catalog.CARD_COLUMNS).distinct()
 
@@ -70,6 +74,17 @@ def clean_prices(spark: SparkSession, location: Location) -> DataFrame:
     return prices.select(*_ENTRY, "variant", "card_id", *catalog.PRICE_COLUMNS).distinct()
 
 
+def graded_set_pages(
+    spark: SparkSession, location: Location, sets: Sequence[str] | None = None
+) -> DataFrame:
+    """The graded cards on the accepted pages of the named sets, or of every set that landed."""
+    responses = _responses(spark, location)
+    if sets is not None:
+        responses = responses.where(F.col("request_key").isin(list(sets)))
+    cards = graded.set_writes(materialize(graded.parse(responses, SETS, grades=False), "entries"))
+    return cards.select(*_ENTRY, "run_id", "request_key", *graded.CARD_COLUMNS).distinct()
+
+
 def lookup_results(spark: SparkSession, location: Location) -> DataFrame:
     """The cards that lookups found, whether they came as a list or on their own."""
     return (
@@ -87,12 +102,25 @@ def watch_lookup_outcomes(spark: SparkSession, location: Location) -> DataFrame:
     return graded.watch_outcomes(lookups, graded.lookup_cards(lookups), active)
 
 
+def mover_lists(spark: SparkSession, location: Location) -> DataFrame:
+    """Every card in every landed mover list, with its category, place and listed price."""
+    listed = movers.mentions(graded.parse(_responses(spark, location), MOVER_LIST, grades=False))
+    return listed.drop("priority").distinct()
+
+
 def mover_union(spark: SparkSession, location: Location) -> DataFrame:
     """Each run's mover lists united into one list of distinct cards; the first mention wins."""
-    listed = movers.mentions(graded.parse(_responses(spark, location), MOVER_LIST))
+    listed = movers.mentions(graded.parse(_responses(spark, location), MOVER_LIST, grades=False))
     return movers.unite(listed.distinct(), "category", "entry_no", "name", "list_usd")
 
 
+def enrich_movers(spark: SparkSession, location: Location) -> DataFrame:
+    """The detail record of every listed mover, with its gaps filled from the winning list entry."""
+    entries = graded.parse(_responses(spark, location), MOVER_LIST, MOVER_DETAIL, grades=False)
+    cards = graded.mover_writes(entries)
+    return cards.select("ingest_seq", "run_id", "fetched_at", *graded.CARD_COLUMNS).distinct()
+
+
 def graded_feed_union(spark: SparkSession, location: Location) -> DataFrame:
     """The cards of the four graded feeds as one flat log of writes."""
     return (
@@ -144,15 +172,13 @@ def feed_run_summary(spark: SparkSession, location: Location) -> DataFrame:
     """What each run of a price feed saved and missed, and its verdict."""
     tables = open_tables(spark, location)
     responses = tables.read(FEED_RESPONSES)
+    active_sets = watchlists.active_sets(tables.read(CATALOG_WATCH_SETS))
+    active_cards = watchlists.active_cards(tables.read(GRADED_WATCH))
     return _run_summaries(
-        accounts.catalog(
-            catalog.parse(responses), watchlists.active_sets(tables.read(CATALOG_WATCH_SETS))
-        ),
-        accounts.watch(
-            graded.parse(responses, WATCH), watchlists.active_cards(tables.read(GRADED_WATCH))
-        ),
+        accounts.catalog(catalog.parse(responses, prices=False), active_sets),
+        accounts.watch(graded.parse(responses, WATCH, grades=False), active_cards),
         accounts.mover_lists(graded.parse(responses, MOVER_LIST, MOVER_DETAIL)),
-        accounts.sets(graded.parse(responses, SETS)),
+        accounts.sets(graded.parse(responses, SETS, grades=False)),
     ).select("job", "run_id", "saved", "failed", "with_grades", "succeeded")
 
 
@@ -166,6 +192,20 @@ def interest_run_summary(spark: SparkSession, location: Location) -> DataFrame:
     ).select("job", "run_id", "saved", "failed", "succeeded")
 
 
+def refetch_plan(spark: SparkSession, location: Location) -> DataFrame:
+    """The scheduled requests to make again, since their latest run got no usable answer."""
+    entries = list_entries(_responses(spark, location).where(F.col("feed") != SEARCH))
+    answers = entries.where(ONE_PER_RESPONSE).drop("item")
+    return unfinished_requests(materialize(answers, "answers"))
+
+
+def watchlist_suggestions(spark: SparkSession, location: Location, count: int = 50) -> DataFrame:
+    """The unwatched cards that users' searches find most often, to add to the watchlist."""
+    tables = open_tables(spark, location)
+    found = graded.lookup_cards(tables.read(FEED_RESPONSES))
+    return unwatched_favourites(found, watchlists.active_cards(tables.read(GRADED_WATCH)), count)
+
+
 def _responses(spark: SparkSession, location: Location) -> DataFrame:
     return open_tables(spark, location).read(FEED_RESPONSES)
 

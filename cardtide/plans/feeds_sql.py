@@ -132,6 +132,14 @@ _MOVER_ENTRIES = _entries(
     "json_extract(json_extract(doc, '/data/' || request_key), '$[*]')",
 )
 
+MOVER_LISTS = f"""
+SELECT run_id, {_present("tcgPlayerId")} AS tcgplayer_id, request_key AS category, fetched_at,
+    ingest_seq, entry_no, {_text("name")} AS name, {_text("setName")} AS set_name,
+    {_text("cardNumber")} AS number, {_text("rarity")} AS rarity, {_text("imageUrl")} AS image_url,
+    {cents(_text("currentPrice"))} AS list_usd
+FROM {_MOVER_ENTRIES} WHERE tcgplayer_id IS NOT NULL
+"""
+
 MOVERS = f"""
 SELECT *, count(*) OVER (PARTITION BY run_id, tcgplayer_id) AS mentions
 FROM (SELECT *, {_present("tcgPlayerId")} AS tcgplayer_id FROM {_MOVER_ENTRIES})
@@ -176,7 +184,7 @@ LEFT JOIN (SELECT * FROM ({LOOKUP_RESULTS}) WHERE feed = 'watch') USING (run_id,
 GROUP BY run_id, watch_id, request_key
 """
 
-_WRITE = "ingest_seq, entry_no, feed, fetched_at, run_id, card"
+_WRITE = "ingest_seq, entry_no, feed, fetched_at, run_id, request_key, card"
 _IMAGE = f"{_present('imageCdnUrl400')}, {_present('imageCdnUrl200')}"
 _AS_SENT = f"""{_CARD_ID}, {_text("name")}, {_text("setName")}, {_text("cardNumber")},
     {_text("rarity")}, coalesce({_present("imageCdnUrl400")}, {_text("imageCdnUrl200")})"""
@@ -217,6 +225,18 @@ SELECT ingest_seq, entry_no, feed, fetched_at, {utc_date()} AS captured_on, tcgp
 FROM ({GRADED_WRITES})
 """
 
+_CARD_COLUMNS = "tcgplayer_id, name, set_name, number, rarity, image_url, market_usd"
+
+GRADED_SET_PAGES = f"""
+SELECT ingest_seq, entry_no, run_id, request_key, {_CARD_COLUMNS}
+FROM ({GRADED_WRITES}) WHERE feed = 'sets'
+"""
+
+ENRICH_MOVERS = f"""
+SELECT ingest_seq, run_id, fetched_at, {_CARD_COLUMNS}
+FROM ({GRADED_WRITES}) WHERE feed = 'mover_detail'
+"""
+
 
 def grades_of(cards: str) -> str:
     """The cards' rows, once for each of their grades."""
@@ -337,3 +357,31 @@ SELECT job, run_id, saved,
     saved > 0 AS succeeded
 FROM counted
 """
+
+REFETCH_PLAN = f"""
+WITH tried AS (
+    SELECT run_id, feed, request_key, max(fetched_at) AS last_tried,
+        count(doc) FILTER (status = 200) AS answers
+    FROM ({RESPONSES}) WHERE feed != 'search' GROUP BY run_id, feed, request_key
+    QUALIFY rank() OVER (PARTITION BY feed, request_key ORDER BY last_tried DESC, run_id DESC) = 1
+)
+SELECT feed, request_key, last_page AS page, ending AS reason, run_id, last_tried
+FROM tried JOIN ({PAGE_COMPLETENESS}) USING (run_id, feed, request_key)
+WHERE ending IN ('failed', 'missing')
+UNION ALL
+SELECT feed, request_key, 1, 'failed', run_id, last_tried
+FROM tried WHERE feed NOT IN ('catalog', 'sets') AND answers = 0
+"""
+
+WATCHLIST_SUGGESTIONS = f"""
+WITH found AS MATERIALIZED ({LOOKUP_RESULTS}), followed AS (
+    SELECT tcgplayer_id FROM found WHERE feed = 'watch' AND request_key IN {watched("cards")}
+    UNION FROM {watched("cards")}
+), searched AS (
+    SELECT tcgplayer_id, count(DISTINCT ingest_seq) AS searches, max(fetched_at) AS last_searched
+    FROM found ANTI JOIN followed USING (tcgplayer_id)
+    WHERE feed = 'search' AND tcgplayer_id IS NOT NULL GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY searches DESC, tcgplayer_id)::INT AS rank, *
+FROM searched QUALIFY rank <= 50
+"""

@@ -34,6 +34,12 @@ def price_history_chart(
     return history.chart(priced, tables.read(GRADED_CARDS), grades)
 
 
+def default_grades(spark: SparkSession, location: Location) -> DataFrame:
+    """The grades that each card's chart opens on, with the first and last day priced in each."""
+    prices = open_tables(spark, location).read(GRADE_PRICES)
+    return history.default_grades(history.spans(history.priced(prices)))
+
+
 def price_history_pivot(
     spark: SparkSession, location: Location, grades: Sequence[str] = PIVOT_GRADES
 ) -> DataFrame:
@@ -75,6 +81,11 @@ def price_signals(spark: SparkSession, location: Location, days: int = MONTH_DAY
     return signals.extremes(tables.read(GRADE_PRICES), today).join(swings, list(GRADE_SERIES))
 
 
+def price_spikes(spark: SparkSession, location: Location, factor: int = 10) -> DataFrame:
+    """Prices that are ten times off for a single capture, and would top the lists of movers."""
+    return signals.spikes(open_tables(spark, location).read(GRADE_PRICES), factor)
+
+
 def price_trend_fit(
     spark: SparkSession, location: Location, days: int = MONTH_DAYS, days_ahead: int = 7
 ) -> DataFrame:

@@ -21,6 +21,13 @@ FROM {_PRICED} JOIN cards USING (tcgplayer_id)
 WHERE list_contains(if(list_has_any(grades, ['psa10', 'psa9']), ['psa10', 'psa9'], grades[:3]), grade)
 """
 
+DEFAULT_GRADES = f"""
+SELECT tcgplayer_id, grade, min(captured_on) AS first_day, max(captured_on) AS last_day
+FROM {_PRICED} GROUP BY tcgplayer_id, grade
+QUALIFY if(bool_or(grade IN ('psa10', 'psa9')) OVER (PARTITION BY tcgplayer_id),
+    grade IN ('psa10', 'psa9'), rank() OVER (PARTITION BY tcgplayer_id ORDER BY grade) <= 3)
+"""
+
 _PIVOT_GRADES = ("psa10", "psa9", "psa8", "cgc10", "cgc95", "bgs10", "bgs95", "sgc10")
 
 PRICE_HISTORY_PIVOT = f"""
@@ -78,6 +85,15 @@ FROM aged JOIN earlier USING (tcgplayer_id, grade) JOIN swings USING (tcgplayer_
 WHERE age = 0
 """
 
+PRICE_SPIKES = f"""
+SELECT *, if(median_usd > before_usd, 'up', 'down') AS direction FROM (
+    SELECT tcgplayer_id, grade, captured_on, median_usd, lag(median_usd) OVER series AS before_usd,
+        lead(median_usd) OVER series AS after_usd
+    FROM {_POSITIVE} WINDOW series AS (PARTITION BY tcgplayer_id, grade ORDER BY captured_on))
+WHERE median_usd >= 10 * before_usd AND median_usd >= 10 * after_usd
+    OR before_usd >= 10 * median_usd AND after_usd >= 10 * median_usd
+"""
+
 PRICE_TREND_FIT = f"""
 SELECT tcgplayer_id, grade, count(*)::INT AS points, exp(covar_pop(y, x) / var_pop(x)) AS daily_factor,
     exp(avg(y) + covar_pop(y, x) / var_pop(x) * (7 - avg(x))) AS forecast_usd

@@ -111,6 +111,15 @@ def daily_refresh(
     return refresh.changes()
 
 
+def merge_catalog(spark: SparkSession, location: Location, store: str | None = None) -> DataFrame:
+    """Upsert only the catalog; a known card changes just its name, rarity and shop link."""
+    landing, target = _open(spark, location, store)
+    active = watchlists.active_sets(landing.read(CATALOG_WATCH_SETS))
+    with staged(catalog.parse(landing.read(FEED_RESPONSES), prices=False)) as entries:
+        target.upsert(CATALOG_CARDS, catalog.card_writes(entries, active))
+    return target.read(CATALOG_CARDS)
+
+
 def merge_variant_prices(
     spark: SparkSession, location: Location, store: str | None = None
 ) -> DataFrame:

@@ -60,7 +60,7 @@ def _market_interest(cards: str, prices: str) -> str:
     return _upsert("market_trends", writes, f"{key}, {card}, interest_mx", key, card)
 
 
-MERGED_CATALOG = _upsert(
+MERGE_CATALOG = _upsert(
     "catalog_cards",
     CATALOG_WRITES,
     "card_id, name, set_name, set_id, number, rarity, image_small, tcgplayer_url, release_date, "
@@ -78,7 +78,7 @@ MERGE_VARIANT_PRICES = _upsert(
 
 CATALOG_INGEST = f"""
 SELECT cards.*, count(variant) AS price_rows, sum(market_usd)::DECIMAL(22,2) AS market_total
-FROM ({MERGED_CATALOG}) cards LEFT JOIN ({MERGE_VARIANT_PRICES}) USING (card_id) GROUP BY ALL
+FROM ({MERGE_CATALOG}) cards LEFT JOIN ({MERGE_VARIANT_PRICES}) USING (card_id) GROUP BY ALL
 """
 
 MERGE_GRADED_CARDS = _graded_cards(GRADED_WRITES)
@@ -119,7 +119,7 @@ def _changes(table: str, value: str) -> str:
 
 
 DAILY_REFRESH = f"""
-WITH new_catalog_cards AS MATERIALIZED ({MERGED_CATALOG}),
+WITH new_catalog_cards AS MATERIALIZED ({MERGE_CATALOG}),
     new_catalog_price_snapshots AS MATERIALIZED ({MERGE_VARIANT_PRICES}),
     new_graded_cards AS MATERIALIZED ({MERGE_GRADED_CARDS}),
     new_graded_price_snapshots AS MATERIALIZED ({MERGE_GRADE_PRICES}),

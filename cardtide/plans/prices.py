@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from cardtide.feeds.rates import current_rates
 from cardtide.functions.grades import grade_label
 from cardtide.functions.money import percent_text, price_text, whole_units
 from cardtide.operators.ranking import top
+from cardtide.scratch import materialize
 from cardtide.sources import Location, open_tables
 from cardtide.tables import CATALOG_CARDS, GRADE_PRICES, GRADED_CARDS, VARIANT_PRICES
 
 log = logging.getLogger(__name__)
 
+CANDIDATES = 45
+MAIN_VARIANT = "holofoil"
 SHORTEST_WINDOW, LONGEST_WINDOW = 2, 180
 
 
@@ -98,7 +102,7 @@ def arbitrage_candidates(
     location: Location,
     min_usd: float = 1,
     max_usd: float = 100,
-    count: int = 45,
+    count: int = CANDIDATES,
 ) -> DataFrame:
     """The most traded top-grade cards within a budget, each with its target purchase range."""
     tables = open_tables(spark, location)
@@ -122,18 +126,21 @@ def buy_advice(
     picks: int = 10,
 ) -> DataFrame:
     """Written advice on the arbitrage candidates: best buys, turnover risk and a closing tip."""
-    candidates = arbitrage_candidates(spark, location, min_usd, max_usd)
-    return advice.advise(candidates, weekly_price_change(spark, location), picks)
+    tables = open_tables(spark, location)
+    today, cards = tables.today(GRADE_PRICES), tables.read(GRADED_CARDS)
+    candidates = quotes.resale_candidates(
+        tables.since(GRADE_PRICES, today), cards, min_usd, max_usd, CANDIDATES
+    )
+    week = tables.since(GRADE_PRICES, today - timedelta(WEEK_DAYS))
+    return advice.advise(materialize(candidates, "candidates"), week, picks)
 
 
 def window_price_change(
-    spark: SparkSession, location: Location, days: int = MONTH_DAYS, variant: str = "holofoil"
+    spark: SparkSession, location: Location, days: int = MONTH_DAYS, variant: str = MAIN_VARIANT
 ) -> DataFrame:
     """Every ungraded card's price change from its first to its last capture of recent days."""
-    if not SHORTEST_WINDOW <= days <= LONGEST_WINDOW:
-        raise ValueError(f"days must be from {SHORTEST_WINDOW} to {LONGEST_WINDOW}, not {days}")
     tables = open_tables(spark, location)
-    prices = tables.recent(VARIANT_PRICES, days)
+    prices = tables.recent(VARIANT_PRICES, _checked_window(days))
     return changes.variant_changes(prices, tables.read(CATALOG_CARDS), variant)
 
 
@@ -142,13 +149,12 @@ def price_movers_board(
 ) -> DataFrame:
     """The ungraded cards that rose most and those that fell most in recent days."""
     tables = open_tables(spark, location)
-    board = changes.gainers_and_losers(window_price_change(spark, tables, days), count)
-    window = tables.recent(VARIANT_PRICES, days)
-    if window.where(F.col("captured_on") < tables.today(VARIANT_PRICES)).isEmpty():
+    today = tables.today(VARIANT_PRICES)
+    prices = tables.since(VARIANT_PRICES, today - timedelta(_checked_window(days)))
+    if prices.where(F.col("captured_on") < today).isEmpty():
         log.warning("the last %d days hold fewer than two capture days, so nothing has moved", days)
-    return board.select(
-        "direction", "rank", "card_id", "name", "set_name", "start_usd", "end_usd", "change_pct"
-    ).orderBy(F.desc("direction"), "rank")
+    moved = changes.variant_changes(prices, tables.read(CATALOG_CARDS), MAIN_VARIANT)
+    return changes.gainers_and_losers(moved.drop("first_day", "last_day"), count)
 
 
 def weekly_price_change(spark: SparkSession, location: Location) -> DataFrame:
@@ -157,6 +163,12 @@ def weekly_price_change(spark: SparkSession, location: Location) -> DataFrame:
     return changes.grade_changes(tables.recent(GRADE_PRICES, WEEK_DAYS), tables.read(GRADED_CARDS))
 
 
+def weekly_grade_facets(spark: SparkSession, location: Location) -> DataFrame:
+    """The grading companies and scores priced this week, by which its drops can be filtered."""
+    moved = quotes.with_company_and_score(weekly_price_change(spark, location))
+    return quotes.facets(moved).drop("is_default")
+
+
 def weekly_drops(
     spark: SparkSession,
     location: Location,
@@ -183,3 +195,9 @@ def weekly_drops(
         price_text("now_usd", rates).alias("now_text"),
         percent_text("change_pct").alias("change_text"),
     )
+
+
+def _checked_window(days: int) -> int:
+    if not SHORTEST_WINDOW <= days <= LONGEST_WINDOW:
+        raise ValueError(f"days must be from {SHORTEST_WINDOW} to {LONGEST_WINDOW}, not {days}")
+    return days

@@ -13,16 +13,18 @@ SELECT tcgplayer_id, grade, captured_on, name, set_name, {COMPANY} AS company, {
 FROM {_TODAY} WHERE median_usd IS NOT NULL
 """
 
+_FACETS = """
+SELECT 'company' AS scope, company, score, count(*) AS quotes,
+    dense_rank() OVER (ORDER BY company)::INT AS company_rank,
+    rank() OVER (PARTITION BY company ORDER BY score DESC)::INT AS score_rank
+FROM quotes GROUP BY company, score
+UNION ALL
+SELECT 'all', '*', score, count(*), 0, rank() OVER (ORDER BY score DESC)::INT
+FROM quotes GROUP BY score
+"""
+
 GRADE_FACETS = f"""
-WITH quotes AS ({LATEST_GRADED_QUOTES}), facets AS (
-    SELECT 'company' AS scope, company, score, count(*) AS quotes,
-        dense_rank() OVER (ORDER BY company)::INT AS company_rank,
-        rank() OVER (PARTITION BY company ORDER BY score DESC)::INT AS score_rank
-    FROM quotes GROUP BY company, score
-    UNION ALL
-    SELECT 'all', '*', score, count(*), 0, rank() OVER (ORDER BY score DESC)::INT
-    FROM quotes GROUP BY score
-)
+WITH quotes AS ({LATEST_GRADED_QUOTES}), facets AS ({_FACETS})
 SELECT *, scope = 'company' AND score_rank = 1
     AND if('PSA' IN (SELECT company FROM quotes), company = 'PSA', company_rank = 1) AS is_default
 FROM facets
@@ -116,6 +118,11 @@ SELECT *, {percent("before_usd", "now_usd")} AS change_pct FROM (
     WHERE median_usd IS NOT NULL GROUP BY ALL)
 """
 
+WEEKLY_GRADE_FACETS = f"""
+WITH quotes AS (SELECT {COMPANY} AS company, {SCORE} AS score FROM ({WEEKLY_PRICE_CHANGE}))
+{_FACETS}
+"""
+
 WEEKLY_DROPS = f"""
 SELECT row_number() OVER (ORDER BY change_pct, tcgplayer_id, grade)::INT AS rank, tcgplayer_id,
     grade, name, set_name, {COMPANY} || ' ' || {SCORE} AS grade_label, before_usd, now_usd,

@@ -13,7 +13,7 @@ LEFT JOIN ({loads_sql.MERGE_GRADED_CARDS}) USING (tcgplayer_id)
 
 STREAM_CATALOG_INGEST = f"""
 SELECT prices.*, name, set_name FROM ({loads_sql.MERGE_VARIANT_PRICES}) prices
-LEFT JOIN ({loads_sql.MERGED_CATALOG}) USING (card_id)
+LEFT JOIN ({loads_sql.MERGE_CATALOG}) USING (card_id)
 """
 
 STREAM_INTEREST_INGEST = f"""

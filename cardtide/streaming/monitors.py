@@ -50,8 +50,10 @@ def stream_progress(responses: DataFrame, store: Store) -> None:
     Lists and details meet in one aggregation instead of a join, so either may come first and the
     state holds a few numbers per mover.
     """
-    listed = movers.mentions(graded.parse(responses, MOVER_LIST)).select(*movers.MOVER, "priority")
-    answered = movers.details(graded.parse(responses, MOVER_DETAIL)).selectExpr(
+    lists = graded.parse(responses, MOVER_LIST, grades=False)
+    details = graded.parse(responses, MOVER_DETAIL, grades=False)
+    listed = movers.mentions(lists).select(*movers.MOVER, "priority")
+    answered = movers.details(details).selectExpr(
         *movers.MOVER, "ingest_seq AS attempt", "if(is_card, fetched_at, NULL) AS found_at"
     )
     state = """CASE WHEN resolved_at IS NOT NULL THEN 'resolved'
