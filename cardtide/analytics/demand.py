@@ -106,15 +106,20 @@ def by_date_and_name(series: DataFrame) -> DataFrame:
 
 
 def price_correlation(capture: DataFrame, history: DataFrame, lags: Sequence[int]) -> DataFrame:
-    """Per term, card and lag: the correlation of interest with the PSA 10 price that much later."""
+    """Per term, card and lag: the correlation of interest with the PSA 10 price that much later.
+
+    It is null if either is constant. That is tested on the values themselves, since deviations
+    that are merged from several tasks come out a hair above zero.
+    """
     shifted = (
         capture.where("interest_mx IS NOT NULL")
         .withColumn("lag_days", F.explode(F.lit(sorted(set(lags)))))
         .withColumn("captured_on", F.date_add("trend_date", "lag_days"))
     )
     top_grade = history.where("grade = 'psa10' AND median_usd > 0")
-    pearson = """try_divide(
-        covar_pop(interest_mx, median_usd), stddev_pop(interest_mx) * stddev_pop(median_usd))"""
+    pearson = """CASE WHEN min(interest_mx) < max(interest_mx) AND min(median_usd) < max(median_usd)
+        THEN covar_pop(interest_mx, median_usd) / stddev_pop(interest_mx) / stddev_pop(median_usd)
+        END"""
     return (
         join_skewed(shifted, top_grade, ["tcgplayer_id", "captured_on"])
         .groupBy("search_term", "tcgplayer_id", "lag_days")

@@ -44,7 +44,8 @@ def _group_members(points: DataFrame) -> DataFrame:
     """
     frame = Window.partitionBy("ingest_seq")
     return (
-        points.distinct()
+        points.select("ingest_seq", "term", "trend_date", "interest")
+        .distinct()
         .groupBy("ingest_seq", "term")
         .agg(F.avg("interest").alias("mean"))
         .where("mean > 0")

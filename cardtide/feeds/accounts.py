@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.feeds import interest, movers, pages
-from cardtide.feeds.responses import FAILED, MOVER_LIST, SEARCH, SETS, WATCH, of_feeds
+from cardtide.feeds.responses import (
+    FAILED,
+    MOVER_LIST,
+    ONE_PER_RESPONSE,
+    RESPONSE_COLUMNS,
+    SEARCH,
+    SETS,
+    WATCH,
+    of_feeds,
+)
 from cardtide.feeds.watchlists import entry_count, with_watchers
 from cardtide.operators.series import count_days
 
@@ -47,10 +56,10 @@ def catalog(entries: DataFrame, active_sets: DataFrame) -> Account:
 
     A run fails if every active entry is in error. An empty or refused set is no error.
     """
-    rows = with_watchers(pages.mark_accepted(entries), active_sets)
+    responses = pages.mark_accepted(_per_response(entries, cards="has_id"))
     units = _count(
-        _distinct_entries(rows, "watchers", "accepted AND has_id AND watchers > 0 AS written"),
-        "count_if(written) AS saved",
+        with_watchers(responses, active_sets),
+        "sum(if(accepted AND watchers > 0, cards, 0)) AS saved",
         "max(if(outcome = 'malformed', watchers, 0)) AS failed",
         f"count_if({FAILED} AND watchers > 0) AS failed_pages",
     )
@@ -95,11 +104,11 @@ def mover_lists(entries: DataFrame) -> Account:
 
 def sets(entries: DataFrame) -> Account:
     """Per set: cards saved, entries skipped for lack of an id, and failed pages."""
-    rows = pages.mark_accepted(of_feeds(entries, SETS))
+    responses = _per_response(of_feeds(entries, SETS), cards="tcgplayer_id IS NOT NULL")
     units = _count(
-        _distinct_entries(rows, "accepted", "tcgplayer_id IS NOT NULL AS has_id"),
-        "count_if(accepted AND has_id) AS saved",
-        "count_if(accepted AND NOT has_id) AS no_id",
+        pages.mark_accepted(responses),
+        "sum(if(accepted, cards, 0)) AS saved",
+        "sum(if(accepted, entries - cards, 0)) AS no_id",
         f"count_if({FAILED}) AS failed_pages",
     )
     return Account("sets", units)
@@ -107,10 +116,13 @@ def sets(entries: DataFrame) -> Account:
 
 def search(entries: DataFrame) -> Account:
     """Per search text: cards saved, cards without an id, and failed searches. It never fails."""
+    responses = _per_response(
+        of_feeds(entries, SEARCH), found="is_card", cards="tcgplayer_id IS NOT NULL"
+    )
     units = _count(
-        _distinct_entries(of_feeds(entries, SEARCH), "is_card", "tcgplayer_id IS NOT NULL AS has_id"),
-        "count_if(has_id) AS saved",
-        "count_if(is_card AND NOT has_id) AS no_id",
+        responses,
+        "sum(cards) AS saved",
+        "sum(found - cards) AS no_id",
         f"count_if({FAILED}) AS failed",
     )
     return Account("search", units, "true")
@@ -137,9 +149,17 @@ def market(frames: DataFrame, points: DataFrame) -> Account:
     return Account("market", _stack(_count(points, "1L AS saved", subject="term"), groups))
 
 
-def _distinct_entries(entries: DataFrame, *facts: str) -> DataFrame:
-    identity = ("run_id", "request_key", "ingest_seq", "entry_no", "outcome")
-    return entries.selectExpr(*identity, *facts).distinct()
+def _per_response(entries: DataFrame, **conditions: str) -> DataFrame:
+    """Every response once, with the number of its entries that meet each named SQL condition.
+
+    All deliveries of a response are alike, so dividing by their number undoes them, and a page
+    shrinks to one row before the shuffle.
+    """
+    deliveries = f"count_if({ONE_PER_RESPONSE})"
+    counts = (f"count_if({sql}) div {deliveries} AS {name}" for name, sql in conditions.items())
+    return entries.groupBy(*RESPONSE_COLUMNS).agg(
+        F.min("entry_no").alias("entry_no"), *map(F.expr, counts)
+    )
 
 
 def _count(rows: DataFrame, *counts: str, subject: str = "request_key") -> DataFrame:

@@ -23,7 +23,7 @@ LOOKUP_FEEDS = (WATCH, MOVER_DETAIL, SEARCH)
 SINGLE_CARD_FEEDS = (WATCH, MOVER_DETAIL)
 
 # What every row of list_entries() says about its response and its place in it.
-ENTRY_COLUMNS = (
+RESPONSE_COLUMNS = (
     "ingest_seq",
     "run_id",
     "feed",
@@ -33,8 +33,8 @@ ENTRY_COLUMNS = (
     "outcome",
     "entries",
     "total_count",
-    "entry_no",
 )
+ENTRY_COLUMNS = (*RESPONSE_COLUMNS, "entry_no")
 
 # True for exactly one of the entry rows of a landed row.
 ONE_PER_RESPONSE = "coalesce(entry_no, 1) = 1"

@@ -7,7 +7,7 @@ import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,6 +21,11 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a scan, which Spark knows without listing them again."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def modified(spark: SparkSession, path: str) -> int:
     """When a file or folder last changed, in milliseconds since the epoch."""
     file_system, target = resolve(spark, path)

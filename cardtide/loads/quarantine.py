@@ -19,4 +19,6 @@ def sort_responses(landing: Tables, path: str) -> DataFrame:
         "*", "if(outcome = 'ok', 'usable', 'quarantine') AS shelf", "length(body) AS body_chars"
     )
     shelved.write.partitionBy("shelf", "feed", "captured_on").parquet(path)
-    return landing.spark.read.schema(shelved.schema).parquet(path)
+
+    # A folder name cannot tell empty text from null, and a feed is never null.
+    return landing.spark.read.schema(shelved.schema).parquet(path).fillna("", ["feed"])

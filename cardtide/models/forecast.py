@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtide.models import Fitted
-from cardtide.operators.skew import with_group_totals
 from cardtide.scratch import materialize
 
 LEAST_HISTORY = 28
@@ -73,11 +72,14 @@ def _weekly_patterns(past: DataFrame, cutoff: date) -> DataFrame:
         .withColumn("mean", F.sum("total").over(term) / F.col("values"))
         .where(F.col("values") >= LEAST_HISTORY)
     )
-    pooled = F.expr("coalesce(try_divide(sum(total), sum(weeks * mean)), 1) AS pooled")
+    weekdays = materialize(weekdays, "weekdays")
+    seven_pooled = weekdays.groupBy("weekday").agg(
+        F.expr("coalesce(try_divide(sum(total), sum(weeks * mean)), 1) AS pooled")
+    )
     factor = f"""(coalesce(try_divide(total, mean), weeks) + {_POOLED_WEEKS} * pooled)
         / (weeks + {_POOLED_WEEKS})"""
     return (
-        with_group_totals(materialize(weekdays, "weekdays"), ["weekday"], pooled)
+        weekdays.join(F.broadcast(seven_pooled), "weekday")
         .withColumn("factor", F.expr(factor))
         .groupBy("term", "mean")
         .agg(

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.functions.text import phrases
-from cardtide.operators.ranking import first_per_key
-from cardtide.operators.skew import join_skewed
+from cardtide.operators.skew import join_skewed, with_group_totals
+from cardtide.scratch import materialize
+
+# Up to this many queries, trying them all on a text is cheaper than joining on one more word.
+CROWD = 100
 
 
 def match_phrases(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -28,24 +34,45 @@ def match_phrases(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_skewed(runs, wanted, ["phrase"])
 
 
-def match_word_sets(texts: DataFrame, queries: DataFrame) -> DataFrame:
+def match_word_sets(texts: DataFrame, queries: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Pair each text with every distinct ``query`` (an array of words) that its ``words`` contain.
 
-    A query is tried only against the texts that have its rarest word, so a word that half of all
-    texts share costs nothing unless a query has no better one. The result has the columns of
-    ``texts``, without ``words``, and the ``query``.
+    A query is tried only against the texts that have its rarest word. Where more than ``crowd``
+    queries share that word, they and its texts move on to the two rarest words, and so on. So a
+    popular word never brings all its queries together with all its texts, and no match is lost.
+    The result has the columns of ``texts``, without ``words``, and the ``query``.
     """
-    postings = texts.withColumn("word", F.explode(F.array_distinct("words")))
-    frequencies = postings.groupBy("word").agg(F.count("*").alias("frequency"))
-    query_words = queries.select("query").distinct().withColumn("word", F.explode("query"))
-    anchors = first_per_key(
-        join_skewed(query_words, frequencies, ["word"], "left"),
-        ["query"],
-        F.asc_nulls_first("frequency"),
-        "word",
-    )
+    waiting = _with_rarest_first(queries, texts)
+    reached = texts.withColumn("anchor", F.array().cast("array<string>"))
+    longer_anchors = "transform(array_except(words, anchor), word -> array_append(anchor, word))"
+    candidates = []
+    for length in itertools.count(1):
+        reached = reached.withColumn("anchor", F.explode_outer(F.expr(longer_anchors)))
+        anchored = waiting.withColumn("anchor", F.slice("rarest_first", 1, length))
+        anchored = with_group_totals(anchored, ["anchor"], F.count("*").alias("sharers"))
+        anchored = materialize(anchored, "anchors")
+
+        crowded = (F.col("sharers") > crowd) & (F.array_size("rarest_first") > length)
+        settled = anchored.where(~crowded).select("anchor", "query")
+        candidates.append(join_skewed(reached, settled, ["anchor"]))
+
+        waiting = anchored.where(crowded).drop("sharers")
+        if waiting.isEmpty():
+            break
+        reached = join_skewed(reached, waiting.select("anchor").distinct(), ["anchor"])
+
+    contained = "array_size(array_except(query, words)) = 0"
+    return reduce(DataFrame.unionByName, candidates).where(contained).drop("anchor", "words")
+
+
+def _with_rarest_first(queries: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct queries whose words all occur in some text, with those words by frequency."""
+    frequencies = texts.select(F.explode_outer("words").alias("word")).groupBy("word").count()
+    asked = queries.select("query").distinct()
+    words = asked.withColumn("word", F.explode(F.array_distinct("query")))
     return (
-        join_skewed(postings, anchors.select("word", "query"), ["word"])
-        .where("array_size(array_except(query, words)) = 0")
-        .drop("word", "words")
+        join_skewed(words, frequencies, ["word"])
+        .groupBy("query")
+        .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS rarest_first"))
+        .where("array_size(rarest_first) = array_size(array_distinct(query))")
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +15,10 @@ SMALL_GROUP = 100_000
 _SKETCH_ACCURACY = 10_000
 _BRACKET = (0.5 - 2 / _SKETCH_ACCURACY, 0.5 + 2 / _SKETCH_ACCURACY)
 
-# Below this many bytes per core, a scan has too few row groups to keep all cores busy.
-_SMALL_INPUT_PER_CORE = 16 * 2**20
+# Below the larger size per core, a scan has too few row groups to keep all cores busy. Below the
+# smaller, a task is not worth starting.
+_AMPLE_TASK_BYTES = 16 * 2**20
+_LEAST_TASK_BYTES = 64 * 2**10
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -26,13 +27,12 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     It pays before work that is dear per byte: JSON bodies compress tenfold, so that a few
     megabytes are seconds of parsing.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = [] if rows.isStreaming else rows.inputFiles()
-    if 0 < len(paths) < cores:
-        size = sum(files.size(spark, unquote(path)) for path in paths)
-        if size < cores * _SMALL_INPUT_PER_CORE:
-            return rows.repartition(cores, key)
+    if rows.isStreaming:
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, files.scanned_bytes(rows)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    if size < cores * _AMPLE_TASK_BYTES and 0 < len(rows.inputFiles()) < tasks:
+        return rows.repartition(tasks, key)
     return rows
 
 

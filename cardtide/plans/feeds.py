@@ -6,7 +6,7 @@ A response or frame that was delivered more than once counts once in all of them
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from cardtide.feeds import accounts, catalog, graded, interest, movers, pages, r
 from cardtide.feeds.cards import unnest
 from cardtide.feeds.follow_ups import unfinished_requests, unwatched_favourites
 from cardtide.feeds.responses import (
+    ENTRY_COLUMNS,
     MOVER_DETAIL,
     MOVER_LIST,
     ONE_PER_RESPONSE,
@@ -29,6 +30,7 @@ from cardtide.loads.quarantine import sort_responses
 from cardtide.operators.skew import spread
 from cardtide.operators.versions import version_history
 from cardtide.scratch import materialize, scratch_path
+from cardtide.session import run_together
 from cardtide.sources import Folder, Location, open_tables
 from cardtide.tables import (
     CATALOG_WATCH_SETS,
@@ -174,11 +176,18 @@ def feed_run_summary(spark: SparkSession, location: Location) -> DataFrame:
     responses = tables.read(FEED_RESPONSES)
     active_sets = watchlists.active_sets(tables.read(CATALOG_WATCH_SETS))
     active_cards = watchlists.active_cards(tables.read(GRADED_WATCH))
+    parsed = (
+        catalog.parse(responses, prices=False).select(*ENTRY_COLUMNS, "has_id"),
+        graded.parse(responses, WATCH, SETS, MOVER_LIST, grades=False)
+        .unionByName(graded.parse(responses, MOVER_DETAIL), allowMissingColumns=True)
+        .select(*ENTRY_COLUMNS, "is_card", *graded.CARD_COLUMNS, "grades"),
+    )
+    pages_read, entries = run_together(spark, *(partial(materialize, p, "entries") for p in parsed))
     return _run_summaries(
-        accounts.catalog(catalog.parse(responses, prices=False), active_sets),
-        accounts.watch(graded.parse(responses, WATCH, grades=False), active_cards),
-        accounts.mover_lists(graded.parse(responses, MOVER_LIST, MOVER_DETAIL)),
-        accounts.sets(graded.parse(responses, SETS, grades=False)),
+        accounts.catalog(pages_read, active_sets),
+        accounts.watch(entries, active_cards),
+        accounts.mover_lists(entries),
+        accounts.sets(entries),
     ).select("job", "run_id", "saved", "failed", "with_grades", "succeeded")
 
 

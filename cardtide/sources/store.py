@@ -104,8 +104,9 @@ class Store(Tables):
         if not touched:
             return
         live = {name: path for name, path in self._live(table).items() if name in touched}
-        stored = self._rows(table, live).where(_in_partitions(table, touched))
-        self._commit(table, merge(stored, writes, table), regroup=len(touched) > _FEW_PARTITIONS)
+        rows = self._written(table, live) if len(live) == len(touched) else self._rows(table, live)
+        merged = merge(rows.where(_in_partitions(table, touched)), writes, table)
+        self._commit(table, merged, regroup=len(touched) > _FEW_PARTITIONS)
 
     def replace(self, table: Table, rows: DataFrame, also: Collection[date] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, or all of an unpartitioned table.
@@ -153,20 +154,22 @@ class Store(Tables):
         folders = self._folders(table)
         return {name: path for at, name, path in folders if version is None or at <= version}
 
-    def _rows(self, table: Table, live: dict[str, str]) -> DataFrame:
-        """The given written partitions, and all others from the seed, with their write order."""
+    def _written(self, table: Table, live: dict[str, str]) -> DataFrame:
+        """The rows of the given written partitions, with their write order."""
         columns = tracked_columns(table)
-        rows = self.spark.range(0).selectExpr(
-            *(f"cast(NULL AS {type_}) AS {name}" for name, type_ in columns.items())
-        )
-        if live:
-            reader = self.spark.read.schema(schema_of(columns))
-            written = reader.option("basePath", self._root(table)).parquet(*live.values())
-            rows = written.select(*columns)
-        if self._seeded(table):
-            inherited = self.seed.read(table).where(~_in_partitions(table, live))
-            rows = rows.unionByName(untracked(inherited, table))
-        return rows
+        if not live:
+            nulls = (f"cast(NULL AS {type_}) AS {name}" for name, type_ in columns.items())
+            return self.spark.range(0).selectExpr(*nulls)
+        reader = self.spark.read.schema(schema_of(columns)).option("basePath", self._root(table))
+        return reader.parquet(*live.values()).select(*columns)
+
+    def _rows(self, table: Table, live: dict[str, str]) -> DataFrame:
+        """The same, and the rows of all other partitions from the seed."""
+        rows = self._written(table, live)
+        if not self._seeded(table):
+            return rows
+        inherited = self.seed.read(table).where(~_in_partitions(table, live))
+        return rows.unionByName(untracked(inherited, table))
 
 
 def _value(folder_name: str) -> str:

@@ -1,6 +1,7 @@
 """A small, made-up market in which nearly every row is odd in some way.
 
-Few distinct values are drawn, so ties, repeated keys, nulls and boundary cases are the rule.
+Few distinct values are drawn, so ties, repeated keys, nulls and boundary cases are the rule. Every
+table is dealt into several files, so that no group of rows is read by one task alone.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ def write_messy_market(folder: Path, seed: int) -> str:
 
     return write_tables(
         folder,
+        parts=3,
         feed_responses=redelivered([_response(draw, when()) for _ in range(420)]),
         interest_frames=redelivered([row for _ in range(90) for row in _frame(draw, when())]),
         listing_results=redelivered([_listing(draw) for _ in range(500)]),

@@ -71,12 +71,14 @@ def frame(spark: SparkSession, columns: Table | Mapping[str, str], rows: Rows) -
     return spark.createDataFrame(arrow(getattr(columns, "columns", columns), rows))
 
 
-def write_tables(folder: Path, **rows: Rows) -> str:
-    """Write all input tables to a folder; those not named are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_tables(folder: Path, parts: int = 1, **rows: Rows) -> str:
+    """Write all input tables to a folder, each dealt into ``parts`` files. Others are empty."""
     for table in INPUT_TABLES:
-        content = arrow(table.columns, rows.pop(table.name, ()))
-        pq.write_table(content, folder / f"{table.name}.parquet")
+        content = list(rows.pop(table.name, ()))
+        path = folder / f"{table.name}.parquet"
+        path.mkdir(parents=True)
+        for part in range(parts):
+            pq.write_table(arrow(table.columns, content[part::parts]), path / f"{part}.parquet")
     assert not rows, f"unknown tables: {list(rows)}"
     return str(folder)
 

@@ -157,10 +157,11 @@ def test_phrases_match_consecutive_words_once(spark, word_lists):
     )
 
 
-def test_word_sets_match_in_any_order(spark, word_lists):
+@pytest.mark.parametrize("crowd", [0, 3, 1000])
+def test_word_sets_match_in_any_order(spark, word_lists, crowd):
     texts, wanted = word_lists
     queries = as_texts(spark, wanted).selectExpr("words AS query")
-    matches = match_word_sets(as_texts(spark, texts), queries)
+    matches = match_word_sets(as_texts(spark, texts), queries, crowd)
     assert tuples(matches.select("id", "query")) == sorted(
         (i, list(query))
         for i, words in enumerate(texts)

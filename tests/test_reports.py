@@ -155,6 +155,18 @@ def test_advice_ranks_by_margin_on_offer_and_warns_of_slow_and_falling_cards(spa
     assert "wider price range" in tip.advice
 
 
+def test_a_constant_price_has_no_correlation_however_its_rows_are_split(spark, tmp_path):
+    points = [(card, n) for card in range(200) for n in range(23)]
+    folder = write_tables(
+        tmp_path,
+        parts=5,
+        market_trends=[(str(card), day(n), day(30), str(card), "", n % 11) for card, n in points],
+        graded_price_snapshots=[(str(card), day(n), "psa10", 1 + card * 1.37) for card, n in points],
+    )
+    correlations = demand.interest_price_correlation(spark, folder).select("correlation")
+    assert tuples(correlations) == [(None,)] * 400
+
+
 def scores_by_hand(points):
     """Every mover score of one series, given as (age in days, price, sales), oldest first."""
     *earlier, (_, price, sales) = points
