@@ -36,7 +36,7 @@ _NO_TIP = "Nothing in this budget is worth buying today. Try a wider price range
 
 
 def digest(candidates: DataFrame) -> DataFrame:
-    """One row: the number of ``candidates`` and a ``digest`` with one line for each, in rank order."""
+    """One row: the number of ``candidates`` and a ``digest`` with a line for each, by rank."""
     line = _fill(DIGEST_LINE, _card(), "grade_label", F.bround("median_usd"), "sales_count")
     lines = F.sort_array(F.collect_list(F.struct("rank", line.alias("line"))))
     return candidates.agg(

@@ -23,7 +23,8 @@ def graded_checks(cards: DataFrame, prices: DataFrame, today: date) -> DataFrame
         graded_stale=("cards", "if(fresh, 0, cards)"),
     )
     lookalikes = cards.groupBy(*LOOKALIKE).agg(F.count("*").alias("cards"))
-    return joint.unionByName(_checks(lookalikes, graded_ambiguous=("cards", "if(cards > 1, cards, 0)")))
+    ambiguous = _checks(lookalikes, graded_ambiguous=("cards", "if(cards > 1, cards, 0)"))
+    return joint.unionByName(ambiguous)
 
 
 def catalog_checks(cards: DataFrame, prices: DataFrame, today: date) -> DataFrame:

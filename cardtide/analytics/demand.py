@@ -74,7 +74,7 @@ def mean_interest(capture: DataFrame) -> DataFrame:
 
 def interest_beside_sales(means: DataFrame, name_sales: DataFrame) -> DataFrame:
     """The names that people search for, most searched first, with their sales if they have any."""
-    searched = means.withColumn("interest", F.expr("int(bround(mean_interest))")).where("interest > 0")
+    searched = means.selectExpr("*", "int(bround(mean_interest)) AS interest").where("interest > 0")
     sold = name_sales.withColumnRenamed("card_name", "sold_name")
     return (
         searched.join(sold, F.expr("card_name <=> sold_name"), "left")

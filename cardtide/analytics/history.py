@@ -37,7 +37,7 @@ def coverage(prices: DataFrame) -> DataFrame:
 
 
 def directory(prices: DataFrame, cards: DataFrame) -> DataFrame:
-    """The cards with a history, by name. Cards may share a label; it opens the least of their ids."""
+    """The cards with a history, by name. A label that several share opens their least id."""
     listed = materialize(coverage(prices).join(_labelled(cards), "tcgplayer_id"), "directory")
     return (
         with_group_totals(listed, ["label"], F.min("tcgplayer_id").alias("label_id"))
@@ -111,7 +111,9 @@ def last_known(prices: DataFrame, today: date) -> DataFrame:
 def carried_forward(prices: DataFrame, today: date, days: int) -> DataFrame:
     """Daily series up to ``today``: each price holds until the next, but for at most ``days``."""
     next_capture = F.lead("captured_on").over(in_time(*GRADE_SERIES))
-    holds_until = F.least(F.date_add("captured_on", days), F.date_sub(next_capture, 1), F.lit(today))
+    holds_until = F.least(
+        F.date_add("captured_on", days), F.date_sub(next_capture, 1), F.lit(today)
+    )
     return (
         priced(prices)
         .withColumn("holds_for", F.date_diff(holds_until, "captured_on"))
@@ -123,7 +125,7 @@ def carried_forward(prices: DataFrame, today: date, days: int) -> DataFrame:
 
 
 def calendar(captures: DataFrame) -> DataFrame:
-    """Per ``source`` and capture day: its rows, its distinct ``card`` ids, and the gap before it."""
+    """Per ``source`` and capture day: its rows, distinct ``card`` ids and the gap before it."""
     previous_day = F.lag("captured_on").over(in_time("source"))
     return (
         captures.groupBy("source", "captured_on")

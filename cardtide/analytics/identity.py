@@ -61,7 +61,7 @@ def link_to_catalog(
 ) -> DataFrame:
     """Link each graded card to the catalog by set and number, and compare the day's prices.
 
-    The catalog is reduced to one row per set and number first, so namesakes are counted, not paired.
+    The catalog first shrinks to one row per set and number, so namesakes are counted, not paired.
     """
     raw = variant_prices.groupBy("card_id").agg(F.max("market_usd").alias("raw_usd"))
     printings = (
@@ -86,7 +86,7 @@ def link_to_catalog(
 
 
 def _with_printing(cards: DataFrame) -> DataFrame:
-    """Add set and number in a form that both tables share: ``012/186`` and ``12`` are one number."""
+    """Add set and number in a form that both tables share: ``012/186`` and ``12`` are the same."""
     return cards.selectExpr(
         "*",
         "lower(trim(set_name)) AS set_key",

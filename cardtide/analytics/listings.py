@@ -53,7 +53,9 @@ def term_stats(results: DataFrame) -> DataFrame:
         "price_mxn",
         F.count("*").alias("listings"),
         F.sum("sold_quantity").alias("sold_total"),
-    ).selectExpr("search_term", "captured_on", "listings", "median AS median_price_mxn", "sold_total")
+    ).selectExpr(
+        "search_term", "captured_on", "listings", "median AS median_price_mxn", "sold_total"
+    )
 
 
 def keywords(active_terms: DataFrame, active_sets: DataFrame) -> DataFrame:
@@ -108,7 +110,11 @@ def match_quotes(offers: DataFrame, prices: DataFrame, cards: DataFrame) -> Data
     )
     numbered = match_phrases(graded.select("listing_id", "grade", "words"), numbers)
     claims = numbered.join(graded, ["listing_id", "grade"]).select(
-        "listing_id", "price_mxn", "phrase", "grade", F.explode(F.array_distinct("words")).alias("word")
+        "listing_id",
+        "price_mxn",
+        "phrase",
+        "grade",
+        F.explode(F.array_distinct("words")).alias("word"),
     )
     return join_skewed(claims, quotes, ["phrase", "word", "grade"]).drop("phrase", "word")
 

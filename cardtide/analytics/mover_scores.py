@@ -31,7 +31,7 @@ SCORES = {
 def series_metrics(prices: DataFrame, today: date) -> DataFrame:
     """For every series priced today: how it moved over the week, the month and its whole history.
 
-    ``trend_pct`` is the fitted daily growth over the month. It and ``volatility`` need a few points.
+    ``trend_pct`` is the month's fitted daily growth. It and ``volatility`` need a few points.
     """
     month = signals.positive(prices).where(F.col("captured_on") >= today - timedelta(MONTH_DAYS))
     in_week = f"FILTER (WHERE day >= -{WEEK_DAYS})"

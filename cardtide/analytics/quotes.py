@@ -60,7 +60,7 @@ def facets(quotes: DataFrame) -> DataFrame:
     Scope ``company`` has each company's scores and scope ``all`` the scores of all companies.
     Scores descend as text, so 9 comes before 10. The windows see one row per kind of grade.
     """
-    scopes = "inline(array(struct('company' AS scope, company), struct('all' AS scope, '*' AS company)))"
+    scopes = "stack(2, 'company', company, 'all', '*') AS (scope, company)"
     in_scope = Window.partitionBy("scope")
     in_company = Window.partitionBy("scope", "company")
     per_company = F.col("scope") == "company"

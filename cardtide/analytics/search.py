@@ -26,7 +26,10 @@ def find_cards(texts: DataFrame, cards: DataFrame, count: int) -> DataFrame:
         .withColumn("query", F.sort_array(F.array_distinct(words("search_text"))))
     )
     described = cards.select(
-        "tcgplayer_id", "name", "set_name", words(F.concat_ws(" ", "name", "set_name")).alias("words")
+        "tcgplayer_id",
+        "name",
+        "set_name",
+        words(F.concat_ws(" ", "name", "set_name")).alias("words"),
     )
     matches = match_word_sets(described, searches)
     place = F.row_number().over(Window.partitionBy("query").orderBy("tcgplayer_id"))

@@ -149,7 +149,8 @@ def rebounds(prices: DataFrame, days: int) -> DataFrame:
             }
         )
         .where("median_usd < baseline")
-        .groupBy("grade", F.expr("int(10 * (baseline - median_usd) div baseline) * 10 AS depth_pct"))
+        .selectExpr("*", "int(10 * (baseline - median_usd) div baseline) * 10 AS depth_pct")
+        .groupBy("grade", "depth_pct")
         .agg(
             F.count("*").alias("drops"),
             F.count("outcome").alias("followed"),

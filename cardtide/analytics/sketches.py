@@ -18,7 +18,7 @@ DISTINCT_SKETCH_BITS = 14
 
 
 def monthly_quantiles(prices: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per grade and month: the exact number of ``quotes`` and estimated percentiles of their price."""
+    """Per grade and month: the exact number of ``quotes`` and estimated price percentiles."""
     estimates = F.percentile_approx("median_usd", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
         priced(prices)

@@ -26,10 +26,10 @@ from cardtide.loads.quarantine import sort_responses
 from cardtide.loads.refresh import Refresh
 from cardtide.loads.reports import JobReport
 from cardtide.session import build_session
-from cardtide.sources import Folder, Store, open_tables
+from cardtide.sources import Folder, Period, Store, Tables, open_tables
 from cardtide.sources.folder import FILE_FORMATS, write_files
 from cardtide.streaming import alerts, ingest, monitors
-from cardtide.tables import FEED_RESPONSES, GRADE_PRICES, INTEREST_FRAMES
+from cardtide.tables import FEED_RESPONSES, GRADE_PRICES, INTEREST_FRAMES, STORED_TABLES
 
 LOADS = {
     "catalog": load_catalog,
@@ -77,7 +77,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> list[JobReport]:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    landing, store = _places(spark, args)
+    landing, store = Folder(spark, args.landing), Store.open(spark, args.store, args.seed)
     table, run = {**INGEST_STREAMS, **WATCHING_STREAMS}[args.stream]
     rows = landing.read_stream(table, args.files_per_batch)
     if args.stream in INGEST_STREAMS:
@@ -100,42 +100,56 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show(args.show, truncate=False)
 
 
-def _places(spark: SparkSession, args: argparse.Namespace) -> tuple[Folder, Store]:
-    return Folder(spark, args.landing), Store.open(spark, args.store, args.seed)
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(spark, args.store)
+    for table in STORED_TABLES.values():
+        for folder in store.superseded(table):
+            print(folder)
+
+
+def _places(spark: SparkSession, args: argparse.Namespace) -> tuple[Tables, Store]:
+    landing = Folder(spark, args.landing)
+    store = Store.open(spark, args.store, args.seed)
+    return Period(landing, first=args.since) if args.since else landing, store
 
 
 def _parser() -> argparse.ArgumentParser:
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--landing", required=True, help="folder of landed data and watchlists")
+    writing = argparse.ArgumentParser(add_help=False, parents=[reading])
+    writing.add_argument("--store", required=True, help="store to write; started if it is new")
+    writing.add_argument("--seed", help="folder of existing tables for a new store to rest on")
+    loading = argparse.ArgumentParser(add_help=False, parents=[writing])
+    loading.add_argument("--since", type=date.fromisoformat, help="skip what was fetched earlier")
+
     parser = argparse.ArgumentParser(prog="cardtide", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, what spark-submit says")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, help_text: str, writes: bool = True):
-        sub = commands.add_parser(name, help=help_text, description=help_text)
+    def command(name: str, run: Callable, text: str, *shared: argparse.ArgumentParser):
+        sub = commands.add_parser(name, help=text, description=text, parents=shared)
         sub.set_defaults(run=run)
-        if writes:
-            sub.add_argument("--landing", required=True, help="folder of landed data and watchlists")
-            sub.add_argument("--store", required=True, help="store to write; started if it is new")
-            sub.add_argument("--seed", help="folder of existing tables for a new store to rest on")
         return sub
 
-    command("load", _load, "run one load").add_argument("job", choices=LOADS)
+    command("load", _load, "run one load", loading).add_argument("job", choices=LOADS)
 
-    refresh = command("refresh", _refresh, "run all card and interest loads")
+    refresh = command("refresh", _refresh, "run all card and interest loads", loading)
     refresh.add_argument("--name", help="name to resume by; by default it follows from the input")
 
-    stream = command("stream", _stream, "process the files that landed since the last start")
+    stream = command("stream", _stream, "process the files that landed since last time", writing)
     stream.add_argument("stream", choices=[*INGEST_STREAMS, *WATCHING_STREAMS])
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="by default, all in one batch")
 
-    validate = command("validate", _validate, "set unusable responses aside", writes=False)
-    validate.add_argument("--landing", required=True, help="folder of landed data")
+    validate = command("validate", _validate, "set unusable responses aside", reading)
     validate.add_argument("--output", required=True, help="new folder for the sorted responses")
 
-    queries = command("query", _query, "run a query", writes=False).add_subparsers(
-        required=True, metavar="name"
-    )
-    for name, query in plans.by_name().items():
-        _add_query(queries.add_parser(name, **_described(query)), query)
+    unused = command("unused", _unused, "list the folders that a store no longer reads")
+    unused.add_argument("--store", required=True, help="store to look at; nothing is removed")
+
+    query = command("query", _query, "run a query")
+    queries = query.add_subparsers(required=True, metavar="name")
+    for name, function in plans.by_name().items():
+        _add_query(queries.add_parser(name, **_described(function)), function)
     return parser
 
 
@@ -156,7 +170,8 @@ def _add_query(parser: argparse.ArgumentParser, query: Callable) -> None:
     hints = typing.get_type_hints(query)
     for name, default in _options(query).items():
         flag = "--" + name.replace("_", "-")
-        parser.add_argument(flag, default=default, help=f"default: {default}", **_reading(hints[name]))
+        reading = _reading(hints[name])
+        parser.add_argument(flag, default=default, help=f"default: {default}", **reading)
 
 
 def _options(query: Callable) -> dict[str, object]:

@@ -20,7 +20,8 @@ def unfinished_requests(entries: DataFrame) -> DataFrame:
     attempts = entries.groupBy(*FETCH).agg(
         F.max("fetched_at").alias("last_tried"), F.expr(f"bool_and({FAILED}) AS all_failed")
     )
-    latest = first_per_key(attempts, ["feed", "request_key"], F.desc("last_tried"), F.desc("run_id"))
+    newest_first = (F.desc("last_tried"), F.desc("run_id"))
+    latest = first_per_key(attempts, ["feed", "request_key"], *newest_first)
     return (
         latest.join(fetch_ends(of_feeds(entries, *PAGED_FEEDS)), list(FETCH), "left")
         .selectExpr(

@@ -155,7 +155,7 @@ def price_writes(writes: DataFrame) -> DataFrame:
 
 
 def watch_outcomes(runs: DataFrame, cards: DataFrame, active_cards: DataFrame) -> DataFrame:
-    """For every run and active watch entry: ``saved``, ``no_id`` or ``no_result``, and the id found.
+    """Per run and active watch entry: ``saved``, ``no_id`` or ``no_result``, and the id found.
 
     Every entry is answered for every run, also if it was never requested. The two meet in blocks
     of entries, so neither has to fit in one task or be broadcast.

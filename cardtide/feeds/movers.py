@@ -30,7 +30,7 @@ _MENTION_ORDER = ("priority", "fetched_at", "ingest_seq", "entry_no")
 
 
 def mentions(entries: DataFrame) -> DataFrame:
-    """The entries with an id in lists of a known ``category``, with that category's ``priority``."""
+    """The entries with an id in lists of a known ``category``, with its ``priority``."""
     return (
         of_feeds(entries, MOVER_LIST)
         .where(f"request_key IN {CATEGORIES} AND tcgplayer_id IS NOT NULL")

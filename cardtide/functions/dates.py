@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,12 +12,19 @@ from cardtide.functions import ColumnOrName
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
+_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
 
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC calendar date of a timestamp: the capture day of a landed row."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def start_of(day: date) -> datetime:
+    """A UTC day's first instant. A filter on it reaches the scan; one on derived dates does not."""
+    return datetime.combine(day, time.min, UTC)
+
+
 def utc_hour(instant: ColumnOrName) -> Column:
     """The start of the UTC clock hour that holds a timestamp."""
     hours = F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
@@ -24,5 +33,5 @@ def utc_hour(instant: ColumnOrName) -> Column:
 
 def release_date(text: ColumnOrName) -> Column:
     """The date written as ``YYYY/MM/DD`` or ``YYYY-MM-DD``; null for anything else."""
-    iso = F.regexp_substr(F.translate(text, "/", "-"), F.lit(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
+    iso = F.regexp_substr(F.translate(text, "/", "-"), F.lit(_ISO_DATE))
     return iso.try_cast("date")

@@ -17,7 +17,7 @@ _COMPANY_AND_SCORE = r"\A([a-z]+)([0-9]+)"
 
 
 def normalized_grade_sql(key: str) -> str:
-    """SQL that unifies the spellings of a grade key: ``PSA_9`` is ``psa9``, ``cgc9.5`` ``cgc95``."""
+    """SQL that unifies spellings of a grade key: ``PSA_9`` is ``psa9``, ``cgc9.5`` is ``cgc95``."""
     return f"translate(lower({key}), '._', '')"
 
 

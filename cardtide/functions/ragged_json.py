@@ -31,6 +31,7 @@ _ZEROS = ("0", "0.0", "-0.0")
 _MISTAKABLE_TEXT = r'"(?<!\\")(?=[\[{~]|(?:true|false|0|-?0\.0)")'
 
 _DECIMAL = r"(?U)\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
+_WHOLE_CENTS = r"\A[0-9]{1,10}\.[0-9]{1,2}\z"
 _INTEGER = r"(?U)\A\s*([+-]?[0-9]+)\s*\z"
 
 
@@ -126,8 +127,10 @@ def price(value: str) -> str:
 
     The double's exact binary value decides, with halves to even, so 2.675 gives 2.67.
     ``format_number`` works that way; ``round`` and ``bround`` go by the shortest decimal text.
+    Most prices come in whole cents and need none of that.
     """
-    return f"try_cast(format_number({number(value)}, '0.00') AS {MONEY})"
+    rounded = f"format_number({number(value)}, '0.00')"
+    return f"try_cast(if({value} RLIKE r'{_WHOLE_CENTS}', {value}, {rounded}) AS {MONEY})"
 
 
 def integer(value: str) -> str:

@@ -90,7 +90,9 @@ def load_rates(landing: Tables, store: Store) -> list[JobReport]:
     return [JobReport("rates", True, {"saved": saved})]
 
 
-def _graded_job(job: str, entries: DataFrame, landing: Tables) -> tuple[DataFrame, accounts.Account]:
+def _graded_job(
+    job: str, entries: DataFrame, landing: Tables
+) -> tuple[DataFrame, accounts.Account]:
     """A job's writes and its account."""
     if job == "watch":
         active = watchlists.active_cards(landing.read(GRADED_WATCH))

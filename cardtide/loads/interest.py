@@ -34,7 +34,7 @@ def load_term_interest(landing: Tables, store: Store) -> list[JobReport]:
 
 
 def plan_term_requests(store: Store) -> DataFrame:
-    """Write the terms of the store's best sellers, in groups of five, for the fetcher to request."""
+    """Write the terms of the store's best sellers, in groups of five, for the fetcher."""
     sales = demand.sales_by_card(store.recent(GRADE_PRICES), store.read(GRADED_CARDS))
     store.replace(TERM_REQUESTS, demand.term_requests(demand.best_sellers(sales)))
     return store.read(TERM_REQUESTS)

@@ -66,7 +66,7 @@ class Refresh:
         return [report for reports in steps for report in reports]
 
     def changes(self) -> DataFrame:
-        """Per table: its rows before and after, how many stored rows changed, and a control total."""
+        """Per table: rows before and after, stored rows that changed, and a control total."""
         return reduce(DataFrame.unionByName, map(self._table_changes, CORE_TABLES))
 
     def _step(self, name: str, load: Load, after: Sequence[JobReport] = ()) -> list[JobReport]:

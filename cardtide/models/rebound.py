@@ -86,7 +86,8 @@ def _cells(prices: DataFrame, cutoff: date) -> DataFrame:
             "double(coalesce(sales_count <= 2, false)) AS thin",
         )
         .selectExpr("*", f"double(fall <= -{_REACH}) AS crash", "dip * pause AS stale_dip")
-        .groupBy(*(F.when(is_new, F.col(name)).alias(name) for name in _DROP), "rebounded", *_FEATURES)
+        .withColumns({name: F.when(is_new, F.col(name)) for name in _DROP})
+        .groupBy(*_DROP, "rebounded", *_FEATURES)
         .agg(F.count("*").alias("drops"))
     )
 

@@ -60,7 +60,8 @@ def _card_facts(prices: DataFrame, cards: DataFrame) -> DataFrame:
     priced = positive(prices)
 
     def of_grade(grade: str, name: str) -> DataFrame:
-        return priced.where(F.col("grade") == grade).selectExpr("tcgplayer_id", f"median_usd AS {name}")
+        rows = priced.where(F.col("grade") == grade)
+        return rows.selectExpr("tcgplayer_id", f"median_usd AS {name}")
 
     nines = of_grade("psa9", "psa9_usd")
     gaps = (
@@ -114,7 +115,8 @@ def _fit(labelled: DataFrame, features: list[str], fold: int, spread: Row) -> st
         return f"{spread.mean or 0.0!r}D"
     reach = _LABEL_DEVIATIONS * spread.deviation
     low, high = spread.mean - reach, spread.mean + reach
-    examples = labelled.where(f"fold != {fold}").withColumn("label", F.expr(clip("label", low, high)))
+    tamed = F.expr(clip("label", low, high))
+    examples = labelled.where(f"fold != {fold}").withColumn("label", tamed)
     ridge = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / spread.size)
     return clip(fit_formula(ridge, examples, features), low, high)
 

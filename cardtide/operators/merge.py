@@ -33,7 +33,8 @@ def fetch_order(entry: str = "0") -> Column:
 
 def tracked_columns(table: Table) -> dict[str, str]:
     """A table's columns and types, followed by those that remember its rows' write order."""
-    return {**table.columns, **{name: _ORDER_PARTS[part] for name, part in _tracking(table).items()}}
+    tracking = {name: _ORDER_PARTS[part] for name, part in _tracking(table).items()}
+    return {**table.columns, **tracking}
 
 
 def untracked(rows: DataFrame, table: Table) -> DataFrame:
@@ -56,7 +57,9 @@ def merge(stored: DataFrame, writes: DataFrame, table: Table) -> DataFrame:
     # One flat struct, order first, is found three times as fast as with max_by on nested ones.
     picks = {"last": F.max(F.struct(*_LAST_WRITE, "incoming", *table.keep_last))}
     if table.keep_first:
-        picks["first"] = F.min(F.struct(*_FIRST_WRITE, F.expr("NOT incoming"), *table.keep_first))
+        precedence = ["incoming"] if table.first_is_final else []
+        precedence += [*_FIRST_WRITE, F.expr("NOT incoming")]
+        picks["first"] = F.min(F.struct(*precedence, *table.keep_first))
     return (
         rows.groupBy(*table.key)
         .agg(*(pick.alias(name) for name, pick in picks.items()))

@@ -69,7 +69,9 @@ def compare_captures(
         .agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
     )
     earlier_days = in_time(group).rangeBetween(Window.unboundedPreceding, -1)
-    adjacent = (f"max({name}) FILTER (WHERE paired_on = previous_on) AS {name}" for name in measures)
+    adjacent = (
+        f"max({name}) FILTER (WHERE paired_on = previous_on) AS {name}" for name in measures
+    )
     return (
         pairs.withColumn("previous_on", F.max("captured_on").over(earlier_days))
         .groupBy(group, "captured_on", "previous_on")

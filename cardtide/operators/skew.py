@@ -83,7 +83,7 @@ def aggregate_with_median(
         .where(F.col("samples") > small_group)
         .selectExpr("group", "bracket[0] AS low", "bracket[1] AS high")
     )
-    narrowed = F.expr("CASE WHEN sample < low THEN low WHEN sample > high THEN high ELSE sample END")
+    narrowed = F.expr("if(sample < low, low, if(sample > high, high, sample))")
     return (
         join_skewed(rows, brackets, ["group"], "left")
         .groupBy(*keys)

@@ -17,6 +17,7 @@ from cardtide.tables import (
     FEED_RESPONSES,
     GRADE_PRICES,
     GRADED_CARDS,
+    STORED_TABLES,
     VARIANT_PRICES,
 )
 
@@ -36,7 +37,7 @@ def card_search(
 def search_result_cards(
     spark: SparkSession, location: Location, language: str | None = None
 ) -> DataFrame:
-    """Every card found by a search, with picture, caption and ungraded price in three currencies."""
+    """Every card found by a search: picture, caption and ungraded price in three currencies."""
     tables = open_tables(spark, location)
     return search.result_cards(_search_entries(tables, language), current_rates(tables))
 
@@ -93,6 +94,19 @@ def store_audit(spark: SparkSession, location: Location) -> DataFrame:
     )
 
 
+def table_scan(
+    spark: SparkSession,
+    location: Location,
+    table: str = GRADE_PRICES.name,
+    columns: Sequence[str] = ("*",),
+    where: str = "true",
+) -> DataFrame:
+    """Any stored table, such as one that a stream keeps, with chosen columns and a SQL filter."""
+    if table not in STORED_TABLES:
+        raise ValueError(f"no stored table {table}; there are {', '.join(STORED_TABLES)}")
+    return open_tables(spark, location).read(STORED_TABLES[table]).where(where).select(*columns)
+
+
 def _search_entries(tables: Tables, language: str | None) -> DataFrame:
     responses = tables.read(FEED_RESPONSES)
     if language is not None:

@@ -64,7 +64,8 @@ QUALIFY 200 * searches >= sum(searches) OVER ()
 
 CARD_IDENTITY_GROUPS = f"""
 WITH RECURSIVE links AS MATERIALIZED (
-    SELECT DISTINCT {json_present("card", "tcgPlayerId")} AS one, {json_present("card", "id")} AS other
+    SELECT DISTINCT {json_present("card", "tcgPlayerId")} AS one,
+        {json_present("card", "id")} AS other
     FROM ({LOOKUP_CARDS}) WHERE one IS NOT NULL AND other IS NOT NULL
 ), edges AS (SELECT one, other FROM links UNION SELECT other, one FROM links),
 reach (card_key, reached) AS (
@@ -122,7 +123,8 @@ _CHECKS = {
         "graded_ambiguous": "count(*) OVER (PARTITION BY name, set_name, image_url) > 1",
     },
     "catalog_cards": {
-        "catalog_stale": f"card_id NOT IN (SELECT card_id FROM {recent('catalog_price_snapshots')})",
+        "catalog_stale": f"""card_id NOT IN
+            (SELECT card_id FROM {recent("catalog_price_snapshots")})""",
     },
 }
 
@@ -133,3 +135,5 @@ STORE_AUDIT = "\nUNION ALL\n".join(
     for table, checks in _CHECKS.items()
     for name, condition in checks.items()
 )
+
+TABLE_SCAN = "SELECT * FROM graded_price_snapshots"

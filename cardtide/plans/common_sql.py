@@ -44,13 +44,15 @@ def price_text(usd: str) -> str:
 
 
 def json_text(value: str, path: str) -> str:
-    return f"""(CASE WHEN json_type({value}, '$.{path}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+    return f"""(CASE WHEN json_type({value}, '$.{path}')
+        IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
         THEN json_extract_string({value}, '$.{path}') END)"""
 
 
 def json_present(value: str, path: str) -> str:
     """Text that is not empty, or a number that is not zero."""
-    return f"""(CASE WHEN json_extract({value}, '$.{path}')::VARCHAR NOT IN ('""', '0', '0.0', '-0.0')
+    return f"""(CASE WHEN json_extract({value}, '$.{path}')::VARCHAR
+        NOT IN ('""', '0', '0.0', '-0.0')
         THEN {json_text(value, path)} END)"""
 
 

@@ -41,13 +41,15 @@ def _sales_by_card(cards: str, prices: str) -> str:
 
 
 def _top_sellers(cards: str, prices: str) -> str:
-    return f"""SELECT row_number() OVER (ORDER BY sales DESC NULLS LAST, tcgplayer_id)::INT AS rank, *
+    return f"""
+    SELECT row_number() OVER (ORDER BY sales DESC NULLS LAST, tcgplayer_id)::INT AS rank, *
     FROM ({_sales_by_card(cards, prices)}) QUALIFY rank <= 40"""
 
 
 def term_request_plan(cards: str, prices: str) -> str:
     return f"""
-    SELECT search_term, arg_min(tcgplayer_id, rank) AS tcgplayer_id, arg_min(name, rank) AS card_name,
+    SELECT search_term, arg_min(tcgplayer_id, rank) AS tcgplayer_id,
+        arg_min(name, rank) AS card_name,
         min(rank) AS card_rank, row_number() OVER (ORDER BY min(rank))::INT AS term_no,
         ((row_number() OVER (ORDER BY min(rank)) - 1) // 5)::INT AS batch
     FROM {_with_search_term(f"({_top_sellers(cards, prices)})")}
@@ -82,7 +84,8 @@ WHERE mean_interest > 0.5
 INTEREST_COMPARISON = f"""
 SELECT trend_date, card_name, avg(interest_mx) AS interest FROM {_CAPTURE}
 WHERE card_name IS NOT NULL AND interest_mx IS NOT NULL AND search_term IN (
-    SELECT search_term FROM ({MEAN_INTEREST}) WHERE card_name IS NOT NULL ORDER BY card_name LIMIT 4)
+    SELECT search_term FROM ({MEAN_INTEREST}) WHERE card_name IS NOT NULL
+    ORDER BY card_name LIMIT 4)
 GROUP BY ALL
 """
 

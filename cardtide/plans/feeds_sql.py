@@ -33,7 +33,8 @@ SELECT ingest_seq, feed, request_key, {utc_date()} AS captured_on, copies,
         WHEN doc IS NULL THEN 'malformed'
         WHEN json_type(payload) IN ('ARRAY', 'OBJECT') AND length(payload) > 2 THEN 'ok'
         ELSE 'empty' END AS outcome
-FROM (SELECT *, json_extract(doc, if(feed = 'fx', '$.rates', '$.data')) AS payload FROM ({RESPONSES}))
+FROM (SELECT *, json_extract(doc, if(feed = 'fx', '$.rates', '$.data')) AS payload
+    FROM ({RESPONSES}))
 JOIN (SELECT ingest_seq, count(*) AS copies FROM feed_responses GROUP BY ALL) USING (ingest_seq)
 """
 
@@ -83,13 +84,15 @@ def _members(cards: str, path: str, key: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY ingest_seq, entry_no, {key} ORDER BY place DESC) = 1)"""
 
 
+_YEAR = "[1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9]"
+
 FLATTEN_CATALOG = f"""
 SELECT ingest_seq, entry_no, request_key, fetched_at, {_text("id")} AS card_id,
     {_text("name")} AS name, {_text("set.name")} AS set_name, {_text("set.id")} AS set_id,
     {_text("number")} AS number, {_text("rarity")} AS rarity,
     {_text("images.small")} AS image_small, {_text("tcgplayer.url")} AS tcgplayer_url,
     try_cast(regexp_extract(replace({_text("set.releaseDate")}, '/', '-'),
-        '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AS DATE) AS release_date
+        '^({_YEAR})-[0-9]{{2}}-[0-9]{{2}}$') AS DATE) AS release_date
 FROM {_entries(f"({PAGES}) WHERE feed = 'catalog' AND is_accepted")}
 WHERE {_present("id")} IS NOT NULL
 """
@@ -98,7 +101,8 @@ _CATALOG_ENTRIES = _entries(f"({RESPONSES}) WHERE feed = 'catalog' AND status =
 
 CLEAN_PRICES = f"""
 SELECT ingest_seq, entry_no, member AS variant, {_text("id")} AS card_id,
-    {cents(json_text("price", "market"))} AS market_usd, {cents(json_text("price", "low"))} AS low_usd,
+    {cents(json_text("price", "market"))} AS market_usd,
+    {cents(json_text("price", "low"))} AS low_usd,
     {cents(json_text("price", "mid"))} AS mid_usd, {cents(json_text("price", "high"))} AS high_usd
 FROM {_members(_CATALOG_ENTRIES, "tcgplayer.prices", "raw_key")}
 """
@@ -171,7 +175,8 @@ def watched(watchlist: str) -> str:
 
 WATCH_LOOKUP_OUTCOMES = f"""
 WITH expected AS (
-    SELECT unnest((SELECT list(DISTINCT run_id) FROM feed_responses WHERE feed = 'watch')) AS run_id,
+    SELECT
+        unnest((SELECT list(DISTINCT run_id) FROM feed_responses WHERE feed = 'watch')) AS run_id,
         watch_id, request_key
     FROM ({ACTIVE_WATCHLISTS}) WHERE watchlist = 'cards'
 )
@@ -198,7 +203,8 @@ GRADED_WRITES = f"""
 WITH lookups AS MATERIALIZED ({LOOKUP_CARDS}), writes AS (
     SELECT {_WRITE}, tcgplayer_id, name,
         coalesce({_present("setName")}, {_text("set.name")}) AS set_name,
-        coalesce({_present("cardNumber")}, {_text("number")}) AS number, {_text("rarity")} AS rarity,
+        coalesce({_present("cardNumber")}, {_text("number")}) AS number,
+        {_text("rarity")} AS rarity,
         coalesce({_IMAGE}, {_text("images.small")}) AS image_url, {_text("prices.market")} AS market
     FROM lookups WHERE feed = 'watch' AND request_key IN {watched("cards")}
     UNION ALL
@@ -216,7 +222,8 @@ WITH lookups AS MATERIALIZED ({LOOKUP_CARDS}), writes AS (
     UNION ALL
     SELECT {_WRITE}, {_AS_SENT}, {_present("prices.market")} FROM lookups WHERE feed = 'search'
 )
-SELECT * EXCLUDE (market), {cents("market")} AS market_usd FROM writes WHERE tcgplayer_id IS NOT NULL
+SELECT * EXCLUDE (market), {cents("market")} AS market_usd
+FROM writes WHERE tcgplayer_id IS NOT NULL
 """
 
 GRADED_FEED_UNION = f"""
@@ -277,7 +284,8 @@ WITH requested AS (
     WHERE term != '' OR job != 'market'
 ), chosen AS (
     SELECT *, [c FOR c IN cells IF c.name = term] AS own, len(own) = 0 AS borrowed,
-        if(borrowed, [c FOR c IN cells IF c.name NOT IN ('isPartial', 'date')], own)[1].value AS value
+        if(borrowed, [c FOR c IN cells IF c.name NOT IN ('isPartial', 'date')], own)[1].value
+            AS value
     FROM requested
 )
 SELECT ingest_seq, term, trend_date, run_id, job, fetched_at,
@@ -348,7 +356,8 @@ WITH requests AS (
     SELECT job, run_id, refusals, if(job = 'terms',
         (SELECT count(*) FROM {watched("terms")} JOIN requests r USING (request_key)
             WHERE r.job = 'terms' AND r.run_id = runs.run_id AND NOT refused),
-        (SELECT count(DISTINCT term) FROM points p WHERE p.job = 'market' AND p.run_id = runs.run_id)
+        (SELECT count(DISTINCT term) FROM points p
+            WHERE p.job = 'market' AND p.run_id = runs.run_id)
     ) AS saved
     FROM runs WHERE job IN ('terms', 'market')
 )

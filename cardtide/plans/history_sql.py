@@ -18,7 +18,8 @@ WITH cards AS (
 SELECT tcgplayer_id, captured_on, grade, median_usd, label, priced_days,
     count(DISTINCT captured_on) OVER (PARTITION BY tcgplayer_id) > 1 AS chartable
 FROM {_PRICED} JOIN cards USING (tcgplayer_id)
-WHERE list_contains(if(list_has_any(grades, ['psa10', 'psa9']), ['psa10', 'psa9'], grades[:3]), grade)
+WHERE list_contains(
+    if(list_has_any(grades, ['psa10', 'psa9']), ['psa10', 'psa9'], grades[:3]), grade)
 """
 
 DEFAULT_GRADES = f"""
@@ -48,7 +49,8 @@ FROM (
 
 CAPTURE_CALENDAR = """
 SELECT source, captured_on, count(*) AS price_rows, count(DISTINCT card_id) AS cards,
-    (captured_on - lag(captured_on) OVER (PARTITION BY source ORDER BY captured_on))::INT AS gap_days
+    (captured_on - lag(captured_on) OVER (PARTITION BY source ORDER BY captured_on))::INT
+        AS gap_days
 FROM (SELECT 'catalog' AS source, captured_on, card_id FROM catalog_price_snapshots
     UNION ALL SELECT 'graded', captured_on, tcgplayer_id FROM graded_price_snapshots)
 GROUP BY source, captured_on
@@ -80,7 +82,8 @@ earlier AS (
     GROUP BY ALL
 )
 SELECT tcgplayer_id, grade, median_usd, prior_high_usd, prior_low_usd,
-    median_usd > prior_high_usd AS new_high, median_usd < prior_low_usd AS new_low, moves, volatility
+    median_usd > prior_high_usd AS new_high, median_usd < prior_low_usd AS new_low,
+    moves, volatility
 FROM aged JOIN earlier USING (tcgplayer_id, grade) JOIN swings USING (tcgplayer_id, grade)
 WHERE age = 0
 """
@@ -95,7 +98,8 @@ WHERE median_usd >= 10 * before_usd AND median_usd >= 10 * after_usd
 """
 
 PRICE_TREND_FIT = f"""
-SELECT tcgplayer_id, grade, count(*)::INT AS points, exp(covar_pop(y, x) / var_pop(x)) AS daily_factor,
+SELECT tcgplayer_id, grade, count(*)::INT AS points,
+    exp(covar_pop(y, x) / var_pop(x)) AS daily_factor,
     exp(avg(y) + covar_pop(y, x) / var_pop(x) * (7 - avg(x))) AS forecast_usd
 FROM (SELECT *, ln(median_usd) AS y, captured_on - {_TODAY} AS x FROM {_POSITIVE})
 WHERE x >= -30 GROUP BY tcgplayer_id, grade HAVING count(*) >= 5
@@ -111,7 +115,8 @@ WITH framed AS (
     WHERE abs(near.captured_on - own.captured_on) <= 8
     GROUP BY tcgplayer_id, grade, own.captured_on, own.median_usd
 )
-SELECT grade, (((baseline - price) * 1000)::BIGINT // (baseline * 100)::BIGINT * 10)::INT AS depth_pct,
+SELECT grade,
+    (((baseline - price) * 1000)::BIGINT // (baseline * 100)::BIGINT * 10)::INT AS depth_pct,
     count(*) AS drops, count(outcome) AS followed, count(*) FILTER (outcome > price) AS rebounded,
     count(*) FILTER (outcome >= baseline) AS recovered, exp(avg(ln(outcome / price))) AS mean_ratio
 FROM framed WHERE price < baseline GROUP BY ALL

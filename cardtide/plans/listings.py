@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardtide.analytics import listings
 from cardtide.feeds import watchlists
 from cardtide.feeds.rates import current_rates
+from cardtide.functions.dates import start_of
 from cardtide.sources import Location, open_store, open_tables
 from cardtide.sources.folder import last_day
 from cardtide.tables import (
@@ -46,7 +47,7 @@ def term_daily_stats(
 def keyword_ranking(
     spark: SparkSession, location: Location, store: str | None = None, days: int = SALES_DAYS
 ) -> DataFrame:
-    """Watched terms and sets by the units sold under titles that mention them, written to a store."""
+    """Watched terms and sets by units sold under titles that name them, written to a store."""
     tables = open_tables(spark, location)
     results = listings.dated(tables.read(LISTING_RESULTS))
     today = last_day(results, "captured_on")
@@ -74,6 +75,5 @@ def listing_price_check(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def _units_sold(results: DataFrame, today: date, days: int) -> DataFrame:
-    """The period starts at an instant, not a derived date, so that the filter reaches the scan."""
-    start = datetime.combine(today - timedelta(days), time.min, UTC)
+    start = start_of(today - timedelta(days))
     return listings.units_sold(results.where(F.col("fetched_at") >= start))

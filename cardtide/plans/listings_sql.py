@@ -29,7 +29,8 @@ SELECT *, greatest(last_sold::BIGINT - first_sold, 0) AS units_sold FROM (
 """
 
 TERM_DAILY_STATS = f"""
-SELECT search_term, captured_on, count(*) AS listings, median(price_mxn::DOUBLE) AS median_price_mxn,
+SELECT search_term, captured_on, count(*) AS listings,
+    median(price_mxn::DOUBLE) AS median_price_mxn,
     sum(sold_quantity)::BIGINT AS sold_total
 FROM {_newest("search_term, captured_on, listing_id")} GROUP BY ALL
 """
@@ -55,7 +56,8 @@ WITH offers AS MATERIALIZED (
     FROM (SELECT *, {CURRENT_RATES} FROM {_newest("listing_id")}) WHERE price_mxn > 0
 ), quotes AS MATERIALIZED (
     SELECT tcgplayer_id, grade, median_usd, {words("graded_cards.name")}[1] AS word,
-        {_spaced("number")} AS spaced_number, lower(' ' || company || ' ' || score || ' ') AS spelled
+        {_spaced("number")} AS spaced_number,
+        lower(' ' || company || ' ' || score || ' ') AS spelled
     FROM ({LATEST_GRADED_QUOTES}) JOIN graded_cards USING (tcgplayer_id)
     WHERE grade IN ('psa9', 'psa10', 'cgc10') AND median_usd > 0
 )

@@ -2,7 +2,7 @@
 
 The location supplies the landed data, the watchlists and the tables to start from, and is never
 changed. ``store`` is where the results go; without it, they go to shared scratch space, which makes
-a dry run. To load for real and fail on a bad verdict, use ``python -m cardtide load`` or ``refresh``.
+a dry run. To load for real and fail on a bad verdict, use ``cardtide load`` or ``refresh``.
 """
 
 from __future__ import annotations
@@ -57,21 +57,21 @@ def watched_cards_ingest(
 
 
 def movers_ingest(spark: SparkSession, location: Location, store: str | None = None) -> DataFrame:
-    """Load the listed movers from their detail records; return the cards with their price totals."""
+    """Load the listed movers from their details; return the cards with their price totals."""
     return _ingest_graded(*_open(spark, location, store), "movers")
 
 
 def graded_sets_ingest(
     spark: SparkSession, location: Location, store: str | None = None
 ) -> DataFrame:
-    """Load whole sets of graded cards from their pages; return the cards with their price totals."""
+    """Load whole sets of graded cards; return the cards with their price totals."""
     return _ingest_graded(*_open(spark, location, store), "sets")
 
 
 def search_archive_ingest(
     spark: SparkSession, location: Location, store: str | None = None
 ) -> DataFrame:
-    """Archive every card that users found by searching; return the cards with their price totals."""
+    """Archive every card that a search found; return the cards with their price totals."""
     return _ingest_graded(*_open(spark, location, store), "search")
 
 

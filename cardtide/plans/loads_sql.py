@@ -41,7 +41,8 @@ def _graded_cards(writes: str) -> str:
 def _grade_prices(writes: str) -> str:
     key = "tcgplayer_id, captured_on, grade"
     rows = f"SELECT * FROM {grades_of(f'({writes})')}"
-    return _upsert("graded_price_snapshots", rows, f"{key}, median_usd, average_usd, sales_count", key)
+    columns = f"{key}, median_usd, average_usd, sales_count"
+    return _upsert("graded_price_snapshots", rows, columns, key)
 
 
 def _graded_ingest(feed: str) -> str:
@@ -100,7 +101,8 @@ TERM_INTEREST_INGEST = _upsert(
 MARKET_INTEREST_INGEST = _market_interest("graded_cards", "graded_price_snapshots")
 
 LISTING_INGEST = f"""
-SELECT listing_id, {utc_date()} AS captured_on, price_mxn, sold_quantity, available_quantity, visits,
+SELECT listing_id, {utc_date()} AS captured_on,
+    price_mxn, sold_quantity, available_quantity, visits,
     first_value(title) OVER (PARTITION BY listing_id {NEWEST_FIRST}) AS title,
     min(fetched_at) OVER (PARTITION BY listing_id) AS first_seen,
     max(fetched_at) OVER (PARTITION BY listing_id) AS last_seen

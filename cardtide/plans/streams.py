@@ -49,7 +49,7 @@ def stream_graded_ingest(
 def stream_catalog_ingest(
     spark: SparkSession, location: Location, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Stream catalog pages into their tables; return the prices with their cards' names and sets."""
+    """Stream catalog pages into their tables; return the prices with card and set names."""
     archive = open_tables(spark, location)
     store = open_store(archive)
     for responses in _streams(archive, FEED_RESPONSES, deliveries):

@@ -27,7 +27,8 @@ FROM ({loads_sql.TERM_INTEREST_INGEST})
 
 STREAM_MOVER_PROGRESS = f"""
 WITH details AS (
-    SELECT DISTINCT r.run_id, r.request_key AS tcgplayer_id, ingest_seq, found.fetched_at AS found_at
+    SELECT DISTINCT r.run_id, r.request_key AS tcgplayer_id, ingest_seq,
+        found.fetched_at AS found_at
     FROM feed_responses r LEFT JOIN ({LOOKUP_RESULTS}) found USING (ingest_seq)
     WHERE r.feed = 'mover_detail'
 )
@@ -41,7 +42,8 @@ GROUP BY run_id, tcgplayer_id, category
 STREAM_FEED_HEALTH = """
 SELECT feed, to_timestamp(floor(epoch_us(fetched_at) / 3600e6) * 3600) AS hour_start,
     count(*) AS responses, count(*) FILTER (status IS DISTINCT FROM 200) AS failures,
-    count(*) FILTER (status = 429) AS throttled, coalesce(sum(strlen(body)), 0)::BIGINT AS body_bytes
+    count(*) FILTER (status = 429) AS throttled,
+    coalesce(sum(strlen(body)), 0)::BIGINT AS body_bytes
 FROM (SELECT DISTINCT * FROM feed_responses) GROUP BY ALL
 """
 

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from cardtide.scratch import scratch_path
-from cardtide.sources.folder import AsOf, Folder, Tables
+from cardtide.sources.folder import Folder, Period, Tables
 from cardtide.sources.store import Store
 
-__all__ = ["Folder", "Location", "Store", "Tables", "open_store", "open_tables"]
+__all__ = ["Folder", "Location", "Period", "Store", "Tables", "open_store", "open_tables"]
 
 Location = str | Tables
 
@@ -20,7 +20,7 @@ def open_tables(spark: SparkSession, location: Location, as_of: date | None = No
     if not isinstance(location, Tables):
         path = str(location)
         location = Store.open(spark, path) if Store.exists(spark, path) else Folder(spark, path)
-    return location if as_of is None else AsOf(location, as_of)
+    return location if as_of is None else Period(location, last=as_of)
 
 
 def open_store(seed: Tables, path: str | None = None) -> Store:

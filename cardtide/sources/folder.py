@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtide import files
-from cardtide.functions.dates import utc_date
+from cardtide.functions.dates import start_of
 from cardtide.tables import Table
 
 # The options for reading each format. CSV keeps the difference between null and empty text.
@@ -36,6 +36,9 @@ _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _EPOCH = date(1970, 1, 1)
 
+# The first of these that a table has says when its rows became known.
+_TIME_COLUMNS = ("captured_on", "fetched_at", "trend_date")
+
 
 def write_files(rows: DataFrame, path: str, file_format: str, mode: str = "error") -> None:
     """Write rows in one of the :data:`FILE_FORMATS`, so that they read back unchanged."""
@@ -135,23 +138,27 @@ class Folder(Tables):
         return self._path(table, file_format), file_format
 
 
-class AsOf(Tables):
-    """Other tables without what was captured after a given day, to repeat that day's reports."""
+class Period(Tables):
+    """Other tables, without the dated rows before a ``first`` or after a ``last`` day."""
 
-    def __init__(self, tables: Tables, day: date):
+    def __init__(self, tables: Tables, first: date | None = None, last: date | None = None):
         self.spark = tables.spark
         self.tables = tables
-        self.day = day
+        self.first = first
+        self.last = last
 
     def has(self, table: Table) -> bool:
         return self.tables.has(table)
 
     def read(self, table: Table) -> DataFrame:
         rows = self.tables.read(table)
-        if "captured_on" in table.columns:
-            return rows.where(F.col("captured_on") <= self.day)
-        if "fetched_at" in table.columns:
-            return rows.where(utc_date("fetched_at") <= self.day)
-        if "trend_date" in table.columns:
-            return rows.where(F.col("trend_date") <= self.day)
+        column = next((name for name in _TIME_COLUMNS if name in table.columns), None)
+        bound = start_of if table.columns.get(column) == "timestamp" else F.lit
+        if column and self.first:
+            rows = rows.where(F.col(column) >= bound(self.first))
+        if column and self.last:
+            rows = rows.where(F.col(column) < bound(self.last + timedelta(1)))
         return rows
+
+    def fingerprint(self, tables: Iterable[Table]) -> str:
+        return f"{self.tables.fingerprint(tables)}_{self.first or ''}_{self.last or ''}"

@@ -25,7 +25,7 @@ def raise_alerts(store: Store, prices: DataFrame, batch_id: int) -> None:
     """Add the alerts of a batch of positive prices, then remember every series' last price.
 
     Every batch appends a partition of its own, merged by key and saved first. A batch repeated
-    after a stop at any point finds the same alerts again or finds them saved, so each is there once.
+    after a stop at any point finds its alerts again or finds them saved, so each is there once.
     """
     by_day = write_order("unix_date(captured_on)")
     alerts = sudden_drops(store.read(LAST_PRICES).unionByName(prices))

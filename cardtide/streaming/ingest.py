@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.feeds import catalog, graded, interest, watchlists
-from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST, PAGED_FEEDS
+from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST, ONE_PER_RESPONSE, PAGED_FEEDS
 from cardtide.loads.cards import save_catalog, save_graded
 from cardtide.loads.interest import plan_term_requests
 from cardtide.operators.skew import join_skewed
@@ -82,9 +82,12 @@ def remember(entries: DataFrame, subject: str, store: Store, stream: str) -> Dat
     """Add entries to a stream's memory; return them with all others of their run and ``subject``.
 
     The memory is only ever appended to: a replayed batch leaves copies there, which change nothing.
-    It is filed by run, and a batch reads only the folders of its own runs.
+    It is filed by run, and a batch reads only the folders of its own runs. New pages cannot change
+    what counts on the pages before them, so of those one entry is returned, to vouch for the page.
     """
-    filed = entries.selectExpr("*", f"{subject} AS subject", f"{BY_RUN.expression} AS {BY_RUN.name}")
+    filed = entries.selectExpr(
+        "*", f"{subject} AS subject", f"{BY_RUN.expression} AS {BY_RUN.name}"
+    )
     buckets, first_run, last_run = filed.agg(
         F.collect_set(BY_RUN.name), F.min("run_id"), F.max("run_id")
     ).first()
@@ -99,4 +102,6 @@ def remember(entries: DataFrame, subject: str, store: Store, stream: str) -> Dat
         .where(F.col("run_id").between(first_run, last_run))
     )
     family = ["run_id", "subject"]
-    return join_skewed(remembered, filed.select(*family).distinct(), family).drop("subject")
+    news = filed.groupBy(*family).agg(F.min("page").alias("first_new_page"))
+    settled = f"feed IN {PAGED_FEEDS} AND page < first_new_page AND NOT {ONE_PER_RESPONSE}"
+    return join_skewed(remembered, news, family).where(f"NOT ({settled})").select(*entries.columns)

@@ -22,13 +22,15 @@ class Table:
     """A table and, if loads write to it, how writes merge.
 
     Rows are identified by ``key``. The columns in ``keep_first`` stay as the key's first write
-    left them; all others follow its last write.
+    left them; all others follow its last write. A first write that lands late or again still takes
+    effect, unless ``first_is_final``.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     keep_first: tuple[str, ...] = ()
+    first_is_final: bool = False
     partition: Partition | None = None
 
     @property
@@ -210,7 +212,9 @@ MARKET_INTEREST = Table(
         "interest_mx": "int",
     },
     key=("search_term", "trend_date", "captured_on"),
+    # A term's card comes from the best sellers at load time, so a reload may bring another one.
     keep_first=("tcgplayer_id", "card_name"),
+    first_is_final=True,
     partition=BY_CAPTURE_DAY,
 )
 
@@ -347,3 +351,20 @@ CORE_TABLES = (
     TERM_INTEREST,
     MARKET_INTEREST,
 )
+
+STORED_TABLES = {
+    table.name: table
+    for table in (
+        *CORE_TABLES,
+        EXCHANGE_RATES,
+        LISTINGS,
+        LISTING_SNAPSHOTS,
+        TERM_STATS,
+        KEYWORD_STATS,
+        TERM_REQUESTS,
+        MOVER_PROGRESS,
+        FEED_HEALTH,
+        LAST_PRICES,
+        PRICE_DROP_ALERTS,
+    )
+}

@@ -38,13 +38,15 @@ def write_messy_market(folder: Path, seed: int) -> str:
         return draw.sample(rows, len(rows))
 
     def when():
-        return {"run_id": pick([1, 2, 258]), "fetched_at": at(pick([29, 30, 31]), pick([0, 9, 23.9]))}
+        run_id, fetch_day, hour = pick([1, 2, 258]), pick([29, 30, 31]), pick([0, 9, 23.9])
+        return {"run_id": run_id, "fetched_at": at(fetch_day, hour)}
 
     def watchlist(*choices):
         return [(i, *map(pick, choices), pick([True, True, True, False, None])) for i in range(14)]
 
     grade_keys = some(itertools.product([*IDS[1:], "orphan"], map(day, DAYS), GRADES), 0.75)
-    variant_keys = some(itertools.product(IDS, map(day, DAYS), ["holofoil", "Holofoil", "normal"]), 0.7)
+    variants = ["holofoil", "Holofoil", "normal"]
+    variant_keys = some(itertools.product(IDS, map(day, DAYS), variants), 0.7)
     market_keys = some(itertools.product(TERMS, map(day, range(1, 31)), map(day, [9, 29, 30])), 0.9)
     described = [(card_id, pick(NAMES), pick(SETS)) for card_id in IDS]
 
@@ -64,7 +66,8 @@ def write_messy_market(folder: Path, seed: int) -> str:
         ],
         catalog_price_snapshots=[(*key, *draw.choices(PRICES, k=4)) for key in variant_keys],
         graded_price_snapshots=[
-            (*key, pick(PRICES), pick(PRICES), pick([None, -1, 0, 3, 3, 2**31 - 1])) for key in grade_keys
+            (*key, pick(PRICES), pick(PRICES), pick([None, -1, 0, 3, 3, 2**31 - 1]))
+            for key in grade_keys
         ],
         trends_snapshots=[
             (*key, pick([None, 0, 5, 40, 100]))
@@ -114,7 +117,7 @@ def _graded_card(draw: random.Random) -> object:
 def _catalog_card(draw: random.Random) -> object:
     amounts = dict.fromkeys(["market", "low", "mid", "high"], SENT_PRICES)
     prices = {variant: _ragged(draw, **amounts) for variant in ("normal", "holofoil", "Holofoil")}
-    dates = ["2024/02/29", "2023/02/29", "2024-1-5", "", 2024]
+    dates = ["2024/02/29", "2023/02/29", "2024-1-5", "0000/01/01", "0001/01/01", "", 2024]
     return _ragged(
         draw,
         id=SENT_IDS,
@@ -163,7 +166,8 @@ def _frame(draw: random.Random, envelope: dict) -> list[dict]:
 
 def _listing(draw: random.Random) -> dict:
     pick = draw.choice
-    parts = [pick(NAMES), pick(NUMBERS), pick(SETS), pick(["PSA-10", "psa9", "cgc 10 psa 9", "psa"])]
+    grades = ["PSA-10", "psa9", "cgc 10 psa 9", "psa"]
+    parts = [pick(NAMES), pick(NUMBERS), pick(SETS), pick(grades)]
     return listing(
         draw.randrange(120),
         " ".join(filter(None, parts)) if draw.random() < 0.95 else None,

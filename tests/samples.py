@@ -103,11 +103,14 @@ def response(feed: str, request_key: str, data: object = None, **overrides: obje
 
 def graded_card(card_id: object, name: object = "Card", **fields: object) -> dict:
     """A graded card as the feed sends it. ``grades`` maps grade keys to median prices."""
-    sales = {key: {"medianPrice": price, "count": 1} for key, price in fields.pop("grades", {}).items()}
+    grades = fields.pop("grades", {})
+    sales = {key: {"medianPrice": price, "count": 1} for key, price in grades.items()}
     return {"tcgPlayerId": card_id, "name": name, "ebay": {"salesByGrade": sales}, **fields}
 
 
-def interest_frame(job: str, request_key: str, series: Mapping[str, list], **overrides) -> list[dict]:
+def interest_frame(
+    job: str, request_key: str, series: Mapping[str, list], **overrides: object
+) -> list[dict]:
     """The rows of a frame whose columns hold the given values, one per day from June 1 on."""
     shared = {
         "ingest_seq": next(_landing_order),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from datetime import date
 
 from cardtide.feeds import catalog, graded, interest, movers, pages, rates, watchlists
@@ -37,6 +38,37 @@ def test_outcomes(spark):
     assert sorted(row.copies for row in result) == [1] * (len(rows) - 1) + [2]
 
 
+def outcome_by_hand(body):
+    try:
+        document = json.loads(body, parse_constant=int)
+    except ValueError:
+        return "malformed"
+    if not isinstance(document, dict):
+        return "malformed"
+    data = document.get("data")
+    return "ok" if data and isinstance(data, list | dict) else "empty"
+
+
+def test_damaged_bodies_are_judged_as_a_strict_parser_would(spark):
+    draw = random.Random(9)
+    card = graded_card(1, 'Añil "GX"', grades={"psa9": 2.5})
+    payloads = [[card, None], card, [], {}, "[1]", json.dumps([card]), 0, [[]]]
+    debris = ["", *'{}[],:"\\ \n\t0-.e\'/#', "null", "NaN", "\x01", "/**/", "{}", "]}"]
+    bodies = set()
+    for _ in range(6000):
+        body = json.dumps({"data": draw.choice(payloads), "n": 1}, indent=draw.choice([None, 1]))
+        for _ in range(draw.randint(1, 2)):
+            start = draw.randint(0, len(body))
+            body = body[:start] + draw.choice(debris) + body[start + draw.choice([0, 0, 1, 999]) :]
+        bodies.add(body)
+    responses = landed(spark, *(response("search", "x", body=body) for body in bodies))
+
+    outcomes = dict(tuples(classify(responses).select("body", "outcome")))
+
+    assert outcomes == {body: outcome_by_hand(body) for body in bodies}
+    assert len({row.ingest_seq for row in graded.parse(responses).collect()}) == len(bodies)
+
+
 def test_a_fetch_ends_at_its_first_page_that_is_not_full(spark):
     def page(name, number, size, **overrides):
         return response("sets", name, [0] * size, page=number, **overrides)
@@ -87,7 +119,8 @@ def test_a_field_of_the_wrong_shape_costs_only_itself(spark):
 
 def test_the_last_object_under_a_grade_wins(spark):
     sales = """{"psa10": {"medianPrice": 1}, "total": 7, "psa9": {}, "PSA_10": {"medianPrice": 2},
-        "bgs9_5": {"count": 1}, "bgs9_5": {"count": "4"}, "bgs9.5": null, "Psa 8": {"count": 1.5}}"""
+        "bgs9_5": {"count": 1}, "bgs9_5": {"count": "4"}, "bgs9.5": null,
+        "Psa 8": {"count": 1.5}}"""
     body = f'{{"data": {{"id": "c", "ebay": {{"salesByGrade": {sales}}}}}}}'
     entries = graded.parse(landed(spark, response("search", "x", body=body)))
     assert tuples(unnest(entries, "grades").drop("average_usd")) == [
@@ -131,7 +164,9 @@ def test_each_feed_fills_gaps_its_own_way(spark):
         response("mover_detail", "2", [card], run_id=2),
         response("watch", "inactive", [card]),
     )
-    watch = frame(spark, GRADED_WATCH, [(1, "", "2", "", True), (2, "2", "", "", True), (3, "inactive")])
+    watch = frame(
+        spark, GRADED_WATCH, [(1, "", "2", "", True), (2, "2", "", "", True), (3, "inactive")]
+    )
 
     writes = graded.card_writes(graded.parse(responses), watchlists.active_cards(watch))
 
@@ -178,7 +213,8 @@ def test_points_are_truncated_and_may_be_borrowed(spark):
     own = [("a|b", day(1), 57, False), ("a|b", day(3), 0, False), ("x", day(1), 5, False)]
 
     def points(borrow):
-        return tuples(interest.points(frames, borrow).select("term", "trend_date", "interest", "borrowed"))
+        found = interest.points(frames, borrow)
+        return tuples(found.select("term", "trend_date", "interest", "borrowed"))
 
     assert points(borrow=True) == [*own, ("y", day(1), 8, True)]
     assert points(borrow=False) == own

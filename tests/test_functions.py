@@ -85,7 +85,8 @@ def test_text_that_looks_like_json_comes_back_as_it_was_sent(spark, escaped):
     texts = ["".join(parts) for parts in itertools.product(pieces, repeat=3)]
 
     def spelled(sent):
-        return '"' + "".join(f"\\u{ord(c):04x}" for c in sent) + '"' if escaped else json.dumps(sent)
+        escapes = "".join(f"\\u{ord(character):04x}" for character in sent)
+        return f'"{escapes}"' if escaped else json.dumps(sent)
 
     assert apply(spark, on_json(ragged_json.text), map(spelled, texts)) == texts
     present = apply(spark, on_json(ragged_json.present), map(spelled, texts))
@@ -180,7 +181,9 @@ def test_words_and_phrases(spark):
 
 def test_release_dates(spark):
     cases = {"2024/02/29": date(2024, 2, 29), "2024-01/05": date(2024, 1, 5)}
-    cases |= dict.fromkeys(["2023/02/29", "2024/1/5", "2024", "2024/01/05\n", " 2024/01/05", "", None])
+    cases |= dict.fromkeys(
+        ["2023/02/29", "0000/01/01", "2024/1/5", "2024", "2024/01/05\n", " 2024/01/05", "", None]
+    )
     check(spark, release_date("x"), cases)
 
 
@@ -188,5 +191,5 @@ def test_days_and_hours_are_utc(spark):
     late = datetime(2025, 6, 30, 23, 59, 59, 999999, UTC)
     early = datetime(1969, 12, 31, 23, 59, 59, 500000, UTC)
     check(spark, utc_date("x"), {late: late.date(), early: early.date()}, "timestamp")
-    hours = {instant: instant.replace(minute=0, second=0, microsecond=0) for instant in (late, early)}
+    hours = {when: when.replace(minute=0, second=0, microsecond=0) for when in (late, early)}
     check(spark, utc_hour("x"), hours, "timestamp")

@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from cardtide import cli, tables
+from cardtide.loads.interest import load_market_interest
 from cardtide.loads.listings import load_listings
 from cardtide.plans import loads, loads_sql
 from cardtide.sources import Folder, Store
 from tests.comparing import assert_same, run_sql, tuples
-from tests.samples import at, day, graded_card, interest_frame, listing, response, write_tables
+from tests.samples import (
+    at,
+    day,
+    frame,
+    graded_card,
+    interest_frame,
+    listing,
+    response,
+    write_tables,
+)
 
 BROKEN = '{"data": [{"id":'
 
@@ -49,7 +60,9 @@ def landing(tmp_path):
         ],
         listing_results=[listing(1)],
         catalog_watch_sets=[(1, "s1", "", True), (2, "s2", "", True)],
-        graded_watch=[(n, key, "", "", True) for n, key in enumerate(["1", "nameless", "unknown", "7"])],
+        graded_watch=[
+            (n, key, "", "", True) for n, key in enumerate(["1", "nameless", "unknown", "7"])
+        ],
         trends_watch_terms=[(1, "ember", "", True), (2, "dusk", "", True)],
         graded_cards=[("1", "Other")],
         graded_price_snapshots=[("1", day(n), "psa10", 100, None, 4) for n in (25, 30)],
@@ -118,11 +131,41 @@ def test_the_catalog_load_fails_without_an_active_set(run, tmp_path):
     assert run("load", "catalog", "--landing", landing, "--store", tmp_path / "store")[0] == 1
 
 
+def test_a_load_can_skip_earlier_days_and_leaves_folders_to_remove(spark, run, tmp_path):
+    found = [
+        response("search", "x", graded_card(name, grades={"psa9": 5}), fetched_at=when)
+        for name, when in (("before", at(29, 23.9)), ("after", at(30, 0)))
+    ]
+    landing, store = write_tables(tmp_path, feed_responses=found), tmp_path / "store"
+
+    def cards():
+        scan = ("table_scan", "--table", "graded_cards", "--columns", "tcgplayer_id")
+        printed = run("query", *scan, "--tables", store, "--where", "name = 'Card'")[1]
+        return [name for name in ("before", "after") if name in printed]
+
+    run("load", "search", "--landing", landing, "--store", store, "--since", "2025-06-30")
+    assert cards() == ["after"]
+    run("load", "search", "--landing", landing, "--store", store)
+    loaded = contents(Store.open(spark, str(store)))
+
+    unused = run("unused", "--store", store)[1].splitlines()
+    assert unused == [
+        f"{store}/graded_cards/version=1",
+        f"{store}/graded_price_snapshots/version=1/captured_on=2025-06-30",
+    ]
+    for folder in unused:
+        shutil.rmtree(folder)
+    assert cards() == ["before", "after"]
+    assert contents(Store.open(spark, str(store))) == loaded
+
+
 def contents(store):
     return {table.name: tuples(store.read(table)) for table in tables.CORE_TABLES}
 
 
-def test_a_refresh_resumes_after_a_stop_and_can_be_repeated(spark, run, landing, tmp_path, monkeypatch):
+def test_a_refresh_resumes_after_a_stop_and_can_be_repeated(
+    spark, run, landing, tmp_path, monkeypatch
+):
     places = ("--landing", landing, "--store", tmp_path / "store", "--seed", landing)
     upsert = Store.upsert
 
@@ -152,13 +195,29 @@ def test_a_refresh_resumes_after_a_stop_and_can_be_repeated(spark, run, landing,
     assert status == 0 and "US$80.00 · MX$1,600 · ¥8,000" in printed and "-20.0%" in printed
 
 
+def test_stored_interest_keeps_its_card_when_the_best_seller_changes(spark, tmp_path):
+    frames = interest_frame("market", "mirel", {"mirel": [7]})
+    landing = Folder(spark, write_tables(tmp_path, interest_frames=frames))
+    store = Store.open(spark, str(tmp_path / "store"))
+    for card_id in ("first", "second"):
+        store.replace(tables.GRADED_CARDS, frame(spark, tables.GRADED_CARDS, [(card_id, "Mirel")]))
+        sold = frame(spark, tables.GRADE_PRICES, [(card_id, day(30), "psa9")])
+        store.replace(tables.GRADE_PRICES, sold)
+        load_market_interest(landing, store)
+
+    assert [row.tcgplayer_id for row in store.read(tables.TERM_REQUESTS).collect()] == ["second"]
+    assert [row.tcgplayer_id for row in store.read(tables.MARKET_INTEREST).collect()] == ["first"]
+
+
 def test_listings_may_be_loaded_in_any_order(spark, tmp_path):
     rows = [
-        listing(n % 3, f"title {n}", price_mxn=n, fetched_at=at(28 + n % 2, n % 4)) for n in range(12)
+        listing(n % 3, f"title {n}", price_mxn=n, fetched_at=at(28 + n % 2, n % 4))
+        for n in range(12)
     ]
     store = Store.open(spark, str(tmp_path / "store"))
     for number, batch in enumerate([rows[8:], rows[:5], rows[3:9]]):
-        load_listings(Folder(spark, write_tables(tmp_path / str(number), listing_results=batch)), store)
+        landing = write_tables(tmp_path / str(number), listing_results=batch)
+        load_listings(Folder(spark, landing), store)
 
     loaded = store.read(tables.LISTING_SNAPSHOTS).join(store.read(tables.LISTINGS), "listing_id")
     at_once = write_tables(tmp_path / "all", listing_results=rows)
@@ -170,7 +229,8 @@ def test_unusable_responses_are_set_aside_with_their_body(spark, run, landing, t
     assert (tmp_path / "out/shelf=usable/feed=fx/captured_on=2025-06-30").is_dir()
     set_aside = spark.read.parquet(str(tmp_path / "out/shelf=quarantine"))
     assert set_aside.count() == 6
-    assert tuples(set_aside.where("feed = 'sets'").select("outcome", "body")) == [("malformed", BROKEN)]
+    of_sets = set_aside.where("feed = 'sets'").select("outcome", "body")
+    assert tuples(of_sets) == [("malformed", BROKEN)]
 
 
 def test_a_query_takes_its_parameters_as_options_and_writes_its_rows(run, landing, tmp_path):

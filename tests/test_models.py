@@ -68,7 +68,8 @@ def test_rebound_chances_beat_a_constant_without_seeing_the_future(sample):
     prices, today = sample.read(GRADE_PRICES), sample.today(GRADE_PRICES)
     cutoff = today - timedelta(8)
     drops = """(
-        SELECT *, lead(median_usd) OVER w > median_usd AS rebounded, lead(captured_on) OVER w AS next_on
+        SELECT *, lead(median_usd) OVER w > median_usd AS rebounded,
+            lead(captured_on) OVER w AS next_on
         FROM graded_price_snapshots WHERE median_usd > 0
         WINDOW w AS (PARTITION BY tcgplayer_id, grade ORDER BY captured_on)
         QUALIFY median_usd < lag(median_usd) OVER w)"""
@@ -92,7 +93,8 @@ def test_rebound_chances_beat_a_constant_without_seeing_the_future(sample):
 
     other_future = with_medians_tripled(prices, F.col("captured_on") == today)
     assert_same(
-        before_today(estimate_rebounds(other_future, cutoff).rows), before_today(fitted.rows).toArrow()
+        before_today(estimate_rebounds(other_future, cutoff).rows),
+        before_today(fitted.rows).toArrow(),
     )
 
 

@@ -29,7 +29,9 @@ NO_BROADCASTS_AND_TINY_PARTITIONS = {
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
-    many = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id % 2000) AS key", "xxhash64(id) AS n")
+    many = spark.range(60_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 2000) AS key", "xxhash64(id) AS n"
+    )
     lookup = spark.range(4000).groupBy(F.expr("id % 2000 AS key")).agg(F.max("id").alias("extra"))
 
     def totals(joined):
@@ -75,7 +77,8 @@ def test_medians_are_exact_with_and_without_narrowing(spark, small_group):
 def test_days_are_counted_once_however_many_rows_they_have(spark):
     draw = random.Random(8)
     days = [date(1970, 1, 1) + timedelta(n) for n in range(-130, 130)]
-    rows = [(draw.choice(["hot", "hot", "k", None]), draw.choice(days), n % 7 or None) for n in range(900)]
+    keys = ["hot", "hot", "k", None]
+    rows = [(draw.choice(keys), draw.choice(days), n % 7 or None) for n in range(900)]
     table = frame(spark, {"key": "string", "day": "date", "n": "int"}, rows)
 
     for key, every, some in count_days(table, ["key"], "day", every="true", some="n > 4").collect():
@@ -148,7 +151,9 @@ def as_texts(spark, texts):
 def test_phrases_match_consecutive_words_once(spark, word_lists):
     texts, wanted = word_lists
     phrases = {" ".join(words) for words in wanted}
-    matches = match_phrases(as_texts(spark, texts), frame(spark, {"phrase": "string"}, zip(phrases)))
+    matches = match_phrases(
+        as_texts(spark, texts), frame(spark, {"phrase": "string"}, zip(phrases))
+    )
     assert tuples(matches.select("id", "phrase")) == sorted(
         (i, phrase)
         for i, words in enumerate(texts)

@@ -30,7 +30,9 @@ SERIES = {
 
 
 def test_monthly_and_weekly_changes_treat_gaps_differently(spark, tmp_path):
-    points = [(key, day(n), price) for key, (days, *_) in SERIES.items() for n, price in days.items()]
+    points = [
+        (key, day(n), price) for key, (days, *_) in SERIES.items() for n, price in days.items()
+    ]
     folder = write_tables(
         tmp_path,
         catalog_cards=zip(SERIES),
@@ -72,7 +74,9 @@ def shop(tmp_path_factory):
             for card, grade, before, now, sales in quotes
             for number, price in ((24, before), (30, now))
         ],
-        market_trends=[(name.lower(), day(n), day(30), "1", name, n) for name in "ABC" for n in (1, 2)],
+        market_trends=[
+            (name.lower(), day(n), day(30), "1", name, n) for name in "ABC" for n in (1, 2)
+        ],
         feed_responses=[
             response("search", "x", graded_card(1, grades={"psa9": 3})),
             response("search", "x", graded_card(1, grades={"bgs9_5": 2}), language="japanese"),
@@ -161,7 +165,9 @@ def test_a_constant_price_has_no_correlation_however_its_rows_are_split(spark, t
         tmp_path,
         parts=5,
         market_trends=[(str(card), day(n), day(30), str(card), "", n % 11) for card, n in points],
-        graded_price_snapshots=[(str(card), day(n), "psa10", 1 + card * 1.37) for card, n in points],
+        graded_price_snapshots=[
+            (str(card), day(n), "psa10", 1 + card * 1.37) for card, n in points
+        ],
     )
     correlations = demand.interest_price_correlation(spark, folder).select("correlation")
     assert tuples(correlations) == [(None,)] * 400
@@ -188,15 +194,23 @@ def scores_by_hand(points):
 def test_mover_lists_match_a_plain_computation(spark, tmp_path):
     draw = random.Random(7)
     rows = [
-        (str(card), grade, age, draw.choice([None, 0, 0.5, *range(1, 20)]), draw.choice([None, 1, 5, 9]))
+        (
+            str(card),
+            grade,
+            age,
+            draw.choice([None, 0, 0.5, *range(1, 20)]),
+            draw.choice([None, 1, 5, 9]),
+        )
         for card in range(25)
         for grade in ("psa9", "psa10")
-        for age in sorted(draw.sample([0, 1, 3, 8, 9, 20, 30, 31], draw.randint(1, 8)), reverse=True)
+        for age in sorted(draw.sample([0, 1, 3, 8, 9, 20, 30, 31], draw.randint(1, 8)))[::-1]
     ]
     folder = write_tables(
         tmp_path,
         graded_cards=[(str(card),) for card in range(1, 25)],
-        graded_price_snapshots=[(c, day(30 - age), g, price, None, n) for c, g, age, price, n in rows],
+        graded_price_snapshots=[
+            (c, day(30 - age), g, price, None, n) for c, g, age, price, n in rows
+        ],
     )
 
     series, best = defaultdict(list), defaultdict(dict)
@@ -228,7 +242,9 @@ def test_daily_listing_tables_replace_their_own_days_only(spark, tmp_path):
     ]
     for number, rows in enumerate(landings):
         folder = write_tables(
-            tmp_path / str(number), listing_results=rows, trends_watch_terms=[(1, "Ember", "", True)]
+            tmp_path / str(number),
+            listing_results=rows,
+            trends_watch_terms=[(1, "Ember", "", True)],
         )
         listings.term_daily_stats(spark, folder, store.path)
         listings.keyword_ranking(spark, folder, store.path)

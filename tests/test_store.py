@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardtide.operators.merge import merge, untracked, write_order
-from cardtide.scratch import staged
+from cardtide.scratch import scratch_path, staged
 from cardtide.sources import Folder, Store, open_tables
 from cardtide.sources.folder import FILE_FORMATS
 from cardtide.tables import FEED_RESPONSES, GRADE_PRICES, GRADED_CARDS, TERM_INTEREST, Table
@@ -45,7 +47,9 @@ values = st.none() | st.integers(0, 9)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(0, 3), values, values, st.sets(st.integers(0, 2), min_size=1))))
+@given(
+    st.lists(st.tuples(st.integers(0, 3), values, values, st.sets(st.integers(0, 2), min_size=1)))
+)
 def test_merges_equal_writing_one_by_one_however_writes_are_batched(spark, log):
     """Each write is delivered in any of three batches, so also late and more than once."""
     expected = {0: (None, 5), 9: (9, 9)}
@@ -163,9 +167,16 @@ def test_a_database_export_is_read_and_a_wrong_header_is_refused(spark, tmp_path
 
 
 def test_staged_tables_live_in_the_shared_folder_and_are_removed(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with pytest.raises(KeyError), staged(spark.range(3)) as rows:
         assert rows.count() == 3
-        assert len(list(shared.glob("staged-*"))) == 1
+        (folder,) = {Path(urlparse(uri).path).parent for uri in rows.inputFiles()}
         raise KeyError
-    assert not list(shared.glob("staged-*"))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert folder.parent == Path(urlparse(shared).path)
+    assert folder.parent.exists() and not folder.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "rows")

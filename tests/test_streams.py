@@ -1,4 +1,4 @@
-"""Streams when rows land late, out of order and twice, and when a batch is repeated after a stop."""
+"""Streams when rows land late, out of order and twice, and when a batch repeats after a stop."""
 
 from __future__ import annotations
 
@@ -100,9 +100,12 @@ def test_a_late_frame_fills_gaps_but_does_not_undo_a_revision(site):
     site.land(tables.TRENDS_WATCH_TERMS, (1, "t", "", True))
     site.land(tables.INTEREST_FRAMES, *interest_frame("terms", "t", {"t": [50, None]}))
     site.catch_up("interest")
-    site.land(tables.INTEREST_FRAMES, *interest_frame("terms", "t", {"t": [1, 2]}, fetched_at=at(29)))
+    site.land(
+        tables.INTEREST_FRAMES, *interest_frame("terms", "t", {"t": [1, 2]}, fetched_at=at(29))
+    )
     site.catch_up("interest")
-    assert site.stored(tables.TERM_INTEREST, "trend_date", "interest") == [(day(1), 50), (day(2), 2)]
+    stored = site.stored(tables.TERM_INTEREST, "trend_date", "interest")
+    assert stored == [(day(1), 50), (day(2), 2)]
 
 
 def test_health_counts_a_response_once_in_its_own_hour(site):
@@ -123,7 +126,7 @@ def test_progress_follows_lists_and_details_in_either_order(site):
         return site.stored(tables.MOVER_PROGRESS, "tcgplayer_id", "attempts", "state")
 
     refused = response("mover_detail", "1", status=500)
-    listed = response("mover_list", "newLows", {"newLows": [{"tcgPlayerId": 1}, {"tcgPlayerId": 2}]})
+    listed = response("mover_list", "newLows", {"newLows": [{"tcgPlayerId": n} for n in (1, 2)]})
     site.land(tables.FEED_RESPONSES, refused, response("mover_detail", "unlisted", graded_card(9)))
     site.catch_up("progress")
     assert states() == []
