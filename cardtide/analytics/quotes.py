@@ -92,7 +92,8 @@ def within_budget(
     """
     offered = of_grade(quotes, company, score)
     if company is None or score is None:
-        choice = offered.select("company", "score").orderBy(*_choice_order()).limit(1)
+        kinds = with_company_and_score(offered.select("grade").distinct())
+        choice = kinds.orderBy(*_choice_order()).limit(1)
         offered = offered.join(choice, ["company", "score"], "left_semi")
     return offered.where(priced_between("median_usd", low, high)).orderBy(*_best_sellers_first())
 

@@ -1,6 +1,6 @@
 """The command line: loads, the refresh and streams for a scheduler, and queries for people.
 
-The exit status is 0 if every job's verdict is good, 1 if one is not, and 2 for a wrong command.
+The exit status is 0 if every job's verdict is good, 1 if one is not, and 2 for wrong arguments.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 import typing
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -59,7 +60,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cardtide").setLevel(logging.INFO)
 
-    reports = args.run(spark or build_session(args.master), args) or []
+    try:
+        reports = args.run(spark or build_session(args.master), args) or []
+    except (FileNotFoundError, ValueError) as error:
+        print(f"cardtide: {error}", file=sys.stderr)
+        return 2
     for report in reports:
         print(json.dumps(asdict(report)))
     return 0 if all(report.succeeded for report in reports) else 1

@@ -6,7 +6,7 @@ A response or frame that was delivered more than once counts once in all of them
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from cardtide.feeds import accounts, catalog, graded, interest, movers, pages, r
 from cardtide.feeds.cards import unnest
 from cardtide.feeds.follow_ups import unfinished_requests, unwatched_favourites
 from cardtide.feeds.responses import (
-    ENTRY_COLUMNS,
     MOVER_DETAIL,
     MOVER_LIST,
     ONE_PER_RESPONSE,
@@ -176,15 +175,13 @@ def feed_run_summary(spark: SparkSession, location: Location) -> DataFrame:
     responses = tables.read(FEED_RESPONSES)
     active_sets = watchlists.active_sets(tables.read(CATALOG_WATCH_SETS))
     active_cards = watchlists.active_cards(tables.read(GRADED_WATCH))
-    parsed = (
-        catalog.parse(responses, prices=False).select(*ENTRY_COLUMNS, "has_id"),
-        graded.parse(responses, WATCH, SETS, MOVER_LIST, grades=False)
-        .unionByName(graded.parse(responses, MOVER_DETAIL), allowMissingColumns=True)
-        .select(*ENTRY_COLUMNS, "is_card", *graded.CARD_COLUMNS, "grades"),
+    catalog_entries, entries = run_together(
+        spark,
+        lambda: materialize(catalog.parse(responses, prices=False), "entries"),
+        lambda: materialize(_scheduled_graded_entries(responses), "entries"),
     )
-    pages_read, entries = run_together(spark, *(partial(materialize, p, "entries") for p in parsed))
     return _run_summaries(
-        accounts.catalog(pages_read, active_sets),
+        accounts.catalog(catalog_entries, active_sets),
         accounts.watch(entries, active_cards),
         accounts.mover_lists(entries),
         accounts.sets(entries),
@@ -227,6 +224,13 @@ def _graded_writes(spark: SparkSession, location: Location, grades: bool = False
     return graded.card_writes(materialize(entries, "entries"), active)
 
 
+def _scheduled_graded_entries(responses: DataFrame) -> DataFrame:
+    """Grades are dear to read, and only those of movers are counted."""
+    details = graded.parse(responses, MOVER_DETAIL)
+    others = graded.parse(responses, WATCH, SETS, MOVER_LIST, grades=False)
+    return details.unionByName(others, allowMissingColumns=True)
+
+
 def _run_summaries(*job_accounts: accounts.Account) -> DataFrame:
     runs = (account.per_run() for account in job_accounts)
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), runs)

@@ -132,7 +132,7 @@ def buy_advice(
         tables.since(GRADE_PRICES, today), cards, min_usd, max_usd, CANDIDATES
     )
     week = tables.since(GRADE_PRICES, today - timedelta(WEEK_DAYS))
-    return advice.advise(materialize(candidates, "candidates"), week, picks)
+    return advice.advise(materialize(candidates, "candidates").limit(CANDIDATES), week, picks)
 
 
 def window_price_change(

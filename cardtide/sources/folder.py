@@ -102,7 +102,17 @@ class Folder(Tables):
 
     def read(self, table: Table) -> DataFrame:
         path, file_format = self._find(table)
-        return self.spark.read.load(path, file_format, table.schema, **FILE_FORMATS[file_format])
+        rows = self.spark.read.load(path, file_format, table.schema, **FILE_FORMATS[file_format])
+        return rows.selectExpr(*table.columns)
+
+    def today(self, table: Table) -> date:
+        """In a table that is filed by day, only the last folders are opened."""
+        folders = files.glob(self.spark, self._find(table)[0], "captured_on=*")
+        for (name,) in sorted(folders, reverse=True):
+            day = date.fromisoformat(name.partition("=")[2])
+            if not self.since(table, day).isEmpty():
+                return day
+        return super().today(table)
 
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The rows of the table's folder as a stream that picks up files as they land."""

@@ -46,20 +46,28 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in exact])
 
 
-def assert_same(actual: DataFrame, expected: pa.Table) -> None:
-    assert actual.columns == expected.column_names
+def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
+    if isinstance(actual, DataFrame):
+        actual = actual.toArrow()
+    assert actual.column_names == expected.column_names
     actual_rows, expected_rows = tuples(actual), tuples(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         assert all(map(_close, actual_row, expected_row)), f"{actual_row} != {expected_row}"
     assert len(actual_rows) == len(expected_rows)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """A query's physical plan; once it has run, the final one followed by the initial one."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution settled on."""
     rows.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().rpartition("\n+- == Initial Plan ==")[0] or printed.getvalue()
+    plan = plan_of(rows)
+    return plan.rpartition("\n+- == Initial Plan ==")[0] or plan
 
 
 @contextmanager

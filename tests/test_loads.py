@@ -237,3 +237,8 @@ def test_a_query_takes_its_parameters_as_options_and_writes_its_rows(run, landin
     options = ("--grades", "psa10", "raw", "--as-of", "2025-06-29", "--write", tmp_path / "out")
     assert run("query", "price_history_pivot", "--tables", landing, *options)[0] == 0
     assert tuples(pq.read_table(tmp_path / "out")) == [("1", day(25), 100, None)]
+
+
+def test_a_missing_table_and_a_value_out_of_range_are_wrong_arguments(run, landing, tmp_path):
+    assert run("query", "weekly_drops", "--tables", tmp_path / "nowhere")[0] == 2
+    assert run("query", "price_movers_board", "--tables", landing, "--days", 1)[0] == 2

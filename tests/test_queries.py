@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
-from tests.comparing import QUERIES, STATEMENTS, assert_same, final_plan, run_sql
+from tests.comparing import QUERIES, STATEMENTS, assert_same, plan_of, run_sql
 from tests.messy import write_messy_market
 from tests.samples import write_tables
 
 WITHOUT_STATEMENT = [name for name in QUERIES if name not in STATEMENTS]
 
 NEVER_IN_A_PLAN = re.compile("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow")
+ONE_TASK_WINDOW = re.compile(r"windowspecdefinition\((specifiedwindowframe|\w+#\w+ (ASC|DESC))")
+LIMIT = re.compile("TakeOrderedAndProject|GlobalLimit")
+
+
+def assert_scalable(rows):
+    plan = plan_of(rows)
+    assert not NEVER_IN_A_PLAN.search(plan)
+    assert LIMIT.search(plan) or not ONE_TASK_WINDOW.search(plan)
 
 
 @pytest.fixture(scope="module")
@@ -24,16 +34,31 @@ def folders(data_dir, tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="module")
+def query_runs(request, spark, folders):
+    """The selected cases, started a few at a time, since one small query leaves most cores idle."""
+
+    def run(tables, name):
+        result = QUERIES[name](spark, folders[tables])
+        return result, result.toArrow()
+
+    tests = (test for test in request.session.items if "query_runs" in test.fixturenames)
+    cases = [(test.callspec.params["tables"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
-def test_query_matches_its_sql(spark, folders, tables, name):
+def test_query_matches_its_sql(query_runs, folders, tables, name):
     expected = run_sql(folders[tables], STATEMENTS[name])
     assert expected.num_rows > 0 or tables == "empty"
 
-    result = QUERIES[name](spark, folders[tables])
+    result, rows = query_runs[tables, name].result()
 
-    assert_same(result, expected)
-    assert not NEVER_IN_A_PLAN.search(final_plan(result))
+    assert_same(rows, expected)
+    assert_scalable(result)
 
 
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)
@@ -41,4 +66,9 @@ def test_other_queries_keep_their_schema_on_odd_rows_and_on_none(spark, folders,
     messy, empty = (QUERIES[name](spark, folders[tables]) for tables in ("messy", "empty"))
     assert messy.dtypes == empty.dtypes
     assert len(messy.collect()) > len(empty.collect())
-    assert not NEVER_IN_A_PLAN.search(final_plan(messy))
+    assert_scalable(messy)
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE) == list(QUERIES)

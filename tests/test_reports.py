@@ -11,7 +11,7 @@ import pytest
 
 from cardtide import tables
 from cardtide.feeds.movers import CATEGORIES
-from cardtide.plans import cards, demand, history, listings, loads, prices
+from cardtide.plans import cards, demand, feeds, history, listings, loads, prices
 from cardtide.sources import Store
 from tests.comparing import final_plan, tuples
 from tests.samples import at, day, graded_card, listing, response, usd, write_tables
@@ -159,6 +159,69 @@ def test_advice_ranks_by_margin_on_offer_and_warns_of_slow_and_falling_cards(spa
     assert "wider price range" in tip.advice
 
 
+def test_only_what_its_latest_run_left_unanswered_is_fetched_again(spark, tmp_path):
+    later = {"run_id": 0, "fetched_at": at(31)}
+    landed = [
+        response("sets", "cut short", [0] * 50),
+        response("catalog", "refused", [0], total=300),
+        response("catalog", "refused", page=2, status=503),
+        response("watch", "retried", status=429),
+        response("watch", "retried", []),
+        response("watch", "recovered", status=None),
+        response("watch", "recovered", [], **later),
+        response("watch", "broke", []),
+        response("watch", "broke", status=500, **later),
+        response("search", "by a user", status=500),
+    ]
+    plan = feeds.refetch_plan(spark, write_tables(tmp_path, feed_responses=landed))
+    assert tuples(plan.select("request_key", "page", "reason")) == [
+        ("broke", 1, "failed"),
+        ("cut short", 2, "missing"),
+        ("refused", 2, "failed"),
+    ]
+
+
+def test_cards_watched_by_id_or_by_name_are_not_suggested(spark, tmp_path):
+    search = response("search", "x", [graded_card(card_id) for card_id in "123344"])
+    folder = write_tables(
+        tmp_path,
+        feed_responses=[
+            *(search, search, response("search", "y", graded_card("4"))),
+            response("watch", "Mirel", graded_card("2")),
+        ],
+        graded_watch=[(1, "1", "", "", True), (2, "", "Mirel", "", True), (3, "3", "", "", False)],
+    )
+    suggested = feeds.watchlist_suggestions(spark, folder)
+    assert tuples(suggested.drop("last_searched")) == [(1, "4", 2), (2, "3", 1)]
+
+
+def test_a_spike_is_gone_by_the_next_capture_and_a_jump_is_not(spark, tmp_path):
+    series = {"spike": [5, None, 50, 0, 4], "dip": [30, 3, 30], "jumps": [1, 90, 95, 9999]}
+    rows = [
+        (card, day(n), "psa9", price)
+        for card, medians in series.items()
+        for n, price in enumerate(medians)
+    ]
+    found = history.price_spikes(spark, write_tables(tmp_path, graded_price_snapshots=rows))
+    assert tuples(found.select("tcgplayer_id", "median_usd", "direction")) == [
+        ("dip", 3, "down"),
+        ("spike", 50, "up"),
+    ]
+
+
+def test_a_history_split_over_two_ids_is_joined_and_the_better_sold_id_wins(spark, tmp_path):
+    captures = [("7", 1, 10, 1), ("7", 2, 11, None), ("c-7", 2, 12, 0), ("c-7", 3, 13, 1)]
+    folder = write_tables(
+        tmp_path,
+        feed_responses=[response("search", "x", graded_card(7, id="c-7"))],
+        graded_price_snapshots=[
+            (card, day(n), "psa9", price, None, sold) for card, n, price, sold in captures
+        ],
+    )
+    united = cards.united_price_history(spark, folder).select("group_key", "median_usd")
+    assert tuples(united) == [("7", 10), ("7", 12), ("7", 13)]
+
+
 def test_a_constant_price_has_no_correlation_however_its_rows_are_split(spark, tmp_path):
     points = [(card, n) for card in range(200) for n in range(23)]
     folder = write_tables(

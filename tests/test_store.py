@@ -135,6 +135,19 @@ def test_an_earlier_day_can_stand_in_for_today(spark, store):
     assert {row.captured_on for row in then.recent(GRADE_PRICES).collect()} == {day(2)}
 
 
+def test_today_is_the_last_folder_with_rows_in_a_table_filed_by_day(spark, tmp_path):
+    path = tmp_path / f"{GRADE_PRICES.name}.parquet"
+    frame(spark, GRADE_PRICES, HISTORY).write.partitionBy("captured_on").parquet(str(path))
+    (path / f"captured_on={day(9)}").mkdir()
+    # Made-up damage to an old day, which must not be opened.
+    (path / f"captured_on={day(1)}/damaged.parquet").write_text("not Parquet")
+
+    latest = Folder(spark, str(tmp_path)).recent(GRADE_PRICES)
+
+    assert latest.columns == list(GRADE_PRICES.columns)
+    assert medians(latest) == [(day(3), "psa10", usd(3)), (day(3), "psa9", usd(3))]
+
+
 def test_a_missing_table_is_an_error_in_a_folder_and_empty_in_a_new_store(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="graded_cards"):
         Folder(spark, str(tmp_path)).read(GRADED_CARDS)
