@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same from any working folder."""
+    file_system, target = resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     file_system, target = resolve(spark, path)

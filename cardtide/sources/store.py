@@ -50,12 +50,15 @@ class Store(Tables):
     @classmethod
     def open(cls, spark: SparkSession, path: str, seed: str | None = None) -> Store:
         """Open the store at ``path``, or start one there. It remembers the folder of its seed."""
-        descriptor = f"{path}/{_DESCRIPTOR}"
-        if not cls.exists(spark, path):
-            files.write_json(spark, descriptor, {"seed": seed})
-        own_seed = files.read_json(spark, descriptor)["seed"]
+        descriptor, is_new = f"{path}/{_DESCRIPTOR}", not cls.exists(spark, path)
+        seed = files.absolute(spark, seed) if seed else None
+        own_seed = seed if is_new else files.read_json(spark, descriptor)["seed"]
         if seed not in (None, own_seed):
             raise ValueError(f"the store {path} was started with the seed {own_seed}, not {seed}")
+        if own_seed and not files.exists(spark, own_seed):
+            raise FileNotFoundError(f"the seed {own_seed} of the store {path} is missing")
+        if is_new:
+            files.write_json(spark, descriptor, {"seed": seed})
         return cls(spark, path, Folder(spark, own_seed) if own_seed else None)
 
     def has(self, table: Table) -> bool:
@@ -103,21 +106,24 @@ class Store(Tables):
         touched = touched or _partitions_of(writes, table)
         if not touched:
             return
-        live = {name: path for name, path in self._live(table).items() if name in touched}
+        base = self.version(table)
+        live = {name: path for name, path in self._live(table, base).items() if name in touched}
         rows = self._written(table, live) if len(live) == len(touched) else self._rows(table, live)
         merged = merge(rows.where(_in_partitions(table, touched)), writes, table)
-        self._commit(table, merged, regroup=len(touched) > _FEW_PARTITIONS)
+        self._commit(table, merged, base, regroup=len(touched) > _FEW_PARTITIONS)
 
     def replace(self, table: Table, rows: DataFrame, also: Collection[date] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, or all of an unpartitioned table.
 
         The days in ``also`` are replaced in any case, and so emptied if no row falls in them.
         """
-        self._commit(table, rows.select(*table.columns), regroup=True, also=also)
+        base = self.version(table)
+        self._commit(table, rows.select(*table.columns), base, regroup=True, also=also)
 
     def _commit(
-        self, table: Table, rows: DataFrame, regroup: bool, also: Collection[date] = ()
+        self, table: Table, rows: DataFrame, base: int, regroup: bool, also: Collection[date] = ()
     ) -> None:
+        """Write and mark a new version, unless another writer has moved on from ``base``."""
         root = self._root(table)
         started = [_value(name) for (name,) in files.glob(self.spark, root, "version=*")]
         folder = f"{root}/version={max(map(int, started), default=0) + 1}"
@@ -128,6 +134,8 @@ class Store(Tables):
         rows.write.parquet(folder, partitionBy=partition and partition.name)
         for day in also:
             files.touch(self.spark, f"{folder}/{partition.name}={day}/_REPLACED")
+        if self.version(table) != base:
+            raise RuntimeError(f"another job wrote {table.name} meanwhile; run this one again")
         files.touch(self.spark, f"{folder}/{_COMMITTED}")
 
     def _root(self, table: Table) -> str:

@@ -14,6 +14,7 @@ from cardtide.feeds import catalog, graded, interest, watchlists
 from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST, ONE_PER_RESPONSE, PAGED_FEEDS
 from cardtide.loads.cards import save_catalog, save_graded
 from cardtide.loads.interest import plan_term_requests
+from cardtide.operators.merge import WRITE_ORDER
 from cardtide.operators.skew import join_skewed
 from cardtide.scratch import staged
 from cardtide.session import run_together
@@ -26,6 +27,7 @@ from cardtide.tables import (
     MARKET_INTEREST,
     TERM_INTEREST,
     TRENDS_WATCH_TERMS,
+    Table,
 )
 
 _DEPENDENT = f"feed IN {(*PAGED_FEEDS, MOVER_LIST, MOVER_DETAIL)}"
@@ -67,12 +69,16 @@ def stream_interest(
     """
     planned = plan_term_requests(store) if requests is None else requests
 
+    def save(table: Table, writes: DataFrame) -> None:
+        with staged(writes.select(*table.columns, WRITE_ORDER), store.spark) as points:
+            store.upsert(table, points)
+
     def apply_batch(batch: DataFrame, _: int) -> None:
         active = watchlists.active_terms(watch.read(TRENDS_WATCH_TERMS))
         run_together(
             store.spark,
-            lambda: store.upsert(TERM_INTEREST, interest.term_writes(batch, active)),
-            lambda: store.upsert(MARKET_INTEREST, interest.market_writes(batch, planned)),
+            lambda: save(TERM_INTEREST, interest.term_writes(batch, active)),
+            lambda: save(MARKET_INTEREST, interest.market_writes(batch, planned)),
         )
 
     catch_up(frames, store, "interest", apply_batch)

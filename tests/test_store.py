@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -130,6 +131,33 @@ def test_a_store_remembers_its_seed(spark, store):
         Store.open(spark, store.path, "/somewhere/else")
 
 
+def test_a_seed_is_found_from_any_folder_and_missed_when_it_is_gone(spark, tmp_path):
+    path, seed = str(tmp_path / "store"), tmp_path / "seed"
+    with pytest.raises(FileNotFoundError, match="seed"):
+        Store.open(spark, path, str(seed))
+    seed.mkdir()
+    assert Store.open(spark, path, os.path.relpath(seed)).seed.path == f"file:{seed}"
+    seed.rmdir()
+    with pytest.raises(FileNotFoundError, match="seed"):
+        Store.open(spark, path)
+
+
+def test_a_write_that_was_overtaken_fails_instead_of_undoing_the_other(spark, store, monkeypatch):
+    def overtaken_merge(*arguments):
+        monkeypatch.undo()
+        store.upsert(THINGS, writes(spark, THINGS, [(1, 1, 1)], order=1))
+        return merge(*arguments)
+
+    monkeypatch.setattr("cardtide.sources.store.merge", overtaken_merge)
+    slower = writes(spark, THINGS, [(2, 2, 2)], order=2)
+    with pytest.raises(RuntimeError, match="another job wrote things"):
+        store.upsert(THINGS, slower)
+    assert tuples(store.read(THINGS)) == [(1, 1, 1)]
+
+    store.upsert(THINGS, slower)
+    assert tuples(store.read(THINGS)) == [(1, 1, 1), (2, 2, 2)]
+
+
 def test_an_earlier_day_can_stand_in_for_today(spark, store):
     then = open_tables(spark, store.path, as_of=day(2))
     assert {row.captured_on for row in then.recent(GRADE_PRICES).collect()} == {day(2)}
