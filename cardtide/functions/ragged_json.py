@@ -22,6 +22,7 @@ from cardtide.tables import MONEY
 Reader = Callable[[str], str]
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_END = "end of document"
 
 # How Spark spells the booleans and the number 0 when it hands them over as strings.
 _BOOLEANS = ("true", "false")
@@ -39,16 +40,17 @@ def parse_document(document: str) -> str:
     """Parse a document strictly, for :func:`document_fields`.
 
     Spark's parser stops after the first value and ignores what follows. Inside a list that ends
-    with one more element, any trailing text becomes a syntax error or a surplus element.
+    with a known element, any trailing text becomes a syntax error or displaces that element.
     """
-    wrapped = f"""concat('{{"documents":[', {document}, ',null]}}')"""
+    wrapped = f"""concat('{{"documents":[', {document}, ',{{"{_END}":0}}]}}')"""
     schema = "documents array<map<string, string>>, _corrupt_record string"
     return f"from_json({wrapped}, '{schema}', {_STRICT})"
 
 
 def document_fields(parsed: str) -> str:
     """The top-level fields as a map of strings; null unless the document is one whole object."""
-    complete = f"{parsed}._corrupt_record IS NULL AND array_size({parsed}.documents) = 2"
+    complete = f"""{parsed}._corrupt_record IS NULL AND array_size({parsed}.documents) = 2
+        AND get({parsed}.documents, 1)['{_END}'] IS NOT NULL"""
     return f"CASE WHEN {complete} THEN get({parsed}.documents, 0) END"
 
 

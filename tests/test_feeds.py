@@ -25,7 +25,8 @@ def test_outcomes(spark):
         "empty": ["{}", '{"data":[ ]}', '{"data":{ }}', '{"data":7}', '{"Data":[1]}']
         + ['{"data":"[down]"}', json.dumps({"data": '{"id":1}'})],
         "malformed": [None, "", "null", "[]", '"x"', "<html>", '{"data":[{"a":1}', "{'data':[1]}"]
-        + ['{"data":[NaN]}', '{"data":[tru,1]}', '{"data":[1]} x', '{"data":[1]},{"data":[1]}'],
+        + ['{"data":[NaN]}', '{"data":[tru,1]}', '{"data":[1]} x', '{"data":[1]},{"data":[1]}']
+        + ['{"id":1},null]}', '{"id":1},{"id":2}]}'],
     }
     rows = [response("search", key, body=body) for key, some in bodies.items() for body in some]
     rows += [response("search", "no_answer", [1], status=None)]
