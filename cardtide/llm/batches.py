@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -79,7 +80,9 @@ def rows_of(batches: Batches, at_once: int = 64) -> Iterator[dict]:
             yield from batch.slice(start, at_once).to_pylist()
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
     expose_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)

@@ -26,6 +26,19 @@ def unpack(rows: DataFrame, **outputs: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
+def side_columns(docs: DataFrame) -> Column:
+    """All columns but ``text`` in one struct ``side``."""
+    quoted = (f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text")
+    return F.struct(*quoted).alias("side")
+
+
+def with_side_columns(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """Rows of ``text`` and ``side`` with just the columns of the table that they came from."""
+    return rows.select(
+        *(name if name == "text" else F.col("side")[name].alias(name) for name in like.columns)
+    )
+
+
 def document_key() -> Column:
     """What identifies and orders documents: ``doc_id``, null last, and then a hash of the text."""
     return F.struct(

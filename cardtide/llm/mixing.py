@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtide.llm.frames import unpack, whole_row, with_running_total
+from cardtide.llm.frames import side_columns, unpack, whole_row, with_running_total
 from cardtide.operators.skew import join_skewed
 from cardtide.scratch import materialize, staged
 
@@ -105,8 +105,7 @@ def account(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _row_key(docs: DataFrame, seed: int) -> Column:
     """A hash of the whole row. It shuffles the queues, and leads from a turn back to its row."""
-    others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text")
-    return F.xxhash64(F.lit(seed), "text", F.to_json(F.struct(*others), {"timeZone": "UTC"}))
+    return F.xxhash64(F.lit(seed), "text", F.to_json(side_columns(docs), {"timeZone": "UTC"}))
 
 
 def _source_targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
