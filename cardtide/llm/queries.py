@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtide.llm import bpe, mixing, sharding, toxicity, vector_search
+from cardtide.llm import (
+    bpe,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    mixing,
+    secret_scan,
+    sharding,
+    toxicity,
+    vector_search,
+)
 
 RECIPE = mixing.Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 
@@ -69,6 +79,58 @@ def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the blocks of lines that earlier documents have."""
+    cleaned = line_dedup.remove_copied_blocks(read_table(spark, folder).select("doc_id", "text"))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license labels, and where the plain base phrases stand in it.
+
+    ``labels`` has those of the base phrases and of the detections that stand, and ``score`` is the
+    confidence of the surest such detection.
+    """
+    base, found = F.col("base"), F.col("found")
+    scanned = licenses.scan(read_table(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        F.filter("detections", lambda detection: detection["base"]).alias("base"),
+        licenses.standing(F.col("detections")).alias("found"),
+    )
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.concat(base["label"], found["label"])).alias("labels"),
+        F.coalesce(F.array_max(found["confidence"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's suspected secrets as ``kind:start:end``, and counts of the fixed kinds."""
+    docs = read_table(spark, folder).select("doc_id", "text")
+    model = secret_scan.train(secret_scan.labelled_samples(docs))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(texts, ",")
+
+    kinds = secret_scan.BASE_KINDS
+    return secret_scan.scan(docs, model).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spelled(of_kind(*kinds)), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+    )
+
+
 def nearest_embeddings(
     spark: SparkSession, folder: str, k: int = 20, every: int = 20, scale: int = 64
 ) -> DataFrame:
@@ -77,6 +139,15 @@ def nearest_embeddings(
     return vector_search.top_inner_products(vectors.where(F.col("vec_id") % every == 0), vectors, k)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of copies and near copies, named by its least id."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, folder))
+
+
 def source_mix(spark: SparkSession, folder: str, recipe: mixing.Recipe = RECIPE) -> DataFrame:
     """How many words a weighted mix of the sources takes from every document."""
     return mixing.account(read_table(spark, folder), recipe)
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
