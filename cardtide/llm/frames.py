@@ -22,8 +22,8 @@ def unpack(rows: DataFrame, **outputs: Column) -> DataFrame:
     """The fields of ``row`` as columns again, with ``outputs`` in place of namesakes or added."""
     fields = rows.schema["row"].dataType.names
     columns = {name.lower(): F.col("row")[name].alias(name) for name in fields}
-    columns |= {name: column.alias(name) for name, column in outputs.items()}
-    return rows.select(*columns.values())
+    columns |= {name: F.col(name) for name in outputs}
+    return rows.withColumns(outputs).select(*columns.values())
 
 
 def side_columns(docs: DataFrame) -> Column:
