@@ -40,6 +40,8 @@ _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
 # This share of every state's probability is spread evenly, so that no step is ruled out.
 _SMOOTHING = 0.1
 
+# Characters that rulers and placeholders repeat.
+_FILLERS = "-_+/xXA0"
 # Words that the names in programs, settings and addresses are commonly made of.
 _NAME_WORDS = """abstract access account add address api application array async auth background base
     block body box buffer build button cache callback change check child class click client code
@@ -201,6 +203,7 @@ def _made_up_name(number: Column) -> Column:
         F.upper(F.concat_ws("_", *parts)),
         F.concat_ws("_", *parts[:2], F.abs(F.xxhash64(number)) % 10**8),
         F.concat_ws("/", parts[0], day, parts[1]),
+        F.concat_ws("_", parts[0], F.repeat(_pick(F.lit(list(_FILLERS)), number, 0), 8)),
     ]
     return _pick(F.array(*styles), number, len(parts))
 
