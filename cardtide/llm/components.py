@@ -31,10 +31,10 @@ def connected_components(
         found = map_batches(
             graph.repartition(tasks), partial(_roots, seed), "key long, root long, bid long"
         )
+        if tasks == 1:
+            return materialize(found.selectExpr("key", "root AS component"), "roots")
         roots = found.groupBy("key").agg(F.min_by("root", "bid").alias("component"))
         roots = materialize(roots, "roots")
-        if tasks == 1:
-            return roots
         for end in graph.columns:
             graph = join_skewed(graph, roots.toDF(end, "root"), [end])
             graph = graph.withColumn(end, F.col("root")).drop("root")

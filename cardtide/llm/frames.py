@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardtide.scratch import materialize
@@ -12,6 +13,8 @@ from cardtide.scratch import materialize
 # A table of a few numbers per row is broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = 1_000_000
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole_row() -> Column:
     """All columns in one struct ``row``, where no working column can clash with them."""
@@ -53,6 +56,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as it ends, not at some later garbage collection.
+
+    For steps that end in a written table, the disks then hold the largest step instead of the sum.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,

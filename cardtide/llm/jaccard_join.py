@@ -29,7 +29,13 @@ from pyspark.sql import functions as F
 from cardtide.llm import partenum
 from cardtide.llm.batches import Batches, Lists, chunks, map_batches, rows_of, utf8
 from cardtide.llm.components import connected_components, least_connected
-from cardtide.llm.frames import broadcast_if_small, document_key, unpack, whole_row
+from cardtide.llm.frames import (
+    broadcast_if_small,
+    document_key,
+    releasing_shuffles,
+    unpack,
+    whole_row,
+)
 from cardtide.llm.words import SHINGLE_WORDS, shingle_sets
 from cardtide.operators.skew import join_skewed, with_group_totals
 from cardtide.scratch import materialize, staged
@@ -119,7 +125,7 @@ def _neighbourhoods(
     texts = docs.select(document_key().alias("doc"), utf8().alias("text"))
     schema = f"doc {dict(texts.dtypes)['doc']}, size long, probes array<long>"
     probed = map_batches(texts, partial(_probe, similarity), schema)
-    with ExitStack() as tables:
+    with releasing_shuffles(docs.sparkSession), ExitStack() as tables:
         with staged(probed.withColumn("key", F.col("doc.text_key"))) as probed:
             sized = materialize(probed.drop("probes"), "set-sizes")
             suspects = tables.enter_context(staged(_suspects(probed, similarity)))
