@@ -50,7 +50,7 @@ class Training:
 
     max_examples: int = 20_000
     max_features: int = 4096
-    min_evidence: float = 15.0
+    min_evidence: float = 3.84
     pairing: float = 1.0
     swapper: Swapper = field(default_factory=Swapper)
     l1: float = 0.3
