@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardtide.analytics import GRADE_SERIES
 from cardtide.analytics.history import priced
 from cardtide.functions import ColumnOrName, as_column
+from cardtide.functions.grades import RESALE_GRADES
 from cardtide.functions.money import BUY_HIGH_SHARE, percent_change
 from cardtide.functions.text import card_label, or_empty
 from cardtide.operators.series import endpoints
@@ -44,16 +45,24 @@ def digest(candidates: DataFrame) -> DataFrame:
     )
 
 
-def advise(candidates: DataFrame, week: DataFrame, picks: int) -> DataFrame:
+def usual_sales(prices: DataFrame) -> float:
+    """The median sales of all of one day's quotes in the resale grades, or ``SLOW_SALES`` if more.
+
+    Spark's median holds only the distinct counts, which are few.
+    """
+    quoted = priced(prices, grades=RESALE_GRADES)
+    return max(quoted.agg(F.median("sales_count")).first()[0] or 0, SLOW_SALES)
+
+
+def advise(candidates: DataFrame, week: DataFrame, picks: int, slow_below: float) -> DataFrame:
     """Buying advice from the candidates and the ``week``'s prices, as lines in three sections.
 
     ``opportunity`` names the ``picks`` candidates with the most margin on offer (margin a copy
     times recent sales), leaving out those whose price fell this week by more than the margin.
-    ``turnover`` says of every candidate how safe it is to stock. ``tip`` sums up.
+    ``turnover`` says of every candidate how safe it is to stock; it is slow if its sales are below
+    ``slow_below``. ``tip`` sums up.
     """
-    shortlist = Window.partitionBy()
     by_margin = Window.orderBy("falling", F.expr("margin_usd * sales_count").desc(), "rank")
-    slow_below = F.greatest(F.median("sales_count").over(shortlist), F.lit(SLOW_SALES))
     their_week = priced(week).join(candidates, list(GRADE_SERIES), "left_semi")
     rated = (
         candidates.join(endpoints(their_week, GRADE_SERIES, "median_usd"), list(GRADE_SERIES))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardtide.analytics import GRADE_SERIES
 from cardtide.analytics.quotes import of_grade, priced_between, with_company_and_score
-from cardtide.functions.money import percent_change
+from cardtide.functions.money import Rates, percent_change, price_text
 from cardtide.operators.ranking import top
 from cardtide.operators.series import endpoints, with_previous
 
@@ -85,13 +85,55 @@ def steepest_drops(
     return top(chosen, count, "change_pct", *GRADE_SERIES)
 
 
-def sudden_drops(prices: DataFrame, share: Decimal = ALERT_SHARE) -> DataFrame:
-    """The positive prices that are at most ``share`` of their series' positive price before."""
+def sudden_drops(prices: DataFrame, before: Column) -> DataFrame:
+    """The positive prices that fell sharply from their series' positive price before.
+
+    ``before`` holds any ``captured_on`` and ``median_usd`` that precede a series' first row.
+    """
     return (
         with_previous(prices.where("median_usd > 0"), GRADE_SERIES, "median_usd")
-        .where(F.col("median_usd") <= F.col("previous") * F.lit(share))
-        .selectExpr(
-            *GRADE_SERIES, "captured_on", "median_usd", "previous_on", "previous AS previous_usd"
+        .select(
+            *GRADE_SERIES,
+            "captured_on",
+            "median_usd",
+            F.coalesce("previous_on", before["captured_on"]).alias("previous_on"),
+            F.coalesce("previous", before["median_usd"]).alias("previous_usd"),
         )
+        .where(_fell_sharply())
         .withColumn("change_pct", percent_change("previous_usd", "median_usd"))
     )
+
+
+def last_two_prices(prices: DataFrame) -> DataFrame:
+    """Per series, its latest positive price, however old, and the one before it."""
+    age = F.row_number().over(Window.partitionBy(*GRADE_SERIES).orderBy(F.desc("captured_on")))
+    return (
+        prices.where("median_usd > 0")
+        .withColumn("age", age)
+        .where("age <= 2")
+        .groupBy(*GRADE_SERIES)
+        .agg(
+            F.max("captured_on").alias("captured_on"),
+            F.expr("max(median_usd) FILTER (WHERE age = 1) AS median_usd"),
+            F.expr("max(captured_on) FILTER (WHERE age = 2) AS previous_on"),
+            F.expr("max(median_usd) FILTER (WHERE age = 2) AS previous_usd"),
+        )
+    )
+
+
+def quote_board(quotes: DataFrame, cards: DataFrame, rates: Rates) -> DataFrame:
+    """The :func:`last_two_prices` with card names, drop alerts, and prices in three currencies."""
+    return quotes.join(cards, "tcgplayer_id", "left").select(
+        *GRADE_SERIES,
+        "name",
+        "captured_on",
+        "median_usd",
+        "previous_on",
+        "previous_usd",
+        _fell_sharply().eqNullSafe(True).alias("alert"),
+        price_text("median_usd", rates).alias("price_text"),
+    )
+
+
+def _fell_sharply() -> Column:
+    return F.col("median_usd") <= F.col("previous_usd") * F.lit(ALERT_SHARE)

@@ -11,12 +11,14 @@ from cardtide.functions.money import BUY_HIGH_SHARE, BUY_LOW_SHARE, Rates
 from cardtide.functions.text import words
 from cardtide.operators.matching import match_phrases
 from cardtide.operators.ranking import newest_per_key, rank_by_count
-from cardtide.operators.series import endpoints
+from cardtide.operators.series import endpoints, in_time
 from cardtide.operators.skew import aggregate_with_median, join_skewed
 
+SALES_DAYS = 14
+
 
 def dated(results: DataFrame) -> DataFrame:
-    """Search results with their ``captured_on``; the other functions here start from these."""
+    """Search results with their ``captured_on``."""
     return results.withColumn("captured_on", utc_date("fetched_at"))
 
 
@@ -25,12 +27,19 @@ def current_offers(results: DataFrame) -> DataFrame:
     return newest_per_key(results, "listing_id").select("listing_id", "title", "price_mxn")
 
 
-def units_sold(results: DataFrame) -> DataFrame:
-    """Per listing seen with a sold counter on two days or more, how much the counter grew.
+def stored_offers(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The same from the stored catalog and its snapshots."""
+    latest = F.max_by("price_mxn", "captured_on").alias("price_mxn")
+    prices = snapshots.groupBy("listing_id").agg(latest)
+    return catalog.join(prices, "listing_id").select("listing_id", "title", "price_mxn")
+
+
+def units_sold(snapshots: DataFrame) -> DataFrame:
+    """Per listing with a sold counter on two days or more, how much the counter grew.
 
     A counter that was reset counts as no sales.
     """
-    daily = newest_per_key(results, "listing_id", "captured_on").where("sold_quantity IS NOT NULL")
+    daily = snapshots.where("sold_quantity IS NOT NULL")
     return (
         endpoints(daily, ["listing_id"], "sold_quantity")
         .where("first_day < last_day")
@@ -45,10 +54,33 @@ def units_sold(results: DataFrame) -> DataFrame:
     )
 
 
-def term_stats(results: DataFrame) -> DataFrame:
-    """Per search term and day: its listings, their median price and their summed sold counters."""
+def rolling_units_sold(snapshots: DataFrame, days: int = SALES_DAYS) -> DataFrame:
+    """Per listing and calendar day, its :func:`units_sold` in the ``days`` up to then, if any.
+
+    A counter holds until the listing's next one, so a listing also counts on days it was not seen.
+    """
+    series = in_time("listing_id")
+    gap = F.date_diff(F.lead("captured_on").over(series), "captured_on")
+    earliest = F.first("counted", ignorenulls=True).over(series.rangeBetween(-days, 0))
+    return (
+        snapshots.where("sold_quantity IS NOT NULL")
+        .withColumn("holds_for", F.least(gap - 1, F.lit(days)))
+        .selectExpr("*", "explode(sequence(0, holds_for)) AS age")
+        .selectExpr(
+            "listing_id",
+            "date_add(captured_on, age) AS captured_on",
+            "bigint(sold_quantity) AS latest",
+            "if(age = 0, sold_quantity, NULL) AS counted",
+        )
+        .select("listing_id", "captured_on", (F.col("latest") - earliest).alias("units_sold"))
+        .where("units_sold > 0")
+    )
+
+
+def term_stats(sightings: DataFrame) -> DataFrame:
+    """From one row per search term, day and listing: listings, median price and summed counters."""
     return aggregate_with_median(
-        newest_per_key(results, "search_term", "captured_on", "listing_id"),
+        sightings,
         ["search_term", "captured_on"],
         "price_mxn",
         F.count("*").alias("listings"),
@@ -84,6 +116,32 @@ def keyword_stats(offers: DataFrame, sold: DataFrame, wanted: DataFrame) -> Data
     )
 
 
+def mentions(catalog: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every ``listing_id`` with the ``kind`` and ``phrase`` of each keyword in its title."""
+    return match_phrases(catalog.select("listing_id", words("title").alias("words")), wanted)
+
+
+def keyword_history(snapshots: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """Per keyword and day: the listings seen, their median price, recent units sold, and rank."""
+    key = ["kind", "phrase", "captured_on"]
+    seen = aggregate_with_median(
+        snapshots.join(mentioned, "listing_id"), key, "price_mxn", F.count("*").alias("listings")
+    )
+    sold = (
+        rolling_units_sold(snapshots.join(mentioned, "listing_id", "semi"))
+        .join(mentioned, "listing_id")
+        .groupBy(*key)
+        .agg(F.sum("units_sold").alias("units_sold"))
+    )
+    stats = (
+        seen.join(sold, key, "left")
+        .fillna(0, ["units_sold"])
+        .withColumnsRenamed({"phrase": "keyword", "median": "median_price_mxn"})
+        .withColumn("ranking", F.struct("kind", "captured_on"))
+    )
+    return rank_by_count(stats, "ranking", "units_sold").drop("ranking")
+
+
 def match_quotes(offers: DataFrame, prices: DataFrame, cards: DataFrame) -> DataFrame:
     """Pair offers with the day's top-grade quotes whose card and grade their title names.
 

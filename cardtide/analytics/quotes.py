@@ -1,6 +1,6 @@
 """One day's prices: what is on offer, what fits a budget, and what a higher grade adds.
 
-``prices`` are always the snapshot rows of a single capture day.
+``prices`` are always the snapshot rows of a single capture day, and ``history`` those of all days.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardtide.analytics import GRADE_SERIES
 from cardtide.functions import grades
 from cardtide.functions.money import BUY_HIGH_SHARE, BUY_LOW_SHARE, percent_change, share_of
 from cardtide.operators.ranking import first_per_key, top
@@ -129,12 +130,7 @@ def resale_candidates(
     prices: DataFrame, cards: DataFrame, low: float, high: float, count: int
 ) -> DataFrame:
     """The most traded top-grade quotes in a price range, with the price worth paying for each."""
-    traded = prices.where(
-        F.col("grade").isin(*grades.RESALE_GRADES)
-        & priced_between("median_usd", low, high)
-        & F.col("sales_count").isNotNull()
-    )
-    return top(traded.join(cards, "tcgplayer_id"), count, *_best_sellers_first()).select(
+    return top(_traded(prices, cards, low, high), count, *_best_sellers_first()).select(
         "rank",
         "tcgplayer_id",
         "grade",
@@ -144,9 +140,60 @@ def resale_candidates(
         "median_usd",
         "average_usd",
         "sales_count",
+        *_purchase_range(),
+    )
+
+
+def daily_candidates(
+    history: DataFrame, cards: DataFrame, low: float, high: float, count: int
+) -> DataFrame:
+    """The :func:`resale_candidates` of every day. Each task passes on only its best of a day."""
+    rank = F.row_number().over(Window.partitionBy("captured_on").orderBy(*_best_sellers_first()))
+    return (
+        _traded(history, cards, low, high)
+        .withColumns({"bought_on": F.col("captured_on"), "rank": rank})
+        .where(F.col("rank") <= count)
+        .select("bought_on", "rank", *GRADE_SERIES, "median_usd", *_purchase_range())
+    )
+
+
+def with_resales(bought: DataFrame, history: DataFrame, days: int) -> DataFrame:
+    """Add each purchase's last positive price of the following ``days``, and the profit at it."""
+    chances = bought.selectExpr(
+        "bought_on",
+        "rank",
+        *GRADE_SERIES,
+        f"explode(sequence(bought_on + 1, bought_on + {days})) AS captured_on",
+    )
+    resales = (
+        history.where(F.col("grade").isin(*grades.RESALE_GRADES) & (F.col("median_usd") > 0))
+        .join(chances, [*GRADE_SERIES, "captured_on"])
+        .groupBy("bought_on", "rank")
+        .agg(
+            F.max("captured_on").alias("sold_on"),
+            F.max_by("median_usd", "captured_on").alias("sold_usd"),
+        )
+    )
+    return bought.join(resales, ["bought_on", "rank"], "left").selectExpr(
+        "*",
+        "sold_usd - buy_high_usd AS profit_low_usd",
+        "sold_usd - buy_low_usd AS profit_high_usd",
+    )
+
+
+def _traded(prices: DataFrame, cards: DataFrame, low: float, high: float) -> DataFrame:
+    return prices.where(
+        F.col("grade").isin(*grades.RESALE_GRADES)
+        & priced_between("median_usd", low, high)
+        & F.col("sales_count").isNotNull()
+    ).join(cards, "tcgplayer_id")
+
+
+def _purchase_range() -> list[Column]:
+    return [
         share_of("median_usd", BUY_LOW_SHARE).alias("buy_low_usd"),
         share_of("median_usd", BUY_HIGH_SHARE).alias("buy_high_usd"),
-    )
+    ]
 
 
 def _choice_order() -> list[Column]:

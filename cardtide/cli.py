@@ -22,14 +22,15 @@ from pyspark.sql import SparkSession
 from cardtide import plans
 from cardtide.loads.cards import GRADED_JOBS, load_catalog, load_graded, load_rates
 from cardtide.loads.interest import load_market_interest, load_term_interest
-from cardtide.loads.listings import load_listings
+from cardtide.loads.listings import load_listings, refresh_marketplace
 from cardtide.loads.quarantine import sort_responses
 from cardtide.loads.refresh import Refresh
 from cardtide.loads.reports import JobReport
 from cardtide.session import build_session
-from cardtide.sources import Folder, Period, Store, Tables, open_tables
+from cardtide.sources import Folder, Store, Tables, open_tables
 from cardtide.sources.folder import FILE_FORMATS, write_files
-from cardtide.streaming import alerts, ingest, monitors
+from cardtide.sources.increments import WholeRuns
+from cardtide.streaming import alerts, board, ingest, monitors
 from cardtide.tables import FEED_RESPONSES, GRADE_PRICES, INTEREST_FRAMES, STORED_TABLES
 
 LOADS = {
@@ -38,6 +39,7 @@ LOADS = {
     "terms": load_term_interest,
     "market": load_market_interest,
     "listings": load_listings,
+    "marketplace": refresh_marketplace,
     "rates": load_rates,
 }
 
@@ -45,6 +47,7 @@ LOADS = {
 INGEST_STREAMS = {
     "catalog": (FEED_RESPONSES, ingest.stream_catalog),
     "graded": (FEED_RESPONSES, ingest.stream_graded),
+    "board": (FEED_RESPONSES, board.stream_board),
     "interest": (INTEREST_FRAMES, ingest.stream_interest),
 }
 WATCHING_STREAMS = {
@@ -71,11 +74,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> list[JobReport]:
-    return LOADS[args.job](*_places(spark, args))
+    if args.sets and args.job != "sets":
+        raise ValueError("--sets goes with the job sets")
+    options = {"sets": args.sets} if args.sets else {}
+    return LOADS[args.job](*_places(spark, args), **options)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> list[JobReport]:
-    refresh = Refresh(*_places(spark, args), args.name)
+    refresh = Refresh(*_places(spark, args), args.full)
     reports = refresh.run()
     refresh.changes().show(truncate=False)
     return reports
@@ -84,6 +90,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> list[JobReport]:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     landing, store = Folder(spark, args.landing), Store.open(spark, args.store, args.seed)
     table, run = {**INGEST_STREAMS, **WATCHING_STREAMS}[args.stream]
+    if args.stream == "alerts" and not landing.has(table):
+        alerts.alert_on_stored_prices(store)
+        return
     rows = landing.read_stream(table, args.files_per_batch)
     if args.stream in INGEST_STREAMS:
         run(rows, landing, store)
@@ -115,7 +124,7 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 def _places(spark: SparkSession, args: argparse.Namespace) -> tuple[Tables, Store]:
     landing = Folder(spark, args.landing)
     store = Store.open(spark, args.store, args.seed)
-    return Period(landing, first=args.since) if args.since else landing, store
+    return WholeRuns.fetched_since(landing, args.since) if args.since else landing, store
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -125,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--store", required=True, help="store to write; started if it is new")
     writing.add_argument("--seed", help="folder of existing tables for a new store to rest on")
     loading = argparse.ArgumentParser(add_help=False, parents=[writing])
-    loading.add_argument("--since", type=date.fromisoformat, help="skip what was fetched earlier")
+    loading.add_argument("--since", type=date.fromisoformat, help="skip runs that ended earlier")
 
     parser = argparse.ArgumentParser(prog="cardtide", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, what spark-submit says")
@@ -136,10 +145,12 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    command("load", _load, "run one load", loading).add_argument("job", choices=LOADS)
+    load = command("load", _load, "run one load", loading)
+    load.add_argument("job", choices=LOADS)
+    load.add_argument("--sets", nargs="+", help="the sets to load; by default, all that landed")
 
     refresh = command("refresh", _refresh, "run all card and interest loads", loading)
-    refresh.add_argument("--name", help="name to resume by; by default it follows from the input")
+    refresh.add_argument("--full", action="store_true", help="also reload unchanged files")
 
     stream = command("stream", _stream, "process the files that landed since last time", writing)
     stream.add_argument("stream", choices=[*INGEST_STREAMS, *WATCHING_STREAMS])

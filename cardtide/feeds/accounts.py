@@ -128,15 +128,15 @@ def search(entries: DataFrame) -> Account:
     return Account("search", units, "true")
 
 
-def terms(frames: DataFrame, active_terms: DataFrame) -> Account:
+def terms(frames: DataFrame, active_terms: DataFrame, writes: DataFrame) -> Account:
     """Per term: watch entries answered, even without points, or refused; and the dates saved."""
     answers = _count(
         with_watchers(interest.of_job(frames, interest.TERMS), active_terms),
         "if(bool_and(failed), 0, max(watchers)) AS saved",
         "if(bool_and(failed), max(watchers), 0) AS refused",
     )
-    writes = interest.term_writes(frames, active_terms).withColumnRenamed("term", "subject")
-    points = count_days(writes, UNIT, "trend_date", points="true")
+    saved = writes.withColumnRenamed("term", "subject")
+    points = count_days(saved, UNIT, "trend_date", points="true")
     units = answers.join(points, list(UNIT), "left").fillna(0)
     return Account("terms", units, derived=_unsaved_fail(active_terms))
 

@@ -6,11 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.feeds.pages import FETCH, fetch_ends
-from cardtide.feeds.responses import FAILED, PAGED_FEEDS, SEARCH, WATCH, of_feeds
+from cardtide.feeds.responses import (
+    CATALOG,
+    FAILED,
+    PAGED_FEEDS,
+    RETRYABLE,
+    SEARCH,
+    WATCH,
+    of_feeds,
+)
 from cardtide.feeds.watchlists import only_watched
 from cardtide.operators.ranking import first_per_key, top
 
 
+def still_scheduled(
+    requests: DataFrame, active_sets: DataFrame, active_cards: DataFrame
+) -> DataFrame:
+    """The requests without those of sets and cards that no active watch entry asks for."""
+    wanted = active_sets.select(F.lit(CATALOG).alias("feed"), "request_key").union(
+        active_cards.select(F.lit(WATCH), "request_key")
+    )
+    marked = wanted.distinct().withColumn("watched", F.lit(True))
+    return (
+        requests.join(marked, ["feed", "request_key"], "left")
+        .where(F.col("watched") | ~F.col("feed").isin(CATALOG, WATCH))
+        .drop("watched")
+    )
+
+
+def worth_retrying(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The :func:`unfinished_requests` whose page is missing, or whose last failure may pass."""
+    page = F.expr(f"if(feed IN {PAGED_FEEDS}, page, 1) AS page")
+    retryable = F.expr(f"max(struct(fetched_at, ingest_seq, ({RETRYABLE}) AS value)).value")
+    last_attempts = responses.groupBy(*FETCH, page).agg(retryable.alias("retryable"))
+    return (
+        requests.join(last_attempts, [*FETCH, "page"], "left")
+        .where("reason = 'missing' OR retryable")
+        .select(*requests.columns)
+    )
+
+
 def unfinished_requests(entries: DataFrame) -> DataFrame:
     """The requests that were left unanswered by the run that tried them last, and the ``reason``.
 

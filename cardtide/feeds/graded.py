@@ -6,6 +6,7 @@ fields may fill a gap.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import chain
 
@@ -96,6 +97,13 @@ def parse(responses: DataFrame, *feeds: str, grades: bool = True) -> DataFrame:
     )
 
 
+def only_sets(responses: DataFrame, sets: Sequence[str] | None) -> DataFrame:
+    """The responses without the pages of other sets than the named ones, if any are named."""
+    if sets is None:
+        return responses
+    return responses.where((F.col("feed") != SETS) | F.col("request_key").isin(list(sets)))
+
+
 def lookup_cards(responses: DataFrame, *feeds: str) -> DataFrame:
     """The ids and name of every card that a lookup found. Prices are skipped, not parsed.
 
@@ -131,19 +139,12 @@ def search_writes(entries: DataFrame) -> DataFrame:
     return _as_writes(of_feeds(entries, SEARCH))
 
 
-def card_writes(
-    entries: DataFrame, active_cards: DataFrame, related: DataFrame | None = None
-) -> DataFrame:
-    """The writes of all four feeds as one log.
-
-    Movers and set pages depend on other responses. If ``entries`` may lack those, as a stream's
-    batch does, they are taken from the ``related`` entries instead.
-    """
-    related = entries if related is None else related
+def card_writes(entries: DataFrame, active_cards: DataFrame) -> DataFrame:
+    """The writes of all four feeds as one log."""
     logs = (
         watch_writes(entries, active_cards),
-        mover_writes(related),
-        set_writes(related),
+        mover_writes(entries),
+        set_writes(entries),
         search_writes(entries),
     )
     return reduce(DataFrame.unionByName, logs)
@@ -158,15 +159,21 @@ def watch_outcomes(runs: DataFrame, cards: DataFrame, active_cards: DataFrame) -
     """Per run and active watch entry: ``saved``, ``no_id`` or ``no_result``, and the id found.
 
     Every entry is answered for every run, also if it was never requested. The two meet in blocks
-    of entries, so neither has to fit in one task or be broadcast.
+    of entries. Their product is far larger than either, which Spark cannot foresee, so the blocks
+    are dealt to a stated number of tasks.
     """
+    spark = runs.sparkSession
+    tasks = max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
     run_blocks = (
         runs.select("run_id")
         .distinct()
         .selectExpr("run_id", f"explode(sequence(0, {_WATCH_BLOCKS - 1})) AS block")
     )
-    expected = active_cards.withColumn("block", F.pmod(F.hash("watch_id"), _WATCH_BLOCKS)).join(
-        run_blocks, "block"
+    entry_blocks = active_cards.withColumn("block", F.pmod(F.hash("watch_id"), _WATCH_BLOCKS))
+    expected = entry_blocks.repartition(tasks, "block").join(
+        run_blocks.repartition(tasks, "block"), "block"
     )
     newest_id = """max_by(tcgplayer_id, struct(fetched_at, ingest_seq))
         FILTER (WHERE tcgplayer_id IS NOT NULL) AS found_id"""

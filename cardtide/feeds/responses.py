@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cardtide.functions import ragged_json as json
 from cardtide.functions.dates import utc_date
-from cardtide.operators.skew import spread
-from cardtide.tables import FEED_RESPONSES
+from cardtide.operators.skew import broadcast_if_small, spread
+from cardtide.scratch import materialize
 
 CATALOG = "catalog"
 SETS = "sets"
@@ -40,6 +40,10 @@ ENTRY_COLUMNS = (*RESPONSE_COLUMNS, "entry_no")
 ONE_PER_RESPONSE = "coalesce(entry_no, 1) = 1"
 FAILED = "outcome IN ('no_answer', 'http_error', 'malformed')"
 
+TOO_MANY_REQUESTS = 429
+# Failures that may pass: no answer, throttling, and errors of the server.
+RETRYABLE = f"status IS NULL OR status = {TOO_MANY_REQUESTS} OR status >= 500"
+
 
 def of_feeds(rows: DataFrame, *feeds: str) -> DataFrame:
     return rows.where(F.col("feed").isin(*feeds))
@@ -76,8 +80,14 @@ def open_bodies(responses: DataFrame) -> DataFrame:
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Every response once, with its ``captured_on``, number of ``copies`` and ``outcome``."""
-    distinct = responses.groupBy(*FEED_RESPONSES.columns).agg(F.count("*").alias("copies"))
+    """Every response once, with its ``captured_on``, number of ``copies`` and ``outcome``.
+
+    Copies are counted by ``ingest_seq`` alone, and only the few repeated bodies are compared.
+    """
+    copies = responses.groupBy("ingest_seq").agg(F.count("*").alias("copies"))
+    repeated = broadcast_if_small(materialize(copies.where("copies > 1"), "repeats"))
+    single = responses.join(repeated, "ingest_seq", "anti").withColumn("copies", F.lit(1))
+    distinct = responses.join(repeated, "ingest_seq").distinct().unionByName(single)
     return open_bodies(distinct).select(
         *distinct.columns, utc_date("fetched_at").alias("captured_on"), "outcome"
     )

@@ -21,10 +21,9 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, target = resolve(spark, path)
-    return file_system.getContentSummary(target).getLength()
+    return file_system.getFileStatus(target).isDirectory()
 
 
 def scanned_bytes(rows: DataFrame) -> int:
@@ -32,16 +31,14 @@ def scanned_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def modified(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds since the epoch."""
-    file_system, target = resolve(spark, path)
-    return file_system.getFileStatus(target).getModificationTime()
+def literal(path: str) -> str:
+    """A path as a pattern that matches nothing but itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The paths below ``folder`` that match ``pattern``, each as its names from there on."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, target = resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, target = resolve(spark, f"{literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     matches = file_system.globStatus(target) or []
     return [match.getPath().toString().split("/")[-depth:] for match in matches]
@@ -70,7 +67,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(value, indent=2).encode())
+        stream.write(json.dumps(value, indent=2, default=str).encode())
     finally:
         stream.close()
     if not file_system.rename(draft, target):

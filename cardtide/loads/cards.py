@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardtide.feeds import accounts, catalog, graded, rates, watchlists
 from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST, SEARCH, SETS, WATCH
+from cardtide.functions.dates import utc_date
 from cardtide.loads.reports import JobReport, file_report
 from cardtide.operators.merge import fetch_order
 from cardtide.scratch import staged
 from cardtide.session import run_together
 from cardtide.sources import Store, Tables
+from cardtide.sources.store import partitions_of
 from cardtide.tables import (
     CATALOG_CARDS,
     CATALOG_WATCH_SETS,
@@ -34,24 +37,38 @@ GRADED_JOBS = {
 }
 
 
-def save_catalog(store: Store, writes: DataFrame) -> None:
-    """Merge catalog writes into the cards and into their daily variant prices."""
-    with staged(writes) as cards:
-        run_together(
-            store.spark,
-            lambda: store.upsert(CATALOG_CARDS, cards),
-            lambda: store.upsert(VARIANT_PRICES, catalog.price_writes(cards)),
-        )
-
-
-def save_graded(store: Store, writes: DataFrame) -> None:
-    """Merge graded writes into the cards and into their daily grade prices."""
-    with staged(writes) as cards:
-        run_together(
-            store.spark,
-            lambda: store.upsert(GRADED_CARDS, cards),
-            lambda: store.upsert(GRADE_PRICES, graded.price_writes(cards)),
-        )
+def save_catalog(store: Store, entries: DataFrame, active_sets: DataFrame) -> None:
+    """Merge the cards among staged catalog entries into the cards and their variant prices.
+
+    The entries tell which buckets and days may change, so the writes take no pass of their own.
+    """
+    cards = catalog.card_writes(entries, active_sets)
+    buckets, days = partitions_of(_dated(entries.where("has_id")), CATALOG_CARDS, VARIANT_PRICES)
+    run_together(
+        store.spark,
+        lambda: store.upsert(CATALOG_CARDS, cards, buckets),
+        lambda: store.upsert(VARIANT_PRICES, catalog.price_writes(cards), days),
+    )
+
+
+def save_graded(store: Store, entries: DataFrame, cards: DataFrame) -> None:
+    """Merge the writes of ``cards``, made from staged entries, into both graded tables."""
+    card_id = F.expr(f"if(feed = '{MOVER_DETAIL}', request_key, tcgplayer_id)")
+    named = entries.where(f"is_card AND feed != '{MOVER_LIST}'").withColumn("tcgplayer_id", card_id)
+    buckets, days = partitions_of(_dated(named), GRADED_CARDS, GRADE_PRICES)
+    run_together(
+        store.spark,
+        lambda: store.upsert(GRADED_CARDS, cards, buckets),
+        lambda: store.upsert(GRADE_PRICES, graded.price_writes(cards), days),
+    )
+
+
+def save_rates(store: Store, responses: DataFrame) -> int:
+    """Keep the exchange rates among the responses, and return how many there were."""
+    with staged(rates.parse(responses).distinct(), store.spark) as landed:
+        if saved := landed.count():
+            store.upsert(EXCHANGE_RATES, landed.select("*", fetch_order()))
+    return saved
 
 
 def load_catalog(landing: Tables, store: Store) -> list[JobReport]:
@@ -60,22 +77,29 @@ def load_catalog(landing: Tables, store: Store) -> list[JobReport]:
     with staged(catalog.parse(landing.read(FEED_RESPONSES))) as entries:
         _, report = run_together(
             store.spark,
-            lambda: save_catalog(store, catalog.card_writes(entries, active)),
+            lambda: save_catalog(store, entries, active),
             lambda: file_report(store, accounts.catalog(entries, active)),
         )
     return [report]
 
 
 def load_graded(
-    landing: Tables, store: Store, jobs: Sequence[str] = tuple(GRADED_JOBS)
+    landing: Tables,
+    store: Store,
+    jobs: Sequence[str] = tuple(GRADED_JOBS),
+    sets: Sequence[str] | None = None,
 ) -> list[JobReport]:
-    """Load any of the graded jobs. Together they share one parse and one merge of each table."""
+    """Load any of the graded jobs. Together they share one parse and one merge of each table.
+
+    The job for whole sets takes the named ``sets``, or else every set that landed.
+    """
     feeds = [feed for job in jobs for feed in GRADED_JOBS[job]]
-    with staged(graded.parse(landing.read(FEED_RESPONSES), *feeds)) as entries:
+    responses = graded.only_sets(landing.read(FEED_RESPONSES), sets)
+    with staged(graded.parse(responses, *feeds)) as entries:
         logs, job_accounts = zip(*(_graded_job(job, entries, landing) for job in jobs))
         _, *reports = run_together(
             store.spark,
-            lambda: save_graded(store, reduce(DataFrame.unionByName, logs)),
+            lambda: save_graded(store, entries, reduce(DataFrame.unionByName, logs)),
             *(partial(file_report, store, account) for account in job_accounts),
         )
     return reports
@@ -83,11 +107,11 @@ def load_graded(
 
 def load_rates(landing: Tables, store: Store) -> list[JobReport]:
     """Keep the landed exchange rates, so that reports on the store can show pesos and yen."""
-    with staged(rates.parse(landing.read(FEED_RESPONSES)).distinct()) as landed:
-        saved = landed.count()
-        if saved:
-            store.upsert(EXCHANGE_RATES, landed.select("*", fetch_order()))
-    return [JobReport("rates", True, {"saved": saved})]
+    return [JobReport("rates", True, {"saved": save_rates(store, landing.read(FEED_RESPONSES))})]
+
+
+def _dated(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("captured_on", utc_date("fetched_at"))
 
 
 def _graded_job(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cardtide.analytics import demand
 from cardtide.feeds import accounts, interest, watchlists
 from cardtide.loads.reports import JobReport, file_report
+from cardtide.operators.merge import WRITE_ORDER
 from cardtide.scratch import staged
 from cardtide.session import run_together
 from cardtide.sources import Store, Tables
@@ -25,11 +26,13 @@ def load_term_interest(landing: Tables, store: Store) -> list[JobReport]:
     """Load the frames of watched terms. Revised values overwrite the stored ones."""
     frames = landing.read(INTEREST_FRAMES)
     active = watchlists.active_terms(landing.read(TRENDS_WATCH_TERMS))
-    _, report = run_together(
-        store.spark,
-        lambda: store.upsert(TERM_INTEREST, interest.term_writes(frames, active)),
-        lambda: file_report(store, accounts.terms(frames, active)),
-    )
+    points = interest.term_writes(frames, active)
+    with staged(points.select(*TERM_INTEREST.columns, "run_id", WRITE_ORDER)) as writes:
+        _, report = run_together(
+            store.spark,
+            lambda: store.upsert(TERM_INTEREST, writes),
+            lambda: file_report(store, accounts.terms(frames, active, writes)),
+        )
     return [report]
 
 
@@ -40,10 +43,16 @@ def plan_term_requests(store: Store) -> DataFrame:
     return store.read(TERM_REQUESTS)
 
 
-def load_market_interest(landing: Tables, store: Store) -> list[JobReport]:
-    """Load the frames of the best sellers' terms, keeping one version of a series per day."""
+def load_market_interest(
+    landing: Tables, store: Store, requests: DataFrame | None = None
+) -> list[JobReport]:
+    """Load the frames of planned terms, keeping one version of a series per day.
+
+    Without ``requests``, the terms of the current best sellers are planned first.
+    """
     frames = landing.read(INTEREST_FRAMES)
-    with staged(interest.market_writes(frames, plan_term_requests(store))) as writes:
+    planned = plan_term_requests(store) if requests is None else requests
+    with staged(interest.market_writes(frames, planned)) as writes:
         account = accounts.market(frames, writes.withColumnRenamed("search_term", "term"))
         _, report = run_together(
             store.spark,

@@ -1,27 +1,94 @@
-"""The load of marketplace search results into a catalog of listings and their daily snapshots."""
+"""The marketplace tracker: listings, their daily snapshots, and figures per term and keyword."""
 
 from __future__ import annotations
 
-from cardtide.analytics.listings import dated
+from pyspark.sql import functions as F
+
+from cardtide.analytics import listings
+from cardtide.feeds import watchlists
 from cardtide.loads.reports import JobReport
-from cardtide.operators.merge import fetch_order
+from cardtide.operators.merge import WRITE_ORDER, fetch_order, write_order
+from cardtide.scratch import staged
 from cardtide.session import run_together
 from cardtide.sources import Store, Tables
-from cardtide.tables import LISTING_RESULTS, LISTING_SNAPSHOTS, LISTINGS
+from cardtide.sources.store import partitions_of
+from cardtide.tables import (
+    CATALOG_WATCH_SETS,
+    KEYWORD_HISTORY,
+    LISTING_RESULTS,
+    LISTING_SIGHTINGS,
+    LISTING_SNAPSHOTS,
+    LISTINGS,
+    TERM_STATS,
+    TRENDS_WATCH_TERMS,
+)
 
 
 def load_listings(landing: Tables, store: Store) -> list[JobReport]:
-    """Keep each listing's newest title and, per day, its newest figures. Missing ones stay null."""
-    results = landing.read(LISTING_RESULTS)
-    writes = (
-        dated(results)
-        .selectExpr("*", "fetched_at AS first_seen", "fetched_at AS last_seen")
-        .select("*", fetch_order())
+    """Keep each listing's newest title and, per day, its newest figures. Missing ones stay null.
+
+    The results are read once, into one row per listing and day. The catalog takes that row at the
+    time of its first and of its last result, so that batches may come in any order.
+    """
+    newest = F.max(F.struct("fetched_at", "ingest_seq", "title", *LISTING_SNAPSHOTS.keep_last))
+    reduced = (
+        listings.dated(landing.read(LISTING_RESULTS))
+        .groupBy(*LISTING_SNAPSHOTS.key)
+        .agg(
+            newest.alias("newest"), F.min("fetched_at").alias("first_seen"), F.count("*").alias("n")
+        )
+        .selectExpr("* EXCEPT (newest)", "newest.*", "newest.fetched_at AS last_seen")
     )
-    *_, rows = run_together(
-        store.spark,
-        lambda: store.upsert(LISTINGS, writes),
-        lambda: store.upsert(LISTING_SNAPSHOTS, writes),
-        results.count,
+    at_first = write_order("unix_micros(first_seen)", "ingest_seq")
+    both_ends = F.explode(F.array(at_first, fetch_order()))
+    with staged(reduced) as days:
+        buckets, touched = partitions_of(days, LISTINGS, LISTING_SNAPSHOTS)
+        *_, results = run_together(
+            store.spark,
+            lambda: store.upsert(LISTINGS, days.withColumn(WRITE_ORDER, both_ends), buckets),
+            lambda: store.upsert(LISTING_SNAPSHOTS, days.select("*", fetch_order()), touched),
+            lambda: days.agg(F.sum("n")).first()[0] or 0,
+        )
+    return [JobReport("listings", True, {"results": results})]
+
+
+def refresh_marketplace(landing: Tables, store: Store) -> list[JobReport]:
+    """Load the listings, and bring the daily tables of search terms and keywords up to date."""
+
+    def listings_then_keywords() -> list[JobReport]:
+        return [*load_listings(landing, store), _rank_keywords(landing, store)]
+
+    reports, term_report = run_together(
+        store.spark, listings_then_keywords, lambda: _sum_up_terms(landing, store)
     )
-    return [JobReport("listings", True, {"results": rows})]
+    return [*reports, term_report]
+
+
+def _sum_up_terms(landing: Tables, store: Store) -> JobReport:
+    """Which term found which listing is kept, so that a late row corrects its day's figures."""
+    found = listings.dated(landing.read(LISTING_RESULTS)).select("*", fetch_order())
+    (days,) = partitions_of(found, LISTING_SIGHTINGS)
+    store.upsert(LISTING_SIGHTINGS, found, days)
+    store.replace(TERM_STATS, listings.term_stats(store.read(LISTING_SIGHTINGS, only=days)))
+    return JobReport("search terms", True, {"days": len(days)})
+
+
+def _rank_keywords(landing: Tables, store: Store) -> JobReport:
+    """Every day is ranked anew, since an edited title or watchlist bears on all of them.
+
+    The store gets a copy of the watchlists, so that it can answer keyword reports on its own.
+    """
+    terms, sets = landing.read(TRENDS_WATCH_TERMS), landing.read(CATALOG_WATCH_SETS)
+    wanted = listings.keywords(watchlists.active_terms(terms), watchlists.active_sets(sets))
+    snapshots = store.read(LISTING_SNAPSHOTS)
+    ranked_before = store.rewritten_since(KEYWORD_HISTORY, 0)
+    with staged(listings.mentions(store.read(LISTINGS), wanted)) as mentions:
+        history = listings.keyword_history(snapshots, mentions)
+        *_, count = run_together(
+            store.spark,
+            lambda: store.replace(KEYWORD_HISTORY, history, also=ranked_before),
+            lambda: store.replace(TRENDS_WATCH_TERMS, terms),
+            lambda: store.replace(CATALOG_WATCH_SETS, sets),
+            mentions.count,
+        )
+    return JobReport("keywords", True, {"mentions": count})

@@ -5,83 +5,145 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
-from functools import reduce
+from dataclasses import asdict, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide import files
+from cardtide.journal import Journal
 from cardtide.loads.cards import load_catalog, load_graded, load_rates
-from cardtide.loads.interest import load_market_interest, load_term_interest
+from cardtide.loads.interest import load_market_interest, load_term_interest, plan_term_requests
 from cardtide.loads.reports import JobReport
 from cardtide.session import run_together
-from cardtide.sources import Store, Tables
-from cardtide.tables import CORE_TABLES, FEED_RESPONSES, INTEREST_FRAMES, WATCHLISTS, Table
+from cardtide.sources import Folder, Store, Tables
+from cardtide.sources.increments import FileList, WholeRuns
+from cardtide.sources.store import in_partitions
+from cardtide.tables import (
+    CATALOG_WATCH_SETS,
+    CORE_TABLES,
+    FEED_RESPONSES,
+    GRADED_WATCH,
+    INTEREST_FRAMES,
+    TRENDS_WATCH_TERMS,
+    WATCHLISTS,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
 Load = Callable[[Tables, Store], list[JobReport]]
 
-_INPUTS = (FEED_RESPONSES, INTEREST_FRAMES, *WATCHLISTS)
-
 # The first of these that a table has is summed as its control total.
 _VALUE_COLUMNS = ("market_usd", "median_usd", "interest", "interest_mx")
+_CHANGES = """table_name string, rows_before bigint, rows_after bigint, rows_changed bigint,
+    value_total decimal(22,2)"""
 
 
 class Refresh:
-    """One refresh of a store. Running the same ``name`` again resumes it.
+    """The store's unfinished refresh, if it has one, or else a new one.
 
-    The default name is a fingerprint of the input files, so a restart resumes and new input starts
-    afresh. The folder ``refreshes/<name>`` holds the table versions that the refresh started from
-    and the reports of every attempt at every step.
+    Each step remembers the files that it last loaded, by path, length and modification time. It
+    loads again only the runs that new or changed files have rows of, and those whole. If its
+    watchlist has changed, or if ``full`` is set, it loads everything.
     """
 
-    def __init__(self, landing: Tables, store: Store, name: str | None = None):
+    def __init__(self, landing: Tables, store: Store, full: bool = False):
         self.landing = landing
         self.store = store
-        self.folder = f"{store.path}/refreshes/{name or landing.fingerprint(_INPUTS)}"
-        start = f"{self.folder}/start.json"
-        if not files.exists(store.spark, start):
-            versions = {table.name: store.version(table) for table in CORE_TABLES}
-            files.write_json(store.spark, start, versions)
-        self.start_versions: dict[str, int] = files.read_json(store.spark, start)
+        self.full = full
+        self._root = f"{store.path}/refreshes"
+        starts = Journal(store.spark, f"{self._root}/starts")
+        self.number = starts.last_number()
+        if not self.number or files.exists(store.spark, self._path("_FINISHED")):
+            starts.add({table.name: store.version(table) for table in CORE_TABLES}, self.number)
+            self.number += 1
+        self.start_versions: dict[str, int] = starts.read(self.number)
+        self._files: FileList | None = None
+        self._changes: str | None = None
 
     def run(self) -> list[JobReport]:
-        """Run the steps that have not succeeded yet. One that breaks does not stop the others."""
+        """Run all steps. One that breaks off leaves the refresh unfinished, but stops no other."""
+        spark, attempt = self.store.spark, uuid.uuid4().hex
+        if isinstance(self.landing, Folder):
+            inputs = (FEED_RESPONSES, INTEREST_FRAMES, *WATCHLISTS)
+            self._files = FileList.take(self.landing, inputs, self._path(f"files-{attempt}"))
+
+        def step(name: str, *arguments: object) -> Callable[[], list[JobReport]]:
+            return partial(_reporting_errors, name, partial(self._step, name, *arguments))
 
         def graded_then_market() -> list[JobReport]:
-            reports = self._step("graded", load_graded)
+            reports = step("graded", load_graded, FEED_RESPONSES, GRADED_WATCH)()
             if any(report.error for report in reports):
                 return [*reports, JobReport("market", False, error="the graded load broke off")]
-            return reports + self._step("market", load_market_interest, after=reports)
+            return reports + _reporting_errors("market", self._market_step)
 
         steps = run_together(
-            self.store.spark,
-            lambda: self._step("catalog", load_catalog),
+            spark,
             graded_then_market,
-            lambda: self._step("terms", load_term_interest),
-            lambda: self._step("rates", load_rates),
+            step("catalog", load_catalog, FEED_RESPONSES, CATALOG_WATCH_SETS),
+            step("terms", load_term_interest, INTEREST_FRAMES, TRENDS_WATCH_TERMS),
+            step("rates", load_rates, FEED_RESPONSES),
         )
-        return [report for reports in steps for report in reports]
+        reports = [report for reports in steps for report in reports]
+        files.write_json(spark, self._path(f"reports-{attempt}.json"), list(map(asdict, reports)))
+        self._changes = self._path(f"changes-{attempt}")
+        changes = reduce(DataFrame.unionByName, map(self._table_changes, CORE_TABLES))
+        changes.coalesce(1).write.parquet(self._changes)
+        if not any(report.error for report in reports):
+            files.touch(spark, self._path("_FINISHED"))
+        return reports
 
     def changes(self) -> DataFrame:
-        """Per table: rows before and after, stored rows that changed, and a control total."""
-        return reduce(DataFrame.unionByName, map(self._table_changes, CORE_TABLES))
-
-    def _step(self, name: str, load: Load, after: Sequence[JobReport] = ()) -> list[JobReport]:
-        """Run a load unless it is done. It is done once it and the jobs it comes after succeed."""
-        spark, done = self.store.spark, f"{self.folder}/{name}.json"
-        if files.exists(spark, done):
-            return [JobReport(**report) for report in files.read_json(spark, done)]
-        try:
+        """After a run, per table: rows before and after, rows changed, and a control total."""
+        return self.store.spark.read.schema(_CHANGES).parquet(self._changes)
+
+    def _path(self, name: str) -> str:
+        return f"{self._root}/{self.number}/{name}"
+
+    def _market_step(self) -> list[JobReport]:
+        """The best sellers' few terms are this step's watchlist."""
+        requests = plan_term_requests(self.store)
+        terms = [row.search_term for row in requests.collect()]
+        load = partial(load_market_interest, requests=requests)
+        return self._step("market", load, INTEREST_FRAMES, terms=terms)
+
+    def _step(
+        self,
+        name: str,
+        load: Load,
+        landed: Table,
+        watchlist: Table | None = None,
+        terms: Sequence[str] = (),
+    ) -> list[JobReport]:
+        if self._files is None:
+            return load(self.landing, self.store)
+        journal = Journal(self.store.spark, f"{self._root}/steps/{name}")
+        last = journal.read(number := journal.last_number())
+        earlier = last and FileList(self.landing, f"{self._root}/{last['files']}")
+        if (
+            self.full
+            or not last
+            or not set(terms) <= set(last["terms"])
+            or (watchlist and self._files.differs(watchlist, earlier))
+        ):
             reports = load(self.landing, self.store)
-        except Exception as error:
-            log.exception("the %s step broke off", name)
-            reports = [JobReport(name, False, error=f"{type(error).__name__}: {error}")]
-        succeeded = all(report.succeeded for report in (*after, *reports))
-        record = done if succeeded else f"{self.folder}/{name}-attempt-{uuid.uuid4().hex}.json"
-        files.write_json(spark, record, [asdict(report) for report in reports])
+        elif news := self._files.new_rows(landed, earlier):
+            loaded = load(WholeRuns(self.landing, {landed: news}), self.store)
+            reports = [replace(each, succeeded=each.succeeded or not each.runs) for each in loaded]
+        else:
+            reports = [JobReport(**report) for report in last["reports"]]
+            if last["refresh"] == self.number:
+                return reports
+            reports = [JobReport(report.job, report.succeeded) for report in reports]
+        done = {
+            "refresh": self.number,
+            "files": self._files.path.removeprefix(f"{self._root}/"),
+            "terms": list(terms),
+            "reports": list(map(asdict, reports)),
+        }
+        journal.add(done, after=number)
         return reports
 
     def _table_changes(self, table: Table) -> DataFrame:
@@ -92,27 +154,28 @@ class Refresh:
         amount = f"cast({value} AS decimal(12,2)) AS amount"
         content = f"struct({', '.join(table.keep_first + table.keep_last)})"
 
-        now = self.store.read(table)
-        before = self.store.read(table, start).where(rewritten)
-        compared = (
-            before.selectExpr(*table.key, f"{content} AS old")
-            .join(
-                now.where(rewritten).selectExpr(*table.key, f"{content} AS new", amount),
-                list(table.key),
-                "full",
-            )
-            .selectExpr(
-                "old IS NOT NULL AS before",
-                "new IS NOT NULL AS after",
-                "old IS NOT NULL AND old IS DISTINCT FROM new AS changed",
-                "amount",
-            )
+        key, read = list(table.key), partial(self.store.read, table, only=rewritten)
+        before = read(start).selectExpr(*key, f"{content} AS old")
+        after = read().selectExpr(*key, f"{content} AS new", amount)
+        compared = before.join(after, key, "full").selectExpr(
+            "old IS NOT NULL AS before",
+            "new IS NOT NULL AS after",
+            "old IS NOT NULL AND old IS DISTINCT FROM new AS changed",
+            "amount",
         )
-        untouched = now.where(~rewritten).selectExpr("true", "true", "false", amount)
-        return compared.union(untouched).agg(
+        untouched = self.store.read(table).where(~in_partitions(table, rewritten))
+        return compared.union(untouched.selectExpr("true", "true", "false", amount)).agg(
             F.lit(table.name).alias("table_name"),
             F.count_if("before").alias("rows_before"),
             F.count_if("after").alias("rows_after"),
             F.count_if("changed").alias("rows_changed"),
             F.sum("amount").alias("value_total"),
         )
+
+
+def _reporting_errors(name: str, step: Callable[[], list[JobReport]]) -> list[JobReport]:
+    try:
+        return step()
+    except Exception as error:
+        log.exception("the %s step broke off", name)
+        return [JobReport(name, False, error=f"{type(error).__name__}: {error}")]

@@ -16,13 +16,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JobReport:
-    """``details`` is a Parquet folder with the counts per run and set, card, text or term."""
+    """``details`` is a Parquet folder of all ``runs``' counts by set, card, text or term."""
 
     job: str
     succeeded: bool
     counts: dict[str, int] = field(default_factory=dict)
     details: str | None = None
     error: str | None = None
+    runs: int = 0
 
 
 def file_report(store: Store, account: Account) -> JobReport:
@@ -33,9 +34,10 @@ def file_report(store: Store, account: Account) -> JobReport:
 
     runs = replace(account, units=units).per_run().drop("job", "run_id")
     sums = (F.sum(name).alias(name) for name in runs.columns if name != "succeeded")
-    totals = runs.agg(F.bool_or("succeeded").alias("succeeded"), *sums).first().asDict()
-    succeeded = bool(totals.pop("succeeded"))
+    totals = runs.agg(F.bool_or("succeeded").alias("any"), F.count("*").alias("runs"), *sums)
+    counts = {name: total or 0 for name, total in totals.first().asDict().items()}
+    succeeded, run_count = bool(counts.pop("any")), counts.pop("runs")
 
-    report = JobReport(account.job, succeeded, {k: v or 0 for k, v in totals.items()}, path)
+    report = JobReport(account.job, succeeded, counts, path, runs=run_count)
     log.log(logging.INFO if succeeded else logging.WARNING, "%s", report)
     return report

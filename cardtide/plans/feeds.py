@@ -11,9 +11,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtide.feeds import accounts, catalog, graded, interest, movers, pages, rates, watchlists
+from cardtide.feeds import (
+    accounts,
+    catalog,
+    follow_ups,
+    graded,
+    interest,
+    movers,
+    pages,
+    rates,
+    watchlists,
+)
 from cardtide.feeds.cards import unnest
-from cardtide.feeds.follow_ups import unfinished_requests, unwatched_favourites
 from cardtide.feeds.responses import (
     MOVER_DETAIL,
     MOVER_LIST,
@@ -79,9 +88,7 @@ def graded_set_pages(
     spark: SparkSession, location: Location, sets: Sequence[str] | None = None
 ) -> DataFrame:
     """The graded cards on the accepted pages of the named sets, or of every set that landed."""
-    responses = _responses(spark, location)
-    if sets is not None:
-        responses = responses.where(F.col("request_key").isin(list(sets)))
+    responses = graded.only_sets(_responses(spark, location), sets)
     cards = graded.set_writes(materialize(graded.parse(responses, SETS, grades=False), "entries"))
     return cards.select(*_ENTRY, "run_id", "request_key", *graded.CARD_COLUMNS).distinct()
 
@@ -192,24 +199,31 @@ def interest_run_summary(spark: SparkSession, location: Location) -> DataFrame:
     """What each search-interest run saved and missed, and its verdict."""
     tables = open_tables(spark, location)
     frames = tables.read(INTEREST_FRAMES)
+    active = watchlists.active_terms(tables.read(TRENDS_WATCH_TERMS))
     return _run_summaries(
-        accounts.terms(frames, watchlists.active_terms(tables.read(TRENDS_WATCH_TERMS))),
+        accounts.terms(frames, active, interest.term_writes(frames, active)),
         accounts.market(frames, interest.points(interest.of_job(frames, interest.MARKET))),
     ).select("job", "run_id", "saved", "failed", "succeeded")
 
 
 def refetch_plan(spark: SparkSession, location: Location) -> DataFrame:
-    """The scheduled requests to make again, since their latest run got no usable answer."""
-    entries = list_entries(_responses(spark, location).where(F.col("feed") != SEARCH))
-    answers = entries.where(ONE_PER_RESPONSE).drop("item")
-    return unfinished_requests(materialize(answers, "answers"))
+    """The scheduled requests to make again, since their latest failure is one that may pass."""
+    tables = open_tables(spark, location)
+    responses = tables.read(FEED_RESPONSES).where(F.col("feed") != SEARCH)
+    answers = materialize(list_entries(responses).where(ONE_PER_RESPONSE).drop("item"), "answers")
+    return follow_ups.still_scheduled(
+        follow_ups.worth_retrying(follow_ups.unfinished_requests(answers), responses),
+        watchlists.active_sets(tables.read(CATALOG_WATCH_SETS)),
+        watchlists.active_cards(tables.read(GRADED_WATCH)),
+    )
 
 
 def watchlist_suggestions(spark: SparkSession, location: Location, count: int = 50) -> DataFrame:
     """The unwatched cards that users' searches find most often, to add to the watchlist."""
     tables = open_tables(spark, location)
-    found = graded.lookup_cards(tables.read(FEED_RESPONSES))
-    return unwatched_favourites(found, watchlists.active_cards(tables.read(GRADED_WATCH)), count)
+    found = materialize(graded.lookup_cards(tables.read(FEED_RESPONSES), SEARCH, WATCH), "found")
+    active = watchlists.active_cards(tables.read(GRADED_WATCH))
+    return follow_ups.unwatched_favourites(found, active, count)
 
 
 def _responses(spark: SparkSession, location: Location) -> DataFrame:

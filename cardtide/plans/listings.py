@@ -1,4 +1,7 @@
-"""Queries about marketplace listings."""
+"""Queries about marketplace listings.
+
+They read the stored listing tables where the location has them, and otherwise the landed results.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtide.analytics import listings
+from cardtide.analytics.listings import SALES_DAYS
 from cardtide.feeds import watchlists
 from cardtide.feeds.rates import current_rates
 from cardtide.functions.dates import start_of
-from cardtide.sources import Location, open_store, open_tables
+from cardtide.operators.ranking import newest_per_key
+from cardtide.sources import Location, Tables, open_store, open_tables
 from cardtide.sources.folder import last_day
 from cardtide.tables import (
     CATALOG_WATCH_SETS,
@@ -19,19 +24,20 @@ from cardtide.tables import (
     GRADED_CARDS,
     KEYWORD_STATS,
     LISTING_RESULTS,
+    LISTING_SIGHTINGS,
+    LISTING_SNAPSHOTS,
+    LISTINGS,
     TERM_STATS,
     TRENDS_WATCH_TERMS,
 )
 
-SALES_DAYS = 14
-
 
 def listing_units_sold(
     spark: SparkSession, location: Location, days: int = SALES_DAYS
 ) -> DataFrame:
     """Real demand per listing: the growth of its sold counter over the last two weeks."""
-    results = listings.dated(open_tables(spark, location).read(LISTING_RESULTS))
-    return _units_sold(results, last_day(results, "captured_on"), days)
+    tables = open_tables(spark, location)
+    return _units_sold(tables, _today(tables) - timedelta(days))
 
 
 def term_daily_stats(
@@ -39,8 +45,12 @@ def term_daily_stats(
 ) -> DataFrame:
     """Each search term's listings, median price and units sold per day, written to a store."""
     tables = open_tables(spark, location)
+    if tables.has(LISTING_SIGHTINGS):
+        sightings = tables.read(LISTING_SIGHTINGS)
+    else:
+        sightings = newest_per_key(_results(tables), *LISTING_SIGHTINGS.key)
     target = open_store(tables, store)
-    target.replace(TERM_STATS, listings.term_stats(listings.dated(tables.read(LISTING_RESULTS))))
+    target.replace(TERM_STATS, listings.term_stats(sightings))
     return target.read(TERM_STATS)
 
 
@@ -49,15 +59,13 @@ def keyword_ranking(
 ) -> DataFrame:
     """Watched terms and sets by units sold under titles that name them, written to a store."""
     tables = open_tables(spark, location)
-    results = listings.dated(tables.read(LISTING_RESULTS))
-    today = last_day(results, "captured_on")
+    today = _today(tables)
     keywords = listings.keywords(
         watchlists.active_terms(tables.read(TRENDS_WATCH_TERMS)),
         watchlists.active_sets(tables.read(CATALOG_WATCH_SETS)),
     )
-    ranking = listings.keyword_stats(
-        listings.current_offers(results), _units_sold(results, today, days), keywords
-    )
+    sold = _units_sold(tables, today - timedelta(days))
+    ranking = listings.keyword_stats(_offers(tables), sold, keywords)
     target = open_store(tables, store)
     target.replace(KEYWORD_STATS, ranking.withColumn("captured_on", F.lit(today)), also=[today])
     return target.read(KEYWORD_STATS).where(F.col("captured_on") == today).drop("captured_on")
@@ -67,13 +75,29 @@ def listing_price_check(spark: SparkSession, location: Location) -> DataFrame:
     """Listings matched to graded quotes, and whether they are offered in the purchase range."""
     tables = open_tables(spark, location)
     matches = listings.match_quotes(
-        listings.current_offers(tables.read(LISTING_RESULTS)),
-        tables.recent(GRADE_PRICES),
-        tables.read(GRADED_CARDS),
+        _offers(tables), tables.recent(GRADE_PRICES), tables.read(GRADED_CARDS)
     )
     return listings.rate_offers(matches, current_rates(tables))
 
 
-def _units_sold(results: DataFrame, today: date, days: int) -> DataFrame:
-    start = start_of(today - timedelta(days))
-    return listings.units_sold(results.where(F.col("fetched_at") >= start))
+def _results(tables: Tables) -> DataFrame:
+    return listings.dated(tables.read(LISTING_RESULTS))
+
+
+def _today(tables: Tables) -> date:
+    if tables.has(LISTING_SNAPSHOTS):
+        return tables.today(LISTING_SNAPSHOTS)
+    return last_day(_results(tables), "captured_on")
+
+
+def _offers(tables: Tables) -> DataFrame:
+    if tables.has(LISTING_SNAPSHOTS):
+        return listings.stored_offers(tables.read(LISTINGS), tables.read(LISTING_SNAPSHOTS))
+    return listings.current_offers(_results(tables))
+
+
+def _units_sold(tables: Tables, start: date) -> DataFrame:
+    if tables.has(LISTING_SNAPSHOTS):
+        return listings.units_sold(tables.since(LISTING_SNAPSHOTS, start))
+    recent = _results(tables).where(F.col("fetched_at") >= start_of(start))
+    return listings.units_sold(newest_per_key(recent, *LISTING_SNAPSHOTS.key))

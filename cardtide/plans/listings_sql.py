@@ -35,11 +35,13 @@ SELECT search_term, captured_on, count(*) AS listings,
 FROM {_newest("search_term, captured_on, listing_id")} GROUP BY ALL
 """
 
+_KEYWORDS = f"""
+SELECT 'term' AS kind, {_spaced("term")} AS phrase FROM trends_watch_terms WHERE active
+UNION SELECT 'set', {_spaced("label")} FROM catalog_watch_sets WHERE active
+"""
+
 KEYWORD_RANKING = f"""
-WITH keywords AS MATERIALIZED (
-    SELECT 'term' AS kind, {_spaced("term")} AS phrase FROM trends_watch_terms WHERE active
-    UNION SELECT 'set', {_spaced("label")} FROM catalog_watch_sets WHERE active
-), offers AS MATERIALIZED (
+WITH keywords AS MATERIALIZED ({_KEYWORDS}), offers AS MATERIALIZED (
     SELECT {_spaced("title")} AS title, price_mxn, coalesce(units_sold, 0) AS units
     FROM {_newest("listing_id")} LEFT JOIN ({LISTING_UNITS_SOLD}) USING (listing_id)
 )
@@ -49,6 +51,31 @@ SELECT kind, trim(phrase) AS keyword, count(*) AS listings, sum(units)::BIGINT A
 FROM keywords JOIN offers ON contains(title, phrase) WHERE trim(phrase) != '' GROUP BY kind, phrase
 """
 
+KEYWORD_HISTORY = f"""
+WITH keywords AS MATERIALIZED ({_KEYWORDS}), titles AS MATERIALIZED (
+    SELECT listing_id, {_spaced("title")} AS spaced_title FROM {_newest("listing_id")}
+), seen AS MATERIALIZED (
+    SELECT kind, trim(phrase) AS keyword, listing_id, captured_on, price_mxn, sold_quantity
+    FROM keywords JOIN titles ON contains(spaced_title, phrase)
+    JOIN {_newest("listing_id, captured_on")} USING (listing_id) WHERE keyword != ''
+), days AS (
+    SELECT kind, keyword, captured_on AS today, count(*) AS listings,
+        median(price_mxn::DOUBLE) AS median_price_mxn
+    FROM seen GROUP BY ALL
+), grown AS (
+    SELECT kind, keyword, today, greatest(0,
+        arg_max(sold_quantity, captured_on)::BIGINT - arg_min(sold_quantity, captured_on)) AS units
+    FROM days JOIN seen USING (kind, keyword)
+    WHERE captured_on BETWEEN today - 14 AND today AND sold_quantity IS NOT NULL
+    GROUP BY kind, keyword, today, listing_id
+)
+SELECT kind, keyword, today AS captured_on, listings, median_price_mxn,
+    coalesce(sum(units), 0)::BIGINT AS units_sold,
+    rank() OVER (PARTITION BY kind, today ORDER BY units_sold DESC) AS rank
+FROM days LEFT JOIN grown USING (kind, keyword, today)
+GROUP BY kind, keyword, today, listings, median_price_mxn
+"""
+
 LISTING_PRICE_CHECK = f"""
 WITH offers AS MATERIALIZED (
     SELECT listing_id, price_mxn::DOUBLE / mxn AS price_usd, {_spaced("title")} AS spaced_title,

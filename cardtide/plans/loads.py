@@ -18,7 +18,7 @@ from cardtide.feeds import catalog, graded, watchlists
 from cardtide.functions.grades import RESALE_GRADES
 from cardtide.loads.cards import load_catalog, load_graded
 from cardtide.loads.interest import load_market_interest, load_term_interest
-from cardtide.loads.listings import load_listings
+from cardtide.loads.listings import load_listings, refresh_marketplace
 from cardtide.loads.refresh import Refresh
 from cardtide.scratch import staged
 from cardtide.sources import Location, Store, Tables, open_store, open_tables
@@ -29,6 +29,7 @@ from cardtide.tables import (
     GRADE_PRICES,
     GRADED_CARDS,
     GRADED_WATCH,
+    KEYWORD_HISTORY,
     LISTING_SNAPSHOTS,
     LISTINGS,
     MARKET_INTEREST,
@@ -62,10 +63,13 @@ def movers_ingest(spark: SparkSession, location: Location, store: str | None = N
 
 
 def graded_sets_ingest(
-    spark: SparkSession, location: Location, store: str | None = None
+    spark: SparkSession,
+    location: Location,
+    store: str | None = None,
+    sets: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Load whole sets of graded cards; return the cards with their price totals."""
-    return _ingest_graded(*_open(spark, location, store), "sets")
+    """Load the named sets of graded cards, or all; return the cards with their price totals."""
+    return _ingest_graded(*_open(spark, location, store), "sets", sets)
 
 
 def search_archive_ingest(
@@ -100,12 +104,23 @@ def listing_ingest(spark: SparkSession, location: Location, store: str | None =
     return target.read(LISTING_SNAPSHOTS).join(target.read(LISTINGS), "listing_id")
 
 
+def marketplace_refresh(
+    spark: SparkSession, location: Location, store: str | None = None
+) -> DataFrame:
+    """Store listings, snapshots and term figures; return the keyword ranking of every day."""
+    landing, target = _open(spark, location, store)
+    refresh_marketplace(landing, target)
+    return target.read(KEYWORD_HISTORY).select(
+        *KEYWORD_HISTORY.key, "listings", "median_price_mxn", "units_sold", "rank"
+    )
+
+
 def daily_refresh(
-    spark: SparkSession, location: Location, store: str | None = None, name: str | None = None
+    spark: SparkSession, location: Location, store: str | None = None, full: bool = False
 ) -> DataFrame:
     """Run all card and interest loads as one restartable refresh; return what changed per table."""
     landing, target = _open(spark, location, store)
-    refresh = Refresh(landing, target, name)
+    refresh = Refresh(landing, target, full)
     if errors := [f"{report.job}: {report.error}" for report in refresh.run() if report.error]:
         raise RuntimeError(f"the refresh is incomplete; run it again to resume. {errors}")
     return refresh.changes()
@@ -177,8 +192,10 @@ def _open(spark: SparkSession, location: Location, store: str | None) -> tuple[T
     return tables, open_store(tables, store)
 
 
-def _ingest_graded(landing: Tables, target: Store, job: str) -> DataFrame:
-    load_graded(landing, target, [job])
+def _ingest_graded(
+    landing: Tables, target: Store, job: str, sets: Sequence[str] | None = None
+) -> DataFrame:
+    load_graded(landing, target, [job], sets)
     return _with_totals(
         target, GRADED_CARDS, GRADE_PRICES, "grade_rows", "sum(median_usd) AS median_total"
     )

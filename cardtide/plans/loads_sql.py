@@ -12,6 +12,7 @@ from cardtide.plans.feeds_sql import (
     grades_of,
     watched,
 )
+from cardtide.plans.listings_sql import KEYWORD_HISTORY
 
 
 def _upsert(table: str, writes: str, columns: str, key: str, kept: str = "") -> str:
@@ -140,3 +141,5 @@ SNAPSHOT_STORE_SCAN = f"""
 SELECT tcgplayer_id, captured_on, grade, median_usd, sales_count
 FROM {recent("graded_price_snapshots", 30)} WHERE grade IN ('psa9', 'psa10', 'cgc10')
 """
+
+MARKETPLACE_REFRESH = KEYWORD_HISTORY

@@ -14,7 +14,9 @@ from cardtide.functions.grades import grade_label
 from cardtide.functions.money import percent_text, price_text, whole_units
 from cardtide.operators.ranking import top
 from cardtide.scratch import materialize
+from cardtide.session import run_together
 from cardtide.sources import Location, open_tables
+from cardtide.streaming.board import latest_quotes
 from cardtide.tables import CATALOG_CARDS, GRADE_PRICES, GRADED_CARDS, VARIANT_PRICES
 
 log = logging.getLogger(__name__)
@@ -111,6 +113,21 @@ def arbitrage_candidates(
     )
 
 
+def arbitrage_backtest(
+    spark: SparkSession,
+    location: Location,
+    min_usd: float = 1,
+    max_usd: float = 100,
+    count: int = CANDIDATES,
+    days: int = WEEK_DAYS,
+) -> DataFrame:
+    """What each past day's arbitrage candidates would have earned on resale within a week."""
+    tables = open_tables(spark, location)
+    history, cards = tables.read(GRADE_PRICES), tables.read(GRADED_CARDS)
+    bought = materialize(quotes.daily_candidates(history, cards, min_usd, max_usd, count), "bought")
+    return quotes.with_resales(bought, history, days)
+
+
 def candidate_digest(
     spark: SparkSession, location: Location, min_usd: float = 1, max_usd: float = 100
 ) -> DataFrame:
@@ -128,11 +145,13 @@ def buy_advice(
     """Written advice on the arbitrage candidates: best buys, turnover risk and a closing tip."""
     tables = open_tables(spark, location)
     today, cards = tables.today(GRADE_PRICES), tables.read(GRADED_CARDS)
-    candidates = quotes.resale_candidates(
-        tables.since(GRADE_PRICES, today), cards, min_usd, max_usd, CANDIDATES
+    market = tables.since(GRADE_PRICES, today)
+    candidates = quotes.resale_candidates(market, cards, min_usd, max_usd, CANDIDATES)
+    shortlist, slow_below = run_together(
+        spark, lambda: materialize(candidates, "candidates"), lambda: advice.usual_sales(market)
     )
     week = tables.since(GRADE_PRICES, today - timedelta(WEEK_DAYS))
-    return advice.advise(materialize(candidates, "candidates").limit(CANDIDATES), week, picks)
+    return advice.advise(shortlist.limit(CANDIDATES), week, picks, slow_below)
 
 
 def window_price_change(
@@ -197,6 +216,13 @@ def weekly_drops(
     )
 
 
+def quote_board(spark: SparkSession, location: Location) -> DataFrame:
+    """Every card and grade's two latest prices, with drop alerts, in three currencies."""
+    tables = open_tables(spark, location)
+    cards, rates = tables.read(GRADED_CARDS), current_rates(tables)
+    return changes.quote_board(latest_quotes(tables), cards, rates)
+
+
 def _checked_window(days: int) -> int:
     if not SHORTEST_WINDOW <= days <= LONGEST_WINDOW:
         raise ValueError(f"days must be from {SHORTEST_WINDOW} to {LONGEST_WINDOW}, not {days}")

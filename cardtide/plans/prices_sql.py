@@ -83,6 +83,26 @@ WHERE grade IN ('psa9', 'psa10', 'cgc10') AND median_usd BETWEEN 1 AND 100
 QUALIFY rank <= 45
 """
 
+ARBITRAGE_BACKTEST = """
+WITH bought AS (
+    SELECT captured_on AS bought_on, row_number() OVER (PARTITION BY captured_on
+            ORDER BY sales_count DESC, tcgplayer_id, grade)::INT AS rank,
+        tcgplayer_id, grade, median_usd, round(median_usd * 0.85, 2)::DECIMAL(12,2) AS buy_low_usd,
+        round(median_usd * 0.90, 2)::DECIMAL(12,2) AS buy_high_usd
+    FROM graded_price_snapshots JOIN graded_cards USING (tcgplayer_id)
+    WHERE grade IN ('psa9', 'psa10', 'cgc10') AND median_usd BETWEEN 1 AND 100
+        AND sales_count IS NOT NULL
+    QUALIFY rank <= 45
+)
+SELECT bought.*, later.captured_on AS sold_on, later.median_usd AS sold_usd,
+    (sold_usd - buy_high_usd)::DECIMAL(13,2) AS profit_low_usd,
+    (sold_usd - buy_low_usd)::DECIMAL(13,2) AS profit_high_usd
+FROM bought LEFT JOIN graded_price_snapshots later
+    ON later.tcgplayer_id = bought.tcgplayer_id AND later.grade = bought.grade
+    AND later.median_usd > 0 AND later.captured_on BETWEEN bought_on + 1 AND bought_on + 8
+QUALIFY row_number() OVER (PARTITION BY bought_on, rank ORDER BY sold_on DESC) = 1
+"""
+
 CANDIDATE_DIGEST = f"""
 SELECT count(*)::INT AS candidates, coalesce(string_agg(
     concat('- ', name, ' (', set_name, ') | GRADO: ', grade_label,
@@ -131,3 +151,19 @@ SELECT row_number() OVER (ORDER BY change_pct, tcgplayer_id, grade)::INT AS rank
 FROM (SELECT *, {CURRENT_RATES} FROM ({WEEKLY_PRICE_CHANGE}))
 WHERE change_pct < 0 AND now_usd BETWEEN 0 AND 1000 QUALIFY rank <= 30
 """
+
+
+def quote_board_of(prices: str, cards: str) -> str:
+    return f"""
+SELECT tcgplayer_id, grade, name, captured_on, median_usd,
+    lag(captured_on) OVER series AS previous_on, lag(median_usd) OVER series AS previous_usd,
+    coalesce(10 * median_usd <= 9 * previous_usd, false) AS alert,
+    {price_text("median_usd")} AS price_text
+FROM (SELECT *, {CURRENT_RATES} FROM {prices} WHERE median_usd > 0)
+LEFT JOIN {cards} USING (tcgplayer_id)
+WINDOW series AS (PARTITION BY tcgplayer_id, grade ORDER BY captured_on)
+QUALIFY lead(captured_on) OVER series IS NULL
+"""
+
+
+QUOTE_BOARD = quote_board_of("graded_price_snapshots", "graded_cards")

@@ -12,9 +12,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from cardtide.loads.interest import plan_term_requests
+from cardtide.plans import prices
 from cardtide.scratch import scratch_path
 from cardtide.sources import Folder, Location, Tables, open_store, open_tables
-from cardtide.streaming import alerts, ingest, monitors
+from cardtide.streaming import alerts, board, ingest, monitors
 from cardtide.streaming.runner import replay
 from cardtide.tables import (
     CATALOG_CARDS,
@@ -112,6 +113,17 @@ def stream_price_drop_alerts(
     return store.read(PRICE_DROP_ALERTS).drop("batch_id")
 
 
+def stream_quote_board(
+    spark: SparkSession, location: Location, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Stream prices, rates and drop alerts into one store; return its board of latest quotes."""
+    archive = open_tables(spark, location)
+    store = open_store(archive)
+    for responses in _streams(archive, FEED_RESPONSES, deliveries):
+        board.stream_board(responses, archive, store)
+    return prices.quote_board(spark, store)
+
+
 def _streams(
     archive: Tables, table: Table, deliveries: int, position: str = "ingest_seq"
 ) -> Iterator[DataFrame]:

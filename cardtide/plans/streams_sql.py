@@ -5,6 +5,7 @@ from __future__ import annotations
 from cardtide.plans import loads_sql
 from cardtide.plans.common_sql import percent
 from cardtide.plans.feeds_sql import LOOKUP_RESULTS, MOVER_UNION
+from cardtide.plans.prices_sql import quote_board_of
 
 STREAM_GRADED_INGEST = f"""
 SELECT prices.*, name, last_seen FROM ({loads_sql.MERGE_GRADE_PRICES}) prices
@@ -55,3 +56,7 @@ SELECT *, {percent("previous_usd", "median_usd")} AS change_pct FROM (
     WINDOW series AS (PARTITION BY tcgplayer_id, grade ORDER BY captured_on))
 WHERE 10 * median_usd <= 9 * previous_usd
 """
+
+STREAM_QUOTE_BOARD = quote_board_of(
+    f"({loads_sql.MERGE_GRADE_PRICES})", f"({loads_sql.MERGE_GRADED_CARDS})"
+)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,10 +74,6 @@ class Tables(ABC):
         """The rows of the latest capture day and of the given number of days before it."""
         return self.since(table, self.today(table) - timedelta(days=days))
 
-    def fingerprint(self, tables: Iterable[Table]) -> str:
-        """A text that comes out the same only while the given tables are known to be unchanged."""
-        return uuid.uuid4().hex
-
 
 def first_day(rows: DataFrame, column: str) -> date:
     """The least date in a column. Without rows any day selects nothing, so the epoch serves."""
@@ -101,13 +96,22 @@ class Folder(Tables):
         return self._format(table) is not None
 
     def read(self, table: Table) -> DataFrame:
-        path, file_format = self._find(table)
+        path, file_format = self.find(table)
         rows = self.spark.read.load(path, file_format, table.schema, **FILE_FORMATS[file_format])
         return rows.selectExpr(*table.columns)
 
+    def read_files(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's files."""
+        root, file_format = self.find(table)
+        reader = self.spark.read.options(**FILE_FORMATS[file_format])
+        if files.is_folder(self.spark, root):
+            reader = reader.option("basePath", root)
+        rows = reader.load(list(map(files.literal, paths)), file_format, table.schema)
+        return rows.selectExpr(*table.columns)
+
     def today(self, table: Table) -> date:
         """In a table that is filed by day, only the last folders are opened."""
-        folders = files.glob(self.spark, self._find(table)[0], "captured_on=*")
+        folders = files.glob(self.spark, self.find(table)[0], "captured_on=*")
         for (name,) in sorted(folders, reverse=True):
             day = date.fromisoformat(name.partition("=")[2])
             if not self.since(table, day).isEmpty():
@@ -116,7 +120,7 @@ class Folder(Tables):
 
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The rows of the table's folder as a stream that picks up files as they land."""
-        path, file_format = self._find(table)
+        path, file_format = self.find(table)
         reader = self.spark.readStream.options(**FILE_FORMATS[file_format])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -127,12 +131,12 @@ class Folder(Tables):
         path = self._path(table, file_format)
         write_files(rows.select(*table.columns), path, file_format, "append")
 
-    def fingerprint(self, tables: Iterable[Table]) -> str:
-        paths = [self._find(table)[0] for table in tables if self.has(table)]
-        states = [
-            (path, files.size(self.spark, path), files.modified(self.spark, path)) for path in paths
-        ]
-        return uuid.uuid5(uuid.NAMESPACE_URL, repr(states)).hex
+    def find(self, table: Table) -> tuple[str, str]:
+        """The path and the format of a table."""
+        file_format = self._format(table)
+        if file_format is None:
+            raise FileNotFoundError(f"no table {table.name} in {self.path}")
+        return self._path(table, file_format), file_format
 
     def _path(self, table: Table, file_format: str) -> str:
         return f"{self.path}/{table.name}.{file_format}"
@@ -141,20 +145,13 @@ class Folder(Tables):
         found = (name for name in FILE_FORMATS if files.exists(self.spark, self._path(table, name)))
         return next(found, None)
 
-    def _find(self, table: Table) -> tuple[str, str]:
-        file_format = self._format(table)
-        if file_format is None:
-            raise FileNotFoundError(f"no table {table.name} in {self.path}")
-        return self._path(table, file_format), file_format
-
 
-class Period(Tables):
-    """Other tables, without the dated rows before a ``first`` or after a ``last`` day."""
+class AsOf(Tables):
+    """Other tables, without the dated rows after a ``last`` day."""
 
-    def __init__(self, tables: Tables, first: date | None = None, last: date | None = None):
+    def __init__(self, tables: Tables, last: date):
         self.spark = tables.spark
         self.tables = tables
-        self.first = first
         self.last = last
 
     def has(self, table: Table) -> bool:
@@ -164,11 +161,4 @@ class Period(Tables):
         rows = self.tables.read(table)
         column = next((name for name in _TIME_COLUMNS if name in table.columns), None)
         bound = start_of if table.columns.get(column) == "timestamp" else F.lit
-        if column and self.first:
-            rows = rows.where(F.col(column) >= bound(self.first))
-        if column and self.last:
-            rows = rows.where(F.col(column) < bound(self.last + timedelta(1)))
-        return rows
-
-    def fingerprint(self, tables: Iterable[Table]) -> str:
-        return f"{self.tables.fingerprint(tables)}_{self.first or ''}_{self.last or ''}"
+        return rows.where(F.col(column) < bound(self.last + timedelta(1))) if column else rows

@@ -2,14 +2,13 @@
 
 ::
 
-    <store>/graded_cards/version=7/part-*.parquet
+    <store>/graded_cards/version=7/bucket=3/part-*.parquet
     <store>/graded_price_snapshots/version=7/captured_on=2025-07-01/part-*.parquet
-    <store>/graded_price_snapshots/version=7/_COMMITTED
+    <store>/graded_price_snapshots/_commits/7.json
 
-A write adds one version that holds only the partitions it touches, and marks it when all files
-are in place. Readers take each partition from the newest marked version that has it. So readers
-never see half a write, a job that dies leaves the table as it was, and a day's load costs the
-same however long the history is.
+A write adds one version that holds only the partitions it touches. When all files are in place, a
+commit names the newest folder of every partition. So readers never see half a write, a job that
+dies leaves the table as it was, and neither a read nor a day's load gets dearer with every version.
 
 A store may rest on a *seed*: existing tables that supply every partition not written since.
 Years of history are then adopted without being copied. Each table takes one writer at a time.
@@ -17,6 +16,8 @@ Years of history are then adopted without being copied. Each table takes one wri
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Collection
 from datetime import date
 
@@ -24,15 +25,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtide import files
+from cardtide.journal import Journal
 from cardtide.operators.merge import merge, tracked_columns, untracked
 from cardtide.sources.folder import Folder, Tables, last_day
-from cardtide.tables import BY_CAPTURE_DAY, Table, schema_of
+from cardtide.tables import BY_CAPTURE_DAY, KEY_BUCKETS, LANDED_TABLES, WATCHLISTS, Table, schema_of
 
 _DESCRIPTOR = "store.json"
-_COMMITTED = "_COMMITTED"
+_LAYOUT = 2
 
 # Up to this many partitions, every task writes to each; beyond it, rows are regrouped first.
-_FEW_PARTITIONS = 8
+_FEW_PARTITIONS = KEY_BUCKETS
 
 
 class Store(Tables):
@@ -52,30 +54,40 @@ class Store(Tables):
         """Open the store at ``path``, or start one there. It remembers the folder of its seed."""
         descriptor, is_new = f"{path}/{_DESCRIPTOR}", not cls.exists(spark, path)
         seed = files.absolute(spark, seed) if seed else None
-        own_seed = seed if is_new else files.read_json(spark, descriptor)["seed"]
+        facts = {"seed": seed, "layout": _LAYOUT} if is_new else files.read_json(spark, descriptor)
+        own_seed = facts["seed"]
+        if facts.get("layout") != _LAYOUT:
+            raise ValueError(f"the store {path} is from another release; load into a new one")
         if seed not in (None, own_seed):
             raise ValueError(f"the store {path} was started with the seed {own_seed}, not {seed}")
         if own_seed and not files.exists(spark, own_seed):
             raise FileNotFoundError(f"the seed {own_seed} of the store {path} is missing")
         if is_new:
-            files.write_json(spark, descriptor, {"seed": seed})
+            files.write_json(spark, descriptor, facts)
         return cls(spark, path, Folder(spark, own_seed) if own_seed else None)
 
     def has(self, table: Table) -> bool:
         return self.version(table) > 0 or self._seeded(table)
 
     def version(self, table: Table) -> int:
-        """The number of the table's last finished write; 0 if there was none."""
-        return max(self._versions(table), default=0)
+        """The number of the table's finished writes."""
+        return self._commits(table).last_number()
 
-    def read(self, table: Table, version: int | None = None) -> DataFrame:
-        """The table now, or as it was at an earlier version."""
-        return self._rows(table, self._live(table, version)).select(*table.columns)
+    def read(
+        self, table: Table, version: int | None = None, only: Collection[str] | None = None
+    ) -> DataFrame:
+        """The table now or at an earlier version, whole or ``only`` some of its partitions.
+
+        A table that no job has written yet is empty. One that no job would write is an error.
+        """
+        if table in (*LANDED_TABLES, *WATCHLISTS) and not self.has(table):
+            raise FileNotFoundError(f"{self.path} has no {table.name}; query the landing folder")
+        return self._rows(table, self._live(table, version), only).select(*table.columns)
 
     def since(self, table: Table, day: date) -> DataFrame:
         if table.partition is not BY_CAPTURE_DAY:
             return super().since(table, day)
-        live = {name: path for name, path in self._live(table).items() if name >= str(day)}
+        live = {name: folder for name, folder in self._live(table).items() if name >= str(day)}
         return self._rows(table, live).where(F.col("captured_on") >= day).select(*table.columns)
 
     def today(self, table: Table) -> date:
@@ -87,113 +99,130 @@ class Store(Tables):
             return max(day, last_day(self.seed.since(table, day), "captured_on"))
         return day
 
-    def rewritten_since(self, table: Table, version: int) -> Column:
-        """A filter for the rows of all partitions written after a version. No others can differ."""
+    def rewritten_since(self, table: Table, version: int) -> list[str]:
+        """The names of the partitions written after a version. No others can differ."""
         before = self._live(table, version)
-        changed = [name for name, path in self._live(table).items() if before.get(name) != path]
-        return _in_partitions(table, changed)
+        return [name for name, folder in self._live(table).items() if before.get(name) != folder]
 
     def superseded(self, table: Table) -> list[str]:
         """Folders that the current table no longer uses, for the owner's retention job."""
-        live = set(self._live(table).values())
-        return [path for _, _, path in self._folders(table) if path not in live]
+        version, root = self.version(table), self._root(table)
+        pattern = f"version=*/{table.partition.name}=*" if table.partition else "version=*"
+        found = sorted("/".join(names) for names in files.glob(self.spark, root, pattern))
+        live = set(self._live(table, version).values())
+        return [f"{root}/{path}" for path in found if _number(path) <= version and path not in live]
 
     def upsert(self, table: Table, writes: DataFrame, touched: list[str] | None = None) -> None:
         """Merge ordered writes into the table, rewriting only the partitions that they touch.
 
         A caller that knows the ``touched`` partitions saves one pass over the writes.
         """
-        touched = touched or _partitions_of(writes, table)
-        if not touched:
-            return
-        base = self.version(table)
-        live = {name: path for name, path in self._live(table, base).items() if name in touched}
-        rows = self._written(table, live) if len(live) == len(touched) else self._rows(table, live)
-        merged = merge(rows.where(_in_partitions(table, touched)), writes, table)
-        self._commit(table, merged, base, regroup=len(touched) > _FEW_PARTITIONS)
+        if touched is None:
+            (touched,) = partitions_of(writes, table)
+        if touched:
+            base = self.version(table)
+            merged = merge(self._rows(table, self._live(table, base), touched), writes, table)
+            self._commit(table, merged, base, regroup=len(touched) > _FEW_PARTITIONS)
 
-    def replace(self, table: Table, rows: DataFrame, also: Collection[date] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, or all of an unpartitioned table.
+    def replace(self, table: Table, rows: DataFrame, also: Collection[date | str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, or all of a table that is not kept by day.
 
         The days in ``also`` are replaced in any case, and so emptied if no row falls in them.
         """
         base = self.version(table)
+        also = [*also, *_all_partitions(table)]
         self._commit(table, rows.select(*table.columns), base, regroup=True, also=also)
 
     def _commit(
-        self, table: Table, rows: DataFrame, base: int, regroup: bool, also: Collection[date] = ()
+        self, table: Table, rows: DataFrame, base: int, regroup: bool, also: Collection = ()
     ) -> None:
-        """Write and mark a new version, unless another writer has moved on from ``base``."""
-        root = self._root(table)
-        started = [_value(name) for (name,) in files.glob(self.spark, root, "version=*")]
-        folder = f"{root}/version={max(map(int, started), default=0) + 1}"
+        """Write and commit a new version, unless another writer has moved on from ``base``."""
+        root, folder = self._root(table), f"version={base + 1}"
+        if files.exists(self.spark, f"{root}/{folder}"):
+            folder += f"_{uuid.uuid4().hex}"
         if partition := table.partition:
             rows = rows.withColumn(partition.name, F.expr(partition.expression))
             if regroup:
                 rows = rows.hint("rebalance", partition.name)
-        rows.write.parquet(folder, partitionBy=partition and partition.name)
-        for day in also:
-            files.touch(self.spark, f"{folder}/{partition.name}={day}/_REPLACED")
-        if self.version(table) != base:
-            raise RuntimeError(f"another job wrote {table.name} meanwhile; run this one again")
-        files.touch(self.spark, f"{folder}/{_COMMITTED}")
+        rows.write.parquet(f"{root}/{folder}", partitionBy=partition and partition.name)
+        live = self._live(table, base) | self._partition_folders(table, folder, also)
+        try:
+            self._commits(table).add(live, after=base)
+        except FileExistsError as error:
+            raise RuntimeError(f"another job wrote {table.name} meanwhile; run again") from error
+
+    def _partition_folders(self, table: Table, folder: str, also: Collection) -> dict[str, str]:
+        """What a version holds, once the partitions in ``also`` have at least an empty folder."""
+        if not table.partition:
+            return {"": folder}
+        path, column = f"{self._root(table)}/{folder}", table.partition.name
+        names = {name.partition("=")[2] for (name,) in files.glob(self.spark, path, f"{column}=*")}
+        emptied = set(map(str, also)) - names
+        for name in emptied:
+            files.touch(self.spark, f"{path}/{column}={name}/_REPLACED")
+        return {name: f"{folder}/{column}={name}" for name in sorted(names | emptied)}
 
     def _root(self, table: Table) -> str:
         return f"{self.path}/{table.name}"
 
+    def _commits(self, table: Table) -> Journal:
+        return Journal(self.spark, f"{self._root(table)}/_commits")
+
     def _seeded(self, table: Table) -> bool:
         return self.seed is not None and self.seed.has(table)
 
-    def _versions(self, table: Table) -> set[int]:
-        marks = files.glob(self.spark, self._root(table), f"version=*/{_COMMITTED}")
-        return {int(_value(name)) for name, _ in marks}
-
-    def _folders(self, table: Table) -> list[tuple[int, str, str]]:
-        """Version, partition and path of every finished folder of rows, oldest first."""
-        root, finished = self._root(table), self._versions(table)
-        if not table.partition:
-            return [(version, "", f"{root}/version={version}") for version in sorted(finished)]
-        found = files.glob(self.spark, root, f"version=*/{table.partition.name}=*")
-        folders = ((int(_value(v)), _value(p), f"{root}/{v}/{p}") for v, p in found)
-        return sorted(folder for folder in folders if folder[0] in finished)
-
     def _live(self, table: Table, version: int | None = None) -> dict[str, str]:
-        """The path of each written partition's newest folder."""
-        folders = self._folders(table)
-        return {name: path for at, name, path in folders if version is None or at <= version}
-
-    def _written(self, table: Table, live: dict[str, str]) -> DataFrame:
-        """The rows of the given written partitions, with their write order."""
-        columns = tracked_columns(table)
-        if not live:
-            nulls = (f"cast(NULL AS {type_}) AS {name}" for name, type_ in columns.items())
-            return self.spark.range(0).selectExpr(*nulls)
-        reader = self.spark.read.schema(schema_of(columns)).option("basePath", self._root(table))
-        return reader.parquet(*live.values()).select(*columns)
-
-    def _rows(self, table: Table, live: dict[str, str]) -> DataFrame:
-        """The same, and the rows of all other partitions from the seed."""
-        rows = self._written(table, live)
-        if not self._seeded(table):
+        """Each written partition's newest folder, below the table's own."""
+        return self._commits(table).read(self.version(table) if version is None else version) or {}
+
+    def _rows(
+        self, table: Table, live: dict[str, str], only: Collection[str] | None = None
+    ) -> DataFrame:
+        """Rows with their write order: from the ``live`` folders, and otherwise from the seed."""
+        if only is None and table.partition and not table.partition.buckets:
+            from_seed = ~in_partitions(table, live)
+        else:
+            wanted = set(_all_partitions(table) if only is None else only)
+            live = {name: folder for name, folder in live.items() if name in wanted}
+            from_seed = in_partitions(table, wanted - live.keys()) if wanted - live.keys() else None
+        rows = self._written(table, live.values())
+        if from_seed is None or not self._seeded(table):
             return rows
-        inherited = self.seed.read(table).where(~_in_partitions(table, live))
-        return rows.unionByName(untracked(inherited, table))
+        return rows.unionByName(untracked(self.seed.read(table).where(from_seed), table))
 
+    def _written(self, table: Table, folders: Collection[str]) -> DataFrame:
+        columns, root = tracked_columns(table), self._root(table)
+        if not folders:
+            nulls = (f"cast(NULL AS {type_}) AS {name}" for name, type_ in columns.items())
+            return self.spark.range(0).selectExpr(*nulls)
+        reader = self.spark.read.schema(schema_of(columns)).option("basePath", root)
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*columns)
 
-def _value(folder_name: str) -> str:
-    return folder_name.partition("=")[2]
 
+def partitions_of(rows: DataFrame, *tables: Table) -> list[list[str]]:
+    """For each table, the days, months or buckets that the rows fall in, from one pass.
 
-def _partitions_of(rows: DataFrame, table: Table) -> list[str]:
-    """The names of the rows' partitions: a few days or months. A whole table has the empty name."""
-    if not table.partition:
-        return [""]
-    names = rows.selectExpr(f"string({table.partition.expression})").distinct()
-    return [row[0] for row in names.collect()]
+    A table without partitions has just one, with the empty name.
+    """
+    sets = {t.name: F.expr(f"collect_set({t.partition.expression})") for t in tables if t.partition}
+    found = rows.agg(*(names.alias(name) for name, names in sets.items())).first() if sets else None
+    return [list(map(str, found[table.name])) if table.partition else [""] for table in tables]
 
 
-def _in_partitions(table: Table, names: Collection[str]) -> Column:
+def in_partitions(table: Table, names: Collection[str]) -> Column:
+    """A filter for the rows of the named partitions."""
     if not table.partition or not names:
         return F.lit(bool(names))
+    if len(names) == table.partition.buckets:
+        return F.lit(True)
     values = ", ".join(f"cast('{name}' AS {table.partition.type})" for name in sorted(names))
     return F.expr(f"{table.partition.expression} IN ({values})")
+
+
+def _all_partitions(table: Table) -> list[str]:
+    """The names of a table's partitions, if they are known beforehand."""
+    return list(map(str, range(table.partition.buckets))) if table.partition else [""]
+
+
+def _number(folder: str) -> int:
+    return int(re.match(r"version=(\d+)", folder)[1])

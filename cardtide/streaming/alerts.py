@@ -7,28 +7,41 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtide.analytics import GRADE_SERIES
 from cardtide.analytics.changes import sudden_drops
 from cardtide.analytics.signals import positive
 from cardtide.operators.merge import write_order
 from cardtide.sources import Store
-from cardtide.streaming.runner import catch_up
-from cardtide.tables import LAST_PRICES, PRICE_DROP_ALERTS
+from cardtide.sources.store import partitions_of
+from cardtide.streaming.runner import catch_up, follow
+from cardtide.tables import GRADE_PRICES, LAST_PRICES, PRICE_DROP_ALERTS
 
 
 def stream_alerts(captures: DataFrame, store: Store) -> None:
     """Check a stream of whole capture days, landing in date order, for sudden drops."""
-    prices = positive(captures).select(*LAST_PRICES.columns)
-    catch_up(prices, store, PRICE_DROP_ALERTS.name, partial(raise_alerts, store))
+    catch_up(captures, store, PRICE_DROP_ALERTS.name, partial(raise_alerts, store))
+
 
+def alert_on_stored_prices(store: Store) -> None:
+    """Check the prices that loads and streams have stored since the last check."""
+    follow(store, GRADE_PRICES, PRICE_DROP_ALERTS.name, partial(raise_alerts, store))
 
-def raise_alerts(store: Store, prices: DataFrame, batch_id: int) -> None:
-    """Add the alerts of a batch of positive prices, then remember every series' last price.
+
+def raise_alerts(store: Store, captures: DataFrame, batch_id: int) -> None:
+    """Add the alerts of the prices that follow their series' last one, then remember the new last.
 
     Every batch appends a partition of its own, merged by key and saved first. A batch repeated
     after a stop at any point finds its alerts again or finds them saved, so each is there once.
     """
+    prices = positive(captures).select(*LAST_PRICES.columns)
+    (buckets,) = partitions_of(prices, LAST_PRICES)
+    point = F.struct("captured_on", "median_usd")
+    known = store.read(LAST_PRICES, only=buckets).select(*GRADE_SERIES, point.alias("last"))
+    later = prices.join(known, list(GRADE_SERIES), "left").where(
+        "last IS NULL OR captured_on > last.captured_on"
+    )
     by_day = write_order("unix_date(captured_on)")
-    alerts = sudden_drops(store.read(LAST_PRICES).unionByName(prices))
-    writes = alerts.select("*", F.lit(batch_id).cast("bigint").alias("batch_id"), by_day)
-    store.upsert(PRICE_DROP_ALERTS, writes, touched=[str(batch_id)])
-    store.upsert(LAST_PRICES, prices.select("*", by_day))
+    batch = F.lit(batch_id).cast("bigint").alias("batch_id")
+    alerts = sudden_drops(later, before=F.col("last")).select("*", batch, by_day)
+    store.upsert(PRICE_DROP_ALERTS, alerts, touched=[str(batch_id)])
+    store.upsert(LAST_PRICES, prices.select("*", by_day), buckets)

@@ -7,12 +7,14 @@ with its list. Such entries are remembered, parsed, and looked at again when a r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.feeds import catalog, graded, interest, watchlists
 from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST, ONE_PER_RESPONSE, PAGED_FEEDS
-from cardtide.loads.cards import save_catalog, save_graded
+from cardtide.loads.cards import save_catalog, save_graded, save_rates
 from cardtide.loads.interest import plan_term_requests
 from cardtide.operators.merge import WRITE_ORDER
 from cardtide.operators.skew import join_skewed
@@ -42,20 +44,28 @@ def stream_catalog(responses: DataFrame, watch: Tables, store: Store) -> None:
     def apply_batch(batch: DataFrame, _: int) -> None:
         active = watchlists.active_sets(watch.read(CATALOG_WATCH_SETS))
         with staged(catalog.parse(batch), store.spark) as entries:
-            related = remember(entries, "request_key", store, "catalog")
-            save_catalog(store, catalog.card_writes(related, active))
+            with staged(remember(entries, "request_key", store, "catalog")) as related:
+                save_catalog(store, related, active)
 
     catch_up(responses, store, "catalog", apply_batch)
 
 
-def stream_graded(responses: DataFrame, watch: Tables, store: Store) -> None:
-    """Fold a stream of responses into the graded cards and their grade prices."""
+def stream_graded(
+    responses: DataFrame, watch: Tables, store: Store, after_batch: Callable[[], None] | None = None
+) -> None:
+    """Fold a stream of responses into the graded cards, their prices and the exchange rates."""
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def save_cards(batch: DataFrame) -> None:
         active = watchlists.active_cards(watch.read(GRADED_WATCH))
-        with staged(graded.parse(batch), store.spark) as entries:
-            related = remember(entries.where(_DEPENDENT), _SUBJECT, store, "graded")
-            save_graded(store, graded.card_writes(entries, active, related))
+        with staged(graded.parse(batch), store.spark) as landed:
+            with staged(remember(landed.where(_DEPENDENT), _SUBJECT, store, "graded")) as related:
+                entries = landed.where(f"NOT {_DEPENDENT}").unionByName(related)
+                save_graded(store, entries, graded.card_writes(entries, active))
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        run_together(store.spark, lambda: save_cards(batch), lambda: save_rates(store, batch))
+        if after_batch:
+            after_batch()
 
     catch_up(responses, store, "graded", apply_batch)
 
@@ -94,17 +104,17 @@ def remember(entries: DataFrame, subject: str, store: Store, stream: str) -> Dat
     filed = entries.selectExpr(
         "*", f"{subject} AS subject", f"{BY_RUN.expression} AS {BY_RUN.name}"
     )
-    buckets, first_run, last_run = filed.agg(
+    blocks, first_run, last_run = filed.agg(
         F.collect_set(BY_RUN.name), F.min("run_id"), F.max("run_id")
     ).first()
-    if not buckets:
+    if not blocks:
         return entries
 
     memory = f"{stream_folder(store, stream)}/entries"
     filed.hint("rebalance", BY_RUN.name).write.parquet(memory, "append", BY_RUN.name)
     remembered = (
         store.spark.read.schema(filed.drop(BY_RUN.name).schema)
-        .parquet(*(f"{memory}/{BY_RUN.name}={bucket}" for bucket in buckets))
+        .parquet(*(f"{memory}/{BY_RUN.name}={block}" for block in blocks))
         .where(F.col("run_id").between(first_run, last_run))
     )
     family = ["run_id", "subject"]

@@ -1,81 +1,91 @@
-"""Stateful streams that watch the feeds: hourly health, and movers that still lack a detail.
+"""Streams that watch the feeds: hourly health, and movers that still lack a detail.
 
-Spark's state store drops repeated deliveries and holds the running totals; each batch merges the
-totals that changed into a stored table. The state has one small key per response and is never
-expired, so it belongs in RocksDB, which the session of :mod:`cardtide.session` selects.
+A repeat may arrive at any time, so every response has to be remembered. Instead of stream state,
+which would hold them all for ever, each has a narrow row in a stored table that is filed by day or
+by run. A batch merges its rows in and recounts only the partitions that it touched.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.feeds import graded, movers
-from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST
+from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST, TOO_MANY_REQUESTS
 from cardtide.functions.dates import utc_hour
 from cardtide.operators.merge import write_order
 from cardtide.scratch import staged
 from cardtide.sources import Store
+from cardtide.sources.store import partitions_of
 from cardtide.streaming.runner import catch_up
-from cardtide.tables import FEED_HEALTH, MOVER_PROGRESS, Table
-
-TOO_MANY_REQUESTS = 429
+from cardtide.tables import FEED_HEALTH, MOVER_EVENTS, MOVER_PROGRESS, RESPONSE_LOG, Table
 
 
 def stream_health(responses: DataFrame, store: Store) -> None:
     """Count each feed's responses, failures, throttled requests and bytes per UTC hour."""
-    hours = (
-        responses.select(
-            "ingest_seq",
-            "feed",
-            "status",
-            utc_hour("fetched_at").alias("hour_start"),
-            F.expr("coalesce(octet_length(body), 0) AS bytes"),
-        )
-        .dropDuplicates(["ingest_seq"])
-        .groupBy("feed", "hour_start")
-        .agg(
-            F.count("*").alias("responses"),
-            F.expr("count_if(status IS DISTINCT FROM 200) AS failures"),
-            F.expr(f"count_if(status = {TOO_MANY_REQUESTS}) AS throttled"),
-            F.sum("bytes").alias("body_bytes"),
-        )
+    logged = responses.select(
+        "ingest_seq",
+        "feed",
+        "status",
+        utc_hour("fetched_at").alias("hour_start"),
+        F.expr("coalesce(octet_length(body), 0) AS bytes"),
     )
-    _keep_current(FEED_HEALTH, hours, store)
+    _keep_current(store, logged, RESPONSE_LOG, _hourly_health, FEED_HEALTH)
 
 
 def stream_progress(responses: DataFrame, store: Store) -> None:
-    """Follow every listed mover: ``waiting`` for a detail, ``failed`` so far, or ``resolved``.
-
-    Lists and details meet in one aggregation instead of a join, so either may come first and the
-    state holds a few numbers per mover.
-    """
-    lists = graded.parse(responses, MOVER_LIST, grades=False)
-    details = graded.parse(responses, MOVER_DETAIL, grades=False)
-    listed = movers.mentions(lists).select(*movers.MOVER, "priority")
-    answered = movers.details(details).selectExpr(
-        *movers.MOVER, "ingest_seq AS attempt", "if(is_card, fetched_at, NULL) AS found_at"
+    """Follow every listed mover: ``waiting`` for a detail, ``failed`` so far, or ``resolved``."""
+    listed = movers.mentions(graded.parse(responses, MOVER_LIST, grades=False))
+    answered = movers.details(graded.parse(responses, MOVER_DETAIL, grades=False))
+    events = listed.select(*MOVER_EVENTS.key, "priority").unionByName(
+        answered.selectExpr(*MOVER_EVENTS.key, "if(is_card, fetched_at, NULL) AS found_at"),
+        allowMissingColumns=True,
     )
+    _keep_current(store, events, MOVER_EVENTS, _progress, MOVER_PROGRESS)
+
+
+def _hourly_health(logged: DataFrame) -> DataFrame:
+    return logged.groupBy("feed", "hour_start").agg(
+        F.count("*").alias("responses"),
+        F.expr("count_if(status IS DISTINCT FROM 200) AS failures"),
+        F.expr(f"count_if(status = {TOO_MANY_REQUESTS}) AS throttled"),
+        F.sum("bytes").alias("body_bytes"),
+    )
+
+
+def _progress(events: DataFrame) -> DataFrame:
+    """Lists and details meet in one aggregation instead of a join, so either may come first."""
     state = """CASE WHEN resolved_at IS NOT NULL THEN 'resolved'
         WHEN attempts > 0 THEN 'failed' ELSE 'waiting' END"""
-    progress = (
-        listed.unionByName(answered, allowMissingColumns=True)
-        .dropDuplicates()
-        .groupBy(*movers.MOVER)
+    return (
+        events.groupBy(*movers.MOVER)
         .agg(
             F.min("priority").alias("priority"),
-            F.count("attempt").alias("attempts"),
+            F.expr("count_if(priority IS NULL) AS attempts"),
             F.min("found_at").alias("resolved_at"),
         )
         .where("priority IS NOT NULL")
         .selectExpr("*", f"array{movers.CATEGORIES}[priority - 1] AS category", f"{state} AS state")
     )
-    _keep_current(MOVER_PROGRESS, progress, store)
 
 
-def _keep_current(table: Table, totals: DataFrame, store: Store) -> None:
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        with staged(changed.select("*", write_order(str(batch_id))), store.spark) as writes:
-            store.upsert(table, writes)
+def _keep_current(
+    store: Store,
+    rows: DataFrame,
+    memory: Table,
+    sum_up: Callable[[DataFrame], DataFrame],
+    summary: Table,
+) -> None:
+    """Merge a stream into its ``memory``, and that into a ``summary`` with the same partitions."""
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        in_turn = write_order(str(batch_id))
+        with staged(batch, store.spark) as news:
+            (touched,) = partitions_of(news, memory)
+            store.upsert(memory, news.select("*", in_turn), touched)
+        totals = sum_up(store.read(memory, only=touched))
+        store.upsert(summary, totals.select("*", in_turn), touched)
 
-    catch_up(totals, store, table.name, apply_batch, output_mode="update")
+    catch_up(rows, store, summary.name, apply_batch)

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 MONEY = "decimal(12,2)"
 
+KEY_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Partition:
-    """The unit in which a stored table is rewritten, and the SQL that assigns a row to it."""
+    """The unit in which a stored table is rewritten, and the SQL that assigns a row to it.
+
+    ``buckets`` is the number of partitions, where that is fixed.
+    """
 
     name: str
     type: str
     expression: str
+    buckets: int = 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,13 +53,18 @@ def schema_of(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {type_}" for name, type_ in columns.items())
 
 
+def by_hash_of(column: str) -> Partition:
+    """Buckets for a table without dates, so that a small batch rewrites only a part of it."""
+    return Partition("bucket", "int", f"int(crc32(string({column})) % {KEY_BUCKETS})", KEY_BUCKETS)
+
+
 BY_CAPTURE_DAY = Partition("captured_on", "date", "captured_on")
 BY_TREND_MONTH = Partition("trend_month", "date", "trunc(trend_date, 'month')")
 BY_HOUR_DAY = Partition(
     "hour_day", "date", "date_from_unix_date(int(floor(unix_seconds(hour_start) / 86400)))"
 )
 BY_BATCH = Partition("batch_id", "bigint", "batch_id")
-BY_RUN = Partition("run_bucket", "int", "int(pmod(run_id, 256))")
+BY_RUN = Partition("run_block", "bigint", "shiftright(run_id, 4)")
 
 # Landed tables: raw, as fetched. Rows may arrive late, and may be delivered again unchanged.
 
@@ -101,6 +112,8 @@ LISTING_RESULTS = Table(
     },
 )
 
+LANDED_TABLES = (FEED_RESPONSES, INTEREST_FRAMES, LISTING_RESULTS)
+
 # Watchlists: kept by hand, they tell the fetchers what to request.
 
 CATALOG_WATCH_SETS = Table(
@@ -147,6 +160,7 @@ CATALOG_CARDS = Table(
     },
     key=("card_id",),
     keep_first=("set_name", "set_id", "number", "image_small", "release_date"),
+    partition=by_hash_of("card_id"),
 )
 
 VARIANT_PRICES = Table(
@@ -178,6 +192,7 @@ GRADED_CARDS = Table(
     },
     key=("tcgplayer_id",),
     keep_first=("number",),
+    partition=by_hash_of("tcgplayer_id"),
 )
 
 GRADE_PRICES = Table(
@@ -234,6 +249,7 @@ LISTINGS = Table(
     },
     key=("listing_id",),
     keep_first=("first_seen",),
+    partition=by_hash_of("listing_id"),
 )
 
 LISTING_SNAPSHOTS = Table(
@@ -250,6 +266,19 @@ LISTING_SNAPSHOTS = Table(
     partition=BY_CAPTURE_DAY,
 )
 
+LISTING_SIGHTINGS = Table(
+    "listing_sightings",
+    {
+        "search_term": "string",
+        "captured_on": "date",
+        "listing_id": "bigint",
+        "price_mxn": MONEY,
+        "sold_quantity": "int",
+    },
+    key=("search_term", "captured_on", "listing_id"),
+    partition=BY_CAPTURE_DAY,
+)
+
 TERM_STATS = Table(
     "term_daily_stats",
     {
@@ -278,6 +307,9 @@ KEYWORD_STATS = Table(
     partition=BY_CAPTURE_DAY,
 )
 
+# The same figures for every day, over the listings seen on that day.
+KEYWORD_HISTORY = replace(KEYWORD_STATS, name="keyword_history")
+
 TERM_REQUESTS = Table(
     "term_requests",
     {
@@ -293,6 +325,19 @@ TERM_REQUESTS = Table(
 
 # Stored tables that only the streams write.
 
+MOVER_EVENTS = Table(
+    "mover_events",
+    {
+        "run_id": "bigint",
+        "tcgplayer_id": "string",
+        "ingest_seq": "bigint",
+        "priority": "int",
+        "found_at": "timestamp",
+    },
+    key=("run_id", "tcgplayer_id", "ingest_seq"),
+    partition=BY_RUN,
+)
+
 MOVER_PROGRESS = Table(
     "mover_progress",
     {
@@ -307,6 +352,19 @@ MOVER_PROGRESS = Table(
     partition=BY_RUN,
 )
 
+RESPONSE_LOG = Table(
+    "response_log",
+    {
+        "ingest_seq": "bigint",
+        "feed": "string",
+        "hour_start": "timestamp",
+        "status": "int",
+        "bytes": "int",
+    },
+    key=("ingest_seq",),
+    partition=BY_HOUR_DAY,
+)
+
 FEED_HEALTH = Table(
     "feed_health",
     {
@@ -325,6 +383,14 @@ LAST_PRICES = Table(
     "last_grade_prices",
     {"tcgplayer_id": "string", "grade": "string", "captured_on": "date", "median_usd": MONEY},
     key=("tcgplayer_id", "grade"),
+    partition=by_hash_of("tcgplayer_id"),
+)
+
+QUOTE_BOARD = Table(
+    "quote_board",
+    {**LAST_PRICES.columns, "previous_on": "date", "previous_usd": MONEY},
+    key=LAST_PRICES.key,
+    partition=LAST_PRICES.partition,
 )
 
 PRICE_DROP_ALERTS = Table(
@@ -359,12 +425,17 @@ STORED_TABLES = {
         EXCHANGE_RATES,
         LISTINGS,
         LISTING_SNAPSHOTS,
+        LISTING_SIGHTINGS,
         TERM_STATS,
         KEYWORD_STATS,
+        KEYWORD_HISTORY,
         TERM_REQUESTS,
+        MOVER_EVENTS,
         MOVER_PROGRESS,
+        RESPONSE_LOG,
         FEED_HEALTH,
         LAST_PRICES,
+        QUOTE_BOARD,
         PRICE_DROP_ALERTS,
     )
 }

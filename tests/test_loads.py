@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import shutil
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,12 @@ import pytest
 from cardtide import cli, tables
 from cardtide.loads.interest import load_market_interest
 from cardtide.loads.listings import load_listings
+from cardtide.loads.refresh import Refresh
 from cardtide.plans import loads, loads_sql
 from cardtide.sources import Folder, Store
 from tests.comparing import assert_same, run_sql, tuples
 from tests.samples import (
+    arrow,
     at,
     day,
     frame,
@@ -89,6 +92,7 @@ COUNTS = {
     "terms": {"saved": 1, "refused": 1, "failed": 1, "points": 2},
     "market": {"saved": 1, "failed": 1},
     "listings": {"results": 1},
+    "marketplace": {"results": 1},
     "rates": {"saved": 1},
 }
 
@@ -96,7 +100,7 @@ COUNTS = {
 @pytest.mark.parametrize("job", cli.LOADS)
 def test_a_load_reports_what_it_saved_and_missed(run, landing, tmp_path, job):
     status, printed = run("load", job, "--landing", landing, "--store", tmp_path, "--seed", landing)
-    assert (status, json.loads(printed)["counts"]) == (0, COUNTS[job])
+    assert (status, json.loads(printed.splitlines()[0])["counts"]) == (0, COUNTS[job])
 
 
 def test_a_report_names_the_sets_behind_its_counts(run, landing, tmp_path):
@@ -133,8 +137,8 @@ def test_the_catalog_load_fails_without_an_active_set(run, tmp_path):
 
 def test_a_load_can_skip_earlier_days_and_leaves_folders_to_remove(spark, run, tmp_path):
     found = [
-        response("search", "x", graded_card(name, grades={"psa9": 5}), fetched_at=when)
-        for name, when in (("before", at(29, 23.9)), ("after", at(30, 0)))
+        response("search", "x", graded_card(name, grades={"psa9": 5}), fetched_at=when, run_id=n)
+        for n, name, when in ((1, "before", at(29, 23.9)), (2, "after", at(30, 0)))
     ]
     landing, store = write_tables(tmp_path, feed_responses=found), tmp_path / "store"
 
@@ -150,7 +154,7 @@ def test_a_load_can_skip_earlier_days_and_leaves_folders_to_remove(spark, run, t
 
     unused = run("unused", "--store", store)[1].splitlines()
     assert unused == [
-        f"{store}/graded_cards/version=1",
+        f"{store}/graded_cards/version=1/bucket={zlib.crc32(b'after') % tables.KEY_BUCKETS}",
         f"{store}/graded_price_snapshots/version=1/captured_on=2025-06-30",
     ]
     for folder in unused:
@@ -159,6 +163,58 @@ def test_a_load_can_skip_earlier_days_and_leaves_folders_to_remove(spark, run, t
     assert contents(Store.open(spark, str(store))) == loaded
 
 
+def test_a_run_across_midnight_is_loaded_whole_from_either_day_on(spark, run, tmp_path):
+    def mover_list(category, when):
+        entry = {"tcgPlayerId": "1", "name": category}
+        return response("mover_list", category, {category: [entry]}, fetched_at=when)
+
+    landed = [
+        mover_list("mostActive", at(29, 23.9)),
+        mover_list("newLows", at(30, 0.1)),
+        response("mover_detail", "1", graded_card("1", "")),
+        response("sets", "Ember", [{}] * 50, fetched_at=at(29, 23.9), run_id=2),
+        response("sets", "Ember", [graded_card("2", "on page 2")], page=2, run_id=2),
+        response("sets", "Dusk", [graded_card("3", "of another set")], run_id=2),
+    ]
+    landing, store = write_tables(tmp_path, feed_responses=landed), str(tmp_path / "store")
+    options = ("--landing", landing, "--store", store, "--since", "2025-06-30")
+
+    assert run("load", "movers", *options)[0] == 0
+    assert run("load", "sets", *options, "--sets", "Ember")[0] == 0
+
+    names = Store.open(spark, store).read(tables.GRADED_CARDS).select("name")
+    assert tuples(names) == [("mostActive",), ("on page 2",)]
+
+
+def land(landing, name, *rows, table=tables.FEED_RESPONSES):
+    pq.write_table(arrow(table.columns, rows), f"{landing}/{table.name}.parquet/{name}.parquet")
+
+
+def test_a_refresh_loads_the_runs_that_new_files_touch_and_notices_edits(spark, tmp_path):
+    landing = write_tables(
+        tmp_path / "landing area",
+        feed_responses=[
+            response("catalog", "s1", [{"id": "first"}], total=300),
+            response("catalog", "s2", [{"id": "unwatched"}], run_id=2),
+        ],
+        catalog_watch_sets=[(1, "s1", "", True)],
+    )
+    store = Store.open(spark, str(tmp_path / "store"))
+
+    def refresh():
+        job = Refresh(Folder(spark, landing), store)
+        (report,) = (report for report in job.run() if report.job == "catalog")
+        cards = job.changes().where("table_name = 'catalog_cards'").first()
+        return report.succeeded, report.runs, cards.rows_before, cards.rows_after
+
+    assert refresh() == (True, 2, 0, 1)
+    assert refresh() == (True, 0, 1, 1)
+    land(landing, "page [2] 100%", response("catalog", "s1", [{"id": "second"}], page=2))
+    assert refresh() == (True, 1, 1, 2)
+    land(landing, "0", (1, "s2", "", True), table=tables.CATALOG_WATCH_SETS)
+    assert refresh() == (True, 2, 2, 3)
+
+
 def contents(store):
     return {table.name: tuples(store.read(table)) for table in tables.CORE_TABLES}
 
@@ -169,10 +225,10 @@ def test_a_refresh_resumes_after_a_stop_and_can_be_repeated(
     places = ("--landing", landing, "--store", tmp_path / "store", "--seed", landing)
     upsert = Store.upsert
 
-    def fail_on_grade_prices(store, table, writes):
+    def fail_on_grade_prices(store, table, *arguments):
         if table is tables.GRADE_PRICES:
             raise OSError("storage went away")
-        upsert(store, table, writes)
+        upsert(store, table, *arguments)
 
     with monkeypatch.context() as patch:
         patch.setattr(Store, "upsert", fail_on_grade_prices)
@@ -181,13 +237,14 @@ def test_a_refresh_resumes_after_a_stop_and_can_be_repeated(
     assert status == 1 and "storage went away" in printed
     assert [store.version(table) for table in tables.CORE_TABLES] == [1, 1, 1, 0, 1, 0]
 
+    land(landing, "later", response("search", "new", graded_card("5"), run_id=2))
     resumed = loads.daily_refresh(spark, landing, store.path)
     assert_same(resumed, run_sql(landing, loads_sql.DAILY_REFRESH))
     assert [store.version(table) for table in tables.CORE_TABLES] == [1, 1, 2, 1, 1, 1]
     assert [row.search_term for row in store.read(tables.MARKET_INTEREST).collect()] == ["mirel ex"]
 
     refreshed = contents(store)
-    assert run("refresh", *places, "--name", "again")[0] == 0
+    assert run("refresh", *places, "--full")[0] == 0
     assert store.version(tables.CATALOG_CARDS) == 2
     assert contents(store) == refreshed
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,11 +14,19 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cardtide import files
 from cardtide.operators.merge import merge, untracked, write_order
 from cardtide.scratch import scratch_path, staged
 from cardtide.sources import Folder, Store, open_tables
 from cardtide.sources.folder import FILE_FORMATS
-from cardtide.tables import FEED_RESPONSES, GRADE_PRICES, GRADED_CARDS, TERM_INTEREST, Table
+from cardtide.tables import (
+    FEED_RESPONSES,
+    GRADE_PRICES,
+    GRADED_CARDS,
+    KEY_BUCKETS,
+    TERM_INTEREST,
+    Table,
+)
 from tests.comparing import tuples
 from tests.samples import at, day, frame, response, usd, write_tables
 
@@ -80,7 +89,7 @@ def test_an_upsert_writes_only_the_days_that_it_touches(spark, store, tmp_path):
     after = files_of(tmp_path)
     assert before.items() <= after.items()
     new_folders = {path.parent.name for path in after.keys() - before.keys()}
-    assert new_folders == {"version=2", "captured_on=2025-06-04"}
+    assert new_folders == {"_commits", "version=2", "captured_on=2025-06-04"}
     assert medians(store.since(GRADE_PRICES, day(2))) == [
         (day(2), "psa10", usd(2)),
         (day(2), "psa9", None),
@@ -90,6 +99,32 @@ def test_an_upsert_writes_only_the_days_that_it_touches(spark, store, tmp_path):
     ]
 
 
+def test_a_batch_of_one_card_rewrites_one_bucket(spark, tmp_path):
+    cards = [(str(n), "old") for n in range(100)]
+    store = Store.open(spark, str(tmp_path / "s"), write_tables(tmp_path, graded_cards=cards))
+    for order, batch in enumerate([[("7", "new")], cards[8:], [("9", "new")]]):
+        store.upsert(GRADED_CARDS, writes(spark, GRADED_CARDS, batch, order))
+
+    buckets = [len(list(tmp_path.glob(f"s/graded_cards/version={n}/bucket=*"))) for n in (1, 2, 3)]
+    assert buckets == [1, KEY_BUCKETS, 1]
+    assert tuples(store.read(GRADED_CARDS).groupBy("name").count()) == [("new", 2), ("old", 98)]
+
+
+def test_a_read_takes_a_few_looks_however_many_versions_there_are(spark, tmp_path, monkeypatch):
+    store = Store.open(spark, str(tmp_path))
+    store.upsert(GRADE_PRICES, writes(spark, GRADE_PRICES, HISTORY, order=1))
+    commits, resolve, looks = tmp_path / GRADE_PRICES.name / "_commits", files.resolve, []
+    monkeypatch.setattr(files, "resolve", lambda *call: looks.append(call[1]) or resolve(*call))
+    for versions in (100, 3000):
+        # Copies of the first commit stand in for years of writes.
+        for number in range(2, versions + 1):
+            shutil.copy(commits / "1.json", commits / f"{number}.json")
+        looks.clear()
+        assert store.today(GRADE_PRICES) == day(3)
+        assert looks[-1].endswith(f"/{versions}.json")
+        assert len(looks) <= 26 and not any("*" in path for path in looks)
+
+
 def test_revised_interest_rewrites_only_its_months(spark, tmp_path):
     stored = [("t", day(n), 1) for n in (-40, 1, 2)]
     store = Store.open(spark, str(tmp_path / "s"), write_tables(tmp_path, trends_snapshots=stored))
@@ -180,6 +215,8 @@ def test_a_missing_table_is_an_error_in_a_folder_and_empty_in_a_new_store(spark,
     with pytest.raises(FileNotFoundError, match="graded_cards"):
         Folder(spark, str(tmp_path)).read(GRADED_CARDS)
     assert Store.open(spark, str(tmp_path)).read(GRADED_CARDS).isEmpty()
+    with pytest.raises(FileNotFoundError, match="has no feed_responses"):
+        Store.open(spark, str(tmp_path)).read(FEED_RESPONSES)
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)

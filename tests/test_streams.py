@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardtide import cli, tables
+from cardtide.plans import cards, listings, prices
 from cardtide.sources import Folder, Store
 from tests.comparing import tuples
-from tests.samples import at, day, frame, graded_card, interest_frame, response, usd
+from tests.samples import at, day, frame, graded_card, interest_frame, listing, response, usd
 
 
 class Site:
@@ -154,3 +155,53 @@ def test_each_alert_is_raised_exactly_once(site, stop_after):
         (day(20), day(1), usd(-10)),
         (day(23), day(22), usd(-50.6)),
     ]
+
+
+def search(number, price, hour=12):
+    card = graded_card("1", "Mirel", cardNumber="7", grades={"psa9": price})
+    return response("search", "mirel", card, fetched_at=at(number, hour))
+
+
+def test_late_and_replaced_prices_raise_and_withdraw_alerts_on_the_board(spark, site):
+    def after(*landed):
+        site.land(tables.FEED_RESPONSES, *landed)
+        site.catch_up("board")
+        board = prices.quote_board(spark, site.store.path)
+        assert not any(tables.GRADE_PRICES.name in path for path in board.inputFiles())
+        return tuples(board.select("median_usd", "previous_usd", "alert"))
+
+    site.land(tables.GRADED_WATCH, (1,))
+    site.land(tables.FEED_RESPONSES, search(10, 50), search(30, 50))
+    site.crash_then_catch_up("board", after_writing=tables.QUOTE_BOARD)
+    assert after(search(20, 100)) == [(50, 100, True)]
+    assert after(search(20, None, hour=13)) == [(50, 50, False)]
+    assert after(search(10, 0, hour=13), search(30, "N/A", hour=13)) == []
+
+
+def test_a_store_without_a_seed_answers_reports_from_streams_and_loads(spark, site):
+    def rates(mxn, number):
+        return response("fx", "USD", body=f'{{"rates": {{"MXN": {mxn}}}}}', fetched_at=at(number))
+
+    def offer(number, sold):
+        return listing(1, "Mirel 7 PSA 9", price_mxn=880, sold_quantity=sold, fetched_at=at(number))
+
+    store = site.store.path
+    site.land(tables.GRADED_WATCH, (1,))
+    for landed in ([search(29, 100), rates(20, 30)], [search(30, 50), rates(99, 29)]):
+        site.land(tables.FEED_RESPONSES, *landed)
+        site.catch_up("graded")
+        site.catch_up("alerts")
+    site.land(tables.CATALOG_WATCH_SETS, (1,))
+    site.land(tables.TRENDS_WATCH_TERMS, (1, "Mirel", "", True))
+    site.land(tables.LISTING_RESULTS, offer(28, 3), offer(30, 8))
+    places = ["--landing", site.landing.path, "--store", store]
+    assert cli.main(["load", "marketplace", *places], spark) == 0
+
+    assert site.stored(tables.PRICE_DROP_ALERTS, "captured_on", "change_pct") == [(day(30), -50)]
+    assert prices.weekly_drops(spark, store).first().now_text == "US$50.00 · MX$1,000 · ¥7,500"
+    assert tuples(listings.listing_units_sold(spark, store)) == [(1, day(28), day(30), 3, 8, 5)]
+    assert tuples(listings.keyword_ranking(spark, store)) == [("term", "mirel", 1, 5, 880, 1)]
+    assert listings.listing_price_check(spark, store).first().verdict == "in_band"
+    assert listings.term_daily_stats(spark, store).count() == 2
+    with pytest.raises(FileNotFoundError, match="feed_responses"):
+        cards.search_grade_sheet(spark, store)
