@@ -17,12 +17,13 @@ _RESPONSE = ("ingest_seq", "fetched_at")
 def parse(responses: DataFrame, defaults: Rates = Rates()) -> DataFrame:
     """The ``mxn`` and ``jpy`` of every rate response.
 
-    A rate that is missing, empty or 0 takes its own default. A rate that is no finite number
-    discredits the response, and both take their defaults.
+    A rate that is missing, empty, false or 0 takes its own default, and true counts as 1. Any other
+    rate that is no finite number discredits the response, and both take their defaults.
     """
     fallback = f"array({defaults.mxn!r}D, {defaults.jpy!r}D)"
     sent = f"""zip_with(array(rates.MXN, rates.JPY), {fallback},
-        (rate, fallback) -> if({json.present("rate")} IS NULL, fallback, {json.number("rate")}))"""
+        (rate, fallback) -> CASE WHEN {json.is_blank("rate")} THEN fallback
+            WHEN rate = 'true' THEN 1D ELSE {json.number("rate")} END)"""
     sound = "forall(sent, rate -> abs(rate) < double('inf'))"
     return (
         open_bodies(of_feeds(responses, FX))
@@ -45,11 +46,12 @@ def current_rates(tables: Tables) -> Rates:
 
     They are read once, as one row, so that pricing a table needs no join.
     """
+    newest_first = F.desc("fetched_at"), F.desc("ingest_seq")
     if tables.has(EXCHANGE_RATES):
-        known = tables.read(EXCHANGE_RATES)
+        known = tables.read(EXCHANGE_RATES).orderBy(*newest_first)
     elif tables.has(FEED_RESPONSES):
-        known = parse(tables.read(FEED_RESPONSES))
+        known = parse(of_feeds(tables.read(FEED_RESPONSES), FX).orderBy(*newest_first).limit(1))
     else:
         return Rates()
-    newest = known.orderBy(F.desc("fetched_at"), F.desc("ingest_seq")).select("mxn", "jpy").first()
+    newest = known.select("mxn", "jpy").first()
     return Rates(*newest) if newest else Rates()

@@ -27,9 +27,12 @@ _END = "end of document"
 # How Spark spells the booleans and the number 0 when it hands them over as strings.
 _BOOLEANS = ("true", "false")
 _ZEROS = ("0", "0.0", "-0.0")
+# It gives an exponent to numbers with a point from ten million up, and below a thousandth.
+_WITH_EXPONENT = r"-?[0-9]\.[0-9]+E(?:[0-9]+|-[0-9])"
+_IN_DIGITS = "0.0" + "#" * 25
 
 # Inner quotes follow a backslash and closing ones precede punctuation, so these are opening quotes.
-_MISTAKABLE_TEXT = r'"(?<!\\")(?=[\[{~]|(?:true|false|0|-?0\.0)")'
+_MISTAKABLE_TEXT = rf'"(?<!\\")(?=[\[{{~]|(?:true|false|0|-?0\.0|{_WITH_EXPONENT})")'
 
 _DECIMAL = r"(?U)\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 _WHOLE_CENTS = r"\A[0-9]{1,10}\.[0-9]{1,2}\z"
@@ -119,6 +122,11 @@ def present(value: str) -> str:
     return _scalar(value, refused=("", *_ZEROS, *_BOOLEANS))
 
 
+def is_blank(value: str) -> str:
+    """Whether a value is missing, null, false, the number 0, or an empty text, list or object."""
+    return f"({value} IS NULL OR {value} IN {('', 'false', '[]', '{}', *_ZEROS)})"
+
+
 def number(value: str) -> str:
     """A number, or text that spells a decimal number, as a double; null for anything else."""
     return f"double({_match(_unmarked(value), _DECIMAL)})"
@@ -160,7 +168,10 @@ def _unmarked(value: str) -> str:
 
 def _scalar(value: str, refused: tuple[str, ...]) -> str:
     other = f"{value} IN {refused} OR startswith({value}, '[') OR startswith({value}, '{{')"
-    return f"if({other}, NULL, {_unmarked(value)})"
+    return rf"""CASE WHEN {other} THEN NULL
+        WHEN contains({value}, 'E') AND {value} RLIKE r'\A{_WITH_EXPONENT}\z'
+        THEN format_number(double({value}), '{_IN_DIGITS}')
+        ELSE {_unmarked(value)} END"""
 
 
 def _match(value: str, pattern: str) -> str:

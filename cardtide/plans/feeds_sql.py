@@ -295,8 +295,10 @@ FROM chosen WHERE try_cast(trunc(value) AS INT) IS NOT NULL
 
 
 def _rate(currency: str, default: float) -> str:
-    sent = json_present("doc", f"rates.{currency}")
-    return f"if({sent} IS NULL, {default}, {number(sent)})"
+    sent = f"json_extract(doc, '$.rates.{currency}')::VARCHAR"
+    return f"""CASE WHEN {sent} = 'true' THEN 1
+        WHEN {sent} NOT IN ('null', 'false', '""', '[]', '{{}}', '0', '0.0', '-0.0')
+        THEN {number(json_text("doc", f"rates.{currency}"))} ELSE {default} END"""
 
 
 FX_RATES = f"""
@@ -373,13 +375,23 @@ WITH tried AS (
         count(doc) FILTER (status = 200) AS answers
     FROM ({RESPONSES}) WHERE feed != 'search' GROUP BY run_id, feed, request_key
     QUALIFY rank() OVER (PARTITION BY feed, request_key ORDER BY last_tried DESC, run_id DESC) = 1
+), unanswered AS (
+    SELECT feed, request_key, last_page AS page, ending AS reason, run_id, last_tried
+    FROM tried JOIN ({PAGE_COMPLETENESS}) USING (run_id, feed, request_key)
+    WHERE ending IN ('failed', 'missing')
+    UNION ALL
+    SELECT feed, request_key, 1, 'failed', run_id, last_tried
+    FROM tried WHERE feed NOT IN ('catalog', 'sets') AND answers = 0
+), refused AS (
+    SELECT run_id, feed, request_key, if(feed IN ('catalog', 'sets'), page, 1) AS asked
+    FROM feed_responses
+    QUALIFY row_number() OVER (PARTITION BY run_id, feed, request_key, asked {NEWEST_FIRST}) = 1
+        AND status < 500 AND status != 429
 )
-SELECT feed, request_key, last_page AS page, ending AS reason, run_id, last_tried
-FROM tried JOIN ({PAGE_COMPLETENESS}) USING (run_id, feed, request_key)
-WHERE ending IN ('failed', 'missing')
-UNION ALL
-SELECT feed, request_key, 1, 'failed', run_id, last_tried
-FROM tried WHERE feed NOT IN ('catalog', 'sets') AND answers = 0
+SELECT * FROM unanswered
+ANTI JOIN (SELECT *, asked AS page FROM refused) USING (run_id, feed, request_key, page)
+WHERE CASE feed WHEN 'catalog' THEN request_key IN {watched("sets")}
+    WHEN 'watch' THEN request_key IN {watched("cards")} ELSE true END
 """
 
 WATCHLIST_SUGGESTIONS = f"""

@@ -229,6 +229,10 @@ def test_rates_fall_back_alone_or_together(spark):
         '{"rates":{"MXN":"x","JPY":140}}': (18.5, 150),
         '{"rates":{"MXN":17,"JPY":"1e999"}}': (18.5, 150),
         '{"rates":{"MXN":17,"JPY":140}': (18.5, 150),
+        '{"rates":{"MXN":true,"JPY":false}}': (1, 150),
+        '{"rates":{"MXN":{ },"JPY":140}}': (18.5, 140),
+        '{"rates":{"MXN":[17],"JPY":140}}': (18.5, 150),
+        '{"rates":{"MXN":"true","JPY":140}}': (18.5, 150),
         None: (18.5, 150),
     }
     rows = [response("fx", "USD", body=body, status=500) for body in cases]
@@ -238,3 +242,22 @@ def test_rates_fall_back_alone_or_together(spark):
 
     assert [row[2:4] for row in history] == list(cases.values())
     assert [row[0] for row in history if row[4]] == [rows[1]["ingest_seq"]]
+
+
+def test_a_number_in_place_of_text_keeps_its_digits(spark):
+    sent = [12345678.0, "1.2345678E7", 0.0005, 2.5, 12345678901234567890]
+    found = graded.lookup_cards(landed(spark, response("search", "x", [*map(graded_card, sent)])))
+    assert [row.tcgplayer_id for row in found.orderBy("entry_no").collect()] == [*map(str, sent)]
+
+
+def test_the_outcomes_of_many_runs_and_entries_are_spread_over_all_cores(spark):
+    runs = spark.range(1000).toDF("run_id")
+    entries = spark.range(8000).selectExpr("id AS watch_id", "string(id) AS request_key")
+    found = graded.lookup_cards(landed(spark, response("watch", "1", graded_card(1))))
+
+    outcomes = graded.watch_outcomes(runs, found, entries)
+
+    tasks = outcomes.selectExpr("spark_partition_id() AS task", "outcome")
+    sizes = [row[1] for row in tasks.groupBy("task").agg({"outcome": "count"}).collect()]
+    assert sum(sizes) == 8_000_000
+    assert len(sizes) >= spark.sparkContext.defaultParallelism and max(sizes) < 1_500_000
