@@ -16,7 +16,8 @@ def clip(value: str, low: float, high: float) -> str:
 
 
 def fit_formula(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> str:
-    """Train on ``examples``; return the SQL of the fitted linear function of the ``features``."""
-    model = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+    """Train on ``examples``; return the fitted linear function of the SQL ``features``, in SQL."""
+    vector = array_to_vector(F.array(*map(F.expr, features)))
+    model = estimator.fit(examples.withColumn("features", vector))
     terms = (f"{float(weight)!r}D * {name}" for weight, name in zip(model.coefficients, features))
     return " + ".join([f"{model.intercept!r}D", *terms])

@@ -1,8 +1,9 @@
 """What a card would fetch as a PSA 10, learned from its rarity and its other grades' prices.
 
-A ridge regression predicts the logarithm of the ratio of the PSA 10 to the PSA 9 price. Cards are
-dealt into folds by id, and each fold is estimated by a model trained on the others. So no estimate
-has seen its own card's label, and the reported error is an error on unseen cards.
+The model predicts the logarithm of the ratio of the PSA 10 to the PSA 9 price. Every rarity has its
+own mean, and a ridge regression explains how a card differs from the others of its rarity. Cards
+are dealt into folds by id, and each fold is estimated from the others. So no estimate has seen its
+own card's label, and the reported error is an error on unseen cards.
 """
 
 from __future__ import annotations
@@ -22,15 +23,13 @@ from cardtide.session import run_together
 
 FOLDS = 5
 
-# The commonest rarities get an effect of their own; all others share the intercept.
-RARITIES = 24
+_FEATURES = ("price_level", "peer_signal")
 
 # Labels further than this many deviations from their mean are pulled in before training.
 _LABEL_DEVIATIONS = 2.5
 
-# The ridge penalty weighs as much as this many examples. With too few, only the mean is learned.
+# The ridge penalty, and the pull of a rarity to the common mean, weigh as much as this many cards.
 _PRIOR_EXAMPLES = 2.0
-_LEAST_EXAMPLES = 20
 
 # If several grades put the PSA 9 price off by more than twenty times, they are believed instead.
 _MISPRICE_LOG = 3.0
@@ -38,19 +37,19 @@ _MISPRICE_LOG = 3.0
 
 def estimate_top_grade(prices: DataFrame, cards: DataFrame) -> Fitted:
     """For one day's ``prices``: every card with a PSA 9 price, its estimate, and the real price."""
-    facts = materialize(_card_facts(prices, cards), "card-facts")
-    examples, features = _with_features(facts)
-    labelled = examples.where("label IS NOT NULL")
+    facts = _with_features(materialize(_card_facts(prices, cards), "card-facts"))
+    spreads = facts.agg(*(_spread_without(fold) for fold in range(FOLDS))).first()
+    usual = F.array(*(_rarity_means(fold, spread) for fold, spread in enumerate(spreads)))
+    examples = materialize(with_group_totals(facts, ["kind"], usual.alias("usual")), "examples")
 
-    spreads = labelled.agg(*(_label_spread_without(fold) for fold in range(FOLDS))).first()
-    fits = (partial(_fit, labelled, features, fold, spread) for fold, spread in enumerate(spreads))
+    fits = (partial(_fit, examples, fold, spread) for fold, spread in enumerate(spreads))
     formulas = run_together(prices.sparkSession, *fits)
 
     rows = examples.selectExpr(
         "tcgplayer_id",
         "psa9_usd",
         "actual_usd",
-        f"exp(anchor + array({', '.join(formulas)})[fold]) AS estimate_usd",
+        f"exp(price_level + array({', '.join(formulas)})[fold]) AS estimate_usd",
     )
     return Fitted(rows, _errors(rows))
 
@@ -82,43 +81,58 @@ def _card_facts(prices: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(facts: DataFrame) -> tuple[DataFrame, list[str]]:
-    commonest = facts.groupBy("rarity").count().orderBy(F.desc("count"), "rarity").take(RARITIES)
-    features = {
-        "price_level": F.col("anchor"),
-        "peer_signal": F.expr(f"{clip('surprise - misprice', -1, 1)} * peers / (peers + 1)"),
-        **{
-            f"rarity_{i}": F.col("rarity").eqNullSafe(row.rarity).cast("double")
-            for i, row in enumerate(commonest)
-        },
-    }
-    examples = facts.selectExpr(
+def _with_features(facts: DataFrame) -> DataFrame:
+    return facts.selectExpr(
         "*",
+        "struct(rarity) AS kind",
         f"int(pmod(xxhash64(tcgplayer_id), {FOLDS})) AS fold",
         f"if(peers > 1 AND abs(surprise) > {_MISPRICE_LOG}, surprise, 0) AS misprice",
-        "ln(psa9_usd) + misprice AS anchor",
-        "ln(actual_usd) - anchor AS label",
+        "ln(psa9_usd) + misprice AS price_level",
+        f"{clip('surprise - misprice', -1, 1)} * peers / (peers + 1) AS peer_signal",
+        "ln(actual_usd) - price_level AS label",
     )
-    return examples.withColumns(features), list(features)
 
 
-def _label_spread_without(fold: int) -> Column:
-    label = f"if(fold = {fold}, NULL, label)"
+def _teaches(fold: int) -> str:
+    return f"fold != {fold} AND label IS NOT NULL"
+
+
+def _spread_without(fold: int) -> Column:
+    """The number of a fold's training cards, their means, and the deviation of their labels."""
+    among = f"FILTER (WHERE {_teaches(fold)})"
+    means = (f"coalesce(avg({name}) {among}, 0) AS {name}" for name in ("label", *_FEATURES))
     return F.expr(
-        f"struct(count({label}) AS size, avg({label}) AS mean, stddev_pop({label}) AS deviation)"
+        f"""struct(count(*) {among} AS size, {", ".join(means)},
+            coalesce(stddev_pop(label) {among}, 0) AS deviation)"""
     )
 
 
-def _fit(labelled: DataFrame, features: list[str], fold: int, spread: Row) -> str:
-    """The SQL of the log ratio for one fold, learned from the labels of the other folds."""
-    if spread.size < _LEAST_EXAMPLES or not spread.deviation:
-        return f"{spread.mean or 0.0!r}D"
+def _tamed(label: str, spread: Row) -> str:
     reach = _LABEL_DEVIATIONS * spread.deviation
-    low, high = spread.mean - reach, spread.mean + reach
-    tamed = F.expr(clip("label", low, high))
-    examples = labelled.where(f"fold != {fold}").withColumn("label", tamed)
+    return clip(label, spread.label - reach, spread.label + reach)
+
+
+def _rarity_means(fold: int, spread: Row) -> Column:
+    """The means of one rarity's training cards, drawn towards those of all rarities."""
+    values = {"label": _tamed("label", spread), **{name: name for name in _FEATURES}}
+    means = (
+        f"""(sum(if({_teaches(fold)}, {value}, 0)) + {_PRIOR_EXAMPLES * spread[name]!r}D)
+            / (count_if({_teaches(fold)}) + {_PRIOR_EXAMPLES}) AS {name}"""
+        for name, value in values.items()
+    )
+    return F.expr(f"struct({', '.join(means)})")
+
+
+def _fit(examples: DataFrame, fold: int, spread: Row) -> str:
+    """The SQL of one fold's log ratio. Labels that are absent or all alike leave nothing to fit."""
+    if not spread.deviation:
+        return f"{spread.label!r}D"
+    usual = f"usual[{fold}]"
+    residual = F.expr(f"{_tamed('label', spread)} - {usual}.label")
+    training = examples.where(_teaches(fold)).withColumn("label", residual)
     ridge = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / spread.size)
-    return clip(fit_formula(ridge, examples, features), low, high)
+    formula = fit_formula(ridge, training, [f"({name} - {usual}.{name})" for name in _FEATURES])
+    return _tamed(f"{usual}.label + {formula}", spread)
 
 
 def _errors(rows: DataFrame) -> dict[str, float | None]:

@@ -1,56 +1,79 @@
-"""Queries that learn from the stored tables. Each logs its model's report at level INFO."""
+"""Queries that learn from the stored tables.
+
+Each saves its model's report as JSON below ``reports/<query>`` in a store: the one named ``store``,
+else the one that it read, else a new one in scratch space. The report and its path are logged too.
+"""
 
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardtide import files
 from cardtide.analytics import WEEK_DAYS
 from cardtide.models import Fitted
 from cardtide.models.forecast import forecast_interest
 from cardtide.models.liquidity import segment_quotes
 from cardtide.models.rebound import estimate_rebounds
 from cardtide.models.top_grade import estimate_top_grade
-from cardtide.sources import Location, open_tables
+from cardtide.sources import Location, Store, Tables, open_store, open_tables
 from cardtide.sources.folder import last_day
 from cardtide.tables import GRADE_PRICES, GRADED_CARDS, TERM_INTEREST
 
 log = logging.getLogger(__name__)
 
 
-def top_grade_price_model(spark: SparkSession, location: Location) -> DataFrame:
+def top_grade_price_model(
+    spark: SparkSession, location: Location, store: str | None = None
+) -> DataFrame:
     """What each card with a PSA 9 price today would fetch as a PSA 10, also where none has sold."""
     tables = open_tables(spark, location)
     fitted = estimate_top_grade(tables.recent(GRADE_PRICES), tables.read(GRADED_CARDS))
-    return _reported("top grade prices", fitted)
+    return _reported("top_grade_price_model", fitted, tables, store)
 
 
 def rebound_model(
-    spark: SparkSession, location: Location, held_out_days: int = WEEK_DAYS
+    spark: SparkSession,
+    location: Location,
+    held_out_days: int = WEEK_DAYS,
+    store: str | None = None,
 ) -> DataFrame:
     """For each of the last days' price drops, the chance of a rise, learned from earlier drops."""
     tables = open_tables(spark, location)
     cutoff = tables.today(GRADE_PRICES) - timedelta(held_out_days)
-    return _reported("rebounds", estimate_rebounds(tables.read(GRADE_PRICES), cutoff))
+    fitted = estimate_rebounds(tables.read(GRADE_PRICES), cutoff)
+    return _reported("rebound_model", fitted, tables, store)
 
 
-def liquidity_segments(spark: SparkSession, location: Location) -> DataFrame:
+def liquidity_segments(
+    spark: SparkSession, location: Location, store: str | None = None
+) -> DataFrame:
     """Today's graded quotes in four segments by price and turnover, numbered from the cheapest."""
-    prices = open_tables(spark, location).recent(GRADE_PRICES)
-    return _reported("liquidity segments", segment_quotes(prices))
+    tables = open_tables(spark, location)
+    fitted = segment_quotes(tables.recent(GRADE_PRICES))
+    return _reported("liquidity_segments", fitted, tables, store)
 
 
 def interest_forecast(
-    spark: SparkSession, location: Location, days: int = 14, held_out_days: int = 7
+    spark: SparkSession,
+    location: Location,
+    days: int = 14,
+    held_out_days: int = 7,
+    store: str | None = None,
 ) -> DataFrame:
     """Two weeks of every term's search interest, the first of them beside what really happened."""
-    interest = open_tables(spark, location).read(TERM_INTEREST)
+    tables = open_tables(spark, location)
+    interest = tables.read(TERM_INTEREST)
     cutoff = last_day(interest, "trend_date") - timedelta(held_out_days)
-    return _reported("interest forecast", forecast_interest(interest, cutoff, days))
+    return _reported("interest_forecast", forecast_interest(interest, cutoff, days), tables, store)
 
 
-def _reported(model: str, fitted: Fitted) -> DataFrame:
-    log.info("%s: %s", model, fitted.report)
+def _reported(model: str, fitted: Fitted, tables: Tables, store: str | None) -> DataFrame:
+    target = tables if store is None and isinstance(tables, Store) else open_store(tables, store)
+    path = f"{target.path}/reports/{model}/{uuid.uuid4().hex}.json"
+    files.write_json(tables.spark, path, fitted.report)
+    log.info("%s: %s, saved as %s", model, fitted.report, path)
     return fitted.rows

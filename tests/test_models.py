@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import json
 from collections import defaultdict
 from datetime import timedelta
 
@@ -14,12 +15,12 @@ from cardtide.models.forecast import forecast_interest
 from cardtide.models.liquidity import segment_quotes
 from cardtide.models.rebound import estimate_rebounds
 from cardtide.models.top_grade import estimate_top_grade
-from cardtide.plans import history
+from cardtide.plans import history, models
 from cardtide.sources import Folder
 from cardtide.sources.folder import last_day
 from cardtide.tables import GRADE_PRICES, GRADED_CARDS, MONEY, TERM_INTEREST
 from tests.comparing import assert_same, run_sql, tuples
-from tests.samples import day, frame
+from tests.samples import day, frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,26 @@ def test_top_grade_estimates_beat_the_median_ratio_without_seeing_their_own_labe
     assert again.estimate_usd == pytest.approx(labelled[0].estimate_usd)
 
 
+def test_the_rarest_of_forty_rarities_affects_its_estimates(spark, tmp_path):
+    rarities = [f"rarity {n % 39}" for n in range(39 * 12)] + ["rarest"] * 8
+    ratios = {"rarest": 4, **{f"rarity {n}": 1 + n % 2 for n in range(39)}}
+    folder = write_tables(
+        tmp_path,
+        graded_cards=[(str(n), "", "", "", rarity) for n, rarity in enumerate(rarities)],
+        graded_price_snapshots=[
+            (str(n), day(1), grade, price)
+            for n, rarity in enumerate(rarities)
+            for grade, price in (("psa9", 10), ("psa10", 10 * ratios[rarity]))
+        ],
+    )
+
+    rows = models.top_grade_price_model(spark, folder, str(tmp_path / "store"))
+
+    assert all(24 < row.estimate_usd < 40 for row in rows.where("actual_usd = 40").collect())
+    (report,) = tmp_path.glob("store/reports/top_grade_price_model/[!.]*.json")
+    assert json.loads(report.read_text())["labelled_cards"] == len(rarities)
+
+
 def test_top_grade_estimates_exist_without_any_label(spark):
     prices = frame(spark, GRADE_PRICES, [("1", day(1), "psa9", 5), ("1", day(1), "psa10", 0)])
     rows = estimate_top_grade(prices, frame(spark, GRADED_CARDS, [("1",)])).rows
