@@ -100,9 +100,17 @@ def compared_series(capture: DataFrame, card_names: Sequence[str] | None = None)
     )
 
 
-def by_date_and_name(series: DataFrame) -> DataFrame:
-    """Compared series as a matrix for charting: one row per date and one column per card name."""
-    return series.groupBy("trend_date").pivot("card_name").max("interest").orderBy("trend_date")
+def default_names(capture: DataFrame) -> list[str]:
+    """The first four card names, which a comparison opens on."""
+    names = capture.select("card_name").dropna().distinct().orderBy("card_name")
+    return [row.card_name for row in names.take(DEFAULT_COMPARED_CARDS)]
+
+
+def by_date_and_name(series: DataFrame, card_names: Sequence[str]) -> DataFrame:
+    """Compared series as a matrix for charting: a row per date, and a column for every name."""
+    dates = series.where(F.col("card_name").isin(list(card_names))).groupBy("trend_date")
+    matrix = dates.pivot("card_name", list(dict.fromkeys(card_names))).max("interest")
+    return matrix.orderBy("trend_date")
 
 
 def price_correlation(capture: DataFrame, history: DataFrame, lags: Sequence[int]) -> DataFrame:

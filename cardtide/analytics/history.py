@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardtide.analytics import GRADE_SERIES
 from cardtide.functions.text import card_label
 from cardtide.operators.series import count_days, in_time
-from cardtide.operators.skew import join_skewed, with_group_totals
+from cardtide.operators.skew import with_group_totals
 from cardtide.scratch import materialize
 
 # A chart opens on these grades or, for a card with neither, on its first few.
@@ -53,15 +53,16 @@ def spans(priced_rows: DataFrame) -> DataFrame:
     )
 
 
-def default_grades(series: DataFrame) -> DataFrame:
-    """Of one row per card and grade, those that the card's chart opens on."""
+def default_grades(rows: DataFrame) -> DataFrame:
+    """Of rows with a card and a grade, those in the grades that the card's chart opens on."""
     card = Window.partitionBy("tcgplayer_id")
     usual = F.col("grade").isin(*CHART_GRADES)
+    usual_first = card.orderBy(~usual, "grade")
     return (
-        series.withColumn("place", F.row_number().over(card.orderBy(~usual, "grade")))
-        .where(F.col("place") <= FALLBACK_CHART_GRADES)
-        .withColumn("has_usual", F.bool_or(usual).over(card))
-        .where(usual | ~F.col("has_usual"))
+        rows.withColumns(
+            {"place": F.dense_rank().over(usual_first), "has_usual": F.bool_or(usual).over(card)}
+        )
+        .where(usual | ~F.col("has_usual") & (F.col("place") <= FALLBACK_CHART_GRADES))
         .drop("place", "has_usual")
     )
 
@@ -70,18 +71,15 @@ def chart(priced_rows: DataFrame, cards: DataFrame, grades: Sequence[str] | None
     """Every card's prices in the chosen or else the default grades.
 
     ``priced_days`` counts the card's days in any grade; ``chartable`` says whether the rows
-    returned for it span more than one day.
+    returned for it span more than one day. A card has one row per day and grade, so one shuffle by
+    card serves all of this.
     """
-    series = spans(priced(priced_rows, grades=grades))
-    card = Window.partitionBy("tcgplayer_id")
-    shown = (
-        (default_grades(series) if grades is None else series)
-        .withColumn("chartable", F.min("first_day").over(card) < F.max("last_day").over(card))
-        .join(coverage(priced_rows), "tcgplayer_id")
-        .join(_labelled(cards), "tcgplayer_id")
-        .select(*GRADE_SERIES, "label", "priced_days", "chartable")
-    )
-    return join_skewed(priced_rows, materialize(shown, "charted-series"), GRADE_SERIES).select(
+    card, day_no = Window.partitionBy("tcgplayer_id"), F.dense_rank().over(in_time("tcgplayer_id"))
+    rows = priced_rows.withColumn("day_no", day_no)
+    rows = rows.withColumn("priced_days", F.max("day_no").over(card))
+    shown = default_grades(rows) if grades is None else priced(rows, grades=grades)
+    shown = shown.withColumn("chartable", F.min("day_no").over(card) < F.max("day_no").over(card))
+    return shown.join(_labelled(cards), "tcgplayer_id").select(
         "tcgplayer_id", "captured_on", "grade", "median_usd", "label", "priced_days", "chartable"
     )
 

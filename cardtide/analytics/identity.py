@@ -36,14 +36,38 @@ def id_groups(found_cards: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def united_history(prices: DataFrame, groups: DataFrame) -> DataFrame:
-    """The priced rows under their :func:`id_groups` key, one per group, day and grade.
+def aliases(groups: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each ``tcgplayer_id`` that is another id of the card whose least id is ``group_key``.
+
+    The feed sometimes puts one second id on several cards, which chains them into one of the
+    :func:`id_groups`. So ids of a group are one card only if their stored set and number agree. In
+    a group of just two ids, it is enough that neither differs.
+    """
+    printings = _with_printing(cards).select(
+        F.col("tcgplayer_id").alias("card_key"),
+        *(F.nullif(name, F.lit("")).alias(name) for name in _PRINTING),
+    )
+    linked = materialize(groups.where("group_size > 1").join(printings, "card_key", "left"), "ids")
+    differ = F.expr(" OR ".join(f"min({name}) != max({name})" for name in _PRINTING))
+    card = """CASE WHEN group_size = 2 AND differ IS NOT TRUE THEN array(group_key)
+        WHEN set_key IS NOT NULL AND number_key IS NOT NULL
+        THEN array(group_key, set_key, number_key) END"""
+    ids = with_group_totals(linked, ["group_key"], differ.alias("differ"))
+    ids = ids.withColumn("card", F.expr(card)).where("card IS NOT NULL")
+    return (
+        with_group_totals(ids, ["card"], F.min("card_key").alias("least_id"))
+        .where("card_key != least_id")
+        .selectExpr("card_key AS tcgplayer_id", "least_id AS group_key")
+    )
+
+
+def united_history(prices: DataFrame, other_ids: DataFrame) -> DataFrame:
+    """The priced rows under the least of their card's :func:`aliases`, one per day and grade.
 
     Where several ids of a card were captured, the one with the most sales gives the price, and
-    among equals the least. An id that is in no group stands for itself.
+    among equals the least. An id that is no alias stands for itself.
     """
-    aliases = groups.where("card_key != group_key")
-    keys = materialize(aliases.selectExpr("card_key AS tcgplayer_id", "group_key"), "aliases")
+    keys = materialize(other_ids, "aliases")
     regrouped = join_skewed(priced(prices), keys, ["tcgplayer_id"], "left").selectExpr(
         "coalesce(group_key, tcgplayer_id) AS group_key",
         "captured_on",

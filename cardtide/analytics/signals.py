@@ -51,22 +51,32 @@ def volatility(prices: DataFrame) -> DataFrame:
 def spikes(prices: DataFrame, factor: int) -> DataFrame:
     """Prices at least ``factor`` times above, or below, both of their neighbours in the series.
 
-    A real move stays; one that is gone by the next capture is nearly always a slip of the feed.
+    A real move stays; one that is gone by the next capture is nearly always a slip of the feed, and
+    is ``confirmed``. A series' first and last price are held against the two nearest on their one
+    side. They may yet be real moves, but it is the last price that tops the lists of movers.
     """
     series = in_time(*GRADE_SERIES)
-    direction = f"""CASE WHEN median_usd >= {factor} * greatest(before_usd, after_usd) THEN 'up'
-        WHEN {factor} * median_usd <= least(before_usd, after_usd) THEN 'down' END"""
+    near = {steps: F.lead("median_usd", steps).over(series) for steps in (1, 2)}
+    near |= {-steps: F.lag("median_usd", steps).over(series) for steps in (1, 2)}
+    direction = f"""CASE WHEN median_usd >= {factor} * greatest(one, other) THEN 'up'
+        WHEN {factor} * median_usd <= least(one, other) THEN 'down' END"""
     return (
         positive(prices)
         .select(
             *GRADE_SERIES,
             "captured_on",
             "median_usd",
-            F.lag("median_usd").over(series).alias("before_usd"),
-            F.lead("median_usd").over(series).alias("after_usd"),
+            near[-1].alias("before_usd"),
+            near[1].alias("after_usd"),
+            F.coalesce(near[-1], near[2]).alias("one"),
+            F.coalesce(near[1], near[-2]).alias("other"),
         )
-        .withColumn("direction", F.expr(direction))
-        .dropna()
+        .selectExpr(
+            "* EXCEPT (one, other)",
+            f"{direction} AS direction",
+            "before_usd IS NOT NULL AND after_usd IS NOT NULL AS confirmed",
+        )
+        .where("direction IS NOT NULL")
     )
 
 

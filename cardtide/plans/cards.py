@@ -68,7 +68,8 @@ def card_identity_groups(spark: SparkSession, location: Location) -> DataFrame:
 def united_price_history(spark: SparkSession, location: Location) -> DataFrame:
     """The grade price history with all ids of one card joined, so that no history is split."""
     tables = open_tables(spark, location)
-    return identity.united_history(tables.read(GRADE_PRICES), card_identity_groups(spark, tables))
+    aliases = identity.aliases(card_identity_groups(spark, tables), tables.read(GRADED_CARDS))
+    return identity.united_history(tables.read(GRADE_PRICES), aliases)
 
 
 def catalog_link(spark: SparkSession, location: Location) -> DataFrame:
@@ -108,7 +109,8 @@ def table_scan(
 
 
 def _search_entries(tables: Tables, language: str | None) -> DataFrame:
+    """The searches in one language, or in all. A search that names none is in ``english``."""
     responses = tables.read(FEED_RESPONSES)
     if language is not None:
-        responses = responses.where(F.col("language") == language)
+        responses = responses.where(F.coalesce("language", F.lit("english")) == language)
     return graded.parse(responses, SEARCH)

@@ -81,10 +81,18 @@ _PRINTING = """nullif(lower(trim(set_name, ' ')), '') AS set_key,
     nullif(ltrim(lower(trim(split_part(number, '/', 1), ' ')), '0'), '') AS number_key"""
 
 UNITED_PRICE_HISTORY = f"""
+WITH ids AS MATERIALIZED (
+    SELECT card_key, group_key, group_size, {_PRINTING}
+    FROM ({CARD_IDENTITY_GROUPS}) LEFT JOIN graded_cards ON card_key = tcgplayer_id
+), same_card AS (
+    SELECT a.card_key, min(b.card_key) AS least_id FROM ids a JOIN ids b USING (group_key)
+    WHERE coalesce(a.set_key = b.set_key AND a.number_key = b.number_key, a.group_size = 2)
+    GROUP BY ALL
+)
 SELECT * FROM (
-    SELECT coalesce(group_key, tcgplayer_id) AS group_key, captured_on, grade, tcgplayer_id,
+    SELECT coalesce(least_id, tcgplayer_id) AS group_key, captured_on, grade, tcgplayer_id,
         median_usd, sales_count
-    FROM graded_price_snapshots LEFT JOIN ({CARD_IDENTITY_GROUPS}) ON card_key = tcgplayer_id
+    FROM graded_price_snapshots LEFT JOIN same_card ON card_key = tcgplayer_id
     WHERE median_usd IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY group_key, captured_on, grade
     ORDER BY sales_count DESC NULLS LAST, tcgplayer_id) = 1

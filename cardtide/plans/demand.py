@@ -66,8 +66,10 @@ def interest_comparison(
 ) -> DataFrame:
     """The search interest of up to five cards day by day, as rows or as a matrix for charting."""
     capture = open_tables(spark, location).recent(MARKET_INTEREST)
-    series = demand.compared_series(capture, card_names)
-    return demand.by_date_and_name(series) if matrix else series
+    if not matrix:
+        return demand.compared_series(capture, card_names)
+    names = demand.default_names(capture) if card_names is None else card_names
+    return demand.by_date_and_name(demand.compared_series(capture, names), names)
 
 
 def interest_price_correlation(

@@ -36,8 +36,9 @@ def price_history_chart(
 
 def default_grades(spark: SparkSession, location: Location) -> DataFrame:
     """The grades that each card's chart opens on, with the first and last day priced in each."""
-    prices = open_tables(spark, location).read(GRADE_PRICES)
-    return history.default_grades(history.spans(history.priced(prices)))
+    tables = open_tables(spark, location)
+    chosen = history.default_grades(history.spans(history.priced(tables.read(GRADE_PRICES))))
+    return chosen.join(tables.read(GRADED_CARDS), "tcgplayer_id", "semi")
 
 
 def price_history_pivot(

@@ -24,7 +24,7 @@ WHERE list_contains(
 
 DEFAULT_GRADES = f"""
 SELECT tcgplayer_id, grade, min(captured_on) AS first_day, max(captured_on) AS last_day
-FROM {_PRICED} GROUP BY tcgplayer_id, grade
+FROM {_PRICED} JOIN graded_cards USING (tcgplayer_id) GROUP BY tcgplayer_id, grade
 QUALIFY if(bool_or(grade IN ('psa10', 'psa9')) OVER (PARTITION BY tcgplayer_id),
     grade IN ('psa10', 'psa9'), rank() OVER (PARTITION BY tcgplayer_id ORDER BY grade) <= 3)
 """
@@ -89,12 +89,20 @@ WHERE age = 0
 """
 
 PRICE_SPIKES = f"""
-SELECT *, if(median_usd > before_usd, 'up', 'down') AS direction FROM (
-    SELECT tcgplayer_id, grade, captured_on, median_usd, lag(median_usd) OVER series AS before_usd,
-        lead(median_usd) OVER series AS after_usd
-    FROM {_POSITIVE} WINDOW series AS (PARTITION BY tcgplayer_id, grade ORDER BY captured_on))
-WHERE median_usd >= 10 * before_usd AND median_usd >= 10 * after_usd
-    OR before_usd >= 10 * median_usd AND after_usd >= 10 * median_usd
+WITH placed AS (
+    SELECT *, row_number() OVER series AS place, list(median_usd) OVER
+        (series ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS prices
+    FROM {_POSITIVE} WINDOW series AS (PARTITION BY tcgplayer_id, grade ORDER BY captured_on)
+), judged AS (
+    SELECT *, CASE place WHEN 1 THEN prices[2:3]
+        WHEN len(prices) THEN prices[greatest(place - 2, 1):place - 1]
+        ELSE [prices[place - 1], prices[place + 1]] END AS near
+    FROM placed
+)
+SELECT tcgplayer_id, grade, captured_on, median_usd, prices[place - 1] AS before_usd,
+    prices[place + 1] AS after_usd, if(median_usd > near[1], 'up', 'down') AS direction,
+    place NOT IN (1, len(prices)) AS confirmed
+FROM judged WHERE median_usd >= 10 * list_max(near) OR list_min(near) >= 10 * median_usd
 """
 
 PRICE_TREND_FIT = f"""

@@ -118,7 +118,7 @@ def test_charts_take_cards_and_grades(spark, shop):
     assert set(series_of(chart)) == {("2", "psa9"), ("3", "bgs95")}
 
     matrix = demand.interest_comparison(spark, shop, card_names=["C", "A"], matrix=True)
-    assert matrix.columns == ["trend_date", "A", "C"]
+    assert matrix.columns == ["trend_date", "C", "A"]
     assert tuples(matrix) == [(day(1), 1, 1), (day(2), 2, 2)]
     with pytest.raises(ValueError, match="at most 5"):
         demand.interest_comparison(spark, shop, card_names=list("ABCDEF"))
@@ -159,7 +159,21 @@ def test_advice_ranks_by_margin_on_offer_and_warns_of_slow_and_falling_cards(spa
     assert "wider price range" in tip.advice
 
 
-def test_only_what_its_latest_run_left_unanswered_is_fetched_again(spark, tmp_path):
+def test_turnover_is_judged_against_the_market_and_not_the_shortlist(spark, tmp_path):
+    quotes = [(50, 400), (50, 350), (50, 309)] + [(900, 7)] * 5
+    folder = write_tables(
+        tmp_path,
+        graded_cards=[(str(card),) for card in range(8)],
+        graded_price_snapshots=[
+            (str(card), day(30), "psa9", price, None, sales)
+            for card, (price, sales) in enumerate(quotes)
+        ],
+    )
+    turnover = prices.buy_advice(spark, folder).where("section = 'turnover'").collect()
+    assert ["safe to stock" in row.advice for row in turnover] == [True] * 3
+
+
+def test_only_active_requests_that_may_still_succeed_are_fetched_again(spark, tmp_path):
     later = {"run_id": 0, "fetched_at": at(31)}
     landed = [
         response("sets", "cut short", [0] * 50),
@@ -172,8 +186,19 @@ def test_only_what_its_latest_run_left_unanswered_is_fetched_again(spark, tmp_pa
         response("watch", "broke", []),
         response("watch", "broke", status=500, **later),
         response("search", "by a user", status=500),
+        response("watch", "not found", status=429),
+        response("watch", "not found", status=404),
+        response("watch", "given up", status=500),
+        response("catalog", "unwatched", status=500),
     ]
-    plan = feeds.refetch_plan(spark, write_tables(tmp_path, feed_responses=landed))
+    watched = ["retried", "recovered", "broke", "not found", "given up"]
+    folder = write_tables(
+        tmp_path,
+        feed_responses=landed,
+        catalog_watch_sets=[(1, "refused", "", True)],
+        graded_watch=[(n, key, "", "", key != "given up") for n, key in enumerate(watched)],
+    )
+    plan = feeds.refetch_plan(spark, folder)
     assert tuples(plan.select("request_key", "page", "reason")) == [
         ("broke", 1, "failed"),
         ("cut short", 2, "missing"),
@@ -196,16 +221,18 @@ def test_cards_watched_by_id_or_by_name_are_not_suggested(spark, tmp_path):
 
 
 def test_a_spike_is_gone_by_the_next_capture_and_a_jump_is_not(spark, tmp_path):
-    series = {"spike": [5, None, 50, 0, 4], "dip": [30, 3, 30], "jumps": [1, 90, 95, 9999]}
+    series = {"spike": [5, None, 50, 0, 4], "dip": [30, 3, 30], "jump": [1, 1, 90, 95]}
+    series["today"] = [5, 6, 600]
     rows = [
         (card, day(n), "psa9", price)
         for card, medians in series.items()
         for n, price in enumerate(medians)
     ]
     found = history.price_spikes(spark, write_tables(tmp_path, graded_price_snapshots=rows))
-    assert tuples(found.select("tcgplayer_id", "median_usd", "direction")) == [
-        ("dip", 3, "down"),
-        ("spike", 50, "up"),
+    assert tuples(found.select("tcgplayer_id", "median_usd", "direction", "confirmed")) == [
+        ("dip", 3, "down", True),
+        ("spike", 50, "up", True),
+        ("today", 600, "up", False),
     ]
 
 
@@ -222,6 +249,19 @@ def test_a_history_split_over_two_ids_is_joined_and_the_better_sold_id_wins(spar
     assert tuples(united) == [("7", 10), ("7", 12), ("7", 13)]
 
 
+def test_different_cards_that_share_a_second_id_keep_their_own_histories(spark, tmp_path):
+    numbers = {"1": "071/122", "2": "072/122", "c-x": "72", "4": None}
+    found = [graded_card(card, id="c-x") for card in "124"]
+    folder = write_tables(
+        tmp_path,
+        feed_responses=[response("search", "x", found)],
+        graded_cards=[(card, "Mirel", "Ember", number) for card, number in numbers.items()],
+        graded_price_snapshots=[(card, day(len(card)), "psa9", 5) for card in numbers],
+    )
+    united = cards.united_price_history(spark, folder).select("group_key", "tcgplayer_id")
+    assert tuples(united) == [("1", "1"), ("2", "2"), ("2", "c-x"), ("4", "4")]
+
+
 def test_a_constant_price_has_no_correlation_however_its_rows_are_split(spark, tmp_path):
     points = [(card, n) for card in range(200) for n in range(23)]
     folder = write_tables(
@@ -318,6 +358,28 @@ def test_daily_listing_tables_replace_their_own_days_only(spark, tmp_path):
     assert tuples(ranked) == [("ember", day(29))]
 
 
+def test_late_listings_correct_every_day_that_they_bear_on(spark, tmp_path):
+    def seen(listing_id, title, on, sold, price=100):
+        return listing(listing_id, title, sold_quantity=sold, price_mxn=price, fetched_at=at(on))
+
+    first = [seen(1, "ember", 15, 9), seen(2, "ember", 16, 0), seen(3, "ember", 3, 0)]
+    late = [seen(1, "old title", 1, 4), seen(2, "ember", 15, 0, 50), seen(3, "renamed", 30, 0)]
+    store = Store.open(spark, str(tmp_path / "store"))
+    for number, rows in enumerate([first, late]):
+        landed = {"listing_results": rows, "trends_watch_terms": [(1, "Ember", "", True)]}
+        folder = write_tables(tmp_path / str(number), **landed)
+        ranking = loads.marketplace_refresh(spark, folder, store.path)
+
+    assert tuples(ranking.drop("kind", "keyword", "rank")) == [
+        (day(1), 1, 100, 0),
+        (day(15), 2, 75, 5),
+        (day(16), 1, 100, 0),
+    ]
+    assert tuples(store.read(tables.TERM_STATS, only=["2025-06-15"])) == [
+        ("cartas", day(15), 2, 75, 9)
+    ]
+
+
 def test_a_store_scan_opens_only_the_days_asked_for(spark, shop):
     rows = loads.snapshot_store_scan(spark, shop, None, ["median_usd"], day(25), ["bgs95"])
     assert tuples(rows) == [(usd(450),)]
