@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import QUERIES, STATEMENTS, assert_same, plan_of, run_sql
 from tests.messy import write_messy_market
@@ -20,9 +22,28 @@ LIMIT = re.compile("TakeOrderedAndProject|GlobalLimit")
 
 
 def assert_scalable(rows):
+    """No product, no Python, and a window over all rows only where its own input is limited."""
     plan = plan_of(rows)
     assert not NEVER_IN_A_PLAN.search(plan)
-    assert LIMIT.search(plan) or not ONE_TASK_WINDOW.search(plan)
+    nodes = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
+    for number, (depth, line) in enumerate(nodes):
+        if ONE_TASK_WINDOW.search(line):
+            below = takewhile(lambda node, depth=depth: node[0] > depth, nodes[number + 1 :])
+            assert any(LIMIT.search(text) for _, text in below), line
+
+
+@pytest.fixture(scope="module", autouse=True)
+def check_written_plans():
+    """Hold what a query writes to scratch tables and stores to the same rules as its result."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
 
 
 @pytest.fixture(scope="module")
