@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from cardtide.scratch import materialize
 
-# A table of a few numbers per row is broadcast up to this many rows, and shuffled beyond.
-BROADCAST_ROWS = 1_000_000
-
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,11 +48,6 @@ def document_key() -> Column:
     )
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a narrow scratch table, and mark it for broadcast only if that is safe."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files as it ends, not at some later garbage collection.

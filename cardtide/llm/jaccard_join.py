@@ -29,15 +29,9 @@ from pyspark.sql import functions as F
 from cardtide.llm import partenum
 from cardtide.llm.batches import Batches, Lists, chunks, map_batches, rows_of, utf8
 from cardtide.llm.components import connected_components, least_connected
-from cardtide.llm.frames import (
-    broadcast_if_small,
-    document_key,
-    releasing_shuffles,
-    unpack,
-    whole_row,
-)
+from cardtide.llm.frames import document_key, releasing_shuffles, unpack, whole_row
 from cardtide.llm.words import SHINGLE_WORDS, shingle_sets
-from cardtide.operators.skew import join_skewed, with_group_totals
+from cardtide.operators.skew import broadcast_if_small, join_skewed, with_group_totals
 from cardtide.scratch import materialize, staged
 
 # A set weighs one, or as many times this number of shingles as it has.
@@ -121,7 +115,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _neighbourhoods(
     docs: DataFrame, similarity: Similarity
 ) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
-    """All documents' set sizes; and, within the block, the sets that may link and where they meet."""
+    """All set sizes and, within the block, the sets that may link and where they meet."""
     texts = docs.select(document_key().alias("doc"), utf8().alias("text"))
     schema = f"doc {dict(texts.dtypes)['doc']}, size long, probes array<long>"
     probed = map_batches(texts, partial(_probe, similarity), schema)
@@ -149,7 +143,8 @@ def _probe(similarity: Similarity, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         sets = shingle_sets(chunk["text"].to_pylist(), similarity.width)
         probes = Lists(sets.values & _PROBE_MASK, sets.bounds).where(sets.values <= highest)
-        yield pa.record_batch({"doc": chunk["doc"], "size": sets.sizes, "probes": probes.to_arrow()})
+        columns = {"doc": chunk["doc"], "size": sets.sizes, "probes": probes.to_arrow()}
+        yield pa.record_batch(columns)
 
 
 def _suspects(probed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -262,14 +257,14 @@ def _connect(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     crowded = _label(crowded, components)
     sizes = crowded.groupBy("home", "component").agg(F.sum("weight").alias("weight"))
     cores = sizes.groupBy("home").agg(F.expr("max(struct(weight, component)).component AS core"))
-    outsiders = join_skewed(crowded, cores, ["home"]).withColumn("asks", F.expr("component != core"))
-    with staged(outsiders) as outsiders:
-        further = _check(_grid(outsiders, similarity), sets, similarity)
+    is_outside = F.col("component") != F.col("core")
+    with staged(join_skewed(crowded, cores, ["home"]).withColumn("asks", is_outside)) as marked:
+        further = _check(_grid(marked, similarity), sets, similarity)
         return connected_components(further.union(components))
 
 
 def _grid(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cells in which each tile of the members that ``asks`` marks meets each tile of all members."""
+    """Cells in which each tile of the members marked ``asks`` meets each tile of all members."""
     asking_weight = F.col("weight") * F.col("asks").cast("int")
     members = with_group_totals(members, ["home"], _tiles(asking_weight, similarity).alias("rows"))
     draw = F.xxhash64("key")

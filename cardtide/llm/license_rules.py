@@ -1,10 +1,10 @@
 """The signatures of licenses, strongest first.
 
-A rule is a label, the keywords of which a text must have one for the rule to be tried, and a regular
-expression. It is matched against whole words in lower case, parted by single spaces and without
-punctuation: "Apache License, Version 2.0" reads ``apache license version 2 0``. In the tables,
-``LICENSE`` stands for both spellings, ``V`` for an optional "version" or "v", and ``~`` for up to
-five words of any kind. The label ``-`` names no license; such a rule only silences others.
+A rule is a label, the keywords of which a text must have one for the rule to be tried, and a
+regular expression. It is matched against whole words in lower case, parted by single spaces and
+without punctuation: "Apache License, Version 2.0" reads ``apache license version 2 0``. In the
+tables, ``LICENSE`` stands for both spellings, ``V`` for an optional "version" or "v", and ``~`` for
+up to five words of any kind. The label ``-`` names no license; such a rule only silences others.
 """
 
 from __future__ import annotations

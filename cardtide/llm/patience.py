@@ -29,7 +29,7 @@ def common_blocks(later: Outline, earlier: Outline, min_bytes: int) -> Iterator[
     common = later.places.keys() & earlier.places.keys()
     ours = sorted(number for line in common for number in later.places[line])
     theirs = sorted(number for line in common for number in earlier.places[line])
-    aligned = patience_diff([later.hashes[at] for at in ours], [earlier.hashes[at] for at in theirs])
+    aligned = patience_diff([*map(later.hashes.get, ours)], [*map(earlier.hashes.get, theirs)])
     seeds = [(ours[i], theirs[j]) for i, j in aligned]
     seeds += [(at, earlier.places[later.hashes[at]][0]) for at in ours]
     free = set(ours)

@@ -43,21 +43,22 @@ _SMOOTHING = 0.1
 # Characters that rulers and placeholders repeat.
 _FILLERS = "-_+/xXA0"
 # Words that the names in programs, settings and addresses are commonly made of.
-_NAME_WORDS = """abstract access account add address api application array async auth background base
-    block body box buffer build button cache callback change check child class click client code
-    column command common component config connection content context control copy count create
-    current data database date debug default delete description dialog directory display document
-    download element empty enable entry environment error event example exception execute export
-    factory field file filter find first font form format function generate get github global group
-    handler header height helper http image impl import index info input install instance interface
-    item java job json key keyboard label layout length library limit line link list load local lock
-    log main manager map max message method model module name network next node number object offset
-    open option output package page parse path plugin policy process project property provider proxy
-    public query queue read record remove render request resource response result row schema search
-    select server service session set settings size socket source sql src start state static status
-    storage stream string style support system table task template test text thread timeout type
-    update upload url user util validate value version view widget window with work write xml zone
-    """.split()
+_NAME_WORDS = """
+abstract access account add address api application array async auth background base block body box
+buffer build button cache callback change check child class click client code column command common
+component config connection content context control copy count create current data database date
+debug default delete description dialog directory display document download element empty enable
+entry environment error event example exception execute export factory field file filter find first
+font form format function generate get github global group handler header height helper http image
+impl import index info input install instance interface item java job json key keyboard label layout
+length library limit line link list load local lock log main manager map max message method model
+module name network next node number object offset open option output package page parse path plugin
+policy process project property provider proxy public query queue read record remove render request
+resource response result row schema search select server service session set settings size socket
+source sql src start state static status storage stream string style support system table task
+template test text thread timeout type update upload url user util validate value version view
+widget window with work write xml zone
+""".split()
 
 
 @dataclass(frozen=True)
@@ -101,9 +102,10 @@ def labelled_samples(
 
 def train(samples: DataFrame) -> MarkovRatio:
     """Fit both chains to rows of ``sample`` and ``is_random``. Rows with a null are ignored."""
+    each_step = F.explode(_steps(F.col("sample"))).alias("step")
     counted = (
         samples.dropna(subset=["sample", "is_random"])
-        .select(F.col("is_random").cast("boolean"), F.explode(_steps(F.col("sample"))).alias("step"))
+        .select(F.col("is_random").cast("boolean"), each_step)
         .groupBy("is_random", "step")
         .count()
     )

@@ -33,7 +33,7 @@ THRESHOLD = 0.5
 
 _STEM_BYTES = (4, 5, 6, 7)
 _AT_PUNCTUATION = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
-_WIDE_PUNCTUATION = re.compile("[\u0080-¿ -⁯　-〿]")
+_WIDE_PUNCTUATION = re.compile("[\u0080-\u00bf\u2000-\u206f\u3000-\u303f]")
 _PAIRS_AT_ONCE = 64
 
 

@@ -72,7 +72,7 @@ def test_merging_equals_a_plain_search_even_where_longer_tokens_rank_lower(token
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text("ab'stlvE é日😀19½.-_\n\t\r\x1c\x85\xa0　́", max_size=40)))
+@given(st.lists(st.text("ab'stlvE é日😀19½.-_\n\t\r\x1c\x85\xa0\u3000\u0301", max_size=40)))
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(tokenizer, expected_ids, texts):
     ids = tokenizer.encode(texts)
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
@@ -113,5 +113,5 @@ def test_broken_input_becomes_replacement_characters(spark, rank_file, expected_
         spark.createDataFrame(lists, "doc_id long, token_ids array<int>").coalesce(1)
     )
     decoded = {row.doc_id: row.decoded.decode() for row in bpe.decode(encoded, rank_file).collect()}
-    assert decoded == {1: "a�", 2: "", 3: "ok" + "�" * 3}
+    assert decoded == {1: "a\ufffd", 2: "", 3: "ok" + "\ufffd" * 3}
     assert bpe.decode(bpe.encode(documents(spark, []), rank_file), rank_file).isEmpty()

@@ -100,7 +100,8 @@ def test_components_of_more_links_than_one_task_takes(spark):
     labels = dict(connected_components(table, links_per_task=40).collect())
     least = least_reachable(240, links)
     assert len(labels) == 141
-    assert len({(least[key], label) for key, label in labels.items()}) == len({*labels.values()}) == 3
+    assert len(set(labels.values())) == 3
+    assert len({(least[key], label) for key, label in labels.items()}) == 3
 
 
 def test_odd_rows(spark):

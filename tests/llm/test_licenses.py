@@ -61,7 +61,8 @@ def example_of(nodes, rng: random.Random) -> str:
             text += example_of(rng.choice(value[1]), rng)
         elif kind in (op.MAX_REPEAT, op.MIN_REPEAT):
             least, most, repeated = value
-            text += "".join(example_of(repeated, rng) for _ in range(rng.randint(least, min(most, 4))))
+            times = rng.randint(least, min(most, 4))
+            text += "".join(example_of(repeated, rng) for _ in range(times))
     return text
 
 

@@ -21,9 +21,9 @@ SHAPES = {
 }
 
 NAMES = """internationalization getElementsByClassName ConcurrentModificationException
-    MAXIMUM_RETRY_ATTEMPTS shopping_basket_total docs/guides/getting-started unsubscribeFromNewsletter
+    MAXIMUM_RETRY_ATTEMPTS shopping_basket_total docs/guides/getting-started
     Donaudampfschifffahrt quarterly-report-2023-final 12345678901234567 --------------------
-    AbstractSingletonProxyFactoryBean""".split()
+    AbstractSingletonProxyFactoryBean unsubscribeFromNewsletter""".split()
 
 
 def base_spans(text: str | None) -> list[str]:
@@ -57,7 +57,7 @@ def test_unseen_random_keys_are_found_and_unseen_names_are_not(spark, model):
 
 
 def test_the_chains_learn_from_any_labelled_strings(spark):
-    samples = [("qzqzqzqz" * 20, True), ("abababab" * 20, False), (None, True), ("x", None), ("", True)]
+    samples = [("qz" * 80, True), ("ab" * 80, False), (None, True), ("x", None), ("", True)]
     model = secret_scan.train(spark.createDataFrame(samples, "sample string, is_random boolean"))
     scanned = secret_scan.scan(documents(spark, [(1, f"{'ab' * 10} {'qz' * 10}")]), model)
     assert list(map(tuple, scanned.first().secrets)) == [("random", 21, 41)]
@@ -65,8 +65,8 @@ def test_the_chains_learn_from_any_labelled_strings(spark):
 
 def test_fixed_kinds_equal_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(4)
-    parts = "token|TOKEN|Api_Key|passwd|ſecret|toKen|=|:| |'|\"|abc|a1b2c3|😀|\n|AKIA|X7Q9Z".split("|")
-    parts += ["0123456789ab", "0123456789ab" * 2, "AKIA" + "Z" * 15, "token:", "secret = "]
+    parts = "token|TOKEN|Api_Key|passwd|ſecret|toKen|=|:| |'|\"|abc|a1b2c3|😀|\n|AKIA".split("|")
+    parts += ["X7Q9Z", "0123456789ab", "0123456789ab" * 2, "AKIA" + "Z" * 15, "token:", "secret = "]
     rows = odd_rows() + [(n, "".join(rng.choices(parts, k=30))) for n in range(100, 300)]
     rows += [(20, "token:token:abcdefgh"), (21, "token=abcdef " * 10_000), (22, "f" * 200_000)]
     docs = with_clashing_columns(documents(spark, rows))
