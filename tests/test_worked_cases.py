@@ -90,9 +90,9 @@ def test_facets_list_scores_as_text_and_open_on_psa(spark, market):
 
 def test_the_best_seller_board_merges_lookalikes_by_their_maxima(spark, market):
     board = prices.best_seller_board(spark, market)
-    assert in_order(board, "rank", "name", "sales", "psa10", "psa9", "premium_pct") == [
-        (1, "Añil", 30, None, None, None),
-        (2, "Mirel", 9, 50.5, 25, 102),
+    assert in_order(board, "rank", "name", "sales", "psa9_text", "premium_pct") == [
+        (1, "Añil", 30, "-", None),
+        (2, "Mirel", 9, "US$25.00 · MX$462 · ¥3,750", 102),
     ]
 
 
