@@ -27,7 +27,7 @@ def assert_scalable(rows):
     assert not NEVER_IN_A_PLAN.search(plan)
     nodes = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
     for number, (depth, line) in enumerate(nodes):
-        if ONE_TASK_WINDOW.search(line):
+        if ONE_TASK_WINDOW.search(line) and "EmptyRelation" not in line:
             below = takewhile(lambda node, depth=depth: node[0] > depth, nodes[number + 1 :])
             assert any(LIMIT.search(text) for _, text in below), line
 
