@@ -21,12 +21,18 @@ from cardtide.sources import Folder, Store, Tables
 from cardtide.sources.increments import FileList, WholeRuns
 from cardtide.sources.store import in_partitions
 from cardtide.tables import (
+    CATALOG_CARDS,
     CATALOG_WATCH_SETS,
     CORE_TABLES,
     FEED_RESPONSES,
+    GRADE_PRICES,
+    GRADED_CARDS,
     GRADED_WATCH,
     INTEREST_FRAMES,
+    MARKET_INTEREST,
+    TERM_INTEREST,
     TRENDS_WATCH_TERMS,
+    VARIANT_PRICES,
     WATCHLISTS,
     Table,
 )
@@ -66,50 +72,67 @@ class Refresh:
     def run(self) -> list[JobReport]:
         """Run all steps. One that breaks off leaves the refresh unfinished, but stops no other."""
         spark, attempt = self.store.spark, uuid.uuid4().hex
+        self._changes = self._path(f"changes-{attempt}")
         if isinstance(self.landing, Folder):
             inputs = (FEED_RESPONSES, INTEREST_FRAMES, *WATCHLISTS)
             self._files = FileList.take(self.landing, inputs, self._path(f"files-{attempt}"))
 
-        def step(name: str, *arguments: object) -> Callable[[], list[JobReport]]:
-            return partial(_reporting_errors, name, partial(self._step, name, *arguments))
-
-        def graded_then_market() -> list[JobReport]:
-            reports = step("graded", load_graded, FEED_RESPONSES, GRADED_WATCH)()
-            if any(report.error for report in reports):
-                return [*reports, JobReport("market", False, error="the graded load broke off")]
-            return reports + _reporting_errors("market", self._market_step)
-
-        steps = run_together(
-            spark,
-            graded_then_market,
-            step("catalog", load_catalog, FEED_RESPONSES, CATALOG_WATCH_SETS),
-            step("terms", load_term_interest, INTEREST_FRAMES, TRENDS_WATCH_TERMS),
-            step("rates", load_rates, FEED_RESPONSES),
-        )
-        reports = [report for reports in steps for report in reports]
+        branches = run_together(spark, self._graded, self._catalog, self._terms, self._rates)
+        reports = [report for reports in branches for report in reports]
         files.write_json(spark, self._path(f"reports-{attempt}.json"), list(map(asdict, reports)))
-        self._changes = self._path(f"changes-{attempt}")
-        changes = reduce(DataFrame.unionByName, map(self._table_changes, CORE_TABLES))
-        changes.coalesce(1).write.parquet(self._changes)
         if not any(report.error for report in reports):
             files.touch(spark, self._path("_FINISHED"))
         return reports
 
     def changes(self) -> DataFrame:
         """After a run, per table: rows before and after, rows changed, and a control total."""
-        return self.store.spark.read.schema(_CHANGES).parquet(self._changes)
+        reader = self.store.spark.read.schema(_CHANGES)
+        return reader.parquet(self._changes, recursiveFileLookup=True)
+
+    def _catalog(self) -> list[JobReport]:
+        reports = self._step("catalog", load_catalog, FEED_RESPONSES, CATALOG_WATCH_SETS)
+        self._save_changes(CATALOG_CARDS, VARIANT_PRICES)
+        return reports
+
+    def _graded(self) -> list[JobReport]:
+        """Market interest follows, since its terms come from the refreshed best sellers."""
+        reports = self._step("graded", load_graded, FEED_RESPONSES, GRADED_WATCH)
+        _, market_reports = run_together(
+            self.store.spark,
+            lambda: self._save_changes(GRADED_CARDS, GRADE_PRICES),
+            lambda: self._market(after=reports),
+        )
+        return reports + market_reports
+
+    def _market(self, after: list[JobReport]) -> list[JobReport]:
+        def plan_and_load() -> list[JobReport]:
+            requests = plan_term_requests(self.store)
+            terms = [row.search_term for row in requests.collect()]
+            load = partial(load_market_interest, requests=requests)
+            return self._load_news("market", load, INTEREST_FRAMES, terms=terms)
+
+        if any(report.error for report in after):
+            reports = [JobReport("market", False, error="the graded load broke off")]
+        else:
+            reports = _reporting_errors("market", plan_and_load)
+        self._save_changes(MARKET_INTEREST)
+        return reports
+
+    def _terms(self) -> list[JobReport]:
+        reports = self._step("terms", load_term_interest, INTEREST_FRAMES, TRENDS_WATCH_TERMS)
+        self._save_changes(TERM_INTEREST)
+        return reports
+
+    def _rates(self) -> list[JobReport]:
+        return self._step("rates", load_rates, FEED_RESPONSES)
 
     def _path(self, name: str) -> str:
         return f"{self._root}/{self.number}/{name}"
 
-    def _market_step(self) -> list[JobReport]:
-        """The best sellers' few terms are this step's watchlist."""
-        requests = plan_term_requests(self.store)
-        terms = [row.search_term for row in requests.collect()]
-        load = partial(load_market_interest, requests=requests)
-        return self._step("market", load, INTEREST_FRAMES, terms=terms)
+    def _step(self, name: str, load: Load, *inputs: Table) -> list[JobReport]:
+        return _reporting_errors(name, partial(self._load_news, name, load, *inputs))
 
-    def _step(
+    def _load_news(
         self,
         name: str,
         load: Load,
@@ -117,6 +140,7 @@ class Refresh:
         watchlist: Table | None = None,
         terms: Sequence[str] = (),
     ) -> list[JobReport]:
+        """Load what has landed since the step last ran. New ``terms`` act like a new watchlist."""
         if self._files is None:
             return load(self.landing, self.store)
         journal = Journal(self.store.spark, f"{self._root}/steps/{name}")
@@ -146,6 +170,10 @@ class Refresh:
         journal.add(done, after=number)
         return reports
 
+    def _save_changes(self, *tables: Table) -> None:
+        changes = reduce(DataFrame.unionByName, map(self._table_changes, tables))
+        changes.write.parquet(f"{self._changes}/{tables[0].name}")
+
     def _table_changes(self, table: Table) -> DataFrame:
         """Only rewritten partitions are compared row by row; the rest is counted, and only once."""
         start = self.start_versions[table.name]
