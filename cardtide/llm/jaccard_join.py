@@ -115,50 +115,65 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _neighbourhoods(
     docs: DataFrame, similarity: Similarity
 ) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
-    """All set sizes and, within the block, the sets that may link and where they meet."""
+    """All set sizes and, within the block, the sets that may link and where they meet.
+
+    Probes and signatures are never written to tables: they are as large as the texts and quickly
+    made again.
+    """
     texts = docs.select(document_key().alias("doc"), utf8().alias("text"))
-    schema = f"doc {dict(texts.dtypes)['doc']}, size long, probes array<long>"
-    probed = map_batches(texts, partial(_probe, similarity), schema)
+    texts = texts.withColumn("key", F.col("doc.text_key"))
     with releasing_shuffles(docs.sparkSession), ExitStack() as tables:
-        with staged(probed.withColumn("key", F.col("doc.text_key"))) as probed:
-            sized = materialize(probed.drop("probes"), "set-sizes")
-            suspects = tables.enter_context(staged(_suspects(probed, similarity)))
+        sized = materialize(_set_sizes(texts, similarity), "set-sizes")
+        suspects = _suspects(sized, _probes(texts, similarity), similarity)
+        suspects = tables.enter_context(staged(suspects))
         chosen = (
             texts.join(broadcast_if_small(suspects), F.xxhash64("doc") == F.col("suspect"), "semi")
-            .select(F.col("doc.text_key").alias("key"), "text")
+            .select("key", "text")
             .dropDuplicates(["key"])
         )
         shingled = map_batches(chosen, partial(_shingle, similarity), "key long, shingles binary")
         sets = tables.enter_context(staged(shingled))
-        with staged(_signatures(sets, similarity)) as signed:
-            with staged(_buckets(signed)) as buckets, staged(_meetings(signed, buckets)) as met:
-                members = tables.enter_context(staged(_merge_meetings(met, similarity)))
+        signed = _signatures(sets, similarity)
+        with staged(_buckets(signed)) as buckets, staged(_meetings(signed, buckets)) as meetings:
+            members = tables.enter_context(staged(_merge_meetings(meetings, similarity)))
         yield sized, sets, members
 
 
-def _probe(similarity: Similarity, batches: Batches) -> Batches:
-    """Each set's size, and its shingles in one fixed slice of the hash range."""
+def _set_sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def measure(batches: Batches) -> Batches:
+        for chunk in chunks(batches):
+            sets = shingle_sets(chunk["text"].to_pylist(), similarity.width)
+            yield pa.record_batch({"doc": chunk["doc"], "key": chunk["key"], "size": sets.sizes})
+
+    return map_batches(texts, measure, f"doc {dict(texts.dtypes)['doc']}, key long, size long")
+
+
+def _probes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every set's shingles in one fixed slice of the hash range."""
     share = min(_PROBE_MARGIN * float(1 - similarity.threshold), 1)
     highest = np.uint64(max(int(share * 2**64) - 1, 0))
-    for chunk in chunks(batches):
-        sets = shingle_sets(chunk["text"].to_pylist(), similarity.width)
-        probes = Lists(sets.values & _PROBE_MASK, sets.bounds).where(sets.values <= highest)
-        columns = {"doc": chunk["doc"], "size": sets.sizes, "probes": probes.to_arrow()}
-        yield pa.record_batch(columns)
+
+    def probe(batches: Batches) -> Batches:
+        for chunk in chunks(batches):
+            sets = shingle_sets(chunk["text"].to_pylist(), similarity.width)
+            probes = Lists(sets.values & _PROBE_MASK, sets.bounds).where(sets.values <= highest)
+            yield pa.record_batch({"key": chunk["key"], "probe": probes.to_arrow()})
+
+    probed = map_batches(texts.select("key", "text"), probe, "key long, probe array<long>")
+    return probed.withColumn("probe", F.explode("probe"))
 
 
-def _suspects(probed: DataFrame, similarity: Similarity) -> DataFrame:
+def _suspects(sized: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
     """One document for each set that its unshared probes do not prove to be without a partner."""
     unshared = (
-        probed.select("key", F.explode("probes").alias("probe"))
-        .groupBy("probe")
+        probes.groupBy("probe")
         .agg(F.min("key").alias("key"), F.max("key").alias("last"))
         .where("key = last")
         .groupBy("key")
         .agg(F.count("*").alias("unshared"))
     )
     return (
-        probed.where("size > 0")
+        sized.where("size > 0")
         .groupBy("key")
         .agg(F.min("size").alias("size"), F.min(F.xxhash64("doc")).alias("suspect"))
         .join(unshared, "key", "left")
@@ -195,14 +210,13 @@ def _signatures(sets: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     schema = "key long, weight long, band long, spare long, signature array<long>"
-    return map_batches(sets, sign, schema)
+    return map_batches(sets, sign, schema).withColumn("signature", F.explode("signature"))
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
     """The signatures that several sets have, each with their number and a ``leader`` among them."""
     return (
-        signed.withColumn("signature", F.explode("signature"))
-        .groupBy("signature")
+        signed.groupBy("signature")
         .agg(F.count("*").alias("holders"), F.min("key").alias("leader"))
         .where("holders > 1")
     )
@@ -212,8 +226,7 @@ def _meetings(signed: DataFrame, buckets: DataFrame) -> DataFrame:
     """Each set with the leaders of the shared signatures that it cannot spare."""
     commonest_first = Window.partitionBy("key", "band").orderBy(F.desc("holders"), "leader")
     return (
-        signed.withColumn("signature", F.explode("signature"))
-        .join(buckets, "signature")
+        signed.join(buckets, "signature")
         .groupBy("key", "weight", "band", "spare", "holders", "leader")
         .count()
         .withColumn("passed", F.sum("count").over(commonest_first))
