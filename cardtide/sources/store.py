@@ -194,7 +194,7 @@ class Store(Tables):
         columns, root = tracked_columns(table), self._root(table)
         if not folders:
             nulls = (f"cast(NULL AS {type_}) AS {name}" for name, type_ in columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(0).selectExpr(*nulls).where("false")
         reader = self.spark.read.schema(schema_of(columns)).option("basePath", root)
         return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*columns)
 
