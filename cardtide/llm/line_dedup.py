@@ -67,7 +67,10 @@ def remove_copied_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
     with staged(_lines(docs)) as lines, staged(_shared_lines(lines)) as holders:
         with staged(lines.join(holders, ["line", "size"])) as shared:
             cuts = materialize(_align(shared, overlap), "cuts")
-    rows = docs.select(whole_row(), document_key().alias("doc")).join(cuts, "doc", "left")
+    # The cuts grow with the corpus and take far more memory than their files suggest, so Spark
+    # must not choose to broadcast them.
+    rows = docs.select(whole_row(), document_key().alias("doc"))
+    rows = rows.join(cuts.hint("merge"), "doc", "left")
     kept = F.filter(
         F.split("row.text", "\n"), lambda _, number: ~F.get("is_removed", number).eqNullSafe(True)
     )
