@@ -8,23 +8,19 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.llm.batches import Batches, Lists, chunks, map_batches, utf8
+from cardtide.llm.pre_tokens import SPLIT_PATTERN, split
 from cardtide.llm.rank_queue import merge_pairs
 
-# The GPT-2 pre-tokens: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A worker remembers the ids of this many pre-tokens of up to this length, in about 100 MB.
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_LENGTH = 48
@@ -43,8 +39,8 @@ class Tokenizer:
         self._size = max(ranks.values()) + 1
         spelling = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([spelling.get(at, _REPLACEMENT) for at in range(self._size + 1)])
-        self._pattern = regex.compile(pattern)
-        self._known: dict[str, bytes] = {}
+        self._pattern = pattern
+        self._known: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Tokenizer:
@@ -56,11 +52,14 @@ class Tokenizer:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """Each text's ids. A pre-token is merged once, however often it occurs."""
-        known, split = self._known, [self._pattern.findall(text) for text in texts]
-        unseen = set(chain.from_iterable(split)).difference(known)
+        pieces = split(texts, self._pattern)
+        numbered = pieces.values.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        unseen = [piece for piece in distinct if piece not in self._known]
         self._learn(unseen)
-        packed = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        merged = pa.array([*map(self._known.get, distinct)], pa.binary()).take(numbered.indices)
         self._forget(unseen)
+        packed = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, merged), b"").to_pylist()
         ids = np.frombuffer(b"".join(packed), np.int32)
         return Lists.of_sizes(ids, [len(text) // ids.itemsize for text in packed]).to_arrow()
 
@@ -71,18 +70,17 @@ class Tokenizer:
         bounds = pc.subtract(ids.offsets, ids.offsets[0])
         return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), b"")
 
-    def _learn(self, pieces: set[str]) -> None:
-        compound = {}
+    def _learn(self, pieces: list[bytes]) -> None:
+        compound = []
         for piece in pieces:
-            data = piece.encode()
-            if data in self._ranks:
-                self._known[piece] = array("i", [self._ranks[data]]).tobytes()
+            if piece in self._ranks:
+                self._known[piece] = array("i", [self._ranks[piece]]).tobytes()
             else:
-                compound[piece] = data
-        merged = merge_pairs(list(compound.values()), self._ranks, self._size)
+                compound.append(piece)
+        merged = merge_pairs(compound, self._ranks, self._size)
         self._known.update(zip(compound, (array("i", ids).tobytes() for ids in merged)))
 
-    def _forget(self, latest: set[str]) -> None:
+    def _forget(self, latest: list[bytes]) -> None:
         """Drop long pre-tokens, and when full the newest ones: frequent ones come early."""
         for piece in latest:
             if len(piece) > _REMEMBERED_LENGTH:
