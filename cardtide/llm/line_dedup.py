@@ -5,6 +5,7 @@
 2. A rare line that an earlier document has too shows that the two overlap. The partner is always
    the line's first holder, so n holders make n - 1 pairs, not n squared.
 3. Each pair is aligned by patience diff, and the common blocks are cut from the later document.
+   A long partner is sliced by line hash, and sends only the slices that can hold common lines.
 
 Until the last step, only hashes are shuffled. The first holder of a line never loses it.
 """
@@ -14,11 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -48,11 +49,18 @@ class Overlap:
     does not show that two documents overlap. But where ``passage_bytes`` of consecutive lines have
     all been seen before, they count however frequent they are: a text is not spared for having
     been copied thousands of times.
+
+    A document travels to its partners in slices of about ``slice_lines``; no result depends on it.
     """
 
     min_block_bytes: int = 40
     rare_lines: int = 100
     passage_bytes: int = 100
+    slice_lines: int = 64
+
+    def __post_init__(self) -> None:
+        if self.slice_lines < 1:
+            raise ValueError("slice_lines must be positive")
 
 
 def remove_copied_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -62,9 +70,10 @@ def remove_copied_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
     documents that have them. Lines end at a line feed and compare without blanks at their ends.
     Earlier means a smaller ``doc_id``; rows without one come last, and different texts under one
     id go by hash. Rows that repeat both id and text are one document, and all get its result. A
-    null text stays null, and a full copy becomes empty.
+    null text stays null, a full copy becomes empty, and an empty table stays empty. Other columns
+    pass through, unless they have the name of an output.
     """
-    with staged(_lines(docs)) as lines, staged(_shared_lines(lines)) as holders:
+    with staged(_lines(docs, overlap)) as lines, staged(_shared_lines(lines)) as holders:
         with staged(lines.join(holders, ["line", "size"])) as shared:
             cuts = materialize(_align(shared, overlap), "cuts")
     # The cuts grow with the corpus and take far more memory than their files suggest, so Spark
@@ -82,47 +91,73 @@ def remove_copied_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
     )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select(document_key().alias("doc"), F.split("text", "\n").alias("lines"))
+def _lines(docs: DataFrame, overlap: Overlap) -> DataFrame:
     content = F.btrim("content", F.lit(" \t\r"))
-    return lines.select("doc", F.posexplode_outer("lines").alias("number", "content")).select(
-        "doc", "number", F.xxhash64(content).alias("line"), F.octet_length(content).alias("size")
+    return (
+        docs.select(document_key().alias("doc"), F.split("text", "\n").alias("lines"))
+        .withColumn("slices", F.ceil(F.size("lines") / overlap.slice_lines))
+        .select("doc", "slices", F.posexplode_outer("lines").alias("number", "content"))
+        .withColumns({"line": F.xxhash64(content), "size": F.octet_length(content)})
+        .drop("content")
     )
 
 
 def _shared_lines(lines: DataFrame) -> DataFrame:
+    first = F.min(F.struct("doc", "slices")).alias("first")
     return (
         lines.groupBy("line", "size")
-        .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("seen"))
-        .where("first != last")
+        .agg(first, F.max("doc").alias("last"), F.count("*").alias("seen"))
+        .where("first.doc != last")
         .drop("last")
     )
 
 
-def _pairs(shared: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``doc`` with the first holders of its telling lines, as ``partner``."""
+def _partners(shared: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``doc``, its ``lines`` seen before, and the telling ones' first holders as ``partners``.
+
+    Neither list is longer than the document.
+    """
     run = F.col("number") - F.row_number().over(Window.partitionBy("doc").orderBy("number"))
     needed = F.when(F.col("seen") <= overlap.rare_lines, overlap.min_block_bytes).otherwise(
         overlap.passage_bytes
     )
+    is_telling = (F.col("size") > 0) & (F.col("run_bytes") >= needed)
     return (
-        shared.where("first != doc")
+        shared.where("first.doc != doc")
         .distinct()
         .withColumn("run", run)
         .withColumn("run_bytes", F.sum("size").over(Window.partitionBy("doc", "run")))
-        .where((F.col("size") > 0) & (F.col("run_bytes") >= needed))
-        .select("doc", F.col("first").alias("partner"))
-        .distinct()
+        .groupBy("doc", "slices")
+        .agg(
+            F.collect_set("line").alias("lines"),
+            F.collect_set(F.when(is_telling, F.col("first"))).alias("partners"),
+        )
+        .where(F.size("partners") > 0)
     )
 
 
+def _wanted_slices(partnered: DataFrame) -> DataFrame:
+    """Each ``doc`` with every ``slice`` of a ``partner`` or of itself that its lines may be in."""
+
+    def slices_of(holder: Column) -> Column:
+        count = holder["slices"]
+        hit = F.array_distinct(F.transform("lines", lambda line: F.pmod(line, count)))
+        wanted = F.when(F.size("lines") < count, hit).otherwise(F.sequence(F.lit(0), count - 1))
+        return F.transform(
+            wanted, lambda number: F.struct(holder["doc"].alias("partner"), number.alias("slice"))
+        )
+
+    holders = F.concat("partners", F.array(F.struct("doc", "slices")))
+    return partnered.select("doc", F.inline(F.flatten(F.transform(holders, slices_of))))
+
+
 def _align(shared: DataFrame, overlap: Overlap) -> DataFrame:
     """Stream each document's own outline, then its partners' one by one, past the aligner."""
-    outline = F.sort_array(F.collect_set(F.struct("number", "line", "size")))
-    outlines = shared.groupBy(F.col("doc").alias("partner")).agg(outline.alias("outline"))
-    both = F.explode(F.array("doc", "partner")).alias("partner")
+    outline = F.sort_array(F.collect_set(F.struct("number", "line", "size"))).alias("outline")
+    place = F.col("doc").alias("partner"), F.pmod("line", "slices").alias("slice")
+    wanted = _wanted_slices(_partners(shared, overlap))
     meetings = (
-        join_skewed(_pairs(shared, overlap).select("doc", both).distinct(), outlines, ["partner"])
+        join_skewed(wanted, shared.groupBy(*place).agg(outline), ["partner", "slice"])
         .select("doc", "partner", "outline.number", "outline.line", "outline.size")
         .repartition("doc")
         .sortWithinPartitions("doc", F.desc("partner"))
@@ -137,16 +172,22 @@ def _cut(min_bytes: int, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(list(some), _CUTS)
 
 
+def _outlines(rows: Iterator[dict]) -> Iterator[tuple[dict, Outline]]:
+    """Each partner in turn, put together from its slices."""
+    for partner, slices in groupby(rows, itemgetter("partner")):
+        columns = zip(*map(itemgetter("number", "line", "size"), slices))
+        yield partner, Outline(*(list(chain.from_iterable(parts)) for parts in columns))
+
+
 def _cut_document(rows: Iterator[dict], min_bytes: int) -> dict:
-    lines_of = itemgetter("number", "line", "size")
-    own = next(rows)
-    later, removed, partners = Outline(*lines_of(own)), set(), set()
-    for row in rows:
-        for block in common_blocks(later, Outline(*lines_of(row)), min_bytes):
+    outlines, removed, partners = _outlines(rows), set(), set()
+    doc, later = next(outlines)
+    for partner, earlier in outlines:
+        for block in common_blocks(later, earlier, min_bytes):
             removed.update(block)
-            partners.add(row["partner"]["doc_id"])
+            partners.add(partner["doc_id"])
     return {
-        "doc": own["doc"],
+        "doc": doc,
         "is_removed": [number in removed for number in range(max(removed, default=-1) + 1)],
         "removed_lines": sorted(removed),
         "overlaps": sorted(partners - {None}),

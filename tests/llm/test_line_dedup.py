@@ -74,6 +74,32 @@ def test_every_long_line_stays_in_its_first_holder_only(spark):
     assert [row.text for row in cleaned.collect()] == expected
 
 
+def test_slicing_documents_changes_no_cut(spark):
+    rng = random.Random(3)
+    pool = [rng.choice([line(n), line(n), prose(n, 2), "}", ""]) for n in range(300)]
+    quotes = [pool[(start := rng.randrange(300)) : start + rng.randint(1, 6)] for _ in range(120)]
+    texts = [*quotes[:40], pool, *quotes[40:], pool[150:] + pool[:150]]
+    docs = documents(spark, [(n, "\n".join(lines)) for n, lines in enumerate(texts)])
+
+    whole, sliced = (
+        remove_copied_blocks(docs, Overlap(slice_lines=size)).orderBy("doc_id").collect()
+        for size in (1000, 2)
+    )
+
+    assert sliced == whole
+    assert sum(40 in row.overlaps for row in whole) > 20
+
+
+def test_an_anthology_whose_every_line_is_quoted_by_another_document(spark):
+    sayings = [line(n) for n in range(10_000)]
+    quoting = [(n, f"own {n}\n{saying}") for n, saying in enumerate(sayings, 1)]
+
+    cleaned = remove_copied_blocks(documents(spark, [(0, "\n".join(sayings)), *quoting]))
+
+    expected = {0: "\n".join(sayings)} | {n: f"own {n}" for n, _ in quoting}
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
 def test_odd_rows(spark):
     many_lines = "\n".join(f"line {n}" for n in range(20_000))
     kept = [*odd_rows(), (30, many_lines)]
