@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cardtide.functions import ragged_json as json
 from cardtide.functions.dates import utc_date
-from cardtide.operators.skew import broadcast_if_small, spread
+from cardtide.operators.membership import split_by_ids
+from cardtide.operators.skew import spread
 from cardtide.scratch import materialize
 
 CATALOG = "catalog"
@@ -82,12 +83,12 @@ def open_bodies(responses: DataFrame) -> DataFrame:
 def classify(responses: DataFrame) -> DataFrame:
     """Every response once, with its ``captured_on``, number of ``copies`` and ``outcome``.
 
-    Copies are counted by ``ingest_seq`` alone, and only the few repeated bodies are compared.
+    Repeats are found by ``ingest_seq`` alone, and only bodies that may be repeated are shuffled.
     """
-    copies = responses.groupBy("ingest_seq").agg(F.count("*").alias("copies"))
-    repeated = broadcast_if_small(materialize(copies.where("copies > 1"), "repeats"))
-    single = responses.join(repeated, "ingest_seq", "anti").withColumn("copies", F.lit(1))
-    distinct = responses.join(repeated, "ingest_seq").distinct().unionByName(single)
+    repeated = responses.groupBy("ingest_seq").count().where("count > 1").drop("count")
+    doubtful, single = split_by_ids(responses, materialize(repeated, "repeats"), "ingest_seq")
+    counted = doubtful.groupBy(*responses.columns).agg(F.count("*").alias("copies"))
+    distinct = counted.unionByName(single.withColumn("copies", F.lit(1)))
     return open_bodies(distinct).select(
         *distinct.columns, utc_date("fetched_at").alias("captured_on"), "outcome"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import groupby
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardtide.operators.components import connected_components
 from cardtide.operators.matching import match_phrases, match_word_sets
+from cardtide.operators.membership import split_by_ids
 from cardtide.operators.ranking import rank_by_count, top
 from cardtide.operators.series import count_days
 from cardtide.operators.skew import aggregate_with_median, join_skewed, with_group_totals
@@ -44,6 +45,21 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
         assert tuples(split) == tuples(plain)
 
 
+@pytest.mark.parametrize("slots", [2**30, 70_000, 64])
+def test_splitting_by_ids_misses_none_however_few_the_slots(spark, slots):
+    wanted = [-(2**63), -5, 0, 7, 8, 32_767, 32_768, 100_001, 2**63 - 1]
+    keys = [*wanted, 7, None, *range(-20, 80), *range(32_760, 32_780), 70_007]
+    rows = spark.createDataFrame([(key, str(key)) for key in keys], "key long, body string")
+    ids = spark.createDataFrame([(key,) for key in [*wanted, None]], "key long")
+
+    doubtful, others = split_by_ids(rows.coalesce(1), ids.coalesce(1), "key", slots)
+
+    taken = {key % slots for key in wanted}
+    expected = Counter(key for key in keys if key is not None and key % slots in taken)
+    assert Counter(row.key for row in doubtful.collect()) == expected
+    assert Counter(row.key for row in others.collect()) == Counter(keys) - expected
+
+
 def test_group_totals_leave_null_keys_alone(spark):
     rows = frame(spark, {"key": "string", "n": "int"}, [("a", 2), ("a", 1), ("b", 5), (None, 9)])
     result = with_group_totals(rows, ["key"], F.min("n").alias("least"))
