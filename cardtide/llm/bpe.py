@@ -96,7 +96,8 @@ def encode(
     """``doc_id`` and the ``token_ids`` of the whole text, for every row, repeated or not.
 
     There are no special tokens. A null or empty text has no ids, and bytes that are no UTF-8 count
-    as U+FFFD. With ``round_trip``, the ids are also ``decoded`` again in the same pass.
+    as U+FFFD. With ``round_trip``, the ids are also ``decoded`` again in the same pass. Other
+    columns are ignored, and an empty table gives no rows.
     """
     shared = _share(docs, rank_file, pattern)
 

@@ -45,7 +45,11 @@ def sketch(text: Column | str, fraction: float = FRACTION, width: int = SHINGLE_
 def fingerprint_documents(
     docs: DataFrame, fraction: float = FRACTION, width: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Every row, repeated or not, with its ``sketch`` and that sketch as a ``fingerprint`` text."""
+    """Every row, repeated or not, with its ``sketch`` and that sketch as a ``fingerprint`` text.
+
+    A null or blank text has the empty fingerprint, and an empty table stays empty. Other columns
+    pass through, unless they have the name of an output.
+    """
     sketched = docs.withColumn("sketch", sketch("text", fraction, width))
     return sketched.withColumn("fingerprint", as_text(F.col("sketch")))
 

@@ -70,7 +70,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and links
     with nothing. Repeated rows each get a row. Rows without an id link like any other, and a group
-    of only such rows has a null ``component_id``.
+    of only such rows has a null ``component_id``. Other columns are ignored, and an empty table
+    gives no rows.
     """
     return _grouped(docs, similarity).selectExpr(
         "doc.doc_id", "size AS n_shingles", "first.doc_id AS component_id"
@@ -78,7 +79,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with the least id, of each group of :func:`near_duplicate_groups`."""
+    """One row, with the least id, of each group of :func:`near_duplicate_groups`.
+
+    Equal ids go by a hash of the text, and null ids come last. Null and blank texts stay. Of rows
+    that repeat both id and text, one stays. All columns pass through, whatever their names.
+    """
     later = _grouped(docs, similarity).where("doc != first").select("doc")
     rows = docs.select(whole_row(), document_key().alias("doc"))
     return unpack(rows.dropDuplicates(["doc"]).join(later.distinct(), "doc", "anti"))

@@ -32,7 +32,8 @@ def scan(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     A detection has the ``start`` and exclusive ``end`` in words from 0; its rule's ``priority``
     (lower is stronger), ``label``, ``confidence`` and ``base`` flag; and whether it was
     ``suppressed``. Words are runs of ASCII letters, digits and non-ASCII characters, and only A-Z
-    are lower-cased. A null or empty text has no words. Repeated rows are scanned alike.
+    are lower-cased. A null or empty text has no words. Repeated rows are scanned alike. An empty
+    table stays empty. Other columns pass through, unless they have the name of an output.
     """
     text = F.coalesce("text", F.lit(""))
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

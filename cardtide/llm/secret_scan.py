@@ -133,7 +133,8 @@ def scan(
     Positions count code points. The fixed kinds are a value assigned to a name such as
     ``password``, a cloud ``access`` key, and a long run of ``hex`` digits; they may overlap each
     other. The model adds ``random`` tokens that none of these covers. Spans go by start, and then
-    by kind in this order. A null or empty text has none, and repeated rows are scanned alike.
+    by kind in this order. A null or empty text has none, and repeated rows are scanned alike. An
+    empty table stays empty, and a column that is already named ``secrets`` is replaced.
     """
     token = f"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{{min_token_chars},}}+={{0,2}}"
 

@@ -40,7 +40,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     A shard is named ``b`` and its bits, as ``b0110``. It holds at most ``max_bytes`` of text,
     except that a longer text is never cut and is the only text of its shard. A null text has no
     bytes. No bit parts rows with the same id, or without one: if they are too many for a shard,
-    they fill overflow shards such as ``b0110-3``. Repeated rows all stay.
+    they fill overflow shards such as ``b0110-3``. Repeated rows all stay. An empty table has no
+    shards. Other columns pass through, unless they have the name of an output.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")

@@ -120,7 +120,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with the toxicity ``score`` of its whole text, from 0 to 1.
 
-    A text that is null or has no words scores 0. Repeated rows are all scored, and alike.
+    A text that is null or has no words scores 0. Repeated rows are all scored, and alike. An empty
+    table stays empty, and a column that is already named ``score`` is replaced.
     """
 
     def score_texts(texts: pa.Array) -> pa.Array:

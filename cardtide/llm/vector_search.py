@@ -51,7 +51,8 @@ def top_inner_products(
 
     Both tables are as :func:`quantize` returns them. Ties go to the smaller ``vec_id``, and no
     candidate with the query's own id counts. A shorter vector is taken to end in zeros. A repeated
-    candidate row takes a rank each time, and a repeated query row gets a ranking each time.
+    candidate row takes a rank each time, and a repeated query row gets a ranking each time. Other
+    columns are ignored, and if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")

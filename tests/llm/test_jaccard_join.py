@@ -104,6 +104,10 @@ def test_components_of_more_links_than_one_task_takes(spark):
     assert len({(least[key], label) for key, label in labels.items()}) == 3
 
 
+def test_an_empty_table_has_no_groups(spark):
+    assert jaccard_join.near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (None, prose(7, 40)), (30, prose(5, 55_000))]
     docs = with_clashing_columns(documents(spark, rows))
