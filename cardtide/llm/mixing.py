@@ -25,6 +25,9 @@ from cardtide.scratch import materialize, staged
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
+# Up to this many repeats of a row, one task may fill all their turns.
+_FEW_REPEATS = 1000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -87,11 +90,18 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows that :func:`schedule` takes, once per turn, in stream order.
 
     Each has its ``epoch``, from 0, and its ``position``: the words of the stream up to its end.
+    These replace columns of the same names; others pass through. An empty table stays empty.
     """
     rows = docs.select(whole_row(), _row_key(docs, recipe.seed).alias("row_key"))
-    turns = schedule(docs, recipe).stream.select("row_key", "epoch", "position")
-    stream = rows.dropDuplicates(["row_key"]).join(turns, "row_key").orderBy("position")
-    return unpack(stream, epoch=F.col("epoch"), position=F.col("position"))
+    rows = rows.dropDuplicates(["row_key"])
+    documents, stream = schedule(docs, recipe)
+    turns = stream.select("row_key", "epoch", "position")
+    # Splitting a row's turns over tasks takes one more shuffle of the texts.
+    if documents.groupBy("row_key").count().where(F.col("count") > _FEW_REPEATS).isEmpty():
+        filled = rows.join(turns, "row_key")
+    else:
+        filled = join_skewed(turns, rows, ["row_key"])
+    return unpack(filled.orderBy("position"), epoch=F.col("epoch"), position=F.col("position"))
 
 
 def account(docs: DataFrame, recipe: Recipe) -> DataFrame:

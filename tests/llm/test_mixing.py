@@ -10,6 +10,7 @@ from cardtide.llm import mixing
 from cardtide.llm.frames import with_running_total
 from cardtide.llm.mixing import Recipe
 from cardtide.llm.queries import RECIPE
+from tests.comparing import final_plan, settings
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -58,6 +59,32 @@ def test_every_stretch_of_the_stream_has_the_wanted_proportions(spark):
     assert sorted(first_epoch) == list(range(0, 600, 3)) != first_epoch
 
 
+def test_the_turns_of_a_much_repeated_row_are_split_over_tasks(spark):
+    ids = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+    docs = ids.selectExpr("doc_id", "string(doc_id) AS text", "'web' AS source")
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+
+    with settings(spark, tiny_partitions):
+        stream = mixing.mix(docs, Recipe({"web": 1}))
+        assert "SortMergeJoin(skew=true) [key_hash" in final_plan(stream)
+        rows = stream.collect()
+
+    assert [row.position for row in rows] == list(range(1, 9001))
+    assert Counter(row[:3] for row in rows) == Counter(map(tuple, docs.collect()))
+
+
+def test_an_empty_table_has_an_empty_account(spark):
+    docs = documents(spark, []).withColumn("source", F.lit("web"))
+    assert mixing.account(docs, RECIPE).isEmpty()
+
+
 def test_odd_rows(spark):
     rows = [(*row, None if len((row[1] or "").split()) else "blank") for row in odd_rows()]
     docs = with_clashing_columns(documents(spark, rows))
