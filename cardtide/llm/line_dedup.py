@@ -2,7 +2,7 @@
 
 1. Lines are counted by hash over the whole corpus. Those that only one document has can align with
    nothing, and take no further part.
-2. A rare line that an earlier document has too shows that the two overlap. The partner is always
+2. A line that an earlier document has too shows that the two may overlap. The partner is always
    the line's first holder, so n holders make n - 1 pairs, not n squared.
 3. Each pair is aligned by patience diff, and the common blocks are cut from the later document.
    A long partner is sliced by line hash, and sends only the slices that can hold common lines.
@@ -44,18 +44,13 @@ _CUTS = pa.schema(
 class Overlap:
     """What counts as copied.
 
-    A block needs ``min_block_bytes``, so that short lines which agree by chance stay. A line is
-    rare if the corpus has it at most ``rare_lines`` times. A frequent line alone, such as a footer,
-    does not show that two documents overlap. But where ``passage_bytes`` of consecutive lines have
-    all been seen before, they count however frequent they are: a text is not spared for having
-    been copied thousands of times.
+    A block needs ``min_block_bytes``, so that short lines which agree by chance stay. How often
+    the corpus has it plays no part: a text is not spared for having been copied thousands of times.
 
     A document travels to its partners in slices of about ``slice_lines``; no result depends on it.
     """
 
     min_block_bytes: int = 40
-    rare_lines: int = 100
-    passage_bytes: int = 100
     slice_lines: int = 64
 
     def __post_init__(self) -> None:
@@ -106,7 +101,7 @@ def _shared_lines(lines: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc", "slices")).alias("first")
     return (
         lines.groupBy("line", "size")
-        .agg(first, F.max("doc").alias("last"), F.count("*").alias("seen"))
+        .agg(first, F.max("doc").alias("last"))
         .where("first.doc != last")
         .drop("last")
     )
@@ -118,10 +113,7 @@ def _partners(shared: DataFrame, overlap: Overlap) -> DataFrame:
     Neither list is longer than the document.
     """
     run = F.col("number") - F.row_number().over(Window.partitionBy("doc").orderBy("number"))
-    needed = F.when(F.col("seen") <= overlap.rare_lines, overlap.min_block_bytes).otherwise(
-        overlap.passage_bytes
-    )
-    is_telling = (F.col("size") > 0) & (F.col("run_bytes") >= needed)
+    is_telling = (F.col("size") > 0) & (F.col("run_bytes") >= overlap.min_block_bytes)
     return (
         shared.where("first.doc != doc")
         .distinct()

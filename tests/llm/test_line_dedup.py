@@ -51,15 +51,27 @@ def test_blocks_leave_the_later_document(spark):
     }
     docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()])
 
-    cleaned = {row.doc_id: row for row in remove_copied_blocks(docs, Overlap(40, 5)).collect()}
+    cleaned = {row.doc_id: row for row in remove_copied_blocks(docs, Overlap(40)).collect()}
 
     assert cleaned[2].text == "\n".join(["Thanks!", line(20), line(21)])
     assert (cleaned[2].removed_lines, cleaned[2].overlaps) == ([2, 3, 4, 5], [1])
     assert (cleaned[3].text, cleaned[3].overlaps) == (line(30), [1, 2])
-    assert all(cleaned[n].text == "\n".join(texts[n]) for n in (1, *range(100, 110), 200))
+    assert all(cleaned[n].text == "\n".join(texts[n]) for n in (1, 100, 200))
+    assert all((cleaned[n].text, cleaned[n].overlaps) == (line(n), [100]) for n in range(101, 110))
     assert all((cleaned[n].text, cleaned[n].overlaps) == ("", [200]) for n in range(201, 240))
 
 
+def test_a_block_is_cut_however_many_copies_it_has(spark):
+    blocks = {100: "a" * 60, 101: "b" * 60, 102: f"{'c' * 30}\n{'d' * 30}", 999: "e" * 40}
+    ids = [1000 * copies + n for copies in blocks for n in range(copies)]
+    texts = {n: f"own {n}\n{blocks[n // 1000]}" for n in ids}
+
+    cleaned = remove_copied_blocks(documents(spark, list(texts.items())))
+
+    expected = {n: f"own {n}" if n % 1000 else texts[n] for n in ids}
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
 def test_every_long_line_stays_in_its_first_holder_only(spark):
     rng = random.Random(2)
     texts = [[prose(rng.randrange(150), 30) for _ in range(rng.randint(1, 12))] for _ in range(80)]
@@ -69,7 +81,7 @@ def test_every_long_line_stays_in_its_first_holder_only(spark):
         seen.update(lines)
 
     docs = documents(spark, [(n, "\n".join(lines)) for n, lines in enumerate(texts)])
-    cleaned = remove_copied_blocks(docs, Overlap(rare_lines=3)).orderBy("doc_id")
+    cleaned = remove_copied_blocks(docs).orderBy("doc_id")
 
     assert [row.text for row in cleaned.collect()] == expected
 
