@@ -59,13 +59,14 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(hashes.cast("array<string>"), ",")
 
 
-def containment(part: Column, whole: Column) -> Column:
+def containment(part: Column, whole: Column, same_text: Column) -> Column:
     """The estimated share of one text's shingles that another has too, from their sketches.
 
-    An empty sketch gives 1 beside another empty one, and otherwise 0.
+    An empty sketch says nothing of its text, and unrelated short texts have it alike. It gives 1
+    only where ``same_text`` holds, a comparison of the whole texts or their hashes, and else 0.
     """
     share = F.try_divide(F.size(F.array_intersect(whole, part)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    return F.coalesce(share, same_text.cast("double"), F.lit(0.0))
 
 
 def merge_sketches(sketched: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -41,12 +41,23 @@ def test_containment_between_very_unequal_texts(spark):
     pairs = [(passage, book), (half, book), (book, passage), (None, ""), (None, book), (book, "")]
     texts = spark.createDataFrame(pairs, "part string, whole string").coalesce(1)
 
-    share = fingerprints.containment(fingerprints.sketch("part"), fingerprints.sketch("whole"))
+    same_text = F.expr("coalesce(part, '') = coalesce(whole, '')")
+    share = fingerprints.containment(*map(fingerprints.sketch, texts.columns), same_text)
     shares = [row[0] for row in texts.select(share).collect()]
 
     assert shares == [1, pytest.approx(0.5, abs=0.08), pytest.approx(0.015, abs=0.005), 1, 0, 0]
 
 
+def test_empty_sketches_are_alike_only_for_equal_texts(spark):
+    pairs = [("red fox", "red fox"), ("red fox", "blue jay"), ("red fox", ""), ("red fox", None)]
+    texts = spark.createDataFrame(pairs, "part string, whole string").coalesce(1)
+    part, whole = map(fingerprints.sketch, texts.columns)
+
+    share = fingerprints.containment(part, whole, F.col("part") == F.col("whole"))
+
+    assert texts.select(part, whole, share).collect() == [([], [], each) for each in (1, 0, 0, 0)]
+
+
 def test_merged_sketches_contain_what_their_members_contain_together(spark):
     members = [(n, prose(n, 1000), "ab"[n // 2]) for n in range(4)]
     probes = [(1, f"{prose(0, 1000)} {prose(1, 1000)}"), (2, prose(2, 1000)), (3, None)]
