@@ -3,7 +3,8 @@
 1. Lines are counted by hash over the whole corpus. Those that only one document has can align with
    nothing, and take no further part.
 2. A line that an earlier document has too shows that the two may overlap. The partner is always
-   the line's first holder, so n holders make n - 1 pairs, not n squared.
+   the line's first holder, so n holders make n - 1 pairs, not n squared. Short lines may
+   first have appeared apart, so the first holder of each shortest block of them is a partner too.
 3. Each pair is aligned by patience diff, and the common blocks are cut from the later document.
    A long partner is sliced by line hash, and sends only the slices that can hold common lines.
 
@@ -25,11 +26,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardtide.llm.batches import Batches, map_batches, rows_of
 from cardtide.llm.frames import document_key, unpack, whole_row
-from cardtide.llm.patience import Outline, common_blocks
+from cardtide.llm.patience import Outline, common_blocks, shortest_blocks
 from cardtide.operators.skew import join_skewed
 from cardtide.scratch import materialize, staged
 
 _DOCUMENT = pa.struct([("unnamed", pa.bool_()), ("doc_id", pa.int64()), ("text_key", pa.int64())])
+_BLOCKS = pa.schema([("doc", _DOCUMENT), ("slices", pa.int64()), ("blocks", pa.list_(pa.int64()))])
 _CUTS = pa.schema(
     [
         ("doc", _DOCUMENT),
@@ -70,7 +72,9 @@ def remove_copied_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
     """
     with staged(_lines(docs, overlap)) as lines, staged(_shared_lines(lines)) as holders:
         with staged(lines.join(holders, ["line", "size"])) as shared:
-            cuts = materialize(_align(shared, overlap), "cuts")
+            with staged(_seen_before(shared, overlap)) as seen:
+                with staged(_blocks(seen, overlap)) as blocks:
+                    cuts = materialize(_align(shared, _partners(seen, blocks), overlap), "cuts")
     # The cuts grow with the corpus and take far more memory than their files suggest, so Spark
     # must not choose to broadcast them.
     rows = docs.select(whole_row(), document_key().alias("doc"))
@@ -107,23 +111,67 @@ def _shared_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _partners(shared: DataFrame, overlap: Overlap) -> DataFrame:
+def _seen_before(shared: DataFrame, overlap: Overlap) -> DataFrame:
     """Each ``doc``, its ``lines`` seen before, and the telling ones' first holders as ``partners``.
 
-    Neither list is longer than the document.
+    ``runs`` has the shared lines, seen before or not, that may be part of a block of several lines.
+    No list is longer than the document.
     """
-    run = F.col("number") - F.row_number().over(Window.partitionBy("doc").orderBy("number"))
-    is_telling = (F.col("size") > 0) & (F.col("run_bytes") >= overlap.min_block_bytes)
+    is_old = F.col("first.doc") != F.col("doc")
+    in_order = Window.partitionBy("doc").orderBy("number")
+    run, old_run = Window.partitionBy("doc", "run"), Window.partitionBy("doc", "old_run")
+    is_telling = is_old & (F.col("size") > 0) & (F.col("old_bytes") >= overlap.min_block_bytes)
+    in_block = (F.sum("size").over(run) >= overlap.min_block_bytes) & (F.count("*").over(run) > 1)
     return (
-        shared.where("first.doc != doc")
+        shared.repartition("doc")
         .distinct()
-        .withColumn("run", run)
-        .withColumn("run_bytes", F.sum("size").over(Window.partitionBy("doc", "run")))
+        .withColumns(
+            {
+                "run": F.col("number") - F.row_number().over(in_order),
+                "old_run": F.when(is_old, F.col("number") - F.count_if(is_old).over(in_order)),
+            }
+        )
+        .withColumns({"old_bytes": F.sum("size").over(old_run), "in_block": in_block})
         .groupBy("doc", "slices")
         .agg(
-            F.collect_set("line").alias("lines"),
+            F.collect_set(F.when(is_old, F.col("line"))).alias("lines"),
             F.collect_set(F.when(is_telling, F.col("first"))).alias("partners"),
+            F.expr("collect_list(struct(number, line, size)) FILTER (WHERE in_block) AS runs"),
         )
+        .where("size(partners) > 0 OR size(runs) > 0")
+    )
+
+
+def _blocks(seen: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``doc`` with the hash of every shortest ``block`` of several shared lines in it."""
+    runs = seen.where("size(runs) > 0")
+    runs = runs.select("doc", "slices", "runs.number", "runs.line", "runs.size")
+    hashing = partial(_hash_blocks, overlap.min_block_bytes)
+    hashed = map_batches(runs, hashing, from_arrow_schema(_BLOCKS))
+    return hashed.select("doc", "slices", F.explode("blocks").alias("block"))
+
+
+def _hash_blocks(min_bytes: int, batches: Batches) -> Batches:
+    for rows in batched(rows_of(batches), 256):
+        for row in rows:
+            blocks = shortest_blocks(Outline(row["number"], row["line"], row["size"]), min_bytes)
+            row["blocks"] = list({key for block, key in blocks if len(block) > 1})
+        yield pa.RecordBatch.from_pylist(list(rows), _BLOCKS)
+
+
+def _partners(seen: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The documents that have ``partners``, once the first holders of their blocks are added."""
+    firsts = blocks.groupBy("block").agg(F.min(F.struct("doc", "slices")).alias("first"))
+    holders = (
+        join_skewed(blocks, firsts, ["block"])
+        .where("first.doc != doc")
+        .groupBy("doc")
+        .agg(F.collect_set("first").alias("holders"))
+    )
+    partners = F.array_union("partners", F.coalesce("holders", F.array())).alias("partners")
+    return (
+        seen.join(holders.hint("merge"), "doc", "left")
+        .select("doc", "slices", "lines", partners)
         .where(F.size("partners") > 0)
     )
 
@@ -143,11 +191,11 @@ def _wanted_slices(partnered: DataFrame) -> DataFrame:
     return partnered.select("doc", F.inline(F.flatten(F.transform(holders, slices_of))))
 
 
-def _align(shared: DataFrame, overlap: Overlap) -> DataFrame:
+def _align(shared: DataFrame, partnered: DataFrame, overlap: Overlap) -> DataFrame:
     """Stream each document's own outline, then its partners' one by one, past the aligner."""
     outline = F.sort_array(F.collect_set(F.struct("number", "line", "size"))).alias("outline")
     place = F.col("doc").alias("partner"), F.pmod("line", "slices").alias("slice")
-    wanted = _wanted_slices(_partners(shared, overlap))
+    wanted = _wanted_slices(partnered)
     meetings = (
         join_skewed(wanted, shared.groupBy(*place).agg(outline), ["partner", "slice"])
         .select("doc", "partner", "outline.number", "outline.line", "outline.size")

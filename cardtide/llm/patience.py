@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 
 Match = tuple[int, int]
 
+_PRIME = 2**64 - 59
+_BASE = 0x9E3779B97F4A7C15
+
 
 class Outline:
     """Some lines of a document, as hash and size by line number. The others match nothing."""
@@ -19,12 +22,39 @@ class Outline:
         for number, line in zip(numbers, hashes):
             self.places[line].append(number)
 
+    def only(self, numbers: Sequence[int]) -> Outline:
+        return Outline(numbers, [*map(self.hashes.get, numbers)], [*map(self.sizes.get, numbers)])
+
+
+def shortest_blocks(outline: Outline, min_bytes: int) -> Iterator[tuple[range, int]]:
+    """The shortest run of ``min_bytes`` from each line and up to each line, with a 64-bit hash.
+
+    Those within a longer block cover all its lines. A rolling hash keeps their length from costing.
+    """
+    for first in (number for number in outline.hashes if number - 1 not in outline.hashes):
+        totals, rolled, number = [0], [0], first
+        while number in outline.hashes:
+            totals.append(totals[-1] + outline.sizes[number])
+            rolled.append((rolled[-1] * _BASE + hash((outline.hashes[number],))) % _PRIME)
+            number += 1
+        if totals[-1] < min_bytes:
+            continue
+        spans = set()
+        for at in range(number - first):
+            spans.add((at, bisect_left(totals, totals[at] + max(min_bytes, 1))))
+            spans.add((bisect_right(totals, totals[at + 1] - max(min_bytes, 1)) - 1, at + 1))
+        for start, end in spans:
+            if start >= 0 and end < len(totals):
+                key = (rolled[end] - rolled[start] * pow(_BASE, end - start, _PRIME)) % _PRIME
+                yield range(first + start, first + end), key - 2**63
+
 
 def common_blocks(later: Outline, earlier: Outline, min_bytes: int) -> Iterator[range]:
     """The runs of lines in ``later``, of ``min_bytes`` or more, that stand alike in ``earlier``.
 
     Blocks grow outwards from the lines that the diff aligns. A diff keeps order and uses each line
     once, so lines that were moved or repeated are left over; blocks then grow from those as well.
+    What is still left is looked up by its shortest blocks, which may overlap the others.
     """
     common = later.places.keys() & earlier.places.keys()
     ours = sorted(number for line in common for number in later.places[line])
@@ -50,6 +80,18 @@ def common_blocks(later: Outline, earlier: Outline, min_bytes: int) -> Iterator[
             free.difference_update(block)
             yield block
 
+    if not free:
+        return
+    left = sorted(free)
+    missed = [
+        (block, key)
+        for block, key in shortest_blocks(later.only(ours), min_bytes)
+        if bisect_left(left, block.start) < bisect_left(left, block.stop)
+    ]
+    if missed:
+        held = {key for _, key in shortest_blocks(earlier.only(theirs), min_bytes)}
+        yield from (block for block, key in missed if key in held)
+
 
 def patience_diff(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
     """The positions of aligned equal items, ascending in both sequences.

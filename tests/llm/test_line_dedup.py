@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -72,6 +73,31 @@ def test_a_block_is_cut_however_many_copies_it_has(spark):
     assert dict(cleaned.select("doc_id", "text").collect()) == expected
 
 
+def test_a_block_is_cut_though_its_lines_first_appeared_apart(spark):
+    a, b = "a" * 25, "b" * 25
+    docs = documents(spark, [(1, a), (2, b), (3, f"{a}\n{b}"), (4, f"{a}\n{b}")])
+
+    cleaned = remove_copied_blocks(docs).orderBy("doc_id").select("text", "overlaps")
+
+    assert cleaned.collect() == [(a, []), (b, []), (f"{a}\n{b}", []), ("", [3])]
+
+
+def test_exactly_the_lines_of_blocks_seen_before_go(spark):
+    rng = random.Random(4)
+    pool = ["", "}", *(letter * rng.choice([5, 12, 25, 45]) for letter in "abcdefghij")]
+    texts = [rng.choices([*pool, f"own {n}"], k=rng.randint(1, 20)) for n in range(200)]
+    expected, seen = [], set()
+    for lines in texts:
+        runs = {range(i, j): tuple(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
+        expected.append(sorted({n for span, run in runs.items() if run in seen for n in span}))
+        seen.update(run for run in runs.values() if sum(map(len, run)) >= 40)
+
+    docs = documents(spark, [(n, "\n".join(lines)) for n, lines in enumerate(texts)])
+    cleaned = remove_copied_blocks(docs, Overlap(slice_lines=4)).orderBy("doc_id")
+
+    assert [row.removed_lines for row in cleaned.collect()] == expected
+
+
 def test_every_long_line_stays_in_its_first_holder_only(spark):
     rng = random.Random(2)
     texts = [[prose(rng.randrange(150), 30) for _ in range(rng.randint(1, 12))] for _ in range(80)]
