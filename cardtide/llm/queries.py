@@ -1,7 +1,7 @@
 """Ready-made corpus jobs. Each takes a session and a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic) and ``embeddings``
-(vec_id, embedding).
+The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark``
+(text) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -17,15 +17,20 @@ from cardtide.llm import (
     licenses,
     line_dedup,
     mixing,
+    resampling,
     secret_scan,
     sharding,
+    token_files,
     toxicity,
     vector_search,
 )
+from cardtide.scratch import scratch_path
 
 RECIPE = mixing.Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
+DRAW = resampling.Draw(percent=10, min_words=20, seed=2024)
 
 _RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+_TOKENIZER_FILE = "byte_bpe_50k.json"
 _FOLDS = 5
 
 
@@ -35,9 +40,12 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 
 def default_rank_file() -> str:
     """The multilingual vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise LookupError(f"set TOKENIZER_DIR to the folder that holds {_RANK_FILE}")
-    return os.path.join(os.environ["TOKENIZER_DIR"], _RANK_FILE)
+    return _vocabulary(_RANK_FILE)
+
+
+def default_tokenizer_file() -> str:
+    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return _vocabulary(_TOKENIZER_FILE)
 
 
 def held_out() -> Column:
@@ -149,5 +157,34 @@ def source_mix(spark: SparkSession, folder: str, recipe: mixing.Recipe = RECIPE)
     return mixing.account(read_table(spark, folder), recipe)
 
 
+def resampled_documents(
+    spark: SparkSession, folder: str, draw: resampling.Draw = DRAW
+) -> DataFrame:
+    """How much every document resembles the ``benchmark``, and its rank if it is drawn for that."""
+    target = read_table(spark, folder, "benchmark")
+    return resampling.resample(read_table(spark, folder), target, draw).drop("n_words")
+
+
+def packed_tokens(
+    spark: SparkSession,
+    folder: str,
+    path: str | None = None,
+    tokenizer_file: str | None = None,
+    end_id: int = 2,
+) -> DataFrame:
+    """Write all documents as token files; return each one's place and checksum, as read back."""
+    path = path or scratch_path(spark, "token-files")
+    docs = read_table(spark, folder)
+    token_files.write(docs, path, tokenizer_file or default_tokenizer_file(), end_id)
+    written = token_files.read(spark, path, as_bytes=True)
+    return written.selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
+
+
+def _vocabulary(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise LookupError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
