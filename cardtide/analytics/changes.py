@@ -85,20 +85,11 @@ def steepest_drops(
     return top(chosen, count, "change_pct", *GRADE_SERIES)
 
 
-def sudden_drops(prices: DataFrame, before: Column) -> DataFrame:
-    """The positive prices that fell sharply from their series' positive price before.
-
-    ``before`` holds any ``captured_on`` and ``median_usd`` that precede a series' first row.
-    """
+def sudden_drops(prices: DataFrame) -> DataFrame:
+    """The positive prices that fell sharply from their series' positive price before."""
     return (
         with_previous(prices.where("median_usd > 0"), GRADE_SERIES, "median_usd")
-        .select(
-            *GRADE_SERIES,
-            "captured_on",
-            "median_usd",
-            F.coalesce("previous_on", before["captured_on"]).alias("previous_on"),
-            F.coalesce("previous", before["median_usd"]).alias("previous_usd"),
-        )
+        .withColumnRenamed("previous", "previous_usd")
         .where(_fell_sharply())
         .withColumn("change_pct", percent_change("previous_usd", "median_usd"))
     )
@@ -121,6 +112,30 @@ def last_two_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def revise_quotes(changed: DataFrame, known: DataFrame) -> DataFrame:
+    """The :func:`last_two_prices` of some series, from those ``known`` and their ``changed`` rows.
+
+    Each series also has its ``old`` quote, the day ``first_changed``, and all the positive
+    ``prices`` at hand, newest first. The calendar bounds their number.
+    """
+    quote = "captured_on", "median_usd", "previous_on", "previous_usd"
+    olds = known.select(*GRADE_SERIES, F.struct(*quote).alias("old"))
+    news = changed.select(*GRADE_SERIES, F.struct(*quote[:2]).alias("new"))
+    remembered = """array(
+        struct(old.captured_on AS captured_on, old.median_usd AS median_usd),
+        struct(old.previous_on AS captured_on, old.previous_usd AS median_usd))"""
+    standing = f"filter({remembered}, p -> NOT array_contains(news.captured_on, p.captured_on))"
+    prices = f"sort_array(filter(concat(news, {standing}), p -> p.median_usd > 0), false)"
+    newest = (f"get(prices, {age}).{field}" for age in (0, 1) for field in quote[:2])
+    return (
+        olds.unionByName(news, allowMissingColumns=True)
+        .groupBy(*GRADE_SERIES)
+        .agg(F.collect_list("new").alias("news"), F.expr("get(collect_list(old), 0) AS old"))
+        .selectExpr("*", f"{prices} AS prices", "array_min(news.captured_on) AS first_changed")
+        .selectExpr("* EXCEPT (news)", *(f"{sql} AS {name}" for sql, name in zip(newest, quote)))
+    )
+
+
 def quote_board(quotes: DataFrame, cards: DataFrame, rates: Rates) -> DataFrame:
     """The :func:`last_two_prices` with card names, drop alerts, and prices in three currencies."""
     return quotes.join(cards, "tcgplayer_id", "left").select(

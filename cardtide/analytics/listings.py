@@ -121,8 +121,8 @@ def mentions(catalog: DataFrame, wanted: DataFrame) -> DataFrame:
     return match_phrases(catalog.select("listing_id", words("title").alias("words")), wanted)
 
 
-def keyword_history(snapshots: DataFrame, mentioned: DataFrame) -> DataFrame:
-    """Per keyword and day: the listings seen, their median price, recent units sold, and rank."""
+def keyword_days(snapshots: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """Per keyword and day: the listings seen, their median price, and recent units sold."""
     key = ["kind", "phrase", "captured_on"]
     seen = aggregate_with_median(
         snapshots.join(mentioned, "listing_id"), key, "price_mxn", F.count("*").alias("listings")
@@ -133,13 +133,14 @@ def keyword_history(snapshots: DataFrame, mentioned: DataFrame) -> DataFrame:
         .groupBy(*key)
         .agg(F.sum("units_sold").alias("units_sold"))
     )
-    stats = (
-        seen.join(sold, key, "left")
-        .fillna(0, ["units_sold"])
-        .withColumnsRenamed({"phrase": "keyword", "median": "median_price_mxn"})
-        .withColumn("ranking", F.struct("kind", "captured_on"))
-    )
-    return rank_by_count(stats, "ranking", "units_sold").drop("ranking")
+    figures = seen.join(sold, key, "left").fillna(0, ["units_sold"])
+    return figures.withColumnsRenamed({"phrase": "keyword", "median": "median_price_mxn"})
+
+
+def rank_daily(figures: DataFrame) -> DataFrame:
+    """Add to :func:`keyword_days` each keyword's ``rank`` by units sold, in its kind and day."""
+    grouped = figures.withColumn("ranking", F.struct("kind", "captured_on"))
+    return rank_by_count(grouped, "ranking", "units_sold").drop("ranking")
 
 
 def match_quotes(offers: DataFrame, prices: DataFrame, cards: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ Responses and frames that were delivered twice count once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.feeds import interest, movers, pages
@@ -28,27 +28,48 @@ from cardtide.operators.series import count_days
 
 UNIT = ("run_id", "subject")
 
+# Counts by name, as numbers or as the columns of a table.
+Counts = Mapping[str, int] | DataFrame
+
+
+def _saved_any(counts: Counts) -> dict:
+    return {"succeeded": counts["saved"] > 0}
+
+
+def _unsaved_fail(counts: Counts) -> dict:
+    return {"failed": counts["watched"] - counts["saved"], **_saved_any(counts)}
+
+
+def _not_all_failed(counts: Counts) -> dict:
+    return {"watched": counts["watched"], "succeeded": counts["failed"] < counts["watched"]}
+
 
 @dataclass(frozen=True)
 class Account:
     """A job's work: counts per run and ``subject``, which is a set, card, category, text or term.
 
-    ``derived`` columns and the ``succeeded`` rule apply to the counts summed per run.
+    ``judge`` derives ``succeeded`` and further counts from summed counts and the number ``watched``
+    of ``active`` entries. Given the sums of several runs, it says whether any of them succeeded.
     """
 
     job: str
     units: DataFrame
-    succeeded: str = "saved > 0"
-    derived: Mapping[str, Column] = field(default_factory=dict)
+    judge: Callable[[Counts], dict] = _saved_any
+    active: DataFrame | None = None
+
+    @property
+    def measures(self) -> list[str]:
+        return [name for name in self.units.columns if name not in UNIT]
+
+    def with_watched(self, rows: DataFrame) -> DataFrame:
+        watched = F.lit(0) if self.active is None else entry_count(self.active)
+        return rows.withColumn("watched", watched)
 
     def per_run(self) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in self.units.columns if name not in UNIT)
-        return (
-            self.units.groupBy("run_id")
-            .agg(*sums)
-            .withColumns({**self.derived, "job": F.lit(self.job)})
-            .withColumn("succeeded", F.expr(self.succeeded))
-        )
+        sums = (F.sum(name).alias(name) for name in self.measures)
+        runs = self.with_watched(self.units.groupBy("run_id").agg(*sums))
+        verdict = {**self.judge(runs), "job": self.job}
+        return runs.withColumns({name: F.lit(value) for name, value in verdict.items()})
 
 
 def catalog(entries: DataFrame, active_sets: DataFrame) -> Account:
@@ -63,7 +84,7 @@ def catalog(entries: DataFrame, active_sets: DataFrame) -> Account:
         "max(if(outcome = 'malformed', watchers, 0)) AS failed",
         f"count_if({FAILED} AND watchers > 0) AS failed_pages",
     )
-    return Account("catalog", units, "failed < watched", {"watched": entry_count(active_sets)})
+    return Account("catalog", units, _not_all_failed, active_sets)
 
 
 def watch(entries: DataFrame, active_cards: DataFrame) -> Account:
@@ -77,7 +98,7 @@ def watch(entries: DataFrame, active_cards: DataFrame) -> Account:
         "if(count(tcgplayer_id) = 0 AND bool_or(is_card), max(watchers), 0) AS no_id",
         "if(bool_or(is_card), 0, max(watchers)) AS no_result",
     )
-    return Account("watch", units, derived=_unsaved_fail(active_cards))
+    return Account("watch", units, _unsaved_fail, active_cards)
 
 
 def mover_lists(entries: DataFrame) -> Account:
@@ -125,7 +146,7 @@ def search(entries: DataFrame) -> Account:
         "sum(found - cards) AS no_id",
         f"count_if({FAILED}) AS failed",
     )
-    return Account("search", units, "true")
+    return Account("search", units, lambda _: {"succeeded": True})
 
 
 def terms(frames: DataFrame, active_terms: DataFrame, writes: DataFrame) -> Account:
@@ -138,7 +159,7 @@ def terms(frames: DataFrame, active_terms: DataFrame, writes: DataFrame) -> Acco
     saved = writes.withColumnRenamed("term", "subject")
     points = count_days(saved, UNIT, "trend_date", points="true")
     units = answers.join(points, list(UNIT), "left").fillna(0)
-    return Account("terms", units, derived=_unsaved_fail(active_terms))
+    return Account("terms", units, _unsaved_fail, active_terms)
 
 
 def market(frames: DataFrame, points: DataFrame) -> Account:
@@ -168,7 +189,3 @@ def _count(rows: DataFrame, *counts: str, subject: str = "request_key") -> DataF
 
 def _stack(units: DataFrame, other_units: DataFrame) -> DataFrame:
     return units.unionByName(other_units, allowMissingColumns=True).fillna(0)
-
-
-def _unsaved_fail(active: DataFrame) -> dict[str, Column]:
-    return {"failed": entry_count(active) - F.col("saved")}

@@ -59,7 +59,12 @@ def accepted_cards(entries: DataFrame) -> DataFrame:
 
 def card_writes(entries: DataFrame, active_sets: DataFrame) -> DataFrame:
     """The accepted cards of watched sets, as writes to the catalog."""
-    return only_watched(accepted_cards(entries), active_sets).select(
+    return watched_writes(pages.accepted(entries), active_sets)
+
+
+def watched_writes(accepted: DataFrame, active_sets: DataFrame) -> DataFrame:
+    """The same from entries whose pages are known to count."""
+    return only_watched(accepted.where("has_id"), active_sets).select(
         "*", F.col("fetched_at").alias("last_seen"), fetch_order("entry_no")
     )
 

@@ -121,22 +121,22 @@ def lookup_cards(responses: DataFrame, *feeds: str) -> DataFrame:
 
 def watch_writes(entries: DataFrame, active_cards: DataFrame) -> DataFrame:
     """The card of every lookup that an active watch entry asked for."""
-    return _as_writes(only_watched(of_feeds(entries, WATCH), active_cards))
+    return as_writes(only_watched(of_feeds(entries, WATCH), active_cards))
 
 
 def mover_writes(entries: DataFrame) -> DataFrame:
     """The detail record of every listed mover, completed from its list entry."""
-    return _as_writes(movers.enrich(entries))
+    return as_writes(movers.enrich(entries))
 
 
 def set_writes(entries: DataFrame) -> DataFrame:
     """The cards on every set page that counts."""
-    return _as_writes(pages.accepted(of_feeds(entries, SETS)))
+    return as_writes(pages.accepted(of_feeds(entries, SETS)))
 
 
 def search_writes(entries: DataFrame) -> DataFrame:
     """Every card that a search found."""
-    return _as_writes(of_feeds(entries, SEARCH))
+    return as_writes(of_feeds(entries, SEARCH))
 
 
 def card_writes(entries: DataFrame, active_cards: DataFrame) -> DataFrame:
@@ -189,7 +189,8 @@ def watch_outcomes(runs: DataFrame, cards: DataFrame, active_cards: DataFrame) -
     )
 
 
-def _as_writes(entries: DataFrame) -> DataFrame:
+def as_writes(entries: DataFrame) -> DataFrame:
+    """Those of some entries that have an id, as ordered writes to the graded cards."""
     return entries.where("tcgplayer_id IS NOT NULL").select(
         "run_id",
         "request_key",

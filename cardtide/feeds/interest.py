@@ -14,6 +14,7 @@ MARKET = "market"
 
 # Columns of a frame that hold no term's interest.
 _HOUSEKEEPING = "array('isPartial', 'date', NULL)"
+_GROUPED_TERMS = "array_distinct(array_remove(split(request_key, '[|]'), ''))"
 
 
 def of_job(frames: DataFrame, job: str) -> DataFrame:
@@ -27,8 +28,7 @@ def points(frames: DataFrame, borrow: bool = True) -> DataFrame:
     term's column; such a term takes the frame's first series and is marked ``borrowed``, or gets
     no points if ``borrow`` is off.
     """
-    terms = f"""if(job = '{MARKET}',
-        array_distinct(array_remove(split(request_key, '[|]'), '')), array(request_key))"""
+    terms = f"if(job = '{MARKET}', {_GROUPED_TERMS}, array(request_key))"
     first_series = f"array_position(names, get(array_except(names, {_HOUSEKEEPING}), 0))"
     return (
         frames.where("NOT failed AND trend_date IS NOT NULL")
@@ -51,6 +51,12 @@ def points(frames: DataFrame, borrow: bool = True) -> DataFrame:
     )
 
 
+def market_runs(frames: DataFrame) -> DataFrame:
+    """Every ``term`` of the market job with each ``run_id`` that asked for it."""
+    requests = of_job(frames, MARKET).select("run_id", "request_key").distinct()
+    return requests.selectExpr(f"explode({_GROUPED_TERMS}) AS term", "run_id")
+
+
 def term_writes(frames: DataFrame, active_terms: DataFrame) -> DataFrame:
     """The points of watched terms, as writes to the table of last known interest."""
     return points(only_watched(of_job(frames, TERMS), active_terms)).select("*", fetch_order())

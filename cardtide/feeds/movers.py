@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST, of_feeds
@@ -28,6 +28,9 @@ MOVER = ("run_id", "tcgplayer_id")
 _DESCRIPTION = ("name", "set_name", "number", "rarity", "image_url")
 _MENTION_ORDER = ("priority", "fetched_at", "ingest_seq", "entry_no")
 
+# Whether a detail takes anything from its list entry.
+HAS_GAPS = " OR ".join(["NOT has_market", *(f"{name} IS NULL" for name in _DESCRIPTION)])
+
 
 def mentions(entries: DataFrame) -> DataFrame:
     """The entries with an id in lists of a known ``category``, with its ``priority``."""
@@ -57,6 +60,19 @@ def unite(listed: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def winner() -> Column:
+    """Of a mover's rows, among them its :func:`mentions`, the whole first mention, if any."""
+    mention = F.struct(*_MENTION_ORDER, "category", *_DESCRIPTION, "list_usd")
+    return F.min(F.when(F.col("priority").isNotNull(), mention))
+
+
+def as_entry(mention: str) -> list[str]:
+    """The SQL that turns a :func:`winner` back into the columns of its list entry."""
+    same = (f"{mention}.{name}" for name in (*_MENTION_ORDER[1:], *_DESCRIPTION))
+    renamed = f"{mention}.category AS request_key", f"{mention}.list_usd AS market_usd"
+    return [f"'{MOVER_LIST}' AS feed", *same, *renamed]
+
+
 def details(entries: DataFrame) -> DataFrame:
     """The detail responses, each under the id that was requested."""
     return of_feeds(entries, MOVER_DETAIL).withColumn("tcgplayer_id", F.col("request_key"))
@@ -67,7 +83,11 @@ def enrich(entries: DataFrame) -> DataFrame:
     listed = unite(mentions(entries), *_DESCRIPTION, "list_usd").select(
         *MOVER, F.struct(*_DESCRIPTION, "list_usd").alias("listed")
     )
+    return fill_gaps(join_skewed(details(entries).where("is_card"), listed, MOVER))
+
+
+def fill_gaps(cards: DataFrame) -> DataFrame:
+    """Complete the cards that have a ``listed`` mention from it."""
     filled = {name: F.coalesce(name, f"listed.{name}") for name in _DESCRIPTION}
-    filled["market_usd"] = F.expr("if(has_market, market_usd, listed.list_usd)")
-    cards = details(entries).where("is_card")
-    return join_skewed(cards, listed, MOVER).withColumns(filled).drop("listed")
+    filled["market_usd"] = F.expr("if(has_market OR listed IS NULL, market_usd, listed.list_usd)")
+    return cards.withColumns(filled).drop("listed")

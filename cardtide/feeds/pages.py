@@ -6,6 +6,8 @@ so a lost page cuts off what follows it and surplus pages after the last are ign
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,35 +23,37 @@ FETCH = ("run_id", "feed", "request_key")
 _STATES = ("missing", "failed", "empty", "complete", "full")
 _MISSING, _FAILED, _EMPTY, _COMPLETE, _FULL = range(len(_STATES))
 
-_GOOD = "page >= 1 AND entries > 0"
-_ACCEPTED = f"{_GOOD} AND page <= last_page"
+HAS_ENTRIES = "page >= 1 AND entries > 0"
+_ACCEPTED = f"{HAS_ENTRIES} AND page <= last_page"
 _STATE = f"""CASE
-    WHEN {_GOOD} AND if(feed = '{CATALOG}',
+    WHEN {HAS_ENTRIES} AND if(feed = '{CATALOG}',
         bigint(page) * {CATALOG_PAGE_SIZE} < total_count, entries >= {SET_PAGE_SIZE}) THEN {_FULL}
-    WHEN {_GOOD} THEN {_COMPLETE}
+    WHEN {HAS_ENTRIES} THEN {_COMPLETE}
     WHEN outcome IN ('ok', 'empty') THEN {_EMPTY}
     ELSE {_FAILED} END"""
 
 
-def fetch_ends(entries: DataFrame) -> DataFrame:
+def fetch_ends(entries: DataFrame, start: str = "1", keep: Sequence[str] = ()) -> DataFrame:
     """Per fetch, its ``last_page`` (the lowest without a full response) and that page's ``ending``.
 
-    Page 1 and the page after every full one are expected, as ``missing`` until a response does
-    better. The first gap is then a plain minimum, and no fetch is ever sorted in one task.
+    Page ``start``, before which all are known to be full, and the page after every full one are
+    expected, as ``missing`` until a response does better. The first gap is then a plain minimum,
+    and no fetch is ever sorted in one task. The columns to ``keep`` have one value per fetch.
     """
+    fetch = (*FETCH, *keep)
     marks = f"""inline(array(
-        struct(1L AS page, {_MISSING} AS state),
+        struct(start AS page, {_MISSING} AS state),
         struct(bigint(page) AS page, state),
-        struct(if(state = {_FULL}, page + 1L, 1L) AS page, {_MISSING} AS state)))"""
+        struct(if(state = {_FULL}, page + 1L, start) AS page, {_MISSING} AS state)))"""
     return (
         entries.where(ONE_PER_RESPONSE)
-        .selectExpr(*FETCH, "page", f"{_STATE} AS state")
-        .selectExpr(*FETCH, marks)
-        .where("page >= 1")
-        .groupBy(*FETCH, "page")
+        .selectExpr(*fetch, "page", f"bigint({start}) AS start", f"{_STATE} AS state")
+        .selectExpr(*fetch, "start", marks)
+        .where("page >= start")
+        .groupBy(*fetch, "page")
         .agg(F.max("state").alias("state"))
         .where(f"state < {_FULL}")
-        .groupBy(*FETCH)
+        .groupBy(*fetch)
         .agg(
             F.expr("int(min(page)) AS last_page"),
             F.expr(f"array{_STATES}[min_by(state, page)] AS ending"),

@@ -17,6 +17,15 @@ def active_cards(watch_cards: DataFrame) -> DataFrame:
     return _active(watch_cards, "coalesce(nullif(tcgplayer_id, ''), search_name)")
 
 
+def watched_card_ids(watch_cards: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each active entry's card: the one that its lookup last found, or else its own id."""
+    own = watch_cards.selectExpr("id AS watch_id", "nullif(tcgplayer_id, '') AS own_id")
+    entries = active_cards(watch_cards).join(own, "watch_id")
+    return join_skewed(entries, matches, ["request_key"], "left").selectExpr(
+        "watch_id", "coalesce(tcgplayer_id, own_id) AS tcgplayer_id"
+    )
+
+
 def active_terms(watch_terms: DataFrame) -> DataFrame:
     return _active(watch_terms, "term")
 

@@ -38,10 +38,15 @@ def literal(path: str) -> str:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The paths below ``folder`` that match ``pattern``, each as its names from there on."""
+    return [names for names, _ in sizes(spark, folder, pattern)]
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str) -> list[tuple[list[str], int]]:
+    """The matches of :func:`glob`, each with its length in bytes."""
     file_system, target = resolve(spark, f"{literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     matches = file_system.globStatus(target) or []
-    return [match.getPath().toString().split("/")[-depth:] for match in matches]
+    return [(match.getPath().toString().split("/")[-depth:], match.getLen()) for match in matches]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -67,7 +72,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(value, indent=2, default=str).encode())
+        stream.write(json.dumps(value, default=str).encode())
     finally:
         stream.close()
     if not file_system.rename(draft, target):

@@ -16,7 +16,6 @@ from cardtide.operators.merge import fetch_order
 from cardtide.scratch import staged
 from cardtide.session import run_together
 from cardtide.sources import Store, Tables
-from cardtide.sources.store import partitions_of
 from cardtide.tables import (
     CATALOG_CARDS,
     CATALOG_WATCH_SETS,
@@ -37,38 +36,35 @@ GRADED_JOBS = {
 }
 
 
-def save_catalog(store: Store, entries: DataFrame, active_sets: DataFrame) -> None:
-    """Merge the cards among staged catalog entries into the cards and their variant prices.
+def save_catalog(store: Store, entries: DataFrame, cards: DataFrame) -> None:
+    """Merge the writes of ``cards``, made from staged entries, into both catalog tables.
 
-    The entries tell which buckets and days may change, so the writes take no pass of their own.
+    The entries tell which cards and days may change, so the writes are computed only once.
     """
-    cards = catalog.card_writes(entries, active_sets)
-    buckets, days = partitions_of(_dated(entries.where("has_id")), CATALOG_CARDS, VARIANT_PRICES)
+    reach = _dated(entries.where("has_id"))
     run_together(
         store.spark,
-        lambda: store.upsert(CATALOG_CARDS, cards, buckets),
-        lambda: store.upsert(VARIANT_PRICES, catalog.price_writes(cards), days),
+        lambda: store.upsert(CATALOG_CARDS, cards, reach),
+        lambda: store.upsert(VARIANT_PRICES, catalog.price_writes(cards), reach),
     )
 
 
 def save_graded(store: Store, entries: DataFrame, cards: DataFrame) -> None:
-    """Merge the writes of ``cards``, made from staged entries, into both graded tables."""
+    """The same for both graded tables."""
     card_id = F.expr(f"if(feed = '{MOVER_DETAIL}', request_key, tcgplayer_id)")
     named = entries.where(f"is_card AND feed != '{MOVER_LIST}'").withColumn("tcgplayer_id", card_id)
-    buckets, days = partitions_of(_dated(named), GRADED_CARDS, GRADE_PRICES)
+    reach = _dated(named.where("tcgplayer_id IS NOT NULL"))
     run_together(
         store.spark,
-        lambda: store.upsert(GRADED_CARDS, cards, buckets),
-        lambda: store.upsert(GRADE_PRICES, graded.price_writes(cards), days),
+        lambda: store.upsert(GRADED_CARDS, cards, reach),
+        lambda: store.upsert(GRADE_PRICES, graded.price_writes(cards), reach),
     )
 
 
 def save_rates(store: Store, responses: DataFrame) -> int:
-    """Keep the exchange rates among the responses, and return how many there were."""
-    with staged(rates.parse(responses).distinct(), store.spark) as landed:
-        if saved := landed.count():
-            store.upsert(EXCHANGE_RATES, landed.select("*", fetch_order()))
-    return saved
+    """Keep the exchange rates among the responses, and return how many were new."""
+    with staged(rates.parse(responses), store.spark) as landed:
+        return store.upsert(EXCHANGE_RATES, landed.select("*", fetch_order())).added
 
 
 def load_catalog(landing: Tables, store: Store) -> list[JobReport]:
@@ -77,7 +73,7 @@ def load_catalog(landing: Tables, store: Store) -> list[JobReport]:
     with staged(catalog.parse(landing.read(FEED_RESPONSES))) as entries:
         _, report = run_together(
             store.spark,
-            lambda: save_catalog(store, entries, active),
+            lambda: save_catalog(store, entries, catalog.card_writes(entries, active)),
             lambda: file_report(store, accounts.catalog(entries, active)),
         )
     return [report]

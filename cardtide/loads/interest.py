@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cardtide.analytics import demand
 from cardtide.feeds import accounts, interest, watchlists
 from cardtide.loads.reports import JobReport, file_report
-from cardtide.operators.merge import WRITE_ORDER
+from cardtide.operators.merge import WRITE_ORDER, write_order
 from cardtide.scratch import staged
 from cardtide.session import run_together
 from cardtide.sources import Store, Tables
@@ -18,6 +18,7 @@ from cardtide.tables import (
     MARKET_INTEREST,
     TERM_INTEREST,
     TERM_REQUESTS,
+    TERM_RUNS,
     TRENDS_WATCH_TERMS,
 )
 
@@ -37,12 +38,24 @@ def load_term_interest(landing: Tables, store: Store) -> list[JobReport]:
 
 
 def plan_term_requests(store: Store) -> DataFrame:
-    """Write the terms of the store's best sellers, in groups of five, for the fetcher."""
-    sales = demand.sales_by_card(store.recent(GRADE_PRICES), store.read(GRADED_CARDS))
-    store.replace(TERM_REQUESTS, demand.term_requests(demand.best_sellers(sales)))
+    """Write the terms of the store's best sellers, in groups of five, for the fetcher.
+
+    The plan stands until the graded tables are written again.
+    """
+    basis = [store.version(GRADED_CARDS), store.version(GRADE_PRICES)]
+    if store.commit(TERM_REQUESTS).label != basis:
+        sales = demand.sales_by_card(store.recent(GRADE_PRICES), store.read(GRADED_CARDS))
+        store.replace(TERM_REQUESTS, demand.term_requests(demand.best_sellers(sales)), label=basis)
     return store.read(TERM_REQUESTS)
 
 
+def index_term_runs(landing: Tables, store: Store) -> list[JobReport]:
+    """Note which runs asked for which terms, for the day that a term becomes a best seller's."""
+    with staged(interest.market_runs(landing.read(INTEREST_FRAMES))) as asked:
+        store.upsert(TERM_RUNS, asked.select("*", write_order("0")))
+    return []
+
+
 def load_market_interest(
     landing: Tables, store: Store, requests: DataFrame | None = None
 ) -> list[JobReport]:

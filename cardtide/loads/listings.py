@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardtide.analytics import listings
-from cardtide.feeds import watchlists
+from cardtide.loads.keywords import KEYWORD_LISTS, has_ranking, rank_keywords
 from cardtide.loads.reports import JobReport
+from cardtide.loads.steps import Steps
 from cardtide.operators.merge import WRITE_ORDER, fetch_order, write_order
 from cardtide.scratch import staged
 from cardtide.session import run_together
 from cardtide.sources import Store, Tables
-from cardtide.sources.store import partitions_of
 from cardtide.tables import (
-    CATALOG_WATCH_SETS,
-    KEYWORD_HISTORY,
     LISTING_RESULTS,
     LISTING_SIGHTINGS,
     LISTING_SNAPSHOTS,
     LISTINGS,
     TERM_STATS,
-    TRENDS_WATCH_TERMS,
 )
 
 
@@ -41,54 +39,53 @@ def load_listings(landing: Tables, store: Store) -> list[JobReport]:
     )
     at_first = write_order("unix_micros(first_seen)", "ingest_seq")
     both_ends = F.explode(F.array(at_first, fetch_order()))
-    with staged(reduced) as days:
-        buckets, touched = partitions_of(days, LISTINGS, LISTING_SNAPSHOTS)
-        *_, results = run_together(
+    counted = Observation()
+    with staged(reduced.observe(counted, F.expr("coalesce(sum(n), 0) AS results"))) as days:
+        run_together(
             store.spark,
-            lambda: store.upsert(LISTINGS, days.withColumn(WRITE_ORDER, both_ends), buckets),
-            lambda: store.upsert(LISTING_SNAPSHOTS, days.select("*", fetch_order()), touched),
-            lambda: days.agg(F.sum("n")).first()[0] or 0,
+            lambda: store.upsert(LISTINGS, days.withColumn(WRITE_ORDER, both_ends), days),
+            lambda: store.upsert(LISTING_SNAPSHOTS, days.select("*", fetch_order())),
         )
-    return [JobReport("listings", True, {"results": results})]
+    return [JobReport("listings", True, counted.get)]
 
 
 def refresh_marketplace(landing: Tables, store: Store) -> list[JobReport]:
-    """Load the listings, and bring the daily tables of search terms and keywords up to date."""
+    """Load new files of listings, and correct the daily figures of search terms and keywords.
+
+    A ranking that was stopped midway is finished first, while its inputs are still as it saw them.
+    """
+    if has_ranking(store):
+        rank_keywords(store)
+    steps = Steps(landing, store, (LISTING_RESULTS, *KEYWORD_LISTS))
 
     def listings_then_keywords() -> list[JobReport]:
-        return [*load_listings(landing, store), _rank_keywords(landing, store)]
+        reports, _ = run_together(
+            store.spark,
+            lambda: steps.run("listings", load_listings, LISTING_RESULTS),
+            lambda: steps.run("keyword_lists", _copy_keyword_lists, *KEYWORD_LISTS),
+        )
+        return [*reports, rank_keywords(store)]
 
-    reports, term_report = run_together(
-        store.spark, listings_then_keywords, lambda: _sum_up_terms(landing, store)
+    reports, term_reports = run_together(
+        store.spark,
+        listings_then_keywords,
+        lambda: steps.run("search_terms", _sum_up_terms, LISTING_RESULTS),
     )
-    return [*reports, term_report]
+    return reports + term_reports
 
 
-def _sum_up_terms(landing: Tables, store: Store) -> JobReport:
+def _sum_up_terms(landing: Tables, store: Store) -> list[JobReport]:
     """Which term found which listing is kept, so that a late row corrects its day's figures."""
     found = listings.dated(landing.read(LISTING_RESULTS)).select("*", fetch_order())
-    (days,) = partitions_of(found, LISTING_SIGHTINGS)
-    store.upsert(LISTING_SIGHTINGS, found, days)
+    before = store.version(LISTING_SIGHTINGS)
+    store.upsert(LISTING_SIGHTINGS, found)
+    days = store.rewritten_since(LISTING_SIGHTINGS, before)
     store.replace(TERM_STATS, listings.term_stats(store.read(LISTING_SIGHTINGS, only=days)))
-    return JobReport("search terms", True, {"days": len(days)})
+    return [JobReport("search terms", True, {"days": len(days)})]
 
 
-def _rank_keywords(landing: Tables, store: Store) -> JobReport:
-    """Every day is ranked anew, since an edited title or watchlist bears on all of them.
-
-    The store gets a copy of the watchlists, so that it can answer keyword reports on its own.
-    """
-    terms, sets = landing.read(TRENDS_WATCH_TERMS), landing.read(CATALOG_WATCH_SETS)
-    wanted = listings.keywords(watchlists.active_terms(terms), watchlists.active_sets(sets))
-    snapshots = store.read(LISTING_SNAPSHOTS)
-    ranked_before = store.rewritten_since(KEYWORD_HISTORY, 0)
-    with staged(listings.mentions(store.read(LISTINGS), wanted)) as mentions:
-        history = listings.keyword_history(snapshots, mentions)
-        *_, count = run_together(
-            store.spark,
-            lambda: store.replace(KEYWORD_HISTORY, history, also=ranked_before),
-            lambda: store.replace(TRENDS_WATCH_TERMS, terms),
-            lambda: store.replace(CATALOG_WATCH_SETS, sets),
-            mentions.count,
-        )
-    return JobReport("keywords", True, {"mentions": count})
+def _copy_keyword_lists(landing: Tables, store: Store) -> list[JobReport]:
+    """With a copy of the watchlists, the store can answer keyword reports on its own."""
+    for table in KEYWORD_LISTS:
+        store.replace(table, landing.read(table))
+    return []

@@ -2,57 +2,43 @@
 
 from __future__ import annotations
 
-import logging
+import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, replace
-from functools import partial, reduce
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide import files
 from cardtide.journal import Journal
+from cardtide.loads import interest, totals
 from cardtide.loads.cards import load_catalog, load_graded, load_rates
-from cardtide.loads.interest import load_market_interest, load_term_interest, plan_term_requests
-from cardtide.loads.reports import JobReport
+from cardtide.loads.reports import JobReport, reporting_errors
+from cardtide.loads.steps import Load, Steps
 from cardtide.session import run_together
-from cardtide.sources import Folder, Store, Tables
-from cardtide.sources.increments import FileList, WholeRuns
-from cardtide.sources.store import in_partitions
+from cardtide.sources import Store, Tables
 from cardtide.tables import (
-    CATALOG_CARDS,
     CATALOG_WATCH_SETS,
     CORE_TABLES,
     FEED_RESPONSES,
-    GRADE_PRICES,
-    GRADED_CARDS,
     GRADED_WATCH,
     INTEREST_FRAMES,
-    MARKET_INTEREST,
-    TERM_INTEREST,
+    TERM_RUNS,
     TRENDS_WATCH_TERMS,
-    VARIANT_PRICES,
     WATCHLISTS,
     Table,
 )
 
-log = logging.getLogger(__name__)
-
-Load = Callable[[Tables, Store], list[JobReport]]
-
-# The first of these that a table has is summed as its control total.
-_VALUE_COLUMNS = ("market_usd", "median_usd", "interest", "interest_mx")
-_CHANGES = """table_name string, rows_before bigint, rows_after bigint, rows_changed bigint,
-    value_total decimal(22,2)"""
+_INPUTS = (FEED_RESPONSES, INTEREST_FRAMES, *WATCHLISTS)
+_CHANGES = """array<struct<table_name string, rows_before bigint, rows_after bigint,
+    rows_changed bigint, value_total decimal(22,2)>>"""
 
 
 class Refresh:
     """The store's unfinished refresh, if it has one, or else a new one.
 
-    Each step remembers the files that it last loaded, by path, length and modification time. It
-    loads again only the runs that new or changed files have rows of, and those whole. If its
-    watchlist has changed, or if ``full`` is set, it loads everything.
+    Its :class:`Steps` load only what is new, unless ``full`` is set.
     """
 
     def __init__(self, landing: Tables, store: Store, full: bool = False):
@@ -66,144 +52,63 @@ class Refresh:
             starts.add({table.name: store.version(table) for table in CORE_TABLES}, self.number)
             self.number += 1
         self.start_versions: dict[str, int] = starts.read(self.number)
-        self._files: FileList | None = None
-        self._changes: str | None = None
 
     def run(self) -> list[JobReport]:
         """Run all steps. One that breaks off leaves the refresh unfinished, but stops no other."""
-        spark, attempt = self.store.spark, uuid.uuid4().hex
-        self._changes = self._path(f"changes-{attempt}")
-        if isinstance(self.landing, Folder):
-            inputs = (FEED_RESPONSES, INTEREST_FRAMES, *WATCHLISTS)
-            self._files = FileList.take(self.landing, inputs, self._path(f"files-{attempt}"))
-
-        branches = run_together(spark, self._graded, self._catalog, self._terms, self._rates)
+        spark = self.store.spark
+        steps = Steps(self.landing, self.store, _INPUTS, self.full, self.number)
+        step = partial(_step, steps)
+        branches = run_together(
+            spark,
+            lambda: self._graded_then_market(steps),
+            lambda: step("catalog", load_catalog, FEED_RESPONSES, CATALOG_WATCH_SETS),
+            lambda: step("terms", interest.load_term_interest, INTEREST_FRAMES, TRENDS_WATCH_TERMS),
+            lambda: step("rates", load_rates, FEED_RESPONSES),
+            lambda: reporting_errors("totals", self._take_stock),
+        )
         reports = [report for reports in branches for report in reports]
-        files.write_json(spark, self._path(f"reports-{attempt}.json"), list(map(asdict, reports)))
+        filed = self._path(f"reports-{uuid.uuid4().hex}.json")
+        files.write_json(spark, filed, list(map(asdict, reports)))
         if not any(report.error for report in reports):
             files.touch(spark, self._path("_FINISHED"))
         return reports
 
     def changes(self) -> DataFrame:
         """After a run, per table: rows before and after, rows changed, and a control total."""
-        reader = self.store.spark.read.schema(_CHANGES)
-        return reader.parquet(self._changes, recursiveFileLookup=True)
-
-    def _catalog(self) -> list[JobReport]:
-        reports = self._step("catalog", load_catalog, FEED_RESPONSES, CATALOG_WATCH_SETS)
-        self._save_changes(CATALOG_CARDS, VARIANT_PRICES)
-        return reports
-
-    def _graded(self) -> list[JobReport]:
-        """Market interest follows, since its terms come from the refreshed best sellers."""
-        reports = self._step("graded", load_graded, FEED_RESPONSES, GRADED_WATCH)
-        _, market_reports = run_together(
+        rows = [totals.account(self.store, t, self.start_versions[t.name]) for t in CORE_TABLES]
+        listed = F.from_json(F.lit(json.dumps(rows, default=str)), _CHANGES)
+        return self.store.spark.range(1, numPartitions=1).select(F.inline(listed))
+
+    def _take_stock(self) -> list[JobReport]:
+        """Tables that were never counted are counted while the loads run."""
+        for table in CORE_TABLES:
+            totals.totals(self.store, table, self.start_versions[table.name])
+        return []
+
+    def _graded_then_market(self, steps: Steps) -> list[JobReport]:
+        """Market interest comes last, since its terms are those of the refreshed best sellers."""
+        graded, indexed = run_together(
             self.store.spark,
-            lambda: self._save_changes(GRADED_CARDS, GRADE_PRICES),
-            lambda: self._market(after=reports),
+            lambda: _step(steps, "graded", load_graded, FEED_RESPONSES, GRADED_WATCH),
+            lambda: _step(steps, "term_runs", interest.index_term_runs, INTEREST_FRAMES),
         )
-        return reports + market_reports
-
-    def _market(self, after: list[JobReport]) -> list[JobReport]:
-        def plan_and_load() -> list[JobReport]:
-            requests = plan_term_requests(self.store)
-            terms = [row.search_term for row in requests.collect()]
-            load = partial(load_market_interest, requests=requests)
-            return self._load_news("market", load, INTEREST_FRAMES, terms=terms)
-
-        if any(report.error for report in after):
-            reports = [JobReport("market", False, error="the graded load broke off")]
-        else:
-            reports = _reporting_errors("market", plan_and_load)
-        self._save_changes(MARKET_INTEREST)
-        return reports
-
-    def _terms(self) -> list[JobReport]:
-        reports = self._step("terms", load_term_interest, INTEREST_FRAMES, TRENDS_WATCH_TERMS)
-        self._save_changes(TERM_INTEREST)
-        return reports
-
-    def _rates(self) -> list[JobReport]:
-        return self._step("rates", load_rates, FEED_RESPONSES)
+        if any(report.error for report in graded + indexed):
+            return [*graded, *indexed, JobReport("market", False, error="an earlier step broke off")]
+        return graded + reporting_errors("market", lambda: self._market(steps))
+
+    def _market(self, steps: Steps) -> list[JobReport]:
+        """A term that is new to the plan brings in the earlier runs that asked for it."""
+        requests = interest.plan_term_requests(self.store)
+        terms = sorted(row.search_term for row in requests.collect())
+        known = steps.notes("market")
+        new_terms = [] if known is None else sorted(set(terms) - set(known))
+        runs = self.store.lookup(TERM_RUNS, new_terms).select("run_id") if new_terms else None
+        load = partial(interest.load_market_interest, requests=requests)
+        return steps.run("market", load, INTEREST_FRAMES, more_runs=runs, notes=terms)
 
     def _path(self, name: str) -> str:
         return f"{self._root}/{self.number}/{name}"
 
-    def _step(self, name: str, load: Load, *inputs: Table) -> list[JobReport]:
-        return _reporting_errors(name, partial(self._load_news, name, load, *inputs))
-
-    def _load_news(
-        self,
-        name: str,
-        load: Load,
-        landed: Table,
-        watchlist: Table | None = None,
-        terms: Sequence[str] = (),
-    ) -> list[JobReport]:
-        """Load what has landed since the step last ran. New ``terms`` act like a new watchlist."""
-        if self._files is None:
-            return load(self.landing, self.store)
-        journal = Journal(self.store.spark, f"{self._root}/steps/{name}")
-        last = journal.read(number := journal.last_number())
-        earlier = last and FileList(self.landing, f"{self._root}/{last['files']}")
-        if (
-            self.full
-            or not last
-            or not set(terms) <= set(last["terms"])
-            or (watchlist and self._files.differs(watchlist, earlier))
-        ):
-            reports = load(self.landing, self.store)
-        elif news := self._files.new_rows(landed, earlier):
-            loaded = load(WholeRuns(self.landing, {landed: news}), self.store)
-            reports = [replace(each, succeeded=each.succeeded or not each.runs) for each in loaded]
-        else:
-            reports = [JobReport(**report) for report in last["reports"]]
-            if last["refresh"] == self.number:
-                return reports
-            reports = [JobReport(report.job, report.succeeded) for report in reports]
-        done = {
-            "refresh": self.number,
-            "files": self._files.path.removeprefix(f"{self._root}/"),
-            "terms": list(terms),
-            "reports": list(map(asdict, reports)),
-        }
-        journal.add(done, after=number)
-        return reports
-
-    def _save_changes(self, *tables: Table) -> None:
-        changes = reduce(DataFrame.unionByName, map(self._table_changes, tables))
-        changes.write.parquet(f"{self._changes}/{tables[0].name}")
-
-    def _table_changes(self, table: Table) -> DataFrame:
-        """Only rewritten partitions are compared row by row; the rest is counted, and only once."""
-        start = self.start_versions[table.name]
-        rewritten = self.store.rewritten_since(table, start)
-        value = next((name for name in _VALUE_COLUMNS if name in table.columns), "NULL")
-        amount = f"cast({value} AS decimal(12,2)) AS amount"
-        content = f"struct({', '.join(table.keep_first + table.keep_last)})"
-
-        key, read = list(table.key), partial(self.store.read, table, only=rewritten)
-        before = read(start).selectExpr(*key, f"{content} AS old")
-        after = read().selectExpr(*key, f"{content} AS new", amount)
-        compared = before.join(after, key, "full").selectExpr(
-            "old IS NOT NULL AS before",
-            "new IS NOT NULL AS after",
-            "old IS NOT NULL AND old IS DISTINCT FROM new AS changed",
-            "amount",
-        )
-        untouched = self.store.read(table).where(~in_partitions(table, rewritten))
-        return compared.union(untouched.selectExpr("true", "true", "false", amount)).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count_if("before").alias("rows_before"),
-            F.count_if("after").alias("rows_after"),
-            F.count_if("changed").alias("rows_changed"),
-            F.sum("amount").alias("value_total"),
-        )
-
 
-def _reporting_errors(name: str, step: Callable[[], list[JobReport]]) -> list[JobReport]:
-    try:
-        return step()
-    except Exception as error:
-        log.exception("the %s step broke off", name)
-        return [JobReport(name, False, error=f"{type(error).__name__}: {error}")]
+def _step(steps: Steps, name: str, load: Load, *inputs: Table) -> list[JobReport]:
+    return reporting_errors(name, lambda: steps.run(name, load, *inputs))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardtide.feeds.accounts import Account
@@ -27,17 +29,31 @@ class JobReport:
 
 
 def file_report(store: Store, account: Account) -> JobReport:
-    """Write an account's details and add them up. A load succeeds if any of its runs did."""
-    path = f"{store.path}/reports/{account.job}/{uuid.uuid4().hex}"
-    account.units.write.parquet(path)
-    units = store.spark.read.schema(account.units.schema).parquet(path)
-
-    runs = replace(account, units=units).per_run().drop("job", "run_id")
-    sums = (F.sum(name).alias(name) for name in runs.columns if name != "succeeded")
-    totals = runs.agg(F.bool_or("succeeded").alias("any"), F.count("*").alias("runs"), *sums)
-    counts = {name: total or 0 for name, total in totals.first().asDict().items()}
-    succeeded, run_count = bool(counts.pop("any")), counts.pop("runs")
-
-    report = JobReport(account.job, succeeded, counts, path, runs=run_count)
-    log.log(logging.INFO if succeeded else logging.WARNING, "%s", report)
+    """Write an account's details, and add them up on their way. A load succeeds if any run did."""
+    path, counted = f"{store.path}/reports/{account.job}/{uuid.uuid4().hex}", Observation()
+    runs = "size(collect_set(run_id))"
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in account.measures]
+    sums += [f"{runs} AS runs", f"coalesce(max(watched), 0) * {runs} AS watched"]
+    units = account.with_watched(account.units).observe(counted, *map(F.expr, sums))
+    units.drop("watched").write.parquet(path)
+
+    totals = counted.get
+    counts = {name: totals[name] for name in account.measures} | account.judge(totals)
+    report = JobReport(account.job, counts.pop("succeeded"), counts, path, runs=totals["runs"])
+    log.log(logging.INFO if report.succeeded else logging.WARNING, "%s", report)
     return report
+
+
+def reporting_errors(name: str, step: Callable[[], list[JobReport]]) -> list[JobReport]:
+    """Run a step, and turn an error into a report, so that the other steps go on."""
+    try:
+        return step()
+    except Exception as error:
+        log.exception("the %s step broke off", name)
+        return [JobReport(name, False, error=f"{type(error).__name__}: {error}")]
+
+
+def require_complete(reports: Iterable[JobReport]) -> None:
+    """Raise an error that names every step that broke off, if any did."""
+    if errors := [f"{report.job}: {report.error}" for report in reports if report.error]:
+        raise RuntimeError(f"the job is incomplete; run it again to resume. {errors}")

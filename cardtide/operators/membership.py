@@ -10,6 +10,18 @@ _BITS_PER_BITMAP = 2**15
 # All bitmaps together take at most 128 MB, however many ids they stand for.
 SLOTS = 2**30
 
+# Up to this many values are listed in a filter.
+FEW_VALUES = 200
+
+
+def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Ahead of a join on ``column``, list the ``wanted`` values in a filter, if they are few.
+
+    Unlike the join, the filter reaches the scan, which then skips files, row groups and pages.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(FEW_VALUES + 1)]
+    return rows.where(F.col(column).isin(values)) if len(values) <= FEW_VALUES else rows
+
 
 def split_by_ids(
     rows: DataFrame, ids: DataFrame, key: str, slots: int = SLOTS

@@ -4,22 +4,36 @@ Every write carries its place in the order of all writes, and every stored row r
 places of its first and last write. A merge is then one aggregation that keeps the first and the
 last. Replaying a batch, splitting it, or delivering it late gives the same table, and a key that
 is written millions of times is reduced on the map side, before the shuffle.
+
+The same aggregation sees a row before and after, so the merge also says what it changed.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.tables import Table
 
 WRITE_ORDER = "write_order"
+CHANGED_IN = "changed_in"
 
 _ORDER_PARTS = {"at": "bigint", "seq": "bigint", "entry": "int"}
 _FIRST_WRITE = {f"first_write_{part}": part for part in _ORDER_PARTS}
 _LAST_WRITE = {f"last_write_{part}": part for part in _ORDER_PARTS}
 
 
+class Effect(NamedTuple):
+    """Rows that a merge added and changed, and how the control column's count and sum moved."""
+
+    added: int = 0
+    changed: int = 0
+    values: int = 0
+    hundredths: int = 0
+
+
 def write_order(at: str, seq: str = "0", entry: str = "0") -> Column:
     """The column that orders writes, from up to three SQL integers, most significant first."""
     order = f"struct(bigint({at}) AS at, bigint({seq}) AS seq, int({entry}) AS entry)"
@@ -32,40 +46,87 @@ def fetch_order(entry: str = "0") -> Column:
 
 
 def tracked_columns(table: Table) -> dict[str, str]:
-    """A table's columns and types, followed by those that remember its rows' write order."""
+    """A table's columns and types, its rows' write order, and the version of their last change."""
     tracking = {name: _ORDER_PARTS[part] for name, part in _tracking(table).items()}
-    return {**table.columns, **tracking}
+    return {**table.columns, **tracking, CHANGED_IN: "bigint"}
 
 
-def untracked(rows: DataFrame, table: Table) -> DataFrame:
+def merged_columns(table: Table) -> dict[str, str]:
+    """The columns and types that :func:`merge` returns."""
+    fields = ", ".join(f"{name}: {table.columns[name]}" for name in table.content)
+    return {**tracked_columns(table), "before": f"struct<{fields}>"}
+
+
+def untracked(rows: DataFrame, table: Table, version: int = 0) -> DataFrame:
     """Rows of unknown origin as stored rows, which count as older than every write."""
     types = tracked_columns(table)
     unknown = (f"cast(NULL AS {types[name]}) AS {name}" for name in _tracking(table))
-    return rows.selectExpr(*table.columns, *unknown)
+    return rows.selectExpr(*table.columns, *unknown, f"bigint({version}) AS {CHANGED_IN}")
 
 
-def merge(stored: DataFrame, writes: DataFrame, table: Table) -> DataFrame:
+def merge(stored: DataFrame, writes: DataFrame, table: Table, version: int = 1) -> DataFrame:
     """Apply ``writes`` (the table's columns and their write order) to tracked ``stored`` rows.
 
     Nulls overwrite like any other value, and nothing is deleted. A write that comes again replaces
-    its earlier self, so a stream can correct a write once more of its context has landed.
+    its earlier self, so a stream can correct a write once more of its context has landed. Rows that
+    come out new or different are marked with ``version``, and the latter keep their values
+    ``before``.
     """
     places = (f"{WRITE_ORDER}.{part} AS {name}" for name, part in _tracking(table).items())
     incoming = writes.selectExpr(*table.columns, *places, "true AS incoming")
-    rows = stored.selectExpr("*", "false AS incoming").unionByName(incoming)
+    rows = stored.selectExpr(*tracked_columns(table), "false AS incoming").unionByName(incoming, True)
 
     # One flat struct, order first, is found three times as fast as with max_by on nested ones.
-    picks = {"last": F.max(F.struct(*_LAST_WRITE, "incoming", *table.keep_last))}
+    picks = {"last": f"max({_struct(*_LAST_WRITE, 'incoming', *table.keep_last)})"}
     if table.keep_first:
         precedence = ["incoming"] if table.first_is_final else []
-        precedence += [*_FIRST_WRITE, F.expr("NOT incoming")]
-        picks["first"] = F.min(F.struct(*precedence, *table.keep_first))
+        precedence += [*_FIRST_WRITE, "NOT incoming"]
+        picks["first"] = f"min({_struct(*precedence, *table.keep_first)})"
+    content = _struct(*table.content)
+    known = {"before": f"max({content}) FILTER (WHERE NOT incoming)", "since": f"max({CHANGED_IN})"}
     return (
         rows.groupBy(*table.key)
-        .agg(*(pick.alias(name) for name, pick in picks.items()))
-        .select(*table.key, *(f"{name}.*" for name in picks))
-        .select(*tracked_columns(table))
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in (picks | known).items()))
+        .selectExpr(*table.key, *(f"{name}.*" for name in picks), *known)
+        .selectExpr(
+            *table.columns,
+            *_tracking(table),
+            f"if(before <=> {content}, since, {version}) AS {CHANGED_IN}",
+            f"if(before <=> {content}, NULL, before) AS before",
+        )
+    )
+
+
+def effect_metrics(table: Table, version: int) -> list[Column]:
+    """The aggregates of merged rows that make up their :class:`Effect`."""
+    is_fresh, old, new = f"{CHANGED_IN} = {version}", "NULL", "NULL"
+    if table.control:
+        old, new = f"before.{table.control}", f"if({is_fresh}, {table.control}, NULL)"
+    metrics = (
+        f"count_if({is_fresh} AND before IS NULL)",
+        "count(before)",
+        f"count({new}) - count({old})",
+        f"{hundredths_sql(new)} - {hundredths_sql(old)}",
     )
+    return [F.expr(sql).alias(name) for sql, name in zip(metrics, Effect._fields)]
+
+
+def hundredths_sql(value: str) -> str:
+    """The exact sum of prices or whole numbers, as a whole number."""
+    return f"coalesce(sum(bigint({value} * 100L)), 0)"
+
+
+def set_aside(stored: DataFrame, reach: DataFrame, mark: Column) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose ``mark`` a row of ``reach`` has too, and the others, with no shuffle.
+
+    The marks are broadcast, so the caller must know that they are few.
+    """
+    marks, is_reached = F.broadcast(reach.select(mark.alias("mark"))), mark == F.col("mark")
+    return stored.join(marks, is_reached, "semi"), stored.join(marks, is_reached, "anti")
+
+
+def _struct(*fields: str) -> str:
+    return f"struct({', '.join(fields)})"
 
 
 def _tracking(table: Table) -> dict[str, str]:

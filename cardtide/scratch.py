@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardtide import files
 
+# Spark hands its local properties on to the threads that ``run_together`` starts.
+_WORKSPACE = "cardtide.workspace"
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -23,7 +26,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     would be invisible to the others and lost with it.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = context.getLocalProperty(_WORKSPACE)
+    root = root or spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
@@ -38,21 +42,46 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, spark: SparkSession | None = None, by: str | None = None
+) -> Iterator[DataFrame]:
     """Compute ``rows`` into a new scratch table for the actions in the block, then remove it.
 
     A stream passes its own ``spark``, because the session of a micro-batch has adaptive execution
-    switched off.
+    switched off. A table that is read in parts is filed ``by`` the column that tells them apart.
     """
     spark = spark or rows.sparkSession
-    own_folder = scratch_path(spark, "staged")
+    with _own_folder(spark, "staged") as folder:
+        yield _write_and_read(rows, folder, spark, by)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Keep all scratch tables that the block makes in a new folder, and remove that at its end.
+
+    The block must write its result to a path that it got before.
+    """
+    outer = spark.sparkContext.getLocalProperty(_WORKSPACE)
+    with _own_folder(spark, "workspace") as folder:
+        spark.sparkContext.setLocalProperty(_WORKSPACE, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_WORKSPACE, outer)
+
+
+@contextmanager
+def _own_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    folder = scratch_path(spark, purpose)
     try:
-        yield _write_and_read(rows, own_folder, spark)
+        yield folder
     finally:
-        file_system, target = files.resolve(spark, own_folder)
+        file_system, target = files.resolve(spark, folder)
         file_system.delete(target, True)
 
 
-def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(
+    rows: DataFrame, path: str, spark: SparkSession, by: str | None = None
+) -> DataFrame:
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)

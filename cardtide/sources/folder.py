@@ -58,6 +58,10 @@ class Tables(ABC):
     def read(self, table: Table) -> DataFrame:
         """All rows of the table, with its declared columns."""
 
+    def lookup(self, table: Table, values: Sequence[str | int]) -> DataFrame:
+        """The rows that have one of a few values, such as card ids, in the bucket column."""
+        return self.read(table).where(F.col(table.bucket_column).isin(list(values)))
+
     def since(self, table: Table, day: date) -> DataFrame:
         """The rows of a snapshot table captured on or after a day."""
         return self.read(table).where(F.col("captured_on") >= day)
@@ -109,6 +113,13 @@ class Folder(Tables):
         rows = reader.load(list(map(files.literal, paths)), file_format, table.schema)
         return rows.selectExpr(*table.columns)
 
+    def read_modified(self, table: Table, since_millis: int) -> DataFrame:
+        """The rows in the files of a table that were written at or after an instant."""
+        path, file_format = self.find(table)
+        rows = self.spark.read.load(path, file_format, table.schema, **FILE_FORMATS[file_format])
+        is_recent = f"_metadata.file_modification_time >= timestamp_millis({since_millis})"
+        return rows.where(is_recent).selectExpr(*table.columns)
+
     def today(self, table: Table) -> date:
         """In a table that is filed by day, only the last folders are opened."""
         folders = files.glob(self.spark, self.find(table)[0], "captured_on=*")

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.functions.dates import start_of
+from cardtide.operators.membership import narrowed
 from cardtide.operators.skew import broadcast_if_small
 from cardtide.scratch import materialize
 from cardtide.sources.folder import Folder, Tables
 from cardtide.tables import LANDED_TABLES, Table
 
 _FILE_LIST = "table string, path string, length bigint, modified bigint"
+_FILES_BY_NAME = 10_000
 
 
 class WholeRuns(Tables):
@@ -41,7 +43,7 @@ class WholeRuns(Tables):
         return self.landing.has(table)
 
     def read(self, table: Table) -> DataFrame:
-        """The range of the runs' ids reaches the scan, which skips the files of earlier runs."""
+        """The runs' ids, or their range, reach the scan, which skips the files of other runs."""
         if table not in self.news:
             return self.landing.read(table)
         if "run_id" not in table.columns:
@@ -49,6 +51,7 @@ class WholeRuns(Tables):
         runs = materialize(self.news[table].select("run_id").distinct(), "runs")
         first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
         rows = self.landing.read(table).where(F.col("run_id").between(first, last))
+        rows = narrowed(rows, "run_id", runs)
         return rows.join(broadcast_if_small(runs), "run_id", "semi").select(*table.columns)
 
 
@@ -83,9 +86,15 @@ class FileList:
         return not now.subtract(before).union(before.subtract(now)).isEmpty()
 
     def new_rows(self, table: Table, earlier: FileList) -> DataFrame | None:
-        """The rows in a table's added and changed files, if there are such files."""
-        paths = [row.path for row in self._of(table).subtract(earlier._of(table)).collect()]
-        return self.folder.read_files(table, paths) if paths else None
+        """The rows in a table's added and changed files, if there are such files.
+
+        Too many to name are picked by the age of the oldest. That may bring some known files too.
+        """
+        new = self._of(table).subtract(earlier._of(table))
+        oldest = new.orderBy("modified").take(_FILES_BY_NAME + 1)
+        if len(oldest) > _FILES_BY_NAME:
+            return self.folder.read_modified(table, oldest[0].modified)
+        return self.folder.read_files(table, [row.path for row in oldest]) if oldest else None
 
     def _of(self, table: Table) -> DataFrame:
         listed = self.folder.spark.read.schema(_FILE_LIST).parquet(self.path)

@@ -3,60 +3,101 @@
 ::
 
     <store>/graded_cards/version=7/bucket=3/part-*.parquet
-    <store>/graded_price_snapshots/version=7/captured_on=2025-07-01/part-*.parquet
+    <store>/graded_price_snapshots/version=7/captured_on=2025-07-01/bucket=0/part-*.parquet
     <store>/graded_price_snapshots/_commits/7.json
 
-A write adds one version that holds only the partitions it touches. When all files are in place, a
-commit names the newest folder of every partition. So readers never see half a write, a job that
-dies leaves the table as it was, and neither a read nor a day's load gets dearer with every version.
+Each day or month of a table has as many buckets as its bytes need, and files are sorted by key. A
+write adds one version that holds only the buckets it touches. When all files are in place, a commit
+names the newest folder of every bucket. So readers never see half a write, a job that dies leaves
+the table as it was, and the cost of a load follows its rows, not the table's.
 
-A store may rest on a *seed*: existing tables that supply every partition not written since.
-Years of history are then adopted without being copied. Each table takes one writer at a time.
+A store may rest on a *seed*: existing tables that supply every bucket not written since. Years of
+history are then adopted without being copied. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardtide import files
 from cardtide.journal import Journal
-from cardtide.operators.merge import merge, tracked_columns, untracked
+from cardtide.operators.merge import (
+    CHANGED_IN,
+    Effect,
+    effect_metrics,
+    merge,
+    merged_columns,
+    set_aside,
+    tracked_columns,
+    untracked,
+)
+from cardtide.operators.skew import BROADCAST_ROWS, join_skewed
+from cardtide.sources import buckets
+from cardtide.sources.buckets import Bucket, Layout, Place, size_of
 from cardtide.sources.folder import Folder, Tables, last_day
-from cardtide.tables import BY_CAPTURE_DAY, KEY_BUCKETS, LANDED_TABLES, WATCHLISTS, Table, schema_of
+from cardtide.tables import BY_CAPTURE_DAY, LANDED_TABLES, WATCHLISTS, Table, schema_of
+
+BUCKET_BYTES = 32 * 2**20
 
 _DESCRIPTOR = "store.json"
-_LAYOUT = 2
+_RELEASE = 3
+
+# What a row is taken to need until it has been written and measured.
+_ROW_BYTES = 32
+# The outcome of this many writes or fewer is filed by one task, without a second shuffle.
+_FEW_WRITES = 50_000
+# Once the buckets of a write have this many files each, all their rows are regrouped.
+_CROWDED_FILES = 16
+
+
+class Commit(NamedTuple):
+    """A version's buckets, its writer's ``label``, and its ``effect`` if that is known."""
 
-# Up to this many partitions, every task writes to each; beyond it, rows are regrouped first.
-_FEW_PARTITIONS = KEY_BUCKETS
+    layout: Layout
+    label: Any = None
+    effect: Effect | None = None
 
 
 class Store(Tables):
     """The tables that loads and streams keep current."""
 
-    def __init__(self, spark: SparkSession, path: str, seed: Tables | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seed: Tables | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.seed = seed
+        self.bucket_bytes = bucket_bytes
+        self._pinned: dict[str, int] = {}
+        self._seed_sizes: dict[str, int] = {}
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         return files.exists(spark, f"{path}/{_DESCRIPTOR}")
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, seed: str | None = None) -> Store:
-        """Open the store at ``path``, or start one there. It remembers the folder of its seed."""
+    def open(
+        cls, spark: SparkSession, path: str, seed: str | None = None, bucket_bytes: int = 0
+    ) -> Store:
+        """Open the store at ``path``, or start one there. It remembers how it was started."""
         descriptor, is_new = f"{path}/{_DESCRIPTOR}", not cls.exists(spark, path)
         seed = files.absolute(spark, seed) if seed else None
-        facts = {"seed": seed, "layout": _LAYOUT} if is_new else files.read_json(spark, descriptor)
+        facts = {"seed": seed, "layout": _RELEASE, "bucket_bytes": bucket_bytes or BUCKET_BYTES}
+        facts = facts if is_new else files.read_json(spark, descriptor)
         own_seed = facts["seed"]
-        if facts.get("layout") != _LAYOUT:
+        if facts.get("layout") != _RELEASE:
             raise ValueError(f"the store {path} is from another release; load into a new one")
         if seed not in (None, own_seed):
             raise ValueError(f"the store {path} was started with the seed {own_seed}, not {seed}")
@@ -64,15 +105,30 @@ class Store(Tables):
             raise FileNotFoundError(f"the seed {own_seed} of the store {path} is missing")
         if is_new:
             files.write_json(spark, descriptor, facts)
-        return cls(spark, path, Folder(spark, own_seed) if own_seed else None)
+        tables = Folder(spark, own_seed) if own_seed else None
+        return cls(spark, path, tables, bucket_bytes or facts["bucket_bytes"])
+
+    def pinned(self, tables: Iterable[Table]) -> Store:
+        """The store with these tables as they are now, whatever is written to them later."""
+        view = copy.copy(self)
+        view._pinned = {table.name: self.version(table) for table in tables}
+        return view
 
     def has(self, table: Table) -> bool:
         return self.version(table) > 0 or self._seeded(table)
 
     def version(self, table: Table) -> int:
         """The number of the table's finished writes."""
+        if table.name in self._pinned:
+            return self._pinned[table.name]
         return self._commits(table).last_number()
 
+    def commit(self, table: Table, version: int | None = None) -> Commit:
+        entry = self._commits(table).read(self.version(table) if version is None else version)
+        found, label, effect = entry or Commit(Layout())
+        layout = Layout((name, [Bucket(*each) for each in found[name]]) for name in found)
+        return Commit(layout, label, effect and Effect(*effect))
+
     def read(
         self, table: Table, version: int | None = None, only: Collection[str] | None = None
     ) -> DataFrame:
@@ -82,86 +138,233 @@ class Store(Tables):
         """
         if table in (*LANDED_TABLES, *WATCHLISTS) and not self.has(table):
             raise FileNotFoundError(f"{self.path} has no {table.name}; query the landing folder")
-        return self._rows(table, self._live(table, version), only).select(*table.columns)
+        layout = self.commit(table, version).layout
+        if only is not None:
+            layout = Layout((name, layout.get(name, [Bucket()])) for name in only)
+        return self._rows(table, layout, layout.places(), only is None).selectExpr(*table.columns)
 
     def since(self, table: Table, day: date) -> DataFrame:
         if table.partition is not BY_CAPTURE_DAY:
             return super().since(table, day)
-        live = {name: folder for name, folder in self._live(table).items() if name >= str(day)}
-        return self._rows(table, live).where(F.col("captured_on") >= day).select(*table.columns)
+        layout = Layout(item for item in self.commit(table).layout.items() if item[0] >= str(day))
+        rows = self._rows(table, layout, layout.places(), True)
+        return rows.where(F.col("captured_on") >= day).selectExpr(*table.columns)
 
     def today(self, table: Table) -> date:
-        written = self._live(table) if table.partition is BY_CAPTURE_DAY else {}
-        if not written:
+        written = self.commit(table).layout.places(lambda bucket: bucket.files)
+        if table.partition is not BY_CAPTURE_DAY or not written:
             return super().today(table)
-        day = date.fromisoformat(max(written))
+        day = date.fromisoformat(max(written)[0])
         if self._seeded(table):
             return max(day, last_day(self.seed.since(table, day), "captured_on"))
         return day
 
+    def lookup(self, table: Table, values: Sequence[str | int]) -> DataFrame:
+        """Opens one bucket per value and partition, and in it only the pages that may match."""
+        layout = self.commit(table).layout
+        places = layout.holding(dict.fromkeys(layout, list(map(buckets.hash_of, values))))
+        rows = self._rows(table, layout, places, True).selectExpr(*table.columns)
+        return rows.where(F.col(table.bucket_column).isin(list(values)))
+
+    def matching(self, table: Table, keys: DataFrame, in_place: bool = False) -> DataFrame:
+        """The rows that equal a row of ``keys`` in its columns, which include the bucket column.
+
+        Only their buckets are read: in all partitions or, with ``in_place``, in the keys' own.
+        """
+        layout = self.commit(table).layout
+        places = layout.places()
+        if self._seed_size(table) + size_of(map(layout.at, places)) > self.bucket_bytes:
+            counts, hashes = self._footprint(table, layout, keys, in_place)
+            places = layout.holding({n: hashes.get(n if in_place else "", ()) for n in layout})
+            keys = F.broadcast(keys) if sum(counts.values()) <= BROADCAST_ROWS else keys
+        rows = self._rows(table, layout, places, True)
+        return join_skewed(rows, keys, keys.columns, "semi").selectExpr(*table.columns)
+
+    def changed_since(self, table: Table, version: int) -> DataFrame:
+        """The rows that were added or changed after a version. Other buckets are not opened."""
+        layout = self.commit(table).layout
+        rows = self._rows(table, layout, _written_after(layout, version))
+        return rows.where(f"{CHANGED_IN} > {version}").selectExpr(*table.columns)
+
+    def changes(self, table: Table, version: int) -> DataFrame:
+        """The rows that one upsert added or changed, the latter with their values ``before``."""
+        layout = self.commit(table, version).layout
+        folders = _folders(table, layout, _written_after(layout, version - 1))
+        rows = self._scan(table, folders, merged_columns(table))
+        return rows.where(f"{CHANGED_IN} = {version}").selectExpr(*table.columns, "before")
+
     def rewritten_since(self, table: Table, version: int) -> list[str]:
         """The names of the partitions written after a version. No others can differ."""
-        before = self._live(table, version)
-        return [name for name, folder in self._live(table).items() if before.get(name) != folder]
+        return sorted({name for name, _ in _written_after(self.commit(table).layout, version)})
 
     def superseded(self, table: Table) -> list[str]:
         """Folders that the current table no longer uses, for the owner's retention job."""
         version, root = self.version(table), self._root(table)
-        pattern = f"version=*/{table.partition.name}=*" if table.partition else "version=*"
-        found = sorted("/".join(names) for names in files.glob(self.spark, root, pattern))
-        live = set(self._live(table, version).values())
-        return [f"{root}/{path}" for path in found if _number(path) <= version and path not in live]
+        found = files.glob(self.spark, root, _folder(table, "version=*", "*", "*"))
+        layout = self.commit(table, version).layout
+        unused = set(map("/".join, found)) - set(_folders(table, layout, layout.places()))
+        return [f"{root}/{path}" for path in sorted(unused) if _number(path) <= version]
+
+    def upsert(
+        self, table: Table, writes: DataFrame, reach: DataFrame | None = None, label: Any = None
+    ) -> Effect:
+        """Merge ordered writes into the table, rewriting only the buckets that they touch.
+
+        Where the writes are dear to compute, ``reach`` may give cheaper rows that have at least
+        every pair of partition and bucket column that the writes have.
+        """
+
+        def merged(stored: DataFrame, version: int) -> DataFrame:
+            return merge(stored, writes, table, version)
 
-    def upsert(self, table: Table, writes: DataFrame, touched: list[str] | None = None) -> None:
-        """Merge ordered writes into the table, rewriting only the partitions that they touch.
+        return self._revise(table, writes if reach is None else reach, merged, label)
 
-        A caller that knows the ``touched`` partitions saves one pass over the writes.
+    def exchange(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the stored rows that equal a row of ``keys``.
+
+        The keys must tell partition and bucket, and every new row must equal one of them.
         """
-        if touched is None:
-            (touched,) = partitions_of(writes, table)
-        if touched:
-            base = self.version(table)
-            merged = merge(self._rows(table, self._live(table, base), touched), writes, table)
-            self._commit(table, merged, base, regroup=len(touched) > _FEW_PARTITIONS)
 
-    def replace(self, table: Table, rows: DataFrame, also: Collection[date | str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, or all of a table that is not kept by day.
+        def exchanged(stored: DataFrame, version: int) -> DataFrame:
+            others = join_skewed(stored, keys, keys.columns, "anti")
+            return others.unionByName(untracked(rows, table, version))
+
+        self._revise(table, keys, exchanged)
+
+    def replace(
+        self, table: Table, rows: DataFrame, also: Collection[date | str] = (), label: Any = None
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, or all of a table that has none.
 
         The days in ``also`` are replaced in any case, and so emptied if no row falls in them.
         """
         base = self.version(table)
-        also = [*also, *_all_partitions(table)]
-        self._commit(table, rows.select(*table.columns), base, regroup=True, also=also)
-
-    def _commit(
-        self, table: Table, rows: DataFrame, base: int, regroup: bool, also: Collection = ()
-    ) -> None:
-        """Write and commit a new version, unless another writer has moved on from ``base``."""
+        layout = self.commit(table, base).layout
+        placed = _placed(table, layout, layout, untracked(rows, table, base + 1))
+        written = self._write(table, _regrouped(table, placed), base)
+        names = {*(name for name, _ in written), *map(str, also)} if table.partition else {""}
+        layout = Layout(dict.fromkeys(names, [Bucket()]) | layout)
+        cleared = {place for place in layout.places() if place[0] in names}
+        self._commit(table, base, Commit(layout, label), cleared, written)
+        self._divide(table, base + 1)
+
+    def _revise(
+        self,
+        table: Table,
+        reach: DataFrame,
+        revise: Callable[[DataFrame, int], DataFrame],
+        label: Any = None,
+    ) -> Effect | None:
+        """Hand ``revise`` the stored rows within reach, and write what it makes of them.
+
+        While the reach is small enough to broadcast, all other rows of its buckets go from file to
+        file without a shuffle.
+        """
+        base = self.version(table)
+        layout = self.commit(table, base).layout
+        counts, hashes = self._footprint(table, layout, reach, True)
+        if not counts:
+            return Effect()
+        layout |= self._unwritten(table, counts.keys() - layout.keys())
+        after, giving = layout.grown({n: self._room(layout[n], counts[n]) for n in counts})
+        touched = layout.holding(hashes) | giving
+
+        stored, passing = self._rows(table, layout, touched), None
+        old, writes = list(map(layout.at, touched)), sum(counts.values())
+        is_tidy = sum(bucket.files for bucket in old) < _CROWDED_FILES * len(old)
+        if is_tidy and writes <= BROADCAST_ROWS:
+            mark = f"xxhash64({buckets.partition_sql(table)}, string({table.bucket_column}))"
+            stored, passing = set_aside(stored, reach, F.expr(mark))
+        rows, counted = _placed(table, after, counts, revise(stored, base + 1)), None
+        rows = rows.coalesce(1) if is_tidy and writes <= _FEW_WRITES else _regrouped(table, rows)
+        if "before" in rows.columns:
+            rows = rows.observe(counted := Observation(), *effect_metrics(table, base + 1))
+        if passing is not None:
+            passing = passing.coalesce(1 + self._needed(size_of(old)))
+            rows = rows.unionByName(_placed(table, after, counts, passing), True)
+
+        written = self._write(table, rows, base)
+        commit = Commit(after, label, counted and Effect(**counted.get))
+        self._commit(table, base, commit, touched | after.places() - layout.places(), written)
+        self._divide(table, base + 1)
+        return commit.effect
+
+    def _divide(self, table: Table, base: int) -> None:
+        """Give more buckets to the partitions that came out over twice as large as expected."""
+        layout = self.commit(table, base).layout
+        counts = {name: self._needed(size_of(layout[name])) for name in layout}
+        if counts := {name: n for name, n in counts.items() if n > 2 * len(layout[name])}:
+            after, giving = layout.grown(counts)
+            placed = _placed(table, after, counts, self._rows(table, layout, giving))
+            written = self._write(table, _regrouped(table, placed), base)
+            cleared = giving | after.places() - layout.places()
+            self._commit(table, base, Commit(after, effect=Effect()), cleared, written)
+
+    def _footprint(
+        self, table: Table, layout: Layout, rows: DataFrame, by_partition: bool
+    ) -> tuple[dict[str, int], dict[str, list[int]]]:
+        """Per partition, the number of rows, and as much of their hashes as tells their buckets."""
+        most = max([self._needed(self._seed_size(table)), *map(len, layout.values())])
+        hashes = F.expr(f"collect_set({buckets.hash_sql(table)} % {buckets.span(most)})")
+        name = F.expr(buckets.partition_sql(table)) if by_partition else F.lit("")
+        found = rows.groupBy(name).agg(F.count("*"), hashes).collect()
+        return {row[0]: row[1] for row in found}, {row[0]: row[2] for row in found}
+
+    def _needed(self, size: int) -> int:
+        return max(-(-size // self.bucket_bytes), 1)
+
+    def _room(self, own: list[Bucket], writes: int) -> int:
+        """A partition's next number of buckets. A write adds no more than it could fill."""
+        wanted = self._needed(size_of(own) + writes * _ROW_BYTES)
+        return min(wanted, len(own) + self._needed(writes * _ROW_BYTES))
+
+    def _unwritten(self, table: Table, names: set[str]) -> Layout:
+        """New partitions, in as many buckets as their rows in the seed need."""
+        total = self._seed_size(table)
+        sizes = dict.fromkeys(names, 0 if table.partition else total)
+        if names and table.partition and total > self.bucket_bytes:
+            seeded = self.seed.read(table).where(buckets.in_partitions(table, names))
+            counted = seeded.groupBy(F.expr(buckets.partition_sql(table))).count().collect()
+            sizes |= {name: min(count * _ROW_BYTES, total) for name, count in counted}
+        counts = {name: self._needed(size) for name, size in sizes.items()}
+        return Layout((name, [Bucket(size=sizes[name] // n)] * n) for name, n in counts.items())
+
+    def _write(self, table: Table, placed: DataFrame, base: int) -> dict[Place, Bucket]:
+        """Write the version after ``base``, sorted so that a reader of one key skips the rest."""
         root, folder = self._root(table), f"version={base + 1}"
         if files.exists(self.spark, f"{root}/{folder}"):
             folder += f"_{uuid.uuid4().hex}"
-        if partition := table.partition:
-            rows = rows.withColumn(partition.name, F.expr(partition.expression))
-            if regroup:
-                rows = rows.hint("rebalance", partition.name)
-        rows.write.parquet(f"{root}/{folder}", partitionBy=partition and partition.name)
-        live = self._live(table, base) | self._partition_folders(table, folder, also)
+        group_rows = max(self.bucket_bytes // 256, 1024)
+        options = {
+            "parquet.block.row.count.limit": group_rows,
+            "parquet.page.row.count.limit": max(group_rows // 32, 256),
+            f"parquet.bloom.filter.enabled#{table.key[0]}": True,
+            f"parquet.bloom.filter.candidates.number#{table.key[0]}": 8,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.bloom.filter.max.bytes": 2 * group_rows,
+        }
+        ordered = placed.sortWithinPartitions(*dict.fromkeys([*_levels(table), *table.key]))
+        ordered.write.options(**options).parquet(f"{root}/{folder}", partitionBy=_levels(table))
+
+        written = {}
+        for path, size in files.sizes(self.spark, root, _folder(table, folder, "*", "*/part-*")):
+            *name, number = (level.partition("=")[2] for level in path[1:-1])
+            so_far = written.get(place := ("".join(name), int(number)), Bucket())
+            written[place] = Bucket(folder, so_far.files + 1, so_far.size + size)
+        return written
+
+    def _commit(
+        self, table: Table, base: int, draft: Commit, cleared: set[Place], written: dict
+    ) -> None:
+        """Put the ``written`` buckets in place of the ``cleared``, unless another job came first."""
+        if written.keys() - cleared:
+            raise ValueError(f"some writes to {table.name} lie outside their stated reach")
+        rewritten = dict.fromkeys(cleared, Bucket(f"version={base + 1}")) | written
         try:
-            self._commits(table).add(live, after=base)
+            self._commits(table).add([draft.layout.with_buckets(rewritten), *draft[1:]], after=base)
         except FileExistsError as error:
             raise RuntimeError(f"another job wrote {table.name} meanwhile; run again") from error
 
-    def _partition_folders(self, table: Table, folder: str, also: Collection) -> dict[str, str]:
-        """What a version holds, once the partitions in ``also`` have at least an empty folder."""
-        if not table.partition:
-            return {"": folder}
-        path, column = f"{self._root(table)}/{folder}", table.partition.name
-        names = {name.partition("=")[2] for (name,) in files.glob(self.spark, path, f"{column}=*")}
-        emptied = set(map(str, also)) - names
-        for name in emptied:
-            files.touch(self.spark, f"{path}/{column}={name}/_REPLACED")
-        return {name: f"{folder}/{column}={name}" for name in sorted(names | emptied)}
-
     def _root(self, table: Table) -> str:
         return f"{self.path}/{table.name}"
 
@@ -171,57 +374,62 @@ class Store(Tables):
     def _seeded(self, table: Table) -> bool:
         return self.seed is not None and self.seed.has(table)
 
-    def _live(self, table: Table, version: int | None = None) -> dict[str, str]:
-        """Each written partition's newest folder, below the table's own."""
-        return self._commits(table).read(self.version(table) if version is None else version) or {}
+    def _seed_size(self, table: Table) -> int:
+        if table.name not in self._seed_sizes:
+            size = files.scanned_bytes(self.seed.read(table)) if self._seeded(table) else 0
+            self._seed_sizes[table.name] = size
+        return self._seed_sizes[table.name]
 
     def _rows(
-        self, table: Table, live: dict[str, str], only: Collection[str] | None = None
+        self, table: Table, layout: Layout, places: set[Place], rest_of_seed: bool = False
     ) -> DataFrame:
-        """Rows with their write order: from the ``live`` folders, and otherwise from the seed."""
-        if only is None and table.partition and not table.partition.buckets:
-            from_seed = ~in_partitions(table, live)
-        else:
-            wanted = set(_all_partitions(table) if only is None else only)
-            live = {name: folder for name, folder in live.items() if name in wanted}
-            from_seed = in_partitions(table, wanted - live.keys()) if wanted - live.keys() else None
-        rows = self._written(table, live.values())
-        if from_seed is None or not self._seeded(table):
+        """The tracked rows of some buckets and, if asked, of the partitions outside the layout."""
+        rows = self._scan(table, _folders(table, layout, places), tracked_columns(table))
+        in_seed = [place for place in places if layout.at(place).folder is None]
+        filters = [buckets.in_buckets(table, layout, in_seed)] if in_seed else []
+        if rest_of_seed and (table.partition or not layout):
+            filters.append(f"NOT {buckets.in_partitions(table, layout)}")
+        if not filters or not self._seeded(table):
             return rows
-        return rows.unionByName(untracked(self.seed.read(table).where(from_seed), table))
+        return rows.unionByName(untracked(self.seed.read(table).where(" OR ".join(filters)), table))
 
-    def _written(self, table: Table, folders: Collection[str]) -> DataFrame:
-        columns, root = tracked_columns(table), self._root(table)
+    def _scan(self, table: Table, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
         if not folders:
             nulls = (f"cast(NULL AS {type_}) AS {name}" for name, type_ in columns.items())
             return self.spark.range(0).selectExpr(*nulls).where("false")
+        root = self._root(table)
         reader = self.spark.read.schema(schema_of(columns)).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*columns)
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).selectExpr(*columns)
+
+
+def _placed(table: Table, layout: Layout, names: Iterable[str], rows: DataFrame) -> DataFrame:
+    """Rows of the named partitions, with the columns that name their folders."""
+    levels = {table.partition.name: table.partition.expression} if table.partition else {}
+    levels["bucket"] = buckets.bucket_sql(table, layout, names)
+    return rows.withColumns({name: F.expr(sql) for name, sql in levels.items()})
+
+
+def _regrouped(table: Table, placed: DataFrame) -> DataFrame:
+    """Adaptive execution gives a hot bucket several tasks, and small ones a task together."""
+    return placed.hint("rebalance", *_levels(table))
+
 
+def _levels(table: Table) -> list[str]:
+    return [table.partition.name, "bucket"] if table.partition else ["bucket"]
 
-def partitions_of(rows: DataFrame, *tables: Table) -> list[list[str]]:
-    """For each table, the days, months or buckets that the rows fall in, from one pass.
 
-    A table without partitions has just one, with the empty name.
-    """
-    sets = {t.name: F.expr(f"collect_set({t.partition.expression})") for t in tables if t.partition}
-    found = rows.agg(*(names.alias(name) for name, names in sets.items())).first() if sets else None
-    return [list(map(str, found[table.name])) if table.partition else [""] for table in tables]
+def _folder(table: Table, version: str, name: str, number: int | str) -> str:
+    partition = f"{table.partition.name}={name}/" if table.partition else ""
+    return f"{version}/{partition}bucket={number}"
 
 
-def in_partitions(table: Table, names: Collection[str]) -> Column:
-    """A filter for the rows of the named partitions."""
-    if not table.partition or not names:
-        return F.lit(bool(names))
-    if len(names) == table.partition.buckets:
-        return F.lit(True)
-    values = ", ".join(f"cast('{name}' AS {table.partition.type})" for name in sorted(names))
-    return F.expr(f"{table.partition.expression} IN ({values})")
+def _folders(table: Table, layout: Layout, places: set[Place]) -> list[str]:
+    filled = (place for place in sorted(places) if layout.at(place).files)
+    return [_folder(table, layout.at(place).folder, *place) for place in filled]
 
 
-def _all_partitions(table: Table) -> list[str]:
-    """The names of a table's partitions, if they are known beforehand."""
-    return list(map(str, range(table.partition.buckets))) if table.partition else [""]
+def _written_after(layout: Layout, version: int) -> set[Place]:
+    return layout.places(lambda bucket: bucket.folder and _number(bucket.folder) > version)
 
 
 def _number(folder: str) -> int:

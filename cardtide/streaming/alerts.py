@@ -1,47 +1,48 @@
-"""Alerts for graded prices that fall sharply from one capture to the next."""
+"""Alerts for graded prices that fall sharply from one capture to the next.
 
-from __future__ import annotations
+The log has one alert per card, grade and day. A corrected price raises or updates its alert, and
+that of the price after it, but no alert is ever withdrawn.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardtide.analytics import GRADE_SERIES
 from cardtide.analytics.changes import sudden_drops
-from cardtide.analytics.signals import positive
-from cardtide.operators.merge import write_order
 from cardtide.sources import Store
-from cardtide.sources.store import partitions_of
-from cardtide.streaming.runner import catch_up, follow
+from cardtide.sources.following import follow, overwrite
+from cardtide.streaming.board import LOST_A_PRICE, revising
+from cardtide.streaming.runner import catch_up
 from cardtide.tables import GRADE_PRICES, LAST_PRICES, PRICE_DROP_ALERTS
 
 
 def stream_alerts(captures: DataFrame, store: Store) -> None:
-    """Check a stream of whole capture days, landing in date order, for sudden drops."""
-    catch_up(captures, store, PRICE_DROP_ALERTS.name, partial(raise_alerts, store))
+    """Check a stream of whole capture days, landing in date order, for sudden drops.
+
+    With no history to look at, a day from before a series' last two prices is passed over.
+    """
+
+    def check(batch: DataFrame, _: int) -> None:
+        with revising(store, LAST_PRICES, batch, doubt="false") as quotes:
+            _raise_alerts(store, quotes, "(price.captured_on < old.previous_on) IS NOT TRUE")
+
+    catch_up(captures, store, PRICE_DROP_ALERTS.name, check)
 
 
 def alert_on_stored_prices(store: Store) -> None:
-    """Check the prices that loads and streams have stored since the last check."""
-    follow(store, GRADE_PRICES, PRICE_DROP_ALERTS.name, partial(raise_alerts, store))
+    """Check the prices that loads and streams have stored or corrected since the last check."""
 
+    def check(changed: DataFrame) -> None:
+        doubt = f"first_changed <= old.previous_on OR {LOST_A_PRICE}"
+        with revising(store, LAST_PRICES, changed, doubt) as quotes:
+            _raise_alerts(store, quotes, "true")
 
-def raise_alerts(store: Store, captures: DataFrame, batch_id: int) -> None:
-    """Add the alerts of the prices that follow their series' last one, then remember the new last.
+    follow(store, GRADE_PRICES, PRICE_DROP_ALERTS, check)
 
-    Every batch appends a partition of its own, merged by key and saved first. A batch repeated
-    after a stop at any point finds its alerts again or finds them saved, so each is there once.
-    """
-    prices = positive(captures).select(*LAST_PRICES.columns)
-    (buckets,) = partitions_of(prices, LAST_PRICES)
-    point = F.struct("captured_on", "median_usd")
-    known = store.read(LAST_PRICES, only=buckets).select(*GRADE_SERIES, point.alias("last"))
-    later = prices.join(known, list(GRADE_SERIES), "left").where(
-        "last IS NULL OR captured_on > last.captured_on"
-    )
-    by_day = write_order("unix_date(captured_on)")
-    batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-    alerts = sudden_drops(later, before=F.col("last")).select("*", batch, by_day)
-    store.upsert(PRICE_DROP_ALERTS, alerts, touched=[str(batch_id)])
-    store.upsert(LAST_PRICES, prices.select("*", by_day), buckets)
+
+def _raise_alerts(store: Store, quotes: DataFrame, counts: str) -> None:
+    """Alerts are saved first, by key. So a repeated batch finds them again or finds them saved."""
+    prices = quotes.selectExpr(*GRADE_SERIES, f"inline(filter(prices, price -> {counts}))")
+    overwrite(store, PRICE_DROP_ALERTS, sudden_drops(prices))
+    overwrite(store, LAST_PRICES, quotes)

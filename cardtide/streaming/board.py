@@ -2,59 +2,62 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardtide.analytics import GRADE_SERIES
-from cardtide.analytics.changes import last_two_prices
-from cardtide.operators.merge import write_order
+from cardtide.analytics.changes import last_two_prices, revise_quotes
 from cardtide.scratch import staged
 from cardtide.sources import Store, Tables
-from cardtide.sources.store import partitions_of
+from cardtide.sources.following import follow, has_followed, overwrite
 from cardtide.streaming.ingest import stream_graded
-from cardtide.streaming.runner import follow, has_followed
-from cardtide.tables import GRADE_PRICES, QUOTE_BOARD
+from cardtide.tables import GRADE_PRICES, QUOTE_BOARD, Table
 
-_SERIES = list(GRADE_SERIES)
-_LOST_ONE = "old.previous_on IS NOT NULL AND (previous_on >= old.previous_on) IS NOT TRUE"
+LOST_A_PRICE = "old.previous_on IS NOT NULL AND (previous_on >= old.previous_on) IS NOT TRUE"
 
 
 def stream_board(responses: DataFrame, watch: Tables, store: Store) -> None:
     """Keep the graded tables, the exchange rates and the board current with every batch."""
-    update = partial(follow, store, GRADE_PRICES, QUOTE_BOARD.name, partial(_revise, store))
-    stream_graded(responses, watch, store, after_batch=update)
-    update()
+    stream_graded(responses, watch, store, after_prices=lambda: update_board(store))
+    update_board(store)
+
+
+def update_board(store: Store) -> None:
+    """Revise the series whose prices have changed. One that has no price left holds nulls."""
+
+    def revise(changed: DataFrame) -> None:
+        if not store.has(QUOTE_BOARD):
+            store.replace(QUOTE_BOARD, last_two_prices(changed))
+            return
+        with revising(store, QUOTE_BOARD, changed, LOST_A_PRICE) as quotes:
+            overwrite(store, QUOTE_BOARD, quotes)
+
+    follow(store, GRADE_PRICES, QUOTE_BOARD, revise)
 
 
 def latest_quotes(tables: Tables) -> DataFrame:
     """The stored board if it is up to date, and otherwise the same from the price history."""
-    if isinstance(tables, Store) and has_followed(tables, GRADE_PRICES, QUOTE_BOARD.name):
+    if has_followed(tables, GRADE_PRICES, QUOTE_BOARD):
         return tables.read(QUOTE_BOARD).where("captured_on IS NOT NULL")
     return last_two_prices(tables.read(GRADE_PRICES))
 
 
-def _revise(store: Store, rewritten: DataFrame, turn: int) -> None:
-    """Bring the board in line with the price rows of some rewritten days.
+@contextmanager
+def revising(store: Store, board: Table, changed: DataFrame, doubt: str) -> Iterator[DataFrame]:
+    """The revised quotes of the series that have ``changed`` price rows.
 
-    Those rows and the two prices on the board nearly always suffice. Only a series that has lost
-    one of its two is looked up in the whole history. If it has no price left, its row holds nulls.
+    Those rows and the two prices on the ``board`` nearly always suffice. Only the series that meet
+    the SQL condition ``doubt`` are looked up in the stored history.
     """
-    quote = F.struct(*QUOTE_BOARD.keep_last)
-    board = store.read(QUOTE_BOARD).select(*_SERIES, quote.alias("old"))
-    known = rewritten.select(*_SERIES).distinct().join(board, _SERIES, "left")
-    both = "stack(2, old.captured_on, old.median_usd, old.previous_on, old.previous_usd)"
-    remembered = known.selectExpr(*_SERIES, f"{both} AS (captured_on, median_usd)")
-    still_valid = remembered.join(rewritten, list(GRADE_PRICES.key), "anti")
-    prices = still_valid.unionByName(rewritten.select(*remembered.columns))
-    draft = known.join(last_two_prices(prices), _SERIES, "left")
-
-    with staged(draft.where(~quote.eqNullSafe(F.col("old")))) as changed:
-        quotes = changed.where(f"NOT ({_LOST_ONE})").drop("old")
-        unsure = changed.where(_LOST_ONE).select(*_SERIES)
-        if not unsure.isEmpty():
-            history = store.read(GRADE_PRICES).join(unsure, _SERIES, "semi")
-            quotes = quotes.unionByName(unsure.join(last_two_prices(history), _SERIES, "left"))
-        (buckets,) = partitions_of(changed, QUOTE_BOARD)
-        store.upsert(QUOTE_BOARD, quotes.select("*", write_order(str(turn))), buckets)
+    known, counted = store.matching(board, changed.select(*GRADE_SERIES)), Observation()
+    draft = revise_quotes(changed, known).selectExpr("*", f"({doubt}) IS TRUE AS unsure")
+    with staged(draft.observe(counted, F.count_if("unsure").alias("n")), store.spark) as quotes:
+        if not counted.get["n"]:
+            yield quotes
+            return
+        history = store.matching(GRADE_PRICES, quotes.where("unsure").select(*GRADE_SERIES))
+        with staged(revise_quotes(history, known.limit(0))) as looked_up:
+            yield quotes.where("NOT unsure").drop("unsure").unionByName(looked_up)

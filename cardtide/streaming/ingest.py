@@ -2,29 +2,30 @@
 
 Merges go by write order, so late and replayed rows need no care. What does is a response whose
 meaning depends on others: a page counts only after its earlier pages, and a mover's detail only
-with its list. Such entries are remembered, parsed, and looked at again when a relative lands.
+with its list. Such entries pass through :mod:`cardtide.streaming.memory`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardtide.feeds import catalog, graded, interest, watchlists
-from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST, ONE_PER_RESPONSE, PAGED_FEEDS
+from cardtide.feeds.responses import SEARCH, WATCH, of_feeds
 from cardtide.loads.cards import save_catalog, save_graded, save_rates
 from cardtide.loads.interest import plan_term_requests
 from cardtide.operators.merge import WRITE_ORDER
-from cardtide.operators.skew import join_skewed
 from cardtide.scratch import staged
 from cardtide.session import run_together
 from cardtide.sources import Store, Tables
-from cardtide.streaming.runner import catch_up, stream_folder
+from cardtide.streaming.memory import settling
+from cardtide.streaming.runner import catch_up
 from cardtide.tables import (
-    BY_RUN,
+    CATALOG_MEMORY,
     CATALOG_WATCH_SETS,
+    GRADED_MEMORY,
     GRADED_WATCH,
     MARKET_INTEREST,
     TERM_INTEREST,
@@ -32,40 +33,38 @@ from cardtide.tables import (
     Table,
 )
 
-_DEPENDENT = f"feed IN {(*PAGED_FEEDS, MOVER_LIST, MOVER_DETAIL)}"
-
-# Within a run, entries are related if they are about the same set or the same mover.
-_SUBJECT = f"if(feed = '{MOVER_LIST}', tcgplayer_id, request_key)"
-
 
 def stream_catalog(responses: DataFrame, watch: Tables, store: Store) -> None:
     """Fold a stream of responses into the catalog and its variant prices."""
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         active = watchlists.active_sets(watch.read(CATALOG_WATCH_SETS))
-        with staged(catalog.parse(batch), store.spark) as entries:
-            with staged(remember(entries, "request_key", store, "catalog")) as related:
-                save_catalog(store, related, active)
+        with staged(catalog.parse(batch), store.spark) as landed:
+            with settling(store, CATALOG_MEMORY, landed) as due:
+                save_catalog(store, due, catalog.watched_writes(due, active))
 
     catch_up(responses, store, "catalog", apply_batch)
 
 
 def stream_graded(
-    responses: DataFrame, watch: Tables, store: Store, after_batch: Callable[[], None] | None = None
+    responses: DataFrame,
+    watch: Tables,
+    store: Store,
+    after_prices: Callable[[], None] = lambda: None,
 ) -> None:
     """Fold a stream of responses into the graded cards, their prices and the exchange rates."""
 
     def save_cards(batch: DataFrame) -> None:
         active = watchlists.active_cards(watch.read(GRADED_WATCH))
-        with staged(graded.parse(batch), store.spark) as landed:
-            with staged(remember(landed.where(_DEPENDENT), _SUBJECT, store, "graded")) as related:
-                entries = landed.where(f"NOT {_DEPENDENT}").unionByName(related)
-                save_graded(store, entries, graded.card_writes(entries, active))
+        with staged(graded.parse(batch), store.spark) as landed, ExitStack() as memory:
+            due = memory.enter_context(settling(store, GRADED_MEMORY, landed))
+            certain = of_feeds(landed, SEARCH).union(due)
+            cards = graded.as_writes(certain).union(graded.watch_writes(landed, active))
+            save_graded(store, of_feeds(landed, WATCH).union(certain), cards)
+            run_together(store.spark, memory.close, after_prices)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         run_together(store.spark, lambda: save_cards(batch), lambda: save_rates(store, batch))
-        if after_batch:
-            after_batch()
 
     catch_up(responses, store, "graded", apply_batch)
 
@@ -92,32 +91,3 @@ def stream_interest(
         )
 
     catch_up(frames, store, "interest", apply_batch)
-
-
-def remember(entries: DataFrame, subject: str, store: Store, stream: str) -> DataFrame:
-    """Add entries to a stream's memory; return them with all others of their run and ``subject``.
-
-    The memory is only ever appended to: a replayed batch leaves copies there, which change nothing.
-    It is filed by run, and a batch reads only the folders of its own runs. New pages cannot change
-    what counts on the pages before them, so of those one entry is returned, to vouch for the page.
-    """
-    filed = entries.selectExpr(
-        "*", f"{subject} AS subject", f"{BY_RUN.expression} AS {BY_RUN.name}"
-    )
-    blocks, first_run, last_run = filed.agg(
-        F.collect_set(BY_RUN.name), F.min("run_id"), F.max("run_id")
-    ).first()
-    if not blocks:
-        return entries
-
-    memory = f"{stream_folder(store, stream)}/entries"
-    filed.hint("rebalance", BY_RUN.name).write.parquet(memory, "append", BY_RUN.name)
-    remembered = (
-        store.spark.read.schema(filed.drop(BY_RUN.name).schema)
-        .parquet(*(f"{memory}/{BY_RUN.name}={block}" for block in blocks))
-        .where(F.col("run_id").between(first_run, last_run))
-    )
-    family = ["run_id", "subject"]
-    news = filed.groupBy(*family).agg(F.min("page").alias("first_new_page"))
-    settled = f"feed IN {PAGED_FEEDS} AND page < first_new_page AND NOT {ONE_PER_RESPONSE}"
-    return join_skewed(remembered, news, family).where(f"NOT ({settled})").select(*entries.columns)

@@ -2,7 +2,7 @@
 
 A repeat may arrive at any time, so every response has to be remembered. Instead of stream state,
 which would hold them all for ever, each has a narrow row in a stored table that is filed by day or
-by run. A batch merges its rows in and recounts only the partitions that it touched.
+by run. A batch merges its rows in and recounts only the hours or movers that it touched.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from cardtide.feeds import graded, movers
 from cardtide.feeds.responses import MOVER_DETAIL, MOVER_LIST, TOO_MANY_REQUESTS
 from cardtide.functions.dates import utc_hour
-from cardtide.operators.merge import write_order
+from cardtide.operators.skew import join_skewed
 from cardtide.scratch import staged
 from cardtide.sources import Store
-from cardtide.sources.store import partitions_of
+from cardtide.sources.following import overwrite
 from cardtide.streaming.runner import catch_up
 from cardtide.tables import FEED_HEALTH, MOVER_EVENTS, MOVER_PROGRESS, RESPONSE_LOG, Table
 
@@ -80,12 +80,12 @@ def _keep_current(
 ) -> None:
     """Merge a stream into its ``memory``, and that into a ``summary`` with the same partitions."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        in_turn = write_order(str(batch_id))
+    def apply_batch(batch: DataFrame, _: int) -> None:
         with staged(batch, store.spark) as news:
-            (touched,) = partitions_of(news, memory)
-            store.upsert(memory, news.select("*", in_turn), touched)
-        totals = sum_up(store.read(memory, only=touched))
-        store.upsert(summary, totals.select("*", in_turn), touched)
+            before = store.version(memory)
+            overwrite(store, memory, news)
+            remembered = store.read(memory, only=store.rewritten_since(memory, before))
+            related = join_skewed(remembered, news.select(*summary.key).distinct(), summary.key)
+            overwrite(store, summary, sum_up(related), news)
 
     catch_up(rows, store, summary.name, apply_batch)

@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtide.journal import Journal
 from cardtide.operators.skew import spread
 from cardtide.sources import Folder, Store, Tables
 from cardtide.tables import Table
@@ -15,17 +14,13 @@ from cardtide.tables import Table
 _CUT_ACCURACY = 100
 
 
-def stream_folder(store: Store, name: str) -> str:
-    return f"{store.path}/streams/{name}"
-
-
 def catch_up(
     rows: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, int], None]
 ) -> None:
     """Hand all unprocessed rows to ``apply_batch``, which must tolerate seeing a batch again."""
     query = (
         rows.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{stream_folder(store, name)}/checkpoint")
+        .option("checkpointLocation", f"{store.path}/streams/{name}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
@@ -35,28 +30,6 @@ def catch_up(
         query.stop()
 
 
-def follow(
-    store: Store, table: Table, name: str, apply_batch: Callable[[DataFrame, int], None]
-) -> None:
-    """Hand ``apply_batch`` the partitions of a stored table that any job has rewritten meanwhile.
-
-    The first batch is the whole table. One that was stopped comes again under the same number.
-    """
-    progress = _followed_versions(store, name)
-    batch_id, version = progress.last_number(), store.version(table)
-    seen = progress.read(batch_id)
-    if seen != version:
-        rewritten = None if seen is None else store.rewritten_since(table, seen)
-        apply_batch(store.read(table, version, rewritten), batch_id)
-        progress.add(version, after=batch_id)
-
-
-def has_followed(store: Store, table: Table, name: str) -> bool:
-    """Whether :func:`follow` has seen the table's current version."""
-    progress = _followed_versions(store, name)
-    return progress.read(progress.last_number()) == store.version(table)
-
-
 def replay(
     archive: Tables, table: Table, landing: Folder, position: str, deliveries: int
 ) -> Iterator[Folder]:
@@ -74,7 +47,3 @@ def replay(
     for start, end in zip(starts, ends):
         landing.append(table, spread(rows.where(f"{start} AND {end}"), rows.columns[0]))
         yield landing
-
-
-def _followed_versions(store: Store, name: str) -> Journal:
-    return Journal(store.spark, f"{stream_folder(store, name)}/versions")

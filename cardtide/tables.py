@@ -7,20 +7,14 @@ from dataclasses import dataclass, replace
 
 MONEY = "decimal(12,2)"
 
-KEY_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class Partition:
-    """The unit in which a stored table is rewritten, and the SQL that assigns a row to it.
-
-    ``buckets`` is the number of partitions, where that is fixed.
-    """
+    """A stored table's folders, such as its days, and the SQL that assigns a row to one."""
 
     name: str
     type: str
     expression: str
-    buckets: int = 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,6 +24,9 @@ class Table:
     Rows are identified by ``key``. The columns in ``keep_first`` stay as the key's first write
     left them; all others follow its last write. A first write that lands late or again still takes
     effect, unless ``first_is_final``.
+
+    Within a partition, rows are dealt into buckets by ``bucket_by``, or else by the key's first
+    column. The sum of the ``control`` column is the total by which the table is reconciled.
     """
 
     name: str
@@ -38,6 +35,8 @@ class Table:
     keep_first: tuple[str, ...] = ()
     first_is_final: bool = False
     partition: Partition | None = None
+    bucket_by: str | None = None
+    control: str | None = None
 
     @property
     def schema(self) -> str:
@@ -47,23 +46,28 @@ class Table:
     def keep_last(self) -> tuple[str, ...]:
         return tuple(name for name in self.columns if name not in self.key + self.keep_first)
 
+    @property
+    def content(self) -> tuple[str, ...]:
+        """The columns that say whether a row has changed."""
+        return self.keep_first + self.keep_last or self.key
+
+    @property
+    def bucket_column(self) -> str:
+        return self.bucket_by or self.key[0]
+
 
 def schema_of(columns: Mapping[str, str]) -> str:
     """The DDL text of named and typed columns."""
     return ", ".join(f"{name} {type_}" for name, type_ in columns.items())
 
 
-def by_hash_of(column: str) -> Partition:
-    """Buckets for a table without dates, so that a small batch rewrites only a part of it."""
-    return Partition("bucket", "int", f"int(crc32(string({column})) % {KEY_BUCKETS})", KEY_BUCKETS)
-
-
 BY_CAPTURE_DAY = Partition("captured_on", "date", "captured_on")
+BY_CAPTURE_MONTH = Partition("capture_month", "date", "trunc(captured_on, 'month')")
 BY_TREND_MONTH = Partition("trend_month", "date", "trunc(trend_date, 'month')")
 BY_HOUR_DAY = Partition(
     "hour_day", "date", "date_from_unix_date(int(floor(unix_seconds(hour_start) / 86400)))"
 )
-BY_BATCH = Partition("batch_id", "bigint", "batch_id")
+BY_LOAD_DAY = Partition("loaded_on", "date", "loaded_on")
 BY_RUN = Partition("run_block", "bigint", "shiftright(run_id, 4)")
 
 # Landed tables: raw, as fetched. Rows may arrive late, and may be delivered again unchanged.
@@ -160,7 +164,6 @@ CATALOG_CARDS = Table(
     },
     key=("card_id",),
     keep_first=("set_name", "set_id", "number", "image_small", "release_date"),
-    partition=by_hash_of("card_id"),
 )
 
 VARIANT_PRICES = Table(
@@ -176,6 +179,7 @@ VARIANT_PRICES = Table(
     },
     key=("card_id", "captured_on", "variant"),
     partition=BY_CAPTURE_DAY,
+    control="market_usd",
 )
 
 GRADED_CARDS = Table(
@@ -192,7 +196,7 @@ GRADED_CARDS = Table(
     },
     key=("tcgplayer_id",),
     keep_first=("number",),
-    partition=by_hash_of("tcgplayer_id"),
+    control="market_usd",
 )
 
 GRADE_PRICES = Table(
@@ -207,6 +211,7 @@ GRADE_PRICES = Table(
     },
     key=("tcgplayer_id", "captured_on", "grade"),
     partition=BY_CAPTURE_DAY,
+    control="median_usd",
 )
 
 TERM_INTEREST = Table(
@@ -214,6 +219,7 @@ TERM_INTEREST = Table(
     {"term": "string", "trend_date": "date", "interest": "int"},
     key=("term", "trend_date"),
     partition=BY_TREND_MONTH,
+    control="interest",
 )
 
 MARKET_INTEREST = Table(
@@ -231,6 +237,7 @@ MARKET_INTEREST = Table(
     keep_first=("tcgplayer_id", "card_name"),
     first_is_final=True,
     partition=BY_CAPTURE_DAY,
+    control="interest_mx",
 )
 
 EXCHANGE_RATES = Table(
@@ -249,7 +256,6 @@ LISTINGS = Table(
     },
     key=("listing_id",),
     keep_first=("first_seen",),
-    partition=by_hash_of("listing_id"),
 )
 
 LISTING_SNAPSHOTS = Table(
@@ -277,6 +283,7 @@ LISTING_SIGHTINGS = Table(
     },
     key=("search_term", "captured_on", "listing_id"),
     partition=BY_CAPTURE_DAY,
+    bucket_by="listing_id",
 )
 
 TERM_STATS = Table(
@@ -305,6 +312,7 @@ KEYWORD_STATS = Table(
     },
     key=("kind", "keyword", "captured_on"),
     partition=BY_CAPTURE_DAY,
+    bucket_by="keyword",
 )
 
 # The same figures for every day, over the listings seen on that day.
@@ -323,8 +331,72 @@ TERM_REQUESTS = Table(
     key=("search_term",),
 )
 
+CHANGE_LOG = Table(
+    "change_log",
+    {
+        "loaded_on": "date",
+        "table_name": "string",
+        "item_id": "string",
+        "series": "string",
+        "action": "string",
+        "changed_columns": "string",
+        "old_usd": MONEY,
+        "new_usd": MONEY,
+        "table_version": "bigint",
+    },
+    key=("item_id", "table_name", "series", "loaded_on", "table_version"),
+    partition=BY_LOAD_DAY,
+)
+
+CARD_LANGUAGES = Table(
+    "card_languages",
+    {"tcgplayer_id": "string", "language": "string"},
+    key=("tcgplayer_id", "language"),
+)
+
+WATCH_MATCHES = Table(
+    "watch_matches", {"request_key": "string", "tcgplayer_id": "string"}, key=("request_key",)
+)
+
+# Indexes: stored tables that only make other tables or landed rows cheap to find.
+
+CARD_HISTORY = replace(GRADE_PRICES, name="card_price_history", partition=BY_CAPTURE_MONTH)
+
+TERM_RUNS = Table("term_runs", {"term": "string", "run_id": "bigint"}, key=("term", "run_id"))
+
+LISTING_MENTIONS = Table(
+    "listing_mentions",
+    {"listing_id": "bigint", "kind": "string", "phrase": "string"},
+    key=("listing_id", "kind", "phrase"),
+)
+
+# These two are sorted by what is searched for, but dealt by the other column, which is never hot.
+CARD_WORDS = Table(
+    "card_words",
+    {"word": "string", "tcgplayer_id": "string"},
+    key=("word", "tcgplayer_id"),
+    bucket_by="tcgplayer_id",
+)
+
+WORD_GRAMS = Table(
+    "word_grams",
+    {"gram": "string", "word": "string", "start": "int"},
+    key=("gram", "word", "start"),
+    bucket_by="word",
+)
+
 # Stored tables that only the streams write.
 
+# What each ingest stream remembers. Beside the key, a row has the columns of a parsed entry.
+CATALOG_MEMORY = Table(
+    "catalog_memory",
+    {"subject": "string", "run_id": "bigint"},
+    key=("subject", "run_id"),
+    partition=BY_RUN,
+)
+
+GRADED_MEMORY = replace(CATALOG_MEMORY, name="graded_memory")
+
 MOVER_EVENTS = Table(
     "mover_events",
     {
@@ -336,6 +408,7 @@ MOVER_EVENTS = Table(
     },
     key=("run_id", "tcgplayer_id", "ingest_seq"),
     partition=BY_RUN,
+    bucket_by="ingest_seq",
 )
 
 MOVER_PROGRESS = Table(
@@ -350,6 +423,7 @@ MOVER_PROGRESS = Table(
     },
     key=("run_id", "tcgplayer_id"),
     partition=BY_RUN,
+    bucket_by="tcgplayer_id",
 )
 
 RESPONSE_LOG = Table(
@@ -379,22 +453,8 @@ FEED_HEALTH = Table(
     partition=BY_HOUR_DAY,
 )
 
-LAST_PRICES = Table(
-    "last_grade_prices",
-    {"tcgplayer_id": "string", "grade": "string", "captured_on": "date", "median_usd": MONEY},
-    key=("tcgplayer_id", "grade"),
-    partition=by_hash_of("tcgplayer_id"),
-)
-
 QUOTE_BOARD = Table(
     "quote_board",
-    {**LAST_PRICES.columns, "previous_on": "date", "previous_usd": MONEY},
-    key=LAST_PRICES.key,
-    partition=LAST_PRICES.partition,
-)
-
-PRICE_DROP_ALERTS = Table(
-    "price_drop_alerts",
     {
         "tcgplayer_id": "string",
         "grade": "string",
@@ -402,11 +462,18 @@ PRICE_DROP_ALERTS = Table(
         "median_usd": MONEY,
         "previous_on": "date",
         "previous_usd": MONEY,
-        "change_pct": "decimal(16,1)",
-        "batch_id": "bigint",
     },
+    key=("tcgplayer_id", "grade"),
+)
+
+# The same, as far as the alert log has checked.
+LAST_PRICES = replace(QUOTE_BOARD, name="last_grade_prices")
+
+PRICE_DROP_ALERTS = Table(
+    "price_drop_alerts",
+    {**QUOTE_BOARD.columns, "change_pct": "decimal(16,1)"},
     key=("tcgplayer_id", "grade", "captured_on"),
-    partition=BY_BATCH,
+    partition=BY_CAPTURE_MONTH,
 )
 
 CORE_TABLES = (
@@ -430,6 +497,16 @@ STORED_TABLES = {
         KEYWORD_STATS,
         KEYWORD_HISTORY,
         TERM_REQUESTS,
+        CHANGE_LOG,
+        CARD_LANGUAGES,
+        WATCH_MATCHES,
+        CARD_HISTORY,
+        TERM_RUNS,
+        LISTING_MENTIONS,
+        CARD_WORDS,
+        WORD_GRAMS,
+        CATALOG_MEMORY,
+        GRADED_MEMORY,
         MOVER_EVENTS,
         MOVER_PROGRESS,
         RESPONSE_LOG,

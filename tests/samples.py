@@ -83,6 +83,11 @@ def write_tables(folder: Path, parts: int = 1, **rows: Rows) -> str:
     return str(folder)
 
 
+def land(landing: str, name: str, *rows: Mapping | tuple, table: Table = tables.FEED_RESPONSES):
+    """Add a file to a table of :func:`write_tables`, or replace one."""
+    pq.write_table(arrow(table.columns, rows), f"{landing}/{table.name}.parquet/{name}.parquet")
+
+
 def response(feed: str, request_key: str, data: object = None, **overrides: object) -> dict:
     """A successful response that carries ``data``, landed after all built before it."""
     document = {"data": data}

@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 
 from cardtide import files
 from cardtide.operators.merge import merge, untracked, write_order
-from cardtide.scratch import scratch_path, staged
+from cardtide.scratch import materialize, scratch_path, staged, workspace
+from cardtide.session import run_together
 from cardtide.sources import Folder, Store, open_tables
 from cardtide.sources.folder import FILE_FORMATS
-from cardtide.tables import (
-    FEED_RESPONSES,
-    GRADE_PRICES,
-    GRADED_CARDS,
-    KEY_BUCKETS,
-    TERM_INTEREST,
-    Table,
-)
+from cardtide.tables import FEED_RESPONSES, GRADE_PRICES, GRADED_CARDS, TERM_INTEREST, Table
 from tests.comparing import tuples
 from tests.samples import at, day, frame, response, usd, write_tables
 
@@ -88,8 +82,9 @@ def test_an_upsert_writes_only_the_days_that_it_touches(spark, store, tmp_path):
 
     after = files_of(tmp_path)
     assert before.items() <= after.items()
-    new_folders = {path.parent.name for path in after.keys() - before.keys()}
-    assert new_folders == {"_commits", "version=2", "captured_on=2025-06-04"}
+    root = Path(store.path, GRADE_PRICES.name)
+    new_folders = {str(path.parent.relative_to(root)) for path in after.keys() - before.keys()}
+    assert new_folders == {"_commits", "version=2", "version=2/captured_on=2025-06-04/bucket=0"}
     assert medians(store.since(GRADE_PRICES, day(2))) == [
         (day(2), "psa10", usd(2)),
         (day(2), "psa9", None),
@@ -106,7 +101,7 @@ def test_a_batch_of_one_card_rewrites_one_bucket(spark, tmp_path):
         store.upsert(GRADED_CARDS, writes(spark, GRADED_CARDS, batch, order))
 
     buckets = [len(list(tmp_path.glob(f"s/graded_cards/version={n}/bucket=*"))) for n in (1, 2, 3)]
-    assert buckets == [1, KEY_BUCKETS, 1]
+    assert buckets == [1, 1, 1]
     assert tuples(store.read(GRADED_CARDS).groupBy("name").count()) == [("new", 2), ("old", 98)]
 
 
@@ -153,7 +148,7 @@ def test_earlier_versions_stay_readable_and_are_listed_once_unused(spark, store)
         return [row[2] for row in medians(store.read(GRADE_PRICES, version)) if row[0] == day(1)]
 
     assert [first_day(version) for version in range(4)] == [[1, 1], [10], [20], []]
-    assert [Path(path).parent.name for path in store.superseded(GRADE_PRICES)] == [
+    assert [Path(path).parents[1].name for path in store.superseded(GRADE_PRICES)] == [
         "version=1",
         "version=2",
     ]
@@ -254,7 +249,25 @@ def test_staged_tables_live_in_the_shared_folder_and_are_removed(spark):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_a_workspace_takes_the_scratch_tables_of_its_threads_with_it(spark):
+    def folder_of_a_table():
+        return Path(urlparse(materialize(spark.range(3), "rows").inputFiles()[0]).path).parent
+
+    with workspace(spark):
+        inside = [folder_of_a_table(), *run_together(spark, folder_of_a_table)]
+        assert all(folder.exists() for folder in inside)
+    assert not any(folder.exists() for folder in inside)
+    assert folder_of_a_table().parent == inside[0].parents[1]
+
+
+def test_writes_outside_their_stated_reach_are_refused(spark, store):
+    rows = writes(spark, GRADE_PRICES, HISTORY, order=1)
+    with pytest.raises(ValueError, match="outside their stated reach"):
+        store.upsert(GRADE_PRICES, rows, rows.where(F.col("captured_on") == day(1)))
+    assert store.version(GRADE_PRICES) == 0
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "rows")

@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardtide import cli, tables
+from cardtide.operators.merge import write_order
 from cardtide.plans import cards, listings, prices
 from cardtide.sources import Folder, Store
 from tests.comparing import tuples
+from tests.costs import measured
 from tests.samples import at, day, frame, graded_card, interest_frame, listing, response, usd
 
 
@@ -32,9 +34,10 @@ class Site:
         upsert = Store.upsert
 
         def upsert_then_stop(store, table, *args, **kwargs):
-            upsert(store, table, *args, **kwargs)
+            effect = upsert(store, table, *args, **kwargs)
             if table is after_writing:
                 raise OSError("stopped")
+            return effect
 
         with self.monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Store, "upsert", upsert_then_stop)
@@ -97,6 +100,54 @@ def test_a_detail_waits_for_its_list_and_a_better_list_corrects_it(site):
     assert site.stored(tables.GRADE_PRICES, "captured_on", "median_usd") == [(day(30), usd(10))]
 
 
+def test_a_download_keeps_only_its_frontier_and_its_batches_get_no_dearer(site, tmp_path):
+    def page(number):
+        return response("catalog", "s", [{"id": n} for n in range(1, 251)], page=number, total=9999)
+
+    site.land(tables.CATALOG_WATCH_SETS, (1, "s", "", True))
+    costs = []
+    for numbers in ([1], [2], [*range(3, 30), 2], [30]):
+        site.land(tables.FEED_RESPONSES, *map(page, numbers))
+        with measured(site.spark, tmp_path) as cost:
+            site.catch_up("catalog")
+        costs.append(cost.read)
+
+    assert costs[-1] <= costs[1]
+    assert site.stored(tables.CATALOG_MEMORY, "*") == [("s", 1)]
+
+
+def test_a_mover_keeps_its_winner_and_only_the_details_that_a_better_one_would_change(site):
+    def mover_list(category):
+        listed = [{"tcgPlayerId": card_id, "name": category} for card_id in ("whole", "bare")]
+        return response("mover_list", category, {category: listed})
+
+    fields = {"setName": "s", "cardNumber": "1", "rarity": "r", "imageCdnUrl400": "i"}
+    whole = graded_card("whole", "Own", prices={"market": 1}, **fields)
+    details = [response("mover_detail", "whole", whole)]
+    details += [response("mover_detail", "bare", graded_card("bare", "")) for _ in range(20)]
+    site.land(tables.GRADED_WATCH, (1,))
+    site.land(tables.FEED_RESPONSES, mover_list("newLows"), mover_list("newHighs"), *details)
+    site.catch_up("graded")
+    site.land(tables.FEED_RESPONSES, mover_list("mostActive"))
+    site.crash_then_catch_up("graded", after_writing=tables.GRADED_CARDS)
+
+    assert site.stored(tables.GRADED_MEMORY, "subject") == [("mover bare",)] * 3 + [("mover whole",)]
+    assert site.stored(tables.GRADED_CARDS, "name") == [("Own",), ("mostActive",)]
+
+
+def test_a_corrected_stored_price_raises_its_alert(site):
+    def alerts_after(order, prices):
+        rows = [("1", day(number), "psa9", price) for number, price in prices.items()]
+        writes = frame(site.spark, tables.GRADE_PRICES, rows).select("*", write_order(str(order)))
+        site.store.upsert(tables.GRADE_PRICES, writes)
+        site.catch_up("alerts")
+        return site.stored(tables.PRICE_DROP_ALERTS, "captured_on", "change_pct")
+
+    assert alerts_after(1, dict.fromkeys([1, 2, 3, 4], 100)) == []
+    assert alerts_after(2, {4: 50}) == [(day(4), -50)]
+    assert alerts_after(3, {1: 200, 4: 40}) == [(day(2), -50), (day(4), -60)]
+
+
 def test_a_late_frame_fills_gaps_but_does_not_undo_a_revision(site):
     site.land(tables.TRENDS_WATCH_TERMS, (1, "t", "", True))
     site.land(tables.INTEREST_FRAMES, *interest_frame("terms", "t", {"t": [50, None]}))
@@ -171,7 +222,8 @@ def test_late_and_replaced_prices_raise_and_withdraw_alerts_on_the_board(spark,
         return tuples(board.select("median_usd", "previous_usd", "alert"))
 
     site.land(tables.GRADED_WATCH, (1,))
-    site.land(tables.FEED_RESPONSES, search(10, 50), search(30, 50))
+    assert after(search(10, 50)) == [(50, None, False)]
+    site.land(tables.FEED_RESPONSES, search(30, 50))
     site.crash_then_catch_up("board", after_writing=tables.QUOTE_BOARD)
     assert after(search(20, 100)) == [(50, 100, True)]
     assert after(search(20, None, hour=13)) == [(50, 50, False)]
