@@ -3,15 +3,89 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtide.analytics.quotes import with_company_and_score
+from cardtide.feeds.responses import SEARCH, of_feeds
 from cardtide.functions.money import Rates, price_text
 from cardtide.functions.text import card_caption, words
-from cardtide.operators.matching import match_word_sets
+from cardtide.operators.matching import match_parts, match_word_sets
+from cardtide.operators.membership import narrowed
 from cardtide.operators.skew import join_skewed
+from cardtide.scratch import materialize
+
+# A search is in English unless it says otherwise, and so is a card that no search has found.
+ENGLISH, JAPANESE = LANGUAGES = ("english", "japanese")
+
+
+class TextIndex(NamedTuple):
+    """The ``words`` of every card, and the ``grams`` of every word."""
+
+    words: DataFrame
+    grams: DataFrame
+
+
+def asked_searches(responses: DataFrame) -> DataFrame:
+    """The ``search_text`` and ``language`` of every landed search, answered or not."""
+    language = f"if(language = '{JAPANESE}', language, '{ENGLISH}') AS language"
+    searches = of_feeds(responses, SEARCH)
+    return searches.selectExpr("ingest_seq", "request_key AS search_text", language)
+
+
+def found_languages(found: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each card that searches ``found`` with every ``language`` of those searches."""
+    cards = found.where("tcgplayer_id IS NOT NULL").select("ingest_seq", "tcgplayer_id")
+    languages = asked_searches(responses).select("ingest_seq", "language").distinct()
+    return join_skewed(cards, languages, ["ingest_seq"]).drop("ingest_seq").distinct()
+
+
+def with_languages(cards: DataFrame, languages: DataFrame) -> DataFrame:
+    """Each card once for every ``language`` that it has."""
+    return cards.join(languages, "tcgplayer_id", "left").fillna(ENGLISH, ["language"])
+
+
+def card_words(cards: DataFrame) -> DataFrame:
+    """Every card with each distinct ``word`` of its name, set and number."""
+    text = F.concat_ws(" ", "name", "set_name", "number")
+    return cards.select(F.explode(F.array_distinct(words(text))).alias("word"), "tcgplayer_id")
+
+
+def find_by_parts(
+    searches: DataFrame, cards: DataFrame, index: TextIndex, languages: DataFrame, count: int
+) -> DataFrame:
+    """Per distinct ``search_text`` and ``language``, its first cards by id, and how many match.
+
+    A card matches if each piece of the text lies within one of its words, and if it has the
+    search's language, unless that is null. Pieces are looked up in the vocabulary, where even the
+    most common name is one row. A card is then the set of the pieces and languages that it has.
+    """
+    tag = F.concat(F.lit("@"), "language")
+    asked = (
+        searches.select("search_text", "language")
+        .distinct()
+        .withColumn("pieces", F.sort_array(F.array_distinct(words("search_text"))))
+        .where(F.size("pieces") > 0)
+        .withColumn("query", F.array_compact(F.array_append("pieces", tag)))
+    )
+    asked = materialize(asked, "searches")
+    hits = materialize(match_parts(index.grams, asked.selectExpr("explode(pieces) piece")), "hits")
+    held = (
+        join_skewed(narrowed(index.words, "word", hits), hits, ["word"])
+        .groupBy("tcgplayer_id")
+        .agg(F.collect_set("piece").alias("pieces"))
+    )
+    tags = languages.groupBy("tcgplayer_id").agg(F.collect_set(tag).alias("tags"))
+    described = held.join(tags, "tcgplayer_id", "left").selectExpr(
+        "tcgplayer_id", f"concat(pieces, coalesce(tags, array('@{ENGLISH}'))) AS words"
+    )
+    answers = _first_matches(match_word_sets(materialize(described, "held"), asked), count)
+    shown = join_skewed(answers, cards, ["tcgplayer_id"])
+    return join_skewed(asked, shown, ["query"]).select(
+        "search_text", "language", "rank", "tcgplayer_id", "name", "set_name", "number", "matches"
+    )
 
 
 def find_cards(texts: DataFrame, cards: DataFrame, count: int) -> DataFrame:
@@ -31,13 +105,7 @@ def find_cards(texts: DataFrame, cards: DataFrame, count: int) -> DataFrame:
         "set_name",
         words(F.concat_ws(" ", "name", "set_name")).alias("words"),
     )
-    matches = match_word_sets(described, searches)
-    place = F.row_number().over(Window.partitionBy("query").orderBy("tcgplayer_id"))
-    answers = (
-        matches.withColumn("rank", place)
-        .where(F.col("rank") <= count)
-        .join(matches.groupBy("query").agg(F.count("tcgplayer_id").alias("matches")), "query")
-    )
+    answers = _first_matches(match_word_sets(described, searches), count)
     return join_skewed(searches, answers, ["query"]).select(
         "search_text", "rank", "tcgplayer_id", "name", "set_name", "matches"
     )
@@ -112,3 +180,12 @@ def frequent_texts(searches: DataFrame, least_share: float) -> DataFrame:
     )
     total = counts.agg(F.sum("searches")).scalar()
     return counts.where(F.col("searches") >= total * F.lit(Decimal(str(least_share))))
+
+
+def _first_matches(matches: DataFrame, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("query").orderBy("tcgplayer_id"))
+    return (
+        matches.withColumn("rank", place)
+        .where(F.col("rank") <= count)
+        .join(matches.groupBy("query").agg(F.count("tcgplayer_id").alias("matches")), "query")
+    )

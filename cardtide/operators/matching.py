@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.functions.text import phrases
+from cardtide.operators.membership import narrowed
 from cardtide.operators.skew import join_skewed, with_group_totals
 from cardtide.scratch import materialize
 
 # Up to this many queries, trying them all on a text is cheaper than joining on one more word.
 CROWD = 100
 
+GRAM_LENGTH = 3
+
 
 def match_phrases(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Pair each text with the ``wanted`` rows whose ``phrase`` occurs among its ``words``.
@@ -34,6 +37,32 @@ def match_phrases(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_skewed(runs, wanted, ["phrase"])
 
 
+def gram_index(words: DataFrame) -> DataFrame:
+    """Each distinct ``word`` with every ``gram`` of up to three characters, and its ``start``."""
+    return (
+        words.select("word")
+        .distinct()
+        .selectExpr("word", "explode(sequence(1, length(word))) AS start")
+        .selectExpr("*", f"explode(sequence(1, {GRAM_LENGTH})) AS length")
+        .where("start + length - 1 <= length(word)")
+        .selectExpr("substring(word, start, length) AS gram", "word", "start")
+    )
+
+
+def match_parts(grams: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Pair each ``piece`` with every ``word`` of a :func:`gram_index` that contains it.
+
+    The index leads from a piece's first trigram to the places where it may start. There, a word is
+    cut to each length that such pieces have, and only an equal cut matches. So a common trigram
+    never brings all its pieces together with all its words.
+    """
+    asked = pieces.select("piece").distinct()
+    shapes = asked.selectExpr(f"left(piece, {GRAM_LENGTH}) AS gram", "length(piece) AS length")
+    places = join_skewed(narrowed(grams, "gram", shapes), shapes.distinct(), ["gram"])
+    cuts = places.selectExpr("substring(word, start, length) AS piece", "word")
+    return join_skewed(cuts, asked, ["piece"]).distinct()
+
+
 def match_word_sets(texts: DataFrame, queries: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Pair each text with every distinct ``query`` (an array of words) that its ``words`` contain.
 

@@ -11,6 +11,7 @@ from cardtide.analytics import audit, identity, search
 from cardtide.feeds import graded
 from cardtide.feeds.rates import current_rates
 from cardtide.feeds.responses import SEARCH, of_feeds
+from cardtide.loads import archive
 from cardtide.sources import Location, Tables, open_tables
 from cardtide.tables import (
     CATALOG_CARDS,
@@ -23,15 +24,36 @@ from cardtide.tables import (
 
 
 def card_search(
-    spark: SparkSession, location: Location, texts: Sequence[str] | None = None, count: int = 5
+    spark: SparkSession,
+    location: Location,
+    texts: Sequence[str] | None = None,
+    count: int = 5,
+    partial: bool = False,
+    language: str | None = None,
 ) -> DataFrame:
-    """The first stored cards that match the given texts, or every text that users searched for."""
+    """The first stored cards that match the given texts, or every text that users searched for.
+
+    Whole words must match name or set. With ``partial``, parts of words do, and the number too.
+    With a ``language``, only the cards that searches in that language have found are considered;
+    cards that no search has found are English.
+    """
+    if language not in (None, *search.LANGUAGES):
+        raise ValueError(f"the language must be {' or '.join(search.LANGUAGES)}")
     tables = open_tables(spark, location)
     if texts is None:
         asked = of_feeds(tables.read(FEED_RESPONSES), SEARCH).select("request_key")
     else:
         asked = spark.range(1).select(F.explode(F.lit(list(texts)).cast("array<string>")))
-    return search.find_cards(asked.toDF("search_text"), tables.read(GRADED_CARDS), count)
+    asked, cards = asked.toDF("search_text"), tables.read(GRADED_CARDS)
+    unknown = cards.selectExpr("tcgplayer_id", "'' AS language").limit(0)
+    languages = archive.card_languages(tables) if language else unknown
+    if partial:
+        asked = asked.withColumn("language", F.lit(language).cast("string"))
+        found = search.find_by_parts(asked, cards, archive.text_index(tables), languages, count)
+        return found.drop("language", "number")
+    if language:
+        cards = search.with_languages(cards, languages).where(F.col("language") == language)
+    return search.find_cards(asked, cards, count)
 
 
 def search_result_cards(
