@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardtide.analytics import GRADE_SERIES
 from cardtide.functions.text import card_label
 from cardtide.operators.series import count_days, in_time
-from cardtide.operators.skew import with_group_totals
+from cardtide.operators.skew import join_skewed, with_group_totals
 from cardtide.scratch import materialize
 
 # A chart opens on these grades or, for a card with neither, on its first few.
@@ -53,6 +53,24 @@ def spans(priced_rows: DataFrame) -> DataFrame:
     )
 
 
+def watched_ranges(watched: DataFrame, priced_rows: DataFrame) -> DataFrame:
+    """Per watch entry and grade of its card: the first, last, lowest and highest price.
+
+    An entry whose card has no price gets one row with no days.
+    """
+    ranges = priced_rows.groupBy(*GRADE_SERIES).agg(
+        F.count("*").cast("int").alias("priced_days"),
+        F.min("captured_on").alias("first_on"),
+        F.min_by("median_usd", "captured_on").alias("first_usd"),
+        F.max("captured_on").alias("last_on"),
+        F.max_by("median_usd", "captured_on").alias("last_usd"),
+        F.min("median_usd").alias("low_usd"),
+        F.max("median_usd").alias("high_usd"),
+    )
+    report = join_skewed(watched, ranges, ["tcgplayer_id"], "left").fillna(0, ["priced_days"])
+    return report.select("watch_id", "grade", *ranges.drop("grade").columns)
+
+
 def default_grades(rows: DataFrame) -> DataFrame:
     """Of rows with a card and a grade, those in the grades that the card's chart opens on."""
     card = Window.partitionBy("tcgplayer_id")

@@ -16,6 +16,7 @@ from cardtide.analytics import (
     signals,
     sketches,
 )
+from cardtide.loads.history import prices_of
 from cardtide.sources import Location, open_tables
 from cardtide.tables import CATALOG_CARDS, GRADE_PRICES, GRADED_CARDS, VARIANT_PRICES
 
@@ -30,10 +31,21 @@ def price_history_chart(
 ) -> DataFrame:
     """Every card's price history in its default grades, and whether it is long enough to chart."""
     tables = open_tables(spark, location)
-    priced = history.priced(tables.read(GRADE_PRICES), card_ids)
+    priced = history.priced(prices_of(tables, card_ids))
     return history.chart(priced, tables.read(GRADED_CARDS), grades)
 
 
+def card_price_history(
+    spark: SparkSession,
+    location: Location,
+    card_ids: Sequence[str] | None = None,
+    grades: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every known price of the given cards, or of all, by card, date and grade."""
+    prices = prices_of(open_tables(spark, location), card_ids)
+    return history.priced(prices, grades=grades).orderBy(*GRADE_PRICES.key)
+
+
 def default_grades(spark: SparkSession, location: Location) -> DataFrame:
     """The grades that each card's chart opens on, with the first and last day priced in each."""
     tables = open_tables(spark, location)

@@ -22,6 +22,8 @@ WHERE list_contains(
     if(list_has_any(grades, ['psa10', 'psa9']), ['psa10', 'psa9'], grades[:3]), grade)
 """
 
+CARD_PRICE_HISTORY = f"SELECT * FROM {_PRICED}"
+
 DEFAULT_GRADES = f"""
 SELECT tcgplayer_id, grade, min(captured_on) AS first_day, max(captured_on) AS last_day
 FROM {_PRICED} JOIN graded_cards USING (tcgplayer_id) GROUP BY tcgplayer_id, grade
