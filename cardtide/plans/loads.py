@@ -13,18 +13,25 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtide.analytics import MONTH_DAYS
+from cardtide.analytics import MONTH_DAYS, history, search
 from cardtide.feeds import catalog, graded, watchlists
 from cardtide.functions.grades import RESALE_GRADES
+from cardtide.loads import archive
 from cardtide.loads.cards import load_catalog, load_graded
+from cardtide.loads.change_log import load_by_day
+from cardtide.loads.history import load_history
 from cardtide.loads.interest import load_market_interest, load_term_interest
 from cardtide.loads.listings import load_listings, refresh_marketplace
 from cardtide.loads.refresh import Refresh
+from cardtide.loads.reports import require_complete
 from cardtide.scratch import staged
 from cardtide.sources import Location, Store, Tables, open_store, open_tables
 from cardtide.tables import (
+    CARD_HISTORY,
+    CARD_LANGUAGES,
     CATALOG_CARDS,
     CATALOG_WATCH_SETS,
+    CHANGE_LOG,
     FEED_RESPONSES,
     GRADE_PRICES,
     GRADED_CARDS,
@@ -35,6 +42,7 @@ from cardtide.tables import (
     MARKET_INTEREST,
     TERM_INTEREST,
     VARIANT_PRICES,
+    WATCH_MATCHES,
     Table,
 )
 
@@ -121,11 +129,41 @@ def daily_refresh(
     """Run all card and interest loads as one restartable refresh; return what changed per table."""
     landing, target = _open(spark, location, store)
     refresh = Refresh(landing, target, full)
-    if errors := [f"{report.job}: {report.error}" for report in refresh.run() if report.error]:
-        raise RuntimeError(f"the refresh is incomplete; run it again to resume. {errors}")
+    require_complete(refresh.run())
     return refresh.changes()
 
 
+def store_change_log(
+    spark: SparkSession, location: Location, store: str | None = None
+) -> DataFrame:
+    """Load cards and prices one capture day at a time; return what each load added or changed."""
+    landing, target = _open(spark, location, store)
+    load_by_day(landing, target)
+    return target.read(CHANGE_LOG).drop("table_version")
+
+
+def archive_search(
+    spark: SparkSession, location: Location, store: str | None = None, count: int = 5
+) -> DataFrame:
+    """Archive and index the cards that searches found; answer every search by parts of words."""
+    landing, target = _open(spark, location, store)
+    archive.load_archive(landing, target)
+    asked = search.asked_searches(landing.read(FEED_RESPONSES))
+    cards, languages = target.read(GRADED_CARDS), target.read(CARD_LANGUAGES)
+    return search.find_by_parts(asked, cards, archive.text_index(target), languages, count)
+
+
+def watchlist_price_report(
+    spark: SparkSession, location: Location, store: str | None = None
+) -> DataFrame:
+    """File all grade prices by card; return each watched card's last price against its history."""
+    landing, target = _open(spark, location, store)
+    load_history(landing, target)
+    watched = watchlists.watched_card_ids(target.read(GRADED_WATCH), target.read(WATCH_MATCHES))
+    prices = target.matching(CARD_HISTORY, watched.select("tcgplayer_id").distinct())
+    return history.watched_ranges(watched, history.priced(prices))
+
+
 def merge_catalog(spark: SparkSession, location: Location, store: str | None = None) -> DataFrame:
     """Upsert only the catalog; a known card changes just its name, rarity and shop link."""
     landing, target = _open(spark, location, store)

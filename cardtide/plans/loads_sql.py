@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from cardtide.plans.common_sql import NEWEST_FIRST, recent, utc_date
+from cardtide.plans.common_sql import NEWEST_FIRST, recent, utc_date, words
 from cardtide.plans.demand_sql import term_request_plan
 from cardtide.plans.feeds_sql import (
     CATALOG_WRITES,
     CLEAN_PRICES,
     GRADED_WRITES,
     INTEREST_UNPIVOT,
+    LOOKUP_RESULTS,
     grades_of,
     watched,
 )
@@ -71,9 +72,13 @@ MERGE_CATALOG = _upsert(
     "set_name, set_id, number, image_small, release_date",
 )
 
+_VARIANT_WRITES = f"""
+SELECT * FROM ({CLEAN_PRICES}) JOIN ({CATALOG_WRITES}) USING (ingest_seq, entry_no, card_id)
+"""
+
 MERGE_VARIANT_PRICES = _upsert(
     "catalog_price_snapshots",
-    f"SELECT * FROM ({CLEAN_PRICES}) JOIN ({CATALOG_WRITES}) USING (ingest_seq, entry_no, card_id)",
+    _VARIANT_WRITES,
     "card_id, captured_on, variant, market_usd, low_usd, mid_usd, high_usd",
     "card_id, captured_on, variant",
 )
@@ -121,7 +126,7 @@ def _changes(table: str, value: str) -> str:
     FROM new_{table}"""
 
 
-DAILY_REFRESH = f"""
+REFRESHED_TABLES = f"""
 WITH new_catalog_cards AS MATERIALIZED ({MERGE_CATALOG}),
     new_catalog_price_snapshots AS MATERIALIZED ({MERGE_VARIANT_PRICES}),
     new_graded_cards AS MATERIALIZED ({MERGE_GRADED_CARDS}),
@@ -129,6 +134,10 @@ WITH new_catalog_cards AS MATERIALIZED ({MERGE_CATALOG}),
     new_trends_snapshots AS MATERIALIZED ({TERM_INTEREST_INGEST}),
     new_market_trends AS MATERIALIZED (
         {_market_interest("new_graded_cards", "new_graded_price_snapshots")})
+"""
+
+DAILY_REFRESH = f"""
+{REFRESHED_TABLES}
 {_changes("catalog_cards", "NULL::INT")}
 UNION ALL {_changes("catalog_price_snapshots", "market_usd")}
 UNION ALL {_changes("graded_cards", "market_usd")}
@@ -143,3 +152,116 @@ FROM {recent("graded_price_snapshots", 30)} WHERE grade IN ('psa9', 'psa10', 'cg
 """
 
 MARKETPLACE_REFRESH = KEYWORD_HISTORY
+
+
+def _daily_changes(
+    table: str, writes: str, item: str, series: str | None, compared: str, price: str
+) -> str:
+    """Each key's last write of a day against its row before: the stored one, or an earlier day's."""
+    key = f"{item}, captured_on, {series}" if series else item
+    differing = (
+        f"if({name} IS DISTINCT FROM lag({name}) OVER loads, '{name}', NULL)"
+        for name in compared.split(", ")
+    )
+    return f"""(
+    WITH states AS (
+        SELECT NULL::DATE AS loaded_on, {key}, {compared} FROM {table}
+        UNION ALL
+        SELECT captured_on, {key}, {compared}
+        FROM (SELECT *, {utc_date()} AS captured_on FROM ({writes}))
+        QUALIFY row_number() OVER (PARTITION BY {key}, captured_on {NEWEST_FIRST}, entry_no DESC) = 1
+    ), compared AS (
+        SELECT *, row_number() OVER loads = 1 AS is_new, lag({price}) OVER loads AS old_usd,
+            concat_ws(',', {", ".join(differing)}) AS differing
+        FROM states WINDOW loads AS (PARTITION BY {key} ORDER BY loaded_on NULLS FIRST)
+    )
+    SELECT loaded_on, '{table}' AS table_name, {item} AS item_id,
+        {series or "NULL"}::VARCHAR AS series, if(is_new, 'insert', 'update') AS action,
+        if(is_new, NULL, differing) AS changed_columns, old_usd, {price} AS new_usd
+    FROM compared WHERE loaded_on IS NOT NULL AND (is_new OR differing != ''))"""
+
+
+STORE_CHANGE_LOG = " UNION ALL ".join(
+    [
+        _daily_changes(
+            "catalog_cards",
+            CATALOG_WRITES,
+            "card_id",
+            None,
+            "name, rarity, tcgplayer_url",
+            "NULL::DECIMAL(12,2)",
+        ),
+        _daily_changes(
+            "catalog_price_snapshots",
+            _VARIANT_WRITES,
+            "card_id",
+            "variant",
+            "high_usd, low_usd, market_usd, mid_usd",
+            "market_usd",
+        ),
+        _daily_changes(
+            "graded_cards",
+            GRADED_WRITES,
+            "tcgplayer_id",
+            None,
+            "image_url, market_usd, name, rarity, set_name",
+            "market_usd",
+        ),
+        _daily_changes(
+            "graded_price_snapshots",
+            f"SELECT * FROM {grades_of(f'({GRADED_WRITES})')}",
+            "tcgplayer_id",
+            "grade",
+            "average_usd, median_usd, sales_count",
+            "median_usd",
+        ),
+    ]
+)
+
+ARCHIVE_SEARCH = f"""
+WITH cards AS MATERIALIZED (
+    {_graded_cards(f"SELECT * FROM ({GRADED_WRITES}) WHERE feed = 'search'")}
+), searches AS (
+    SELECT ingest_seq, request_key AS search_text,
+        if(language = 'japanese', 'japanese', 'english') AS language
+    FROM feed_responses WHERE feed = 'search'
+), spoken AS (
+    SELECT DISTINCT tcgplayer_id, language FROM ({LOOKUP_RESULTS}) JOIN searches USING (ingest_seq)
+), described AS MATERIALIZED (
+    SELECT tcgplayer_id, coalesce(language, 'english') AS language,
+        lower(concat_ws(' ', name, set_name, number)) AS description
+    FROM cards LEFT JOIN spoken USING (tcgplayer_id)
+), asked AS MATERIALIZED (
+    SELECT search_text, language, unnest(pieces) AS piece, len(pieces) AS needed FROM (
+        SELECT DISTINCT search_text, language, list_sort(list_distinct({words("search_text")}))
+            AS pieces
+        FROM searches)
+), found AS (
+    SELECT search_text, language, tcgplayer_id FROM asked JOIN described USING (language)
+    WHERE contains(description, piece)
+    GROUP BY search_text, language, tcgplayer_id, needed HAVING count(*) = needed
+)
+SELECT search_text, language,
+    row_number() OVER (PARTITION BY search_text, language ORDER BY tcgplayer_id)::INT AS rank,
+    tcgplayer_id, name, set_name, number,
+    count(*) OVER (PARTITION BY search_text, language) AS matches
+FROM found JOIN cards USING (tcgplayer_id) QUALIFY rank <= 5
+"""
+
+WATCHLIST_PRICE_REPORT = f"""
+WITH found AS (
+    SELECT request_key, first(tcgplayer_id {NEWEST_FIRST}) AS found_id FROM ({LOOKUP_RESULTS})
+    WHERE feed = 'watch' AND tcgplayer_id IS NOT NULL GROUP BY request_key
+), entries AS (
+    SELECT id AS watch_id, coalesce(found_id, nullif(tcgplayer_id, '')) AS tcgplayer_id
+    FROM graded_watch
+    LEFT JOIN found ON request_key = if(tcgplayer_id != '', tcgplayer_id, search_name) WHERE active
+)
+SELECT watch_id, grade, tcgplayer_id, count(median_usd)::INT AS priced_days,
+    min(captured_on) AS first_on, arg_min(median_usd, captured_on) AS first_usd,
+    max(captured_on) AS last_on, arg_max(median_usd, captured_on) AS last_usd,
+    min(median_usd) AS low_usd, max(median_usd) AS high_usd
+FROM entries
+LEFT JOIN (FROM ({MERGE_GRADE_PRICES}) WHERE median_usd IS NOT NULL) USING (tcgplayer_id)
+GROUP BY watch_id, grade, tcgplayer_id
+"""
