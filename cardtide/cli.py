@@ -20,12 +20,17 @@ from types import NoneType, UnionType
 from pyspark.sql import SparkSession
 
 from cardtide import plans
+from cardtide.loads.archive import load_archive
 from cardtide.loads.cards import GRADED_JOBS, load_catalog, load_graded, load_rates
+from cardtide.loads.change_log import load_by_day
+from cardtide.loads.history import load_history
 from cardtide.loads.interest import load_market_interest, load_term_interest
 from cardtide.loads.listings import load_listings, refresh_marketplace
+from cardtide.loads.publishing import publish
 from cardtide.loads.quarantine import sort_responses
 from cardtide.loads.refresh import Refresh
 from cardtide.loads.reports import JobReport
+from cardtide.plans.dashboard import REPORTS
 from cardtide.session import build_session
 from cardtide.sources import Folder, Store, Tables, open_tables
 from cardtide.sources.folder import FILE_FORMATS, write_files
@@ -41,6 +46,9 @@ LOADS = {
     "listings": load_listings,
     "marketplace": refresh_marketplace,
     "rates": load_rates,
+    "days": load_by_day,
+    "archive": load_archive,
+    "history": load_history,
 }
 
 # Each stream's landed table and function. Ingest streams also need the watchlists.
@@ -84,11 +92,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> list[JobReport]:
     refresh = Refresh(*_places(spark, args), args.full)
     reports = refresh.run()
     refresh.changes().show(truncate=False)
+    if args.publish and not any(report.error for report in reports):
+        reports += publish(refresh.store, args.publish, REPORTS)
     return reports
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    landing, store = Folder(spark, args.landing), Store.open(spark, args.store, args.seed)
+    landing, store = Folder(spark, args.landing), _store(spark, args)
     table, run = {**INGEST_STREAMS, **WATCHING_STREAMS}[args.stream]
     if args.stream == "alerts" and not landing.has(table):
         alerts.alert_on_stored_prices(store)
@@ -121,9 +131,14 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
             print(folder)
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    if args.bucket_mb < 0:
+        raise ValueError("--bucket-mb must not be negative")
+    return Store.open(spark, args.store, args.seed, args.bucket_mb * 2**20)
+
+
 def _places(spark: SparkSession, args: argparse.Namespace) -> tuple[Tables, Store]:
-    landing = Folder(spark, args.landing)
-    store = Store.open(spark, args.store, args.seed)
+    landing, store = Folder(spark, args.landing), _store(spark, args)
     return WholeRuns.fetched_since(landing, args.since) if args.since else landing, store
 
 
@@ -133,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     writing = argparse.ArgumentParser(add_help=False, parents=[reading])
     writing.add_argument("--store", required=True, help="store to write; started if it is new")
     writing.add_argument("--seed", help="folder of existing tables for a new store to rest on")
+    writing.add_argument("--bucket-mb", type=int, default=0, help="the unit that a write rewrites")
     loading = argparse.ArgumentParser(add_help=False, parents=[writing])
     loading.add_argument("--since", type=date.fromisoformat, help="skip runs that ended earlier")
 
@@ -151,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, "run all card and interest loads", loading)
     refresh.add_argument("--full", action="store_true", help="also reload unchanged files")
+    refresh.add_argument("--publish", help="folder in which to publish the dashboard's reports")
 
     stream = command("stream", _stream, "process the files that landed since last time", writing)
     stream.add_argument("stream", choices=[*INGEST_STREAMS, *WATCHING_STREAMS])

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_AREAS = ("prices", "history", "demand", "listings", "cards", "models", "feeds", "loads", "streams")
+_AREAS = "prices history demand listings cards models feeds loads dashboard streams".split()
 
 
 def by_name() -> dict[str, Callable[..., DataFrame]]:

@@ -61,7 +61,9 @@ def grade_ladder(spark: SparkSession, location: Location) -> DataFrame:
     return ladder.orderBy(*quotes.ladder_order())
 
 
-def best_seller_board(spark: SparkSession, location: Location, count: int = 12) -> DataFrame:
+def best_seller_board(
+    spark: SparkSession, location: Location, count: int = 12, with_prices: bool = False
+) -> DataFrame:
     """The best-selling graded cards with their top PSA prices in three currencies."""
     tables = open_tables(spark, location)
     ladder = quotes.ladder(tables.recent(GRADE_PRICES), tables.read(GRADED_CARDS))
@@ -72,6 +74,7 @@ def best_seller_board(spark: SparkSession, location: Location, count: int = 12)
         "sales",
         *(price_text(grade, rates).alias(f"{grade}_text") for grade in quotes.LADDER_GRADES),
         "premium_pct",
+        *(quotes.LADDER_GRADES if with_prices else ()),
     )
 
 

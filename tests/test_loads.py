@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import shutil
-import zlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,17 +11,18 @@ import pytest
 from cardtide import cli, tables
 from cardtide.loads.interest import load_market_interest
 from cardtide.loads.listings import load_listings
+from cardtide.loads.publishing import Edition
 from cardtide.loads.refresh import Refresh
 from cardtide.plans import loads, loads_sql
 from cardtide.sources import Folder, Store
 from tests.comparing import assert_same, run_sql, tuples
 from tests.samples import (
-    arrow,
     at,
     day,
     frame,
     graded_card,
     interest_frame,
+    land,
     listing,
     response,
     write_tables,
@@ -94,7 +94,9 @@ COUNTS = {
     "listings": {"results": 1},
     "marketplace": {"results": 1},
     "rates": {"saved": 1},
+    "days": {"added": 1, "changed": 0},
 }
+COUNTS |= {"archive": COUNTS["search"], "history": COUNTS["watch"]}
 
 
 @pytest.mark.parametrize("job", cli.LOADS)
@@ -154,8 +156,8 @@ def test_a_load_can_skip_earlier_days_and_leaves_folders_to_remove(spark, run, t
 
     unused = run("unused", "--store", store)[1].splitlines()
     assert unused == [
-        f"{store}/graded_cards/version=1/bucket={zlib.crc32(b'after') % tables.KEY_BUCKETS}",
-        f"{store}/graded_price_snapshots/version=1/captured_on=2025-06-30",
+        f"{store}/graded_cards/version=1/bucket=0",
+        f"{store}/graded_price_snapshots/version=1/captured_on=2025-06-30/bucket=0",
     ]
     for folder in unused:
         shutil.rmtree(folder)
@@ -186,10 +188,6 @@ def test_a_run_across_midnight_is_loaded_whole_from_either_day_on(spark, run, tm
     assert tuples(names) == [("mostActive",), ("on page 2",)]
 
 
-def land(landing, name, *rows, table=tables.FEED_RESPONSES):
-    pq.write_table(arrow(table.columns, rows), f"{landing}/{table.name}.parquet/{name}.parquet")
-
-
 def test_a_refresh_loads_the_runs_that_new_files_touch_and_notices_edits(spark, tmp_path):
     landing = write_tables(
         tmp_path / "landing area",
@@ -228,7 +226,7 @@ def test_a_refresh_resumes_after_a_stop_and_can_be_repeated(
     def fail_on_grade_prices(store, table, *arguments):
         if table is tables.GRADE_PRICES:
             raise OSError("storage went away")
-        upsert(store, table, *arguments)
+        return upsert(store, table, *arguments)
 
     with monkeypatch.context() as patch:
         patch.setattr(Store, "upsert", fail_on_grade_prices)
@@ -244,7 +242,8 @@ def test_a_refresh_resumes_after_a_stop_and_can_be_repeated(
     assert [row.search_term for row in store.read(tables.MARKET_INTEREST).collect()] == ["mirel ex"]
 
     refreshed = contents(store)
-    assert run("refresh", *places, "--full")[0] == 0
+    assert run("refresh", *places, "--full", "--publish", tmp_path / "reports")[0] == 0
+    assert Edition(spark, str(tmp_path / "reports")).read("weekly_drops").first().change_pct == -20
     assert store.version(tables.CATALOG_CARDS) == 2
     assert contents(store) == refreshed
 
