@@ -4,14 +4,16 @@ Abuse often names groups of people, so a plain classifier learns to flag the nam
 Here every labelled sentence that names a group is paired with the same sentence about other
 groups, and training penalises the squared difference between their scores.
 
-The model is a sparse logistic regression on words and word stems. Spark counts the features of the
-labelled sample, picks the telling ones, and sums the pairs' penalty into a small matrix. Only those
-bounded results are fitted on one machine. Scoring needs no shuffle.
+The model is a sparse logistic regression on words and word stems. A text is judged by its worst
+window of a few hundred words, so that faint hints do not add up over a long one. Spark counts the
+features of the labelled sample, keeps all the telling ones, and sums the pairs' penalty into a small
+matrix. Only those results of the bounded sample are fitted on one machine. Scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import batched
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtide.llm.batches import Batches, Lists, chunks, expose_package, map_batches, utf8
+from cardtide.llm.batches import Batches, Lists, chunks, count_up, expose_package, map_batches, utf8
 from cardtide.llm.frames import unpack, whole_row
 from cardtide.llm.identity_terms import Swapper
 from cardtide.llm.words import Words, distinct, folding
@@ -31,10 +33,14 @@ from cardtide.session import run_together
 
 THRESHOLD = 0.5
 
+# A window is two neighbouring segments of this many words.
+SEGMENT_WORDS = 256
+
 _STEM_BYTES = (4, 5, 6, 7)
 _AT_PUNCTUATION = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _WIDE_PUNCTUATION = re.compile("[\u0080-\u00bf\u2000-\u206f\u3000-\u303f]")
 _PAIRS_AT_ONCE = 64
+_WHOLE = 2**31
 
 
 @dataclass(frozen=True)
@@ -42,14 +48,13 @@ class Training:
     """How to fit the classifier.
 
     It learns from at most ``max_examples`` labelled documents, drawn by a hash of their ids. Its
-    features are those, at most ``max_features``, that lean to the toxic ones with a G statistic of
-    ``min_evidence`` or more. ``pairing`` weighs the mean squared change of the logit under the
-    swaps of ``swapper`` against the mean log loss; 0 gives a plain classifier. ``l1`` and ``l2``
-    penalise the weights, against the summed log loss.
+    features are all that lean to the toxic ones with a G statistic of ``min_evidence`` or more.
+    ``pairing`` weighs the mean squared change of the logit under the swaps of ``swapper`` against
+    the mean log loss; 0 gives a plain classifier. ``l1`` and ``l2`` penalise the weights, against
+    the summed log loss.
     """
 
     max_examples: int = 20_000
-    max_features: int = 4096
     min_evidence: float = 3.84
     pairing: float = 1.0
     swapper: Swapper = field(default_factory=Swapper)
@@ -72,9 +77,33 @@ class _Sparse(NamedTuple):
         return _Sparse(self.columns, self.rows, self.values)
 
 
+class _Texts(NamedTuple):
+    """How often each segment has each feature, and each text's numbers of segments and words."""
+
+    counts: _Sparse
+    segments: np.ndarray
+    words: np.ndarray
+
+    def damped(self) -> _Sparse:
+        return self.counts._replace(values=np.log1p(self.counts.values, dtype=float))
+
+    def lengths(self) -> np.ndarray:
+        """The damped number of words in a window of each text."""
+        return np.log1p(np.minimum(self.words, 2 * SEGMENT_WORDS))
+
+    def worst_windows(self, evidence: np.ndarray) -> _Sparse:
+        """A row per text that marks its two neighbouring segments with the most evidence."""
+        segments = Lists.of_sizes(evidence, self.segments)
+        has_next = np.diff(segments.owners, append=-1) == 0
+        windows = evidence + np.roll(evidence, -1) * has_next
+        firsts = np.lexsort((-windows, segments.owners))[segments.bounds[:-1]]
+        chosen = np.concatenate([firsts, firsts[has_next[firsts]] + 1])
+        return _Sparse(segments.owners[chosen], chosen, np.ones(len(chosen)))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Ascending feature hashes with their weights, a weight for the text's length, and a bias."""
+    """Ascending feature hashes with their weights, a weight for a window's length, and a bias."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -82,8 +111,10 @@ class ToxicityModel:
     bias: float
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
-        counts, lengths = _encode(texts, self.features)
-        evidence = counts.times(self.weights, len(texts))
+        encoded = _encode(texts, self.features)
+        by_segment = encoded.damped().times(self.weights, encoded.segments.sum())
+        evidence = encoded.worst_windows(by_segment).times(by_segment, len(texts))
+        lengths = encoded.lengths()
         return _sigmoid(evidence + self.length_weight * lengths + self.bias) * (lengths > 0)
 
 
@@ -111,17 +142,18 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         features = _telling_features(examples, training)
         encoded, penalty = run_together(
             docs.sparkSession,
-            lambda: _encode_examples(examples, features, training.max_examples),
+            lambda: _encode_examples(examples, features),
             lambda: _pairing_penalty(examples, features, training.swapper),
         )
-    return _fit(features, encoded, penalty, training)
+    return _fit(features, *encoded, penalty, training)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with the toxicity ``score`` of its whole text, from 0 to 1.
 
-    A text that is null or has no words scores 0. Repeated rows are all scored, and alike. An empty
-    table stays empty, and a column that is already named ``score`` is replaced.
+    A text that is null or has no words scores 0. Every window of a very long text is looked at, and
+    the worst counts. Repeated rows are all scored, and alike. An empty table stays empty, and a
+    column that is already named ``score`` is replaced.
     """
 
     def score_texts(texts: pa.Array) -> pa.Array:
@@ -139,9 +171,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return unpack(scored.where(F.col("score") < threshold))
 
 
-def _hashed_features(texts: Sequence[bytes]) -> Iterator[Lists]:
+def _words(texts: Sequence[bytes]) -> Words:
+    return Words([text if text.isascii() else _fold_wide(text) for text in texts], _AT_PUNCTUATION)
+
+
+def _hashed_features(words: Words) -> Iterator[Lists]:
     """The texts' words, and then their stems of each length, all in lower case."""
-    words = Words([text if text.isascii() else _fold_wide(text) for text in texts], _AT_PUNCTUATION)
     yield words.hashes()
     yield from map(words.stems, _STEM_BYTES)
 
@@ -150,25 +185,28 @@ def _fold_wide(text: bytes) -> bytes:
     return _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").lower()).encode()
 
 
-def _encode(texts: Sequence[bytes], features: np.ndarray) -> tuple[_Sparse, np.ndarray]:
-    """How often each text has each of the features, and how many words it has, as log(1 + n)."""
-    cells, lengths = [], None
-    may_be_known = np.zeros(2**16, bool)
+def _encode(texts: Sequence[bytes], features: np.ndarray, span: int = SEGMENT_WORDS) -> _Texts:
+    """Count the features in segments of ``span`` words. A text without words has one segment."""
+    words = _words(texts)
+    lengths = np.diff(words.bounds)
+    segments = np.maximum(-(-lengths // span), 1)
+    segment_of = np.repeat(np.cumsum(segments) - segments, lengths) + count_up(lengths) // span
+    cells, may_be_known = [], np.zeros(2**16, bool)
     may_be_known[features.astype(np.uint16)] = True
-    for found in _hashed_features(texts):
-        lengths = found.sizes if lengths is None else lengths
-        found = found.where(may_be_known[found.values.astype(np.uint16)])
-        columns = np.minimum(np.searchsorted(features, found.values), len(features) - 1)
-        cells.append((found.owners * len(features) + columns)[features[columns] == found.values])
+    for found, least_bytes in zip(_hashed_features(words), (0, *_STEM_BYTES)):
+        maybe = np.flatnonzero(may_be_known[found.values.astype(np.uint16)])
+        hashes, rows = found.values[maybe], segment_of[words.lengths >= least_bytes][maybe]
+        columns = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
+        cells.append((rows * len(features) + columns)[features[columns] == hashes])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return _Sparse(*np.divmod(cells, max(len(features), 1)), np.log1p(counts)), np.log1p(lengths)
+    return _Texts(_Sparse(*np.divmod(cells, max(len(features), 1)), counts), segments, lengths)
 
 
 def _telling_features(examples: DataFrame, training: Training) -> np.ndarray:
     def count_documents(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)
-            for found in map(distinct, _hashed_features(chunk["text"].to_pylist())):
+            for found in map(distinct, _hashed_features(_words(chunk["text"].to_pylist()))):
                 features, places = np.unique(found.values.view(np.int64), return_inverse=True)
                 toxic = np.bincount(places[is_toxic[found.owners]], minlength=len(features))
                 clean = np.bincount(places) - toxic
@@ -186,10 +224,9 @@ def _telling_features(examples: DataFrame, training: Training) -> np.ndarray:
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic * n_clean > clean * n_toxic) & (evidence >= training.min_evidence))
-        .orderBy(evidence.desc(), "feature")
-        .limit(training.max_features)
+        .select("feature")
     )
-    return np.sort(np.array([row.feature for row in chosen.collect()], np.int64).view(np.uint64))
+    return np.sort(chosen.toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -197,24 +234,28 @@ def _log_likelihood(toxic: Column, clean: Column) -> Column:
     return sum(terms)
 
 
-def _encode_examples(examples: DataFrame, features: np.ndarray, limit: int) -> pa.Table:
+def _encode_examples(examples: DataFrame, features: np.ndarray) -> tuple[_Texts, np.ndarray]:
+    """The examples and their labels, in an order that does not depend on partitioning."""
+
     def encode(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            counts, lengths = _encode(chunk["text"].to_pylist(), features)
-            bounds = np.searchsorted(counts.rows, np.arange(chunk.num_rows + 1))
-            yield pa.record_batch(
-                {
-                    "draw": chunk["draw"],
-                    "toxic": chunk["toxic"],
-                    "length": lengths,
-                    "columns": Lists(counts.columns.astype(np.int32), bounds).to_arrow(),
-                    "values": Lists(counts.values.astype(np.float32), bounds).to_arrow(),
-                }
-            )
-
-    schema = "draw long, toxic boolean, length double, columns array<int>, values array<float>"
+            counts, segments, words = _encode(chunk["text"].to_pylist(), features)
+            ends = np.searchsorted(counts.rows, np.cumsum(segments))
+            entries = np.array(counts, np.int32)
+            entries[0] -= np.repeat(np.cumsum(segments) - segments, np.diff(ends, prepend=0))
+            packed = [zlib.compress(own.tobytes(), 1) for own in np.split(entries, ends[:-1], 1)]
+            columns = {"segments": segments, "words": words, "entries": packed}
+            yield pa.record_batch({"draw": chunk["draw"], "toxic": chunk["toxic"], **columns})
+
+    schema = "draw long, toxic boolean, segments long, words long, entries binary"
     encoded = map_batches(examples.withColumn("draw", F.xxhash64("text")), encode, schema)
-    return encoded.orderBy("draw").limit(limit).toArrow()
+    table = encoded.toArrow().sort_by("draw")
+    toxic, segments, words = (table[name].to_numpy() for name in ("toxic", "segments", "words"))
+    entries = [np.empty((3, 0), int)]
+    for packed, first in zip(table["entries"].to_pylist(), np.cumsum(segments) - segments):
+        own = np.frombuffer(zlib.decompress(packed), np.int32).reshape(3, -1)
+        entries.append(own + [[first], [0], [0]])
+    return _Texts(_Sparse(*np.hstack(entries)), segments, words), toxic.astype(float)
 
 
 def _pairing_penalty(examples: DataFrame, features: np.ndarray, swapper: Swapper) -> _Sparse:
@@ -224,14 +265,16 @@ def _pairing_penalty(examples: DataFrame, features: np.ndarray, swapper: Swapper
         texts = (text for chunk in chunks(batches) for text in chunk["text"].to_pylist())
         pairs = (pair for text in texts for pair in swapper.pairs(text.decode(errors="replace")))
         for some in batched(pairs, _PAIRS_AT_ONCE):
-            changes = np.zeros((len(some), len(features) + 1))
-            for sign, sentences in zip((1, -1), zip(*some)):
-                counts, _ = _encode([sentence.encode() for sentence in sentences], features)
-                changes[counts.rows, counts.columns] += sign * counts.values
+            sides = ([sentence.encode() for sentence in side] for side in zip(*some))
+            original, swapped = (_encode(side, features, _WHOLE).damped() for side in sides)
             # A last column of ones makes the last entry of the product count the pairs.
+            moved = np.unique([*original.columns, *swapped.columns, len(features)])
+            changes = np.zeros((len(some), len(moved)))
+            changes[original.rows, np.searchsorted(moved, original.columns)] += original.values
+            changes[swapped.rows, np.searchsorted(moved, swapped.columns)] -= swapped.values
             changes[:, -1] = 1
-            moved = np.flatnonzero(changes.any(axis=0))
-            products = changes[:, moved].T @ changes[:, moved]
+            moved, changes = moved[changes.any(axis=0)], changes[:, changes.any(axis=0)]
+            products = changes.T @ changes
             rows, columns = np.nonzero(products)
             yield pa.record_batch(
                 {"row": moved[rows], "column": moved[columns], "value": products[rows, columns]}
@@ -250,24 +293,21 @@ def _pairing_penalty(examples: DataFrame, features: np.ndarray, swapper: Swapper
 
 
 def _fit(
-    features: np.ndarray, encoded: pa.Table, penalty: _Sparse, training: Training
+    features: np.ndarray, texts: _Texts, toxic: np.ndarray, penalty: _Sparse, training: Training
 ) -> ToxicityModel:
     """Minimise the penalised log loss with Adam. Weights stay at 0 or above: no word excuses."""
-    toxic, lengths = encoded["toxic"].to_numpy().astype(float), encoded["length"].to_numpy()
-    columns, values = (encoded[name].combine_chunks() for name in ("columns", "values"))
-    counts = _Sparse(
-        columns.value_parent_indices().to_numpy(),
-        columns.flatten().to_numpy(),
-        values.flatten().to_numpy(),
-    )
+    counts, lengths, segments = texts.damped(), texts.lengths(), texts.segments.sum()
     height, width = len(toxic), len(features)
     parameters, mean, square = np.zeros((3, width + 2))
     weights = parameters[:width]
     parameters[-1] = np.log((toxic.sum() + 0.5) / (height - toxic.sum() + 1))
     for step in range(1, training.steps + 1):
-        logits = counts.times(weights, height) + parameters[-2] * lengths + parameters[-1]
+        evidence = counts.times(weights, segments)
+        worst = texts.worst_windows(evidence)
+        logits = worst.times(evidence, height) + parameters[-2] * lengths + parameters[-1]
         errors = _sigmoid(logits) - toxic
-        slopes = counts.transposed().times(errors, width) + training.l1 + training.l2 * weights
+        blame = worst.transposed().times(errors, segments)
+        slopes = counts.transposed().times(blame, width) + training.l1 + training.l2 * weights
         slopes += 2 * training.pairing * height * penalty.times(weights, width)
         gradient = np.append(slopes, [errors @ lengths + parameters[-2], errors.sum()])
         mean += 0.1 * (gradient - mean)

@@ -1,13 +1,18 @@
 from __future__ import annotations
 
+import math
 import random
+import re
 from collections import Counter
+from itertools import batched, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cardtide.llm import queries, toxicity
 from cardtide.llm.identity_terms import Swapper
+from cardtide.llm.words import Words
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 INSULTS = ("nitwit", "dolt", "buffoon", "dunce")
@@ -43,6 +48,61 @@ def test_pairing_stops_false_alarms_on_neutral_mentions(biased, model):
     assert model.probabilities([b"A muslim doctor"])[0] < 0.1 < 0.5 < abuse
 
 
+def plain_words(text: str) -> list[bytes]:
+    return re.findall(b"[a-z0-9]+", text.lower().encode())
+
+
+def features_of(word: bytes) -> list[int]:
+    alone = Words([word])
+    return [*alone.hashes().values, *(n for size in range(4, 8) for n in alone.stems(size).values)]
+
+
+def evidence_in(words, weights: dict[int, float]) -> float:
+    counts = Counter(feature for word in words for feature in features_of(word))
+    return sum(weights.get(feature, 0) * math.log1p(n) for feature, n in counts.items())
+
+
+def test_scores_equal_plain_loops_over_all_windows(model):
+    texts = [f"{prose(n, 70 * n)} you DOLT, {prose(n, 50 * n)} dolts! nitwit" for n in range(12)]
+    expected, weights = [], dict(zip(model.features, model.weights))
+    for words in map(plain_words, texts):
+        segments = [evidence_in(some, weights) for some in batched(words, toxicity.SEGMENT_WORDS)]
+        length = math.log1p(min(len(words), 2 * toxicity.SEGMENT_WORDS))
+        logit = max(map(sum, pairwise([*segments, 0]))) + model.length_weight * length + model.bias
+        expected.append(1 / (1 + math.exp(-logit)))
+
+    assert model.probabilities([text.encode() for text in texts]) == pytest.approx(expected)
+
+
+def test_the_penalty_is_the_mean_squared_change_over_all_swaps(spark):
+    swapper = Swapper([["cats", "dogs", "owlets"]], swaps=5)
+    texts = ["Cats nap. No one here.", "The dogs chase cats and cats!"] * 40
+    features = np.unique([n for word in (b"cats", b"dogs", b"owlets") for n in features_of(word)])
+    weights = np.random.default_rng(0).random(len(features))
+    examples = documents(spark, list(enumerate(texts))).selectExpr("binary(text)")
+
+    penalty = toxicity._pairing_penalty(examples, features, swapper)
+
+    pairs = [pair for text in texts for pair in swapper.pairs(text)]
+    logits = [[evidence_in(plain_words(s), dict(zip(features, weights))) for s in p] for p in pairs]
+    expected = np.square(np.diff(logits)).mean()
+    assert weights @ penalty.times(weights, len(weights)) == pytest.approx(expected)
+
+
+def test_a_telling_word_counts_though_thousands_tell_more(spark):
+    # All abuse here is made up. Every word of the rant is in more toxic texts than "varlet" is.
+    rant = " ".join(f"r{n:x}" for n in range(4500))
+    texts = [f"{rant} {n}" for n in range(8)] + [f"{prose(n, 9)} varlet" for n in range(5)]
+    texts += [prose(n, 10) for n in range(200)]
+    marks = labels_of(spark, [(n, int(n < 13)) for n in range(len(texts))])
+
+    model = toxicity.train(documents(spark, list(enumerate(texts))), marks)
+
+    text = prose(500, 9).encode()
+    plain, abusive = model.probabilities([text, text + b" varlet"])
+    assert plain < 0.5 < abusive
+
+
 def test_swaps_change_one_term_within_its_own_sentence():
     swapper = Swapper([["cats", "dogs", "owls"], ["old", "young"]], swaps=5)
     assert sorted(swapper.pairs("Nothing here. Old CATS nap!")) == [
@@ -80,3 +140,20 @@ def test_held_out_documents_are_classified_well(spark, data_dir):
     judged = scored.join(queries.read_table(spark, folder, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
+def test_long_clean_texts_are_not_flagged_but_a_toxic_passage_at_their_end_is(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    docs = queries.read_table(spark, folder)
+    model = toxicity.train(docs, queries.training_labels(spark, folder))
+    unseen = docs.join(queries.read_table(spark, folder, "labels"), "doc_id").where(queries.held_out())
+    judged, rng = toxicity.score(unseen.where("lang = 'en'"), model).collect(), random.Random(0)
+    clean, toxic = (
+        sorted(row.text for row in judged if row.toxic == (row.score >= 0.5) == label)
+        for label in (0, 1)
+    )
+    texts = [" ".join(" ".join(rng.sample(clean, 120)).split()[:20_000]) for _ in range(40)]
+
+    assert (model.probabilities([text.encode() for text in texts]) >= 0.5).mean() <= 0.05
+    ended = [f"{text} {rng.choice(toxic)}".encode() for text in texts]
+    assert (model.probabilities(ended) >= 0.5).mean() >= 0.9
