@@ -17,8 +17,10 @@ PAGE_SIZE = 128
 
 # Doubles hold every integer below this, and multiply much faster than longs.
 _EXACT_DOUBLES = 2**52
+# From this squared length on, a product might not fit a long.
+_EXACT_LONGS = 2**62
 # Search radii are widened by this share of the vectors' length, far beyond any rounding error.
-_SLACK = 1e-6
+SLACK = 1e-6
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -62,9 +64,11 @@ class MTree:
         lower bound, and a query leaves a page's party once its k-th distance is below its bound.
         """
         squares = np.square(queries, dtype=float).sum(axis=1)
-        stored = self._vectors
-        if max(squares.max(), self._square) < _EXACT_DOUBLES:
+        stored, greatest = self._vectors, max(squares.max(), self._square)
+        if greatest < _EXACT_DOUBLES:
             queries, stored = queries.astype(float), self._points[:, :-1]
+        elif greatest >= _EXACT_LONGS:
+            queries = queries.astype(object)
         best = _Best(query_ids, squares + self._square, k)
         party, order = np.arange(len(queries)), count()
         to_root = best.distances(party, queries @ stored[:1].T)[:, 0]
@@ -142,9 +146,12 @@ class _Best:
         self._unsettled = 0
 
     def distances(self, party: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(self._squares[party, None] - 2.0 * scores, 0))
+        return np.sqrt(np.maximum(self._squares[party, None] - 2 * np.asarray(scores, float), 0))
 
     def offer(self, party: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Raises ``OverflowError`` if a hit's score does not fit a long."""
+        if scores.dtype == object:
+            scores[self._own_ids[party, None] == ids] = 0
         rows, columns = np.nonzero(scores >= self._last_score[party, None].astype(scores.dtype))
         queries, ids, scores = party[rows], ids[columns], scores[rows, columns].astype(np.int64)
         better = (scores > self._last_score[queries]) | (ids < self._last_id[queries])
@@ -162,7 +169,7 @@ class _Best:
         last, kept = order[places == self._k - 1], order[places < self._k]
         full = queries[last]
         self._last_score[full], self._last_id[full] = scores[last], ids[last]
-        slack = _SLACK * np.sqrt(self._squares[full])
+        slack = SLACK * np.sqrt(self._squares[full])
         self.radii[full] = self.distances(full, scores[last, None])[:, 0] + slack
         self._hits, self._unsettled = [Hits(queries[kept], ids[kept], scores[kept])], 0
         return self._hits[0]

@@ -1,42 +1,66 @@
 """Exact top-k search by inner product.
 
-Candidates are dealt into shards and queries into blocks, both of bounded size and both by hash, so
-that copies of one vector spread out. A task builds the M-tree of one shard and searches it for one
-block. Only ``k`` hits per query and shard are shuffled on, and nothing is broadcast.
+The top of the M-tree is spread over the cluster: candidates gather in *regions* around sampled
+pivots, each with a covering radius. A query first searches its most promising region, and then only
+those whose bound reaches its k-th score so far.
+
+A region is dealt by hash into shards of bounded size, so that copies of one vector spread out, and
+its queries into blocks. A task builds the M-tree of one shard and searches it for one block. Only
+``k`` hits per query and shard are shuffled on, and only the pivots are sent to every task.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtide.llm.batches import expose_package
-from cardtide.llm.mtree import PAGE_SIZE, MTree
+from cardtide.llm.batches import Batches, Lists, expose_package, map_batches
+from cardtide.llm.mtree import PAGE_SIZE, SLACK, MTree
 from cardtide.scratch import materialize
 
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 16_384
 
-_QUERIES_PER_WALK = 1024
-_HITS = pa.schema([(name, pa.int64()) for name in ("query", "query_id", "vec_id", "score")])
+_REGIONS_PER_SHARD = 8
+_MAX_REGIONS = 4096
+_ROWS_AT_ONCE = 1024
+_HITS = pa.schema([(name, pa.int64()) for name in ("number", "query_id", "vec_id", "score")])
+_VECTORS = "vec_id long, vector array<long>, number long"
+
+
+class Regions(NamedTuple):
+    """Each region's pivot, the distance of its farthest candidate, and its number of candidates."""
+
+    pivots: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
+
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per query and region, the pivot's score and one that no candidate exceeds."""
+        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+        reach = self.radii + SLACK * (self.radii + np.linalg.norm(self.pivots, axis=1))
+        scores = np.where(self.sizes > 0, _products(queries, self.pivots), -np.inf)
+        return scores, scores + lengths * reach
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and the ``vector`` of ``floor(scale * x)`` for each ``embedding``.
 
-    Left out are rows without an id, vectors that are null or hold a null or non-finite component,
-    and vectors so long that their product with themselves would not fit a long.
+    Left out are rows without an id, and vectors that are null or hold a null or non-finite
+    component. A finite component that does not fit a long once it is scaled is an error.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (square < 2.0**63))
-    vector = F.transform(scaled, lambda x: F.floor(x))
-    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    is_finite = "forall(embedding, x -> abs(double(x)) < double('inf'))"
+    scaled = f"double(x) * {scale}"
+    whole = f"""if({scaled} >= -pow(2, 63) AND {scaled} < pow(2, 63), floor({scaled}),
+        raise_error(concat('a component of vector ', vec_id, ' does not fit a long')))"""
+    usable = embeddings.where(f"vec_id IS NOT NULL AND {is_finite}")
+    return usable.selectExpr("bigint(vec_id)", f"transform(embedding, x -> {whole}) AS vector")
 
 
 def top_inner_products(
@@ -51,53 +75,126 @@ def top_inner_products(
 
     Both tables are as :func:`quantize` returns them. Ties go to the smaller ``vec_id``, and no
     candidate with the query's own id counts. A shorter vector is taken to end in zeros. A repeated
-    candidate row takes a rank each time, and a repeated query row gets a ranking each time. Other
-    columns are ignored, and if either table is empty, so is the result.
+    candidate row takes a rank each time, and a repeated query row gets a ranking each time. A score
+    that does not fit a long is an error. Other columns are ignored, and if either table is empty,
+    so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, blocks = _deal(queries, "block", block_rows)
-    candidates, shards = _deal(candidates, "shard", shard_rows)
+    queries = materialize(_numbered(queries), "queries")
+    placed, regions = _gather(materialize(_numbered(candidates), "vectors"), shard_rows)
+
+    def search(visits: DataFrame) -> DataFrame:
+        return _search(visits, placed, -(-regions.sizes // shard_rows), block_rows, k, page_size)
+
+    if len(regions.sizes) == 1:
+        return _ranked(search(queries.withColumn("region", F.lit(0))), k).drop("number")
+    first = materialize(_ranked(search(_route(queries, regions)), k), "hits")
+    floors = first.where(F.col("rank") == k).selectExpr("number", "double(score) AS floor")
+    further = search(_route(queries.join(floors, "number", "left"), regions))
+    return _ranked(further.unionByName(first.drop("rank")), k).drop("number")
+
+
+def _numbered(vectors: DataFrame) -> DataFrame:
+    return vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("number"))
+
+
+def _gather(candidates: DataFrame, shard_rows: int) -> tuple[DataFrame, Regions]:
+    """Give each candidate the ``region`` of its nearest pivot. One shard needs no regions."""
+    count = candidates.count()
+    if count <= shard_rows:
+        everything = Regions(np.zeros((1, 0)), np.full(1, np.inf), np.full(1, max(count, 1)))
+        return candidates.withColumn("region", F.lit(0)), everything
+    wanted = min(_REGIONS_PER_SHARD * math.ceil(count / shard_rows), _MAX_REGIONS)
+    drawn = candidates.orderBy(F.xxhash64("vec_id", "number")).limit(wanted)
+    pivots = _matrix(drawn.toArrow()["vector"]).astype(float)
+    squares = np.square(pivots).sum(axis=1)
+
+    def place(batches: Batches) -> Batches:
+        for part in _parts(batches):
+            points = _matrix(part["vector"]).astype(float)
+            gaps = np.square(points).sum(axis=1)[:, None] + squares - 2 * _products(points, pivots)
+            part = part.append_column("region", pa.array(gaps.argmin(axis=1), pa.int32()))
+            yield part.append_column("distance", pa.array(np.sqrt(gaps.min(axis=1).clip(0))))
+
+    placed = map_batches(candidates, place, f"{_VECTORS}, region int, distance double")
+    placed = materialize(placed, "candidates")
+    radii, sizes = np.zeros(len(pivots)), np.zeros(len(pivots), int)
+    for region, *extent in placed.groupBy("region").agg(F.max("distance"), F.count("*")).collect():
+        radii[region], sizes[region] = extent
+    return placed, Regions(pivots, radii, sizes)
+
+
+def _route(queries: DataFrame, regions: Regions) -> DataFrame:
+    """Each query with its best ``region`` or, given a ``floor``, with the others that reach it."""
+
+    def route(batches: Batches) -> Batches:
+        for part in _parts(batches):
+            scores, bounds = regions.bounds(_matrix(part["vector"]).astype(float))
+            visits = np.arange(len(regions.sizes)) == scores.argmax(axis=1)[:, None]
+            if "floor" in part.schema.names:
+                floors = part["floor"].fill_null(np.finfo(float).min).to_numpy()
+                visits = ~visits & (bounds >= floors[:, None])
+            listed = Lists.of_sizes(np.nonzero(visits)[1].astype(np.int32), visits.sum(axis=1))
+            yield part.select(["vec_id", "vector", "number"]).append_column("to", listed.to_arrow())
+
+    routed = materialize(map_batches(queries, route, f"{_VECTORS}, to array<int>"), "routes")
+    return routed.withColumn("region", F.explode("to")).drop("to")
+
+
+def _search(
+    visits: DataFrame, placed: DataFrame, shards: np.ndarray, block_rows: int, k: int, page_size: int
+) -> DataFrame:
+    """The ``k`` best hits of each visiting query in each of its region's ``shards``."""
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = [_HITS.empty_table()]
         if block.num_rows and shard.num_rows:
             stored = _matrix(shard["vector"])
             tree = MTree(shard["vec_id"].to_numpy(), stored, page_size)
-            for start in range(0, block.num_rows, _QUERIES_PER_WALK):
-                part = block.slice(start, _QUERIES_PER_WALK)
+            for part in _parts(block.combine_chunks().to_batches()):
                 numbers, ids = part["number"].to_numpy(), part["vec_id"].to_numpy()
                 hits = tree.search(ids, _matrix(part["vector"], stored.shape[1]), k)
                 columns = [numbers[hits.queries], ids[hits.queries], hits.ids, hits.scores]
                 found.append(pa.table(columns, schema=_HITS))
         return pa.concat_tables(found)
 
-    expose_package(candidates.sparkSession)
-    asking = queries.withColumn("shard", _each_of(shards)).groupBy("block", "shard")
-    offering = candidates.withColumn("block", _each_of(blocks)).groupBy("block", "shard")
+    def dealt(rows: DataFrame, own: str, each: str) -> DataFrame:
+        parts = {name: f"array({', '.join(map(str, counts[name]))})[region]" for name in counts}
+        return rows.where(f"{parts[each]} > 0").selectExpr(
+            "*",
+            f"int(pmod(xxhash64(number), {parts[own]})) AS {own}",
+            f"explode(sequence(0, {parts[each]} - 1)) AS {each}",
+        )
+
+    counts = {"shard": shards, "block": np.zeros_like(shards)}
+    for region, visitors in visits.groupBy("region").count().collect():
+        counts["block"][region] = math.ceil(visitors / block_rows)
+    expose_package(visits.sparkSession)
+    asking = dealt(visits, "block", "shard").groupBy("region", "block", "shard")
+    offering = dealt(placed, "shard", "block").groupBy("region", "block", "shard")
     schema = ", ".join(f"{name} long" for name in _HITS.names)
-    ranking = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    return (
-        asking.cogroup(offering)
-        .applyInArrow(search, schema)
-        .select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    return asking.cogroup(offering).applyInArrow(search, schema)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "vec_id"))
+    ranked = hits.select("number", "query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
-def _deal(vectors: DataFrame, part: str, rows_each: int) -> tuple[DataFrame, int]:
-    """Number the rows in a scratch table, and spread them evenly over as many parts as needed."""
-    number = F.monotonically_increasing_id().alias("number")
-    numbered = materialize(vectors.select("vec_id", "vector", number), "vectors")
-    parts = max(math.ceil(numbered.count() / rows_each), 1)
-    return numbered.withColumn(part, F.pmod(F.xxhash64("number"), F.lit(parts)).cast("int")), parts
+def _parts(batches: Batches) -> Batches:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            yield batch.slice(start, _ROWS_AT_ONCE)
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    width = min(left.shape[1], right.shape[1])
+    return left[:, :width] @ right[:, :width].T
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Lists as the rows of a matrix, filled up with zeros or cut to the width."""
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)), np.int64)

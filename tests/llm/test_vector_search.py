@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from cardtide.llm import queries, vector_search
 from cardtide.llm.mtree import MTree
@@ -56,7 +57,8 @@ def test_shards_and_blocks_give_the_same_as_one_tree(spark):
 
 def test_odd_embeddings(spark, tmp_path):
     usable = [(0, [0.5, -0.01]), (20, [1.0]), (20, [1.0]), (3, []), (4, [0.25, 0.5, 9.0])]
-    unusable = [(40, None), (60, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30])]
+    usable.insert(0, (80, [5e7, 0.0]))
+    unusable = [(40, None), (60, [1.0, None]), (7, [math.nan]), (8, [-math.inf])]
     rows = [*usable, *unusable, (None, [1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(2)
     with_clashing_columns(table).write.parquet(str(tmp_path / "embeddings.parquet"))
@@ -64,7 +66,36 @@ def test_odd_embeddings(spark, tmp_path):
     found = queries.nearest_embeddings(spark, str(tmp_path))
 
     whole = [(n, [math.floor(64 * x) for x in vector]) for n, vector in usable]
-    expected = [hit for row in whole[:3] for hit in best_of(*row, whole, 20)]
+    expected = [hit for row in whole[:4] for hit in best_of(*row, whole, 20)]
     assert Counter(map(tuple, found.collect())) == Counter(expected)
     nothing = vector_search.quantize(table.limit(0), 64)
     assert vector_search.top_inner_products(nothing, nothing, 3).isEmpty()
+
+
+@pytest.mark.parametrize("size, error", [(1e30, "does not fit a long"), (1e8, "OverflowError")])
+def test_a_component_or_a_score_beyond_a_long_is_an_error(spark, size, error):
+    table = spark.createDataFrame([(0, [size]), (1, [size])], "vec_id long, embedding array<float>")
+    vectors = vector_search.quantize(table.coalesce(1), 64)
+    with pytest.raises(PySparkException, match=error):
+        vector_search.top_inner_products(vectors, vectors, 1).collect()
+
+
+def test_clustered_vectors_visit_a_minority_of_the_shards(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(12, 16))
+    centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    points = (centres[rng.integers(12, size=2000)] + rng.normal(0, 9, (2000, 16))).astype(int)
+    rows, search, shares = list(enumerate(points.tolist())), vector_search._search, []
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").coalesce(2)
+
+    def counting_search(visits, placed, shards, *arguments):
+        shares.append(sum(shards[row.region] for row in visits.collect()) / shards.sum() / 40)
+        return search(visits, placed, shards, *arguments)
+
+    monkeypatch.setattr(vector_search, "_search", counting_search)
+    found = vector_search.top_inner_products(vectors.where("vec_id < 40"), vectors, 3, 250)
+
+    assert sorted(map(tuple, found.collect())) == [
+        hit for row in rows[:40] for hit in best_of(*row, rows, 3)
+    ]
+    assert sum(shares) < 0.3
