@@ -2,11 +2,11 @@
 
 1. Lines are counted by hash over the whole corpus. Those that only one document has can align with
    nothing, and take no further part.
-2. A line that an earlier document has too shows that the two may overlap. The partner is always
-   the line's first holder, so n holders make n - 1 pairs, not n squared. Short lines may
-   first have appeared apart, so the first holder of each shortest block of them is a partner too.
-3. Each pair is aligned by patience diff, and the common blocks are cut from the later document.
-   A long partner is sliced by line hash, and sends only the slices that can hold common lines.
+2. A line that is a block by itself, or a shortest block of several lines, is an *anchor* if an
+   earlier document has it too. The partner is always its first holder, so n holders make n - 1
+   pairs, not n squared.
+3. The stretches around a pair's anchors are aligned by patience diff, and the common blocks are cut
+   from the later document. No other part of a partner travels, so the work follows the anchors.
 
 Until the last step, only hashes are shuffled. The first holder of a line never loses it.
 """
@@ -20,7 +20,7 @@ from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,7 +31,8 @@ from cardtide.operators.skew import join_skewed
 from cardtide.scratch import materialize, staged
 
 _DOCUMENT = pa.struct([("unnamed", pa.bool_()), ("doc_id", pa.int64()), ("text_key", pa.int64())])
-_BLOCKS = pa.schema([("doc", _DOCUMENT), ("slices", pa.int64()), ("blocks", pa.list_(pa.int64()))])
+_BLOCK = pa.struct([("block", pa.int64()), ("number", pa.int32()), ("length", pa.int32())])
+_BLOCKS = pa.schema([("doc", _DOCUMENT), ("blocks", pa.list_(_BLOCK))])
 _CUTS = pa.schema(
     [
         ("doc", _DOCUMENT),
@@ -49,11 +50,11 @@ class Overlap:
     A block needs ``min_block_bytes``, so that short lines which agree by chance stay. How often
     the corpus has it plays no part: a text is not spared for having been copied thousands of times.
 
-    A document travels to its partners in slices of about ``slice_lines``; no result depends on it.
+    A document travels to its partners in slices of ``slice_lines``; no result depends on it.
     """
 
     min_block_bytes: int = 40
-    slice_lines: int = 64
+    slice_lines: int = 16
 
     def __post_init__(self) -> None:
         if self.slice_lines < 1:
@@ -68,13 +69,17 @@ def remove_copied_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
     Earlier means a smaller ``doc_id``; rows without one come last, and different texts under one
     id go by hash. Rows that repeat both id and text are one document, and all get its result. A
     null text stays null, a full copy becomes empty, and an empty table stays empty. Other columns
-    pass through, unless they have the name of an output.
+    pass through, unless they have the name of an output. A very long text is handled whole, with
+    memory for the hashes of its shared lines.
     """
-    with staged(_lines(docs, overlap)) as lines, staged(_shared_lines(lines)) as holders:
+    with staged(_lines(docs)) as lines, staged(_shared_lines(lines)) as holders:
         with staged(lines.join(holders, ["line", "size"])) as shared:
             with staged(_seen_before(shared, overlap)) as seen:
                 with staged(_blocks(seen, overlap)) as blocks:
-                    cuts = materialize(_align(shared, _partners(seen, blocks), overlap), "cuts")
+                    wanted = _wanted_slices(_anchors(seen, blocks), overlap)
+                    met = _meetings(seen, shared, wanted, overlap)
+                    cuts = map_batches(met, partial(_cut, overlap), from_arrow_schema(_CUTS))
+                    cuts = materialize(cuts, "cuts")
     # The cuts grow with the corpus and take far more memory than their files suggest, so Spark
     # must not choose to broadcast them.
     rows = docs.select(whole_row(), document_key().alias("doc"))
@@ -90,19 +95,18 @@ def remove_copied_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
     )
 
 
-def _lines(docs: DataFrame, overlap: Overlap) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
     content = F.btrim("content", F.lit(" \t\r"))
     return (
         docs.select(document_key().alias("doc"), F.split("text", "\n").alias("lines"))
-        .withColumn("slices", F.ceil(F.size("lines") / overlap.slice_lines))
-        .select("doc", "slices", F.posexplode_outer("lines").alias("number", "content"))
+        .select("doc", F.posexplode_outer("lines").alias("number", "content"))
         .withColumns({"line": F.xxhash64(content), "size": F.octet_length(content)})
         .drop("content")
     )
 
 
 def _shared_lines(lines: DataFrame) -> DataFrame:
-    first = F.min(F.struct("doc", "slices")).alias("first")
+    first = F.min(F.struct("doc", "number")).alias("first")
     return (
         lines.groupBy("line", "size")
         .agg(first, F.max("doc").alias("last"))
@@ -112,122 +116,120 @@ def _shared_lines(lines: DataFrame) -> DataFrame:
 
 
 def _seen_before(shared: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``doc``, its ``lines`` seen before, and the telling ones' first holders as ``partners``.
+    """Each ``doc``, the ``outline`` of its lines seen before, and the ``anchors`` among them.
 
     ``runs`` has the shared lines, seen before or not, that may be part of a block of several lines.
     No list is longer than the document.
     """
-    is_old = F.col("first.doc") != F.col("doc")
-    in_order = Window.partitionBy("doc").orderBy("number")
-    run, old_run = Window.partitionBy("doc", "run"), Window.partitionBy("doc", "old_run")
-    is_telling = is_old & (F.col("size") > 0) & (F.col("old_bytes") >= overlap.min_block_bytes)
-    in_block = (F.sum("size").over(run) >= overlap.min_block_bytes) & (F.count("*").over(run) > 1)
+    in_order, run = Window.partitionBy("doc").orderBy("number"), Window.partitionBy("doc", "run")
+    least, is_old = max(overlap.min_block_bytes, 1), "first.doc != doc"
+    lists = {
+        "outline": ("number, line, size", is_old),
+        "anchors": ("number, 1 AS length, first", f"{is_old} AND size >= {least}"),
+        "runs": ("number, line, size", "run_lines > 1"),
+    }
     return (
         shared.repartition("doc")
         .distinct()
-        .withColumns(
-            {
-                "run": F.col("number") - F.row_number().over(in_order),
-                "old_run": F.when(is_old, F.col("number") - F.count_if(is_old).over(in_order)),
-            }
-        )
-        .withColumns({"old_bytes": F.sum("size").over(old_run), "in_block": in_block})
-        .groupBy("doc", "slices")
+        .withColumn("run", F.col("number") - F.row_number().over(in_order))
+        .withColumns({"run_bytes": F.sum("size").over(run), "run_lines": F.count("*").over(run)})
+        .where(F.col("run_bytes") >= least)
+        .groupBy("doc")
         .agg(
-            F.collect_set(F.when(is_old, F.col("line"))).alias("lines"),
-            F.collect_set(F.when(is_telling, F.col("first"))).alias("partners"),
-            F.expr("collect_list(struct(number, line, size)) FILTER (WHERE in_block) AS runs"),
+            *(
+                F.expr(f"collect_list(struct({fields})) FILTER (WHERE {wanted}) AS {name}")
+                for name, (fields, wanted) in lists.items()
+            )
         )
-        .where("size(partners) > 0 OR size(runs) > 0")
+        .where("size(outline) > 0 OR size(runs) > 0")
     )
 
 
 def _blocks(seen: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``doc`` with the hash of every shortest ``block`` of several shared lines in it."""
-    runs = seen.where("size(runs) > 0")
-    runs = runs.select("doc", "slices", "runs.number", "runs.line", "runs.size")
+    """The hash, place and length of every shortest ``block`` of several shared lines."""
+    runs = seen.where("size(runs) > 0").select("doc", "runs.number", "runs.line", "runs.size")
     hashing = partial(_hash_blocks, overlap.min_block_bytes)
-    hashed = map_batches(runs, hashing, from_arrow_schema(_BLOCKS))
-    return hashed.select("doc", "slices", F.explode("blocks").alias("block"))
+    return map_batches(runs, hashing, from_arrow_schema(_BLOCKS)).select("doc", F.inline("blocks"))
 
 
 def _hash_blocks(min_bytes: int, batches: Batches) -> Batches:
     for rows in batched(rows_of(batches), 256):
         for row in rows:
-            blocks = shortest_blocks(Outline(row["number"], row["line"], row["size"]), min_bytes)
-            row["blocks"] = list({key for block, key in blocks if len(block) > 1})
+            blocks = shortest_blocks(_outline([row]), min_bytes)
+            row["blocks"] = [(key, at.start, len(at)) for at, key in blocks if len(at) > 1]
         yield pa.RecordBatch.from_pylist(list(rows), _BLOCKS)
 
 
-def _partners(seen: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The documents that have ``partners``, once the first holders of their blocks are added."""
-    firsts = blocks.groupBy("block").agg(F.min(F.struct("doc", "slices")).alias("first"))
-    holders = (
-        join_skewed(blocks, firsts, ["block"])
-        .where("first.doc != doc")
-        .groupBy("doc")
-        .agg(F.collect_set("first").alias("holders"))
-    )
-    partners = F.array_union("partners", F.coalesce("holders", F.array())).alias("partners")
-    return (
-        seen.join(holders.hint("merge"), "doc", "left")
-        .select("doc", "slices", "lines", partners)
-        .where(F.size("partners") > 0)
-    )
+def _anchors(seen: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``number`` and ``length`` of each block seen before, and where it stood ``first``."""
+    firsts = blocks.groupBy("block").agg(F.min(F.struct("doc", "number")).alias("first"))
+    of_blocks = join_skewed(blocks, firsts, ["block"]).where("first.doc != doc").drop("block")
+    return seen.select("doc", F.inline("anchors")).unionByName(of_blocks)
 
 
-def _wanted_slices(partnered: DataFrame) -> DataFrame:
-    """Each ``doc`` with every ``slice`` of a ``partner`` or of itself that its lines may be in."""
+def _wanted_slices(anchors: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``doc`` with every ``slice`` of a ``partner`` that holds one of its anchors.
 
-    def slices_of(holder: Column) -> Column:
-        count = holder["slices"]
-        hit = F.array_distinct(F.transform("lines", lambda line: F.pmod(line, count)))
-        wanted = F.when(F.size("lines") < count, hit).otherwise(F.sequence(F.lit(0), count - 1))
-        return F.transform(
-            wanted, lambda number: F.struct(holder["doc"].alias("partner"), number.alias("slice"))
+    ``shifts`` says how many lines further down the document has them. Overlapping anchors ask for
+    each slice once, however many lines they span.
+    """
+    alike = Window.partitionBy("doc", "partner", "shift").orderBy("head", "tail")
+    asked = F.max("tail").over(alike.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        anchors.selectExpr(
+            "doc",
+            "first.doc AS partner",
+            "number - first.number AS shift",
+            f"first.number div {overlap.slice_lines} AS head",
+            f"(first.number + length - 1) div {overlap.slice_lines} AS tail",
         )
-
-    holders = F.concat("partners", F.array(F.struct("doc", "slices")))
-    return partnered.select("doc", F.inline(F.flatten(F.transform(holders, slices_of))))
+        .repartition("doc")
+        .withColumn("head", F.greatest("head", asked + 1))
+        .where("head <= tail")
+        .withColumn("slice", F.explode(F.sequence("head", "tail")))
+        .groupBy("doc", "partner", "slice")
+        .agg(F.collect_list("shift").alias("shifts"))
+    )
 
 
-def _align(shared: DataFrame, partnered: DataFrame, overlap: Overlap) -> DataFrame:
-    """Stream each document's own outline, then its partners' one by one, past the aligner."""
-    outline = F.sort_array(F.collect_set(F.struct("number", "line", "size"))).alias("outline")
-    place = F.col("doc").alias("partner"), F.pmod("line", "slices").alias("slice")
-    wanted = _wanted_slices(partnered)
-    meetings = (
-        join_skewed(wanted, shared.groupBy(*place).agg(outline), ["partner", "slice"])
-        .select("doc", "partner", "outline.number", "outline.line", "outline.size")
+def _meetings(seen: DataFrame, shared: DataFrame, wanted: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each document's own outline, and then its partners' slices, partner by partner."""
+    outline = F.collect_set(F.struct("number", "line", "size")).alias("outline")
+    place = F.col("doc").alias("partner"), F.expr(f"number div {overlap.slice_lines} AS slice")
+    own = seen.where("size(outline) > 0").selectExpr("doc", "doc AS partner", "outline")
+    return (
+        join_skewed(wanted, shared.groupBy(*place).agg(outline).hint("merge"), ["partner", "slice"])
+        .unionByName(own, allowMissingColumns=True)
+        .selectExpr("* EXCEPT (outline)", "outline.number", "outline.line", "outline.size")
         .repartition("doc")
         .sortWithinPartitions("doc", F.desc("partner"))
     )
-    return map_batches(meetings, partial(_cut, overlap.min_block_bytes), from_arrow_schema(_CUTS))
 
 
-def _cut(min_bytes: int, batches: Batches) -> Batches:
+def _cut(overlap: Overlap, batches: Batches) -> Batches:
     documents = groupby(rows_of(batches), itemgetter("doc"))
-    cuts = (_cut_document(rows, min_bytes) for _, rows in documents)
+    cuts = (_cut_document(rows, overlap) for _, rows in documents)
     for some in batched((cut for cut in cuts if cut["removed_lines"]), 256):
         yield pa.RecordBatch.from_pylist(list(some), _CUTS)
 
 
-def _outlines(rows: Iterator[dict]) -> Iterator[tuple[dict, Outline]]:
-    """Each partner in turn, put together from its slices."""
-    for partner, slices in groupby(rows, itemgetter("partner")):
-        columns = zip(*map(itemgetter("number", "line", "size"), slices))
-        yield partner, Outline(*(list(chain.from_iterable(parts)) for parts in columns))
+def _outline(rows: list[dict]) -> Outline:
+    columns = zip(*map(itemgetter("number", "line", "size"), rows))
+    return Outline(*(list(chain.from_iterable(parts)) for parts in columns))
 
 
-def _cut_document(rows: Iterator[dict], min_bytes: int) -> dict:
-    outlines, removed, partners = _outlines(rows), set(), set()
-    doc, later = next(outlines)
-    for partner, earlier in outlines:
-        for block in common_blocks(later, earlier, min_bytes):
+def _cut_document(rows: Iterator[dict], overlap: Overlap) -> dict:
+    own, removed, partners = next(rows), set(), set()
+    later, span = _outline([own]), overlap.slice_lines
+    for partner, slices in groupby(rows, itemgetter("partner")):
+        slices = list(slices)
+        starts = (row["slice"] * span + shift for row in slices for shift in row["shifts"])
+        facing = later.only({number for start in starts for number in range(start, start + span)})
+        for block in common_blocks(facing, _outline(slices), overlap.min_block_bytes):
             removed.update(block)
             partners.add(partner["doc_id"])
     return {
-        "doc": doc,
+        "doc": own["doc"],
         "is_removed": [number in removed for number in range(max(removed, default=-1) + 1)],
         "removed_lines": sorted(removed),
         "overlaps": sorted(partners - {None}),

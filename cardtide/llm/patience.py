@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 
 Match = tuple[int, int]
 
@@ -22,7 +22,8 @@ class Outline:
         for number, line in zip(numbers, hashes):
             self.places[line].append(number)
 
-    def only(self, numbers: Sequence[int]) -> Outline:
+    def only(self, wanted: Iterable[int]) -> Outline:
+        numbers = sorted(number for number in wanted if number in self.hashes)
         return Outline(numbers, [*map(self.hashes.get, numbers)], [*map(self.sizes.get, numbers)])
 
 
@@ -52,45 +53,51 @@ def shortest_blocks(outline: Outline, min_bytes: int) -> Iterator[tuple[range, i
 def common_blocks(later: Outline, earlier: Outline, min_bytes: int) -> Iterator[range]:
     """The runs of lines in ``later``, of ``min_bytes`` or more, that stand alike in ``earlier``.
 
-    Blocks grow outwards from the lines that the diff aligns. A diff keeps order and uses each line
-    once, so lines that were moved or repeated are left over; blocks then grow from those as well.
-    What is still left is looked up by its shortest blocks, which may overlap the others.
+    Blocks grow outwards from the lines that the diff aligns. That finds every block with a line
+    that ``earlier`` has only once. Patience diff has no hold on a block whose lines all repeat
+    there, so only such blocks are looked up, by their hashes.
     """
-    common = later.places.keys() & earlier.places.keys()
-    ours = sorted(number for line in common for number in later.places[line])
-    theirs = sorted(number for line in common for number in earlier.places[line])
-    aligned = patience_diff([*map(later.hashes.get, ours)], [*map(earlier.hashes.get, theirs)])
-    seeds = [(ours[i], theirs[j]) for i, j in aligned]
-    seeds += [(at, earlier.places[later.hashes[at]][0]) for at in ours]
-    free = set(ours)
-
-    def extends(at: int, shift: int) -> bool:
-        return at in free and later.hashes[at] == earlier.hashes.get(at + shift)
-
-    for at, other in seeds:
-        if at not in free or not later.sizes[at]:
-            continue
+    covered: set[int] = set()
+
+    def agrees(at: int, shift: int) -> bool:
+        return at in later.hashes and later.hashes[at] == earlier.hashes.get(at + shift)
+
+    for at, other in _aligned_lines(later, earlier, covered):
         start, end = at, at + 1
-        while extends(start - 1, other - at):
+        while agrees(start - 1, other - at):
             start -= 1
-        while extends(end, other - at):
+        while agrees(end, other - at):
             end += 1
-        block = range(start, end)
-        if sum(later.sizes[number] for number in block) >= min_bytes:
-            free.difference_update(block)
+        covered.update(block := range(start, end))
+        if sum(later.sizes[number] for number in block) >= max(min_bytes, 1):
             yield block
 
-    if not free:
-        return
-    left = sorted(free)
-    missed = [
-        (block, key)
-        for block, key in shortest_blocks(later.only(ours), min_bytes)
-        if bisect_left(left, block.start) < bisect_left(left, block.stop)
-    ]
-    if missed:
-        held = {key for _, key in shortest_blocks(earlier.only(theirs), min_bytes)}
-        yield from (block for block, key in missed if key in held)
+    repeated = [line for line in later.places if len(earlier.places.get(line, ())) > 1]
+    ours, theirs = (
+        side.only(number for line in repeated for number in side.places[line])
+        for side in (later, earlier)
+    )
+    held = {key for _, key in shortest_blocks(theirs, min_bytes)}
+    yield from (block for block, key in shortest_blocks(ours, min_bytes) if key in held)
+
+
+def _aligned_lines(later: Outline, earlier: Outline, covered: set[int]) -> Iterator[Match]:
+    """Pairs of line numbers from the diff, for lines that the caller has not ``covered`` by then.
+
+    A diff keeps order and uses each line once, so moved and repeated lines are left over. Each half
+    of those is aligned again, which takes n log n steps even for a text in reverse order.
+    """
+    parts = [sorted(at for at, line in later.hashes.items() if line in earlier.places)]
+    while parts:
+        ours = [at for at in parts.pop() if at not in covered]
+        lines = [*map(later.hashes.get, ours)]
+        theirs = sorted(number for line in set(lines) for number in earlier.places[line])
+        for i, j in patience_diff(lines, [*map(earlier.hashes.get, theirs)]):
+            if ours[i] not in covered:
+                yield ours[i], theirs[j]
+        if len(ours) > 1:
+            left = [at for at, line in zip(ours, lines) if len(earlier.places[line]) == 1]
+            parts += filter(None, (left[len(left) // 2 :], left[: len(left) // 2]))
 
 
 def patience_diff(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:

@@ -7,6 +7,7 @@ from itertools import combinations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardtide.llm import line_dedup
 from cardtide.llm.line_dedup import Overlap, remove_copied_blocks
 from cardtide.llm.patience import Outline, common_blocks, patience_diff
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -40,6 +41,37 @@ def test_short_lines_go_only_within_a_block_even_a_moved_one():
     assert blocks == [(0, 2), (3, 5)]
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.text("abcdefghij ", max_size=16), st.text("abcdefghij ", max_size=16), st.integers(1, 3))
+def test_an_alignment_covers_exactly_the_common_runs(a, b, min_bytes):
+    spans = (range(i, j) for i, j in combinations(range(len(a) + 1), 2) if a[i:j] in b)
+    expected = {n for span in spans if sum(a[n] != " " for n in span) >= min_bytes for n in span}
+    later, earlier = (outline(*map(str.strip, text)) for text in (a, b))
+    assert {n for block in common_blocks(later, earlier, min_bytes) for n in block} == expected
+
+
+def test_only_the_diff_finds_blocks_that_have_a_unique_line(monkeypatch):
+    later, earlier = outline("ccc", "", "bbb", "x", "aaa"), outline("aaa", "", "bbb", "", "ccc")
+    assert sorted(map(list, common_blocks(later, earlier, 3))) == [[0], [1, 2], [4]]
+    monkeypatch.setattr("cardtide.llm.patience.patience_diff", lambda *_: [])
+    assert list(common_blocks(later, earlier, 3)) == []
+
+
+def test_blank_lines_of_an_anthology_do_not_travel_to_everyone_who_quotes_it(spark, monkeypatch):
+    sayings, meetings, entries = [line(n) for n in range(2000)], line_dedup._meetings, []
+    quoting = [(n, f"own {n}\n\n{saying}") for n, saying in enumerate(sayings[1:], 1)]
+
+    def counted_meetings(*arguments):
+        entries.append(meetings(*arguments).selectExpr("sum(size(number))").first()[0])
+        return meetings(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_meetings", counted_meetings)
+    cleaned = remove_copied_blocks(documents(spark, [(0, "\n\n".join(sayings)), *quoting]))
+
+    assert cleaned.where("text != concat('own ', doc_id)").count() == 1
+    assert entries[0] < 25 * len(sayings)
+
+
 def test_blocks_leave_the_later_document(spark):
     footer = "This footer stands under a great many of the documents."
     block = [line(1), "", "ok", line(2)]
