@@ -91,13 +91,18 @@ class Tokenizer:
 
 
 def encode(
-    docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, round_trip: bool = False
+    docs: DataFrame,
+    rank_file: str,
+    pattern: str = SPLIT_PATTERN,
+    round_trip: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of the whole text, for every row, repeated or not.
 
     There are no special tokens. A null or empty text has no ids, and bytes that are no UTF-8 count
     as U+FFFD. With ``round_trip``, the ids are also ``decoded`` again in the same pass. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, but for those to ``keep``, and an empty table gives no rows. A very long run
+    without white space needs some 25 bytes of memory for each of its own.
     """
     shared = _share(docs, rank_file, pattern)
 
@@ -107,11 +112,12 @@ def encode(
             columns = {"doc_id": chunk["doc_id"], "token_ids": shared.value.encode(texts)}
             if round_trip:
                 columns["decoded"] = shared.value.decode(columns["token_ids"])
-            yield pa.record_batch(columns)
+            yield pa.record_batch(columns | {name: chunk[name] for name in keep})
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    schema = "doc_id long, token_ids array<int>" + (", decoded binary" if round_trip else "")
-    return map_batches(texts, encode_batches, schema)
+    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"), *keep)
+    fields = ["doc_id long", "token_ids array<int>", *(["decoded binary"] if round_trip else [])]
+    fields += [f"{name} {type_}" for name, type_ in texts.dtypes[2:]]
+    return map_batches(texts, encode_batches, ", ".join(fields))
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:

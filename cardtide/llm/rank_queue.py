@@ -2,13 +2,25 @@
 
 Searching a pre-token for its best pair after every merge is quadratic in its length. Here a merge
 costs a few list and bit operations, so a pre-token of a megabyte is no harder than as much prose.
+Long input is held in typed arrays, at some 25 bytes of memory for each of its bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Mapping, MutableSequence, Sequence
+from functools import partial
 from itertools import accumulate, pairwise
 
+import numpy as np
+
+Numbers = Callable[[Iterable[int]], MutableSequence[int]]
+
+# Up to this many bytes are merged in lists, which are faster but six times as large.
+LIST_BYTES = 2**18
+
+_NONE = -1
+
 
 class RankQueue(dict):
     """The positions waiting at each rank: ``queue[rank].append(position)`` adds one.
@@ -17,21 +29,22 @@ class RankQueue(dict):
     a top word the filled words of the second. Three find-first-set steps give the lowest rank.
     """
 
-    def __init__(self, ranks: int):
+    def __init__(self, ranks: int, numbers: Numbers = list):
         super().__init__()
+        self._numbers = numbers
         self._low = [0] * ((ranks >> 6) + 1)
         self._middle = [0] * ((ranks >> 12) + 1)
         self._top = 0
         self._opened: set[int] = set()
 
-    def __missing__(self, rank: int) -> list[int]:
+    def __missing__(self, rank: int) -> MutableSequence[int]:
         self._low[rank >> 6] |= 1 << (rank & 63)
         self._middle[rank >> 12] |= 1 << (rank >> 6 & 63)
         self._top |= 1 << (rank >> 12)
-        bucket = self[rank] = []
+        bucket = self[rank] = self._numbers(())
         return bucket
 
-    def lowest(self) -> tuple[int, list[int]]:
+    def lowest(self) -> tuple[int, MutableSequence[int]]:
         """The lowest filled rank and its bucket, from which ``pop`` takes the leftmost position.
 
         One sort is enough. Until a bucket is released, every new pair contains that rank's token
@@ -42,7 +55,11 @@ class RankQueue(dict):
         rank = low << 6 | _first_set(self._low[low])
         if rank not in self._opened:
             self._opened.add(rank)
-            self[rank].sort(reverse=True)
+            if self._numbers is list:
+                self[rank].sort()
+            else:
+                np.asarray(self[rank]).sort()
+            self[rank].reverse()
         return rank, self[rank]
 
     def release(self, rank: int) -> None:
@@ -62,7 +79,7 @@ def _first_set(word: int) -> int:
 
 def merge_pairs(
     pieces: Sequence[bytes], ranks: Mapping[bytes, int], rank_count: int
-) -> list[list[int]]:
+) -> list[Sequence[int]]:
     """The token ids of each piece: the pair of lowest rank merges first, the leftmost of equals.
 
     The pieces lie end to end in one linked list and share one queue; no pair spans a border. An
@@ -73,13 +90,15 @@ def merge_pairs(
     is_border = bytearray(size + 1)
     for border in borders:
         is_border[border] = True
-    tokens: list[int | None] = [ranks[data[at : at + 1]] for at in range(size)]
-    links = list(range(-1, size + 1))
-    before, after = links[:-1], links[2:]
-    waiting = [None if is_border[at + 1] else rank_of(data[at : at + 2]) for at in range(size)]
-    queue = RankQueue(rank_count)
+    numbers = list if size <= LIST_BYTES else partial(array, "i")
+    tokens = numbers(ranks[data[at : at + 1]] for at in range(size))
+    before, after = numbers(range(-1, size)), numbers(range(1, size + 1))
+    waiting = numbers(
+        _NONE if is_border[at + 1] else rank_of(data[at : at + 2], _NONE) for at in range(size)
+    )
+    queue = RankQueue(rank_count, numbers)
     for at, rank in enumerate(waiting):
-        if rank is not None:
+        if rank != _NONE:
             queue[rank].append(at)
 
     while queue:
@@ -92,21 +111,19 @@ def merge_pairs(
             right = after[left]
             end = after[left] = after[right]
             before[end], tokens[left] = left, rank
-            tokens[right] = waiting[right] = waiting[left] = None
+            tokens[right] = waiting[right] = waiting[left] = _NONE
             if not is_border[end]:
-                formed = waiting[left] = rank_of(data[left : after[end]])
-                if formed is not None:
+                formed = waiting[left] = rank_of(data[left : after[end]], _NONE)
+                if formed != _NONE:
                     queue[formed].append(left)
                     overtaken = formed < rank
             if not is_border[left]:
                 start = before[left]
-                formed = waiting[start] = rank_of(data[start:end])
-                if formed is not None:
+                formed = waiting[start] = rank_of(data[start:end], _NONE)
+                if formed != _NONE:
                     queue[formed].append(start)
                     overtaken = overtaken or formed < rank
         if not bucket:
             queue.release(rank)
-    return [
-        [token for token in tokens[start:end] if token is not None]
-        for start, end in pairwise(borders)
-    ]
+    del before, after, waiting
+    return [numbers(filter(_NONE.__ne__, tokens[start:end])) for start, end in pairwise(borders)]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -69,6 +70,20 @@ def test_merging_equals_a_plain_search_even_where_longer_tokens_rank_lower(token
     pieces = [text.encode() for text in texts]
     merged = merge_pairs(pieces, ranks, max(ranks.values()) + 1)
     assert merged == [merge_by_searching(piece, ranks) for piece in pieces]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("cardtide.llm.rank_queue.LIST_BYTES", 0)
+        assert list(map(list, merge_pairs(pieces, ranks, max(ranks.values()) + 1))) == merged
+
+
+def test_a_long_pre_token_takes_little_memory_per_byte():
+    piece, ranks = b"ab" * 150_000, BYTES | {b"ab": 256, b"abab": 257}
+    tracemalloc.start()
+    try:
+        (ids,) = merge_pairs([piece], ranks, len(ranks))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(ids) == [257] * 75_000 and peak < 25 * len(piece)
 
 
 @settings(max_examples=200, deadline=None)
