@@ -54,6 +54,21 @@ def fingerprint_documents(
     return sketched.withColumn("fingerprint", as_text(F.col("sketch")))
 
 
+def compare(docs: DataFrame, **others: str) -> DataFrame:
+    """:func:`fingerprint_documents`, and how much of each text lies in other columns of its row.
+
+    ``draft="old_text"`` adds ``draft_fingerprint`` and ``near_draft``, the :func:`containment` of
+    ``text`` in ``old_text``. Null counts as empty text.
+    """
+    rows, own = fingerprint_documents(docs), F.col("sketch")
+    for name, column in others.items():
+        theirs, is_same = F.col(f"{name}_fingerprint"), utf8() == utf8(column)
+        rows = rows.withColumn(f"{name}_fingerprint", sketch(column)).withColumns(
+            {f"near_{name}": containment(own, theirs, is_same), f"{name}_fingerprint": as_text(theirs)}
+        )
+    return rows
+
+
 def as_text(hashes: Column) -> Column:
     """A sketch as its decimal hashes, joined by commas."""
     return F.array_join(hashes.cast("array<string>"), ",")

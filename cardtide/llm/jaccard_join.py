@@ -71,7 +71,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A text with fewer words than a shingle is one shingle. A null or blank text has none and links
     with nothing. Repeated rows each get a row. Rows without an id link like any other, and a group
     of only such rows has a null ``component_id``. Other columns are ignored, and an empty table
-    gives no rows.
+    gives no rows. A very long text counts whole, at eight bytes per shingle, and shares its cell
+    with correspondingly fewer others.
     """
     return _grouped(docs, similarity).selectExpr(
         "doc.doc_id", "size AS n_shingles", "first.doc_id AS component_id"

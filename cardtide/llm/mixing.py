@@ -64,6 +64,7 @@ def schedule(docs: DataFrame, recipe: Recipe) -> Schedule:
     stays within the budget, and a source misses its target by about one document. Null and blank
     texts have size 0 and are never taken. Null is a source like any other. Repeated rows count as
     separate documents. Ties are broken by hash, so reruns agree however the input is partitioned.
+    A very long text is never cut: it waits until its source's share covers all of it.
     """
     sizes = docs.select(
         "doc_id",

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardtide.llm import fingerprints
+from cardtide.llm.neighbours import with_next_text
 from cardtide.llm.words import shingle_sets
 from tests.llm.corpus import documents, odd_rows, prose, shingles, with_clashing_columns
 
@@ -69,3 +72,19 @@ def test_merged_sketches_contain_what_their_members_contain_together(spark):
     )
 
     assert dict(found.collect()) == {1: pytest.approx(1, abs=0.02), 2: 0, 3: None}
+
+
+def test_likeness_to_the_next_document_equals_plain_sets(spark):
+    def sampled(text):
+        alone = shingle_sets([" ".join(shingle).encode() for shingle in shingles(text)])
+        return {value for value in alone.values.tolist() if value < 2**64 * fingerprints.FRACTION}
+
+    rows = odd_rows(3000) + [(n**7, prose(n // 3, 40 + n % 3 * 90)) for n in range(10, 310)]
+    ordered, expected = sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or "")), []
+    for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        own, is_same = sampled(text), (text or "") == (following or "")
+        expected.append((doc_id, len(own & sampled(following)) / len(own) if own else is_same))
+
+    found = fingerprints.compare(with_next_text(documents(spark, rows)), next="next_text")
+
+    assert Counter(found.select("doc_id", "near_next").collect()) == Counter(expected)

@@ -27,6 +27,23 @@ def test_running_totals_continue_across_ranges(spark):
         assert list(sums) == list(accumulate(ids))
 
 
+def test_the_stream_equals_a_queue_served_one_document_at_a_time(spark):
+    rows = [(n, prose(n, n % 37), ["a", "b", "b", None][n % 4]) for n in range(200)]
+    planned, stream = mixing.schedule(documents(spark, rows), RECIPE)
+    queues, served, expected = {}, Counter(), []
+    for row in planned.where("size > 0").orderBy("row_key").collect() * RECIPE.max_epochs:
+        queues.setdefault(row.queue, []).append(row)
+
+    budget = RECIPE.volume * sum(n % 37 for n in range(200))
+    while served.total() <= budget:
+        heads = (queue[0] for queue in queues.values() if queue)
+        turn = min(heads, key=lambda row: ((served[row.queue] + row.size) / row.target, row.row_key))
+        served[turn.queue] += queues[turn.queue].pop(0).size
+        expected.append((served.total(), turn.row_id))
+
+    assert sorted(stream.select("position", "row_id").collect()) == expected[:-1]
+
+
 def test_a_small_source_stops_at_its_epochs_and_the_others_share_the_rest(spark):
     counts = {"B": 10, "a": 100, "é": 150, None: 140}
     sources = [source for source, count in counts.items() for _ in range(count)]

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardtide.llm import queries, secret_scan
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns
@@ -42,6 +45,23 @@ def model(spark):
     return secret_scan.train(secret_scan.labelled_samples(docs))
 
 
+def test_the_ratio_equals_two_chains_counted_by_hand(spark):
+    samples = [("xQ7z", True), ("Q7Q7", True), ("name", False), ("names", False), ("a_name", False)]
+    states, tokens = 67, ["Q7z", "name", "x_", "nQ7a"]
+
+    def log_likelihood(token: str, is_random: bool) -> float:
+        steps = [step for s, kind in samples if kind == is_random for step in pairwise(f"^{s}")]
+        starts = Counter(start for start, _ in steps)
+        seen = ((steps.count(s) + 1) / (starts[s[0]] + states) for s in pairwise(f"^{token}"))
+        return sum(math.log(0.9 * share + 0.1 / states) for share in seen)
+
+    ratio = secret_scan.train(spark.createDataFrame(samples, "sample string, is_random boolean"))
+    found = documents(spark, list(enumerate(tokens))).select(ratio.of(F.col("text"))).collect()
+
+    expected = [log_likelihood(token, True) - log_likelihood(token, False) for token in tokens]
+    assert [value for (value,) in found] == pytest.approx(expected, abs=0.002)
+
+
 def test_unseen_random_keys_are_found_and_unseen_names_are_not(spark, model):
     rng = random.Random(3)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567"]
