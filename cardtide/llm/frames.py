@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardtide.operators.skew import broadcast_if_small
 from cardtide.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -89,3 +91,21 @@ def with_running_total(
     so_far = Window.partitionBy("piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("offset") + F.sum(value).over(so_far)
     return ranged.join(offsets, "piece").withColumn(name, total).drop("piece", "offset")
+
+
+def with_written_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a written table from 0, in the order in which they were written.
+
+    Spark reads files back largest first, but their names and each row's index in its file keep the
+    order. Rows that do not come straight from files are written first. Nothing wide is shuffled.
+    """
+    try:
+        source = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_written_order(materialize(rows, "ordered"), name)
+    file = source["file_name"].alias("file")
+    sizes = materialize(rows.select(file).groupBy("file").count(), "files")
+    ends = with_running_total(sizes, "end", F.col("count"), [F.length("file"), "file"])
+    placed = rows.select(whole_row(), file, source["row_index"].alias("index"))
+    placed = placed.join(broadcast_if_small(materialize(ends, "files")), "file")
+    return unpack(placed, **{name: F.col("end") - F.col("count") + F.col("index")})

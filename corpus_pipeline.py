@@ -2,28 +2,33 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. Nulls, empty texts and repeated rows fare
-as each operator states, and an empty table stays empty through all stages.
+as each operator states, and an empty table stays empty through all stages. No stage cuts a very long
+text short, and further columns pass through the first four whatever their names.
 """
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtide.llm import bpe, jaccard_join, line_dedup, mixing, queries, toxicity
-from cardtide.llm.frames import side_columns, with_side_columns
-from cardtide.scratch import materialize, staged
+from cardtide.llm.frames import side_columns, with_side_columns, with_written_order
+from cardtide.scratch import scratch_path, workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's ``labels``, and keep the documents that the model does not reject."""
+    """Learn from the folder's ``labels``, and keep the documents that the model does not reject.
+
+    A long text goes if any window of it is toxic. Null and empty texts stay, and copies fare alike.
+    """
     return toxicity.drop_toxic(docs, toxicity.train(docs, queries.training_labels(spark, sf_dir)))
 
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut copied blocks and recount ``n_chars``. A document goes if the cuts leave it blank."""
+    """Cut copied blocks and recount ``n_chars``. A document goes if the cuts leave it blank.
+
+    Equal ids go by a hash of the text. Repeated rows are cut alike, and null and blank texts stay.
+    """
     cleaned = line_dedup.remove_copied_blocks(docs.select("doc_id", "text", side_columns(docs)))
     kept = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     kept = with_side_columns(kept, docs)
@@ -33,19 +38,29 @@ def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Equal ids go by a hash of the text, and null ids come last. Null and blank texts stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it."""
+    """The documents in training order, each as often as the mix takes it.
+
+    Equal finish times go by a hash of the row. Null is a source, and texts without words go.
+    """
     mixed = mixing.mix(docs.select("doc_id", "source", "text", side_columns(docs)), queries.RECIPE)
     return with_side_columns(mixed, docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's ``doc_id``, ``token_ids`` and ``n_tokens``."""
-    encoded = bpe.encode(docs, queries.default_rank_file())
+    """Every row's ``doc_id``, ``token_ids``, ``n_tokens``, and ``position`` in the stream, from 0.
+
+    Sorting by ``position`` gives the order in which the rows were written by the stage before.
+    """
+    placed = with_written_order(docs, "position")
+    encoded = bpe.encode(placed, queries.default_rank_file(), keep=["position"])
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -63,9 +78,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Only the last table stays, since the result reads it.
     """
-    docs = queries.read_table(spark, sf_dir)
-    *filters, (_, last) = STAGES
-    with ExitStack() as tables:
-        for _, stage in filters:
-            docs = tables.enter_context(staged(stage(spark, docs, sf_dir)))
-        return materialize(last(spark, docs, sf_dir), "training-stream")
+    docs, result = queries.read_table(spark, sf_dir), scratch_path(spark, "training-stream")
+    with workspace(spark):
+        paths = [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), result]
+        for (_, stage), path in zip(STAGES, paths):
+            with workspace(spark):
+                kept = stage(spark, docs, sf_dir)
+                kept.write.parquet(path)
+            docs = spark.read.schema(kept.schema).parquet(path)
+    return docs

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cardtide.llm import bpe, queries
-from cardtide.scratch import materialize
+from cardtide.scratch import materialize, scratch_path, workspace
+from tests.comparing import settings
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -52,3 +55,19 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_the_result_keeps_the_order_of_the_mix_and_is_all_that_stays(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, [(n, prose(n, 30 + n % 90)) for n in range(300)], [])
+    mixed = corpus_pipeline.mix_sources(spark, queries.read_table(spark, folder), folder)
+    in_order = [(position, row.doc_id) for position, row in enumerate(mixed.collect())]
+    small_files = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k"}
+
+    with workspace(spark), settings(spark, small_files):
+        stream = corpus_pipeline.run(spark, folder)
+        assert len(list(Path(urlparse(scratch_path(spark, "any")).path).parent.iterdir())) == 1
+        unwritten = corpus_pipeline.tokenize(spark, mixed, folder)
+
+        assert len(stream.inputFiles()) > 1
+        assert sorted(stream.select("position", "doc_id").collect()) == in_order
+        assert sorted(unwritten.select("position", "doc_id").collect()) == in_order
