@@ -28,6 +28,7 @@ _SHIFTS = [(width * np.arange(slots)).astype(np.uint64) for slots, width in zip(
 _BLOCKS_AT_ONCE = 512
 # What a packed id usually costs beyond its own binary digits. Only the files' size depends on it.
 _SPARE_BITS = 4
+_SAMPLED_IDS = 4096
 
 
 class Packed(NamedTuple):
@@ -74,25 +75,33 @@ def _pack_blocks(ids: np.ndarray) -> Packed:
 
 
 def _choose_selectors(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts, and its selector: the one that saves most against the usual cost."""
-    usual_bits = np.log2(ids + 1.0).sum() / max(len(ids), 1) + _SPARE_BITS
+    """Where each word starts, and its selector: the one that saves most against the usual cost.
+
+    Selectors whose slots are too narrow for nearly all of these ids are not tried.
+    """
+    sample = np.sort(ids[:: len(ids) // _SAMPLED_IDS + 1]) if len(ids) else np.zeros(1)
+    usual_bits = np.log2(sample + 1.0).mean() + _SPARE_BITS
+    limits = np.maximum(_ALL_ONES, 1)
+    tried = np.flatnonzero((limits > sample[len(sample) // 4]) | (SLOTS == 1))
+    slots = SLOTS[tried]
+
     # These running counts wrap around at 256, which is more than any word has slots.
-    misfits = np.zeros((len(SLOTS), len(ids) + SLOTS[0] + 1), np.uint8)
-    for counts, all_ones in zip(misfits, _ALL_ONES.tolist()):
-        is_misfit = (ids >= max(all_ones, 1)).view(np.uint8)
-        np.cumsum(is_misfit, dtype=np.uint8, out=counts[1 : len(ids) + 1])
-    rows = misfits.shape[1] * np.arange(len(SLOTS))
-    escape_bits = np.where(WIDTHS > 0, 8 * ids.itemsize, 2**30)
+    misfits = np.zeros((len(tried), len(ids) + SLOTS[0] + 1), np.uint8)
+    for counts, limit in zip(misfits, limits[tried].tolist()):
+        if (is_misfit := ids >= limit).any():
+            np.cumsum(is_misfit.view(np.uint8), dtype=np.uint8, out=counts[1 : len(ids) + 1])
+    rows = misfits.shape[1] * np.arange(len(tried))
+    escape_bits = np.where(WIDTHS[tried] > 0, 8.0 * ids.itemsize, 2.0**30)
 
     chosen = np.full(len(ids), -1, np.int8)
     at = np.arange(0, len(ids), BLOCK_IDS)
     ends = np.minimum(at + BLOCK_IDS, len(ids))
     while len(at):
         here = at[:, None] + rows
-        bits = _WORD_BITS + escape_bits * (misfits.take(here + SLOTS) - misfits.take(here))
-        fits = SLOTS <= (ends - at)[:, None]
-        best = np.where(fits, bits - usual_bits * SLOTS, np.inf).argmin(axis=1)
-        chosen[at] = best
+        losses = escape_bits * (misfits.take(here + slots) - misfits.take(here))
+        losses += _WORD_BITS - usual_bits * slots
+        losses[slots > (ends - at)[:, None]] = np.inf
+        best = chosen[at] = tried[losses.argmin(axis=1)]
         at = at + SLOTS[best]
         at, ends = at[at < ends], ends[at < ends]
     starts = np.flatnonzero(chosen >= 0)

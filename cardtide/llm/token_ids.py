@@ -7,9 +7,11 @@ its own, the library therefore only sees the words that a worker does not rememb
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched, islice, pairwise
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -22,10 +24,16 @@ from cardtide.llm.batches import Lists
 _REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_BYTES = 32
 
-_PIECES_PER_CALL = 256
 _MAX_FILE_BYTES = 64 * 2**20
 _ID = np.dtype(np.uint32)
 
+# Latin letters, perhaps after a space: one match of the split pattern under any Unicode version.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xC3[^\x97\xB7]|[\xC4-\xC8][\x80-\xBF])++")
+
+# A byte-level vocabulary spells the bytes that are not visible with the characters from U+0100 on.
+_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+_SPELLING = [256 + _HIDDEN_BYTES.index(b) if b in _HIDDEN_BYTES else b for b in range(256)]
+
 
 class TextEncoder:
     """Gives each text the ids that the library gives it whole.
@@ -56,9 +64,8 @@ class TextEncoder:
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, distinct))
         unseen = [number for number, ids in enumerate(found) if ids is None]
-        learnt = self._learn([distinct[number] for number in unseen])
-        for number in unseen:
-            found[number] = learnt[distinct[number]]
+        for number, ids in zip(unseen, self._learn([distinct[number] for number in unseen])):
+            found[number] = ids
         of_pieces = _as_lists(pa.array(found, pa.large_binary()).take(numbered.indices))
         return Lists(of_pieces.values, of_pieces.bounds[first_pieces])
 
@@ -70,30 +77,20 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """A byte-level vocabulary spells each byte with one character."""
-        vocabulary = self._tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        return lengths
-
     def _ask_library(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, _ID).tobytes()
-
-    def _learn(self, pieces: list[bytes]) -> dict[bytes, bytes]:
-        """Pieces that would be cut apart again share a call; the tokens' lengths part their ids."""
-        learnt = {}
-        joinable = (piece for piece in pieces if piece[0] in b" \n" and 32 < piece[-1] < 127)
-        for some in batched(joinable, _PIECES_PER_CALL):
-            ids = self._ask_library(b"".join(some))
-            token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, _ID)])
-            cuts = np.searchsorted(token_ends, np.cumsum([0, *map(len, some)]), "right")
-            spans = pairwise((cuts * _ID.itemsize).tolist())
-            learnt.update(zip(some, [ids[start:end] for start, end in spans]))
-        learnt.update({piece: self._ask_library(piece) for piece in pieces if piece not in learnt})
-        short = (entry for entry in learnt.items() if len(entry[0]) <= _REMEMBERED_BYTES)
+        encoding = self._tokenizer.encode(text.decode(), add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _learn(self, pieces: list[bytes]) -> list[bytes]:
+        """A plain word goes straight to the library's model, which takes half the time."""
+        merge, is_plain, learnt = self._tokenizer.model.tokenize, _PLAIN_WORD.fullmatch, []
+        for piece in pieces:
+            if is_plain(piece):
+                tokens = merge(piece.decode("latin-1").translate(_SPELLING))
+                learnt.append(array("I", [token.id for token in tokens]).tobytes())
+            else:
+                learnt.append(self._ask_library(piece))
+        short = (entry for entry in zip(pieces, learnt) if len(entry[0]) <= _REMEMBERED_BYTES)
         self._known.update(islice(short, _REMEMBERED_PIECES - len(self._known)))
         return learnt
 
@@ -115,8 +112,9 @@ def _splits_at_words(definition: dict) -> bool:
 def _cut(texts: Sequence[bytes]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """Pieces of the texts that no token spans, and the number of each text's first piece.
 
-    A cut lies where a visible character meets a space or a line feed, or where a letter meets other
-    visible ASCII. The split pattern ends a match at each such place and never looks back.
+    A cut lies where a visible character meets a space or a line feed, where a letter meets other
+    visible ASCII, and after a lone line feed. The split pattern ends a match at each such place,
+    and never looks back.
     """
     data = b"".join(texts)
     codes = np.frombuffer(data, np.uint8)
@@ -126,6 +124,7 @@ def _cut(texts: Sequence[bytes]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     is_cut = np.zeros(len(codes) + 1, bool)
     is_cut[1:-1] = ends_visible[:-1] & ((codes[1:] == ord(" ")) | (codes[1:] == ord("\n")))
     is_cut[1:-1] |= is_letter[:-1] & is_visible[1:] & ~is_letter[1:]
+    is_cut[2:-1] |= ends_visible[:-2] & (codes[1:-1] == ord("\n")) & is_visible[2:]
     borders = np.cumsum([0, *map(len, texts)])
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)

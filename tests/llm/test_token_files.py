@@ -20,7 +20,7 @@ from tests.comparing import settings as spark_settings
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 END = 2
-PIECES = [*" \n\t\r\xa0\x85　\x1c'sStlé1.,-日😀", "  ", "'re", "word", "<|endoftext|>"]
+PIECES = [*" \n\t\r\xa0\x85　\x1c'sStlé×Ǆ1.,-日😀", "  ", "'re", "word", "<|endoftext|>"]
 
 
 def library_ids(path: str):
