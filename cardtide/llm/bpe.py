@@ -101,8 +101,8 @@ def encode(
 
     There are no special tokens. A null or empty text has no ids, and bytes that are no UTF-8 count
     as U+FFFD. With ``round_trip``, the ids are also ``decoded`` again in the same pass. Other
-    columns are ignored, but for those to ``keep``, and an empty table gives no rows. A very long run
-    without white space needs some 25 bytes of memory for each of its own.
+    columns are ignored, but for those to ``keep``, and an empty table gives no rows. A very long
+    run without white space needs some 25 bytes of memory for each of its own.
     """
     shared = _share(docs, rank_file, pattern)
 

@@ -62,10 +62,10 @@ def compare(docs: DataFrame, **others: str) -> DataFrame:
     """
     rows, own = fingerprint_documents(docs), F.col("sketch")
     for name, column in others.items():
-        theirs, is_same = F.col(f"{name}_fingerprint"), utf8() == utf8(column)
-        rows = rows.withColumn(f"{name}_fingerprint", sketch(column)).withColumns(
-            {f"near_{name}": containment(own, theirs, is_same), f"{name}_fingerprint": as_text(theirs)}
-        )
+        theirs = f"{name}_fingerprint"
+        share = containment(own, F.col(theirs), utf8() == utf8(column))
+        rows = rows.withColumn(theirs, sketch(column))
+        rows = rows.withColumns({f"near_{name}": share, theirs: as_text(F.col(theirs))})
     return rows
 
 

@@ -6,8 +6,9 @@ groups, and training penalises the squared difference between their scores.
 
 The model is a sparse logistic regression on words and word stems. A text is judged by its worst
 window of a few hundred words, so that faint hints do not add up over a long one. Spark counts the
-features of the labelled sample, keeps all the telling ones, and sums the pairs' penalty into a small
-matrix. Only those results of the bounded sample are fitted on one machine. Scoring needs no shuffle.
+features of the labelled sample, keeps all the telling ones, and sums the pairs' penalty into a
+small matrix. Only those results of the bounded sample are fitted on one machine. Scoring needs no
+shuffle.
 """
 
 from __future__ import annotations

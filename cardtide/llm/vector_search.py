@@ -143,7 +143,12 @@ def _route(queries: DataFrame, regions: Regions) -> DataFrame:
 
 
 def _search(
-    visits: DataFrame, placed: DataFrame, shards: np.ndarray, block_rows: int, k: int, page_size: int
+    visits: DataFrame,
+    placed: DataFrame,
+    shards: np.ndarray,
+    block_rows: int,
+    k: int,
+    page_size: int,
 ) -> DataFrame:
     """The ``k`` best hits of each visiting query in each of its region's ``shards``."""
 

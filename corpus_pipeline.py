@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. Nulls, empty texts and repeated rows fare
-as each operator states, and an empty table stays empty through all stages. No stage cuts a very long
-text short, and further columns pass through the first four whatever their names.
+as each operator states, and an empty table stays empty through all stages. No stage cuts a very
+long text short, and further columns pass through the first four whatever their names.
 """
 
 from __future__ import annotations

@@ -37,7 +37,7 @@ def test_the_stream_equals_a_queue_served_one_document_at_a_time(spark):
     budget = RECIPE.volume * sum(n % 37 for n in range(200))
     while served.total() <= budget:
         heads = (queue[0] for queue in queues.values() if queue)
-        turn = min(heads, key=lambda row: ((served[row.queue] + row.size) / row.target, row.row_key))
+        turn = min(heads, key=lambda h: ((served[h.queue] + h.size) / h.target, h.row_key))
         served[turn.queue] += queues[turn.queue].pop(0).size
         expected.append((served.total(), turn.row_id))
 

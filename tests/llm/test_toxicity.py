@@ -146,7 +146,8 @@ def test_long_clean_texts_are_not_flagged_but_a_toxic_passage_at_their_end_is(sp
     folder = str(data_dir / "sf0.1")
     docs = queries.read_table(spark, folder)
     model = toxicity.train(docs, queries.training_labels(spark, folder))
-    unseen = docs.join(queries.read_table(spark, folder, "labels"), "doc_id").where(queries.held_out())
+    labels = queries.read_table(spark, folder, "labels")
+    unseen = docs.join(labels, "doc_id").where(queries.held_out())
     judged, rng = toxicity.score(unseen.where("lang = 'en'"), model).collect(), random.Random(0)
     clean, toxic = (
         sorted(row.text for row in judged if row.toxic == (row.score >= 0.5) == label)
