@@ -92,12 +92,15 @@ def load_graded(
     feeds = [feed for job in jobs for feed in GRADED_JOBS[job]]
     responses = graded.only_sets(landing.read(FEED_RESPONSES), sets)
     with staged(graded.parse(responses, *feeds)) as entries:
-        logs, job_accounts = zip(*(_graded_job(job, entries, landing) for job in jobs))
-        _, *reports = run_together(
-            store.spark,
-            lambda: save_graded(store, entries, reduce(DataFrame.unionByName, logs)),
-            *(partial(file_report, store, account) for account in job_accounts),
-        )
+
+        def save() -> None:
+            logs = (_graded_writes(job, entries, landing) for job in jobs)
+            save_graded(store, entries, reduce(DataFrame.unionByName, logs))
+
+        def report(job: str) -> JobReport:
+            return file_report(store, _graded_account(job, entries, landing))
+
+        _, *reports = run_together(store.spark, save, *(partial(report, job) for job in jobs))
     return reports
 
 
@@ -110,15 +113,15 @@ def _dated(entries: DataFrame) -> DataFrame:
     return entries.withColumn("captured_on", utc_date("fetched_at"))
 
 
-def _graded_job(
-    job: str, entries: DataFrame, landing: Tables
-) -> tuple[DataFrame, accounts.Account]:
-    """A job's writes and its account."""
+def _graded_writes(job: str, entries: DataFrame, landing: Tables) -> DataFrame:
+    if job == "watch":
+        return graded.watch_writes(entries, watchlists.active_cards(landing.read(GRADED_WATCH)))
+    of_job = {"movers": graded.mover_writes, "sets": graded.set_writes}
+    return of_job.get(job, graded.search_writes)(entries)
+
+
+def _graded_account(job: str, entries: DataFrame, landing: Tables) -> accounts.Account:
     if job == "watch":
-        active = watchlists.active_cards(landing.read(GRADED_WATCH))
-        return graded.watch_writes(entries, active), accounts.watch(entries, active)
-    if job == "movers":
-        return graded.mover_writes(entries), accounts.mover_lists(entries)
-    if job == "sets":
-        return graded.set_writes(entries), accounts.sets(entries)
-    return graded.search_writes(entries), accounts.search(entries)
+        return accounts.watch(entries, watchlists.active_cards(landing.read(GRADED_WATCH)))
+    of_job = {"movers": accounts.mover_lists, "sets": accounts.sets, "search": accounts.search}
+    return of_job[job](entries)

@@ -11,7 +11,6 @@ from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardtide.feeds import catalog, graded, watchlists
 from cardtide.functions.dates import utc_date
@@ -38,7 +37,12 @@ from cardtide.tables import (
 _INPUTS = (FEED_RESPONSES, CATALOG_WATCH_SETS, GRADED_WATCH)
 
 # The logged tables, and the column that tells one card's rows of a day apart.
-_SERIES = {CATALOG_CARDS: None, VARIANT_PRICES: "variant", GRADED_CARDS: None, GRADE_PRICES: "grade"}
+_SERIES = {
+    CATALOG_CARDS: None,
+    VARIANT_PRICES: "variant",
+    GRADED_CARDS: None,
+    GRADE_PRICES: "grade",
+}
 
 
 def load_by_day(landing: Tables, store: Store) -> list[JobReport]:

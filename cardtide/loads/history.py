@@ -33,7 +33,10 @@ def load_history(landing: Tables, store: Store) -> list[JobReport]:
         follow(store, GRADE_PRICES, CARD_HISTORY, lambda rows: overwrite(store, CARD_HISTORY, rows))
         return reports
 
-    return run_together(store.spark, prices, lambda: steps.run("matches", _keep_matches, *_INPUTS))[0]
+    def matches() -> list[JobReport]:
+        return steps.run("matches", _keep_matches, *_INPUTS)
+
+    return sum(run_together(store.spark, prices, matches), [])
 
 
 def prices_of(tables: Tables, card_ids: Sequence[str] | None) -> DataFrame:

@@ -93,7 +93,8 @@ class Refresh:
             lambda: _step(steps, "term_runs", interest.index_term_runs, INTEREST_FRAMES),
         )
         if any(report.error for report in graded + indexed):
-            return [*graded, *indexed, JobReport("market", False, error="an earlier step broke off")]
+            skipped = JobReport("market", False, error="an earlier step broke off")
+            return [*graded, *indexed, skipped]
         return graded + reporting_errors("market", lambda: self._market(steps))
 
     def _market(self, steps: Steps) -> list[JobReport]:

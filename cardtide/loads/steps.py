@@ -24,8 +24,8 @@ class Steps:
 
     Each step remembers the files that it last loaded, by path, length and modification time. It
     loads again only the runs that new or changed files have rows of, and those whole. If one of its
-    watchlists has changed, or if ``full`` is set, it loads everything. Passes with the same ``turn``
-    are attempts at one job, so a step that is already done repeats its reports.
+    watchlists has changed, or if ``full`` is set, it loads everything. Passes with the same
+    ``turn`` are attempts at one job, so a step that is already done repeats its reports.
     """
 
     def __init__(

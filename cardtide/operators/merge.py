@@ -74,7 +74,8 @@ def merge(stored: DataFrame, writes: DataFrame, table: Table, version: int = 1)
     """
     places = (f"{WRITE_ORDER}.{part} AS {name}" for name, part in _tracking(table).items())
     incoming = writes.selectExpr(*table.columns, *places, "true AS incoming")
-    rows = stored.selectExpr(*tracked_columns(table), "false AS incoming").unionByName(incoming, True)
+    rows = stored.selectExpr(*tracked_columns(table), "false AS incoming")
+    rows = rows.unionByName(incoming, allowMissingColumns=True)
 
     # One flat struct, order first, is found three times as fast as with max_by on nested ones.
     picks = {"last": f"max({_struct(*_LAST_WRITE, 'incoming', *table.keep_last)})"}
@@ -113,7 +114,7 @@ def effect_metrics(table: Table, version: int) -> list[Column]:
 
 def hundredths_sql(value: str) -> str:
     """The exact sum of prices or whole numbers, as a whole number."""
-    return f"coalesce(sum(bigint({value} * 100L)), 0)"
+    return f"coalesce(bigint(sum({value}) * 100), 0)"
 
 
 def set_aside(stored: DataFrame, reach: DataFrame, mark: Column) -> tuple[DataFrame, DataFrame]:

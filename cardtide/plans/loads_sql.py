@@ -157,7 +157,7 @@ MARKETPLACE_REFRESH = KEYWORD_HISTORY
 def _daily_changes(
     table: str, writes: str, item: str, series: str | None, compared: str, price: str
 ) -> str:
-    """Each key's last write of a day against its row before: the stored one, or an earlier day's."""
+    """Each key's last write of a day against the stored row, or an earlier day's."""
     key = f"{item}, captured_on, {series}" if series else item
     differing = (
         f"if({name} IS DISTINCT FROM lag({name}) OVER loads, '{name}', NULL)"
@@ -169,7 +169,8 @@ def _daily_changes(
         UNION ALL
         SELECT captured_on, {key}, {compared}
         FROM (SELECT *, {utc_date()} AS captured_on FROM ({writes}))
-        QUALIFY row_number() OVER (PARTITION BY {key}, captured_on {NEWEST_FIRST}, entry_no DESC) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY {key}, captured_on {NEWEST_FIRST}, entry_no DESC) = 1
     ), compared AS (
         SELECT *, row_number() OVER loads = 1 AS is_new, lag({price}) OVER loads AS old_usd,
             concat_ws(',', {", ".join(differing)}) AS differing

@@ -53,7 +53,9 @@ _RELEASE = 3
 # What a row is taken to need until it has been written and measured.
 _ROW_BYTES = 32
 # The outcome of this many writes or fewer is filed by one task, without a second shuffle.
-_FEW_WRITES = 50_000
+_FEW_WRITES = 20_000
+# Stored rows of up to this many times the bytes of a batch are simply merged with it.
+_MERGED_WHOLE = 16
 # Once the buckets of a write have this many files each, all their rows are regrouped.
 _CROWDED_FILES = 16
 
@@ -257,8 +259,8 @@ class Store(Tables):
     ) -> Effect | None:
         """Hand ``revise`` the stored rows within reach, and write what it makes of them.
 
-        While the reach is small enough to broadcast, all other rows of its buckets go from file to
-        file without a shuffle.
+        Where the reach is a small part of its buckets, and few enough rows to broadcast, all their
+        other rows go from file to file without a shuffle.
         """
         base = self.version(table)
         layout = self.commit(table, base).layout
@@ -272,7 +274,8 @@ class Store(Tables):
         stored, passing = self._rows(table, layout, touched), None
         old, writes = list(map(layout.at, touched)), sum(counts.values())
         is_tidy = sum(bucket.files for bucket in old) < _CROWDED_FILES * len(old)
-        if is_tidy and writes <= BROADCAST_ROWS:
+        is_slight = writes * _ROW_BYTES * _MERGED_WHOLE < size_of(old)
+        if is_tidy and is_slight and writes <= BROADCAST_ROWS:
             mark = f"xxhash64({buckets.partition_sql(table)}, string({table.bucket_column}))"
             stored, passing = set_aside(stored, reach, F.expr(mark))
         rows, counted = _placed(table, after, counts, revise(stored, base + 1)), None
@@ -321,11 +324,11 @@ class Store(Tables):
     def _unwritten(self, table: Table, names: set[str]) -> Layout:
         """New partitions, in as many buckets as their rows in the seed need."""
         total = self._seed_size(table)
-        sizes = dict.fromkeys(names, 0 if table.partition else total)
+        sizes = dict.fromkeys(names, total)
         if names and table.partition and total > self.bucket_bytes:
             seeded = self.seed.read(table).where(buckets.in_partitions(table, names))
-            counted = seeded.groupBy(F.expr(buckets.partition_sql(table))).count().collect()
-            sizes |= {name: min(count * _ROW_BYTES, total) for name, count in counted}
+            rows = dict(seeded.groupBy(F.expr(buckets.partition_sql(table))).count().collect())
+            sizes = {name: min(rows.get(name, 0) * _ROW_BYTES, total) for name in names}
         counts = {name: self._needed(size) for name, size in sizes.items()}
         return Layout((name, [Bucket(size=sizes[name] // n)] * n) for name, n in counts.items())
 
@@ -356,7 +359,7 @@ class Store(Tables):
     def _commit(
         self, table: Table, base: int, draft: Commit, cleared: set[Place], written: dict
     ) -> None:
-        """Put the ``written`` buckets in place of the ``cleared``, unless another job came first."""
+        """Put the ``written`` buckets in place of the ``cleared``, unless a job came first."""
         if written.keys() - cleared:
             raise ValueError(f"some writes to {table.name} lie outside their stated reach")
         rewritten = dict.fromkeys(cleared, Bucket(f"version={base + 1}")) | written

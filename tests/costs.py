@@ -11,6 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tests.comparing import settings
+
 
 @dataclass
 class Cost:
@@ -36,7 +38,8 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Cost]:
     listener.start()
     context.addSparkListener(listener)
     try:
-        yield cost
+        with settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
+            yield cost
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)

@@ -61,7 +61,8 @@ def test_partial_words_and_languages_as_options_equal_brute_force(spark, tmp_pat
         )
 
     for options in ((True, None), (True, "japanese"), (False, "english")):
-        assert tuples(cards.card_search(spark, location, texts, 5, *options)) == brute_force(*options)
+        found = cards.card_search(spark, location, texts, 5, *options)
+        assert tuples(found) == brute_force(*options)
 
 
 def test_the_archive_alone_finds_a_renamed_card_under_its_new_text_only(spark, tmp_path):

@@ -93,7 +93,8 @@ def test_the_marketplace_ranks_again_only_the_days_that_new_rows_bear_on(spark,
     store = Store.open(spark, str(tmp_path / "store"))
 
     def refresh():
-        reports = {each.job: each.counts for each in refresh_marketplace(Folder(spark, landing), store)}
+        done = refresh_marketplace(Folder(spark, landing), store)
+        reports = {each.job: each.counts for each in done}
         expected = run_sql(landing, loads_sql.MARKETPLACE_REFRESH)
         assert_same(store.read(tables.KEYWORD_HISTORY).select(*expected.column_names), expected)
         return reports["listings"].get("results"), reports["keywords"]["days"]
@@ -104,7 +105,8 @@ def test_the_marketplace_ranks_again_only_the_days_that_new_rows_bear_on(spark,
     assert refresh() == (1, 3)
     land(landing, "edited", seen(3, "Mirel holo", 31, 9), table=tables.LISTING_RESULTS)
     assert refresh() == (1, 3)
-    land(landing, "0", (1, "holo", "", True), (2, "tavo", "", True), table=tables.TRENDS_WATCH_TERMS)
+    terms = (1, "holo", "", True), (2, "tavo", "", True)
+    land(landing, "0", *terms, table=tables.TRENDS_WATCH_TERMS)
     assert refresh() == (None, 6)
 
 

@@ -25,7 +25,7 @@ BUCKET = 64 * 2**10
 
 def generated(spark, table, numbers: range, order: int = 0, **values: str):
     """One write per number, from SQL over ``id``. Other columns are null."""
-    columns = (f"cast({values.get(n, 'NULL')} AS {type_}) AS {n}" for n, type_ in table.columns.items())
+    columns = (f"cast({values.get(n, 'NULL')} AS {t}) AS {n}" for n, t in table.columns.items())
     rows = spark.range(numbers.start, numbers.stop, numbers.step, 2).selectExpr(*columns)
     return rows.select("*", write_order(str(order)))
 
@@ -35,7 +35,7 @@ def cards(spark, numbers: range, order: int = 0, name: str = "md5(string(id))"):
 
 
 def prices(spark, numbers: range, order: int = 0, days: int = 1, price: str = "id"):
-    keys = {"tcgplayer_id": f"id div {days}", "captured_on": f"DATE '2025-06-01' + int(id % {days})"}
+    keys = {"tcgplayer_id": f"id div {days}", "captured_on": f"DATE '{day(1)}' + int(id % {days})"}
     return generated(spark, GRADE_PRICES, numbers, order, **keys, grade="'psa9'", median_usd=price)
 
 
@@ -85,7 +85,7 @@ def test_buckets_follow_the_bytes_as_a_table_grows_and_no_row_is_lost(spark, tmp
         counts.append(len(store.commit(GRADED_CARDS).layout[""]))
 
     assert counts[0] == 1 and 6 < counts[1] <= counts[2]
-    found = store.read(GRADED_CARDS).selectExpr("int(tcgplayer_id) AS id", "length(name) > 1 AS long")
+    found = store.read(GRADED_CARDS).selectExpr("int(tcgplayer_id)", "length(name) > 1")
     assert tuples(found) == [(n, 833 <= n < 2000) for n in range(333, 6000)]
     wanted = cards(spark, range(0, 6000, 1500)).select("tcgplayer_id")
     assert store.matching(GRADED_CARDS, wanted).count() == 3
@@ -129,7 +129,8 @@ def test_one_frame_leaves_the_files_of_most_other_terms_alone(spark, tmp_path):
     store.upsert(TERM_INTEREST, generated(spark, TERM_INTEREST, range(92_000), 0, **series))
     before = files_read(store.read(TERM_INTEREST))
 
-    store.upsert(TERM_INTEREST, generated(spark, TERM_INTEREST, range(92), 1, **series, interest="7"))
+    revised = generated(spark, TERM_INTEREST, range(92), 1, **series, interest="7")
+    store.upsert(TERM_INTEREST, revised)
 
     assert len(before - files_read(store.read(TERM_INTEREST))) < len(before) / 8
     assert tuples(store.read(TERM_INTEREST).selectExpr("count(*)", "sum(interest)")) == [

@@ -131,7 +131,8 @@ def test_a_mover_keeps_its_winner_and_only_the_details_that_a_better_one_would_c
     site.land(tables.FEED_RESPONSES, mover_list("mostActive"))
     site.crash_then_catch_up("graded", after_writing=tables.GRADED_CARDS)
 
-    assert site.stored(tables.GRADED_MEMORY, "subject") == [("mover bare",)] * 3 + [("mover whole",)]
+    remembered = site.stored(tables.GRADED_MEMORY, "subject")
+    assert remembered == [("mover bare",)] * 3 + [("mover whole",)]
     assert site.stored(tables.GRADED_CARDS, "name") == [("Own",), ("mostActive",)]
 
 
