@@ -9,9 +9,9 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Sequence
+from codecs import charmap_decode
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -20,19 +20,63 @@ from tokenizers import Tokenizer
 
 from cardtide.llm.batches import Lists
 
-# A worker remembers the ids of this many pieces of up to this many bytes, in about 150 MB.
-_REMEMBERED_PIECES = 1_000_000
-_REMEMBERED_BYTES = 32
+# A worker remembers pieces in a table of this many slots, and this many ids: about 100 MB.
+_SLOT_BITS = 21
+_REMEMBERED_IDS = 2**23
+
+# A slot's key is three words: up to 23 bytes of a piece, and its length.
+_KEY_BYTES = 23
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, k=-1, dtype=np.uint8) * 255).view("<u8").T.copy()
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 _MAX_FILE_BYTES = 64 * 2**20
-_ID = np.dtype(np.uint32)
 
 # Latin letters, perhaps after a space: one match of the split pattern under any Unicode version.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xC3[^\x97\xB7]|[\xC4-\xC8][\x80-\xBF])++")
 
 # A byte-level vocabulary spells the bytes that are not visible with the characters from U+0100 on.
-_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
-_SPELLING = [256 + _HIDDEN_BYTES.index(b) if b in _HIDDEN_BYTES else b for b in range(256)]
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_SPELLING = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
+
+
+class PieceMemory:
+    """The ids of short pieces of text, looked up for a whole batch by array operations.
+
+    Each piece has one slot, by its hash, and takes it from whichever piece was there. The slot
+    holds the piece's own bytes, so a collision costs time but never gives wrong ids.
+    """
+
+    def __init__(self, slot_bits: int = _SLOT_BITS, capacity: int = _REMEMBERED_IDS):
+        self._slots = np.zeros((2**slot_bits, len(_MIXERS) + 1), np.uint64)
+        self._shift, self._capacity = np.uint64(64 - slot_bits), capacity
+        self._ids = array("I")
+
+    def recall(self, data: bytes, cuts: np.ndarray, learn: Callable[[bytes], list[int]]) -> Lists:
+        """The ids of each piece between two cuts. ``learn`` is asked once for each unknown one."""
+        if len(self._ids) > self._capacity:
+            self._slots[:], self._ids = 0, array("I")
+        lengths = np.diff(cuts)
+        keys = _keys(data, cuts[:-1], np.minimum(lengths, _KEY_BYTES))
+        slots = (sum(map(np.multiply, keys, _MIXERS)) >> self._shift).astype(np.intp)
+        *held, spans = self._slots.take(slots, axis=0).T
+        is_unknown = np.any([lengths > _KEY_BYTES, *map(np.not_equal, held, keys)], axis=0)
+
+        unknown = np.flatnonzero(is_unknown)
+        numbered = _pieces(data, cuts).take(unknown).dictionary_encode()
+        bounds = [len(self._ids)]
+        for piece in numbered.dictionary.to_numpy(zero_copy_only=False).tolist():
+            self._ids.fromlist(learn(piece))
+            bounds.append(len(self._ids))
+        # A span's upper half is the place of a piece's first id, and its lower half their number.
+        spans[unknown] = ((np.array(bounds)[:-1] << 32) + np.diff(bounds))[numbered.indices]
+        new = unknown[lengths[unknown] <= _KEY_BYTES]
+        new = new[np.unique(slots[new], return_index=True)[1]]
+        self._slots[slots[new]] = np.column_stack([column[new] for column in (*keys, spans)])
+
+        starts, sizes = np.divmod(spans.astype(np.int64), 2**32)
+        found = Lists.of_sizes(np.asarray(self._ids), sizes)
+        places = np.repeat(starts - found.bounds[:-1], sizes) + np.arange(found.bounds[-1])
+        return Lists(found.values[places], found.bounds)
 
 
 class TextEncoder:
@@ -44,7 +88,6 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
         self._by_words = _splits_at_words(json.loads(definition))
 
     @classmethod
@@ -58,17 +101,20 @@ class TextEncoder:
         """The ids of UTF-8 texts. Bytes that are no UTF-8 count as U+FFFD."""
         texts = [text.decode(errors="replace").encode() for text in texts]
         if not self._by_words:
-            return _as_lists(pa.array(map(self._ask_library, texts), pa.large_binary()))
-        pieces, first_pieces = _cut(texts)
-        numbered = pieces.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        unseen = [number for number, ids in enumerate(found) if ids is None]
-        for number, ids in zip(unseen, self._learn([distinct[number] for number in unseen])):
-            found[number] = ids
-        of_pieces = _as_lists(pa.array(found, pa.large_binary()).take(numbered.indices))
+            ids = [np.array(self._ask_library(text), np.uint32) for text in texts]
+            return Lists.of_sizes(np.concatenate([np.empty(0, np.uint32), *ids]), [*map(len, ids)])
+        data, cuts, first_pieces = _cut(texts)
+        of_pieces = self._memory.recall(data, cuts, self._learn)
         return Lists(of_pieces.values, of_pieces.bounds[first_pieces])
 
+    @cached_property
+    def _memory(self) -> PieceMemory:
+        return PieceMemory()
+
+    @cached_property
+    def _merge(self) -> Callable:
+        return self._tokenizer.model.tokenize
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -77,22 +123,14 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _ask_library(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(), add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
+    def _ask_library(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
-    def _learn(self, pieces: list[bytes]) -> list[bytes]:
+    def _learn(self, piece: bytes) -> list[int]:
         """A plain word goes straight to the library's model, which takes half the time."""
-        merge, is_plain, learnt = self._tokenizer.model.tokenize, _PLAIN_WORD.fullmatch, []
-        for piece in pieces:
-            if is_plain(piece):
-                tokens = merge(piece.decode("latin-1").translate(_SPELLING))
-                learnt.append(array("I", [token.id for token in tokens]).tobytes())
-            else:
-                learnt.append(self._ask_library(piece))
-        short = (entry for entry in zip(pieces, learnt) if len(entry[0]) <= _REMEMBERED_BYTES)
-        self._known.update(islice(short, _REMEMBERED_PIECES - len(self._known)))
-        return learnt
+        if _PLAIN_WORD.fullmatch(piece):
+            return [token.id for token in self._merge(charmap_decode(piece, None, _SPELLING)[0])]
+        return self._ask_library(piece)
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -109,8 +147,8 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
-def _cut(texts: Sequence[bytes]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
-    """Pieces of the texts that no token spans, and the number of each text's first piece.
+def _cut(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts end to end, cuts that no token spans, and the number of each text's first piece.
 
     A cut lies where a visible character meets a space or a line feed, where a letter meets other
     visible ASCII, and after a lone line feed. The split pattern ends a match at each such place,
@@ -128,12 +166,16 @@ def _cut(texts: Sequence[bytes]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     borders = np.cumsum([0, *map(len, texts)])
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
+    return data, cuts, np.searchsorted(cuts, borders)
+
+
+def _pieces(data: bytes, cuts: np.ndarray) -> pa.LargeBinaryArray:
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return pieces, np.searchsorted(cuts, borders)
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
 
 
-def _as_lists(packed: pa.LargeBinaryArray) -> Lists:
-    _, offsets, data = packed.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(packed) + 1) // _ID.itemsize
-    return Lists(np.frombuffer(data or b"", _ID, bounds[-1]), bounds)
+def _keys(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    eight_bytes = np.ndarray(len(data) + 17, "<u8", data + bytes(24), strides=(1,))
+    words = [eight_bytes[starts + 8 * n] & masks[lengths] for n, masks in enumerate(_KEY_MASKS)]
+    words[-1] |= lengths.astype(np.uint64) << np.uint64(56)
+    return words

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from cardtide.llm import queries, simple8b, token_files
 from cardtide.llm.token_files import TokenFile
-from cardtide.llm.token_ids import TextEncoder
+from cardtide.llm.token_ids import PieceMemory, TextEncoder
 from tests.comparing import settings as spark_settings
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
@@ -93,6 +93,15 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoder, ids_of, texts):
     assert [ids.tolist() for ids in found.split()] == list(map(ids_of, texts))
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(st.sampled_from([b"a", b"\0", b"ab"]), st.integers(1, 26)))))
+def test_a_full_memory_with_colliding_pieces_never_gives_wrong_ids(batches):
+    memory = PieceMemory(slot_bits=2, capacity=60)
+    for pieces in ([unit * times for unit, times in batch] for batch in batches):
+        found = memory.recall(b"".join(pieces), np.cumsum([0, *map(len, pieces)]), list)
+        assert [bytes(ids.tolist()) for ids in found.split()] == pieces
+
+
 def test_other_tokenizers_see_whole_texts_and_broken_bytes_are_replaced(encoder, ids_of):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "It's  A Test.\n"
     assert TextEncoder.from_file(path).encode([text.encode()]).values.tolist() == (
