@@ -55,7 +55,7 @@ def pack(ids: np.ndarray) -> Packed:
     """Pack ids from 0 to 2**64 - 1. Escapes take as few bytes as the greatest id needs."""
     if ids.min(initial=0) < 0:
         raise ValueError("ids must not be negative")
-    ids = ids.astype(np.min_scalar_type(ids.max(initial=0)))
+    ids = ids.astype(np.min_scalar_type(ids.max(initial=0)), copy=False)
     step = BLOCK_IDS * _BLOCKS_AT_ONCE
     return _joined([_pack_blocks(ids[at : at + step]) for at in range(0, len(ids) or 1, step)])
 

@@ -23,7 +23,8 @@ run twice leaves nothing behind. The texts are shuffled once, into ranges of ids
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Buffer, Iterator
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -102,12 +103,12 @@ class TokenFile(NamedTuple):
         ids = simple8b.Packed(header.n_tokens, words, escapes, offsets)
         return cls(header, doc_ids, bounds, ids)
 
-    def to_bytes(self) -> bytes:
+    def to_bytes(self, end_mark: bytes = _END_MARK) -> bytes:
         _, words, escapes, offsets = self.ids
         longs = (np.array(each, _LONG) for each in (*self[:3], offsets))
-        unsigned = (each.astype(f"<u{each.itemsize}") for each in (words, escapes))
-        body = b"".join([*longs, *unsigned, bytes(-escapes.nbytes % 8)])
-        return b"".join([body, _checksum(body), _END_MARK])
+        unsigned = (np.asarray(each, f"<u{each.itemsize}") for each in (words, escapes))
+        sections = [*longs, *unsigned, bytes(-escapes.nbytes % 8)]
+        return b"".join([*sections, _checksum(*sections), end_mark])
 
     def documents(self, start: int, stop: int) -> Lists:
         """The ids of the file's documents from number ``start`` up to ``stop``."""
@@ -132,7 +133,7 @@ def write(
 
     def pack_files(batches: Batches) -> Batches:
         for file in _fill_files(batches, encoder.value, end_id, file_tokens):
-            yield pa.record_batch({"content": [file.to_bytes().removesuffix(_END_MARK)]})
+            yield pa.record_batch({"content": [file.to_bytes(end_mark=b"")]})
 
     contents = map_batches(_in_id_order(docs), pack_files, "content binary")
     # The text writer copies a row's bytes as they are, and then writes its line separator.
@@ -172,8 +173,8 @@ def read(
     )
 
 
-def _checksum(body: bytes | memoryview) -> bytes:
-    return zlib.crc32(body).to_bytes(8, "little")
+def _checksum(*sections: Buffer) -> bytes:
+    return reduce(lambda crc, section: zlib.crc32(section, crc), sections, 0).to_bytes(8, "little")
 
 
 def _in_id_order(docs: DataFrame) -> DataFrame:
@@ -199,6 +200,7 @@ def _fill_files(
     for chunk in chunks(batches):
         part, encoded = chunk["part"][0].as_py(), encoder.encode(chunk["text"].to_pylist())
         ids = np.insert(encoded.values, encoded.bounds[1:], end_id)
+        ids = ids.astype(np.min_scalar_type(ids.max()))
         bounds, start = encoded.bounds + np.arange(chunk.num_rows + 1), 0
         while start < chunk.num_rows:
             stop = min(np.searchsorted(bounds, bounds[start] + file_tokens - held), chunk.num_rows)

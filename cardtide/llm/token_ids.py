@@ -20,9 +20,9 @@ from tokenizers import Tokenizer
 
 from cardtide.llm.batches import Lists
 
-# A worker remembers pieces in a table of this many slots, and this many ids: about 100 MB.
-_SLOT_BITS = 21
-_REMEMBERED_IDS = 2**23
+# A worker remembers pieces in a table of this many slots, and this many ids: about 60 MB.
+_SLOT_BITS = 20
+_REMEMBERED_IDS = 6_000_000
 
 # A slot's key is three words: up to 23 bytes of a piece, and its length.
 _KEY_BYTES = 23
