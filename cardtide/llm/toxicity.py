@@ -41,6 +41,7 @@ _STEM_BYTES = (4, 5, 6, 7)
 _AT_PUNCTUATION = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _WIDE_PUNCTUATION = re.compile("[\u0080-\u00bf\u2000-\u206f\u3000-\u303f]")
 _PAIRS_AT_ONCE = 64
+_ENTRIES_AT_ONCE = 2**18
 _WHOLE = 2**31
 
 
@@ -72,7 +73,11 @@ class _Sparse(NamedTuple):
     values: np.ndarray
 
     def times(self, vector: np.ndarray, height: int) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], height)
+        product = np.zeros(height)
+        for start in range(0, len(self.rows), _ENTRIES_AT_ONCE):
+            rows, columns, values = (each[start : start + _ENTRIES_AT_ONCE] for each in self)
+            product += np.bincount(rows, values * vector.take(columns), height)
+        return product
 
     def transposed(self) -> _Sparse:
         return _Sparse(self.columns, self.rows, self.values)
@@ -252,10 +257,10 @@ def _encode_examples(examples: DataFrame, features: np.ndarray) -> tuple[_Texts,
     encoded = map_batches(examples.withColumn("draw", F.xxhash64("text")), encode, schema)
     table = encoded.toArrow().sort_by("draw")
     toxic, segments, words = (table[name].to_numpy() for name in ("toxic", "segments", "words"))
-    entries = [np.empty((3, 0), int)]
+    entries = [np.empty((3, 0), np.int32)]
     for packed, first in zip(table["entries"].to_pylist(), np.cumsum(segments) - segments):
         own = np.frombuffer(zlib.decompress(packed), np.int32).reshape(3, -1)
-        entries.append(own + [[first], [0], [0]])
+        entries.append(own + np.int32([[first], [0], [0]]))
     return _Texts(_Sparse(*np.hstack(entries)), segments, words), toxic.astype(float)
 
 
