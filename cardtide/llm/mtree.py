@@ -21,7 +21,7 @@ _EXACT_DOUBLES = 2**52
 _EXACT_LONGS = 2**62
 # Search radii are widened by this share of the vectors' length, far beyond any rounding error.
 SLACK = 1e-6
-_NO_SCORE = np.iinfo(np.int64).min
+NO_SCORE = np.iinfo(np.int64).min
 
 
 class Page(NamedTuple):
@@ -56,12 +56,15 @@ class MTree:
         rows = np.arange(len(ids))
         self._root = self._build(rows, self._distances(rows, 0))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Hits:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> Hits:
         """The ``k`` best vectors for each query, ties to the smaller id, never the query's own id.
 
         The queries walk the tree together, so that a page costs one matrix product. Each first
         follows its own nearest entries to a leaf. All other pages wait in a heap by their least
         lower bound, and a query leaves a page's party once its k-th distance is below its bound.
+        Vectors that score less than a query's entry in ``floors`` are not wanted at all.
         """
         squares = np.square(queries, dtype=float).sum(axis=1)
         stored, greatest = self._vectors, max(squares.max(), self._square)
@@ -70,6 +73,9 @@ class MTree:
         elif greatest >= _EXACT_LONGS:
             queries = queries.astype(object)
         best = _Best(query_ids, squares + self._square, k)
+        if floors is not None:
+            known = np.flatnonzero(floors != NO_SCORE)
+            best.narrow(known, floors[known], np.iinfo(np.int64).max)
         party, order = np.arange(len(queries)), count()
         to_root = best.distances(party, queries @ stored[:1].T)[:, 0]
         heap = [(False, 0.0, next(order), self._root, party, to_root, np.zeros(len(party)))]
@@ -140,7 +146,7 @@ class _Best:
     def __init__(self, own_ids: np.ndarray, squares: np.ndarray, k: int):
         self.radii = np.full(len(own_ids), np.inf)
         self._own_ids, self._squares, self._k = own_ids, squares, k
-        self._last_score = np.full(len(own_ids), _NO_SCORE)
+        self._last_score = np.full(len(own_ids), NO_SCORE)
         self._last_id = np.zeros(len(own_ids), np.int64)
         self._hits = [Hits(*np.empty((3, 0), np.int64))]
         self._unsettled = 0
@@ -154,7 +160,7 @@ class _Best:
             scores[self._own_ids[party, None] == ids] = 0
         rows, columns = np.nonzero(scores >= self._last_score[party, None].astype(scores.dtype))
         queries, ids, scores = party[rows], ids[columns], scores[rows, columns].astype(np.int64)
-        better = (scores > self._last_score[queries]) | (ids < self._last_id[queries])
+        better = (scores > self._last_score[queries]) | (ids <= self._last_id[queries])
         better &= ids != self._own_ids[queries]
         self._hits.append(Hits(queries[better], ids[better], scores[better]))
         self._unsettled += better.sum()
@@ -167,9 +173,12 @@ class _Best:
         order = np.lexsort((ids, -scores, queries))
         places = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
         last, kept = order[places == self._k - 1], order[places < self._k]
-        full = queries[last]
-        self._last_score[full], self._last_id[full] = scores[last], ids[last]
-        slack = SLACK * np.sqrt(self._squares[full])
-        self.radii[full] = self.distances(full, scores[last, None])[:, 0] + slack
+        self.narrow(queries[last], scores[last], ids[last])
         self._hits, self._unsettled = [Hits(queries[kept], ids[kept], scores[kept])], 0
         return self._hits[0]
+
+    def narrow(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray | int) -> None:
+        """From now on, these queries take only hits that are at least as good as the given ones."""
+        self._last_score[queries], self._last_id[queries] = scores, ids
+        slack = SLACK * np.sqrt(self._squares[queries])
+        self.radii[queries] = self.distances(queries, scores[:, None])[:, 0] + slack

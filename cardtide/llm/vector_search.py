@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtide.llm.batches import Batches, Lists, expose_package, map_batches
-from cardtide.llm.mtree import PAGE_SIZE, SLACK, MTree
+from cardtide.llm.mtree import NO_SCORE, PAGE_SIZE, SLACK, MTree
 from cardtide.scratch import materialize
 
 SHARD_ROWS = 16_384
@@ -87,11 +87,12 @@ def top_inner_products(
     def search(visits: DataFrame) -> DataFrame:
         return _search(visits, placed, -(-regions.sizes // shard_rows), block_rows, k, page_size)
 
+    fresh = queries.withColumn("floor", F.lit(None).cast("long"))
     if len(regions.sizes) == 1:
-        return _ranked(search(queries.withColumn("region", F.lit(0))), k).drop("number")
-    first = materialize(_ranked(search(_route(queries, regions)), k), "hits")
-    floors = first.where(F.col("rank") == k).selectExpr("number", "double(score) AS floor")
-    further = search(_route(queries.join(floors, "number", "left"), regions))
+        return _ranked(search(fresh.withColumn("region", F.lit(0))), k).drop("number")
+    first = materialize(_ranked(search(_route(fresh, regions, to_best=True)), k), "hits")
+    floors = first.where(F.col("rank") == k).selectExpr("number", "score AS floor")
+    further = search(_route(queries.join(floors, "number", "left"), regions, to_best=False))
     return _ranked(further.unionByName(first.drop("rank")), k).drop("number")
 
 
@@ -125,20 +126,22 @@ def _gather(candidates: DataFrame, shard_rows: int) -> tuple[DataFrame, Regions]
     return placed, Regions(pivots, radii, sizes)
 
 
-def _route(queries: DataFrame, regions: Regions) -> DataFrame:
-    """Each query with its best ``region`` or, given a ``floor``, with the others that reach it."""
+def _route(queries: DataFrame, regions: Regions, to_best: bool) -> DataFrame:
+    """Each query with its best ``region``, or with each other one that may reach its ``floor``."""
 
     def route(batches: Batches) -> Batches:
         for part in _parts(batches):
             scores, bounds = regions.bounds(_matrix(part["vector"]).astype(float))
             visits = np.arange(len(regions.sizes)) == scores.argmax(axis=1)[:, None]
-            if "floor" in part.schema.names:
-                floors = part["floor"].fill_null(np.finfo(float).min).to_numpy()
+            if not to_best:
+                floors = part["floor"].fill_null(NO_SCORE).to_numpy()
                 visits = ~visits & (bounds >= floors[:, None])
             listed = Lists.of_sizes(np.nonzero(visits)[1].astype(np.int32), visits.sum(axis=1))
-            yield part.select(["vec_id", "vector", "number"]).append_column("to", listed.to_arrow())
+            yield part.append_column("to", listed.to_arrow())
 
-    routed = materialize(map_batches(queries, route, f"{_VECTORS}, to array<int>"), "routes")
+    asking = queries.select("vec_id", "vector", "number", "floor")
+    routed = map_batches(asking, route, f"{_VECTORS}, floor long, to array<int>")
+    routed = materialize(routed, "routes")
     return routed.withColumn("region", F.explode("to")).drop("to")
 
 
@@ -159,7 +162,8 @@ def _search(
             tree = MTree(shard["vec_id"].to_numpy(), stored, page_size)
             for part in _parts(block.combine_chunks().to_batches()):
                 numbers, ids = part["number"].to_numpy(), part["vec_id"].to_numpy()
-                hits = tree.search(ids, _matrix(part["vector"], stored.shape[1]), k)
+                floors = part["floor"].fill_null(NO_SCORE).to_numpy()
+                hits = tree.search(ids, _matrix(part["vector"], stored.shape[1]), k, floors)
                 columns = [numbers[hits.queries], ids[hits.queries], hits.ids, hits.scores]
                 found.append(pa.table(columns, schema=_HITS))
         return pa.concat_tables(found)
