@@ -7,6 +7,8 @@
 3. Sets that share a signature join one *neighbourhood*. Overlapping neighbourhoods are merged, so
    that a set travels to one or two of them rather than once per signature.
 4. Neighbourhoods are checked exactly, in *cells* of bounded size. No candidate pairs are emitted.
+   One with many sets that stay apart, such as the documents of a template, is first split by
+   :mod:`cardtide.llm.crowds`.
 
 Texts and shingles are known by 64-bit hashes; short of a collision, no link is missed or invented.
 """
@@ -26,16 +28,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtide.llm import partenum
+from cardtide.llm import crowds, partenum
 from cardtide.llm.batches import Batches, Lists, chunks, map_batches, rows_of, utf8
 from cardtide.llm.components import connected_components, least_connected
 from cardtide.llm.frames import document_key, releasing_shuffles, unpack, whole_row
-from cardtide.llm.words import SHINGLE_WORDS, shingle_sets
+from cardtide.llm.words import SHINGLE_WORDS, shingle_sets, unpack_sets
 from cardtide.operators.skew import broadcast_if_small, join_skewed, with_group_totals
 from cardtide.scratch import materialize, staged
 
 # A set weighs one, or as many times this number of shingles as it has.
 _SHINGLES_PER_WEIGHT = 1024
+# A tile of bitmaps has this many 64-bit words for each set of a tile of sets.
+_WORDS_PER_SET = 256
 # Of a set's shingles, this many times the share that a partner may lack are probed.
 _PROBE_MARGIN = 1.6
 # Probes are cut to 48 bits. A collision only keeps a set in the join that could have left it.
@@ -97,7 +101,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     links, so prefer :func:`near_duplicate_groups` where the groups are enough.
     """
     with _neighbourhoods(docs, similarity) as (sized, sets, members):
-        cells = _grid(members.withColumn("asks", F.lit(True)), similarity)
+        cells = crowds.grid(members.selectExpr("*", "true AS asks", "tiles AS rows"))
         links = materialize(_check(cells, sets, similarity, every_link=True).distinct(), "links")
     names = sized.groupBy("key").agg(F.min("doc.doc_id"))
     for end in ("left", "right"):
@@ -195,15 +199,10 @@ def _shingle(similarity: Similarity, batches: Batches) -> Batches:
         yield pa.record_batch({"key": chunk["key"], "shingles": packed})
 
 
-def _unpack_sets(packed: list[bytes]) -> Lists:
-    values = np.frombuffer(b"".join(packed), np.uint64)
-    return Lists.of_sizes(values, [len(shingles) // values.itemsize for shingles in packed])
-
-
 def _signatures(sets: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Batches) -> Batches:
         for chunk in chunks(batches, "shingles"):
-            shingles = _unpack_sets(chunk["shingles"].to_pylist())
+            shingles = unpack_sets(chunk["shingles"].to_pylist())
             signed = partenum.sign(shingles, similarity.threshold)
             yield pa.record_batch(
                 {
@@ -264,7 +263,8 @@ def _connect(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
     A large neighbourhood is dealt into tiles twice over. That connects most of a group of near
     copies at linear cost. Only sets that are then outside its largest component can still have
-    unseen links that matter, and they are checked against the whole neighbourhood.
+    unseen links that matter. If they fit one tile, they are checked against the whole
+    neighbourhood, and otherwise only against the sets that their bitmaps do not rule out.
     """
     dealt = members.withColumn("deal", _each_of(F.least("tiles", F.lit(2))))
     tile = F.pmod(F.xxhash64("key", "deal"), "tiles")
@@ -273,27 +273,32 @@ def _connect(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     components = connected_components(_check(cells, sets, similarity))
     if crowded.isEmpty():
         return components
-    crowded = _label(crowded, components)
-    sizes = crowded.groupBy("home", "component").agg(F.sum("weight").alias("weight"))
-    cores = sizes.groupBy("home").agg(F.expr("max(struct(weight, component)).component AS core"))
-    is_outside = F.col("component") != F.col("core")
-    with staged(join_skewed(crowded, cores, ["home"]).withColumn("asks", is_outside)) as marked:
-        further = _check(_grid(marked, similarity), sets, similarity)
+    with staged(_mark_outsiders(_label(crowded, components), similarity)) as marked:
+        further = _check(crowds.grid(marked.where("rows = 1")), sets, similarity)
+        divided = marked.where("rows > 1")
+        if not divided.isEmpty():
+            cells = crowds.grid(_split_crowds(divided, sets, similarity))
+            further = further.union(_check(cells, sets, similarity))
         return connected_components(further.union(components))
 
 
-def _grid(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cells in which each tile of the members marked ``asks`` meets each tile of all members."""
-    asking_weight = F.col("weight") * F.col("asks").cast("int")
-    members = with_group_totals(members, ["home"], _tiles(asking_weight, similarity).alias("rows"))
-    draw = F.xxhash64("key")
-    asking = members.where("asks").select(
-        "home", F.pmod(draw, "rows").alias("row"), _each_of(F.col("tiles")).alias("column"), "key"
-    )
-    asked = members.where("rows > 0").select(
-        "home", _each_of(F.col("rows")).alias("row"), F.pmod(draw, "tiles").alias("column"), "key"
+def _mark_outsiders(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """A member ``asks`` if it is outside its home's largest component; those fill ``rows`` tiles."""
+    sizes = members.groupBy("home", "component").agg(F.sum("weight").alias("weight"))
+    cores = sizes.groupBy("home").agg(
+        F.expr("max(struct(weight, component)).component AS core"),
+        F.expr(f"ceil((sum(weight) - max(weight)) / {similarity.tile_sets}) AS rows"),
+        _tiles(F.col("weight"), similarity).alias("tiles"),
     )
-    return asking.union(asked).select(F.struct("home", "row", "column").alias("cell"), "key")
+    marked = join_skewed(members.select("home", "key", "weight", "component"), cores, ["home"])
+    return marked.withColumn("asks", F.col("component") != F.col("core"))
+
+
+def _split_crowds(marked: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may still gain a link, marked anew in smaller neighbourhoods."""
+    homes = crowds.split(marked, sets, similarity.threshold, similarity.tile_sets * _WORDS_PER_SET)
+    members = marked.select("key", "weight", "component").distinct().join(homes, "key")
+    return materialize(_mark_outsiders(members, similarity), "neighbourhoods")
 
 
 def _tiles(weight: Column, similarity: Similarity) -> Column:
@@ -327,12 +332,13 @@ def _check(
         if found:
             yield pa.record_batch(list(np.hstack(found)), names)
 
-    gathered = cells.join(sets, "key").repartition("cell").sortWithinPartitions("cell", "key")
+    filled = cells.select("cell", "key").join(sets, "key")
+    gathered = filled.repartition("cell").sortWithinPartitions("cell", "key")
     return map_batches(gathered, check, ", ".join(f"`{name}` long" for name in names))
 
 
 def _links_among(packed: dict[int, bytes], percent: int, every_link: bool) -> np.ndarray:
-    keys, sets = np.array(list(packed)), _unpack_sets(list(packed.values()))
+    keys, sets = np.array(list(packed)), unpack_sets(list(packed.values()))
     common = _intersections(sets)
     united = sets.sizes[:, None] + sets.sizes - common
     left, right = np.nonzero(np.triu(100 * common >= percent * united, 1))

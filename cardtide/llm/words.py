@@ -86,6 +86,12 @@ def shingle_sets(texts: Sequence[bytes], width: int = SHINGLE_WORDS) -> Lists:
     return distinct(Lists.of_sizes(shingles, counts))
 
 
+def unpack_sets(packed: Sequence[bytes]) -> Lists:
+    """Sets of hashes from their bytes, in which form they travel between tasks."""
+    values = np.frombuffer(b"".join(packed), np.uint64)
+    return Lists.of_sizes(values, [len(shingles) // values.itemsize for shingles in packed])
+
+
 def distinct(lists: Lists) -> Lists:
     """Sort each list in place, and return them without repeats."""
     for values in lists.split():
