@@ -87,11 +87,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row, with the least id, of each group of :func:`near_duplicate_groups`.
 
     Equal ids go by a hash of the text, and null ids come last. Null and blank texts stay. Of rows
-    that repeat both id and text, one stays. All columns pass through, whatever their names.
+    that repeat both id and text, one stays; they are found by their keys, and no other texts are
+    grouped. All columns pass through, whatever their names.
     """
-    later = _grouped(docs, similarity).where("doc != first").select("doc")
+    counted = _grouped(docs, similarity).groupBy("doc", "first").count()
+    surplus = counted.selectExpr("doc", "doc = first AS stays", "count")
+    surplus = materialize(surplus.where("count > 1 OR NOT stays"), "duplicates")
     rows = docs.select(whole_row(), document_key().alias("doc"))
-    return unpack(rows.dropDuplicates(["doc"]).join(later.distinct(), "doc", "anti"))
+    kept = join_skewed(rows, broadcast_if_small(surplus), ["doc"], "anti")
+    repeated = surplus.where("stays")
+    if not repeated.isEmpty():
+        copies = join_skewed(rows, broadcast_if_small(repeated), ["doc"], "semi")
+        kept = kept.unionByName(copies.dropDuplicates(["doc"]))
+    return unpack(kept)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -283,7 +291,7 @@ def _connect(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 
 def _mark_outsiders(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """A member ``asks`` if it is outside its home's largest component; those fill ``rows`` tiles."""
+    """A member outside its home's largest component ``asks``, and those fill ``rows`` tiles."""
     sizes = members.groupBy("home", "component").agg(F.sum("weight").alias("weight"))
     cores = sizes.groupBy("home").agg(
         F.expr("max(struct(weight, component)).component AS core"),

@@ -14,7 +14,7 @@ from cardtide.llm import jaccard_join, partenum
 from cardtide.llm.batches import Lists
 from cardtide.llm.components import connected_components
 from cardtide.llm.jaccard_join import Similarity
-from tests.llm.corpus import documents, odd_rows, prose, shingles, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, shingles, with_clashing_columns
 
 
 def edited(text: str, edits: int, rng: random.Random) -> str:
@@ -108,6 +108,13 @@ def test_an_empty_table_has_no_groups(spark):
     assert jaccard_join.near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    docs = documents(spark, [(n, prose(n % 3, 30)) for n in range(5)])
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+    assert "hashpartitioning" not in plan_of(kept)
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (None, prose(7, 40)), (30, prose(5, 55_000))]
     docs = with_clashing_columns(documents(spark, rows))
