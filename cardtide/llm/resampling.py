@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from cardtide.llm.batches import Batches, Lists, chunks, map_batches, utf8
 from cardtide.llm.bit_planes import count_planes, dot_products, signed_planes
-from cardtide.llm.frames import with_running_total
+from cardtide.llm.frames import document_key, unpack, whole_row, with_running_total
 from cardtide.llm.words import folding
+from cardtide.operators.skew import broadcast_if_small, join_skewed
 from cardtide.scratch import materialize
 from cardtide.session import run_together
 
@@ -87,12 +88,34 @@ def resample(
     one. An empty target is uniform over the buckets, and an empty corpus gives no rows. Other
     columns of either table are ignored.
     """
+    return rank_draws(weigh(docs, fit(docs, target, features), features), draw)
+
+
+def drawn_documents(
+    docs: DataFrame, target: DataFrame, draw: Draw = Draw(), features: Features = Features()
+) -> DataFrame:
+    """The rows that :func:`resample` draws, whole and each with its ``rank``.
+
+    Of rows that repeat both id and text, one stands for all that are drawn. All columns pass
+    through, but one that is already named ``rank`` is replaced.
+    """
+    keyed = docs.select("doc_id", "text", document_key().alias("doc"))
+    weighed = weigh(keyed, fit(docs, target, features), features, keep=["doc"])
+    ranks = rank_draws(weighed, draw).where("rank IS NOT NULL").select("doc", "rank")
+    ranks = materialize(ranks, "ranks")
+    rows = docs.select(whole_row(), document_key().alias("doc"))
+    chosen = join_skewed(rows, broadcast_if_small(ranks.select("doc").distinct()), ["doc"], "semi")
+    return unpack(join_skewed(ranks, chosen.dropDuplicates(["doc"]), ["doc"]), rank=F.col("rank"))
+
+
+def fit(docs: DataFrame, target: DataFrame, features: Features = Features()) -> np.ndarray:
+    """Every bucket's gain, from all texts of the corpus and of the target."""
     in_corpus, in_target = run_together(
         docs.sparkSession,
         lambda: bucket_counts(docs, features),
         lambda: bucket_counts(target, features),
     )
-    return rank_draws(weigh(docs, gains(in_target, in_corpus), features), draw)
+    return gains(in_target, in_corpus)
 
 
 def bucket_counts(texts: DataFrame, features: Features = Features()) -> np.ndarray:
@@ -119,8 +142,16 @@ def gains(in_target: np.ndarray, in_corpus: np.ndarray) -> np.ndarray:
     return np.array([math.floor(SCALE * math.log(ratio)) for ratio in ratios])
 
 
-def weigh(docs: DataFrame, bucket_gains: np.ndarray, features: Features = Features()) -> DataFrame:
-    """Every row's ``doc_id``, ``n_words``, ``n_features`` and ``weight``, which is rounded down."""
+def weigh(
+    docs: DataFrame,
+    bucket_gains: np.ndarray,
+    features: Features = Features(),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Every row's ``doc_id``, ``n_words``, ``n_features`` and ``weight``, which is rounded down.
+
+    The columns to ``keep`` follow.
+    """
     if len(bucket_gains) != features.buckets:
         raise ValueError("there must be one gain per bucket")
     gain_planes = signed_planes(bucket_gains)
@@ -135,11 +166,13 @@ def weigh(docs: DataFrame, bucket_gains: np.ndarray, features: Features = Featur
                     "n_words": word_counts,
                     "n_features": found.sizes,
                     "weight": sums // np.maximum(found.sizes, 1),
+                    **{name: chunk[name] for name in keep},
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    schema = "doc_id long, n_words long, n_features long, weight long"
+    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"), *keep)
+    kept = (f"`{name}` {kind}" for name, kind in texts.dtypes[2:])
+    schema = ", ".join(["doc_id long, n_words long, n_features long, weight long", *kept])
     return map_batches(texts, weigh_batches, schema)
 
 

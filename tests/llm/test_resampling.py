@@ -96,6 +96,20 @@ def test_odd_rows_ties_and_a_row_that_is_a_third_of_all(spark, features):
     assert counted(found) == brute_force(rows, target, draw, features)
 
 
+def test_the_drawn_documents_come_whole_and_once_per_rank(spark):
+    rows = odd_rows(50) + [(n, prose(n, 10)) for n in range(100, 130)] + [(50, prose(1, 30))] * 20
+    target, draw = [prose(1, 30), prose(8, 40), prose(9, 40)], Draw(percent=60, min_words=0)
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "0 AS rank")
+
+    drawn = resampling.drawn_documents(docs, documents(spark, list(enumerate(target))), draw)
+
+    found = drawn.collect()
+    expected = [(row[-1], row[0]) for row in brute_force(rows, target, draw) if row[-1]]
+    assert drawn.columns == docs.columns
+    assert sorted((row.rank, row.doc_id) for row in found) == sorted(expected)
+    assert Counter((row.doc_id, row.text) for row in found) <= Counter(rows)
+
+
 @pytest.mark.parametrize("percent", [0, 100])
 def test_empty_tables(spark, percent):
     draw, nothing = Draw(percent), documents(spark, [])
