@@ -133,6 +133,36 @@ class Manifest:
             .drop("claimed")
         )
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """What a copy has lost or altered: each such ``id`` and ``leaf``, and how many ``copies``.
+
+        A proof only shows that a row belongs. A copy is whole if, besides, nothing is missing.
+        """
+        held = rows.select(
+            F.col(self.layout.id).cast("long").alias("id"),
+            F.unhex(leaf_digest(self.layout.columns)).alias("digest"),
+        )
+        return _surplus(self._read("leaves"), held).where("copies > 0")
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``id`` and ``leaf`` that two releases differ in, with the ``copies`` gained or lost.
+
+        An altered row loses one leaf and gains another. No text is read, and only the leaves of
+        bottom blocks with different roots are compared.
+        """
+        if earlier.layout != self.layout:
+            raise ValueError("only manifests of one layout can be compared")
+        return _surplus(self._leaves_apart_from(earlier), earlier._leaves_apart_from(self))
+
+    def _leaves_apart_from(self, other: Manifest) -> DataFrame:
+        own, others = (
+            each._read("blocks").where("tier = 0").select("tree", "block", "width", "digest")
+            for each in (self, other)
+        )
+        block = F.shiftright("position", self.layout.block_height)
+        leaves = self._read("leaves").withColumn("block", block)
+        return join_skewed(leaves, own.subtract(others), ["tree", "block"], "semi")
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}")
 
@@ -219,6 +249,14 @@ def _hex(digest: Column) -> Column:
     return F.lower(F.hex(digest))
 
 
+def _surplus(leaves: DataFrame, others: DataFrame) -> DataFrame:
+    """How many more ``copies`` of a leaf the first table has, where that is not 0."""
+    signed = leaves.selectExpr("id", "digest", "1 AS n")
+    signed = signed.union(others.selectExpr("id", "digest", "-1 AS n"))
+    summed = signed.groupBy("id", "digest").agg(F.sum("n").alias("copies")).where("copies != 0")
+    return summed.select("id", _hex(F.col("digest")).alias("leaf"), "copies")
+
+
 def _readable(steps: Column) -> Column:
     def step(number: Column) -> Column:
         side = F.substring(steps, number * veb_tree.STEP_BYTES + 1, 1)

@@ -90,6 +90,29 @@ def test_altered_and_unknown_rows_do_not_verify(spark, tmp_path):
     assert found == expected
 
 
+def test_lost_added_and_altered_rows_are_named(spark, tmp_path):
+    def surplus(some, others) -> set:
+        leaves = Counter((row[0], leaf) for row, leaf, *_ in merkle.entries(some))
+        leaves.subtract((row[0], leaf) for row, leaf, *_ in merkle.entries(others))
+        return {(*leaf, copies) for leaf, copies in leaves.items() if copies}
+
+    nameless = (None, None, None, None, None)
+    old = [(n, "web", "en" if n % 3 else "de", 2, "ab") for n in range(40)] + [nameless] * 3
+    new = [*old[:7], (7, "web", "en", 2, "aB"), *old[8:30], *old[31:41], (50, "web", "fr", 0, "")]
+    earlier, later = (
+        Manifest.build(table(spark, rows), str(tmp_path / name), Layout(block_height=3))
+        for name, rows in (("old", old), ("new", new))
+    )
+
+    changes = set(map(tuple, later.changes_since(earlier).collect()))
+    missing = earlier.missing(with_clashing_columns(table(spark, new))).collect()
+
+    assert changes == surplus(new, old)
+    assert {(row.id, row.copies) for row in missing} == {(7, 1), (30, 1), (None, 2)}
+    assert set(map(tuple, missing)) <= surplus(old, new)
+    assert later.changes_since(later).isEmpty()
+
+
 def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark, tmp_path):
     rows = [(1, "web", "en", 0, "")]
     lone = Manifest.build(table(spark, rows), str(tmp_path / "lone"))
@@ -99,3 +122,5 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark, tmp_path):
     assert checked(lone, table(spark, rows)) == all_verified(rows)
     assert checked(empty, table(spark, rows)) == {(1, None, None, None, (), None, False): 1}
     assert empty.verify(table(spark, [])).isEmpty()
+    assert list(map(tuple, empty.changes_since(lone).collect())) == [(1, lone.root, -1)]
+    assert list(map(tuple, lone.missing(table(spark, [])).collect())) == [(1, lone.root, 1)]
