@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from cardtide.journal import Journal
 from cardtide.loads.reports import JobReport
+from cardtide.loads.watched import WatchedKeys, choosing_lists
 from cardtide.sources import Folder, Store, Tables
 from cardtide.sources.increments import FileList, WholeRuns
 from cardtide.tables import LANDED_TABLES, Table
@@ -23,9 +24,10 @@ class Steps:
     """One pass of a job over the files that its ``inputs`` have at this moment.
 
     Each step remembers the files that it last loaded, by path, length and modification time. It
-    loads again only the runs that new or changed files have rows of, and those whole. If one of its
-    watchlists has changed, or if ``full`` is set, it loads everything. Passes with the same
-    ``turn`` are attempts at one job, so a step that is already done repeats its reports.
+    loads again only the runs that new or changed files have rows of, and those whole. An edited
+    watchlist adds the earlier runs that fetched its newly active entries. If ``full`` is set, the
+    step loads everything. Passes with the same ``turn`` are attempts at one job, so a step that is
+    already done repeats its reports.
     """
 
     def __init__(
@@ -66,27 +68,40 @@ class Steps:
         last = journal.read(number := journal.last_number())
         earlier = last and FileList(self.landing, f"{self._root}/_files/{last['files']}")
         watchlists = (table for table in inputs if table not in LANDED_TABLES)
-        if self.full or not last or any(self._files.differs(each, earlier) for each in watchlists):
+        is_edited = not last or any(self._files.differs(each, earlier) for each in watchlists)
+        watched = known = (last or {}).get("watched")
+        if (lists := choosing_lists(inputs)) and (is_edited or not known):
+            self._keys(name, lists, watched := self._pass).take()
+
+        def runs_to_repeat(table: Table) -> list[DataFrame | None]:
+            now, before = (self._keys(name, lists, each) for each in (watched, known))
+            return [more_runs, *(now.new_runs(table, before) if is_edited else ())]
+
+        if self.full or (is_edited and not known):
             reports = load(self.landing, self.store)
-        elif news := self._news(inputs, earlier, more_runs):
+        elif news := self._news(inputs, earlier, runs_to_repeat):
             loaded = load(WholeRuns(self.landing, news), self.store)
             reports = [replace(each, succeeded=each.succeeded or not each.runs) for each in loaded]
         else:
             reports = [JobReport(**report) for report in last["reports"]]
             if last["turn"] != self._turn:
                 reports = [JobReport(report.job, report.succeeded) for report in reports]
-        done = {"turn": self._turn, "files": self._pass, "notes": notes}
+        done = {"turn": self._turn, "files": self._pass, "watched": watched, "notes": notes}
         journal.add({**done, "reports": list(map(asdict, reports))}, after=number)
         return reports
 
     def _news(
-        self, inputs: Iterable[Table], earlier: FileList, more_runs: DataFrame | None
+        self, inputs: Iterable[Table], earlier: FileList, runs_to_repeat: Callable[[Table], list]
     ) -> dict[Table, DataFrame]:
         news = {}
         for table in (table for table in inputs if table in LANDED_TABLES):
-            if found := list(filter(None, (self._files.new_rows(table, earlier), more_runs))):
+            parts = self._files.new_rows(table, earlier), *runs_to_repeat(table)
+            if found := list(filter(None, parts)):
                 news[table] = reduce(lambda a, b: a.unionByName(b, True), found)
         return news
 
+    def _keys(self, name: str, lists: list[Table], taken_in: str) -> WatchedKeys:
+        return WatchedKeys(self.landing, lists, f"{self._root}/_watched/{name}-{taken_in}")
+
     def _journal(self, name: str) -> Journal:
         return Journal(self.store.spark, f"{self._root}/{name}")

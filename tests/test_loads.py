@@ -210,7 +210,7 @@ def test_a_refresh_loads_the_runs_that_new_files_touch_and_notices_edits(spark,
     land(landing, "page [2] 100%", response("catalog", "s1", [{"id": "second"}], page=2))
     assert refresh() == (True, 1, 1, 2)
     land(landing, "0", (1, "s2", "", True), table=tables.CATALOG_WATCH_SETS)
-    assert refresh() == (True, 2, 2, 3)
+    assert refresh() == (True, 1, 2, 3)
 
 
 def contents(store):
