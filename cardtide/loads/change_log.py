@@ -9,6 +9,7 @@ from __future__ import annotations
 from contextlib import ExitStack
 from datetime import date
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -36,6 +37,9 @@ from cardtide.tables import (
 
 _INPUTS = (FEED_RESPONSES, CATALOG_WATCH_SETS, GRADED_WATCH)
 
+# A job that catches up on many days writes the log once for this many.
+_DAYS_PER_LOG = 7
+
 # The logged tables, and the column that tells one card's rows of a day apart.
 _SERIES = {
     CATALOG_CARDS: None,
@@ -77,9 +81,10 @@ def _load_days(landing: Tables, store: Store) -> list[JobReport]:
         )
         dates = of_catalog.select("captured_on").union(of_graded.select("captured_on")).distinct()
         days = sorted(str(row.captured_on) for row in dates.collect())
-        for day in days:
-            today = f"captured_on = DATE '{day}'"
-            _load_day(store, day, of_catalog.where(today), of_graded.where(today))
+        for some in batched(days, _DAYS_PER_LOG):
+            for day in some:
+                today = f"captured_on = DATE '{day}'"
+                _load_day(store, day, of_catalog.where(today), of_graded.where(today))
             _log_loads(store)
     return _reports(store, days)
 
