@@ -30,6 +30,8 @@ _KEY_MASKS = (np.tri(_KEY_BYTES + 1, k=-1, dtype=np.uint8) * 255).view("<u8").T.
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 _MAX_FILE_BYTES = 64 * 2**20
+# A lookup takes about 200 bytes per piece, so a very long text is looked up in stretches.
+_PIECES_AT_ONCE = 2**18
 
 # Latin letters, perhaps after a space: one match of the split pattern under any Unicode version.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xC3[^\x97\xB7]|[\xC4-\xC8][\x80-\xBF])++")
@@ -104,7 +106,13 @@ class TextEncoder:
             ids = [np.array(self._ask_library(text), np.uint32) for text in texts]
             return Lists.of_sizes(np.concatenate([np.empty(0, np.uint32), *ids]), [*map(len, ids)])
         data, cuts, first_pieces = _cut(texts)
-        of_pieces = self._memory.recall(data, cuts, self._learn)
+        ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int32)]
+        for first in range(0, len(cuts) - 1, _PIECES_AT_ONCE):
+            some = cuts[first : first + _PIECES_AT_ONCE + 1]
+            found = self._memory.recall(data[some[0] : some[-1]], some - some[0], self._learn)
+            ids.append(found.values)
+            sizes.append(found.sizes.astype(np.int32))
+        of_pieces = Lists.of_sizes(np.concatenate(ids), np.concatenate(sizes))
         return Lists(of_pieces.values, of_pieces.bounds[first_pieces])
 
     @cached_property

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -93,6 +94,23 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoder, ids_of, texts):
     assert [ids.tolist() for ids in found.split()] == list(map(ids_of, texts))
 
 
+def test_stretches_may_end_within_a_text_or_between_two(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr("cardtide.llm.token_ids._PIECES_AT_ONCE", 3)
+    texts = ["", "one two three", "", prose(1, 50), "".join(PIECES), ""]
+    found = encoder.encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in found.split()] == list(map(ids_of, texts))
+
+
+def test_a_very_long_text_takes_a_small_multiple_of_its_bytes(encoder):
+    paragraph = f"{prose(1, 1000)}\n".encode()
+    encoder.encode([paragraph])
+    tracemalloc.start()
+    encoder.encode([paragraph * 2000])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 15 * 2000 * len(paragraph)
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.tuples(st.sampled_from([b"a", b"\0", b"ab"]), st.integers(1, 26)))))
 def test_a_full_memory_with_colliding_pieces_never_gives_wrong_ids(batches):
