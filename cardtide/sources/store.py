@@ -213,13 +213,15 @@ class Store(Tables):
         """Merge ordered writes into the table, rewriting only the buckets that they touch.
 
         Where the writes are dear to compute, ``reach`` may give cheaper rows that have at least
-        every pair of partition and bucket column that the writes have.
+        every pair of partition and bucket column that the writes have. A key that is written many
+        times takes the room of one row, and counts once towards what may be broadcast.
         """
 
         def merged(stored: DataFrame, version: int) -> DataFrame:
             return merge(stored, writes, table, version)
 
-        return self._revise(table, writes if reach is None else reach, merged, label)
+        reach = writes if reach is None else reach
+        return self._revise(table, reach, merged, label, one_per_key=True)
 
     def exchange(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that equal a row of ``keys``.
@@ -256,26 +258,32 @@ class Store(Tables):
         reach: DataFrame,
         revise: Callable[[DataFrame, int], DataFrame],
         label: Any = None,
+        one_per_key: bool = False,
     ) -> Effect | None:
         """Hand ``revise`` the stored rows within reach, and write what it makes of them.
 
         Where the reach is a small part of its buckets, and few enough rows to broadcast, all their
-        other rows go from file to file without a shuffle.
+        other rows go from file to file without a shuffle. If the outcome is ``one_per_key``, a
+        large reach is counted again without its repeats.
         """
         base = self.version(table)
         layout = self.commit(table, base).layout
         counts, hashes = self._footprint(table, layout, reach, True)
         if not counts:
             return Effect()
+        writes = sum(counts.values())
+        if one_per_key and writes > min(BROADCAST_ROWS, self.bucket_bytes // _ROW_BYTES):
+            reach = _without_repeats(table, reach)
+            counts, _ = self._footprint(table, layout, reach, True)
         layout |= self._unwritten(table, counts.keys() - layout.keys())
         after, giving = layout.grown({n: self._room(layout[n], counts[n]) for n in counts})
         touched = layout.holding(hashes) | giving
 
         stored, passing = self._rows(table, layout, touched), None
-        old, writes = list(map(layout.at, touched)), sum(counts.values())
+        old, keys = list(map(layout.at, touched)), sum(counts.values())
         is_tidy = sum(bucket.files for bucket in old) < _CROWDED_FILES * len(old)
-        is_slight = writes * _ROW_BYTES * _MERGED_WHOLE < size_of(old)
-        if is_tidy and is_slight and writes <= BROADCAST_ROWS:
+        is_slight = keys * _ROW_BYTES * _MERGED_WHOLE < size_of(old)
+        if is_tidy and is_slight and keys <= BROADCAST_ROWS:
             mark = f"xxhash64({buckets.partition_sql(table)}, string({table.bucket_column}))"
             stored, passing = set_aside(stored, reach, F.expr(mark))
         rows, counted = _placed(table, after, counts, revise(stored, base + 1)), None
@@ -405,6 +413,13 @@ class Store(Tables):
         return reader.parquet(*(f"{root}/{folder}" for folder in folders)).selectExpr(*columns)
 
 
+def _without_repeats(table: Table, reach: DataFrame) -> DataFrame:
+    """One row for each partition and key, or as much of the key as the reach tells."""
+    told = dict.fromkeys([table.bucket_column, *(n for n in table.key if n in reach.columns)])
+    named = reach.withColumn("partition_name", F.expr(buckets.partition_sql(table)))
+    return named.dropDuplicates(["partition_name", *told])
+
+
 def _placed(table: Table, layout: Layout, names: Iterable[str], rows: DataFrame) -> DataFrame:
     """Rows of the named partitions, with the columns that name their folders."""
     levels = {table.partition.name: table.partition.expression} if table.partition else {}

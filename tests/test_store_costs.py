@@ -123,6 +123,32 @@ def test_a_batch_too_large_to_broadcast_gives_the_same(spark, tmp_path, monkeypa
     )
 
 
+def test_a_card_that_is_written_very_often_takes_the_room_of_one(spark, tmp_path):
+    store = Store.open(spark, str(tmp_path), bucket_bytes=BUCKET)
+    writes = generated(spark, GRADED_CARDS, range(90_000), tcgplayer_id="id % 3", name="id")
+
+    effect = store.upsert(GRADED_CARDS, writes.select(*GRADED_CARDS.columns, write_order("name")))
+
+    assert effect == Effect(added=3)
+    assert len(store.commit(GRADED_CARDS).layout[""]) == 1
+    assert tuples(store.read(GRADED_CARDS).select("name")) == [("89997",), ("89998",), ("89999",)]
+
+
+def test_many_writes_of_a_few_keys_leave_the_other_rows_unshuffled(spark, tmp_path, monkeypatch):
+    store = Store.open(spark, str(tmp_path))
+    store.upsert(GRADE_PRICES, prices(spark, range(60_000), days=2))
+    monkeypatch.setattr("cardtide.sources.store.BROADCAST_ROWS", 100)
+    keys = {"tcgplayer_id": "id % 3", "captured_on": f"DATE '{day(1)}' + int(id % 2)"}
+    batch = generated(spark, GRADE_PRICES, range(30_000), 1, **keys, grade="'psa9'", median_usd="9")
+
+    with measured(spark, tmp_path) as cost:
+        effect = store.upsert(GRADE_PRICES, batch)
+
+    assert cost.shuffled < 100
+    assert effect == Effect(0, 6, 0, 100 * (6 * 9 - sum(range(6))))
+    assert store.read(GRADE_PRICES).count() == 60_000
+
+
 def test_one_frame_leaves_the_files_of_most_other_terms_alone(spark, tmp_path):
     store = Store.open(spark, str(tmp_path), bucket_bytes=BUCKET)
     series = {"term": "id div 92", "trend_date": "DATE '2025-04-01' + int(id % 92)"}
