@@ -83,13 +83,29 @@ class Manifest:
         by their text, with null first. Null ids come last, and equal ids go by their digests. A
         repeated row is a leaf each time. Columns outside the layout are ignored.
         """
-        spark = rows.sparkSession
-        hashed = rows.select(
-            F.col(layout.id).cast("long").alias("id"),
-            _spelled(layout.group).cast("binary").alias("tree"),
-            F.unhex(leaf_digest(layout.columns)).alias("digest"),
-            F.monotonically_increasing_id().alias("origin"),
-        )
+        return cls._of_leaves(_leaves_of(rows, layout), path, layout)
+
+    def revised(self, path: str, rows: DataFrame, withdrawn: DataFrame | None = None) -> Manifest:
+        """Write the manifest of the next release to a new folder, hashing only its changed rows.
+
+        ``rows`` take the place of all leaves with their ids, in whichever group, and the ids in
+        ``withdrawn`` go unless ``rows`` bring them again. Null is an id like any other, and unknown
+        ids withdraw nothing. All other leaves are taken over, so their texts are not needed. The
+        outcome is the one that :meth:`build` gives for the whole release.
+        """
+        with staged(_leaves_of(rows, self.layout)) as fresh:
+            gone = fresh.select("id")
+            if withdrawn is not None:
+                gone = gone.union(withdrawn.select(F.col(self.layout.id).cast("long")))
+            leaves = self._read("leaves").selectExpr("*", "struct(id) AS key")
+            keys = gone.distinct().selectExpr("struct(id) AS key")
+            kept = join_skewed(leaves, keys, ["key"], "anti").select(*fresh.columns)
+            return self._of_leaves(kept.union(fresh), path, self.layout)
+
+    @classmethod
+    def _of_leaves(cls, unordered: DataFrame, path: str, layout: Layout) -> Manifest:
+        spark = unordered.sparkSession
+        hashed = unordered.withColumn("origin", F.monotonically_increasing_id())
         by_id = [F.asc_nulls_last("id"), "digest", "origin"]
         name = F.expr("substring(nullif(tree, binary('-')), instr(string(tree), ':') + 1)")
         with releasing_shuffles(spark), staged(hashed) as digests:
@@ -240,6 +256,14 @@ class Manifest:
         return blocks.join(above, ["tree", "block"])
 
 
+def _leaves_of(rows: DataFrame, layout: Layout) -> DataFrame:
+    return rows.select(
+        F.col(layout.id).cast("long").alias("id"),
+        _spelled(layout.group).cast("binary").alias("tree"),
+        F.unhex(leaf_digest(layout.columns)).alias("digest"),
+    )
+
+
 def _spelled(column: str) -> Column:
     text = F.col(column).cast("string")
     return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))

@@ -113,6 +113,21 @@ def test_lost_added_and_altered_rows_are_named(spark, tmp_path):
     assert later.changes_since(later).isEmpty()
 
 
+def test_a_revised_manifest_equals_that_of_the_whole_next_release(spark, tmp_path):
+    old = [(n, "web", "en" if n % 3 else "de", 2, "ab") for n in range(20)]
+    old += [(None, None, None, None, None)] * 2 + [(30, "web", "fr", 1, "a"), old[4], old[5]]
+    changed = [(4, "web", "de", 2, "ab"), (None, "web", "en", 0, ""), *[(-1, "", "ja", 0, "")] * 2]
+    withdrawn = spark.createDataFrame([(4,), (8,), (8,), (30,), (99,)], "doc_id int").coalesce(1)
+    earlier = Manifest.build(table(spark, old), str(tmp_path / "old"), Layout(block_height=3))
+
+    rows = with_clashing_columns(table(spark, changed))
+    later = earlier.revised(str(tmp_path / "new"), rows, withdrawn)
+
+    release = [row for row in old if row[0] not in (None, 4, 8, 30)] + changed
+    assert checked(later, table(spark, release)) == all_verified(release)
+    assert later.revised(str(tmp_path / "same"), table(spark, [])).root == later.root
+
+
 def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark, tmp_path):
     rows = [(1, "web", "en", 0, "")]
     lone = Manifest.build(table(spark, rows), str(tmp_path / "lone"))
