@@ -23,7 +23,7 @@ run twice leaves nothing behind. The texts are shuffled once, into ranges of ids
 from __future__ import annotations
 
 import zlib
-from collections.abc import Buffer, Iterator
+from collections.abc import Buffer, Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -47,6 +47,7 @@ _VERSION = 1
 _LONG = np.dtype("<i8")
 _IDS_AT_ONCE = 2**18
 _FILES_BY_NAME = 1000
+_TASK_DIGITS = 5
 
 
 class Header(NamedTuple):
@@ -157,6 +158,7 @@ def read(
 
     With ``between``, only the files and blocks of that inclusive range of ids are decoded. With
     ``as_bytes``, the ids come as little-endian 32-bit integers, ready to be viewed as a tensor.
+    Raises ``FileNotFoundError`` if the folder has lost a file that is needed.
     """
 
     def decode(batches: Batches) -> Batches:
@@ -166,7 +168,7 @@ def read(
     listed = index(spark, path)
     ids_type = "binary" if as_bytes else "array<int>"
     schema = f"part long, doc_id long, offset long, n_tokens long, token_ids {ids_type}"
-    decoded = map_batches(_files(spark, path, _names_of(listed, between)), decode, schema)
+    decoded = map_batches(_needed_files(listed, path, between), decode, schema)
     parts = listed.groupBy("part").agg(F.min("start").alias("base"))
     return decoded.join(broadcast_if_small(parts), "part").selectExpr(
         "doc_id", "base + offset AS start", "n_tokens", "token_ids"
@@ -215,19 +217,42 @@ def _fill_files(
         yield close(part)
 
 
-def _names_of(listed: DataFrame, between: tuple[int, int] | None) -> list[str] | None:
-    """The files that may hold a range of ids, or None where all files are to be opened."""
-    if between is None:
-        return None
-    overlaps = (F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1])
-    names = [row.file for row in listed.where(overlaps).take(_FILES_BY_NAME + 1)]
-    return names if len(names) <= _FILES_BY_NAME else None
+def _needed_files(listed: DataFrame, path: str, between: tuple[int, int] | None) -> DataFrame:
+    """Comparing the folder with its index takes only the files' names, not their content."""
+    patterns = [""]
+    if between is not None:
+        low, high = between
+        listed = listed.where((F.col("last_doc_id") >= low) & (F.col("first_doc_id") <= high))
+        patterns = _patterns_of(listed)
+    present = _files(listed.sparkSession, path).select("file")
+    if lost := listed.join(present, "file", "anti").first():
+        raise FileNotFoundError(f"{path} has lost the token file {lost.file}")
+    return _files(listed.sparkSession, path, patterns)
 
 
-def _files(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
+def _patterns_of(listed: DataFrame) -> list[str]:
+    """A few consecutive files go by their names, and many by the tasks that wrote them."""
+    names = [row.file for row in listed.take(_FILES_BY_NAME + 1)]
+    if len(names) <= _FILES_BY_NAME:
+        return names
+    tasks = listed.selectExpr("int(split(file, '-')[1]) AS task")
+    first, last = tasks.agg(F.min("task"), F.max("task")).first()
+    return [f"part-{{{','.join(_digit_patterns(first, last + 1))}}}-*"]
+
+
+def _digit_patterns(start: int, stop: int) -> Iterator[str]:
+    """Few patterns that match just the numbers of a range, as Spark spells them in file names."""
+    while start < stop:
+        free = max(n for n in range(_TASK_DIGITS) if start % 10**n == 0 and start + 10**n <= stop)
+        digits = f"{start:0{_TASK_DIGITS}d}"
+        yield digits[: len(digits) - free] + "?" * free
+        start += 10**free
+
+
+def _files(spark: SparkSession, path: str, patterns: Sequence[str] = ("",)) -> DataFrame:
     """A task without rows may have left an empty file."""
-    paths = [f"{path}/tokens/{name}" for name in names or [""]]
-    found = spark.read.format("binaryFile").load(paths).where(F.lit(names != []))
+    paths = [f"{path}/tokens/{pattern}" for pattern in patterns or [""]]
+    found = spark.read.format("binaryFile").load(paths).where(F.lit(bool(patterns)))
     return found.where("length > 0").selectExpr("substring_index(path, '/', -1) AS file", "content")
 
 

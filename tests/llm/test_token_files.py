@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import fnmatch
 import os
+import shutil
 import tracemalloc
 import zlib
 from collections import Counter
@@ -164,6 +166,37 @@ def test_a_range_of_ids_opens_only_its_files(spark, written):
     assert token_files.read(spark, str(path), between=(900, 999)).isEmpty()
 
 
+def test_a_range_of_too_many_files_to_name_opens_those_of_its_tasks(spark, written, monkeypatch):
+    _, path, index = written
+    whole = token_files.read(spark, str(path)).where("doc_id BETWEEN 200 AND 230")
+    monkeypatch.setattr(token_files, "_FILES_BY_NAME", 0)
+
+    some = token_files.read(spark, str(path), between=(200, 230))
+
+    assert sorted(some.collect()) == sorted(whole.collect())
+    assert 0 < sum("/tokens/" in name for name in some.inputFiles()) < len(index)
+
+
+@pytest.mark.parametrize("start, stop", [(0, 1), (7, 1234), (0, 100_000), (98_765, 123_457)])
+def test_a_few_patterns_match_just_a_range_of_tasks(start, stop):
+    names = [f"{number:05d}" for number in range(124_000)]
+    patterns = list(token_files._digit_patterns(start, stop))
+    assert len(patterns) < 80
+    assert [name for each in patterns for name in fnmatch.filter(names, each)] == names[start:stop]
+
+
+def test_a_lost_file_is_an_error_where_it_is_needed(spark, written, tmp_path):
+    _, path, _ = written
+    listed = token_files.index(spark, str(path))
+    lost = listed.where("first_doc_id > 230").orderBy("start").first()
+    copy = str(shutil.copytree(path, tmp_path / "copy", ignore=shutil.ignore_patterns(lost.file)))
+
+    for between in (None, (lost.first_doc_id, lost.last_doc_id)):
+        with pytest.raises(FileNotFoundError, match=lost.file):
+            token_files.read(spark, copy, between)
+    assert not token_files.read(spark, copy, between=(200, 230)).isEmpty()
+
+
 def test_a_damaged_file_is_refused_by_name(spark, tmp_path):
     docs, tokenizer = documents(spark, [(1, prose(1, 99))]), queries.default_tokenizer_file()
     (entry,) = token_files.write(docs, str(tmp_path), tokenizer, END).collect()
