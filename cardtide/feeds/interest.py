@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.feeds.watchlists import only_watched
 from cardtide.functions.dates import utc_date
 from cardtide.operators.merge import fetch_order
+from cardtide.operators.repeats import split_repeats
 
 TERMS = "terms"
 MARKET = "market"
@@ -15,6 +18,7 @@ MARKET = "market"
 # Columns of a frame that hold no term's interest.
 _HOUSEKEEPING = "array('isPartial', 'date', NULL)"
 _GROUPED_TERMS = "array_distinct(array_remove(split(request_key, '[|]'), ''))"
+_ANSWERED = "NOT failed AND trend_date IS NOT NULL"
 
 
 def of_job(frames: DataFrame, job: str) -> DataFrame:
@@ -31,7 +35,7 @@ def points(frames: DataFrame, borrow: bool = True) -> DataFrame:
     terms = f"if(job = '{MARKET}', {_GROUPED_TERMS}, array(request_key))"
     first_series = f"array_position(names, get(array_except(names, {_HOUSEKEEPING}), 0))"
     return (
-        frames.where("NOT failed AND trend_date IS NOT NULL")
+        frames.where(_ANSWERED)
         .selectExpr("*", "cells.name AS names")
         .selectExpr("*", f"explode({terms}) AS term")
         .selectExpr("*", "array_position(names, term) AS own")
@@ -51,6 +55,18 @@ def points(frames: DataFrame, borrow: bool = True) -> DataFrame:
     )
 
 
+def distinct_points(
+    frames: DataFrame, borrow: bool = True, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """The :func:`points` without repeats, in ``columns`` that include the frame and the date.
+
+    Only rows of one frame and date can give equal points, so no others are compared.
+    """
+    parts = split_repeats(frames.where(_ANSWERED), "ingest_seq", "trend_date")
+    doubtful, single = (points(part, borrow).select(*columns) for part in parts)
+    return single.union(doubtful.distinct())
+
+
 def market_runs(frames: DataFrame) -> DataFrame:
     """Every ``term`` of the market job with each ``run_id`` that asked for it."""
     requests = of_job(frames, MARKET).select("run_id", "request_key").distinct()

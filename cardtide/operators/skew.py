@@ -15,6 +15,9 @@ SMALL_GROUP = 100_000
 # A table of a few numbers per row is broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = 1_000_000
 
+# A task that sorts or groups rows is meant to get about this many.
+TASK_ROWS = 250_000
+
 _SKETCH_ACCURACY = 10_000
 _BRACKET = (0.5 - 2 / _SKETCH_ACCURACY, 0.5 + 2 / _SKETCH_ACCURACY)
 
@@ -39,6 +42,17 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows
 
 
+def tasks_for(count: int) -> int:
+    """The number of tasks that this many rows fill."""
+    return max(-(-count // TASK_ROWS), 1)
+
+
+def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Deal about ``count`` rows out by ``keys``. More rows make more tasks, not larger ones."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, tasks_for(count)), *keys)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a narrow scratch table, and mark it for broadcast only if that is safe."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

@@ -156,7 +156,7 @@ def card_change_history(spark: SparkSession, location: Location) -> DataFrame:
 
 def interest_unpivot(spark: SparkSession, location: Location, borrow: bool = True) -> DataFrame:
     """Wide search-interest frames as one point per requested term and date."""
-    return interest.points(open_tables(spark, location).read(INTEREST_FRAMES), borrow).distinct()
+    return interest.distinct_points(open_tables(spark, location).read(INTEREST_FRAMES), borrow)
 
 
 def fx_rates(spark: SparkSession, location: Location) -> DataFrame:
