@@ -10,6 +10,7 @@ The same aggregation sees a row before and after, so the merge also says what it
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -64,18 +65,29 @@ def untracked(rows: DataFrame, table: Table, version: int = 0) -> DataFrame:
     return rows.selectExpr(*table.columns, *unknown, f"bigint({version}) AS {CHANGED_IN}")
 
 
-def merge(stored: DataFrame, writes: DataFrame, table: Table, version: int = 1) -> DataFrame:
+def merge(
+    stored: DataFrame,
+    writes: DataFrame,
+    table: Table,
+    version: int = 1,
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    grouping: Sequence[str] = (),
+) -> DataFrame:
     """Apply ``writes`` (the table's columns and their write order) to tracked ``stored`` rows.
 
     Nulls overwrite like any other value, and nothing is deleted. A write that comes again replaces
     its earlier self, so a stream can correct a write once more of its context has landed. Rows that
     come out new or different are marked with ``version``, and the latter keep their values
     ``before``.
+
+    ``deal`` may shuffle all rows first, by columns that follow from the key. With those and the key
+    as the ``grouping``, the merge keeps them and needs no shuffle of its own.
     """
+    grouping = grouping or table.key
     places = (f"{WRITE_ORDER}.{part} AS {name}" for name, part in _tracking(table).items())
     incoming = writes.selectExpr(*table.columns, *places, "true AS incoming")
     rows = stored.selectExpr(*tracked_columns(table), "false AS incoming")
-    rows = rows.unionByName(incoming, allowMissingColumns=True)
+    rows = deal(rows.unionByName(incoming, allowMissingColumns=True))
 
     # One flat struct, order first, is found three times as fast as with max_by on nested ones.
     picks = {"last": f"max({_struct(*_LAST_WRITE, 'incoming', *table.keep_last)})"}
@@ -86,14 +98,15 @@ def merge(stored: DataFrame, writes: DataFrame, table: Table, version: int = 1)
     content = _struct(*table.content)
     known = {"before": f"max({content}) FILTER (WHERE NOT incoming)", "since": f"max({CHANGED_IN})"}
     return (
-        rows.groupBy(*table.key)
+        rows.groupBy(*grouping)
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in (picks | known).items()))
-        .selectExpr(*table.key, *(f"{name}.*" for name in picks), *known)
+        .selectExpr(*grouping, *(f"{name}.*" for name in picks), *known)
         .selectExpr(
             *table.columns,
             *_tracking(table),
             f"if(before <=> {content}, since, {version}) AS {CHANGED_IN}",
             f"if(before <=> {content}, NULL, before) AS before",
+            *(name for name in grouping if name not in table.columns),
         )
     )
 

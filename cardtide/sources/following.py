@@ -36,9 +36,16 @@ def has_followed(tables: Tables, source: Table, derived: Table) -> bool:
     return progress.read(progress.last_number()) == tables.version(source)
 
 
-def overwrite(store: Store, table: Table, rows: DataFrame, reach: DataFrame | None = None) -> None:
+def overwrite(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    reach: DataFrame | None = None,
+    hot_keys: bool = True,
+) -> None:
     """Upsert rows that are newer than all that a derived table has."""
-    store.upsert(table, rows.select("*", write_order(str(store.version(table)))), reach)
+    writes = rows.select("*", write_order(str(store.version(table))))
+    store.upsert(table, writes, reach, hot_keys=hot_keys)
 
 
 def _progress(store: Store, derived: Table) -> Journal:

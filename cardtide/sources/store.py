@@ -24,7 +24,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardtide import files
@@ -39,7 +39,7 @@ from cardtide.operators.merge import (
     tracked_columns,
     untracked,
 )
-from cardtide.operators.skew import BROADCAST_ROWS, join_skewed
+from cardtide.operators.skew import BROADCAST_ROWS, in_bounded_tasks, join_skewed, tasks_for
 from cardtide.sources import buckets
 from cardtide.sources.buckets import Bucket, Layout, Place, size_of
 from cardtide.sources.folder import Folder, Tables, last_day
@@ -58,6 +58,8 @@ _FEW_WRITES = 20_000
 _MERGED_WHOLE = 16
 # Once the buckets of a write have this many files each, all their rows are regrouped.
 _CROWDED_FILES = 16
+# Up to this many tasks share a bucket of many rows, each of which writes a file.
+_MOST_SLICES = 8
 
 
 class Commit(NamedTuple):
@@ -208,20 +210,28 @@ class Store(Tables):
         return [f"{root}/{path}" for path in sorted(unused) if _number(path) <= version]
 
     def upsert(
-        self, table: Table, writes: DataFrame, reach: DataFrame | None = None, label: Any = None
+        self,
+        table: Table,
+        writes: DataFrame,
+        reach: DataFrame | None = None,
+        label: Any = None,
+        hot_keys: bool = True,
     ) -> Effect:
         """Merge ordered writes into the table, rewriting only the buckets that they touch.
 
         Where the writes are dear to compute, ``reach`` may give cheaper rows that have at least
         every pair of partition and bucket column that the writes have. A key that is written many
         times takes the room of one row, and counts once towards what may be broadcast.
+
+        Writes without ``hot_keys``, such as the rows of another table, would not shrink before the
+        shuffle. They are shuffled once only, and merged by the tasks that file them.
         """
 
-        def merged(stored: DataFrame, version: int) -> DataFrame:
-            return merge(stored, writes, table, version)
+        def merged(stored: DataFrame, version: int, *dealing: Any) -> DataFrame:
+            return merge(stored, writes, table, version, *dealing)
 
         reach = writes if reach is None else reach
-        return self._revise(table, reach, merged, label, one_per_key=True)
+        return self._revise(table, reach, merged, label, one_per_key=True, hot_keys=hot_keys)
 
     def exchange(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that equal a row of ``keys``.
@@ -256,9 +266,10 @@ class Store(Tables):
         self,
         table: Table,
         reach: DataFrame,
-        revise: Callable[[DataFrame, int], DataFrame],
+        revise: Callable[..., DataFrame],
         label: Any = None,
         one_per_key: bool = False,
+        hot_keys: bool = True,
     ) -> Effect | None:
         """Hand ``revise`` the stored rows within reach, and write what it makes of them.
 
@@ -272,7 +283,8 @@ class Store(Tables):
         if not counts:
             return Effect()
         writes = sum(counts.values())
-        if one_per_key and writes > min(BROADCAST_ROWS, self.bucket_bytes // _ROW_BYTES):
+        is_large = writes > min(BROADCAST_ROWS, self.bucket_bytes // _ROW_BYTES)
+        if one_per_key and hot_keys and is_large:
             reach = _without_repeats(table, reach)
             counts, _ = self._footprint(table, layout, reach, True)
         layout |= self._unwritten(table, counts.keys() - layout.keys())
@@ -286,8 +298,21 @@ class Store(Tables):
         if is_tidy and is_slight and keys <= BROADCAST_ROWS:
             mark = f"xxhash64({buckets.partition_sql(table)}, string({table.bucket_column}))"
             stored, passing = set_aside(stored, reach, F.expr(mark))
-        rows, counted = _placed(table, after, counts, revise(stored, base + 1)), None
-        rows = rows.coalesce(1) if is_tidy and writes <= _FEW_WRITES else _regrouped(table, rows)
+        cleared, counted = touched | after.places() - layout.places(), None
+        slices = min(tasks_for(writes // len(cleared)), _MOST_SLICES)
+
+        def deal(rows: DataFrame) -> DataFrame:
+            sliced = _placed(table, after, counts, rows).withColumn("slice", _slice(table, slices))
+            count = writes + (size_of(old) // _ROW_BYTES if passing is None else 0)
+            return in_bounded_tasks(sliced, count, *_levels(table), "slice")
+
+        if is_tidy and writes <= _FEW_WRITES:
+            rows = _placed(table, after, counts, revise(stored, base + 1)).coalesce(1)
+        elif hot_keys:
+            rows = _placed(table, after, counts, revise(stored, base + 1))
+            rows = _regrouped(table, rows, slices)
+        else:
+            rows = revise(stored, base + 1, deal, [*_file_order(table), "slice"]).drop("slice")
         if "before" in rows.columns:
             rows = rows.observe(counted := Observation(), *effect_metrics(table, base + 1))
         if passing is not None:
@@ -296,7 +321,7 @@ class Store(Tables):
 
         written = self._write(table, rows, base)
         commit = Commit(after, label, counted and Effect(**counted.get))
-        self._commit(table, base, commit, touched | after.places() - layout.places(), written)
+        self._commit(table, base, commit, cleared, written)
         self._divide(table, base + 1)
         return commit.effect
 
@@ -354,7 +379,7 @@ class Store(Tables):
             "parquet.bloom.filter.adaptive.enabled": True,
             "parquet.bloom.filter.max.bytes": 2 * group_rows,
         }
-        ordered = placed.sortWithinPartitions(*dict.fromkeys([*_levels(table), *table.key]))
+        ordered = placed.sortWithinPartitions(*_file_order(table))
         ordered.write.options(**options).parquet(f"{root}/{folder}", partitionBy=_levels(table))
 
         written = {}
@@ -427,9 +452,18 @@ def _placed(table: Table, layout: Layout, names: Iterable[str], rows: DataFrame)
     return rows.withColumns({name: F.expr(sql) for name, sql in levels.items()})
 
 
-def _regrouped(table: Table, placed: DataFrame) -> DataFrame:
+def _regrouped(table: Table, placed: DataFrame, slices: int = 1) -> DataFrame:
     """Adaptive execution gives a hot bucket several tasks, and small ones a task together."""
-    return placed.hint("rebalance", *_levels(table))
+    sliced = placed.withColumn("slice", _slice(table, slices))
+    return sliced.hint("rebalance", *_levels(table), "slice").drop("slice")
+
+
+def _slice(table: Table, slices: int) -> Column:
+    return F.pmod(F.xxhash64(table.bucket_column), slices)
+
+
+def _file_order(table: Table) -> list[str]:
+    return list(dict.fromkeys([*_levels(table), *table.key]))
 
 
 def _levels(table: Table) -> list[str]:

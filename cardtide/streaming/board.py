@@ -33,7 +33,7 @@ def update_board(store: Store) -> None:
             store.replace(QUOTE_BOARD, last_two_prices(changed))
             return
         with revising(store, QUOTE_BOARD, changed, LOST_A_PRICE) as quotes:
-            overwrite(store, QUOTE_BOARD, quotes)
+            overwrite(store, QUOTE_BOARD, quotes, hot_keys=False)
 
     follow(store, GRADE_PRICES, QUOTE_BOARD, revise)
 

@@ -7,9 +7,12 @@ import pytest
 from cardtide import tables
 from cardtide.feeds import interest
 from cardtide.plans import feeds
+from cardtide.sources import Store
+from cardtide.streaming import board
 from tests.comparing import tuples
 from tests.costs import measured
 from tests.samples import frame, interest_frame, write_tables
+from tests.test_store_costs import last_written, prices
 
 
 def long_frames(count: int) -> list[dict]:
@@ -40,3 +43,21 @@ def test_frames_that_all_came_twice_fill_small_tasks(spark, monkeypatch, broadca
 
     assert [row[:-1] for row in found] == tuples(interest.points(frames).distinct())
     assert len({row[-1] for row in found}) >= 20
+
+
+def test_a_large_revision_of_the_board_is_filed_by_the_tasks_that_merge_it(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("cardtide.operators.skew.TASK_ROWS", 5000)
+    store = Store.open(spark, str(tmp_path))
+    store.upsert(tables.GRADE_PRICES, prices(spark, range(30_000), price="5"))
+    board.update_board(store)
+    store.upsert(tables.GRADE_PRICES, prices(spark, range(30_000), 1, price="7"))
+
+    with measured(spark, tmp_path) as cost:
+        board.update_board(store)
+
+    totals = store.read(tables.QUOTE_BOARD).selectExpr("count(*)", "sum(median_usd)")
+    assert tuples(totals) == [(30_000, 7 * 30_000)]
+    assert cost.shuffled < 4.5 * 30_000
+    assert len(last_written(store, tables.QUOTE_BOARD)) > 1
