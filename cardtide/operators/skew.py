@@ -42,6 +42,17 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows
 
 
+def spread_batch(batch: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a stream's batch out to all cores, unless they are very few.
+
+    A batch is whatever files have landed, often a few of unlike weight, and the whole stream would
+    wait for the task that parses the heaviest.
+    """
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, files.scanned_bytes(batch) // _LEAST_TASK_BYTES)
+    return batch.repartition(tasks, key) if tasks > 1 else batch
+
+
 def tasks_for(count: int) -> int:
     """The number of tasks that this many rows fill."""
     return max(-(-count // TASK_ROWS), 1)

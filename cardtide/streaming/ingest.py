@@ -17,6 +17,7 @@ from cardtide.feeds.responses import SEARCH, WATCH, of_feeds
 from cardtide.loads.cards import save_catalog, save_graded, save_rates
 from cardtide.loads.interest import plan_term_requests
 from cardtide.operators.merge import WRITE_ORDER
+from cardtide.operators.skew import spread_batch
 from cardtide.scratch import staged
 from cardtide.session import run_together
 from cardtide.sources import Store, Tables
@@ -56,7 +57,8 @@ def stream_graded(
 
     def save_cards(batch: DataFrame) -> None:
         active = watchlists.active_cards(watch.read(GRADED_WATCH))
-        with staged(graded.parse(batch), store.spark) as landed, ExitStack() as memory:
+        entries = graded.parse(spread_batch(batch, "ingest_seq"))
+        with staged(entries, store.spark) as landed, ExitStack() as memory:
             due = memory.enter_context(settling(store, GRADED_MEMORY, landed))
             certain = of_feeds(landed, SEARCH).union(due)
             cards = graded.as_writes(certain).union(graded.watch_writes(landed, active))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from cardtide import tables
-from cardtide.feeds import interest
+from cardtide.feeds import graded, interest
 from cardtide.plans import feeds
-from cardtide.sources import Store
-from cardtide.streaming import board
+from cardtide.sources import Folder, Store
+from cardtide.streaming import board, ingest
 from tests.comparing import tuples
 from tests.costs import measured
-from tests.samples import frame, interest_frame, write_tables
+from tests.samples import frame, graded_card, interest_frame, response, write_tables
 from tests.test_store_costs import last_written, prices
 
 
@@ -61,3 +63,20 @@ def test_a_large_revision_of_the_board_is_filed_by_the_tasks_that_merge_it(
     assert tuples(totals) == [(30_000, 7 * 30_000)]
     assert cost.shuffled < 4.5 * 30_000
     assert len(last_written(store, tables.QUOTE_BOARD)) > 1
+
+
+def test_a_batch_that_lands_as_one_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    names = [random.Random(n).randbytes(1000).hex() for n in range(200)]
+    rows = [response("search", "x", [graded_card(n + 1, name)]) for n, name in enumerate(names)]
+    landing = Folder(spark, write_tables(tmp_path / "landing", feed_responses=rows))
+    store, parse, tasks = Store.open(spark, str(tmp_path / "store")), graded.parse, set()
+
+    def watched_parse(batch):
+        tasks.update(batch.selectExpr("spark_partition_id()").collect())
+        return parse(batch)
+
+    monkeypatch.setattr(graded, "parse", watched_parse)
+    ingest.stream_graded(landing.read_stream(tables.FEED_RESPONSES), landing, store)
+
+    assert len(tasks) >= min(4, spark.sparkContext.defaultParallelism)
+    assert tuples(store.read(tables.GRADED_CARDS).select("name")) == sorted(zip(names))
