@@ -18,11 +18,15 @@ Place = tuple[str, int]
 
 
 class Bucket(NamedTuple):
-    """The ``folder`` with a bucket's files, or None if it has never been written."""
+    """The ``folder`` with a bucket's files, or None if it has never been written.
+
+    ``size`` is in bytes. ``rows`` is an estimate, and 0 where they were never counted.
+    """
 
     folder: str | None = None
     files: int = 0
     size: int = 0
+    rows: int = 0
 
 
 class Layout(dict[str, list[Bucket]]):

@@ -6,10 +6,10 @@
     <store>/graded_price_snapshots/version=7/captured_on=2025-07-01/bucket=0/part-*.parquet
     <store>/graded_price_snapshots/_commits/7.json
 
-Each day or month of a table has as many buckets as its bytes need, and files are sorted by key. A
-write adds one version that holds only the buckets it touches. When all files are in place, a commit
-names the newest folder of every bucket. So readers never see half a write, a job that dies leaves
-the table as it was, and the cost of a load follows its rows, not the table's.
+Each day or month of a table has as many buckets as its bytes and rows need, and files are sorted by
+key. A write adds one version that holds only the buckets it touches. When all files are in place, a
+commit names the newest folder of every bucket. So readers never see half a write, a job that dies
+leaves the table as it was, and the cost of a load follows its rows, not the table's.
 
 A store may rest on a *seed*: existing tables that supply every bucket not written since. Years of
 history are then adopted without being copied. Each table takes one writer at a time.
@@ -50,11 +50,11 @@ BUCKET_BYTES = 32 * 2**20
 _DESCRIPTOR = "store.json"
 _RELEASE = 3
 
-# What a row is taken to need until it has been written and measured.
+# The least room that a row is taken to need. Files may pack it into a byte, but a sort does not.
 _ROW_BYTES = 32
-# The outcome of this many writes or fewer is filed by one task, without a second shuffle.
+# A merge of up to this many writes and stored rows is filed by one task, without a second shuffle.
 _FEW_WRITES = 20_000
-# Stored rows of up to this many times the bytes of a batch are simply merged with it.
+# Stored rows of up to this many times the room of a batch are simply merged with it.
 _MERGED_WHOLE = 16
 # Once the buckets of a write have this many files each, all their rows are regrouped.
 _CROWDED_FILES = 16
@@ -274,7 +274,7 @@ class Store(Tables):
         """Hand ``revise`` the stored rows within reach, and write what it makes of them.
 
         Where the reach is a small part of its buckets, and few enough rows to broadcast, all their
-        other rows go from file to file without a shuffle. If the outcome is ``one_per_key``, a
+        other rows go from file to file without being merged. If the outcome is ``one_per_key``, a
         large reach is counted again without its repeats.
         """
         base = self.version(table)
@@ -287,26 +287,29 @@ class Store(Tables):
         if one_per_key and hot_keys and is_large:
             reach = _without_repeats(table, reach)
             counts, _ = self._footprint(table, layout, reach, True)
-        layout |= self._unwritten(table, counts.keys() - layout.keys())
+        layout |= (unwritten := self._unwritten(table, counts.keys() - layout.keys()))
+        if any(len(own) > self._needed(self._seed_size(table)) for own in unwritten.values()):
+            # A dense seed has more buckets than its bytes suggested, so more of each hash counts.
+            _, hashes = self._footprint(table, layout, reach, True)
         after, giving = layout.grown({n: self._room(layout[n], counts[n]) for n in counts})
         touched = layout.holding(hashes) | giving
 
         stored, passing = self._rows(table, layout, touched), None
         old, keys = list(map(layout.at, touched)), sum(counts.values())
         is_tidy = sum(bucket.files for bucket in old) < _CROWDED_FILES * len(old)
-        is_slight = keys * _ROW_BYTES * _MERGED_WHOLE < size_of(old)
+        is_slight = keys * _ROW_BYTES * _MERGED_WHOLE < _weight(old)
         if is_tidy and is_slight and keys <= BROADCAST_ROWS:
             mark = f"xxhash64({buckets.partition_sql(table)}, string({table.bucket_column}))"
             stored, passing = set_aside(stored, reach, F.expr(mark))
         cleared, counted = touched | after.places() - layout.places(), None
-        slices = min(tasks_for(writes // len(cleared)), _MOST_SLICES)
+        count = writes + (_weight(old) // _ROW_BYTES if passing is None else 0)
+        slices = _slices(count, len(cleared))
 
         def deal(rows: DataFrame) -> DataFrame:
             sliced = _placed(table, after, counts, rows).withColumn("slice", _slice(table, slices))
-            count = writes + (size_of(old) // _ROW_BYTES if passing is None else 0)
             return in_bounded_tasks(sliced, count, *_levels(table), "slice")
 
-        if is_tidy and writes <= _FEW_WRITES:
+        if is_tidy and count <= _FEW_WRITES:
             rows = _placed(table, after, counts, revise(stored, base + 1)).coalesce(1)
         elif hot_keys:
             rows = _placed(table, after, counts, revise(stored, base + 1))
@@ -316,8 +319,8 @@ class Store(Tables):
         if "before" in rows.columns:
             rows = rows.observe(counted := Observation(), *effect_metrics(table, base + 1))
         if passing is not None:
-            passing = passing.coalesce(1 + self._needed(size_of(old)))
-            rows = rows.unionByName(_placed(table, after, counts, passing), True)
+            passing = _placed(table, after, counts, passing)
+            rows = rows.unionByName(self._carried(table, layout, touched, passing), True)
 
         written = self._write(table, rows, base)
         commit = Commit(after, label, counted and Effect(**counted.get))
@@ -325,6 +328,25 @@ class Store(Tables):
         self._divide(table, base + 1)
         return commit.effect
 
+    def _carried(
+        self, table: Table, layout: Layout, places: set[Place], placed: DataFrame
+    ) -> DataFrame:
+        """The unchanged rows of some buckets, shuffled only if one task might read too many.
+
+        Spark packs files into tasks by their bytes, however many rows they hold, and the rows that
+        come from the seed may all lie in one of its files.
+        """
+        old = list(map(layout.at, places))
+        filed = [bucket for bucket in old if bucket.files]
+        share = _weight(filed) // _ROW_BYTES
+        if tasks_for(share) > _MOST_SLICES:
+            scan = self._scan(table, _folders(table, layout, places), table.columns)
+            share //= scan.rdd.getNumPartitions()
+        seeded = sum(bucket.rows for bucket in old if bucket.folder is None)
+        if tasks_for(seeded) > 1 or tasks_for(share) > _MOST_SLICES:
+            return _regrouped(table, placed, _slices(_weight(old) // _ROW_BYTES, len(old)))
+        return placed.coalesce(1 + self._needed(_weight(old)))
+
     def _divide(self, table: Table, base: int) -> None:
         """Give more buckets to the partitions that came out over twice as large as expected."""
         layout = self.commit(table, base).layout
@@ -351,19 +373,23 @@ class Store(Tables):
 
     def _room(self, own: list[Bucket], writes: int) -> int:
         """A partition's next number of buckets. A write adds no more than it could fill."""
-        wanted = self._needed(size_of(own) + writes * _ROW_BYTES)
+        wanted = self._needed(_weight(own) + writes * _ROW_BYTES)
         return min(wanted, len(own) + self._needed(writes * _ROW_BYTES))
 
     def _unwritten(self, table: Table, names: set[str]) -> Layout:
         """New partitions, in as many buckets as their rows in the seed need."""
         total = self._seed_size(table)
-        sizes = dict.fromkeys(names, total)
-        if names and table.partition and total > self.bucket_bytes:
+        sizes, rows = dict.fromkeys(names, total), {}
+        if names and table.partition and (total > self.bucket_bytes or tasks_for(total) > 1):
             seeded = self.seed.read(table).where(buckets.in_partitions(table, names))
             rows = dict(seeded.groupBy(F.expr(buckets.partition_sql(table))).count().collect())
             sizes = {name: min(rows.get(name, 0) * _ROW_BYTES, total) for name in names}
-        counts = {name: self._needed(size) for name, size in sizes.items()}
-        return Layout((name, [Bucket(size=sizes[name] // n)] * n) for name, n in counts.items())
+
+        def divided(size: int, count: int) -> list[Bucket]:
+            n = self._needed(max(size, count * _ROW_BYTES))
+            return [Bucket(size=size // n, rows=count // n)] * n
+
+        return Layout((name, divided(sizes[name], rows.get(name, 0))) for name in names)
 
     def _write(self, table: Table, placed: DataFrame, base: int) -> dict[Place, Bucket]:
         """Write the version after ``base``, sorted so that a reader of one key skips the rest."""
@@ -379,6 +405,7 @@ class Store(Tables):
             "parquet.bloom.filter.adaptive.enabled": True,
             "parquet.bloom.filter.max.bytes": 2 * group_rows,
         }
+        placed = placed.observe(counted := Observation(), F.count("*").alias("rows"))
         ordered = placed.sortWithinPartitions(*_file_order(table))
         ordered.write.options(**options).parquet(f"{root}/{folder}", partitionBy=_levels(table))
 
@@ -387,7 +414,8 @@ class Store(Tables):
             *name, number = (level.partition("=")[2] for level in path[1:-1])
             so_far = written.get(place := ("".join(name), int(number)), Bucket())
             written[place] = Bucket(folder, so_far.files + 1, so_far.size + size)
-        return written
+        density = counted.get["rows"] / size_of(written.values()) if written else 0
+        return {at: each._replace(rows=round(each.size * density)) for at, each in written.items()}
 
     def _commit(
         self, table: Table, base: int, draft: Commit, cleared: set[Place], written: dict
@@ -458,6 +486,15 @@ def _regrouped(table: Table, placed: DataFrame, slices: int = 1) -> DataFrame:
     return sliced.hint("rebalance", *_levels(table), "slice").drop("slice")
 
 
+def _weight(some: Iterable[Bucket]) -> int:
+    """The bytes of some buckets, or the room of their rows where that is more."""
+    return sum(max(bucket.size, bucket.rows * _ROW_BYTES) for bucket in some)
+
+
+def _slices(rows: int, bucket_count: int) -> int:
+    return min(tasks_for(rows // bucket_count), _MOST_SLICES)
+
+
 def _slice(table: Table, slices: int) -> Column:
     return F.pmod(F.xxhash64(table.bucket_column), slices)
 

@@ -16,11 +16,12 @@ from tests.comparing import settings
 
 @dataclass
 class Cost:
-    """Rows read from files, rows written to shuffles, and the text of all plans that ran."""
+    """Rows read from files, written to shuffles and filed by one task, and the plans that ran."""
 
     read: int = 0
     shuffled: int = 0
     plans: str = ""
+    most_filed: int = 0
 
 
 @contextmanager
@@ -49,3 +50,4 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Cost]:
         if metrics := event.get("Task Metrics"):
             cost.read += metrics["Input Metrics"]["Records Read"]
             cost.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            cost.most_filed = max(cost.most_filed, metrics["Output Metrics"]["Records Written"])

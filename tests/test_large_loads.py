@@ -8,13 +8,13 @@ import pytest
 
 from cardtide import tables
 from cardtide.feeds import graded, interest
-from cardtide.plans import feeds
+from cardtide.plans import feeds, streams
 from cardtide.sources import Folder, Store
 from cardtide.streaming import board, ingest
-from tests.comparing import tuples
+from tests.comparing import settings, tuples
 from tests.costs import measured
-from tests.samples import frame, graded_card, interest_frame, response, write_tables
-from tests.test_store_costs import last_written, prices
+from tests.samples import day, frame, graded_card, interest_frame, response, write_tables
+from tests.test_store_costs import generated, last_written, prices
 
 
 def long_frames(count: int) -> list[dict]:
@@ -80,3 +80,43 @@ def test_a_batch_that_lands_as_one_file_is_parsed_by_several_tasks(spark, tmp_pa
 
     assert len(tasks) >= min(4, spark.sparkContext.defaultParallelism)
     assert tuples(store.read(tables.GRADED_CARDS).select("name")) == sorted(zip(names))
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    monkeypatch.setattr("cardtide.operators.skew.TASK_ROWS", 2000)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        yield
+
+
+@pytest.fixture
+def dense_day(tmp_path, small_tasks) -> str:
+    """One small file with 40,000 points of a capture day, and a frame that adds one to them."""
+    stored = [(f"term {n // 100}", day(-(n % 100)), day(30), "1", "Card", 1) for n in range(40_000)]
+    return write_tables(
+        tmp_path / "landing",
+        market_trends=stored,
+        graded_cards=[("1", "Gloomfox")],
+        graded_price_snapshots=[("1", day(30), "psa10", 50, 50, 9)],
+        interest_frames=interest_frame("market", "gloomfox", {"gloomfox": [8]}),
+    )
+
+
+def test_the_interest_stream_shares_a_dense_day_among_tasks(spark, tmp_path, dense_day):
+    with measured(spark, tmp_path) as cost:
+        found = streams.stream_interest_ingest(spark, dense_day, deliveries=1)
+
+    assert tuples(found.selectExpr("count(*)", "sum(interest)")) == [(40_001, 40_008)]
+    assert cost.most_filed < 25_000
+
+
+def test_a_dense_seed_is_divided_by_its_rows(spark, tmp_path, dense_day):
+    store = Store.open(spark, str(tmp_path / "store"), dense_day, 2**17)
+    table, today = tables.MARKET_INTEREST, f"DATE '{day(30)}'"
+    point = {"search_term": "concat('term ', id)", "trend_date": today, "captured_on": today}
+
+    store.upsert(table, generated(spark, table, range(3), **point, interest_mx="2"))
+
+    assert len(store.commit(table).layout[str(day(30))]) == 10
+    totals = store.read(table).selectExpr("count(*)", "sum(interest_mx)")
+    assert tuples(totals) == [(40_003, 40_006)]
