@@ -15,16 +15,22 @@ from cardtide.scratch import materialize
 # A longer chain of joins and aggregations costs more to plan than it does to write the levels.
 _SWEEPS_PER_PLAN = 3
 
+POINT = ("ingest_seq", "term", "trend_date", "interest")
 
-def common_scale(points: DataFrame, sweeps: int) -> DataFrame:
+
+def common_scale(points: DataFrame, sweeps: int, distinct: bool = False) -> DataFrame:
     """Per term: the ``frames`` it shares with other terms, and its fitted ``popularity``.
 
     Levels start at zero. A sweep sets each frame's offset from its terms' levels and then each
     term's level from its frames' offsets. Put together, a term's new level is the mean, over its
     frames, of its lead over the frame's average plus the average level of the frame's terms.
+
+    Points that are equal in the :data:`POINT` columns count once. Those that are already
+    ``distinct`` in them are not compared again.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
+    points = points if distinct else points.select(*POINT).distinct()
     members = materialize(_group_members(points), "comparison-groups")
     levels = _levels(members.withColumn("peers", F.lit(0.0)))
     peers = F.avg("level").over(Window.partitionBy("group_id"))
@@ -44,9 +50,7 @@ def _group_members(points: DataFrame) -> DataFrame:
     """
     frame = Window.partitionBy("ingest_seq")
     return (
-        points.select("ingest_seq", "term", "trend_date", "interest")
-        .distinct()
-        .groupBy("ingest_seq", "term")
+        points.groupBy("ingest_seq", "term")
         .agg(F.avg("interest").alias("mean"))
         .where("mean > 0")
         .withColumns(

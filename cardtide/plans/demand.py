@@ -90,4 +90,5 @@ def interest_revisions(spark: SparkSession, location: Location) -> DataFrame:
 def interest_common_scale(spark: SparkSession, location: Location, sweeps: int = 10) -> DataFrame:
     """Terms from different comparison groups on one popularity scale, through shared terms."""
     frames = interest.of_job(open_tables(spark, location).read(INTEREST_FRAMES), interest.MARKET)
-    return popularity.common_scale(interest.points(frames, borrow=False), sweeps)
+    points = interest.distinct_points(frames, borrow=False, columns=popularity.POINT)
+    return popularity.common_scale(points, sweeps, distinct=True)

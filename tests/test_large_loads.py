@@ -8,7 +8,7 @@ import pytest
 
 from cardtide import tables
 from cardtide.feeds import graded, interest
-from cardtide.plans import feeds, streams
+from cardtide.plans import demand, feeds, streams
 from cardtide.sources import Folder, Store
 from cardtide.streaming import board, ingest
 from tests.comparing import settings, tuples
@@ -120,3 +120,15 @@ def test_a_dense_seed_is_divided_by_its_rows(spark, tmp_path, dense_day):
     assert len(store.commit(table).layout[str(day(30))]) == 10
     totals = store.read(table).selectExpr("count(*)", "sum(interest_mx)")
     assert tuples(totals) == [(40_003, 40_006)]
+
+
+def test_the_common_scale_shuffles_means_and_counts_a_repeated_row_once(spark, tmp_path):
+    uneven = interest_frame("market", "x|y", {"x": [1, 7], "y": [1, 1]})
+    rows = [*long_frames(5), *uneven, uneven[1]]
+    folder = write_tables(tmp_path / "landing", 2, interest_frames=rows)
+
+    with measured(spark, tmp_path) as cost:
+        found = tuples(demand.interest_common_scale(spark, folder, sweeps=1))
+
+    assert found[-2:] == [("x", 1, pytest.approx(2)), ("y", 1, pytest.approx(0.5))]
+    assert cost.shuffled < 500
