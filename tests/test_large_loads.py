@@ -8,7 +8,7 @@ import pytest
 
 from cardtide import tables
 from cardtide.feeds import graded, interest
-from cardtide.plans import demand, feeds, streams
+from cardtide.plans import demand, feeds, loads, streams
 from cardtide.sources import Folder, Store
 from cardtide.streaming import board, ingest
 from tests.comparing import settings, tuples
@@ -132,3 +132,11 @@ def test_the_common_scale_shuffles_means_and_counts_a_repeated_row_once(spark, t
 
     assert found[-2:] == [("x", 1, pytest.approx(2)), ("y", 1, pytest.approx(0.5))]
     assert cost.shuffled < 500
+
+
+def test_a_refresh_shares_a_dense_day_among_tasks(spark, tmp_path, dense_day):
+    with measured(spark, tmp_path) as cost:
+        found = tuples(loads.daily_refresh(spark, dense_day))
+
+    assert ("market_trends", 40_000, 40_001, 0, 40_008) in found
+    assert cost.most_filed < 25_000
