@@ -8,7 +8,7 @@ import pytest
 
 from cardtide import tables
 from cardtide.feeds import graded, interest
-from cardtide.plans import demand, feeds, loads, streams
+from cardtide.plans import dashboard, demand, feeds, loads, streams
 from cardtide.sources import Folder, Store
 from cardtide.streaming import board, ingest
 from tests.comparing import settings, tuples
@@ -140,3 +140,11 @@ def test_a_refresh_shares_a_dense_day_among_tasks(spark, tmp_path, dense_day):
 
     assert ("market_trends", 40_000, 40_001, 0, 40_008) in found
     assert cost.most_filed < 25_000
+
+
+def test_publishing_shares_a_dense_day_among_tasks(spark, tmp_path, dense_day):
+    with measured(spark, tmp_path) as cost:
+        found = dashboard.dashboard_publish(spark, dense_day)
+
+    assert ("best_seller_board", "Gloomfox", 9) in tuples(found.select("report", "name", "figure"))
+    assert cost.most_filed < 25_000
