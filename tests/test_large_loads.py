@@ -148,3 +148,25 @@ def test_publishing_shares_a_dense_day_among_tasks(spark, tmp_path, dense_day):
 
     assert ("best_seller_board", "Gloomfox", 9) in tuples(found.select("report", "name", "figure"))
     assert cost.most_filed < 25_000
+
+
+def test_a_market_load_shares_a_dense_day_among_tasks(spark, tmp_path, dense_day):
+    with measured(spark, tmp_path) as cost:
+        found = loads.market_interest_ingest(spark, dense_day)
+
+    assert tuples(found.selectExpr("count(*)", "sum(interest_mx)")) == [(40_001, 40_008)]
+    assert cost.most_filed < 25_000
+
+
+def test_a_dense_file_of_the_store_itself_is_shared_among_tasks(spark, tmp_path, small_tasks):
+    store, table = Store.open(spark, str(tmp_path)), tables.MARKET_INTEREST
+    today = f"DATE '{day(30)}'"
+    series = {"search_term": "id div 100", "trend_date": f"{today} - int(id % 100)"}
+    store.upsert(table, generated(spark, table, range(20_000), **series, captured_on=today))
+    revised = generated(spark, table, range(1), 1, **series, captured_on=today, interest_mx="8")
+
+    with measured(spark, tmp_path) as cost:
+        store.upsert(table, revised)
+
+    assert tuples(store.read(table).selectExpr("count(*)", "sum(interest_mx)")) == [(20_000, 8)]
+    assert cost.most_filed < 12_500
