@@ -28,9 +28,12 @@ def load_history(landing: Tables, store: Store) -> list[JobReport]:
     """Load the graded feeds, file the changed prices by card, and keep what lookups found."""
     steps = Steps(landing, store, _INPUTS)
 
+    def file_by_card(rows: DataFrame) -> None:
+        overwrite(store, CARD_HISTORY, rows, hot_keys=False)
+
     def prices() -> list[JobReport]:
         reports = steps.run("graded", load_graded, *_INPUTS)
-        follow(store, GRADE_PRICES, CARD_HISTORY, lambda rows: overwrite(store, CARD_HISTORY, rows))
+        follow(store, GRADE_PRICES, CARD_HISTORY, file_by_card)
         return reports
 
     def matches() -> list[JobReport]:

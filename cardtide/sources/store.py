@@ -364,8 +364,9 @@ class Store(Tables):
         """Per partition, the number of rows, and as much of their hashes as tells their buckets."""
         most = max([self._needed(self._seed_size(table)), *map(len, layout.values())])
         hashes = F.expr(f"collect_set({buckets.hash_sql(table)} % {buckets.span(most)})")
-        name = F.expr(buckets.partition_sql(table)) if by_partition else F.lit("")
-        found = rows.groupBy(name).agg(F.count("*"), hashes).collect()
+        value = table.partition.expression if by_partition and table.partition else "''"
+        grouped = rows.groupBy(F.expr(value).alias("part")).agg(F.count("*"), hashes)
+        found = grouped.withColumn("part", F.col("part").cast("string")).collect()
         return {row[0]: row[1] for row in found}, {row[0]: row[2] for row in found}
 
     def _needed(self, size: int) -> int:

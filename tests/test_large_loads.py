@@ -170,3 +170,17 @@ def test_a_dense_file_of_the_store_itself_is_shared_among_tasks(spark, tmp_path,
 
     assert tuples(store.read(table).selectExpr("count(*)", "sum(interest_mx)")) == [(20_000, 8)]
     assert cost.most_filed < 12_500
+
+
+def test_a_long_history_is_filed_by_card_with_one_shuffle(spark, tmp_path):
+    stored = [(str(n // 30), day(1 + n % 30), "psa9", 1 + n % 30) for n in range(30_000)]
+    watch = [{"id": 1, "tcgplayer_id": "0", "active": True}]
+    folder = write_tables(
+        tmp_path / "landing", graded_price_snapshots=[*stored, stored[0]], graded_watch=watch
+    )
+
+    with measured(spark, tmp_path) as cost:
+        found = tuples(loads.watchlist_price_report(spark, folder))
+
+    assert found == [(1, "psa9", "0", 30, day(1), 1, day(30), 30, 1, 30)]
+    assert cost.shuffled < 1.5 * 30_000
