@@ -39,13 +39,15 @@ GRADED_JOBS = {
 def save_catalog(store: Store, entries: DataFrame, cards: DataFrame) -> None:
     """Merge the writes of ``cards``, made from staged entries, into both catalog tables.
 
-    The entries tell which cards and days may change, so the writes are computed only once.
+    The entries tell which cards and days may change, and how many prices they bring, so the writes
+    are computed only once.
     """
     reach = _dated(entries.where("has_id"))
+    variants = reach.withColumn("variant", F.explode_outer("prices.variant"))
     run_together(
         store.spark,
         lambda: store.upsert(CATALOG_CARDS, cards, reach),
-        lambda: store.upsert(VARIANT_PRICES, catalog.price_writes(cards), reach),
+        lambda: store.upsert(VARIANT_PRICES, catalog.price_writes(cards), variants),
     )
 
 
@@ -54,10 +56,11 @@ def save_graded(store: Store, entries: DataFrame, cards: DataFrame) -> None:
     card_id = F.expr(f"if(feed = '{MOVER_DETAIL}', request_key, tcgplayer_id)")
     named = entries.where(f"is_card AND feed != '{MOVER_LIST}'").withColumn("tcgplayer_id", card_id)
     reach = _dated(named.where("tcgplayer_id IS NOT NULL"))
+    grades = reach.withColumn("grade", F.explode_outer("grades.grade"))
     run_together(
         store.spark,
         lambda: store.upsert(GRADED_CARDS, cards, reach),
-        lambda: store.upsert(GRADE_PRICES, graded.price_writes(cards), reach),
+        lambda: store.upsert(GRADE_PRICES, graded.price_writes(cards), grades),
     )
 
 

@@ -3,7 +3,7 @@
 Every write carries its place in the order of all writes, and every stored row remembers the
 places of its first and last write. A merge is then one aggregation that keeps the first and the
 last. Replaying a batch, splitting it, or delivering it late gives the same table, and a key that
-is written millions of times is reduced on the map side, before the shuffle.
+is written millions of times is reduced by many tasks before its writes meet.
 
 The same aggregation sees a row before and after, so the merge also says what it changed.
 """
@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardtide.operators.skew import in_numbered_tasks
 from cardtide.tables import Table
 
 WRITE_ORDER = "write_order"
@@ -111,6 +112,25 @@ def merge(
     )
 
 
+def deciding_writes(writes: DataFrame, table: Table, count: int, shares: int) -> DataFrame:
+    """Of about ``count`` writes, enough to give the same merge as all of them.
+
+    The writes of a key are dealt into ``shares``, and each share passes on its first and its last.
+    """
+    fields = (WRITE_ORDER, *table.keep_first, *table.keep_last)
+    picks = {"last": f"max({_struct(WRITE_ORDER, *table.keep_last, *table.keep_first)})"}
+    if table.keep_first:
+        picks["first"] = f"min({_struct(*fields)})"
+    ends = ", ".join(_struct(*(f"{pick}.{name}" for name in fields)) for pick in picks)
+    share = F.pmod(F.hash(*table.key), 2**30) + F.pmod(F.hash(*fields), shares)
+    return (
+        in_numbered_tasks(writes.withColumn("write_share", share), count, "write_share")
+        .groupBy(*table.key, "write_share")
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in picks.items()))
+        .selectExpr(*table.key, f"inline(array_distinct(array({ends})))")
+    )
+
+
 def effect_metrics(table: Table, version: int) -> list[Column]:
     """The aggregates of merged rows that make up their :class:`Effect`."""
     is_fresh, old, new = f"{CHANGED_IN} = {version}", "NULL", "NULL"

@@ -64,6 +64,15 @@ def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     return rows.repartition(max(cores, tasks_for(count)), *keys)
 
 
+def in_numbered_tasks(rows: DataFrame, count: int, number: str) -> DataFrame:
+    """The same for a few large groups, which go to the tasks in turn by their ``number``.
+
+    A hash would give some tasks several groups and others none.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionById(max(cores, tasks_for(count)), number)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a narrow scratch table, and mark it for broadcast only if that is safe."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Collection, Iterable, Mapping
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from cardtide.tables import Table
@@ -101,6 +101,23 @@ def bucket_sql(table: Table, layout: Layout, names: Iterable[str]) -> str:
     return f"CASE {cases} ELSE 0 END" if divided else among(1)
 
 
+def slice_sql(table: Table, layout: Layout, slices: Mapping[str, int], by: Iterable[str]) -> str:
+    """A row's slice of its ``bucket``, numbered on from one bucket and partition to the next.
+
+    ``slices`` says how many each bucket of a partition has. Rows are dealt ``by`` some columns.
+    """
+
+    def own(values: Iterable[int]) -> str:
+        if not table.partition:
+            return str(next(iter(values)))
+        pairs = (f"cast('{n}' AS {table.partition.type}), {v}" for n, v in zip(slices, values))
+        return f"try_element_at(map({', '.join(pairs)}), {table.partition.name})"
+
+    start = own(accumulate((len(layout[name]) * slices[name] for name in slices), initial=0))
+    count = own(slices.values())
+    return f"{start} + bucket * {count} + int(pmod(xxhash64({', '.join(by)}), {count}))"
+
+
 def in_partitions(table: Table, names: Collection[str]) -> str:
     """A filter for the rows of the named partitions."""
     if not table.partition or not names:

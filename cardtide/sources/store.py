@@ -20,8 +20,10 @@ from __future__ import annotations
 import copy
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,6 +34,7 @@ from cardtide.journal import Journal
 from cardtide.operators.merge import (
     CHANGED_IN,
     Effect,
+    deciding_writes,
     effect_metrics,
     merge,
     merged_columns,
@@ -39,7 +42,7 @@ from cardtide.operators.merge import (
     tracked_columns,
     untracked,
 )
-from cardtide.operators.skew import BROADCAST_ROWS, in_bounded_tasks, join_skewed, tasks_for
+from cardtide.operators.skew import BROADCAST_ROWS, in_numbered_tasks, join_skewed, tasks_for
 from cardtide.sources import buckets
 from cardtide.sources.buckets import Bucket, Layout, Place, size_of
 from cardtide.sources.folder import Folder, Tables, last_day
@@ -60,6 +63,10 @@ _MERGED_WHOLE = 16
 _CROWDED_FILES = 16
 # Up to this many tasks share a bucket of many rows, each of which writes a file.
 _MOST_SLICES = 8
+# A large batch with more writes per key than this is reduced before it meets the stored rows.
+_MOST_REPEATS = 4
+# The keys of a partition are counted in this many sketches.
+_SKETCHES = 64
 
 
 class Commit(NamedTuple):
@@ -224,11 +231,15 @@ class Store(Tables):
         times takes the room of one row, and counts once towards what may be broadcast.
 
         Writes without ``hot_keys``, such as the rows of another table, would not shrink before the
-        shuffle. They are shuffled once only, and merged by the tasks that file them.
+        shuffle. They are shuffled once only, and merged by the tasks that file them. So is a merge
+        of more rows than one task should sort, once the writes of its hot keys have been reduced.
         """
 
-        def merged(stored: DataFrame, version: int, *dealing: Any) -> DataFrame:
-            return merge(stored, writes, table, version, *dealing)
+        def merged(
+            stored: DataFrame, version: int, *dealing: Any, reducing: Sequence[int] = ()
+        ) -> DataFrame:
+            deciding = deciding_writes(writes, table, *reducing) if reducing else writes
+            return merge(stored, deciding, table, version, *dealing)
 
         reach = writes if reach is None else reach
         return self._revise(table, reach, merged, label, one_per_key=True, hot_keys=hot_keys)
@@ -282,11 +293,11 @@ class Store(Tables):
         counts, hashes = self._footprint(table, layout, reach, True)
         if not counts:
             return Effect()
-        writes = sum(counts.values())
+        writes, hottest, marked = sum(counts.values()), 0, reach
         is_large = writes > min(BROADCAST_ROWS, self.bucket_bytes // _ROW_BYTES)
         if one_per_key and hot_keys and is_large:
-            reach = _without_repeats(table, reach)
-            counts, _ = self._footprint(table, layout, reach, True)
+            counts, hottest = _key_counts(table, reach)
+            marked = _without_repeats(table, reach)
         layout |= (unwritten := self._unwritten(table, counts.keys() - layout.keys()))
         if any(len(own) > self._needed(self._seed_size(table)) for own in unwritten.values()):
             # A dense seed has more buckets than its bytes suggested, so more of each hash counts.
@@ -300,22 +311,25 @@ class Store(Tables):
         is_slight = keys * _ROW_BYTES * _MERGED_WHOLE < _weight(old)
         if is_tidy and is_slight and keys <= BROADCAST_ROWS:
             mark = f"xxhash64({buckets.partition_sql(table)}, string({table.bucket_column}))"
-            stored, passing = set_aside(stored, reach, F.expr(mark))
+            stored, passing = set_aside(stored, marked, F.expr(mark))
         cleared, counted = touched | after.places() - layout.places(), None
         count = writes + (_weight(old) // _ROW_BYTES if passing is None else 0)
-        slices = _slices(count, len(cleared))
-
-        def deal(rows: DataFrame) -> DataFrame:
-            sliced = _placed(table, after, counts, rows).withColumn("slice", _slice(table, slices))
-            return in_bounded_tasks(sliced, count, *_levels(table), "slice")
+        held = _rows_by_partition(layout, touched)
+        dealt_by = table.key if hot_keys else [table.bucket_column]
+        deal = partial(_dealt, table, after, cleared, dealt_by)
 
         if is_tidy and count <= _FEW_WRITES:
             rows = _placed(table, after, counts, revise(stored, base + 1)).coalesce(1)
-        elif hot_keys:
+        elif not one_per_key or (hot_keys and tasks_for(count) == 1):
             rows = _placed(table, after, counts, revise(stored, base + 1))
-            rows = _regrouped(table, rows, slices)
+            rows = _regrouped(table, rows, _slices(count, len(cleared)))
         else:
-            rows = revise(stored, base + 1, deal, [*_file_order(table), "slice"]).drop("slice")
+            shares, grouping = tasks_for(hottest), [*_file_order(table), "slice"]
+            reducing = (writes, shares) if shares > 1 or writes > _MOST_REPEATS * keys else ()
+            load = Counter({name: counts[name] * writes // keys for name in counts})
+            load.update(held if passing is None else {})
+            rows = revise(stored, base + 1, partial(deal, load), grouping, reducing=reducing)
+            rows = rows.drop("slice")
         if "before" in rows.columns:
             rows = rows.observe(counted := Observation(), *effect_metrics(table, base + 1))
         if passing is not None:
@@ -467,11 +481,33 @@ class Store(Tables):
         return reader.parquet(*(f"{root}/{folder}" for folder in folders)).selectExpr(*columns)
 
 
+def _told(table: Table, reach: DataFrame) -> list[str]:
+    """As much of the key as the reach tells."""
+    return list(dict.fromkeys([table.bucket_column, *(n for n in table.key if n in reach.columns)]))
+
+
 def _without_repeats(table: Table, reach: DataFrame) -> DataFrame:
-    """One row for each partition and key, or as much of the key as the reach tells."""
-    told = dict.fromkeys([table.bucket_column, *(n for n in table.key if n in reach.columns)])
+    """One row for each partition and key."""
     named = reach.withColumn("partition_name", F.expr(buckets.partition_sql(table)))
-    return named.dropDuplicates(["partition_name", *told])
+    return named.dropDuplicates(["partition_name", *_told(table, reach)])
+
+
+def _key_counts(table: Table, reach: DataFrame) -> tuple[dict[str, int], int]:
+    """About how many keys each partition has, and how many rows the hottest key has.
+
+    Both only size the work. An exact count would hold every key that a task reads, while sketches
+    have a fixed size. A hot key shows in how many more rows its sketch saw than the average one.
+    """
+    part = F.expr(table.partition.expression if table.partition else "''")
+    found = (
+        reach.select(part.alias("part"), F.xxhash64(*_told(table, reach)).alias("key"))
+        .groupBy("part", F.pmod("key", _SKETCHES))
+        .agg(F.approx_count_distinct("key").alias("keys"), F.count("*").alias("rows"))
+        .groupBy(F.col("part").cast("string"))
+        .agg(F.sum("keys"), F.expr(f"max(rows) - sum(rows) div {_SKETCHES}"))
+        .collect()
+    )
+    return {row[0]: row[1] for row in found}, max(row[2] for row in found)
 
 
 def _placed(table: Table, layout: Layout, names: Iterable[str], rows: DataFrame) -> DataFrame:
@@ -481,6 +517,25 @@ def _placed(table: Table, layout: Layout, names: Iterable[str], rows: DataFrame)
     return rows.withColumns({name: F.expr(sql) for name, sql in levels.items()})
 
 
+def _dealt(
+    table: Table,
+    layout: Layout,
+    places: set[Place],
+    by: Sequence[str],
+    load: Mapping[str, int],
+    rows: DataFrame,
+) -> DataFrame:
+    """Place the rows of some buckets, and deal them to tasks by each partition's ``load`` of rows.
+
+    Adaptive execution would size the tasks by compressed bytes, of which a row may take very few.
+    """
+    bucket_counts = Counter(name for name, _ in places)
+    slices = {name: _slices(load[name], bucket_counts[name]) for name in sorted(load)}
+    number = F.expr(buckets.slice_sql(table, layout, slices, by))
+    sliced = _placed(table, layout, load, rows).withColumn("slice", number)
+    return in_numbered_tasks(sliced, sum(load.values()), "slice")
+
+
 def _regrouped(table: Table, placed: DataFrame, slices: int = 1) -> DataFrame:
     """Adaptive execution gives a hot bucket several tasks, and small ones a task together."""
     sliced = placed.withColumn("slice", _slice(table, slices))
@@ -492,6 +547,14 @@ def _weight(some: Iterable[Bucket]) -> int:
     return sum(max(bucket.size, bucket.rows * _ROW_BYTES) for bucket in some)
 
 
+def _rows_by_partition(layout: Layout, places: set[Place]) -> Counter[str]:
+    """The weight of some buckets, in rows."""
+    rows: Counter[str] = Counter()
+    for place in places:
+        rows[place[0]] += _weight([layout.at(place)]) // _ROW_BYTES
+    return rows
+
+
 def _slices(rows: int, bucket_count: int) -> int:
     return min(tasks_for(rows // bucket_count), _MOST_SLICES)
 

@@ -16,12 +16,13 @@ from tests.comparing import settings
 
 @dataclass
 class Cost:
-    """Rows read from files, written to shuffles and filed by one task, and the plans that ran."""
+    """Rows read and shuffled, the most that one task filed and gathered, and the plans that ran."""
 
     read: int = 0
     shuffled: int = 0
     plans: str = ""
     most_filed: int = 0
+    most_gathered: int = 0
 
 
 @contextmanager
@@ -51,3 +52,5 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Cost]:
             cost.read += metrics["Input Metrics"]["Records Read"]
             cost.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             cost.most_filed = max(cost.most_filed, metrics["Output Metrics"]["Records Written"])
+            gathered = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            cost.most_gathered = max(cost.most_gathered, gathered)

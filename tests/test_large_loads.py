@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 
 import pytest
 
 from cardtide import tables
 from cardtide.feeds import graded, interest
+from cardtide.operators.merge import write_order
 from cardtide.plans import dashboard, demand, feeds, loads, streams
 from cardtide.sources import Folder, Store
 from cardtide.streaming import board, ingest
@@ -184,3 +186,44 @@ def test_a_long_history_is_filed_by_card_with_one_shuffle(spark, tmp_path):
 
     assert found == [(1, "psa9", "0", 30, day(1), 1, day(30), 30, 1, 30)]
     assert cost.shuffled < 1.5 * 30_000
+
+
+def test_a_refresh_merges_many_watched_points_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardtide.operators.skew.TASK_ROWS", 2000)
+    terms = [f"term {n}" for n in range(150)]
+    fetches = [interest_frame("terms", t, {t: [level] * 80}) for level in (1, 2) for t in terms]
+    folder = write_tables(
+        tmp_path / "landing",
+        interest_frames=[row for fetch in fetches for row in fetch],
+        trends_watch_terms=[{"id": n, "term": t, "active": True} for n, t in enumerate(terms)],
+    )
+
+    with measured(spark, tmp_path) as cost:
+        found = tuples(loads.daily_refresh(spark, folder))
+
+    assert ("trends_snapshots", 0, 12_000, 0, 24_000) in found
+    assert cost.most_gathered < 5000
+
+
+@pytest.mark.parametrize("card", ["if(id % 2 = 0, 0, id)", "id % 500"], ids=["one", "all"])
+def test_cards_written_very_often_are_merged_alike_in_small_tasks(
+    spark, tmp_path, monkeypatch, card
+):
+    table = tables.GRADED_CARDS
+    values = {"tcgplayer_id": card, "name": "id", "number": "nullif(id % 7, 3)"}
+    writes = generated(spark, table, range(40_000), **values).select(*table.columns)
+    writes = writes.select("*", write_order("nullif(int(name) div 1500, 9)"))
+    whole, dealt = (Store.open(spark, str(tmp_path / name)) for name in ("whole", "dealt"))
+    for store in (whole, dealt):
+        store.upsert(table, generated(spark, table, range(5), 3, tcgplayer_id="id", number="'old'"))
+    expected = whole.upsert(table, writes)
+    monkeypatch.setattr("cardtide.operators.skew.TASK_ROWS", 2000)
+    monkeypatch.setattr("cardtide.sources.store.BROADCAST_ROWS", 100)
+
+    with measured(spark, tmp_path) as cost:
+        effect = dealt.upsert(table, writes)
+
+    assert effect == expected
+    assert set(dealt.changes(table, 2).collect()) == set(whole.changes(table, 2).collect())
+    assert tuples(dealt.read(table)) == tuples(whole.read(table))
+    assert cost.most_gathered < 4000
