@@ -333,8 +333,12 @@ class Store(Tables):
         if "before" in rows.columns:
             rows = rows.observe(counted := Observation(), *effect_metrics(table, base + 1))
         if passing is not None:
-            passing = _placed(table, after, counts, passing)
-            rows = rows.unionByName(self._carried(table, layout, touched, passing), True)
+            if self._is_dense(table, layout, touched):
+                passing = deal(held, passing).drop("slice")
+            else:
+                passing = _placed(table, after, counts, passing)
+                passing = passing.coalesce(1 + self._needed(_weight(old)))
+            rows = rows.unionByName(passing, True)
 
         written = self._write(table, rows, base)
         commit = Commit(after, label, counted and Effect(**counted.get))
@@ -342,10 +346,8 @@ class Store(Tables):
         self._divide(table, base + 1)
         return commit.effect
 
-    def _carried(
-        self, table: Table, layout: Layout, places: set[Place], placed: DataFrame
-    ) -> DataFrame:
-        """The unchanged rows of some buckets, shuffled only if one task might read too many.
+    def _is_dense(self, table: Table, layout: Layout, places: set[Place]) -> bool:
+        """Whether one task might read more rows of some buckets than it should sort.
 
         Spark packs files into tasks by their bytes, however many rows they hold, and the rows that
         come from the seed may all lie in one of its files.
@@ -357,9 +359,7 @@ class Store(Tables):
             scan = self._scan(table, _folders(table, layout, places), table.columns)
             share //= scan.rdd.getNumPartitions()
         seeded = sum(bucket.rows for bucket in old if bucket.folder is None)
-        if tasks_for(seeded) > 1 or tasks_for(share) > _MOST_SLICES:
-            return _regrouped(table, placed, _slices(_weight(old) // _ROW_BYTES, len(old)))
-        return placed.coalesce(1 + self._needed(_weight(old)))
+        return tasks_for(seeded) > 1 or tasks_for(share) > _MOST_SLICES
 
     def _divide(self, table: Table, base: int) -> None:
         """Give more buckets to the partitions that came out over twice as large as expected."""

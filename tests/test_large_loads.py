@@ -227,3 +227,13 @@ def test_cards_written_very_often_are_merged_alike_in_small_tasks(
     assert set(dealt.changes(table, 2).collect()) == set(whole.changes(table, 2).collect())
     assert tuples(dealt.read(table)) == tuples(whole.read(table))
     assert cost.most_gathered < 4000
+
+
+def test_a_market_load_keeps_a_dense_day_apart_however_well_it_packs(spark, tmp_path, dense_day):
+    usual = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m"}
+
+    with settings(spark, usual), measured(spark, tmp_path) as cost:
+        found = loads.market_interest_ingest(spark, dense_day)
+
+    assert tuples(found.selectExpr("count(*)", "sum(interest_mx)")) == [(40_001, 40_008)]
+    assert cost.most_filed < 6000
