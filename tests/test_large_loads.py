@@ -237,3 +237,20 @@ def test_a_market_load_keeps_a_dense_day_apart_however_well_it_packs(spark, tmp_
 
     assert tuples(found.selectExpr("count(*)", "sum(interest_mx)")) == [(40_001, 40_008)]
     assert cost.most_filed < 6000
+
+
+def test_publishing_shares_a_dense_day_that_lies_among_thin_ones(spark, tmp_path, dense_day):
+    (point,) = interest_frame("market", "gloomfox", {"gloomfox": [8]})
+    later = [
+        {**point, "ingest_seq": -n, "fetched_at": point["fetched_at"] + timedelta(n)}
+        for n in range(1, 25)
+    ]
+    landing, table = Folder(spark, dense_day), tables.INTEREST_FRAMES
+    landing.append(table, frame(spark, table, later))
+
+    with measured(spark, tmp_path) as cost:
+        found = dashboard.dashboard_publish(spark, landing)
+
+    shown = tuples(found.select("report", "name", "figure"))
+    assert ("demand_interest_ranking", "Gloomfox", 8) in shown
+    assert cost.most_filed < 6000
