@@ -150,9 +150,13 @@ def search(entries: DataFrame) -> Account:
 
 
 def terms(frames: DataFrame, active_terms: DataFrame, writes: DataFrame) -> Account:
-    """Per term: watch entries answered, even without points, or refused; and the dates saved."""
+    """Per term: watch entries answered, even without points, or refused; and the dates saved.
+
+    A run's frames shrink to at most two rows per term before they meet the watchlist.
+    """
+    outcomes = interest.of_job(frames, interest.TERMS).select("run_id", "request_key", "failed")
     answers = _count(
-        with_watchers(interest.of_job(frames, interest.TERMS), active_terms),
+        with_watchers(outcomes.distinct(), active_terms),
         "if(bool_and(failed), 0, max(watchers)) AS saved",
         "if(bool_and(failed), max(watchers), 0) AS refused",
     )

@@ -75,7 +75,8 @@ def market_runs(frames: DataFrame) -> DataFrame:
 
 def term_writes(frames: DataFrame, active_terms: DataFrame) -> DataFrame:
     """The points of watched terms, as writes to the table of last known interest."""
-    return points(only_watched(of_job(frames, TERMS), active_terms)).select("*", fetch_order())
+    watched = only_watched(of_job(frames, TERMS), active_terms, dense=True)
+    return points(watched).select("*", fetch_order())
 
 
 def market_writes(frames: DataFrame, requests: DataFrame) -> DataFrame:

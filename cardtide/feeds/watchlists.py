@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtide.operators.skew import join_skewed
+from cardtide.operators.skew import join_dense, join_skewed
 
 
 def active_sets(watch_sets: DataFrame) -> DataFrame:
@@ -30,9 +30,13 @@ def active_terms(watch_terms: DataFrame) -> DataFrame:
     return _active(watch_terms, "term")
 
 
-def only_watched(rows: DataFrame, active: DataFrame) -> DataFrame:
-    """The rows whose ``request_key`` some active entry asks for."""
-    return join_skewed(rows, active.select("request_key").distinct(), ["request_key"])
+def only_watched(rows: DataFrame, active: DataFrame, dense: bool = False) -> DataFrame:
+    """The rows whose ``request_key`` some active entry asks for.
+
+    The work on ``dense`` rows, which take few bytes each, is sized by their number.
+    """
+    join = join_dense if dense else join_skewed
+    return join(rows, active.select("request_key").distinct(), ["request_key"])
 
 
 def with_watchers(rows: DataFrame, active: DataFrame) -> DataFrame:

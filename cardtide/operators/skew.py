@@ -95,6 +95,31 @@ def join_skewed(
     return joined.drop("key_hash")
 
 
+def join_dense(many: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`join_skewed` for rows that compress so well that bytes say little of them.
+
+    Adaptive execution would give one task millions of them, and overlook a hot key. So a narrow
+    ``lookup`` with one row per key is broadcast by its count. Of a longer one only the hot keys
+    are, which are fewer than the tasks, and the other rows meet in tasks of bounded size.
+    """
+    if many.isStreaming:
+        return join_skewed(many, lookup, keys)
+    if (listed := lookup.count()) <= BROADCAST_ROWS:
+        return join_skewed(many, F.broadcast(lookup), keys)
+    key_hash = F.xxhash64(*keys)
+    sizes = many.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias("size"))
+    hot_hashes, others = sizes.selectExpr(
+        f"collect_list(key_hash) FILTER (WHERE size > {TASK_ROWS})",
+        f"coalesce(sum(size) FILTER (WHERE size <= {TASK_ROWS}), 0)",
+    ).first()
+    is_hot = key_hash.isin(hot_hashes)
+    hot = join_skewed(many.where(is_hot), F.broadcast(lookup.where(is_hot)), keys)
+    left, right = (
+        in_bounded_tasks(side.where(~is_hot), others + listed, *keys) for side in (many, lookup)
+    )
+    return hot.unionByName(left.join(right, list(keys)))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of its group to every row; rows with a null key get nulls.
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from cardtide import tables
-from cardtide.feeds import graded, interest
+from cardtide.feeds import graded, interest, watchlists
 from cardtide.operators.merge import write_order
 from cardtide.plans import dashboard, demand, feeds, loads, streams
 from cardtide.sources import Folder, Store
@@ -254,3 +254,47 @@ def test_publishing_shares_a_dense_day_that_lies_among_thin_ones(spark, tmp_path
     shown = tuples(found.select("report", "name", "figure"))
     assert ("demand_interest_ranking", "Gloomfox", 8) in shown
     assert cost.most_filed < 6000
+
+
+@pytest.fixture
+def long_watchlist(spark, tmp_path, monkeypatch):
+    """A watchlist that Spark would not broadcast, and 24,000 points, half of them of one term."""
+    monkeypatch.setattr("cardtide.operators.skew.TASK_ROWS", 2000)
+    terms = [f"term {n}" for n in range(150)]
+    fetches = [interest_frame("terms", t, {t: [2] * 80}) for t in terms + terms[:1] * 150]
+    watch = [{"id": n, "term": t, "active": n < 100} for n, t in enumerate(terms)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield write_tables(
+            tmp_path / "landing",
+            interest_frames=[row for fetch in fetches for row in fetch],
+            trends_watch_terms=watch,
+        )
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 1000])
+def test_publishing_matches_a_long_watchlist_in_small_tasks(
+    spark, tmp_path, monkeypatch, long_watchlist, broadcast_rows
+):
+    monkeypatch.setattr("cardtide.operators.skew.BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("cardtide.sources.store.BROADCAST_ROWS", broadcast_rows)
+    path = str(tmp_path / "store")
+
+    with measured(spark, tmp_path) as cost:
+        dashboard.dashboard_publish(spark, long_watchlist, path)
+
+    stored = Store.open(spark, path).read(tables.TERM_INTEREST)
+    assert tuples(stored.selectExpr("count(*)", "sum(interest)")) == [(8000, 16_000)]
+    assert cost.most_gathered < 5000
+
+
+@pytest.mark.parametrize("count", [0, 60, 3000], ids=["no rows", "no hot key", "hot keys"])
+def test_dense_rows_are_matched_like_any_others(spark, monkeypatch, count):
+    monkeypatch.setattr("cardtide.operators.skew.TASK_ROWS", 200)
+    monkeypatch.setattr("cardtide.operators.skew.BROADCAST_ROWS", 1)
+    key = "string(nullif(if(id % 2 = 0, id % 3, id % 50), 0)) AS request_key"
+    rows = spark.range(count).selectExpr("id div 100 AS fetch", key)
+    active = spark.range(80).selectExpr("string(nullif(id % 40, 2)) AS request_key")
+
+    found = watchlists.only_watched(rows, active, dense=True)
+
+    assert tuples(found) == tuples(watchlists.only_watched(rows, active))
